@@ -1,0 +1,45 @@
+"""Aggregation shorthands, and group totals that survive hot keys."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sirenhouse.operators.joins import salt
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Group by `keys` and compute `measures`; both are SQL expressions, named with AS."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of `parts`, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def stack(rows: Iterable[Sequence[object]], names: Sequence[str]) -> str:
+    """A select expression that turns each input row into `rows` of expressions, under `names`."""
+    listed = [", ".join(map(str, row)) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(names)})"
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, totals: Mapping[str, tuple[str, str]], spread_by: Sequence[str]
+) -> DataFrame:
+    """Give every row totals of its group, as a window over `key` would, but never in one task.
+
+    `totals` maps each new column to an aggregate that can be taken in stages (sum, min or max) and
+    its argument, as in `{"copies": ("sum", "1")}`. A group is split by a salt drawn from `spread_by`;
+    only one subtotal per salt meets the others. `key` must not be null; for several columns, or
+    nullable ones, pass a struct.
+    """
+    salted = rows.selectExpr("*", f"{salt(spread_by)} AS _salt")
+    parts = aggregate(salted, [key, "_salt"], *(f"{how}({value}) AS {name}" for name, (how, value) in totals.items()))
+    whole = parts.selectExpr(
+        key, "_salt", *(f"{how}({name}) OVER (PARTITION BY {key}) AS {name}" for name, (how, _) in totals.items())
+    )
+    return salted.join(whole, [key, "_salt"]).drop("_salt")

@@ -1,0 +1,46 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path under the cluster's checkpoint folder.
+
+    Only a single-machine session without that setting falls back on a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sirenhouse-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/sirenhouse/{purpose}-{uuid4().hex}"
+
+
+def write_observed(rows: DataFrame, path: str, *measures: str) -> dict:
+    """Write Parquet to a new `path`. Return the count as `rows`, and `measures`, without a second pass."""
+    observation = Observation()
+    rows.observe(observation, *map(F.expr, ("count(*) AS rows", *measures))).write.parquet(path)
+    return observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute `rows` once into scratch space; return the stored copy and its row count."""
+    path = scratch_folder(rows.sparkSession, "step")
+    written = write_observed(rows, path)["rows"]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), written
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into scratch space. The copy has no lineage, and a size that is known."""
+    return materialize_counted(rows)[0]
