@@ -28,7 +28,7 @@ def load_modes(spark: SparkSession, location: str) -> DataFrame:
     calls = ({"silver_only": True, "gold_only": True}, {"gold_only": True}, {"silver_only": True}, {})
     readings = []
     for call_no, switches in enumerate(calls, start=1):
-        start = warehouse.frozen()
+        last_step = warehouse.last_id(STEP_LOG)
         try:
             run_load(warehouse, options=LoadOptions(**switches))
             accepted = True
@@ -41,7 +41,7 @@ def load_modes(spark: SparkSession, location: str) -> DataFrame:
             warehouse.read(CLEAN).selectExpr("1 AS clean"),
             warehouse.read(REJECT).selectExpr("1 AS reject"),
             warehouse.read(FACT).selectExpr("1 AS fact"),
-            warehouse.read_since(STEP_LOG, start).selectExpr("1 AS step"),
+            warehouse.read_above(STEP_LOG, last_step).selectExpr("1 AS step"),
             bookmark.select("last_bronze_id"),
         ]
         readings.append(union_all(state).selectExpr(f"{call_no} AS call_no", "*"))

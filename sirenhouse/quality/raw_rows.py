@@ -8,6 +8,7 @@ from sirenhouse import feed
 from sirenhouse.functions.records import ERROR_TYPE, IS_INVALID, IS_VALID, typed_values
 from sirenhouse.functions.text import is_blank, read_minutes
 from sirenhouse.functions.times import read_time
+from sirenhouse.operators.edits import nearest_within_one_edit
 from sirenhouse.operators.grouping import aggregate, stack, union_all
 from sirenhouse.operators.ordering import top_rows
 from sirenhouse.sources.scratch import materialize
@@ -115,26 +116,11 @@ def reject_recurring_values(spark: SparkSession, location: str, top: int = 20) -
 def county_spelling_variants(spark: SparkSession, location: str, times_as_common: int = 10) -> DataFrame:
     """Rare county spellings that are one edit away from a far more common one, and so probably typos."""
     counties = Warehouse.open(spark, location).read(RAW).where(f"NOT {is_blank('incident_county')}")
-    spellings = aggregate(counties, ["upper(trim(incident_county)) AS spelling"], "count(*) AS spelling_rows")
-    return suggest_spellings(materialize(spellings), times_as_common)
-
-
-def suggest_spellings(spellings: DataFrame, times_as_common: int) -> DataFrame:
-    """For each (spelling, spelling_rows), the most common one at one edit and `times_as_common` the rows.
-
-    Two texts are one edit apart exactly if they share a pattern: the text before and after one place,
-    where each has a single character or none. Every pattern is reduced to its most common spelling before
-    the join, so spellings are never compared in pairs.
-    """
-    places = "explode(sequence(0, 2 * length(spelling))) AS place"
-    before, after = "left(spelling, CAST(place DIV 2 AS INT))", "substr(spelling, CAST((place + 1) DIV 2 + 1 AS INT))"
-    patterns = spellings.selectExpr("spelling", "spelling_rows", places).selectExpr(
-        "spelling", "spelling_rows", f"unhex(md5(concat_ws(':', place DIV 2, {before}, {after}))) AS pattern"
-    )
-    common = patterns.where(f"spelling_rows >= {times_as_common}")
-    best = aggregate(common, ["pattern"], "min(struct(-spelling_rows AS minus_rows, spelling)) AS best")
-    # A pattern has at most one spelling per character, so this join has no hot key.
-    matches = patterns.join(best, "pattern").where(f"-best.minus_rows >= {times_as_common} * spelling_rows")
-    return aggregate(matches, ["spelling", "spelling_rows"], "min(best) AS best").selectExpr(
-        "spelling", "spelling_rows", "best.spelling AS suggestion", "-best.minus_rows AS suggestion_rows"
+    spellings = materialize(aggregate(counties, ["upper(trim(incident_county)) AS text"], "count(*) AS weight"))
+    # If the most common neighbour is not common enough, no other is; a spelling never passes for itself.
+    nearest = nearest_within_one_edit(spellings, spellings.where(f"weight >= {times_as_common}"))
+    return (
+        spellings.join(nearest, "text")
+        .where(f"match_weight >= {times_as_common} * weight")
+        .selectExpr("text AS spelling", "weight AS spelling_rows", "match AS suggestion", "match_weight AS suggestion_rows")
     )
