@@ -27,21 +27,22 @@ LOAD_WIDTHS = {
 }
 RAW_FIELDS = tuple(LOAD_WIDTHS)
 
-# Raw time field to typed column, in the order in which the events of a run happen.
-TIME_FIELDS = {field: f"{field}tm" for field in RAW_FIELDS if field.endswith("_dt")}
+# Raw time field to typed column, in the order in which the events of an encounter happen.
+TIME_FIELDS = {
+    "incident_dt": "incident_dttm",
+    "unit_notified_by_dispatch_dt": "unit_notified_by_dispatch_dttm",
+    "unit_arrived_on_scene_dt": "unit_arrived_on_scene_dttm",
+    "unit_arrived_to_patient_dt": "unit_arrived_to_patient_dttm",
+    "unit_left_scene_dt": "unit_left_scene_dttm",
+    "patient_arrived_destination_dt": "patient_arrived_destination_dttm",
+}
 TIMES = tuple(TIME_FIELDS.values())
-MINUTES = tuple(field for field in RAW_FIELDS if field.endswith("_mins"))
-FLAGS = tuple(field for field in RAW_FIELDS if field.endswith("_flg"))
+MINUTES = ("provider_to_scene_mins", "provider_to_destination_mins")
+FLAGS = ("injury_flg", "naloxone_given_flg", "medication_given_other_flg")
 ATTRIBUTES = tuple(field for field in RAW_FIELDS if field not in (*TIME_FIELDS, *MINUTES, *FLAGS))
 
-# The typed values with their types, in the order of the clean table.
-TYPED_COLUMNS = {
-    TIMES[0]: "timestamp_ntz",
-    **dict.fromkeys(ATTRIBUTES, "string"),
-    **dict.fromkeys(MINUTES, "int"),
-    **dict.fromkeys(TIMES[1:], "timestamp_ntz"),
-    **dict.fromkeys(FLAGS, "string"),
-}
+# The typed values, in the order of the clean table.
+TYPED_COLUMNS = (TIMES[0], *ATTRIBUTES, *MINUTES, *TIMES[1:], *FLAGS)
 
 # Stored hashes depend on this order: file order, with the flags last.
 FINGERPRINT_FIELDS = (*(field for field in RAW_FIELDS if field not in FLAGS), *FLAGS)

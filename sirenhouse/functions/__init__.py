@@ -1,6 +1,5 @@
-"""Scalar conversions, as Spark SQL expressions.
+"""Conversions of raw text, as column expressions.
 
-Each function takes SQL text (usually a column name) and returns SQL text for `selectExpr`, `where`
-or `expr`. All of them are built from Spark's own functions, accept any input under ANSI mode
-without failing, and ignore the session time zone.
+All of them are built from Spark's own functions, accept any input under ANSI mode without failing, and
+ignore the session time zone.
 """

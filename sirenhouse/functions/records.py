@@ -1,42 +1,79 @@
-"""Expressions over a whole raw row: its typed values, its error type and its fingerprint."""
+"""What follows from a whole raw row: its typed values, its error type and its fingerprint."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 from sirenhouse import feed
-from sirenhouse.functions.text import blank_to_null, is_bad_flag, is_blank, read_flag, read_minutes
-from sirenhouse.functions.times import read_time
+from sirenhouse.functions.text import blank_to_null, is_bad_flag, is_blank, null_to_empty, read_flag, read_minutes
+from sirenhouse.functions.times import read_time, read_times
+
+
+def _built_once(build: Callable) -> Callable:
+    """Keep an expression for the life of the Spark context: it takes hundreds of JVM calls to build."""
+
+    @lru_cache(maxsize=8)
+    def cached(_context: SparkContext, *args, **kwargs):
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def expression(*args, **kwargs):
+        return cached(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return expression
+
 
+def with_typed_values(raw: DataFrame, bad_flag: str | None = None) -> DataFrame:
+    """Replace the 22 raw fields by their typed values, which are null where blank or unreadable.
 
-def typed_values(bad_flag: str = "NULL") -> list[str]:
-    """The 22 typed values under their clean-table names; null where blank or unreadable."""
-    values = {
-        **{column: read_time(field) for field, column in feed.TIME_FIELDS.items()},
+    A flag that is neither blank nor a flag word becomes `bad_flag`.
+    """
+    times = {column: F.col("_times")[index] for index, column in enumerate(feed.TIMES)}
+    return raw.withColumns(_conversions(bad_flag)).withColumns(times).drop("_times", *feed.TIME_FIELDS)
+
+
+@_built_once
+def _conversions(bad_flag: str | None) -> dict[str, Column]:
+    return {
         **{field: blank_to_null(field) for field in feed.ATTRIBUTES},
         **{field: read_minutes(field) for field in feed.MINUTES},
         **{field: read_flag(field, bad_flag) for field in feed.FLAGS},
+        "_times": read_times(*feed.TIME_FIELDS),
     }
-    return [f"{values[column]} AS {column}" for column in feed.TYPED_COLUMNS]
 
 
-def fails_rule(field: str) -> str:
-    """True if `field` breaks its rule: a time must be readable, a flag a flag word, text filled."""
+@_built_once
+def fails_rule(field: str) -> Column:
+    """True if `field` breaks its rule: a time must be readable, a flag blank or a flag word, text filled."""
     if field in feed.TIME_FIELDS:
-        return f"(({read_time(field)}) IS NULL)"
+        return read_time(field).isNull()
     return is_bad_flag(field) if field in feed.FLAGS else is_blank(field)
 
 
-# The first rule that the row fails, or null for a valid row.
-ERROR_TYPE = "CASE {} END".format(
-    " ".join(f"WHEN {fails_rule(field)} THEN '{error}'" for error, field in feed.RULE_FIELDS.items())
-)
-IS_INVALID = "({})".format(" OR ".join(fails_rule(field) for field in feed.RULE_FIELDS.values()))
-IS_VALID = f"(NOT {IS_INVALID})"
+def error_type() -> Column:
+    """The first rule that the row fails, or null for a valid row."""
+    return F.coalesce(*(F.when(fails_rule(field), error) for error, field in feed.RULE_FIELDS.items()))
+
+
+def is_valid() -> Column:
+    return error_type().isNull()
+
+
+@_built_once
+def content() -> Column:
+    """The row as one text that is blind to lineage, case, outer spaces and null against empty."""
+    return F.upper(F.concat_ws("|", *(null_to_empty(F.trim(field)) for field in feed.FINGERPRINT_FIELDS)))
+
 
-# The row's content, blind to lineage, case, outer spaces and null against empty.
-CONTENT = "upper(concat_ws('|', {}))".format(
-    ", ".join(f"coalesce(trim({field}), '')" for field in feed.FINGERPRINT_FIELDS)
-)
+def fingerprint(encoding: str = "UTF-16LE") -> Column:
+    """The SHA-256 of the row's `content`. The feed has no encounter id, so this is a record's only identity.
 
-# The feed has no encounter id, so this hash is a record's only identity. The encoding is part of
-# that identity: stored hashes are over UTF-16LE.
-FINGERPRINT = f"upper(sha2(encode({CONTENT}, 'UTF-16LE'), 256))"
+    The encoding is part of that identity: all stored hashes are over UTF-16LE.
+    """
+    # The hash is never null. Saying so keeps a join from computing it a second time in a null check.
+    return null_to_empty(F.upper(F.sha2(F.encode(content(), encoding), 256)))

@@ -2,44 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
 
 
-def blank_to_null(text: str) -> str:
+def null_to_empty(text: Column | str) -> Column:
+    return F.coalesce(text, F.lit(""))
+
+
+def empty_to_null(text: Column | str) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
+def blank_to_null(text: Column | str) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return f"nullif(trim({text}), '')"
+    return empty_to_null(F.trim(text))
+
+
+def is_blank(text: Column | str) -> Column:
+    """True for null and for nothing but spaces."""
+    return null_to_empty(F.trim(text)) == ""
 
 
-def is_blank(text: str) -> str:
-    return f"({text} IS NULL OR trim({text}) = '')"
+def canonical(text: Column | str) -> Column:
+    """The text without outer spaces, in upper case."""
+    return F.upper(F.trim(text))
 
 
-def read_minutes(text: str) -> str:
+def read_minutes(text: Column | str) -> Column:
     """An optional sign and digits that fit 32 bits. Anything else, such as 12.5 or 1e2, is null."""
-    return rf"CASE WHEN {text} RLIKE r'^ *[+-]?[0-9]+ *\z' THEN try_cast({text} AS INT) END"
+    value = F.trim(text)
+    return F.when(value.rlike(r"^[+-]?[0-9]+\z"), value.try_cast("int"))
 
 
-def read_flag(text: str, unreadable: str = "NULL") -> str:
+def read_flag(text: Column | str, unreadable: str | None = None) -> Column:
     """Y or N for a flag word in any case, null for a blank, and `unreadable` for the rest."""
-    word = f"upper(trim({text}))"
-    return (
-        f"CASE WHEN {word} IN ({_listed(feed.YES_WORDS)}) THEN 'Y' "
-        f"WHEN {word} IN ({_listed(feed.NO_WORDS)}) THEN 'N' "
-        f"WHEN {word} <> '' THEN {unreadable} END"
-    )
+    word = canonical(text)
+    return F.when(word.isin(*feed.YES_WORDS), "Y").when(word.isin(*feed.NO_WORDS), "N").when(word != "", unreadable)
 
 
-def is_bad_flag(text: str) -> str:
+def is_bad_flag(text: Column | str) -> Column:
     """True for text that is neither blank nor a flag word; never null."""
-    return f"(upper(trim(coalesce({text}, ''))) NOT IN ({_listed(('', *feed.YES_WORDS, *feed.NO_WORDS))}))"
+    return ~null_to_empty(canonical(text)).isin("", *feed.YES_WORDS, *feed.NO_WORDS)
 
 
-def name_guid(name: str) -> str:
-    """A lower-case GUID that follows from `name`, so that a recomputed task finds the same one."""
-    return f"regexp_replace(md5({name}), '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}})', '$1-$2-3$3-8$4-$5')"
+def count_yes(flag: str) -> Column:
+    """The aggregate that counts rows whose typed `flag` is Y."""
+    return F.count_if(F.col(flag) == "Y")
 
 
-def _listed(words: Iterable[str]) -> str:
-    return ", ".join(f"'{word}'" for word in words)
+def name_guid(name: Column | str) -> Column:
+    """A lower-case, name-based (version 3) GUID. A recomputed task finds the same one."""
+    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")

@@ -2,81 +2,119 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sirenhouse.functions.text import canonical
 
 _YEAR = r"(?!0000)\d{4}"
-_MONTH_FIRST_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
 _MINUTE_SECOND = r":[0-5]\d(?::[0-5]\d)?"
 _ROUNDS_PAST_YEAR_9999 = r"9999-12-31.23:59:59\.[5-9]"
 
-# The time spellings that the feed may use, for trimmed text.
+# The time spellings that the feed may use, for trimmed text in upper case.
 YEAR_FIRST = (
     rf"^(?!{_ROUNDS_PAST_YEAR_9999}){_YEAR}-\d\d-\d\d"
-    r"(?:[ Tt](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,3})?)?\z"
+    r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,3})?)?\z"
+)
+MONTH_FIRST = (
+    rf"^\d\d?/\d\d?/{_YEAR}"
+    rf"(?: (?:[01]?\d|2[0-3]){_MINUTE_SECOND}| (?:0?[1-9]|1[0-2]){_MINUTE_SECOND} [AP]M)?\z"
 )
-MONTH_FIRST_24_HOURS = rf"^{_MONTH_FIRST_DATE}((?: (?:[01]?\d|2[0-3]){_MINUTE_SECOND})?)\z"
-MONTH_FIRST_12_HOURS = rf"^{_MONTH_FIRST_DATE}( (?:0?[1-9]|1[0-2]){_MINUTE_SECOND}) [AaPp][Mm]\z"
-
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def read_time(text: str) -> str:
+def read_time(text: Column | str) -> Column:
     """The time that `text` spells, rounded half up to whole seconds, or null.
 
-    Spark's cast alone would take too much, such as a bare year or a zone. So a pattern admits the
-    spelling first, and the cast only has to refuse impossible dates. That is also much faster than
-    trying one format after another, where every miss costs an exception.
+    Spark's cast alone would take too much, such as a bare year or a zone. So a pattern admits the spelling
+    first, and the cast only has to refuse impossible dates. That is also much faster than trying one format
+    after another, where every miss costs an exception.
+    """
+    return _parse(canonical(text))
+
+
+def read_times(*texts: Column | str) -> Column:
+    """An array with `read_time` of each text.
+
+    One parser serves all of them. With a copy per column, the generated method grows past the size that the
+    JVM compiles, and typing a row takes nearly twice as long.
     """
-    value = f"trim({text})"
-
-    def reordered(pattern: str) -> str:
-        return f"try_cast(regexp_replace({value}, r'{pattern}', '$3-$1-$2$4') AS TIMESTAMP_NTZ)"
-
-    rounding = f"IF(substr({value}, 21, 1) >= '5', 1, 0)"
-    half_day = f"IF(upper(right({value}, 2)) = 'PM', 12, 0) - IF(contains({value}, ' 12:'), 12, 0)"
-    return (
-        f"CASE WHEN {value} RLIKE r'{YEAR_FIRST}' "
-        f"THEN try_cast(upper(left({value}, 19)) AS TIMESTAMP_NTZ) + {rounding} * INTERVAL 1 SECOND "
-        f"WHEN {value} RLIKE r'{MONTH_FIRST_24_HOURS}' THEN {reordered(MONTH_FIRST_24_HOURS)} "
-        f"WHEN {value} RLIKE r'{MONTH_FIRST_12_HOURS}' "
-        f"THEN {reordered(MONTH_FIRST_12_HOURS)} + ({half_day}) * INTERVAL 1 HOUR END"
+    return F.transform(F.array(*map(canonical, texts)), _parse)
+
+
+def _parse(value: Column) -> Column:
+    return F.when(value.contains("/"), _parse_month_first(value)).otherwise(_parse_year_first(value))
+
+
+def _parse_year_first(value: Column) -> Column:
+    time = value.substr(1, 19).try_cast("timestamp_ntz")
+    tenths = value.substr(21, 1)
+    rounded = F.when(tenths >= "5", time + F.expr("INTERVAL 1 SECOND")).otherwise(time)
+    return F.when(value.rlike(YEAR_FIRST), rounded)
+
+
+def _parse_month_first(value: Column) -> Column:
+    time = F.regexp_replace(value, r"^(\d+)/(\d+)/(\d+)([ \d:]*).*", "$3-$1-$2$4").try_cast("timestamp_ntz")
+    is_twelve, half_day = value.contains(" 12:"), F.expr("INTERVAL 12 HOURS")
+    on_24_hour_clock = (
+        F.when(value.endswith("PM") & ~is_twelve, time + half_day)
+        .when(value.endswith("AM") & is_twelve, time - half_day)
+        .otherwise(time)
     )
+    return F.when(value.rlike(MONTH_FIRST), on_24_hour_clock)
+
+
+def time_literal(moment: date | datetime) -> Column:
+    """A wall-clock constant; a date stands for its midnight."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """The UTC clock at this call, as a constant, so that all tasks and their retries agree on it."""
+    return time_literal(datetime.now(UTC).replace(tzinfo=None))
 
 
-def whole_seconds(time: str) -> str:
+def whole_seconds(time: str) -> Column:
     """Whole seconds on the wall clock since the year 1. Their differences ignore summer time."""
-    return f"timestampdiff(SECOND, {_ORIGIN}, {time})"
+    return (F.col(time) - time_literal(date.min)).cast("long")
 
 
-def microseconds(time: str) -> str:
+def microseconds(time: str) -> Column:
     """Microseconds on the wall clock since the year 1."""
-    return f"timestampdiff(MICROSECOND, {_ORIGIN}, {time})"
+    return ((F.col(time) - time_literal(date.min)).cast("decimal(18, 6)") * 1_000_000).cast("long")
 
 
-def hour_start(time: str) -> str:
-    """The time cut to its hour. Unlike `date_trunc`, this never passes through the session zone."""
-    return f"timestampadd(HOUR, hour({time}), CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ))"
+def day_start(time: Column | str) -> Column:
+    """The midnight before a time. Unlike `date_trunc`, this never passes through the session zone."""
+    return F.to_date(time).cast("timestamp_ntz")
 
 
-def date_key(time: str) -> str:
-    """The yyyymmdd number of a date or time."""
-    return f"(year({time}) * 10000 + month({time}) * 100 + day({time}))"
+def hour_start(time: Column | str) -> Column:
+    return day_start(time) + F.make_dt_interval(hours=F.hour(time))
 
 
-def key_date(key: str) -> str:
-    """The date that a yyyymmdd number spells, or null if it spells none of the years 1 to 9999."""
-    midnight = f"try_make_timestamp_ntz({key} DIV 10000, {key} DIV 100 % 100, {key} % 100, 0, 0, 0)"
-    return f"CASE WHEN {key} BETWEEN 10101 AND 99991231 THEN CAST({midnight} AS DATE) END"
+def month_start(time: Column | str) -> Column:
+    """The first day of the month of a date or time."""
+    return F.trunc(F.to_date(time), "month")
+
+
+def date_key(time: Column | str) -> Column:
+    """The yyyymmdd number of a date or time."""
+    return F.year(time) * 10000 + F.month(time) * 100 + F.day(time)
 
 
-def is_weekend(date: str) -> str:
-    return f"(dayofweek({date}) IN (1, 7))"
+def key_date(key: str) -> Column:
+    """The date that a yyyymmdd number spells, or null if it spells none of the years 1 to 9999."""
+    number, zero = F.col(key), F.lit(0)
+    year, month, day = (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    midnight = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return F.when(number.between(1_01_01, 9999_12_31), midnight.cast("date"))
 
 
-def day_name(date: str) -> str:
-    return f"date_format({date}, 'EEEE')"
+def is_weekend(day: Column | str) -> Column:
+    return F.weekday(day) >= 5
 
 
-def utc_now() -> str:
-    """The UTC clock at this call, as a literal, so that all tasks and their retries agree on it."""
-    return f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
+def day_name(day: Column | str) -> Column:
+    return F.date_format(day, "EEEE")

@@ -1,6 +1,6 @@
-"""Loads, repairs and recovery drills, tried on a sandbox.
+"""Loads, repairs and recovery drills, rehearsed on a sandbox.
 
-Each job takes (spark, location), where `location` is a warehouse or an export. It runs the real code
-from `sirenhouse.plans` on a stored copy that shares the source's files, and returns what that left in
-the copy's tables. The source never changes, so a job shows what a load will do before it is run there.
+Each job takes (spark, location), where `location` is a warehouse or an export. It runs the real code from
+`sirenhouse.plans` on a stored copy that shares the source's files, and returns what that left in the copy's
+tables. The source never changes, so a job shows what a load will do before it is run there.
 """

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenhouse import feed
 from sirenhouse.functions.times import key_date
-from sirenhouse.operators.dedupe import unseen
-from sirenhouse.operators.grouping import aggregate, stack, union_all
-from sirenhouse.plans.bookmark import SILVER_JOB, read_increment
-from sirenhouse.plans.runner import ConflictingSwitchesError, LoadOptions, run_load
-from sirenhouse.plans.silver import new_clean_rows, new_rejects
+from sirenhouse.operators.frames import count_by, one_row, union_all
+from sirenhouse.plans.bookmark import read_bookmark
+from sirenhouse.plans.options import ConflictingSwitchesError, LoadOptions
+from sirenhouse.plans.preview import preview_load
+from sirenhouse.plans.runner import run_load
 from sirenhouse.plans.summary import DAY
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import DIMENSIONS, ROLES, VALUES, all_members, folded, read_member_tables, read_star
-from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, LOAD_MARKS, RAW, REJECT, SILVER_TABLES, STAR_TABLES, STEP_LOG
-
-LOADED_TABLES = (RAW, *SILVER_TABLES, *STAR_TABLES)
+from sirenhouse.star import read_star
+from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, LAYER_TABLES, REJECT, STEP_LOG
 
 
 def load_modes(spark: SparkSession, location: str) -> DataFrame:
@@ -24,83 +22,55 @@ def load_modes(spark: SparkSession, location: str) -> DataFrame:
 
     Returns, per call, whether it was accepted and what the tables held after it.
     """
-    warehouse = Warehouse.sandbox(spark, location, LOADED_TABLES)
+    warehouse = Warehouse.sandbox(spark, location, LAYER_TABLES)
     calls = ({"silver_only": True, "gold_only": True}, {"gold_only": True}, {"silver_only": True}, {})
     readings = []
     for call_no, switches in enumerate(calls, start=1):
         last_step = warehouse.last_id(STEP_LOG)
         try:
-            run_load(warehouse, options=LoadOptions(**switches))
+            run_load(warehouse, LoadOptions(**switches))
             accepted = True
         except ConflictingSwitchesError:
             accepted = False
-        # A DataFrame keeps showing the commit that it was read at, so all counts can wait for one job.
-        bookmark = warehouse.read(LOAD_MARKS).where(f"job_name = '{SILVER_JOB}'")
-        state = [
-            spark.sql(f"SELECT {accepted} AS accepted"),
-            warehouse.read(CLEAN).selectExpr("1 AS clean"),
-            warehouse.read(REJECT).selectExpr("1 AS reject"),
-            warehouse.read(FACT).selectExpr("1 AS fact"),
-            warehouse.read_above(STEP_LOG, last_step).selectExpr("1 AS step"),
-            bookmark.select("last_bronze_id"),
-        ]
-        readings.append(union_all(state).selectExpr(f"{call_no} AS call_no", "*"))
-    return aggregate(
-        union_all(readings),
-        ["call_no"],
-        "max(accepted) AS accepted",
-        "count(clean) AS clean_rows",
-        "count(reject) AS reject_rows",
-        "count(fact) AS fact_rows",
-        "coalesce(max(last_bronze_id), 0) AS bookmark",
-        "CAST(count(step) AS INT) AS steps_logged",
-    )
+        readings.append(
+            one_row(
+                spark,
+                call_no=call_no,
+                accepted=accepted,
+                clean_rows=warehouse.read(CLEAN).groupBy().count().scalar(),
+                reject_rows=warehouse.read(REJECT).groupBy().count().scalar(),
+                fact_rows=warehouse.read(FACT).groupBy().count().scalar(),
+                bookmark=F.lit(read_bookmark(warehouse)).cast("long"),
+                steps_logged=warehouse.read_above(STEP_LOG, last_step).groupBy().count().scalar().cast("int"),
+            )
+        )
+    return union_all(readings)
 
 
 def warehouse_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild silver and gold from the raw table; return the new summary beside the count of new facts."""
-    warehouse = Warehouse.sandbox(spark, location, LOADED_TABLES)
-    run_load(warehouse, options=LoadOptions(full_refresh=True))
-    facts = aggregate(
-        read_star(warehouse, "incident_county"),
-        ["run_id", f"{key_date('incident_date_key')} AS incident_date", "incident_county"],
-        "count(*) AS fact_rows",
-    )
+    warehouse = Warehouse.sandbox(spark, location, LAYER_TABLES)
+    run_load(warehouse, LoadOptions(full_refresh=True))
+
+    facts = read_star(warehouse, "incident_county").withColumn("incident_date", key_date("incident_date_key"))
+    counts = facts.groupBy("run_id", *DAY).agg(F.count("*").alias("fact_rows"))
     summary = warehouse.read(DAILY_SUMMARY).drop("load_utc")
-    return summary.join(facts, ["run_id", *DAY], "left").fillna(0, ["fact_rows"])
+    return summary.join(counts, ["run_id", *DAY], "left").fillna(0, ["fact_rows"])
 
 
-def load_dry_run(spark: SparkSession, location: str) -> DataFrame:
-    """Count what the next silver and gold load would add to each table, without writing anything.
+def load_keeping_batch_repeats(spark: SparkSession, location: str) -> DataFrame:
+    """Run silver and gold under the rule of earlier loads, which kept the copies of a record within a batch.
 
-    Every row offers its record to the fact and its values to the dimensions in a single pass, so the
-    increment is typed and fingerprinted only once.
+    Returns the clean rows and facts that this adds per run, to be compared with a system that still loads that
+    way while the two run side by side.
     """
-    warehouse = Warehouse.open(spark, location)
-    increment, clean = read_increment(warehouse), warehouse.read(CLEAN)
-    columns = ("record_hash", *feed.ATTRIBUTES)
-    future_clean = union_all(
-        [clean.select(*columns), new_clean_rows(increment, clean).selectExpr(*columns, "record_hash AS new_hash")]
-    )
+    warehouse = Warehouse.sandbox(spark, location, LAYER_TABLES)
+    last_id, last_key = warehouse.last_id(CLEAN), warehouse.last_id(FACT)
+    run_load(warehouse, LoadOptions(keep_batch_repeats=True))
+    clean, facts = warehouse.read_above(CLEAN, last_id), warehouse.read_above(FACT, last_key)
+    return count_by("run_id", clean_added=clean, facts_added=facts)
 
-    identity = ("target", *VALUES)
-    offers = [
-        ("'clean'", *folded(["new_hash"])),
-        ("'fact'", *folded(["record_hash"])),
-        *((f"'{role.dimension.name}'", *folded(role.attributes)) for role in ROLES),
-    ]
-    offered = future_clean.selectExpr(stack(offers, identity)).where(f"target = 'fact' OR concat({', '.join(VALUES)}) <> ''")
-    held = union_all(
-        [
-            all_members(read_member_tables(warehouse)).where("is_current").selectExpr("dim_name", *folded(VALUES)).toDF(*identity),
-            warehouse.read(FACT).selectExpr("'fact'", *folded(["record_hash"])).toDF(*identity),
-        ]
-    )
 
-    targets = ", ".join(f"'{name}'" for name in ("clean", "reject", "fact", *(each.name for each in DIMENSIONS)))
-    additions = [
-        unseen(offered.distinct(), held, identity).selectExpr("target", "1 AS is_added"),
-        new_rejects(increment, warehouse.read(REJECT)).selectExpr("'reject' AS target", "1 AS is_added"),
-        spark.sql(f"SELECT explode(array({targets})) AS target"),
-    ]
-    return aggregate(union_all(additions), ["target"], "count(is_added) AS rows_to_add")
+def load_dry_run(spark: SparkSession, location: str) -> DataFrame:
+    """Count what the next silver and gold load would add to each table, without writing anything."""
+    return preview_load(Warehouse.open(spark, location))

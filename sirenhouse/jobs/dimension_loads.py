@@ -5,8 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenhouse.plans.dimensions import load_members, stage_calendar
+from sirenhouse.functions.times import time_literal
+from sirenhouse.operators.frames import union_all
+from sirenhouse.plans.calendar import stage_calendar
+from sirenhouse.plans.dimensions import offered_members, stage_members
 from sirenhouse.plans.history import merge_history
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import COMPLAINT, COUNTY, DESTINATION_TYPE, DISPOSITION, PROVIDER, SYMPTOM, Dimension
@@ -52,9 +56,9 @@ def provider_scd2_history(spark: SparkSession, location: str, second_load_from:
     """
     warehouse = Warehouse.sandbox(spark, location, [CLEAN])
     clean = warehouse.read(CLEAN)
-    cut = f"TIMESTAMP_NTZ '{second_load_from.replace(day=1)} 00:00:00'"
-    merge_history(warehouse, clean.where(f"incident_dttm < {cut}"))
-    merge_history(warehouse, clean.where(f"incident_dttm >= {cut}"))
+    is_early = F.col("incident_dttm") < time_literal(second_load_from.replace(day=1))
+    merge_history(warehouse, clean.where(is_early))
+    merge_history(warehouse, clean.where(~is_early))
     return warehouse.read(AGENCY_HISTORY)
 
 
@@ -62,7 +66,7 @@ def _load(spark: SparkSession, location: str, *dimensions: Dimension) -> DataFra
     """The table of `dimensions` after their load. `prior_key` is null for the members that it added."""
     table, key = dimensions[0].table, dimensions[0].key_column
     warehouse = Warehouse.sandbox(spark, location, (CLEAN, table))
-    start = warehouse.frozen()
-    load_members(warehouse, warehouse.read(CLEAN), dimensions)
-    added = warehouse.read_since(table, start).selectExpr("*", "CAST(NULL AS BIGINT) AS prior_key")
-    return start.read(table).selectExpr("*", f"{key} AS prior_key").unionByName(added)
+    earlier = warehouse.read(table).withColumn("prior_key", F.col(key))
+    staged = stage_members(warehouse, offered_members(warehouse.read(CLEAN), dimensions), dimensions)
+    warehouse.commit(*staged.changes)
+    return union_all([earlier, *map(warehouse.read_change, staged.changes)])

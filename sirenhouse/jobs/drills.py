@@ -6,38 +6,37 @@ import math
 from contextlib import suppress
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.operators.frames import any_of, count_by, union_all
 from sirenhouse.operators.joins import lookup_all
 from sirenhouse.plans.bookmark import read_bookmark, read_increment
-from sirenhouse.plans.runner import LoadOptions, run_load
-from sirenhouse.plans.silver import Batching
-from sirenhouse.plans.steps import Retry
+from sirenhouse.plans.options import LoadOptions
+from sirenhouse.plans.runner import run_load
+from sirenhouse.plans.steps import MEASURES
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.star import ROLES, read_member_tables
+from sirenhouse.star import ROLES, with_members
 from sirenhouse.tables import (
     CLEAN,
     DAILY_SUMMARY,
     DATE_KEYS,
     DIM_DATE,
     FACT,
+    LAYER_TABLES,
     LOAD_MARKS,
-    RAW,
     REJECT,
-    SILVER_TABLES,
-    STAR_TABLES,
     STEP_LOG,
     Table,
 )
 
 
-class DrillStop(Exception):
+class DrillStopError(RuntimeError):
     """Stands for a load that is killed."""
 
 
 class UnreliableWarehouse(Warehouse):
-    """A warehouse that fails once: on committing to one table, or on reading one."""
+    """A warehouse that fails once: on committing to one table, or on reading the new rows of one."""
 
     stop_before: Table | None = None
     unreachable: Table | None = None
@@ -45,14 +44,14 @@ class UnreliableWarehouse(Warehouse):
     def commit(self, *changes: Change, **options) -> None:
         if any(change.table == self.stop_before for change in changes):
             table, self.stop_before = self.stop_before, None
-            raise DrillStop(f"stopped before {table.name} was committed")
+            raise DrillStopError(f"stopped before {table.name} was committed")
         super().commit(*changes, **options)
 
-    def read(self, table: Table, after=()) -> DataFrame:
+    def read_above(self, table: Table, last_id: int | None) -> DataFrame:
         if table == self.unreachable:
             self.unreachable = None
             raise ConnectionError(f"the storage of {table.name} did not answer")
-        return super().read(table, after)
+        return super().read_above(table, last_id)
 
 
 def silver_restart(spark: SparkSession, location: str) -> DataFrame:
@@ -60,82 +59,80 @@ def silver_restart(spark: SparkSession, location: str) -> DataFrame:
 
     Returns, per run of the increment, the rows that both attempts stored and the final bookmark.
     """
-    broken = UnreliableWarehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
-    start = broken.frozen()
-    increment = read_increment(broken)
-    halves = Batching(size=max(math.ceil(increment.count() / 2), 1), per_commit=1)
-    warehouse = _stop_and_restart(broken, LOAD_MARKS, LoadOptions(silver_only=True, batching=halves))
-
-    rows = [
-        increment.selectExpr("run_id", "1 AS raw"),
-        warehouse.read_since(CLEAN, start).selectExpr("run_id", "1 AS clean"),
-        warehouse.read_since(REJECT, start).selectExpr("run_id", "1 AS reject"),
-    ]
-    counts = ("count(raw) AS rows_in", "count(clean) AS clean_added", "count(reject) AS reject_added")
-    return aggregate(union_all(rows), ["run_id"], *counts).selectExpr("*", f"{read_bookmark(warehouse)}L AS bookmark")
+    broken = UnreliableWarehouse.sandbox(spark, location, LAYER_TABLES)
+    increment, last_clean_id, last_reject_id = read_increment(broken), broken.last_id(CLEAN), broken.last_id(REJECT)
+    half = max(math.ceil(increment.count() / 2), 1)
+    options = LoadOptions(silver_only=True, batch_size=half, batches_per_commit=1)
+    warehouse = stop_and_restart(broken, LOAD_MARKS, options)
+
+    counts = count_by(
+        "run_id",
+        rows_in=increment,
+        clean_added=warehouse.read_above(CLEAN, last_clean_id),
+        reject_added=warehouse.read_above(REJECT, last_reject_id),
+    )
+    return counts.withColumn("bookmark", F.lit(read_bookmark(warehouse)).cast("long"))
 
 
 def gold_restart(spark: SparkSession, location: str) -> DataFrame:
     """Stop a publication between its members and its facts, then start it again.
 
-    Returns, per run, its facts before and after, its summary total, and the new facts with a key that
-    leads nowhere, of which there must be none.
+    Returns, per run, its facts before and after, its summary total, and the new facts with a key that leads
+    nowhere, of which there must be none.
     """
-    broken = UnreliableWarehouse.sandbox(spark, location, (CLEAN, *STAR_TABLES))
-    start = broken.frozen()
-    warehouse = _stop_and_restart(broken, FACT, LoadOptions(gold_only=True))
-
-    rows = [
-        warehouse.read(CLEAN).select("run_id"),
-        start.read(FACT).selectExpr("run_id", "1 AS old_fact"),
-        _with_orphan_flag(warehouse, warehouse.read_since(FACT, start)).select("run_id", "is_orphan"),
-        warehouse.read(DAILY_SUMMARY).select("run_id", "total_incidents"),
-    ]
-    return aggregate(
-        union_all(rows),
-        ["run_id"],
-        "count(old_fact) AS facts_before",
-        "count(is_orphan) AS facts_added",
-        "coalesce(sum(total_incidents), 0) AS summary_incidents",
-        "count_if(is_orphan) AS added_orphans",
+    broken = UnreliableWarehouse.sandbox(spark, location, LAYER_TABLES)
+    old_facts, last_key = broken.read(FACT), broken.last_id(FACT)
+    warehouse = stop_and_restart(broken, FACT, LoadOptions(gold_only=True))
+
+    rows = union_all(
+        [
+            warehouse.read(CLEAN).select("run_id"),
+            old_facts.select("run_id", "encounter_key"),
+            _with_orphan_flag(warehouse, warehouse.read_above(FACT, last_key)).select("run_id", "is_orphan"),
+            warehouse.read(DAILY_SUMMARY).select("run_id", "total_incidents"),
+        ]
+    )
+    return rows.groupBy("run_id").agg(
+        F.count("encounter_key").alias("facts_before"),
+        F.count("is_orphan").alias("facts_added"),
+        F.zeroifnull(F.sum("total_incidents")).alias("summary_incidents"),
+        F.count_if("is_orphan").alias("added_orphans"),
     )
 
 
 def load_retry_step_log(spark: SparkSession, location: str) -> DataFrame:
-    """Run silver and gold while the fact is briefly unreachable; return the step log with the retry."""
-    warehouse = UnreliableWarehouse.sandbox(spark, location, (RAW, *SILVER_TABLES, *STAR_TABLES))
-    warehouse.unreachable = FACT
-    run_load(warehouse, options=LoadOptions(retry=Retry(first_wait_secs=0.1)))
-    return warehouse.read(STEP_LOG).selectExpr(
+    """Run silver and gold while gold's input is briefly unreachable; return the step log with the retry."""
+    warehouse = UnreliableWarehouse.sandbox(spark, location, LAYER_TABLES)
+    warehouse.unreachable = CLEAN
+    run_load(warehouse, LoadOptions(first_wait_secs=0.1))
+    return warehouse.read(STEP_LOG).select(
         "step_name",
-        "row_number() OVER (PARTITION BY run_id, step_name ORDER BY step_log_id) AS attempt_no",
+        F.row_number().over(Window.partitionBy("run_id", "step_name").orderBy("step_log_id")).alias("attempt_no"),
         "step_log_id",
         "step_status",
-        "rows_in",
-        "rows_out",
-        "rows_reject",
+        *MEASURES,
         "error_message",
         "started_utc",
         "ended_utc",
     )
 
 
-def _stop_and_restart(broken: UnreliableWarehouse, stop_before: Table, options: LoadOptions) -> Warehouse:
+def stop_and_restart(broken: UnreliableWarehouse, stop_before: Table, options: LoadOptions) -> Warehouse:
+    """Run a load until its first commit to `stop_before`, then again from nothing but the stored state."""
     run_id = str(uuid4())
     broken.stop_before = stop_before
-    with suppress(DrillStop):
-        run_load(broken, run_id, options)
+    with suppress(DrillStopError):
+        run_load(broken, options, run_id)
     reopened = Warehouse.open(broken.spark, broken.root)
-    run_load(reopened, run_id, options)
+    run_load(reopened, options, run_id)
     return reopened
 
 
 def _with_orphan_flag(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    stored, calendar = read_member_tables(warehouse), warehouse.read(DIM_DATE)
-    targets = {
-        **{role.key: role.dimension.members(stored).select("member_key") for role in ROLES},
-        **dict.fromkeys(DATE_KEYS.values(), calendar.select("date_key")),
-    }
-    tables = [(keys.toDF(key).selectExpr(key, f"true AS has_{key}"), [key]) for key, keys in targets.items()]
-    dangles = " OR ".join(f"({key} IS NOT NULL AND has_{key} IS NULL)" for key in targets)
-    return lookup_all(facts, tables, spread_by=["encounter_key"]).selectExpr("*", f"{dangles} AS is_orphan")
+    calendar = warehouse.read(DIM_DATE).select("date_key", "full_date")
+    days = {key: key.removesuffix("_key") for key in DATE_KEYS.values()}
+    dated = lookup_all(facts, [(calendar.toDF(key, day), [key]) for key, day in days.items()], ["encounter_key"])
+
+    targets = days | {role.key: role.member for role in ROLES}
+    is_orphan = any_of(F.isnotnull(key) & F.isnull(target) for key, target in targets.items())
+    return with_members(warehouse, dated).withColumn("is_orphan", is_orphan)

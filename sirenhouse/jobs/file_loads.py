@@ -5,22 +5,24 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import FINGERPRINT, IS_INVALID
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.functions.records import fingerprint, is_valid
+from sirenhouse.operators.frames import count_by, union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.plans.bronze import load_bronze
 from sirenhouse.plans.runner import load_files
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.landing import land_waiting_files, scan_lines
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, RAW, REJECT, RUN_AUDIT, SILVER_TABLES, STAR_TABLES, Table
+from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, LAYER_TABLES, RAW, REJECT, RUN_AUDIT, Table
 
 
 def bronze_load(spark: SparkSession, location: str) -> DataFrame:
     """Load the landed files unchanged into an empty raw table, and return that table."""
     warehouse = Warehouse.sandbox(spark)
-    load_bronze(warehouse, scan_lines(spark.read, land_waiting_files(spark, location)), str(uuid4()))
+    load_bronze(warehouse, scan_lines(spark.read, land_waiting_files(spark, location)), load_id=str(uuid4()))
     return warehouse.read(RAW).select("file_name", "source_row_num", "run_id", "bronze_id", *feed.RAW_FIELDS)
 
 
@@ -28,22 +30,26 @@ def warehouse_load(spark: SparkSession, location: str) -> DataFrame:
     """Build a new warehouse from the landed files, and account for every row of each file."""
     warehouse = Warehouse.sandbox(spark)
     load_files(warehouse, land_waiting_files(spark, location))
-    summary = aggregate(
-        warehouse.read(DAILY_SUMMARY),
-        ["run_id"],
-        "count(*) AS summary_rows",
-        "sum(injury_yes) AS injury_yes",
-        "sum(naloxone_yes) AS naloxone_yes",
+    return account_for_runs(warehouse)
+
+
+def account_for_runs(warehouse: Warehouse) -> DataFrame:
+    """Each audited run with the rows that it left in every layer."""
+    summary = warehouse.read(DAILY_SUMMARY)
+    summarised = summary.groupBy("run_id").agg(
+        F.count("*").alias("summary_rows"),
+        F.sum("injury_yes").alias("injury_yes"),
+        F.sum("naloxone_yes").alias("naloxone_yes"),
     )
-    runs = _with_stored_rows(warehouse, rows_clean=CLEAN, rows_fact=FACT).join(summary, "run_id", "left").fillna(0)
-    return runs.selectExpr(
+    runs = _with_stored_rows(warehouse, rows_clean=CLEAN, rows_fact=FACT).join(summarised, "run_id", "left").fillna(0)
+    return runs.select(
         "file_name",
         "run_id",
         "run_status",
         "rows_bronze",
         "rows_rejected",
         "rows_clean",
-        "rows_bronze - rows_rejected - rows_clean AS rows_duplicate",
+        (F.col("rows_bronze") - F.col("rows_rejected") - F.col("rows_clean")).alias("rows_duplicate"),
         "rows_fact",
         "summary_rows",
         "injury_yes",
@@ -54,32 +60,37 @@ def warehouse_load(spark: SparkSession, location: str) -> DataFrame:
 def delta_file_load(spark: SparkSession, location: str) -> DataFrame:
     """Load the landed files on top of the existing warehouse, and tell what became of each row.
 
-    A row is REJECTED, KNOWN from earlier loads, a REPEAT within this load, or NEW. Only NEW rows add a
-    clean row and a fact. A corrected record counts as new; its old version stays.
+    A row is REJECTED, KNOWN from earlier loads, a REPEAT within this load, or NEW. Only NEW rows add a clean
+    row and a fact. A corrected record counts as new; its old version stays.
     """
-    warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES, *STAR_TABLES))
+    warehouse = Warehouse.sandbox(spark, location, LAYER_TABLES)
     last_id = warehouse.last_id(RAW)
     load_files(warehouse, land_waiting_files(spark, location))
 
-    appended = warehouse.read_above(RAW, last_id).selectExpr(
-        "bronze_id", "file_name", "source_row_num", f"{FINGERPRINT} AS record_hash", f"{IS_INVALID} AS is_invalid"
+    appended = warehouse.read_above(RAW, last_id).select(
+        "bronze_id", "file_name", "source_row_num", fingerprint().alias("record_hash"), is_valid().alias("is_valid")
     )
     traces = union_all(
         [
-            warehouse.read(CLEAN).where(f"bronze_id > {last_id}").selectExpr("record_hash", "bronze_id AS loaded_from"),
-            warehouse.read(FACT).selectExpr("record_hash", "true AS published"),
+            warehouse.read(CLEAN).where(F.col("bronze_id") > last_id).select("record_hash", "bronze_id"),
+            warehouse.read(FACT).select("record_hash", "encounter_key"),
         ]
     )
-    records = aggregate(traces, ["record_hash"], "min(loaded_from) AS loaded_from", "max(published) AS published")
-    return lookup(appended, records, ["record_hash"], spread_by=["bronze_id"]).selectExpr(
+    records = traces.groupBy("record_hash").agg(
+        F.min("bronze_id").alias("loaded_from"), F.min("encounter_key").alias("encounter_key")
+    )
+    outcome = (
+        F.when(~F.col("is_valid"), "REJECTED")
+        .when(F.isnull("loaded_from"), "KNOWN")
+        .when(F.col("loaded_from") == F.col("bronze_id"), "NEW")
+        .otherwise("REPEAT")
+    )
+    return lookup(materialize(appended), records, ["record_hash"], spread_by=["bronze_id"]).select(
         "file_name",
         "source_row_num",
         "record_hash",
-        """CASE WHEN is_invalid THEN 'REJECTED'
-                WHEN loaded_from IS NULL THEN 'KNOWN'
-                WHEN loaded_from = bronze_id THEN 'NEW'
-                ELSE 'REPEAT' END AS outcome""",
-        "published IS NOT NULL AS published",
+        outcome.alias("outcome"),
+        F.isnotnull("encounter_key").alias("published"),
     )
 
 
@@ -88,16 +99,15 @@ def same_file_reload(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
     landing = land_waiting_files(spark, location)
     load_files(warehouse, landing)
-    first_load = warehouse.read(RUN_AUDIT).selectExpr("run_id", "1 AS load_no")
+    first_load = warehouse.read(RUN_AUDIT).select("run_id", F.lit(1).alias("load_no"))
     load_files(warehouse, landing)
 
     added = {"raw_added": RAW, "reject_added": REJECT, "clean_added": CLEAN, "fact_added": FACT}
-    runs = _with_stored_rows(warehouse, **added).join(first_load, "run_id", "left")
-    return runs.selectExpr("coalesce(load_no, 2) AS load_no", "file_name", *added)
+    runs = _with_stored_rows(warehouse, **added).join(first_load, "run_id", "left").fillna({"load_no": 2})
+    return runs.select("load_no", "file_name", *added)
 
 
 def _with_stored_rows(warehouse: Warehouse, **tables: Table) -> DataFrame:
     """The run audit, with one more column per table that counts the run's rows there."""
-    rows = union_all(warehouse.read(table).selectExpr("run_id", f"1 AS {name}") for name, table in tables.items())
-    counts = aggregate(rows, ["run_id"], *(f"count({name}) AS {name}" for name in tables))
+    counts = count_by("run_id", **{name: warehouse.read(table) for name, table in tables.items()})
     return warehouse.read(RUN_AUDIT).join(counts, "run_id", "left").fillna(0, list(tables))

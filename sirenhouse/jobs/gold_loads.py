@@ -3,52 +3,67 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.operators.grouping import aggregate
-from sirenhouse.plans.runner import LoadOptions, run_load
-from sirenhouse.plans.summary import stage_summary
+from sirenhouse.plans.options import LoadOptions
+from sirenhouse.plans.runner import run_load
+from sirenhouse.plans.summary import stage_run_summaries, stage_whole_summary
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import VALUES, all_members, count_references, read_member_tables, with_attributes
+from sirenhouse.star import VALUES, all_members, count_references, with_attributes
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DATE_KEYS, FACT, STAR_TABLES
 
 
 def gold_load(spark: SparkSession, location: str) -> DataFrame:
     """Publish the unpublished clean records; return the new facts, read back through the dimensions."""
-    warehouse = Warehouse.sandbox(spark, location, (CLEAN, *STAR_TABLES))
-    start = warehouse.frozen()
-    run_load(warehouse, options=LoadOptions(gold_only=True))
-    return read_back(warehouse, warehouse.read_since(FACT, start))
+    return _publish(spark, location, LoadOptions(gold_only=True))
+
+
+def gold_load_ignoring_case(spark: SparkSession, location: str) -> DataFrame:
+    """Publish like `gold_load`, but let a member stand for all its spellings in other case.
+
+    The new facts show the spelling of the member that they point to, and the dimensions gain no case variants.
+    """
+    return _publish(spark, location, LoadOptions(gold_only=True, ignore_case=True))
 
 
 def gold_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the star from the clean table; return the rebuilt members and how often facts use them."""
     warehouse = Warehouse.sandbox(spark, location, (CLEAN, *STAR_TABLES))
-    run_load(warehouse, options=LoadOptions(gold_only=True, full_refresh=True))
-    members = all_members(read_member_tables(warehouse)).where("unknown_flag <> 1")
+    run_load(warehouse, LoadOptions(gold_only=True, full_refresh=True))
+    members = all_members(warehouse).where(F.col("unknown_flag") != 1)
     counted = members.join(count_references(warehouse.read(FACT)), ["dim_name", "member_key"], "left")
-    return counted.selectExpr("dim_name", *VALUES, "member_key", "coalesce(fact_refs, 0) AS fact_refs")
+    return counted.select("dim_name", *VALUES, "member_key", F.zeroifnull("fact_refs").alias("fact_refs"))
 
 
 def gold_daily_summary(spark: SparkSession, location: str) -> DataFrame:
     """Summarise every run, then the newest one again, which repeats nothing; return the summary."""
     warehouse = Warehouse.sandbox(spark, location, [CLEAN])
-    warehouse.commit(stage_summary(warehouse))
-    newest_run = aggregate(warehouse.read(CLEAN), [], "max_by(run_id, silver_id) AS run_id")
-    warehouse.commit(stage_summary(warehouse, newest_run))
+    clean = warehouse.read(CLEAN)
+    warehouse.commit(stage_whole_summary(warehouse, clean))
+    newest_row = clean.select("run_id", "silver_id").orderBy(F.desc("silver_id")).limit(1)
+    warehouse.commit(stage_run_summaries(warehouse, newest_row))
     return warehouse.read(DAILY_SUMMARY).drop("load_utc")
 
 
 def read_back(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """`facts` with the values of their members in place of the member keys, empty as null."""
-    return with_attributes(warehouse, facts, feed.ATTRIBUTES).selectExpr(
+    described = with_attributes(warehouse, facts, feed.ATTRIBUTES).replace("", None, list(feed.ATTRIBUTES))
+    return described.select(
         "record_hash",
         "encounter_key",
         *DATE_KEYS.values(),
-        *(f"nullif({name}, '') AS {name}" for name in feed.ATTRIBUTES),
+        *feed.ATTRIBUTES,
         *feed.MINUTES,
         *feed.FLAGS,
         "run_id",
         "file_name",
         "source_row_number",
     )
+
+
+def _publish(spark: SparkSession, location: str, options: LoadOptions) -> DataFrame:
+    warehouse = Warehouse.sandbox(spark, location, (CLEAN, *STAR_TABLES))
+    last_key = warehouse.last_id(FACT)
+    run_load(warehouse, options)
+    return read_back(warehouse, warehouse.read_above(FACT, last_key))

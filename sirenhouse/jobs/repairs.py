@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenhouse.functions.records import ERROR_TYPE, FINGERPRINT
+from sirenhouse.functions.records import error_type, fingerprint
 from sirenhouse.functions.times import read_time
+from sirenhouse.operators.frames import union_all
 from sirenhouse.plans.audit import complete_audit
+from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.silver_repairs import backfill_gaps, purge_duplicates, replay_rejects
 from sirenhouse.plans.star_repairs import merge_case_variants, repair_fact_keys
 from sirenhouse.sources.warehouse import Warehouse
@@ -18,26 +21,24 @@ def silver_gap_backfill(spark: SparkSession, location: str) -> DataFrame:
     """Restore the raw rows that the bookmark has passed but silver never kept, and return them."""
     warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
     clean, rejects = backfill_gaps(warehouse)
-    rejected_raw = warehouse.read(RAW).join(rejects.select("bronze_id", "error_type"), "bronze_id")
-    lineage = ("run_id", "source_row_num")
-    return clean.selectExpr(
-        "bronze_id", "'CLEAN' AS layer", *lineage, "CAST(NULL AS STRING) AS error_type", "record_hash"
-    ).unionByName(
-        rejected_raw.selectExpr("bronze_id", "'REJECT' AS layer", *lineage, "error_type", f"{FINGERPRINT} AS record_hash")
-    )
+
+    # Rejects are stored without a fingerprint, so theirs is taken from the raw row.
+    invalid = warehouse.read(RAW).where((F.col("bronze_id") <= read_bookmark(warehouse)) & error_type().isNotNull())
+    hashed = rejects.join(invalid.select("bronze_id", fingerprint().alias("record_hash")).hint("merge"), "bronze_id")
+    layers = union_all([clean.withColumn("layer", F.lit("CLEAN")), hashed.withColumn("layer", F.lit("REJECT"))])
+    return layers.select("bronze_id", "layer", "run_id", "source_row_num", "error_type", "record_hash")
 
 
 def reject_fix_and_replay(spark: SparkSession, location: str) -> DataFrame:
     """Repair every invalid raw row and tell whether it is now LOADED, a DUPLICATE or STILL_INVALID."""
     repaired, loaded = replay_rejects(Warehouse.sandbox(spark, location, (RAW, CLEAN)))
-    judged = repaired.selectExpr("*", f"{ERROR_TYPE} AS new_error")
-    return judged.join(loaded.selectExpr("bronze_id", "true AS is_loaded"), "bronze_id", "left").selectExpr(
-        "bronze_id",
-        "old_error",
-        "new_error",
-        "CASE WHEN new_error IS NOT NULL THEN 'STILL_INVALID' WHEN is_loaded THEN 'LOADED' ELSE 'DUPLICATE' END AS outcome",
-        f"IF(new_error IS NULL, {FINGERPRINT}, NULL) AS record_hash",
-        f"IF(new_error IS NULL, {read_time('incident_dt')}, NULL) AS incident_dttm",
+    now_valid = F.isnull("new_error")
+    judged = repaired.withColumn("new_error", error_type()).withColumns(
+        {"record_hash": F.when(now_valid, fingerprint()), "incident_dttm": F.when(now_valid, read_time("incident_dt"))}
+    )
+    outcome = F.when(~now_valid, "STILL_INVALID").when(F.isnull("silver_id"), "DUPLICATE").otherwise("LOADED")
+    return judged.join(loaded.select("bronze_id", "silver_id").hint("merge"), "bronze_id", "left").select(
+        "bronze_id", "old_error", "new_error", outcome.alias("outcome"), "record_hash", "incident_dttm"
     )
 
 

@@ -5,42 +5,48 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import IS_INVALID
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.functions.records import is_valid
+from sirenhouse.operators.frames import union_all
+from sirenhouse.operators.spans import Span, with_batch_no
 from sirenhouse.plans.bookmark import read_increment
-from sirenhouse.plans.runner import LoadOptions, run_load
-from sirenhouse.plans.silver import Batching, with_batch_no
+from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
+from sirenhouse.plans.runner import run_load
+from sirenhouse.plans.silver import new_rejects, stage_rows
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, RAW, REJECT, SILVER_TABLES
 
-SILVER_ONLY = LoadOptions(silver_only=True)
-
 
 def silver_load(spark: SparkSession, location: str) -> DataFrame:
     """Type, validate and deduplicate the raw rows past the bookmark; return the new clean rows."""
     warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
-    start = warehouse.frozen()
-    run_load(warehouse, options=SILVER_ONLY)
-    return warehouse.read_since(CLEAN, start).selectExpr(
+    last_id = warehouse.last_id(CLEAN)
+    run_load(warehouse, LoadOptions(silver_only=True))
+    return warehouse.read_above(CLEAN, last_id).select(
         "bronze_id",
         "silver_id",
         "run_id",
         "file_name",
         "source_row_num",
         *feed.TYPED_COLUMNS,
-        "CAST(incident_dttm AS DATE) AS incident_date",
+        F.to_date("incident_dttm").alias("incident_date"),
         "record_hash",
     )
 
 
 def silver_load_rejects(spark: SparkSession, location: str) -> DataFrame:
-    """Load the raw rows past the bookmark; return the new rejects, each with one reason and a snapshot."""
+    """Quarantine the invalid raw rows past the bookmark; return them, each with one reason and a snapshot.
+
+    This is the reject half of the silver load alone. The bookmark stays, and the next load repeats none of them.
+    """
     warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
-    start = warehouse.frozen()
-    run_load(warehouse, options=SILVER_ONLY)
-    return warehouse.read_since(REJECT, start).select(
+    increment = read_increment(warehouse)
+    rejects = new_rejects(increment, warehouse.read(REJECT))
+    added = stage_rows(warehouse, REJECT, rejects, Span.of(increment, "bronze_id"))
+    warehouse.commit(added)
+    return warehouse.read_change(added).select(
         "bronze_id",
         "reject_id",
         "run_id",
@@ -55,18 +61,19 @@ def silver_load_rejects(spark: SparkSession, location: str) -> DataFrame:
 def silver_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the clean and reject tables from the whole raw table; return the rows of both."""
     warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
-    run_load(warehouse, options=LoadOptions(silver_only=True, full_refresh=True))
-    clean_values = ("record_hash", "incident_dttm", "incident_county")
+    run_load(warehouse, LoadOptions(silver_only=True, full_refresh=True))
+
     lineage = ("bronze_id", "run_id", "source_row_num")
+    clean_values = ("record_hash", "incident_dttm", "incident_county")
     layers = [
-        warehouse.read(CLEAN).selectExpr("'CLEAN' AS layer", *lineage, *clean_values),
-        warehouse.read(REJECT).selectExpr("'REJECT' AS layer", *lineage, "error_type"),
+        warehouse.read(CLEAN).select(F.lit("CLEAN").alias("layer"), *lineage, *clean_values),
+        warehouse.read(REJECT).select(F.lit("REJECT").alias("layer"), *lineage, "error_type"),
     ]
     return union_all(layers).select("bronze_id", "layer", "run_id", "source_row_num", "error_type", *clean_values)
 
 
 def silver_batch_catch_up(
-    spark: SparkSession, location: str, batch_size: int = Batching.size, most_commits: int = 4
+    spark: SparkSession, location: str, batch_size: int = DEFAULT_OPTIONS.batch_size, most_commits: int = 4
 ) -> DataFrame:
     """Work off the raw backlog in id-ordered batches, and account for the rows of every batch.
 
@@ -74,20 +81,18 @@ def silver_batch_catch_up(
     bookmark moves after each group.
     """
     warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
-    start = warehouse.frozen()
-    backlog = read_increment(warehouse)
+    backlog, last_id = read_increment(warehouse), warehouse.last_id(CLEAN)
     per_commit = max(math.ceil(backlog.count() / batch_size / most_commits), 1)
-    run_load(warehouse, options=LoadOptions(silver_only=True, batching=Batching(batch_size, per_commit)))
-
-    added = warehouse.read_since(CLEAN, start).selectExpr("bronze_id", "true AS is_added")
-    batched = with_batch_no(backlog.selectExpr("bronze_id", f"{IS_INVALID} AS is_invalid"), batch_size)
-    return aggregate(
-        batched.join(added, "bronze_id", "left"),
-        ["batch_no"],
-        "min(bronze_id) AS first_bronze_id",
-        "max(bronze_id) AS bookmark_after",
-        "count(*) AS rows_in",
-        "count_if(is_invalid) AS rows_invalid",
-        "count(is_added) AS rows_added",
-        "count_if(NOT is_invalid AND is_added IS NULL) AS rows_duplicate",
+    run_load(warehouse, LoadOptions(silver_only=True, batch_size=batch_size, batches_per_commit=per_commit))
+
+    added = warehouse.read_above(CLEAN, last_id).select("bronze_id", "silver_id")
+    batched = with_batch_no(backlog.select("bronze_id", is_valid().alias("is_valid")), "bronze_id", batch_size)
+    traced = batched.join(added.hint("merge"), "bronze_id", "left")
+    return traced.groupBy("batch_no").agg(
+        F.min("bronze_id").alias("first_bronze_id"),
+        F.max("bronze_id").alias("bookmark_after"),
+        F.count("*").alias("rows_in"),
+        F.count_if(~F.col("is_valid")).alias("rows_invalid"),
+        F.count("silver_id").alias("rows_added"),
+        F.count_if(F.col("is_valid") & F.isnull("silver_id")).alias("rows_duplicate"),
     )

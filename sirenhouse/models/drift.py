@@ -2,41 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from sirenhouse.functions.records import ERROR_TYPE
-from sirenhouse.operators.grouping import aggregate, stack, union_all
-from sirenhouse.operators.joins import lookup, lookup_all
-from sirenhouse.plans.audit import RUN
-from sirenhouse.sources.scratch import materialize
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sirenhouse.functions.records import error_type
+from sirenhouse.functions.text import canonical, null_to_empty
+from sirenhouse.operators.frames import unfold, union_all
+from sirenhouse.operators.joins import lookup
+from sirenhouse.plans.audit import read_by_run
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import RAW, RUN_AUDIT
 
-
-def _shape(text: str) -> str:
-    """How a value is written, whatever it says: 1/17/2025 10:42 has the shape 9/9/9 9:9."""
-    return f"regexp_replace(upper(trim({text})), '[0-9]+', '9')"
-
-
-def _value(text: str) -> str:
-    return f"upper(trim({text}))"
-
-
-# Senders differ in their spellings, so only the share of spellings that other runs lack is suspect.
-SPELLINGS = {
-    "TIME_SPELLING": _shape("incident_dt"),
-    "MILESTONE_SPELLING": _shape("unit_arrived_on_scene_dt"),
-    "MINUTES_SPELLING": _shape("provider_to_scene_mins"),
-    "FLAG_SPELLING": _value("injury_flg"),
+# Senders differ in their spellings, so for these fields only spellings that other runs lack are suspect.
+SPELLING_SIGNALS = {
+    "TIME_SPELLING": "incident_dt",
+    "MILESTONE_SPELLING": "unit_arrived_on_scene_dt",
+    "MINUTES_SPELLING": "provider_to_scene_mins",
+    "FLAG_SPELLING": "injury_flg",
 }
-# For these, the whole mix of values is compared with that of the other runs.
-MIXES = {
-    "ERROR_MIX": f"coalesce({ERROR_TYPE}, 'VALID')",
-    "COUNTY_MIX": _value("incident_county"),
-    "COMPLAINT_MIX": _value("chief_complaint_dispatch"),
-    "DISPOSITION_MIX": _value("disposition_ed"),
-    "DESTINATION_MIX": _value("destination_type"),
-    "SERVICE_LEVEL_MIX": _value("provider_type_service_level"),
+# For these fields, and for the error type, the whole mix of values is compared with that of the other runs.
+MIX_SIGNALS = {
+    "COUNTY_MIX": "incident_county",
+    "COMPLAINT_MIX": "chief_complaint_dispatch",
+    "DISPOSITION_MIX": "disposition_ed",
+    "DESTINATION_MIX": "destination_type",
+    "SERVICE_LEVEL_MIX": "provider_type_service_level",
 }
 
 # A spelling is unusual if it makes up less than this share of the average other run.
@@ -47,6 +38,8 @@ FEWEST_RUNS = 5
 # The least spread of each kind of signal, so that very steady feeds do not alert on trifles.
 LEAST_SHARE_SPREAD = 0.02
 LEAST_LOG_VOLUME_SPREAD = 0.15
+# The quartiles of a bell curve are this many standard deviations apart.
+QUARTILE_DISTANCE = 1.349
 
 
 def feed_drift_alerts(spark: SparkSession, location: str) -> DataFrame:
@@ -54,74 +47,88 @@ def feed_drift_alerts(spark: SparkSession, location: str) -> DataFrame:
 
     Returns one row per run and `signal`: the `observed` and `usual` figure, their distance in spreads as
     `score`, `is_alert`, and the `main_value` behind the distance. The figure is a row count for VOLUME, the
-    share of unusual spellings for a spelling, and the share of rows that would have to change their value
-    to match the other runs for a mix. Usual is the median over runs, so drifted runs do not shift it.
+    share of unusual spellings for a spelling, and the share of rows that would have to change their value to
+    match the other runs for a mix. Usual is the median over runs, so drifted runs do not shift it.
     """
     warehouse = Warehouse.open(spark, location)
-    return score_deliveries(warehouse.read(RAW), warehouse.read(RUN_AUDIT))
+    return score_deliveries(read_by_run(warehouse, RAW), read_by_run(warehouse, RUN_AUDIT))
 
 
 def score_deliveries(raw: DataFrame, audit: DataFrame) -> DataFrame:
     """`feed_drift_alerts` for any raw rows and run audit."""
     runs = materialize(_deliveries(raw, audit))
-    volumes = runs.selectExpr("run", "'VOLUME' AS signal", "log1p(rows) AS figure", f"{LEAST_LOG_VOLUME_SPREAD}D AS noise")
+    volumes = runs.select(
+        "run_id",
+        F.lit("VOLUME").alias("signal"),
+        F.log1p("rows").alias("figure"),
+        F.lit(LEAST_LOG_VOLUME_SPREAD).alias("noise"),
+    )
     signals = materialize(union_all([volumes, _content_signals(raw, runs)]))
 
-    norms = aggregate(signals, ["signal"], "percentile_approx(figure, array(0.25, 0.5, 0.75)) AS quartiles", "count(*) AS runs")
-    # For a bell curve, the quartiles are 1.349 standard deviations apart.
-    scored = lookup_all(signals, [(norms, ["signal"]), (runs, ["run"])], spread_by=["run", "signal"]).selectExpr(
-        "*", "(figure - quartiles[1]) / greatest((quartiles[2] - quartiles[0]) / 1.349, noise) AS score"
+    # One row per signal.
+    quartiles = F.percentile_approx("figure", [0.25, 0.5, 0.75])
+    norms = signals.groupBy("signal").agg(
+        quartiles[1].alias("median"),
+        ((quartiles[2] - quartiles[0]) / QUARTILE_DISTANCE).alias("spread"),
+        F.count("*").alias("runs"),
     )
-    return scored.selectExpr(
-        "run AS run_id",
+    is_volume = F.col("signal") == "VOLUME"
+    score = (F.col("figure") - F.col("median")) / F.greatest("spread", "noise")
+    # Too few rows are as suspect as too many, but content cannot be too ordinary.
+    departs = (score >= ALERT_SCORE) | (is_volume & (score <= -ALERT_SCORE))
+    scored = signals.join(F.broadcast(norms), "signal").join(runs, "run_id")
+    return scored.select(
+        "run_id",
         "file_name",
         "load_utc",
         "signal",
-        "IF(signal = 'VOLUME', rows, figure) AS observed",
-        "IF(signal = 'VOLUME', round(expm1(quartiles[1])), quartiles[1]) AS usual",
-        "score",
-        f"runs >= {FEWEST_RUNS} AND IF(signal = 'VOLUME', abs(score), score) >= {ALERT_SCORE} AS is_alert",
+        F.when(is_volume, F.col("rows")).otherwise(F.col("figure")).alias("observed"),
+        F.when(is_volume, F.round(F.expm1("median"))).otherwise(F.col("median")).alias("usual"),
+        score.alias("score"),
+        (departs & (F.col("runs") >= FEWEST_RUNS)).alias("is_alert"),
         "main_value",
     )
 
 
 def _deliveries(raw: DataFrame, audit: DataFrame) -> DataFrame:
     """The runs in the raw table, and the audited runs of the same period that left no rows there."""
-    loaded = aggregate(raw, [RUN], "min(file_name) AS file_name", "min(load_utc) AS load_utc", "count(*) AS rows")
-    audited = audit.selectExpr(RUN, "file_name", "started_utc AS load_utc", "0L AS rows")
-    in_period = audited.where(audited.load_utc >= raw.selectExpr("min(load_utc)").scalar())
-    return aggregate(
-        loaded.unionByName(in_period),
-        ["run"],
-        "max_by(file_name, (rows, file_name)) AS file_name",
-        "max_by(load_utc, (rows, load_utc)) AS load_utc",
-        "sum(rows) AS rows",
+    loaded = raw.groupBy("run_id", "file_name").agg(F.min("load_utc").alias("load_utc"), F.count("*").alias("rows"))
+    audited = audit.select("run_id", "file_name", F.col("started_utc").alias("load_utc"), F.lit(0).alias("rows"))
+    in_period = audited.where(F.col("load_utc") >= raw.select(F.min("load_utc")).scalar())
+    sightings = loaded.unionByName(in_period)
+    return sightings.groupBy("run_id").agg(
+        F.max_by("file_name", F.struct("rows", "file_name")).alias("file_name"),
+        F.max_by("load_utc", F.struct("rows", "load_utc")).alias("load_utc"),
+        F.sum("rows").alias("rows"),
     )
 
 
+def _facets() -> dict[str, Column]:
+    # A spelling is how a value is written, whatever it says: 1/17/2025 10:42 is spelled 9/9/9 9:9.
+    spellings = {name: F.regexp_replace(canonical(field), "[0-9]+", "9") for name, field in SPELLING_SIGNALS.items()}
+    values = {name: canonical(field) for name, field in MIX_SIGNALS.items()}
+    return spellings | values | {"ERROR_MIX": F.coalesce(error_type(), F.lit("VALID"))}
+
+
 def _content_signals(raw: DataFrame, runs: DataFrame) -> DataFrame:
-    facets = ((f"'{signal}'", f"coalesce({value}, '')") for signal, value in {**SPELLINGS, **MIXES}.items())
-    counts = aggregate(raw.selectExpr(RUN, stack(facets, ["signal", "value"])), ["run", "signal", "value"], "count(*) AS found")
-    sized = lookup(counts, runs.select("run", "rows"), ["run"], spread_by=["signal", "value"])
-    shares = materialize(sized.selectExpr("run", "signal", "value", "rows", "found / rows AS share"))
+    facets = unfold(["signal", "value"], ((signal, null_to_empty(value)) for signal, value in _facets().items()))
+    counts = raw.select("run_id", facets).groupBy("run_id", "signal", "value").count()
+    sized = lookup(counts, runs.select("run_id", "rows"), ["run_id"], spread_by=["signal", "value"])
+    shares = materialize(sized.withColumn("share", F.col("count") / F.col("rows")))
 
     # Every run weighs the same in the norm, so one huge backfill does not become the norm.
-    other_runs = max(runs.where("rows > 0").count() - 1, 1)
-    pooled = aggregate(shares, ["signal", "value"], "sum(share) AS pooled")
-    compared = lookup(shares, pooled, ["signal", "value"], spread_by=["run"]).selectExpr(
-        "*", f"greatest(pooled - share, 0) / {other_runs} AS elsewhere"
-    )
-    is_spelling = f"signal IN ({', '.join(map(repr, SPELLINGS))})"
-    excess = compared.selectExpr(
-        "*",
-        f"IF({is_spelling}, IF(elsewhere < {UNUSUAL_SHARE}, share, 0), greatest(share - elsewhere, 0)) AS excess",
-        # What chance alone adds to a mix in a run of this size: the mean positive part of a binomial error.
-        f"IF({is_spelling}, 0, least(0.4 * sqrt(elsewhere * (1 - elsewhere) / rows), elsewhere)) AS by_chance",
-    )
-    return aggregate(
-        excess,
-        ["run", "signal"],
-        "sum(excess) AS figure",
-        f"greatest({LEAST_SHARE_SPREAD}D, 0.5 / sqrt(max(rows)), sum(by_chance) / 2) AS noise",
-        "max_by(value, (excess, value)) FILTER (WHERE excess > 0) AS main_value",
+    other_runs = max(runs.where(F.col("rows") > 0).count() - 1, 1)
+    pooled = materialize(shares.groupBy("signal", "value").agg(F.sum("share").alias("pooled")))
+    share, zero = F.col("share"), F.lit(0)
+    elsewhere = F.greatest(F.col("pooled") - share, zero) / other_runs
+
+    is_mix = ~F.col("signal").isin(*SPELLING_SIGNALS)
+    excess = F.when(is_mix, F.greatest(share - elsewhere, zero)).when(elsewhere < UNUSUAL_SHARE, share).otherwise(0)
+    # What chance alone adds to a mix in a run of this size: the mean positive part of a binomial error.
+    by_chance = F.when(is_mix, F.least(0.4 * F.sqrt(F.abs(elsewhere * (1 - elsewhere)) / F.col("rows")), elsewhere))
+    compared = lookup(shares, pooled, ["signal", "value"], spread_by=["run_id"])
+    return compared.groupBy("run_id", "signal").agg(
+        F.sum(excess).alias("figure"),
+        F.greatest(F.lit(LEAST_SHARE_SPREAD), 0.5 / F.sqrt(F.max("rows")), F.sum(by_chance) / 2).alias("noise"),
+        F.max_by("value", F.when(excess > 0, F.struct(excess, "value"))).alias("main_value"),
     )

@@ -1,7 +1,7 @@
 """Two models of a single encounter: whether naloxone was given, and how long the crew took to arrive.
 
-Both are linear models over hashed categories. Hashing needs no vocabulary, so the model has a fixed size
-however much free text there is, and a value that was never seen simply adds nothing.
+Both are linear models over hashed categories. Hashing needs no vocabulary, so the model has a fixed size however
+much free text there is, and a value that was never seen simply adds nothing.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.operators.grouping import union_all
-from sirenhouse.sources.scratch import scratch_folder
+from sirenhouse.functions.text import null_to_empty
+from sirenhouse.functions.times import time_literal
+from sirenhouse.operators.frames import listing, union_all
+from sirenhouse.scratch import materialize_observed, scratch_folder
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import PROVIDER
 from sirenhouse.tables import CLEAN
@@ -30,28 +33,8 @@ SCORED_FROM = date(2024, 10, 1)
 LONGEST_RESPONSE_MINS = 180
 
 HASH_BUCKETS = 2**16
-
-
-def _category(text: str) -> str:
-    """Text without case, padding and stray quotes. A missing value is a category of its own."""
-    return rf"""lower(trim(BOTH ' \t "' FROM coalesce({text}, '')))"""
-
-
-_TIME_INPUTS = {"hours": "hour(incident_dttm) DIV 2", "weekday": "dayofweek(incident_dttm)"}
-
-NALOXONE_INPUTS = {
-    **{name: _category(name) for name in feed.ATTRIBUTES},
-    # Without a qualifier such as "- mild" or "(suspected)", rare variants learn from the plain value.
-    "symptom_stem": _category("substring_index(primary_symptom, ' - ', 1)"),
-    "impression_stem": _category("substring_index(provider_impression_primary, ' (', 1)"),
-    **_TIME_INPUTS,
-}
-
-# Only what is known at dispatch.
-SCENE_INPUTS = {
-    **{name: _category(name) for name in ("incident_county", "chief_complaint_dispatch", *PROVIDER.value_columns)},
-    **_TIME_INPUTS,
-}
+# What senders leave around a value without meaning anything by it.
+PADDING = ' \t\N{NO-BREAK SPACE}"'
 
 
 def naloxone_use_model(spark: SparkSession, location: str, scored_from: date = SCORED_FROM) -> DataFrame:
@@ -59,7 +42,8 @@ def naloxone_use_model(spark: SparkSession, location: str, scored_from: date = S
     earlier, later = _split(spark, location, scored_from)
     path = scratch_folder(spark, "naloxone-model")
     fit_naloxone_model(earlier, path)
-    return score_naloxone(later, path).selectExpr("silver_id", "naloxone_given_flg AS reported_flg", "probability")
+    reported = F.col("naloxone_given_flg").alias("reported_flg")
+    return score_naloxone(later, path).select("silver_id", reported, "probability")
 
 
 def scene_time_model(spark: SparkSession, location: str, scored_from: date = SCORED_FROM) -> DataFrame:
@@ -67,68 +51,89 @@ def scene_time_model(spark: SparkSession, location: str, scored_from: date = SCO
     earlier, later = _split(spark, location, scored_from)
     path = scratch_folder(spark, "scene-time-model")
     fit_scene_time_model(earlier, path)
-    return score_scene_time(later, path).selectExpr("silver_id", "provider_to_scene_mins AS actual_mins", "predicted_mins")
+    actual = F.col("provider_to_scene_mins").alias("actual_mins")
+    return score_scene_time(later, path).select("silver_id", actual, "predicted_mins")
 
 
 def fit_naloxone_model(clean: DataFrame, path: str) -> None:
     """Fit a logistic regression on the rows flagged Y or N, and store it at `path`."""
-    answered = clean.where("naloxone_given_flg IN ('Y', 'N')")
-    label = "IF(naloxone_given_flg = 'Y', 1D, 0D)"
-    _fit(LogisticRegression(family="binomial"), answered, NALOXONE_INPUTS, label, (0.0, 1.0), penalty=10).save(path)
+    flag = F.col("naloxone_given_flg")
+    answered = clean.where(flag.isin("Y", "N")).withColumn("label", (flag == "Y").cast("double"))
+    _fit(LogisticRegression(family="binomial"), answered, _naloxone_inputs(), priors=(0.0, 1.0), penalty=10).save(path)
 
 
 def score_naloxone(clean: DataFrame, path: str) -> DataFrame:
     """Add the `probability` of naloxone according to the model stored at `path`."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(clean, NALOXONE_INPUTS))
+    scored = _score(LogisticRegressionModel.load(path), clean, _naloxone_inputs())
     return scored.select(*clean.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def fit_scene_time_model(clean: DataFrame, path: str) -> None:
     """Fit a linear regression on the logarithm of plausible minutes to scene, and store it at `path`.
 
-    Distance, traffic and crew stretch the time by factors. The logarithm makes those add up, and turns
-    the prediction into a typical time rather than a mean that the slowest calls pull up.
+    Distance, traffic and crew stretch the time by factors. The logarithm makes those add up, and turns the
+    prediction into a typical time rather than a mean that the slowest calls pull up.
     """
-    plausible = clean.where(f"provider_to_scene_mins BETWEEN 0 AND {LONGEST_RESPONSE_MINS}")
-    label = "log1p(provider_to_scene_mins)"
-    _fit(LinearRegression(solver="l-bfgs"), plausible, SCENE_INPUTS, label, (1.5, 3.0), penalty=5).save(path)
+    minutes = F.col("provider_to_scene_mins")
+    plausible = clean.where(minutes.between(0, LONGEST_RESPONSE_MINS)).withColumn("label", F.log1p(minutes))
+    _fit(LinearRegression(solver="l-bfgs"), plausible, _dispatch_inputs(), priors=(1.5, 3.0), penalty=5).save(path)
 
 
 def score_scene_time(clean: DataFrame, path: str) -> DataFrame:
     """Add `predicted_mins` according to the model stored at `path`."""
-    scored = LinearRegressionModel.load(path).transform(_with_features(clean, SCENE_INPUTS))
-    minutes = f"least(greatest(expm1(prediction), 0D), {LONGEST_RESPONSE_MINS}D) AS predicted_mins"
-    return scored.selectExpr(*clean.columns, minutes)
+    scored = _score(LinearRegressionModel.load(path), clean, _dispatch_inputs())
+    minutes = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(LONGEST_RESPONSE_MINS))
+    return scored.select(*clean.columns, minutes.alias("predicted_mins"))
+
+
+def _naloxone_inputs() -> dict[str, Column]:
+    # Without a qualifier such as "- mild" or "(suspected)", rare variants learn from the plain value.
+    return _inputs(
+        **{name: F.col(name) for name in feed.ATTRIBUTES},
+        symptom_stem=F.substring_index("primary_symptom", " - ", 1),
+        impression_stem=F.substring_index("provider_impression_primary", " (", 1),
+    )
+
+
+def _dispatch_inputs() -> dict[str, Column]:
+    known_at_dispatch = ("incident_county", "chief_complaint_dispatch", *PROVIDER.value_columns)
+    return _inputs(**{name: F.col(name) for name in known_at_dispatch})
+
+
+def _inputs(**texts: Column) -> dict[str, Column]:
+    """`texts` and the time of the incident as categories. A missing value is a category of its own."""
+    categories = {name: F.lower(F.btrim(null_to_empty(text), F.lit(PADDING))) for name, text in texts.items()}
+    categories["hours"] = F.floor(F.hour("incident_dttm") / 2).cast("string")
+    categories["weekday"] = F.dayofweek("incident_dttm").cast("string")
+    return {f"input_{name}": category for name, category in categories.items()}
 
 
 def _split(spark: SparkSession, location: str, scored_from: date) -> tuple[DataFrame, DataFrame]:
     clean = Warehouse.open(spark, location).read(CLEAN)
-    cut = f"TIMESTAMP_NTZ '{scored_from} 00:00:00'"
-    return clean.where(f"incident_dttm < {cut}"), clean.where(f"incident_dttm >= {cut}")
+    is_earlier = F.col("incident_dttm") < time_literal(scored_from)
+    return clean.where(is_earlier), clean.where(~is_earlier)
 
 
 def _fit(
-    estimator: Estimator, rows: DataFrame, inputs: Mapping[str, str], label: str, priors: tuple[float, float], penalty: float
+    estimator: Estimator, rows: DataFrame, inputs: Mapping[str, Column], priors: tuple[float, float], penalty: float
 ) -> Model:
-    """Fit with a ridge `penalty` that weighs as much as that many rows, so rare values are trusted less.
+    """Fit `label` with a ridge `penalty` that weighs as much as that many rows, so rare values are trusted less.
 
-    Two imagined rows without inputs, with the labels in `priors`, keep the fit defined when there are no
-    rows or all have one label.
+    Equal examples are counted once with a weight, which every iteration gains from. Two examples without
+    inputs, with the labels in `priors`, keep the fit defined when there are no rows or all have one label.
     """
-    examples = rows.selectExpr(f"{label} AS label", *_input_columns(inputs))
-    imagined = rows.sparkSession.sql(f"SELECT explode(array({priors[0]}D, {priors[1]}D)) AS label")
-    hashed = _hasher(inputs).transform(union_all([examples, imagined]))
-    settings = {"regParam": penalty / (rows.count() + len(priors)), "standardization": False, "maxIter": 40, "tol": 1e-5}
-    return estimator.setParams(**settings).fit(hashed.select("label", "features"))
-
-
-def _with_features(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-    return _hasher(inputs).transform(rows.selectExpr("*", *_input_columns(inputs)))
+    counted = rows.withColumns(inputs).groupBy("label", *inputs).agg(F.count("*").alias("weight"))
+    smoothing = listing(rows.sparkSession, "label", priors).withColumn("weight", F.lit(1))
+    examples, total = materialize_observed(union_all([counted, smoothing]), weight=F.sum("weight"))
+    estimator.setParams(
+        weightCol="weight", regParam=penalty / total["weight"], standardization=False, maxIter=40, tol=1e-5
+    )
+    return estimator.fit(_hasher(inputs).transform(examples))
 
 
-def _input_columns(inputs: Mapping[str, str]) -> list[str]:
-    return [f"CAST({value} AS STRING) AS input_{name}" for name, value in inputs.items()]
+def _score(model: Model, rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+    return model.transform(_hasher(inputs).transform(rows.withColumns(inputs)))
 
 
-def _hasher(inputs: Mapping[str, str]) -> FeatureHasher:
-    return FeatureHasher(inputCols=[f"input_{name}" for name in inputs], outputCol="features", numFeatures=HASH_BUCKETS)
+def _hasher(inputs: Mapping[str, Column]) -> FeatureHasher:
+    return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASH_BUCKETS)

@@ -6,75 +6,92 @@ from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate
+from sirenhouse.functions.times import date_key
 from sirenhouse.reports.facts import dated_facts
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 
 HISTORY_DAYS = 365
 RECENT_DAYS = 28
 
-# How far, as a share, weekdays and seasons are expected to move demand, and a level to drift from its
-# yearly mean. Thin data is pulled toward "no effect" accordingly.
+# How far, as a share, weekdays and seasons are expected to move demand, and a level to drift from its yearly
+# mean. Thin data is pulled toward "no effect" accordingly.
 RHYTHM_SPREAD = 0.1
 DRIFT_SPREAD = 0.05
 YEARLY_HARMONICS = 2
 
 
-def daily_volume_forecast(spark: SparkSession, location: str, start: date = date(2023, 11, 1), days: int = 28) -> DataFrame:
+def daily_volume_forecast(
+    spark: SparkSession, location: str, start: date = date(2023, 11, 1), days: int = 28
+) -> DataFrame:
     """Each county's expected encounters on the `days` from `start`, learned from the year before it.
 
     The true counts are shown beside the forecast, and play no part in it.
     """
-    first, last = start - timedelta(HISTORY_DAYS), start + timedelta(days - 1)
-    facts = dated_facts(Warehouse.open(spark, location)).where(f"incident_date_key BETWEEN {first:%Y%m%d} AND {last:%Y%m%d}")
-    counts = materialize(aggregate(facts, ["county_name", f"datediff(incident_date, '{first}') AS day"], "count(*) AS actual"))
-    history = counts.where(f"day < {HISTORY_DAYS}")
+    first, last = F.lit(start - timedelta(HISTORY_DAYS)), F.lit(start + timedelta(days - 1))
+    counts = materialize(
+        dated_facts(Warehouse.open(spark, location))
+        .where(F.col("incident_date_key").between(date_key(first), date_key(last)))
+        .groupBy("county_name", F.datediff("incident_date", first).alias("day"))
+        .agg(F.count("*").alias("actual"))
+    )
+    history = counts.where(F.col("day") < HISTORY_DAYS)
 
+    # One total per day of the history.
     totals = np.zeros(HISTORY_DAYS)
-    for day, total in aggregate(history, ["day"], "sum(actual)").collect():
+    for day, total in history.groupBy("day").sum("actual").collect():
         totals[day] = total
     rhythm = fit_rhythm(totals, days)
 
-    # The yearly level is corrected by how the recent days ran against it: first for all counties together,
-    # then for each, and either only as far as the number of encounters warrants.
-    year, recent = rhythm[:HISTORY_DAYS].sum(), rhythm[HISTORY_DAYS - RECENT_DAYS : HISTORY_DAYS].sum()
-    trust = 1 / DRIFT_SPREAD**2
-    common_drift = (totals[-RECENT_DAYS:].sum() + trust) / (totals.sum() / year * recent + trust)
-    levels = aggregate(
-        history,
-        ["county_name"],
-        f"sum(actual) * {common_drift / year}D AS level",
-        f"sum(IF(day >= {HISTORY_DAYS - RECENT_DAYS}, actual, 0)) AS recent",
-    ).selectExpr("county_name", f"level * (recent + {trust}D) / (level * {recent}D + {trust}D) AS level")
-
-    ahead = ", ".join(f"{factor}D" for factor in rhythm[HISTORY_DAYS:])
-    forecast = levels.selectExpr("*", f"posexplode(array({ahead})) AS (days_ahead, factor)").selectExpr(
-        "county_name", f"days_ahead + {HISTORY_DAYS} AS day", "level * factor AS forecast"
-    )
-    return forecast.join(counts.where(f"day >= {HISTORY_DAYS}"), ["county_name", "day"], "left").selectExpr(
-        "county_name", f"date_add(DATE '{first}', day) AS forecast_date", "forecast", "coalesce(actual, 0) AS actual"
+    days_ahead = F.posexplode(F.lit(rhythm[HISTORY_DAYS:].tolist())).alias("days_ahead", "factor")
+    forecast = _county_levels(history, totals, rhythm[:HISTORY_DAYS]).select("*", days_ahead)
+    return (
+        forecast.withColumn("day", F.col("days_ahead") + HISTORY_DAYS)
+        .join(counts, ["county_name", "day"], "left")
+        .select(
+            "county_name",
+            F.date_add(first, "day").alias("forecast_date"),
+            (F.col("level") * F.col("factor")).alias("forecast"),
+            F.zeroifnull("actual").alias("actual"),
+        )
     )
 
 
+def _county_levels(history: DataFrame, totals: np.ndarray, rhythm: np.ndarray) -> DataFrame:
+    """Each county's `level`: its encounters on a day with a rhythm of 1, as things stand at the end.
+
+    The yearly level is corrected by how the recent days ran against it: first for all counties together, then
+    for each, and either only as far as the number of encounters warrants.
+    """
+    year, lately = float(rhythm.sum()), float(rhythm[-RECENT_DAYS:].sum())
+    trust = 1 / DRIFT_SPREAD**2
+    common_drift = float((totals[-RECENT_DAYS:].sum() + trust) / (totals.sum() / year * lately + trust))
+
+    usual = F.sum("actual") * (common_drift / year)
+    recent = F.sum(F.when(F.col("day") >= HISTORY_DAYS - RECENT_DAYS, F.col("actual")).otherwise(0))
+    return history.groupBy("county_name").agg((usual * (recent + trust) / (usual * lately + trust)).alias("level"))
+
+
 def fit_rhythm(totals: np.ndarray, days_ahead: int) -> np.ndarray:
     """Relative demand on each day of `totals` and the `days_ahead`, from the weekday and the time of year.
 
     This is a Poisson regression with a ridge penalty, on one total per day.
     """
     day = np.arange(len(totals) + days_ahead)
-    angles = 2 * np.pi * np.outer(day, np.arange(1, YEARLY_HARMONICS + 1)) / 365.25
-    design = np.column_stack([np.ones(len(day)), np.eye(7)[day % 7], np.sin(angles), np.cos(angles)])
     if not totals.any():
         return np.ones(len(day))
+    angles = 2 * np.pi * np.outer(day, np.arange(1, YEARLY_HARMONICS + 1)) / 365.25
+    design = np.column_stack([np.ones(len(day)), np.eye(7)[day % 7], np.sin(angles), np.cos(angles)])
 
     known = design[: len(totals)]
     penalty = np.diag([0.0] + [1 / RHYTHM_SPREAD**2] * (design.shape[1] - 1))
     effects = np.zeros(design.shape[1])
     for _ in range(100):
         expected = totals.mean() * np.exp(known @ effects)
-        step = np.linalg.solve((known.T * expected) @ known + penalty, known.T @ (totals - expected) - penalty @ effects)
+        gradient = known.T @ (totals - expected) - penalty @ effects
+        step = np.linalg.solve((known.T * expected) @ known + penalty, gradient)
         effects += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             break

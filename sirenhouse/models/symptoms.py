@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenhouse.operators.edits import nearest_within_one_edit
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.operators.frames import count_by, union_all
 from sirenhouse.operators.joins import lookup
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.scratch import materialize, materialize_observed
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, DIM_SYMPTOM
 
@@ -22,8 +23,7 @@ TYPO_RATIO = 5
 SHORTEST_TYPO = 5
 
 # Free text says on which side and since when; neither is part of the symptom.
-_SIDE = r"\b(left|right|upper|lower) "
-_SINCE = r" (for|since) \d.*"
+CIRCUMSTANCES = r"\b(left|right|upper|lower) | (for|since) \d.*"
 
 # Ways to a standard symptom, from the surest down. PROPOSED leads to one that the dimension lacks so far.
 METHODS = ("SPELLING", "TYPO", "PHRASE", "PROPOSED")
@@ -34,10 +34,10 @@ def symptom_text_conformance(spark: SparkSession, location: str) -> DataFrame:
     """Every symptom text of the clean table and the dimension, with the standard symptom it stands for.
 
     Returns `primary_symptom`, its `encounters`, the `standard_symptom`, and the `method` that led there:
-    STANDARD for a standard symptom itself, SPELLING where only case, spacing or punctuation differ, TYPO for
-    one edit, PHRASE for free text that names a standard symptom, PROPOSED for free text whose core recurs
-    often enough to become one, and OTHER for the rest. Loading the standard symptom instead of the text stops
-    the dimension from growing.
+    STANDARD for a standard symptom itself, SPELLING where only case, spacing or punctuation differ, TYPO for one
+    edit, PHRASE for free text that names a standard symptom, PROPOSED for free text whose core recurs often
+    enough to become one, and OTHER for the rest. Loading the standard symptom instead of the text stops the
+    dimension from growing.
     """
     warehouse = Warehouse.open(spark, location)
     return conform_symptoms(warehouse.read(CLEAN), warehouse.read(DIM_SYMPTOM))
@@ -45,84 +45,94 @@ def symptom_text_conformance(spark: SparkSession, location: str) -> DataFrame:
 
 def conform_symptoms(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     """`symptom_text_conformance` for any clean rows and symptom dimension."""
-    mentions = union_all(
-        [clean.selectExpr("primary_symptom", "1 AS encounter"), dimension.selectExpr("primary_symptom", "1 AS member")]
+    texts, total = materialize_observed(
+        count_by("primary_symptom", encounters=clean, members=dimension)
+        .where(F.col("primary_symptom") != "")
+        .withColumns({"mentions": F.col("encounters") + F.col("members"), "text_id": F.md5("primary_symptom")}),
+        mentions=F.sum("mentions"),
     )
-    texts = materialize(
-        aggregate(
-            mentions.where("primary_symptom <> ''"),
-            ["primary_symptom"],
-            "count(encounter) AS encounters",
-            "count(member) > 0 AS is_member",
-            "count(*) AS mentions",
-        )
-    )
-    needed = max(FEWEST_MENTIONS, math.ceil(STANDARD_SHARE * texts.selectExpr("coalesce(sum(mentions), 0)").first()[0]))
+    needed = max(FEWEST_MENTIONS, math.ceil(STANDARD_SHARE * (total["mentions"] or 0)))
     standards = materialize(_standard_symptoms(texts, needed))
 
     # Text may list several complaints; all are tried, and among equally sure matches the first one wins.
-    clauses = materialize(
-        texts.selectExpr("xxhash64(primary_symptom) AS text_id", "mentions", "posexplode(split(primary_symptom, ';')) AS (clause_no, clause)")
-        .selectExpr("text_id", "mentions", "clause_no", f"{_plain('clause')} AS text")
+    listed = texts.select("text_id", "mentions", F.posexplode(F.split("primary_symptom", ";")).alias("place", "text"))
+    clauses = materialize(listed.withColumn("text", _plain("text")))
+    leading_mentions = F.sum(F.when(F.col("place") == 0, F.col("mentions")).otherwise(0))
+    phrases = materialize(clauses.groupBy("text").agg(leading_mentions.alias("mentions")))
+    matches = materialize(_match_phrases(phrases, standards, needed))
+    best = (
+        lookup(clauses, matches, ["text"], spread_by=["text_id"], how="inner")
+        .groupBy("text_id")
+        .agg(F.min_by("match", F.struct("match.doubt", "place")).alias("match"))
     )
-    phrases = materialize(aggregate(clauses, ["text"], "sum(IF(clause_no = 0, mentions, 0)) AS mentions"))
-    matched = lookup(clauses, _match_phrases(phrases, standards, needed), ["text"], spread_by=["text_id"])
-    best = aggregate(matched.where("match IS NOT NULL"), ["text_id"], "min_by(match, (match.doubt, clause_no)) AS match")
 
-    return texts.selectExpr("*", "xxhash64(primary_symptom) AS text_id").join(best, "text_id", "left").selectExpr(
+    is_standard = F.col("match.standard") == F.col("primary_symptom")
+    return texts.join(best, "text_id", "left").select(
         "primary_symptom",
         "encounters",
-        f"coalesce(match.standard, '{OTHER}') AS standard_symptom",
-        "IF(match.standard = primary_symptom, 'STANDARD', coalesce(match.method, 'OTHER')) AS method",
+        F.coalesce("match.standard", F.lit(OTHER)).alias("standard_symptom"),
+        F.coalesce(F.when(is_standard, "STANDARD"), "match.method", F.lit("OTHER")).alias("method"),
     )
 
 
-def _plain(text: str) -> str:
+def _plain(text: str) -> Column:
     """Lower-case words with single spaces between them."""
-    return rf"trim(regexp_replace(lower({text}), r'[^\p{{L}}\p{{N}}]+', ' '))"
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
 def _standard_symptoms(texts: DataFrame, needed: int) -> DataFrame:
     """The dimension's symptoms that are common, no free text and no typo, in their most common spelling."""
-    forms = aggregate(
-        texts.where("primary_symptom NOT RLIKE '[0-9;]'"),
-        [f"{_plain('primary_symptom')} AS text"],
-        "sum(mentions) AS weight",
-        "min_by(primary_symptom, (-mentions, primary_symptom)) FILTER (WHERE is_member) AS standard",
+    preference = F.when(F.col("members") > 0, F.struct(-F.col("mentions"), "primary_symptom"))
+    forms = (
+        texts.where(~F.col("primary_symptom").rlike("[0-9;]"))
+        .groupBy(_plain("primary_symptom").alias("text"))
+        .agg(F.sum("mentions").alias("weight"), F.min_by("primary_symptom", preference).alias("standard"))
     )
-    common = materialize(forms.where(f"weight >= {needed} AND standard IS NOT NULL AND text <> ''"))
-    neighbours = common.join(nearest_within_one_edit(common, common), "text")
-    is_typo = f"length(match) >= {SHORTEST_TYPO} AND match_weight >= {TYPO_RATIO} * weight"
-    return neighbours.where(f"NOT ({is_typo})").select("text", "weight", "standard")
+    common = materialize(forms.where((F.col("weight") >= needed) & F.isnotnull("standard") & (F.col("text") != "")))
+    is_typo = (F.length("match") >= SHORTEST_TYPO) & (F.col("match_weight") >= TYPO_RATIO * F.col("weight"))
+    return common.join(nearest_within_one_edit(common, common), "text").where(~is_typo).select(*common.columns)
 
 
 def _match_phrases(phrases: DataFrame, standards: DataFrame, needed: int) -> DataFrame:
     """For each distinct phrase that has one, its surest `match`: a method and a standard symptom."""
+    names = standards.select(F.col("text").alias("match"), "standard")
 
-    def by(method: str, rows: DataFrame, strength: str = "0") -> DataFrame:
-        return rows.selectExpr(
-            "text", "standard", f"'{method}' AS method", f"{METHODS.index(method)} AS doubt", f"{strength} AS strength"
-        )
+    def named(candidates: DataFrame) -> DataFrame:
+        return lookup(candidates.select("text", "match"), names, ["match"], spread_by=["text"], how="inner")
 
-    named = standards.selectExpr("text AS match", "standard")
-    typos = nearest_within_one_edit(phrases, standards.where(f"length(text) >= {SHORTEST_TYPO}"))
+    found = {
+        "SPELLING": named(phrases.withColumn("match", F.col("text"))),
+        "TYPO": named(nearest_within_one_edit(phrases, standards.where(F.length("text") >= SHORTEST_TYPO))),
+        "PHRASE": named(_word_runs(phrases, standards)),
+        "PROPOSED": _proposals(phrases, needed),
+    }
+    candidates = union_all(
+        found[method].withColumns({"method": F.lit(method), "doubt": F.lit(doubt)})
+        for doubt, method in enumerate(METHODS)
+    )
+    # Of several standard symptoms that a phrase names, the longest is the most specific.
+    surest = F.min_by(F.struct("doubt", "method", "standard"), F.struct("doubt", -F.length("match"), "standard"))
+    return candidates.groupBy("text").agg(surest.alias("match"))
 
-    # Every run of words, up to the length of the longest standard symptom, is looked up in the list.
-    longest = standards.selectExpr("coalesce(max(size(split(text, ' '))), 1)").first()[0]
-    runs = f"transform(words, (w, i) -> transform(sequence(1, {longest}), n -> array_join(slice(words, i + 1, n), ' ')))"
-    parts = phrases.selectExpr("text", "split(text, ' ') AS words").selectExpr("text", f"explode(array_distinct(flatten({runs}))) AS match")
 
-    cores = phrases.selectExpr("*", f"regexp_replace(regexp_replace(text, r'{_SINCE}', ''), r'{_SIDE}', '') AS core")
-    recurring = aggregate(cores, ["core"], "sum(mentions) AS mentions").where(f"mentions >= {needed} AND core <> ''")
-    proposals = recurring.selectExpr("core", "concat(upper(left(core, 1)), substr(core, 2)) AS standard")
+def _word_runs(phrases: DataFrame, standards: DataFrame) -> DataFrame:
+    """As `match`, every run of a phrase's words that is no longer than the longest standard symptom."""
+    words = F.split("text", " ")
+    longest = standards.select(F.max(F.size(words))).first()[0] or 1
 
-    candidates = union_all(
-        [
-            by("SPELLING", phrases.join(standards, "text")),
-            by("TYPO", lookup(typos, named, ["match"], spread_by=["text"])),
-            by("PHRASE", lookup(parts, named, ["match"], spread_by=["text"]), "length(match)"),
-            by("PROPOSED", lookup(cores, proposals, ["core"], spread_by=["text"])),
-        ]
-    )
-    surest = "min_by(struct(doubt, method, standard), (doubt, -strength, standard)) AS match"
-    return aggregate(candidates.where("standard IS NOT NULL"), ["text"], surest)
+    def runs_from(_word: Column, index: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.lit(longest)), lambda length: F.array_join(F.slice("words", index + 1, length), " ")
+        )
+
+    runs = F.array_distinct(F.flatten(F.transform("words", runs_from)))
+    return phrases.withColumn("words", words).withColumn("match", F.explode(runs))
+
+
+def _proposals(phrases: DataFrame, needed: int) -> DataFrame:
+    """The phrases whose core, as `match`, is mentioned often enough to be a standard symptom."""
+    cores = phrases.withColumn("match", F.regexp_replace("text", CIRCUMSTANCES, "")).where(F.col("match") != "")
+    recurring = cores.groupBy("match").agg(F.sum("mentions").alias("weight")).where(F.col("weight") >= needed)
+    core = F.col("match")
+    proposed = recurring.select("match", F.overlay(core, F.upper(core.substr(1, 1)), 1, 1).alias("standard"))
+    return lookup(cores.select("text", "match"), materialize(proposed), ["match"], spread_by=["text"], how="inner")

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenhouse.functions.records import FINGERPRINT
+from sirenhouse.functions.records import fingerprint
+from sirenhouse.functions.text import count_yes
 from sirenhouse.functions.times import key_date
-from sirenhouse.operators.grouping import aggregate, stack, union_all
+from sirenhouse.operators.frames import any_of, count_by, unfold, union_all
 from sirenhouse.operators.joins import lookup, lookup_all
 from sirenhouse.operators.ordering import running_total
-from sirenhouse.plans.audit import RUN, audited_rows
+from sirenhouse.plans.audit import audited_rows, read_by_run
 from sirenhouse.plans.bookmark import read_bookmark
+from sirenhouse.plans.silver import RAW_ROW
 from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP
 from sirenhouse.plans.summary import DAY, day_totals
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import read_star
 from sirenhouse.tables import CLEAN, FACT, RAW, REJECT, RUN_AUDIT, STEP_LOG
 
+# What can become of a raw row, in the order in which it is decided.
+FATES = ("clean", "rejected", "waiting", "duplicate", "lost")
+
 # Each layer with its table, and the step and log column that count the rows added to it.
 LOGGED_LAYERS = {
     "CLEAN": (CLEAN, SILVER_STEP, "rows_out"),
@@ -29,33 +35,37 @@ LOGGED_LAYERS = {
 def run_volume_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Every raw row of each run as clean, rejected, waiting, duplicate or lost, against the audit."""
     warehouse = Warehouse.open(spark, location)
-    clean = warehouse.read(CLEAN)
+    clean, rejects = read_by_run(warehouse, CLEAN), read_by_run(warehouse, REJECT)
+    waits = F.col("bronze_id") > read_bookmark(warehouse)
     # A waiting row is never judged by its content, so it is not hashed.
-    waits = f"bronze_id > {read_bookmark(warehouse)}"
-    raw = warehouse.read(RAW).selectExpr(
-        "bronze_id", RUN, "source_row_num", f"{waits} AS waits", f"IF({waits}, NULL, {FINGERPRINT}) AS record_hash"
+    raw = read_by_run(warehouse, RAW).withColumn("record_hash", F.when(~waits, fingerprint()))
+
+    kept = union_all([clean.select(*RAW_ROW, "silver_id"), rejects.select(*RAW_ROW)])
+    places = kept.groupBy(*RAW_ROW).agg(F.when(F.count("silver_id") > 0, "clean").otherwise("rejected").alias("place"))
+    fate = F.coalesce("place", F.when(waits, "waiting"))
+    # Rows whose fate is settled are counted here; only the few others go on to be compared by content.
+    placed = materialize(
+        lookup(raw, places, RAW_ROW, spread_by=["bronze_id"])
+        .groupBy("run_id", fate.alias("fate"), F.when(fate.isNull(), F.col("record_hash")).alias("record_hash"))
+        .agg(F.count("*").alias("rows"))
     )
-    kept = union_all(
-        [
-            clean.selectExpr(RUN, "source_row_num", "true AS is_clean"),
-            warehouse.read(REJECT).selectExpr(RUN, "source_row_num", "false AS is_clean"),
-        ]
+    content = clean.select("record_hash").distinct().withColumn("by_content", F.lit("duplicate"))
+    runs = (
+        lookup(placed, content, ["record_hash"], spread_by=["run_id"])
+        .withColumn("fate", F.coalesce("fate", "by_content", F.lit("lost")))
+        .groupBy("run_id")
+        .pivot("fate", list(FATES))
+        .sum("rows")
+        .fillna(0)
     )
-    places = aggregate(kept, ["run", "source_row_num"], "max(is_clean) AS is_clean")
-    content = clean.selectExpr("record_hash", "true AS is_known").distinct()
-    traced = lookup_all(raw, [(places, ["run", "source_row_num"]), (content, ["record_hash"])], ["bronze_id"])
-    classed = traced.selectExpr(
-        "run",
-        """CASE WHEN is_clean THEN 'clean' WHEN NOT is_clean THEN 'rejected' WHEN waits THEN 'waiting'
-                WHEN is_known THEN 'duplicate' ELSE 'lost' END AS fate""",
-    )
-    fates = ("clean", "rejected", "waiting", "duplicate", "lost")
-    runs = aggregate(classed, ["run"], "count(*) AS rows_raw", *(f"count_if(fate = '{fate}') AS rows_{fate}" for fate in fates))
-    return runs.join(audited_rows(warehouse.read(RUN_AUDIT)), "run", "left").selectExpr(
-        "run AS run_id",
-        "* EXCEPT (run, rows_bronze)",
-        "rows_bronze AS rows_audited",
-        "rows_lost = 0 AND rows_bronze <=> rows_raw AS balanced",
+
+    rows_raw = sum(map(F.col, FATES))
+    return runs.join(audited_rows(warehouse), "run_id", "left").select(
+        "run_id",
+        rows_raw.alias("rows_raw"),
+        *(F.col(fate).alias(f"rows_{fate}") for fate in FATES),
+        F.col("rows_bronze").alias("rows_audited"),
+        ((F.col("lost") == 0) & F.col("rows_bronze").eqNullSafe(rows_raw)).alias("balanced"),
     )
 
 
@@ -63,92 +73,90 @@ def summary_fact_reconciliation(spark: SparkSession, location: str) -> DataFrame
     """The daily totals of published runs, counted from the clean rows and from the facts, side by side."""
     warehouse = Warehouse.open(spark, location)
     clean = warehouse.read(CLEAN)
-    summary = day_totals(clean, "run_id").selectExpr(
-        "run_id", *DAY, "total_incidents AS summary_total", "injury_yes AS summary_injury", "naloxone_yes AS summary_naloxone"
+    facts = read_star(warehouse, "incident_county").withColumn("incident_date", key_date("incident_date_key"))
+
+    cell, measures = ["run_id", *DAY], ("total", "injury", "naloxone")
+    dated_facts = facts.where(F.isnotnull("incident_date")).groupBy(*cell)
+    sides = {
+        "summary": day_totals(clean, ["run_id"]),
+        "fact": dated_facts.agg(F.count("*"), count_yes("injury_flg"), count_yes("naloxone_given_flg")),
+    }
+    both = union_all(totals.toDF(*cell, *(f"{side}_{name}" for name in measures)) for side, totals in sides.items())
+    counts = [f"{side}_{name}" for name in measures for side in sides]
+    cells = both.groupBy(*cell).agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
+
+    runs = count_by("run_id", clean=clean, facts=warehouse.read(FACT))
+    published = materialize(runs.where(F.least("clean", "facts") > 0).select("run_id"))
+    differs = any_of(F.col(f"summary_{name}") != F.col(f"fact_{name}") for name in measures)
+    return lookup(cells, published, ["run_id"], spread_by=DAY, how="left_semi").select(
+        "run_id", "incident_date", F.col("incident_county").alias("county_name"), *counts, (~differs).alias("agrees")
     )
-    facts = aggregate(
-        read_star(warehouse, "incident_county"),
-        ["run_id", f"{key_date('incident_date_key')} AS incident_date", "incident_county"],
-        "count(*) AS fact_total",
-        "count_if(injury_flg = 'Y') AS fact_injury",
-        "count_if(naloxone_given_flg = 'Y') AS fact_naloxone",
-    ).where("incident_date IS NOT NULL")
-
-    measures = ("total", "injury", "naloxone")
-    cells = aggregate(
-        union_all([summary, facts]),
-        ["run_id", "incident_date", "incident_county AS county_name"],
-        *(f"coalesce(sum({side}_{name}), 0) AS {side}_{name}" for name in measures for side in ("summary", "fact")),
-    )
-    published = materialize(clean.select("run_id").distinct().join(warehouse.read(FACT).select("run_id").distinct(), "run_id"))
-    marked = lookup(cells, published.selectExpr("run_id", "true AS is_published"), ["run_id"], ["incident_date", "county_name"])
-    agrees = " AND ".join(f"summary_{name} = fact_{name}" for name in measures)
-    return marked.where("is_published").selectExpr(*cells.columns, f"{agrees} AS agrees")
 
 
 def step_count_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Per run and layer, the rows that its successful steps logged against the rows that are stored."""
     warehouse = Warehouse.open(spark, location)
-    logged = warehouse.read(STEP_LOG).selectExpr(
-        RUN,
-        *(
-            f"IF(step_name = '{step}' AND step_status = 'SUCCESS', coalesce({column}, 0), NULL) AS logged_{layer}"
-            for layer, (_, step, column) in LOGGED_LAYERS.items()
-        ),
-    )
-    stored = (warehouse.read(table).selectExpr(RUN, f"1 AS stored_{layer}") for layer, (table, *_) in LOGGED_LAYERS.items())
-    runs = aggregate(
-        union_all([logged, *stored]),
-        ["run AS run_id"],
-        *(f"sum(logged_{layer}) AS logged_{layer}" for layer in LOGGED_LAYERS),
-        *(f"count(stored_{layer}) AS stored_{layer}" for layer in LOGGED_LAYERS),
-    )
-    layers = ((f"'{layer}'", f"logged_{layer}", f"stored_{layer}") for layer in LOGGED_LAYERS)
-    return runs.selectExpr("run_id", stack(layers, ["layer", "logged_rows", "stored_rows"])).selectExpr(
-        "*",
-        """CASE WHEN logged_rows IS NULL THEN IF(stored_rows = 0, 'NOT_RUN', 'UNLOGGED')
-                WHEN logged_rows = stored_rows THEN 'MATCH'
-                WHEN stored_rows = 0 THEN 'ABSENT'
-                ELSE 'MISMATCH' END AS verdict""",
+    rows, layers = [read_by_run(warehouse, STEP_LOG)], []
+    for layer, (table, step_name, logged_column) in LOGGED_LAYERS.items():
+        rows.append(read_by_run(warehouse, table).select("run_id", F.lit(layer).alias("stored_in")))
+        succeeded = (F.col("step_name") == step_name) & (F.col("step_status") == "SUCCESS")
+        logged = F.sum(F.when(succeeded, F.zeroifnull(logged_column)))
+        layers.append((layer, logged, F.count_if(F.col("stored_in") == layer)))
+
+    is_logged, is_stored = F.isnotnull("logged_rows"), F.col("stored_rows") > 0
+    verdict = (
+        F.when(~is_logged & ~is_stored, "NOT_RUN")
+        .when(~is_logged, "UNLOGGED")
+        .when(F.col("logged_rows") == F.col("stored_rows"), "MATCH")
+        .when(~is_stored, "ABSENT")
+        .otherwise("MISMATCH")
     )
+    counts = union_all(rows).groupBy("run_id").agg(unfold(["layer", "logged_rows", "stored_rows"], layers))
+    return counts.withColumn("verdict", verdict)
 
 
 def record_lineage(spark: SparkSession, location: str) -> DataFrame:
     """Each clean row with its raw row, its run's start, its fact, and how often it was sent again later."""
     warehouse = Warehouse.open(spark, location)
-    raw = warehouse.read(RAW)
-    clean = warehouse.read(CLEAN).selectExpr("silver_id", RUN, "file_name", "source_row_num", "record_hash", "load_utc")
+    raw, facts, audit = read_by_run(warehouse, RAW), warehouse.read(FACT), read_by_run(warehouse, RUN_AUDIT)
+    clean = read_by_run(warehouse, CLEAN).drop("bronze_id")
     tables = [
-        (aggregate(raw, [RUN, "source_row_num"], "min(bronze_id) AS bronze_id"), ["run", "source_row_num"]),
-        (aggregate(warehouse.read(FACT), ["record_hash"], "min(encounter_key) AS encounter_key"), ["record_hash"]),
-        (aggregate(warehouse.read(RUN_AUDIT), [RUN], "min(started_utc) AS run_started_utc"), ["run"]),
-        (materialize(_later_deliveries(clean, raw)), ["record_hash", "run", "load_utc"]),
+        (raw.groupBy(*RAW_ROW).agg(F.min("bronze_id").alias("bronze_id")), RAW_ROW),
+        (facts.groupBy("record_hash").agg(F.min("encounter_key").alias("encounter_key")), ["record_hash"]),
+        (audit.groupBy("run_id").agg(F.min("started_utc").alias("run_started_utc")), ["run_id"]),
+        (materialize(_later_deliveries(clean, raw)), ["record_hash", "run_id", "load_utc"]),
     ]
-    return lookup_all(clean, tables, spread_by=["silver_id"]).selectExpr(
+    return lookup_all(clean, tables, spread_by=["silver_id"]).select(
         "silver_id",
-        "run AS run_id",
+        "run_id",
         "file_name",
         "source_row_num",
         "bronze_id",
         "encounter_key",
         "run_started_utc",
-        "coalesce(later_deliveries, 0) AS later_deliveries",
+        F.zeroifnull("later_deliveries").alias("later_deliveries"),
     )
 
 
 def _later_deliveries(clean: DataFrame, raw: DataFrame) -> DataFrame:
-    """For the (record_hash, run, load_utc) of clean rows, the later raw rows of other runs, if any.
+    """For the (record_hash, run_id, load_utc) of clean rows, the later raw rows of other runs, if any.
 
-    Joining copies to copies would be quadratic. Instead, deliveries are counted along time, once over all
-    runs and once within each run, and the second count is taken from the first.
+    Joining copies to copies would be quadratic. Instead, deliveries are counted along time, once over all runs
+    and once within each run, and the second count is taken from the first.
     """
-    moment = ["record_hash", "run", "load_utc"]
-    delivered = aggregate(raw, [f"{FINGERPRINT} AS record_hash", RUN, "load_utc"], "count(*) AS deliveries")
-    hashes = clean.selectExpr("record_hash", "true AS is_clean").distinct()
-    relevant = materialize(lookup(materialize(delivered), hashes, ["record_hash"], moment).where("is_clean").drop("is_clean"))
-    events = union_all([relevant, clean.select(*moment).distinct().selectExpr("*", "0L AS deliveries")])
-
-    scoped = events.selectExpr("*", stack([("CAST(NULL AS STRING)", 1), ("run", -1)], ["scope", "sign"]))
-    counted = running_total(scoped, ["record_hash", "scope"], "load_utc", "CAST(load_utc AS DATE)", "deliveries")
-    later = aggregate(counted.where("deliveries = 0"), moment, "sum(sign * (total - running)) AS later_deliveries")
-    return later.where("later_deliveries > 0")
+    moment = ["record_hash", "run_id", "load_utc"]
+    delivered = raw.withColumn("record_hash", fingerprint()).select(*moment, "bronze_id")
+    events = materialize(
+        union_all([delivered, clean.select(*moment, "silver_id")])
+        .groupBy(*moment)
+        .agg(F.count("bronze_id").alias("deliveries"), (F.count("silver_id") > 0).alias("is_clean"))
+    )
+    last_delivered = F.max(F.when(F.col("deliveries") > 0, F.col("load_utc")))
+    first_cleaned = F.min(F.when(F.col("is_clean"), F.col("load_utc")))
+    resent = events.groupBy("record_hash").agg((last_delivered > first_cleaned).alias("is_resent")).where("is_resent")
+    relevant = materialize(lookup(events, materialize(resent), ["record_hash"], spread_by=moment, how="left_semi"))
+
+    scoped = relevant.select("*", unfold(["scope", "sign"], [(F.col("run_id"), -1), (None, 1)]))
+    counted = running_total(scoped, ["record_hash", "scope"], "load_utc", F.to_date("load_utc"), "deliveries")
+    later = F.sum(F.col("sign") * (F.col("total") - F.col("running")))
+    return counted.where("is_clean").groupBy(*moment).agg(later.alias("later_deliveries"))

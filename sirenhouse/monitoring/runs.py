@@ -1,19 +1,19 @@
-"""Status, speed and outcome of the runs. Run ids are matched ignoring case, and shown in lower case."""
+"""Status, speed and outcome of the runs. Where logs meet data, run ids match ignoring case and show in lower case."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sirenhouse.functions.times import microseconds
-from sirenhouse.operators.grouping import aggregate, union_all, with_group_totals
-from sirenhouse.operators.joins import lookup
+from sirenhouse.functions.times import microseconds, month_start
+from sirenhouse.operators.frames import one_row, unfold, union_all
 from sirenhouse.operators.ordering import exact_quantiles
-from sirenhouse.plans.audit import RUN, audited_rows, steps_by_run
-from sirenhouse.plans.bookmark import SILVER_JOB
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.plans.audit import audited_rows, read_by_run, steps_by_run
+from sirenhouse.plans.bookmark import read_bookmarks
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import all_members, member_references, read_member_tables
-from sirenhouse.tables import CLEAN, FACT, LOAD_MARKS, RAW, REJECT, RUN_AUDIT, STEP_LOG
+from sirenhouse.star import ROLES, Role, with_members
+from sirenhouse.tables import CLEAN, FACT, RAW, REJECT, RUN_AUDIT, STEP_LOG
 
 # Each band of lateness with the most days that it covers; anything later is OLDER.
 LAG_BANDS = {"FUTURE": -1, "PROMPT": 1, "WEEK": 7, "MONTH": 30, "YEAR": 365}
@@ -22,139 +22,125 @@ LAG_BANDS = {"FUTURE": -1, "PROMPT": 1, "WEEK": 7, "MONTH": 30, "YEAR": 365}
 def reject_rate_by_run(spark: SparkSession, location: str) -> DataFrame:
     """Rejects per run, file and error type, and their share of the rows that the run loaded."""
     warehouse = Warehouse.open(spark, location)
-    rejects = aggregate(warehouse.read(REJECT), [RUN, "file_name", "error_type"], "count(*) AS rejects")
+    rejects = read_by_run(warehouse, REJECT)
+    counts = rejects.groupBy("run_id", "file_name", "error_type").agg(F.count("*").alias("rejects"))
     # A run loads one file, so this window sees one row per error type.
-    totalled = rejects.selectExpr("*", "sum(rejects) OVER (PARTITION BY run) AS run_rejects")
-    return totalled.join(audited_rows(warehouse.read(RUN_AUDIT)), "run", "left").selectExpr(
-        "run AS run_id",
-        "file_name",
-        "error_type",
-        "rejects",
-        "run_rejects",
-        "rows_bronze",
-        "IF(rows_bronze > 0, rejects / rows_bronze, NULL) AS reject_rate",
-        "IF(rows_bronze > 0, run_rejects / rows_bronze, NULL) AS run_reject_rate",
-    )
+    totalled = counts.withColumn("run_rejects", F.sum("rejects").over(Window.partitionBy("run_id")))
+    loaded = F.when(F.col("rows_bronze") > 0, F.col("rows_bronze"))
+    rates = {"reject_rate": F.col("rejects") / loaded, "run_reject_rate": F.col("run_rejects") / loaded}
+    return totalled.join(audited_rows(warehouse), "run_id", "left").withColumns(rates)
 
 
 def run_restart_plan(spark: SparkSession, location: str) -> DataFrame:
     """Where each run stands in every layer, and which step must be run next."""
     warehouse = Warehouse.open(spark, location)
-    audit = aggregate(warehouse.read(RUN_AUDIT), [RUN], "max_by(run_status, (started_utc, run_id)) AS bronze_status")
-    runs = audit.join(steps_by_run(warehouse.read(STEP_LOG)), "run", "full").selectExpr(
-        "run AS run_id",
+    latest_status = F.max_by("run_status", F.struct("started_utc", "run_id")).alias("bronze_status")
+    audit = warehouse.read(RUN_AUDIT).groupBy(F.lower("run_id").alias("run_id")).agg(latest_status)
+    runs = audit.join(steps_by_run(warehouse), "run_id", "full").select(
+        "run_id",
         "bronze_status",
-        "silver.step_status AS silver_status",
-        "gold.step_status AS gold_status",
-        "coalesce(attempts, 0) AS attempts",
-        "coalesce(failed_attempts, 0) AS failed_attempts",
+        F.col("silver.step_status").alias("silver_status"),
+        F.col("gold.step_status").alias("gold_status"),
+        "attempts",
+        "failed_attempts",
     )
-    return runs.selectExpr(
-        "*",
-        """CASE WHEN bronze_status IS NULL THEN 'CHECK_AUDIT'
-                WHEN bronze_status <> 'SUCCESS' THEN 'RELOAD_FILE'
-                WHEN silver_status IS DISTINCT FROM 'SUCCESS' THEN 'RUN_SILVER'
-                WHEN gold_status IS DISTINCT FROM 'SUCCESS' THEN 'RUN_GOLD'
-                ELSE 'NONE' END AS next_action""",
+    next_action = (
+        F.when(F.isnull("bronze_status"), "CHECK_AUDIT")
+        .when(F.col("bronze_status") != "SUCCESS", "RELOAD_FILE")
+        .when(~F.col("silver_status").eqNullSafe("SUCCESS"), "RUN_SILVER")
+        .when(~F.col("gold_status").eqNullSafe("SUCCESS"), "RUN_GOLD")
+        .otherwise("NONE")
     )
+    return runs.fillna(0).withColumn("next_action", next_action)
 
 
 def step_duration_report(spark: SparkSession, location: str) -> DataFrame:
     """Attempts, failures and exact durations of the raw, silver and gold steps, month by month."""
     warehouse = Warehouse.open(spark, location)
-    times = ("started_utc", "ended_utc")
-    attempts = union_all(
-        [
-            warehouse.read(STEP_LOG).select("step_name", "step_status", "rows_out", *times),
-            warehouse.read(RUN_AUDIT).selectExpr(
-                "'BRONZE_LOAD' AS step_name", "run_status AS step_status", "rows_bronze AS rows_out", *times
-            ),
-        ]
+    raw_loads = warehouse.read(RUN_AUDIT).withColumnsRenamed({"run_status": "step_status", "rows_bronze": "rows_out"})
+    attempts = union_all([warehouse.read(STEP_LOG), raw_loads.withColumn("step_name", F.lit("BRONZE_LOAD"))])
+
+    succeeded = F.col("step_status") == "SUCCESS"
+    duration = microseconds("ended_utc") - microseconds("started_utc")
+    counts = {
+        "attempts": F.count("*"),
+        "failed": F.count_if(F.col("step_status") == "FAILED"),
+        "unfinished": F.count_if(F.isnull("ended_utc")),
+        "rows_out": F.zeroifnull(F.sum(F.when(succeeded, F.col("rows_out")))),
+    }
+    group = ["month_start", "step_name"]
+    histogram = (
+        attempts.withColumn("month_start", month_start("started_utc"))
+        .withColumn("micros", F.when(succeeded & (duration >= 0), duration))
+        .groupBy(*group, "micros")
+        .agg(F.count("micros").alias("weight"), *(count.alias(name) for name, count in counts.items()))
     )
-    duration = f"{microseconds('ended_utc')} - {microseconds('started_utc')}"
-    histogram = aggregate(
-        attempts,
-        [
-            "trunc(CAST(started_utc AS DATE), 'MONTH') AS month_start",
-            "step_name",
-            f"IF(step_status = 'SUCCESS' AND ended_utc >= started_utc, {duration}, NULL) AS micros",
-        ],
-        "count(*) AS attempts",
-        "count_if(step_status = 'FAILED') AS failed",
-        "count_if(ended_utc IS NULL) AS unfinished",
-        "sum(IF(step_status = 'SUCCESS', coalesce(rows_out, 0), 0)) AS rows_out",
-    ).selectExpr("*", "IF(micros IS NULL, 0, attempts) AS weight")
-    counts = ("attempts", "failed", "unfinished", "rows_out")
     percents = {"median_secs": 50, "p95_secs": 95, "max_secs": 100}
-    report = exact_quantiles(
-        histogram, ["month_start", "step_name"], "micros", percents, [f"sum({name}) AS {name}" for name in counts]
-    )
-    return report.selectExpr("month_start", "step_name", *counts, *(f"{name} / 1000000 AS {name}" for name in percents))
+    report = exact_quantiles(histogram, group, "micros", percents, *(F.sum(name).alias(name) for name in counts))
+    return report.select(*group, *counts, *((F.col(name) / 1_000_000).alias(name) for name in percents))
 
 
 def bookmark_backlog(spark: SparkSession, location: str) -> DataFrame:
     """How many raw rows and runs wait for each reader of the raw table, and since when."""
     warehouse = Warehouse.open(spark, location)
-    raw = warehouse.read(RAW)
-    marks = warehouse.read(LOAD_MARKS).select("job_name", "last_bronze_id")
-    readers = dict(marks.collect())
-    if SILVER_JOB not in readers:
-        readers[SILVER_JOB] = 0
-        marks = marks.unionByName(spark.sql(f"SELECT '{SILVER_JOB}' AS job_name, 0L AS last_bronze_id"))
-
-    positions = ", ".join(f"{position}L" for position in sorted(set(readers.values())))
-    waiting = aggregate(
-        warehouse.read_above(RAW, min(readers.values()))
-        .selectExpr("bronze_id", "run_id", "load_utc", f"explode(array({positions})) AS last_bronze_id")
-        .where("bronze_id > last_bronze_id"),
-        ["last_bronze_id"],
-        "count(*) AS rows_waiting",
-        "count(DISTINCT run_id) AS runs_waiting",
-        "min(bronze_id) AS next_bronze_id",
-        "min(load_utc) AS oldest_load_utc",
+    bookmarks = read_bookmarks(warehouse)
+    positions = sorted(set(bookmarks.values()))
+
+    # Rows are counted once per stretch between two bookmarks, and the stretch then counts for all below it.
+    bookmarks_below = sum((F.col("bronze_id") > position).cast("int") for position in positions)
+    unread = warehouse.read_above(RAW, positions[0])
+    stretches = unread.groupBy(bookmarks_below.alias("below"), "run_id").agg(
+        F.count("*").alias("rows"), F.min("bronze_id").alias("bronze_id"), F.min("load_utc").alias("load_utc")
+    )
+    waits_for = F.explode(F.slice(F.lit(positions).cast("array<long>"), 1, F.col("below")))
+    waiting = (
+        stretches.withColumn("last_bronze_id", waits_for)
+        .groupBy("last_bronze_id")
+        .agg(
+            F.sum("rows").alias("rows_waiting"),
+            F.count_distinct("run_id").alias("runs_waiting"),
+            F.min("bronze_id").alias("next_bronze_id"),
+            F.min("load_utc").alias("oldest_load_utc"),
+        )
+    )
+    readers = union_all(
+        one_row(spark, job_name=job, last_bronze_id=F.lit(position).cast("long")) for job, position in bookmarks.items()
     )
     return (
-        marks.join(waiting, "last_bronze_id", "left")
+        readers.join(waiting, "last_bronze_id", "left")
         .select("job_name", *waiting.columns)
         .fillna(0, ["rows_waiting", "runs_waiting"])
-        .withColumn("high_mark", raw.selectExpr("coalesce(max(bronze_id), 0)").scalar())
+        .withColumn("high_mark", warehouse.read(RAW).select(F.zeroifnull(F.max("bronze_id"))).scalar())
     )
 
 
 def late_arrival_report(spark: SparkSession, location: str) -> DataFrame:
     """Per load month, how late encounters arrived and how many daily summary cells they reopened."""
-    timed = Warehouse.open(spark, location).read(CLEAN).where("incident_dttm IS NOT NULL")
-    lags = timed.selectExpr(
-        "trunc(CAST(load_utc AS DATE), 'MONTH') AS load_month",
-        "CAST(incident_dttm AS DATE) AS incident_date",
-        "incident_county",
-        "datediff(CAST(load_utc AS DATE), CAST(incident_dttm AS DATE)) AS lag_days",
+    timed = Warehouse.open(spark, location).read(CLEAN).where(F.isnotnull("incident_dttm"))
+    incident_date = F.to_date("incident_dttm")
+    lag_days = F.datediff(F.to_date("load_utc"), incident_date)
+    lag_band = F.coalesce(*(F.when(lag_days <= days, band) for band, days in LAG_BANDS.items()), F.lit("OLDER"))
+    bands = timed.groupBy(month_start("load_utc").alias("load_month"), lag_band.alias("lag_band")).agg(
+        F.count("*").alias("encounters"),
+        F.count_distinct(F.struct(incident_date, "incident_county")).alias("summary_cells"),
+        F.max(lag_days).alias("max_lag_days"),
     )
-    bands = " ".join(f"WHEN lag_days <= {days} THEN '{band}'" for band, days in LAG_BANDS.items())
-    banded = aggregate(
-        lags,
-        ["load_month", f"CASE {bands} ELSE 'OLDER' END AS lag_band"],
-        "count(*) AS encounters",
-        "count(DISTINCT struct(incident_date, incident_county)) AS summary_cells",
-        "max(lag_days) AS max_lag_days",
-    )
-    share = "encounters / sum(encounters) OVER (PARTITION BY load_month) AS month_share"
-    return banded.selectExpr("load_month", "lag_band", "encounters", share, "summary_cells", "max_lag_days")
+    share = (F.col("encounters") / F.sum("encounters").over(Window.partitionBy("load_month"))).alias("month_share")
+    return bands.select("load_month", "lag_band", "encounters", share, "summary_cells", "max_lag_days")
 
 
 def unknown_member_rates(spark: SparkSession, location: str) -> DataFrame:
     """Per run and role, how often facts fell back to UNKNOWN or point to no member at all."""
     warehouse = Warehouse.open(spark, location)
-    members = all_members(read_member_tables(warehouse)).select("dim_name", "member_key", "unknown_flag")
-    references = member_references(warehouse.read(FACT), "encounter_key", "run_id")
-    rates = aggregate(
-        lookup(references, members, ["dim_name", "member_key"], spread_by=["encounter_key"]),
-        ["run_id", "role_name"],
-        "count(*) AS facts",
-        "count_if(unknown_flag = 1) AS on_unknown",
-        "count_if(unknown_flag IS NULL) AS without_member",
-    )
-    totals = {"all_facts": ("sum", "facts"), "all_on_unknown": ("sum", "on_unknown")}
-    return with_group_totals(materialize(rates), "role_name", totals, ["run_id"]).selectExpr(
-        *rates.columns, "on_unknown / facts AS unknown_share", "all_on_unknown / all_facts AS overall_share"
+
+    def counts(role: Role) -> tuple:
+        member = F.col(role.member)
+        return role.name, F.count("*"), F.count_if(member["unknown_flag"] == 1), F.count_if(member.isNull())
+
+    per_role = unfold(["role_name", "facts", "on_unknown", "without_member"], map(counts, ROLES))
+    rates = materialize(with_members(warehouse, warehouse.read(FACT)).groupBy("run_id").agg(per_role))
+    # One row per role.
+    overall = rates.groupBy("role_name").agg((F.sum("on_unknown") / F.sum("facts")).alias("overall_share"))
+    return rates.join(F.broadcast(overall), "role_name").select(
+        *rates.columns, (F.col("on_unknown") / F.col("facts")).alias("unknown_share"), "overall_share"
     )

@@ -4,49 +4,52 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate
 from sirenhouse.operators.joins import lookup, lookup_all
-from sirenhouse.sources.scratch import materialize, materialize_counted
+from sirenhouse.scratch import materialize, materialize_observed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected `edges` (node, other) with their `component`, one of its nodes.
 
-    In every pass each node merges into the neighbour, or itself, with the lowest hash. The hash is
-    drawn anew each time, so the graph shrinks by a constant factor even along a chain of rising ids,
-    and the passes number about log(nodes) (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). They go on until no edge is left. Each pass is stored, which cuts the
-    lineage and lets the job outlive an executor.
+    In every pass each node merges into the neighbour, or itself, with the lowest hash. The hash is drawn anew
+    each time, so the graph shrinks by a constant factor even along a chain of rising ids, and the passes
+    number about log(nodes) (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). They
+    go on until no edge is left. Each pass is stored, which cuts the lineage and outlives any executor.
     """
     merges = []
-    remaining, size = materialize_counted(edges.select("node", "other"))
+    remaining = materialize(edges.select("node", "other"))
     for seed in count():
         merges.append(materialize(_merge_targets(remaining, seed)))
-        remaining, size = materialize_counted(_contract(remaining, merges[-1]))
-        if size == 0:
+        remaining, left = materialize_observed(_contract(remaining, merges[-1]))
+        if not left["rows"]:
             break
 
     labels = merges.pop()
     while merges:
-        later = labels.selectExpr("node AS component", "component AS merged_into")
+        later = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
         traced = lookup(merges.pop(), later, ["component"], spread_by=["node"])
-        labels = materialize(traced.selectExpr("node", "coalesce(merged_into, component) AS component"))
+        labels = materialize(traced.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    winner = f"IF((xxhash64(node, {seed}), node) < (xxhash64(other, {seed}), other), node, other)"
-    ends = edges.selectExpr("explode(array(node, other)) AS end_node", f"{winner} AS winner")
-    return aggregate(ends, ["end_node AS node"], f"min_by(winner, xxhash64(winner, {seed})) AS component")
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    winner = F.when(lot("node") < lot("other"), F.col("node")).otherwise(F.col("other"))
+    ends = edges.select(winner.alias("winner"), F.explode(F.array("node", "other")).alias("end"))
+    return ends.groupBy(F.col("end").alias("node")).agg(F.min_by("winner", lot("winner")).alias("component"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    other_targets = targets.selectExpr("node AS other", "component AS other_component")
+    other_targets = targets.toDF("other", "other_component")
     moved = lookup_all(edges, [(targets, ["node"]), (other_targets, ["other"])], spread_by=["node", "other"])
+    ends = ("component", "other_component")
     return (
-        moved.where("component <> other_component")
-        .selectExpr("least(component, other_component) AS node", "greatest(component, other_component) AS other")
+        moved.where(F.col("component") != F.col("other_component"))
+        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
         .distinct()
     )

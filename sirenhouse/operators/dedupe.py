@@ -7,29 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse.operators.joins import is_small
 from sirenhouse.operators.ordering import top_rows
+from sirenhouse.operators.sizes import fits_broadcast, stored_bytes
 
+# History is sieved once it is this many times as large as the increment, whose keys the sieve reads again.
+SIEVE_FROM_RATIO = 8
+# The sieve's 64-bit words, which bound its broadcast. 20 million keys let about 6% of other keys through.
+SIEVE_WORDS = 2**21
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row with the lowest `order` per key. Each task drops its own surplus before the shuffle."""
+
+def keep_first(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The first row in `order` per key. Each task drops its own surplus copies before the shuffle."""
     return top_rows(rows, keys, order, 1, "_copy").drop("_copy")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], arriving: DataFrame | None = None) -> DataFrame:
     """The `rows`, at most one per key, whose key `stored` lacks.
 
-    Loads compare an increment with all history. If the increment is small, its keys are sent to the
-    scan of the history, which then need not be shuffled. Otherwise the stored keys are made distinct
-    before the shuffle, so that a record stored very often counts once. `arriving` may name a cheaper
-    source of the increment's keys than `rows`.
+    Loads compare an increment with all history. A long history passes a `sieve` of the increment's keys while
+    it is scanned, so that nearly none of it is shuffled, and a record stored very often is shuffled once per
+    task. `arriving` may name a cheaper source of the increment's keys than `rows`.
     """
+    arriving = rows if arriving is None else arriving
     known = stored.select(*keys)
-    if is_small(known):
-        return rows.join(F.broadcast(known), list(keys), "left_anti")
-    arriving = (rows if arriving is None else arriving).select(*keys)
-    if is_small(arriving):
-        known = known.join(F.broadcast(arriving), list(keys), "left_semi")
-    # Spark would push an anti join below `keep_first`, and so shuffle every copy of a hot record.
-    marked = known.distinct().selectExpr("*", "true AS _known")
-    return rows.join(marked, list(keys), "left").where("_known IS NULL").drop("_known")
+    strategy = "broadcast" if fits_broadcast(known) else "merge"
+    if strategy == "merge" and stored_bytes(stored) > SIEVE_FROM_RATIO * stored_bytes(arriving):
+        known = sieve(known, arriving, keys)
+
+    # Not an anti join: Spark would push that below `keep_first`, and shuffle every copy of a hot record.
+    marked = known.distinct().withColumn("_known", F.lit(True)).hint(strategy)
+    return rows.join(marked, list(keys), "left").where(F.isnull("_known")).drop("_known")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose key is in `wanted`, and a few others, without shuffling `rows`.
+
+    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007) held as a table: a key's hash picks one
+    word and three bits in it. More keys make the sieve coarser, but never larger or wrong.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, SIEVE_WORDS)
+    bits = F.lit(0)
+    for shift in (32, 40, 48):
+        place = F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

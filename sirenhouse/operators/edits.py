@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate
-
 
 def nearest_within_one_edit(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct `text`, the heaviest of the `candidates` (text, weight) at most one edit away.
 
-    Returns (text, match, match_weight), with ties going to the lowest candidate. An edit inserts, deletes
-    or replaces one code point. Two texts are that close exactly if they share a pattern: the text before
-    and after one place, where each of them has a single character or none. A pattern is shared by at most
-    one text per character, so the join has no hot key.
+    Returns (text, match, match_weight), with ties going to the lowest candidate. An edit inserts, deletes or
+    replaces one code point. Two texts are that close exactly if they share a pattern: the text before and
+    after one place, where each of them has a single character or none. A pattern is shared by at most one
+    text per character, so the join has no hot key.
     """
-    best = aggregate(_patterns(candidates), ["pattern"], "min(struct(-weight AS lightness, text)) AS best")
-    in_reach = texts.select("text").where(F.length("text") <= candidates.selectExpr("max(length(text)) + 1").scalar())
-    matches = aggregate(_patterns(in_reach).join(best, "pattern"), ["text"], "min(best) AS best")
-    return matches.selectExpr("text", "best.text AS match", "-best.lightness AS match_weight")
+    preference = F.struct((-F.col("weight")).alias("lightness"), "text")
+    best = _patterns(candidates).groupBy("pattern").agg(F.min(preference).alias("best"))
+    longest = candidates.select(F.max(F.length("text"))).scalar()
+    in_reach = texts.select("text").where(F.length("text") <= longest + 1)
+    matches = _patterns(in_reach).join(best.hint("merge"), "pattern").groupBy("text").agg(F.min("best").alias("best"))
+    return matches.select("text", F.col("best.text").alias("match"), (-F.col("best.lightness")).alias("match_weight"))
 
 
 def _patterns(texts: DataFrame) -> DataFrame:
     # Even places lie between characters, odd places on them.
-    places = texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS place")
-    before, after = "left(text, shiftright(place, 1))", "substr(text, shiftright(place + 1, 1) + 1)"
-    return places.selectExpr(*texts.columns, f"unhex(md5(concat_ws(':', place DIV 2, {before}, {after}))) AS pattern")
+    places = texts.withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
+    kept = F.shiftright("place", 1)
+    before, after = F.left("text", kept), F.substr("text", F.shiftright(F.col("place") + 1, 1) + 1)
+    return places.withColumn("pattern", F.unhex(F.md5(F.concat_ws(":", kept, before, after)))).drop("place")

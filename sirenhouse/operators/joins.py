@@ -1,56 +1,78 @@
-"""Joins that survive hot keys.
+"""Lookups that survive hot keys.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
-rows to an aggregate over the same key, the usual case here, does not qualify, so these operators
-salt the key themselves.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining rows to an
+aggregate over the same key, the usual case here, does not qualify, so these operators salt the key themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session setting for the largest stored size, in bytes, of a table that is sent to every executor.
-BROADCAST_LIMIT_SETTING = "spark.sirenhouse.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+from sirenhouse.operators.sizes import fits_broadcast
+from sirenhouse.scratch import materialize_observed
 
-# The rows of one key are spread over at most this many tasks.
-SALTS = 1024
+# Keys are counted in this many hash buckets, so finding the hot ones takes a shuffle of fixed size per task.
+KEY_BUCKETS = 2**16
+# A bucket is cut into slices of at most this share of all rows, unless they would be tiny.
+SLICE_SHARE = 1 / 2**13
+FEWEST_SLICE_ROWS = 1000
 
 
-def salt(spread_by: Sequence[str]) -> str:
-    """A bucket number that follows from the row, so that a recomputed task finds the same one."""
-    return f"pmod(xxhash64({', '.join(spread_by)}), {SALTS})"
+def hash_bucket(columns: Sequence[str], buckets: Column | int) -> Column:
+    """A number below `buckets` that follows from the row, so that a recomputed task finds the same one."""
+    return F.pmod(F.xxhash64(*columns), buckets)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size that Spark works out from the input files is within the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Left-join `table`, which has at most one row per key, to `rows`. See `lookup_all`."""
-    return lookup_all(rows, [(table, keys)], spread_by)
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `table`, which has at most one row per key, to `rows`. See `lookup_all`."""
+    return lookup_all(rows, [(table, keys)], spread_by, how)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], spread_by: Sequence[str]
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Left-join several tables to `rows`, each on its own keys and with at most one row per key.
+    """Join several tables to `rows`, each on its own keys and with at most one row per key.
 
-    A small table is broadcast. A large one is joined on the key and a salt drawn from `spread_by`,
-    columns that vary within a key. Only the salts that occur get a copy of the table's row, so a
-    rare key costs nothing extra.
+    A table within the broadcast limit is broadcast. For a larger one, the rows of hot keys are spread over
+    many tasks by `spread_by`, columns that vary within a key, and only those keys' table rows are copied.
     """
-    salted = rows.selectExpr("*", f"{salt(spread_by)} AS _salt")
-    joined = salted
+    joined, large = rows, []
     for table, keys in tables:
-        if is_small(table):
-            joined = joined.join(F.broadcast(table), list(keys), "left")
+        if fits_broadcast(table):
+            joined = joined.join(F.broadcast(table), list(keys), how)
+        else:
+            large.append((table, keys))
+
+    for table, keys in large:
+        crowded = _crowded_buckets(rows, keys)
+        if crowded is None:
+            joined = joined.join(table.hint("merge"), list(keys), how)
         else:
-            copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-            joined = joined.join(copies, [*keys, "_salt"], "left")
-    return joined.drop("_salt")
+            salted = _with_salt(joined, keys, crowded, hash_bucket(spread_by, F.col("_slices")))
+            copies = _with_salt(table, keys, crowded, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+            joined = salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return joined
+
+
+def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The key buckets that need more than one slice, if any. There are fewer than 1 / SLICE_SHARE."""
+    counts = rows.groupBy(hash_bucket(keys, KEY_BUCKETS).alias("_bucket")).count()
+    slice_rows = F.greatest(counts.select(F.sum("count") * SLICE_SHARE).scalar(), F.lit(FEWEST_SLICE_ROWS))
+    slices = counts.select("_bucket", F.ceil(F.col("count") / slice_rows).alias("_slices"))
+    crowded, found = materialize_observed(slices.where(F.col("_slices") > 1))
+    return crowded if found["rows"] else None
+
+
+def _with_salt(rows: DataFrame, keys: Sequence[str], crowded: DataFrame, salt: Column) -> DataFrame:
+    return (
+        rows.withColumn("_bucket", hash_bucket(keys, KEY_BUCKETS))
+        .join(F.broadcast(crowded), "_bucket", "left")
+        .fillna({"_slices": 1})
+        .withColumn("_salt", salt)
+        .drop("_bucket", "_slices")
+    )

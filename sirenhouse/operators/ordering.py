@@ -4,77 +4,101 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate
-from sirenhouse.operators.joins import SALTS, salt
+from sirenhouse.operators.joins import hash_bucket
+from sirenhouse.scratch import materialize
 
 # A block of consecutive integers holds at most 2 ** BLOCK_BITS different values.
-BLOCK_BITS = 20
+BLOCK_BITS = 18
+# New keys are handed out by this many counters side by side.
+KEY_COUNTERS = 1024
 
 
-def integer_block(value: str) -> str:
+def integer_block(value: Column | str) -> Column:
     """The block of an integer. Blocks rise with the values in them."""
-    return f"shiftright({value}, {BLOCK_BITS})"
+    return F.shiftright(value, BLOCK_BITS)
 
 
-def top_rows(rows: DataFrame, group: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
+def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of each group in `order`, numbered from 1 in the column `rank`.
 
-    Spark applies a limit on `row_number` in every task before the shuffle, so a group sends at most
-    `limit` rows per task, however large it is.
+    Spark applies a limit on `row_number` in every task before the shuffle (a partial WindowGroupLimit), so a
+    group sends at most `limit` rows per task, however large it is.
     """
-    position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {rank}"
-    return rows.selectExpr("*", position).where(f"{rank} <= {limit}")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def running_total(rows: DataFrame, group: Sequence[str], order: str, block: str, value: str) -> DataFrame:
+def with_position(rows: DataFrame, order: str) -> DataFrame:
+    """Add `position`: 1, 2, 3 and so on by the unique column `order`, however its values are spread.
+
+    Each task numbers one sorted range. The ranges are stored first, because Spark draws their bounds anew for
+    every action.
+    """
+    counters = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    numbered = materialize(rows.repartitionByRange(order).sortWithinPartitions(order).withColumns(counters))
+
+    # One row per shuffle partition, which bounds both the window and the broadcast.
+    ranges = numbered.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_counter").alias("last"))
+    rows_so_far = F.sum("rows").over(Window.orderBy("_range"))
+    offsets = ranges.select("_range", (rows_so_far - F.col("last")).alias("_offset"))
+    return (
+        numbered.join(F.broadcast(offsets), "_range")
+        .withColumn("position", F.col("_counter") + F.col("_offset"))
+        .drop("_range", "_counter", "_offset")
+    )
+
+
+def running_total(rows: DataFrame, group: Sequence[str], order: str, block: Column, value: str) -> DataFrame:
     """Add `running`, the sum of `value` in the group up to this `order`, and the group's `total`.
 
-    `block` is an expression that never falls as `order` rises, and cuts a group into pieces that fit
-    a task. Rows are summed within their block; only one subtotal per block meets the rest of the
-    group. Rows that tie in `order` get the same sum. Group columns may be null.
+    `block` never falls as `order` rises, and cuts a group into pieces that fit a task. Rows are summed within
+    their block; only one subtotal per block meets the rest of the group. Rows that tie in `order` get the same
+    sum. Group columns may be null.
     """
-    blocked = rows.selectExpr("*", f"struct({', '.join([*group, f'{block} AS number'])}) AS _block")
-    same_group = f"PARTITION BY {', '.join(f'_block.{column}' for column in group)}" if group else ""
-    offsets = aggregate(blocked, ["_block"], f"sum({value}) AS _subtotal").selectExpr(
+    blocked = rows.withColumn("_block", F.struct(F.struct(*group).alias("group"), block.alias("number")))
+    subtotals = blocked.groupBy("_block").agg(F.sum(value).alias("subtotal"))
+    same_group = Window.partitionBy("_block.group")
+    offsets = subtotals.select(
         "_block",
-        f"sum(_subtotal) OVER ({same_group} ORDER BY _block.number) - _subtotal AS _before",
-        f"sum(_subtotal) OVER ({same_group}) AS total",
+        (F.sum("subtotal").over(same_group.orderBy("_block.number")) - F.col("subtotal")).alias("_before"),
+        F.sum("subtotal").over(same_group).alias("total"),
     )
-    within = blocked.selectExpr("*", f"sum({value}) OVER (PARTITION BY _block ORDER BY {order}) AS _within")
     return (
-        within.join(offsets, "_block")
-        .selectExpr("*", "_before + _within AS running")
+        blocked.withColumn("_within", F.sum(value).over(Window.partitionBy("_block").orderBy(order)))
+        .join(offsets.hint("merge"), "_block")
+        .withColumn("running", F.col("_before") + F.col("_within"))
         .drop("_block", "_before", "_within")
     )
 
 
 def exact_quantiles(
-    histogram: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int], others: Sequence[str] = ()
+    histogram: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int], *others: Column
 ) -> DataFrame:
     """Per group, the smallest `value` with at least each percentage of the rows at or below it.
 
-    `histogram` has one row per group and integer value, with the number of rows it stands for in
-    `weight`. A null value must weigh 0. `others` are further aggregates over the histogram.
+    `histogram` has one row per group and integer value, with the number of rows it stands for in `weight`. A
+    null value must weigh 0. `others` are further aggregates over the histogram.
     """
     cumulative = running_total(histogram, group, value, integer_block(value), "weight")
     quantiles = [
-        f"min(IF(weight > 0 AND running * 100 >= total * {percent}, {value}, NULL)) AS {name}"
+        F.min(F.when(F.col("running") * 100 >= F.col("total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return aggregate(cumulative, group, *quantiles, *others)
+    return cumulative.groupBy(*group).agg(*quantiles, *others)
 
 
-def with_new_keys(rows: DataFrame, identity: Sequence[str], name: str, above: int) -> DataFrame:
+def with_new_keys(rows: DataFrame, identity: Sequence[str], name: str, above: int = 0) -> DataFrame:
     """Give each row a unique key greater than `above`. `identity` must tell the rows apart.
 
-    Rows are numbered within hash buckets, and the buckets take turns. The keys have gaps, but need no
-    global sort and depend on the rows alone, so a recomputed task hands out the same ones.
+    Rows are numbered within hash buckets, and the buckets take turns. The keys have gaps, but need no global
+    sort and depend on the rows alone, so a recomputed task hands out the same ones.
     """
-    turn = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(identity)}) - 1L"
+    turn = F.row_number().over(Window.partitionBy("_counter").orderBy(*identity)).cast("long") - 1
     return (
-        rows.selectExpr("*", f"{salt(identity)} AS _bucket")
-        .selectExpr("*", f"{above + 1} + ({turn}) * {SALTS} + _bucket AS {name}")
-        .drop("_bucket")
+        rows.withColumn("_counter", hash_bucket(identity, KEY_COUNTERS))
+        .withColumn(name, turn * KEY_COUNTERS + F.col("_counter") + (above + 1))
+        .drop("_counter")
     )

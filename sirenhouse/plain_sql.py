@@ -1,8 +1,7 @@
 """The queries restated as plain DuckDB SQL, as an independent check of the Spark code.
 
-Each statement is a `.sql` file in the `sql` folder beside the query's code, over views that are named like
-the tables. It leaves out columns that a load is free to choose, such as run ids. `$name` in a file stands
-for the common table expressions in `name.sql`.
+Each statement is a `.sql` file in the `sql` folder beside the query's code, over views that are named like the
+tables. `$name` in a file stands for the text of `name.sql`, which is how statements share their common parts.
 """
 
 from __future__ import annotations
@@ -12,6 +11,23 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")}
 
+# Columns that a load is free to choose (generated ids and keys, clock readings), and its SQL therefore lacks.
+UNSTATED_COLUMNS = {
+    "bronze_load": ("run_id", "bronze_id"),
+    "dim_complaint_load": ("complaint_key",),
+    "dim_lookup_load": ("member_key",),
+    "dim_provider_load": ("provider_key",),
+    "dim_symptom_load": ("symptom_key",),
+    "fact_key_repair": ("new_key",),
+    "gold_full_refresh": ("member_key",),
+    "load_retry_step_log": ("error_message", "started_utc", "ended_utc"),
+    "provider_scd2_history": ("version_key",),
+    "stream_bronze_ingest": ("run_id",),
+    "stream_gold_publish": ("encounter_key",),
+    "stream_warehouse_load": ("run_id",),
+    "warehouse_load": ("run_id",),
+}
+
 
 def has_plain_sql(name: str) -> bool:
     return name in _FILES

@@ -1,62 +1,79 @@
-"""What the step log says about each run, and bringing the run audit in line with it."""
+"""The run audit, with one row per load of a file, and what the step log says about each run."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate
-from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP
+from sirenhouse.functions.times import utc_now
+from sirenhouse.operators.frames import count_by
+from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP, describe
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import REJECT, RUN_AUDIT, STEP_LOG
+from sirenhouse.tables import REJECT, RUN_AUDIT, STEP_LOG, Table
 
-# The audit and the log may spell a run id in upper case, the data tables in lower case.
-RUN = "lower(run_id) AS run"
 
+def read_by_run(warehouse: Warehouse, table: Table) -> DataFrame:
+    """`table` with its run ids in lower case. Older audit and log rows spell them in upper case."""
+    return warehouse.read(table).withColumn("run_id", F.lower("run_id"))
 
-def steps_by_run(step_log: DataFrame) -> DataFrame:
-    """Per `run`: its latest `silver` and `gold` attempt (status and message), and totals over all."""
 
-    def latest(step_name: str) -> str:
-        attempt = "struct(started_utc, step_log_id, step_status, error_message)"
-        return f"max({attempt}) FILTER (WHERE step_name = '{step_name}')"
+def steps_by_run(warehouse: Warehouse) -> DataFrame:
+    """Per run: its latest `silver` and `gold` attempt (status and message), and totals over all attempts."""
 
-    return aggregate(
-        step_log,
-        [RUN],
-        f"{latest(SILVER_STEP)} AS silver",
-        f"{latest(GOLD_STEP)} AS gold",
-        f"bool_or(step_name = '{SILVER_STEP}' AND step_status = 'SUCCESS') AS silver_has_run",
-        "max(ended_utc) AS steps_ended_utc",
-        "count(*) AS attempts",
-        "count_if(step_status = 'FAILED') AS failed_attempts",
+    def latest(step_name: str) -> Column:
+        attempt = F.struct("started_utc", "step_log_id", "step_status", "error_message")
+        return F.max(F.when(F.col("step_name") == step_name, attempt))
+
+    status = F.col("step_status")
+    attempts = read_by_run(warehouse, STEP_LOG)
+    return attempts.groupBy("run_id").agg(
+        latest(SILVER_STEP).alias("silver"),
+        latest(GOLD_STEP).alias("gold"),
+        F.bool_or((F.col("step_name") == SILVER_STEP) & (status == "SUCCESS")).alias("silver_has_run"),
+        F.max("ended_utc").alias("steps_ended_utc"),
+        F.count("*").alias("attempts"),
+        F.count_if(status == "FAILED").alias("failed_attempts"),
     )
 
 
-def audited_rows(audit: DataFrame) -> DataFrame:
-    """Per `run`, the number of raw rows that the audit claims for it."""
-    return aggregate(audit, [RUN], "max(rows_bronze) AS rows_bronze")
+def audited_rows(warehouse: Warehouse) -> DataFrame:
+    """Per run, `rows_bronze`: the number of raw rows that the audit claims for it."""
+    return read_by_run(warehouse, RUN_AUDIT).groupBy("run_id").agg(F.max("rows_bronze").alias("rows_bronze"))
 
 
-def complete_audit(warehouse: Warehouse) -> None:
-    """Add rejects, step failures and the true end to audit rows that were closed after the raw load."""
-    rejects = aggregate(warehouse.read(REJECT), [RUN], "count(*) AS rejects")
-    known = (
+def close_runs(warehouse: Warehouse, runs: DataFrame, error: Exception | None = None) -> None:
+    """End the audit rows of `runs` after their last step, with their rejects and the error, if any."""
+    closed = (
         warehouse.read(RUN_AUDIT)
-        .selectExpr("*", RUN)
-        .join(steps_by_run(warehouse.read(STEP_LOG)), "run", "left")
-        .join(rejects, "run", "left")
-        .selectExpr(
-            "*", "CASE 'FAILED' WHEN silver.step_status THEN silver WHEN gold.step_status THEN gold END AS failure"
+        .join(runs, "run_id", "left_semi")
+        .join(count_by("run_id", rejects=warehouse.read(REJECT)), "run_id", "left")
+        .withColumns(
+            {
+                "run_status": F.lit("FAILED" if error else "SUCCESS"),
+                "ended_utc": utc_now(),
+                "rows_rejected": F.zeroifnull("rejects"),
+                "error_message": F.lit(describe(error) if error else None),
+            }
         )
     )
-    completed = known.selectExpr(
-        "run_id",
-        "started_utc",
-        "greatest(ended_utc, steps_ended_utc) AS ended_utc",
-        "coalesce(failure.step_status, run_status) AS run_status",
-        "file_name",
-        "rows_bronze",
-        "IF(silver_has_run, coalesce(rejects, 0), rows_rejected) AS rows_rejected",
-        "IF(failure IS NULL, error_message, failure.error_message) AS error_message",
+    warehouse.commit(warehouse.stage_upsert(RUN_AUDIT, closed, ["run_id"], replacing=runs))
+
+
+def complete_audit(warehouse: Warehouse) -> None:
+    """Add rejects, step failures and the true end to audit rows that were closed right after the raw load."""
+    rejects = count_by("run_id", rejects=read_by_run(warehouse, REJECT))
+    outcomes = steps_by_run(warehouse).join(rejects, "run_id", "left").withColumnRenamed("run_id", "run")
+    failure = F.coalesce(*(F.when(F.col(step)["step_status"] == "FAILED", F.col(step)) for step in ("silver", "gold")))
+    completed = (
+        warehouse.read(RUN_AUDIT)
+        .join(outcomes, F.lower("run_id") == F.col("run"), "left")
+        .withColumns(
+            {
+                "ended_utc": F.greatest("ended_utc", "steps_ended_utc"),
+                "run_status": F.coalesce(failure["step_status"], "run_status"),
+                "rows_rejected": F.coalesce(F.when(F.col("silver_has_run"), F.zeroifnull("rejects")), "rows_rejected"),
+                "error_message": F.when(failure.isNull(), F.col("error_message")).otherwise(failure["error_message"]),
+            }
+        )
     )
     warehouse.commit(warehouse.stage_replace(RUN_AUDIT, completed))

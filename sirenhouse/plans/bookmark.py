@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import utc_now
+from sirenhouse.operators.frames import one_row
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import LOAD_MARKS, RAW
 
 SILVER_JOB = "ems_silver_gold"
 
 
+def read_bookmarks(warehouse: Warehouse) -> dict[str, int]:
+    """For each job that reads the raw table, the highest id it has fully processed; 0 before the first load."""
+    marks = warehouse.read(LOAD_MARKS).collect() if warehouse.pieces(LOAD_MARKS) else []
+    return {SILVER_JOB: 0} | {mark.job_name: mark.last_bronze_id for mark in marks}
+
+
 def read_bookmark(warehouse: Warehouse) -> int:
-    """The highest raw id that is fully processed; 0 before the first load."""
-    mark = warehouse.read(LOAD_MARKS).where(f"job_name = '{SILVER_JOB}'").select("last_bronze_id").first()
-    return mark.last_bronze_id if mark else 0
+    return read_bookmarks(warehouse)[SILVER_JOB]
 
 
 def read_increment(warehouse: Warehouse) -> DataFrame:
@@ -24,8 +30,6 @@ def read_increment(warehouse: Warehouse) -> DataFrame:
 
 def stage_bookmark(warehouse: Warehouse, bronze_id: int) -> Change:
     """Move the bookmark. The marks of other readers, one row each, stay as they are."""
-    mark = warehouse.spark.sql(
-        f"SELECT '{SILVER_JOB}' AS job_name, {bronze_id}L AS last_bronze_id, {utc_now()} AS updated_utc"
-    )
-    others = warehouse.read(LOAD_MARKS).where(f"job_name <> '{SILVER_JOB}'")
+    mark = one_row(warehouse.spark, job_name=SILVER_JOB, last_bronze_id=bronze_id, updated_utc=utc_now())
+    others = warehouse.read(LOAD_MARKS).where(F.col("job_name") != SILVER_JOB)
     return warehouse.stage_replace(LOAD_MARKS, others.unionByName(mark).coalesce(1))

@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenhouse.functions.text import name_guid
 from sirenhouse.functions.times import utc_now
-from sirenhouse.operators.grouping import aggregate
-from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.plans.bookmark import read_bookmarks
 from sirenhouse.plans.steps import describe, noting_failure
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.landing import LandedFiles, open_files
-from sirenhouse.sources.scratch import materialize
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.tables import LOAD_MARKS, RAW, REJECT, RUN_AUDIT
+from sirenhouse.tables import RAW, RUN_AUDIT
 
 
 def load_bronze(warehouse: Warehouse, lines: DataFrame, load_id: str, leave_open: bool = False) -> DataFrame:
     """Append the files in `lines` (see `scan_lines`) to the raw table, in name order, and audit them.
 
-    A file with an overwide field adds nothing and is audited as FAILED; the others still load. Run ids
-    follow from `load_id` and the file's path. Calling again with the same `load_id` is therefore a
-    retry, which skips the files already stored, while a new `load_id` loads them anew.
+    A file with an overwide field adds nothing and is audited as FAILED; the others still load. Run ids follow
+    from `load_id` and the file's path. Calling again with the same `load_id` is therefore a retry, which skips
+    the files already stored, while a new `load_id` loads them anew.
 
-    With `leave_open`, loaded runs stay RUNNING until `close_runs`. Returns the runs whose rows are
-    stored, as (run_id, run_no).
+    With `leave_open`, loaded runs stay RUNNING until `close_runs`. Returns the runs whose rows are stored but
+    that had not yet ended in SUCCESS, as (run_id, run_no).
     """
     with open_files(lines) as landed:
         runs, last_id = side_by_side(
@@ -33,88 +32,68 @@ def load_bronze(warehouse: Warehouse, lines: DataFrame, load_id: str, leave_open
             lambda: materialize(_plan_runs(warehouse, landed, load_id)),
             lambda: _last_raw_id(warehouse),
         )
-        waiting = runs.where("NOT is_stored")
-        warehouse.commit(_stage_audit(warehouse, waiting, "'RUNNING'"))
+        waiting = runs.where(~F.col("is_stored"))
+        warehouse.commit(_stage_audit(warehouse, waiting, run_status=F.lit("RUNNING")))
         try:
-            status = f"IF(overwide IS NULL, '{'RUNNING' if leave_open else 'SUCCESS'}', 'FAILED')"
             changes = side_by_side(
                 warehouse.spark,
-                lambda: warehouse.stage_append(RAW, _raw_rows(landed, waiting, last_id)),
-                lambda: _stage_audit(warehouse, waiting, status, "IF(overwide IS NULL, row_count, NULL)", "overwide"),
+                lambda: _stage_raw_rows(warehouse, landed, waiting, last_id),
+                lambda: _stage_audit(warehouse, waiting, **_outcome(leave_open)),
             )
             warehouse.commit(*changes)
         except Exception as error:
             with noting_failure():
-                stopped = waiting.withColumn("reason", F.lit(describe(error)))
-                warehouse.commit(_stage_audit(warehouse, stopped, "'FAILED'", message="reason"))
+                failed = {"run_status": F.lit("FAILED"), "error_message": F.lit(describe(error))}
+                warehouse.commit(_stage_audit(warehouse, waiting, **failed))
             raise
-    return runs.where("is_stored OR overwide IS NULL").select("run_id", "run_no")
-
-
-def close_runs(warehouse: Warehouse, runs: DataFrame, error: Exception | None = None) -> None:
-    """End the audit rows of `runs` after their last step, with their rejects and the error, if any."""
-    rejects = aggregate(warehouse.read(REJECT), ["run_id"], "count(*) AS rejects")
-    closed = (
-        warehouse.read(RUN_AUDIT)
-        .join(runs, "run_id", "left_semi")
-        .join(rejects, "run_id", "left")
-        .withColumns(
-            {
-                "run_status": F.lit("FAILED" if error else "SUCCESS"),
-                "ended_utc": F.expr(utc_now()),
-                "rows_rejected": F.expr("coalesce(rejects, 0)"),
-                "error_message": F.lit(describe(error) if error else None),
-            }
-        )
-    )
-    warehouse.commit(warehouse.stage_upsert(RUN_AUDIT, closed, ["run_id"], replacing=runs))
+    return runs.where(F.col("is_stored") | F.isnull("overwide")).select("run_id", "run_no")
 
 
 def _plan_runs(warehouse: Warehouse, landed: LandedFiles, load_id: str) -> DataFrame:
-    stored = warehouse.read(RUN_AUDIT).where("rows_bronze IS NOT NULL").selectExpr("run_id", "true AS is_stored")
-    named = landed.files().withColumn("run_name", F.concat_ws("/", F.lit(load_id), "delivery"))
-    runs = named.selectExpr("*", f"{name_guid('run_name')} AS run_id").join(stored, "run_id", "left")
-    # This window sees one row per file of the load, which is less than Spark lists to read them.
-    in_order = "OVER (ORDER BY file_name, delivery)"
-    return runs.selectExpr(
+    audited = warehouse.read(RUN_AUDIT).select("run_id", "run_status", "rows_bronze")
+    unfinished = (
+        landed.files()
+        .withColumn("run_id", name_guid(F.concat_ws("/", F.lit(load_id), "delivery")))
+        .join(audited, "run_id", "left")
+        .where(~F.col("run_status").eqNullSafe("SUCCESS"))
+    )
+    # This window sees one row per file of the load, which is less than Spark lists in order to read them.
+    in_order = Window.orderBy("file_name", "delivery")
+    return unfinished.select(
         "run_id",
         "delivery",
         "file_name",
         "row_count",
         "overwide",
-        "is_stored IS NOT NULL AS is_stored",
-        f"row_number() {in_order} AS run_no",
-        f"sum(row_count) {in_order} - row_count AS rows_before",
-        f"{utc_now()} AS started_utc",
+        F.isnotnull("rows_bronze").alias("is_stored"),
+        F.row_number().over(in_order).alias("run_no"),
+        (F.sum("row_count").over(in_order) - F.col("row_count")).alias("rows_before"),
+        utc_now().alias("started_utc"),
     )
 
 
 def _last_raw_id(warehouse: Warehouse) -> int:
     """A bookmark can be above every raw id once old rows are archived; new rows must not hide below it."""
-    marks = warehouse.read(LOAD_MARKS).select("last_bronze_id").collect()
-    return max([warehouse.last_id(RAW), *(mark.last_bronze_id for mark in marks)])
+    return max(warehouse.last_id(RAW), *read_bookmarks(warehouse).values())
 
 
-def _raw_rows(landed: LandedFiles, runs: DataFrame, last_id: int) -> DataFrame:
-    accepted = runs.where("overwide IS NULL").select("delivery", "run_id", "rows_before")
-    return (
-        lookup(landed.rows(), accepted, ["delivery"], spread_by=["source_row_num"])
-        .where("run_id IS NOT NULL")
-        .selectExpr("*", f"{last_id}L + rows_before + source_row_num AS bronze_id", f"{utc_now()} AS load_utc")
-    )
+def _stage_raw_rows(warehouse: Warehouse, landed: LandedFiles, runs: DataFrame, last_id: int) -> Change:
+    rows = landed.rows(of=runs.where(F.isnull("overwide")).select("delivery", "run_id", "rows_before"))
+    lineage = {"bronze_id": F.col("rows_before") + F.col("source_row_num") + last_id, "load_utc": utc_now()}
+    return warehouse.stage_append(RAW, rows.withColumns(lineage))
 
 
-def _stage_audit(
-    warehouse: Warehouse, runs: DataFrame, status: str, rows_bronze: str = "NULL", message: str = "NULL"
-) -> Change:
-    entries = runs.selectExpr(
-        "run_id",
-        "file_name",
-        "started_utc",
-        f"{status} AS run_status",
-        f"IF({status} = 'RUNNING', NULL, {utc_now()}) AS ended_utc",
-        f"{rows_bronze} AS rows_bronze",
-        "NULL AS rows_rejected",
-        f"{message} AS error_message",
-    )
+def _outcome(leave_open: bool) -> dict[str, Column]:
+    fits = F.isnull("overwide")
+    return {
+        "run_status": F.when(fits, "RUNNING" if leave_open else "SUCCESS").otherwise("FAILED"),
+        "rows_bronze": F.when(fits, F.col("row_count")),
+        "error_message": F.col("overwide"),
+    }
+
+
+def _stage_audit(warehouse: Warehouse, runs: DataFrame, **known: Column) -> Change:
+    unknown = dict.fromkeys(("rows_bronze", "rows_rejected", "error_message"), F.lit(None))
+    ended_utc = F.when(F.col("run_status") != "RUNNING", utc_now())
+    entries = runs.withColumns(unknown | known).withColumn("ended_utc", ended_utc)
     return warehouse.stage_upsert(RUN_AUDIT, entries, ["run_id"])

@@ -1,7 +1,6 @@
 """Adding members to the dimensions, and finding the members of clean rows.
 
-Values compare exactly, except that null equals empty. Both are folded to '' here, which turns every
-comparison into a plain equi-join. A member's key never changes once it is given.
+A member's key never changes once it is given. Where several current members match a row, the lowest key wins.
 """
 
 from __future__ import annotations
@@ -10,164 +9,136 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.times import date_key, day_name, is_weekend
-from sirenhouse.operators.dedupe import unseen
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.functions.text import empty_to_null
+from sirenhouse.operators.dedupe import keep_first, unseen
+from sirenhouse.operators.frames import one_row, translate, unfold, union_all
 from sirenhouse.operators.joins import lookup_all
 from sirenhouse.operators.ordering import with_new_keys
 from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.operators.versions import OPEN_END, OPEN_START
+from sirenhouse.scratch import materialize_observed
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.star import (
-    DIMENSIONS,
-    OPEN_END,
-    OPEN_START,
-    ROLES,
-    UNKNOWN,
-    Dimension,
-    MemberTables,
-    folded,
-    read_member_tables,
-)
-from sirenhouse.tables import DIM_DATE, Table
+from sirenhouse.star import DIMENSIONS, ROLES, UNKNOWN, VALUES, Dimension, all_members, natural_key
+from sirenhouse.tables import Table
 
 
 @dataclass(frozen=True)
-class Keys:
-    """A dimension's greatest key and the lowest key of an UNKNOWN member, before a load."""
+class StagedMembers:
+    """New members that wait for their commit, and each dimension's UNKNOWN key once they are in."""
 
-    last: int = 0
-    stored_unknown: int | None = None
+    changes: list[Change]
+    unknown_keys: dict[str, int]
 
-    @property
-    def unknown(self) -> int:
-        """The key of the UNKNOWN member once the load has made sure that there is one."""
-        return self.last + 1 if self.stored_unknown is None else self.stored_unknown
 
-
-def read_keys(stored: MemberTables, dimensions: Sequence[Dimension]) -> dict[Dimension, Keys]:
-    members = union_all(dimension.members(stored) for dimension in dimensions)
-    extremes = aggregate(
-        members, ["dim_name"], "greatest(max(member_key), 0)", "min(IF(unknown_flag = 1, member_key, NULL))"
-    )
-    found = {name: Keys(last, unknown) for name, last, unknown in extremes.collect()}
-    return {dimension: found.get(dimension.name, Keys()) for dimension in dimensions}
-
-
-def offered_values(dimension: Dimension, clean: DataFrame) -> DataFrame:
-    """The distinct value combinations that clean rows have for `dimension`, in any of its roles."""
-    per_role = (
-        f"struct({', '.join(_folded(role.attributes, dimension.values))})"
-        for role in ROLES
-        if role.dimension == dimension
-    )
-    return clean.selectExpr(f"inline(array({', '.join(per_role)}))").where(_any_filled(dimension)).distinct()
+def offered_members(clean: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The distinct (dim_name, *VALUES) that clean rows have in any role, with '' for null, in one scan."""
+    roles = ((role.dimension.name, *role.values) for role in ROLES if role.dimension in dimensions)
+    return clean.select(unfold(["dim_name", *VALUES], roles)).where(_has_a_value()).distinct()
 
 
-def missing_values(dimension: Dimension, offered: DataFrame, stored: MemberTables) -> DataFrame:
-    """The `offered` combinations that no current member has."""
-    return unseen(offered, _current_members(dimension, stored), dimension.values)
-
-
-def member_keys(dimension: Dimension, stored: MemberTables) -> DataFrame:
-    """The key that each value combination resolves to: the lowest among its current members."""
-    return aggregate(_current_members(dimension, stored), dimension.values, "min(member_key) AS member_key")
+def missing_members(offered: DataFrame, members: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """The `offered` members that no current one matches. Of spellings that match each other, the lowest."""
+    identity = ["dim_name", "natural_key"]
+    match = natural_key(VALUES, ignore_case)
+    offered = offered.withColumn("natural_key", match)
+    if ignore_case:
+        offered = keep_first(offered, identity, *VALUES)
+    return unseen(offered, members.where("is_current").withColumn("natural_key", match), identity).drop("natural_key")
 
 
 def stage_members(
-    warehouse: Warehouse, offered: Mapping[Dimension, DataFrame], afresh: bool = False
-) -> tuple[list[Change], dict[Dimension, Keys]]:
+    warehouse: Warehouse,
+    offered: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    afresh: bool = False,
+    ignore_case: bool = False,
+) -> StagedMembers:
     """Stage the members that are missing, UNKNOWN first. With `afresh`, only UNKNOWN members stay."""
-    tables = list(dict.fromkeys(dimension.table for dimension in offered))
-    stored = read_member_tables(warehouse, tables)
-    if afresh:
-        stored = {table: members.where("unknown_flag = 1") for table, members in stored.items()}
-    keys = read_keys(stored, list(offered))
+    stays = F.col("unknown_flag") == 1 if afresh else F.lit(True)
+    members = all_members(warehouse, dimensions).where(stays)
+    last_keys, unknown_keys = _read_keys(members, dimensions)
+
+    seeds = []
+    for dimension in dimensions:
+        if unknown_keys[dimension.name] is None:
+            unknown_keys[dimension.name] = last_keys[dimension.name] = last_keys[dimension.name] + 1
+            seeds.append(_unknown_member(warehouse, dimension, unknown_keys[dimension.name]))
+
+    missing = missing_members(offered, union_all([members, *seeds]), ignore_case)
+    added, counts = materialize_observed(
+        union_all([_as_members(missing, last_keys), *seeds]),
+        **{dimension.name: F.count_if(F.col("dim_name") == dimension.name) for dimension in dimensions},
+    )
 
     def stage(table: Table) -> Change:
-        added = union_all(
-            _new_members(dimension, values, stored, keys[dimension])
-            for dimension, values in offered.items()
-            if dimension.table == table
-        )
+        rows = _as_stored(added, [dimension for dimension in dimensions if dimension.table == table])
         if afresh:
-            return warehouse.stage_replace(table, stored[table].unionByName(added))
-        return warehouse.stage_append(table, added)
+            return warehouse.stage_replace(table, union_all([warehouse.read(table).where(stays), rows]))
+        return warehouse.stage_append(table, rows)
 
-    return side_by_side(warehouse.spark, *(partial(stage, table) for table in tables)), keys
+    tables = dict.fromkeys(dimension.table for dimension in dimensions if afresh or counts[dimension.name])
+    return StagedMembers(side_by_side(warehouse.spark, *(partial(stage, table) for table in tables)), unknown_keys)
 
 
-def load_members(warehouse: Warehouse, clean: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
-    """Add the members that `clean` needs to some dimensions, outside a publication."""
-    changes, _ = stage_members(warehouse, {dimension: offered_values(dimension, clean) for dimension in dimensions})
-    warehouse.commit(*changes)
+def member_keys(members: DataFrame, values: Sequence[str], ignore_case: bool = False) -> DataFrame:
+    """The `member_key` that each (dim_name, natural_key) resolves to."""
+    current = members.where(F.col("is_current") & _has_a_value())
+    matches = current.groupBy("dim_name", natural_key(values, ignore_case).alias("natural_key"))
+    return matches.agg(F.min("member_key").alias("member_key"))
 
 
-def with_member_keys(clean: DataFrame, stored: MemberTables, keys: Mapping[Dimension, Keys]) -> DataFrame:
+def with_member_keys(
+    warehouse: Warehouse, clean: DataFrame, staged: StagedMembers, ignore_case: bool = False
+) -> DataFrame:
     """Replace the eleven attributes by seven member keys; UNKNOWN where a role has no value at all."""
-    filled = clean.fillna("", list(feed.ATTRIBUTES))
-    resolved = {dimension: member_keys(dimension, stored) for dimension in DIMENSIONS}
-    tables = [(resolved[role.dimension].toDF(*role.attributes, role.key), role.attributes) for role in ROLES]
-    return lookup_all(filled, tables, spread_by=["silver_id"]).selectExpr(
-        *(column for column in clean.columns if column not in feed.ATTRIBUTES),
-        *(f"coalesce({role.key}, {keys[role.dimension].unknown}L) AS {role.key}" for role in ROLES),
+    resolved = {
+        dimension: member_keys(dimension.members(warehouse, staged.changes), dimension.values, ignore_case)
+        for dimension in DIMENSIONS
+    }
+    tables = [(resolved[role.dimension].drop("dim_name").toDF(role.member, role.key), [role.member]) for role in ROLES]
+    sought = {role.member: natural_key(role.attributes, ignore_case) for role in ROLES}
+    keyed = lookup_all(clean.withColumns(sought).drop(*feed.ATTRIBUTES), tables, spread_by=["silver_id"])
+    return keyed.drop(*sought).fillna({role.key: staged.unknown_keys[role.dimension.name] for role in ROLES})
+
+
+def _has_a_value() -> Column:
+    return F.greatest(*VALUES) != ""
+
+
+def _read_keys(members: DataFrame, dimensions: Sequence[Dimension]) -> tuple[dict, dict]:
+    """By dimension name: the greatest key, at least 0, and the lowest key of an UNKNOWN member, if any."""
+    unknown_key = F.when(F.col("unknown_flag") == 1, F.col("member_key"))
+    found = members.groupBy("dim_name").agg(F.max("member_key").alias("last"), F.min(unknown_key).alias("unknown"))
+    last_keys = {dimension.name: 0 for dimension in dimensions}
+    unknown_keys = dict.fromkeys(last_keys)
+    for row in found.collect():
+        last_keys[row.dim_name], unknown_keys[row.dim_name] = max(row.last, 0), row.unknown
+    return last_keys, unknown_keys
+
+
+def _unknown_member(warehouse: Warehouse, dimension: Dimension, key: int) -> DataFrame:
+    values = dict.fromkeys(dimension.values, UNKNOWN)
+    return one_row(warehouse.spark, dim_name=dimension.name, member_key=key, unknown_flag=1, is_current=True, **values)
+
+
+def _as_members(missing: DataFrame, last_keys: Mapping[str, int]) -> DataFrame:
+    return with_new_keys(missing, ["dim_name", *VALUES], "number").select(
+        "dim_name",
+        (translate("dim_name", last_keys) + F.col("number")).alias("member_key"),
+        *(empty_to_null(value).alias(value) for value in VALUES),
+        F.lit(0).alias("unknown_flag"),
+        F.lit(True).alias("is_current"),
     )
 
 
-def stage_calendar(warehouse: Warehouse, clean: DataFrame, afresh: bool = False) -> Change:
-    """Stage the dates that the six times of `clean` mention and the calendar lacks, in one scan."""
-    dates = ", ".join(f"CAST({time} AS DATE)" for time in feed.TIMES)
-    mentioned = clean.selectExpr(f"explode(array_distinct(array({dates}))) AS full_date")
-    days = mentioned.where("full_date IS NOT NULL").distinct().selectExpr(
-        f"{date_key('full_date')} AS date_key",
-        "full_date",
-        "year(full_date) AS cal_year",
-        "quarter(full_date) AS cal_quarter",
-        "month(full_date) AS cal_month",
-        "day(full_date) AS cal_day",
-        "dayofweek(full_date) AS day_of_week",
-        f"{day_name('full_date')} AS day_name",
-        "date_format(full_date, 'MMMM') AS month_name",
-        f"{is_weekend('full_date')} AS is_weekend",
+def _as_stored(members: DataFrame, sharing_a_table: Sequence[Dimension]) -> DataFrame:
+    stored_names = {common: stored for stored, common in sharing_a_table[0].common_names.items()}
+    return (
+        members.where(F.col("dim_name").isin([dimension.name for dimension in sharing_a_table]))
+        .withColumnsRenamed(stored_names)
+        .withColumns({"effective_start": F.lit(OPEN_START), "effective_end": F.lit(OPEN_END)})
     )
-    if afresh:
-        return warehouse.stage_replace(DIM_DATE, days)
-    return warehouse.stage_append(DIM_DATE, unseen(days, warehouse.read(DIM_DATE), ["date_key"]))
-
-
-def _new_members(dimension: Dimension, offered: DataFrame, stored: MemberTables, keys: Keys) -> DataFrame:
-    def described(rows: DataFrame, unknown_flag: int) -> DataFrame:
-        return rows.selectExpr(
-            f"'{dimension.name}' AS dim_name",
-            "member_key",
-            *(f"nullif({value}, '') AS {value}" for value in dimension.values),
-            f"{unknown_flag} AS unknown_flag",
-            "true AS is_current",
-            f"{OPEN_START} AS effective_start",
-            f"{OPEN_END} AS effective_end",
-        )
-
-    missing = missing_values(dimension, offered, stored)
-    if keys.stored_unknown is not None:
-        return dimension.as_stored(described(with_new_keys(missing, dimension.values, "member_key", keys.last), 0))
-
-    seed_values = ", ".join(f"'{UNKNOWN}' AS {value}" for value in dimension.values)
-    seed = offered.sparkSession.sql(f"SELECT {keys.unknown}L AS member_key, {seed_values}")
-    others = missing.where(" OR ".join(f"{value} <> '{UNKNOWN}'" for value in dimension.values))
-    added = with_new_keys(others, dimension.values, "member_key", keys.unknown)
-    return dimension.as_stored(described(seed, 1).unionByName(described(added, 0)))
-
-
-def _current_members(dimension: Dimension, stored: MemberTables) -> DataFrame:
-    current = dimension.members(stored).where("is_current")
-    return current.selectExpr(*_folded(dimension.values, dimension.values), "member_key").where(_any_filled(dimension))
-
-
-def _folded(columns: Sequence[str], names: Sequence[str]) -> list[str]:
-    return [f"{value} AS {name}" for value, name in zip(folded(columns), names)]
-
-
-def _any_filled(dimension: Dimension) -> str:
-    return " OR ".join(f"{value} <> ''" for value in dimension.values)

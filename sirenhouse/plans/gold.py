@@ -2,97 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from sirenhouse import feed
 from sirenhouse.functions.times import date_key
 from sirenhouse.operators.dedupe import keep_first, unseen
+from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
-from sirenhouse.plans.dimensions import Keys, offered_values, stage_calendar, stage_members, with_member_keys
-from sirenhouse.plans.silver import Span
+from sirenhouse.operators.spans import Span
+from sirenhouse.plans.calendar import stage_calendar
+from sirenhouse.plans.dimensions import offered_members, stage_members, with_member_keys
+from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Tally
-from sirenhouse.plans.summary import stage_summary
+from sirenhouse.plans.summary import stage_added_summaries, stage_whole_summary
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.star import DIMENSIONS, Dimension, MemberTables, read_member_tables
-from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DATE_KEYS, FACT
+from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DATE_KEYS, FACT, Table
 
 # The mark, on the fact and on the summary, of the last clean row that each has taken in.
 TAKEN_THROUGH = "silver_id"
 
 
-def load_gold(warehouse: Warehouse, tally: Tally, full_refresh: bool = False, with_summary: bool = True) -> None:
-    """Publish the clean rows added since the last publication, or rebuild the star from all of them.
+def load_gold(warehouse: Warehouse, options: LoadOptions, tally: Tally) -> None:
+    """Publish the clean rows added since the last publication or, in a full refresh, rebuild the star.
 
-    Members are committed before the facts that point to them; facts, summary and the mark of how far
-    they reach are committed together. A rebuild is one commit, so readers never meet a half-built star.
+    Members are committed before the facts that point to them; facts, summary and the marks of how far they
+    reach are committed together. A rebuild is one commit, so readers never meet a half-built star.
     """
-    facts = warehouse.read(FACT)
-    clean = warehouse.read_above(CLEAN, None if full_refresh else warehouse.mark(FACT, TAKEN_THROUGH))
-
-    def summarise() -> list[Change]:
-        if not with_summary:
-            empty = warehouse.read(DAILY_SUMMARY).limit(0)
-            return [warehouse.stage_replace(DAILY_SUMMARY, empty)] if full_refresh else []
-        through = None if full_refresh else warehouse.mark(DAILY_SUMMARY, TAKEN_THROUGH)
-        return [stage_summary(warehouse, None if through is None else warehouse.read_above(CLEAN, through))]
-
-    (span, changes), summary = side_by_side(
-        warehouse.spark, partial(stage_star, warehouse, clean, facts, full_refresh), summarise
-    )
+    clean = unpublished_rows(warehouse, FACT, options)
+    span = Span.of(clean, "silver_id")
     reached = span.last_id if span.rows else warehouse.mark(FACT, TAKEN_THROUGH)
+
+    star, summary = side_by_side(
+        warehouse.spark,
+        lambda: stage_star(warehouse, clean, span, options) if span.rows or options.full_refresh else [],
+        lambda: _stage_summary(warehouse, options, reached),
+    )
     marks = {(FACT, TAKEN_THROUGH): reached}
     if summary:
-        marks[DAILY_SUMMARY, TAKEN_THROUGH] = reached if with_summary else None
-    warehouse.commit(*changes, *summary, marks=marks)
+        marks[DAILY_SUMMARY, TAKEN_THROUGH] = reached if options.with_summary else None
+    warehouse.commit(*star, *summary, marks=marks)
+
     tally.add("rows_in", clean, span.rows)
-    tally.add("rows_out", warehouse.read_change(changes[-1]), changes[-1].rows)
+    if star:
+        tally.add("rows_out", warehouse.read_change(star[-1]), star[-1].rows)
+
 
+def unpublished_rows(warehouse: Warehouse, table: Table, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """The clean rows that `table`, the fact or the summary, has yet to take in."""
+    return warehouse.read_above(CLEAN, None if options.full_refresh else warehouse.mark(table, TAKEN_THROUGH))
 
-def stage_star(warehouse: Warehouse, clean: DataFrame, facts: DataFrame, afresh: bool = False) -> tuple[Span, list[Change]]:
-    """Commit the days and members that `clean` needs, and stage its records that `facts` lacks.
 
-    With `afresh` nothing is committed, and the changes replace the whole star. The facts come last.
+def stage_star(
+    warehouse: Warehouse, clean: DataFrame, span: Span, options: LoadOptions = DEFAULT_OPTIONS
+) -> list[Change]:
+    """Commit the days and members that `clean` needs, and stage a fact for each of its unpublished records.
+
+    In a full refresh nothing is committed, and the changes replace the whole star. The facts come last.
     """
-    offered = {dimension: offered_values(dimension, clean) for dimension in DIMENSIONS}
-    (members, keys), calendar, span, last_key = side_by_side(
+    afresh = options.full_refresh
+    members, calendar, last_key = side_by_side(
         warehouse.spark,
-        partial(stage_members, warehouse, offered, afresh),
+        lambda: stage_members(warehouse, offered_members(clean), afresh=afresh, ignore_case=options.ignore_case),
         partial(stage_calendar, warehouse, clean, afresh),
-        partial(Span.of, clean, "silver_id"),
         partial(warehouse.last_id, FACT),
     )
-    pending = [calendar, *members]
-    if not afresh:
-        warehouse.commit(*pending)
-        pending = []
-
-    stored = read_member_tables(warehouse, after=pending)
-    # Like silver ids, the keys are the source's ids shifted to follow the last one.
-    added = new_facts(clean, facts.limit(0) if afresh else facts, stored, keys).selectExpr(
-        "*", f"silver_id + ({last_key + 1 - (span.first_id or 0)}L) AS encounter_key"
-    )
-    stage = warehouse.stage_replace if afresh else warehouse.stage_append
-    return span, [*pending, stage(FACT, added)]
-
-
-def new_facts(clean: DataFrame, facts: DataFrame, stored: MemberTables, keys: Mapping[Dimension, Keys]) -> DataFrame:
-    """One fact for each record that `facts` lacks, from its first clean row.
-
-    Keys are looked up first, so that the shuffle by record carries numbers instead of text.
-    """
-    dated = clean.selectExpr(
-        "silver_id",
-        *(f"{date_key(time)} AS {key}" for time, key in DATE_KEYS.items()),
-        *feed.ATTRIBUTES,
-        *feed.MINUTES,
-        *feed.FLAGS,
-        "run_id",
-        "file_name",
-        "source_row_num AS source_row_number",
-        "record_hash",
+    # Keys are looked up first, so that the shuffle by record carries numbers instead of text.
+    keyed = (
+        with_member_keys(warehouse, clean, members, options.ignore_case)
+        .withColumns({key: date_key(time) for time, key in DATE_KEYS.items()})
+        .withColumn("encounter_key", span.ids_after(last_key))
+        .withColumnRenamed("source_row_num", "source_row_number")
     )
-    first = keep_first(with_member_keys(dated, stored, keys), ["record_hash"], "silver_id")
-    return unseen(first, facts, ["record_hash"], arriving=clean)
+    published = warehouse.read(FACT).limit(0) if afresh else warehouse.read(FACT)
+    if options.keep_batch_repeats:
+        known = published.select("record_hash").distinct()
+        facts = lookup(keyed, known, ["record_hash"], spread_by=["encounter_key"], how="left_anti")
+    else:
+        facts = unseen(keep_first(keyed, ["record_hash"], "encounter_key"), published, ["record_hash"], arriving=clean)
+
+    if afresh:
+        return [calendar, *members.changes, warehouse.stage_replace(FACT, facts)]
+    warehouse.commit(calendar, *members.changes)
+    return [warehouse.stage_append(FACT, facts)]
+
+
+def _stage_summary(warehouse: Warehouse, options: LoadOptions, reached: int | None) -> list[Change]:
+    clean = unpublished_rows(warehouse, DAILY_SUMMARY, options)
+    if options.full_refresh:
+        # A summary that is switched off is emptied, since it would describe a star that no longer exists.
+        return [stage_whole_summary(warehouse, clean if options.with_summary else clean.limit(0))]
+    if options.with_summary and warehouse.mark(DAILY_SUMMARY, TAKEN_THROUGH) != reached:
+        return [stage_added_summaries(warehouse, clean)]
+    return []

@@ -1,70 +1,55 @@
 """Type 2 history of each agency's service level.
 
-The feed reports a level on every row and no changes as such. An agency (county, structure and
-service) is therefore taken to hold, in each month, the level that it reported most often.
+The feed reports a level on every row and no changes as such. An agency (county, structure and service) is
+therefore taken to hold, in each month, the level that it reported most often.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.functions.times import month_start
 from sirenhouse.operators.ordering import with_new_keys
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.operators.versions import OPEN_START, changed_versions
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import OPEN_END, OPEN_START
 from sirenhouse.tables import AGENCY, AGENCY_HISTORY
 
 LEVEL = "provider_type_service_level"
-MONTH = "trunc(CAST(incident_dttm AS DATE), 'MONTH') AS month"
-
-# Windows over an agency see one row per month, however many encounters it has.
-BY_AGENCY = f"PARTITION BY {', '.join(AGENCY)} ORDER BY month"
 
 
 def monthly_levels(clean: DataFrame) -> DataFrame:
-    """Each agency's `level` in every `month` in which it has rows; ties go to the lowest.
+    """Each agency's level in every `month` in which it has rows; ties go to the lowest.
 
     The level is null if the month's rows report none, or if the month lies before history begins.
     """
-    placed = clean.dropna(subset=[*AGENCY, "incident_dttm"]).selectExpr(*AGENCY, MONTH, LEVEL)
-    votes = aggregate(
-        placed, [*AGENCY, "month", f"IF(month >= {OPEN_START}, {LEVEL}, NULL) AS level"], "count(*) AS votes"
+    votes = (
+        clean.dropna(subset=[*AGENCY, "incident_dttm"])
+        .withColumn("month", month_start("incident_dttm"))
+        .withColumn(LEVEL, F.when(F.col("month") >= OPEN_START, F.col(LEVEL)))
+        .groupBy(*AGENCY, "month", LEVEL)
+        .count()
     )
-    return aggregate(votes, [*AGENCY, "month"], "min_by(level, (level IS NULL, -votes, level)) AS level")
+    preference = F.struct(F.isnull(LEVEL), -F.col("count"), LEVEL)
+    return votes.groupBy(*AGENCY, "month").agg(F.min_by(LEVEL, preference).alias(LEVEL))
 
 
 def merge_history(warehouse: Warehouse, clean: DataFrame) -> None:
     """Merge whole months of clean rows into the stored history.
 
-    A changed level closes the agency's current version, which keeps its key, and opens a new one. An
-    agency's first version reaches back to the open start. Months up to the start of the current
-    version are history already and are ignored, so merging the same rows again changes nothing.
+    A changed level closes the agency's current version, which keeps its key, and opens a new one. Merging the
+    same months again changes nothing.
     """
+    observed = monthly_levels(clean).where(F.isnotnull(LEVEL)).withColumnRenamed("month", "as_of")
     current = warehouse.read(AGENCY_HISTORY).where("is_current")
-    timeline = union_all(
-        [
-            current.selectExpr(*AGENCY, "effective_start AS month", f"{LEVEL} AS level", "version_key"),
-            monthly_levels(clean).where("level IS NOT NULL"),
-        ]
-    )
-    settled = f"max(IF(version_key IS NULL, NULL, month)) OVER (PARTITION BY {', '.join(AGENCY)}) AS settled"
-    unsettled = timeline.selectExpr("*", settled).where("version_key IS NOT NULL OR settled IS NULL OR month > settled")
-    starts = unsettled.selectExpr("*", f"lag(level) OVER ({BY_AGENCY}) AS earlier").where("NOT level <=> earlier")
-    versions = starts.selectExpr(
-        *AGENCY,
-        f"IF(earlier IS NULL AND version_key IS NULL, {OPEN_START}, month) AS effective_start",
-        f"coalesce(date_sub(lead(month) OVER ({BY_AGENCY}), 1), {OPEN_END}) AS effective_end",
-        f"level AS {LEVEL}",
-        f"lead(month) OVER ({BY_AGENCY}) IS NULL AS is_current",
-        "version_key",
-    )
-    changed = materialize(versions.where("version_key IS NULL OR NOT is_current"))
-    closed = changed.where("version_key IS NOT NULL")
+    changed = materialize(changed_versions(current, observed, AGENCY, [LEVEL]))
+
+    closed = changed.where(F.isnotnull("version_key"))
     opened = with_new_keys(
-        changed.where("version_key IS NULL").drop("version_key"),
-        [*AGENCY, "effective_start"],
-        "version_key",
-        warehouse.last_id(AGENCY_HISTORY),
+        changed.where(F.isnull("version_key")),
+        identity=[*AGENCY, "effective_start"],
+        name="version_key",
+        above=warehouse.last_id(AGENCY_HISTORY),
     )
     warehouse.commit(warehouse.stage_upsert(AGENCY_HISTORY, closed.unionByName(opened), ["version_key"], closed))

@@ -1,76 +1,68 @@
-"""The entry points that a scheduler calls: `run_load` for silver and gold, `load_files` for all."""
+"""The entry points that a scheduler calls: `run_load` for silver and gold, `load_files` for all three layers."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-from uuid import uuid4
+from uuid import UUID, uuid4
 
 from pyspark.sql import DataFrame
 
-from sirenhouse.plans.bronze import close_runs, load_bronze
+from sirenhouse.plans.audit import close_runs
+from sirenhouse.plans.bronze import load_bronze
 from sirenhouse.plans.gold import load_gold
-from sirenhouse.plans.silver import Batching, load_silver
-from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP, Retry, Tally, logged_step, noting_failure
+from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
+from sirenhouse.plans.silver import load_silver
+from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP, Tally, logged_step, noting_failure, retry
 from sirenhouse.sources.landing import scan_lines
 from sirenhouse.sources.warehouse import Warehouse
 
 
-class ConflictingSwitchesError(ValueError):
-    """A load was asked to run only silver and only gold."""
+def run_load(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS, run_id: str | None = None) -> str:
+    """Run silver and gold on what is stored, logging every attempt under `run_id`, and return that id.
 
-
-@dataclass(frozen=True)
-class LoadOptions:
-    """Which steps run and how. Without switches, silver and then gold load what is new."""
-
-    silver_only: bool = False
-    gold_only: bool = False
-    full_refresh: bool = False
-    with_summary: bool = True
-    batching: Batching = Batching()
-    retry: Retry = Retry()
-
-    def __post_init__(self) -> None:
-        if self.silver_only and self.gold_only:
-            raise ConflictingSwitchesError("silver-only and gold-only exclude each other")
-
-
-def run_load(warehouse: Warehouse, runs: str | DataFrame | None = None, options: LoadOptions = LoadOptions()) -> None:
-    """Run silver and gold, logging every attempt under `runs`: a run id, by default a new one.
-
-    That id only labels the log. Rows keep the run id of the file that delivered them.
+    The id is a GUID in any spelling, by default a new one. It only labels the log: rows keep the run id of the
+    file that delivered them.
     """
-    runs = str(uuid4()) if runs is None else runs
-
-    def attempt(step_name: str, step: Callable[[Warehouse, Tally], None]) -> None:
-        with logged_step(warehouse, step_name, runs) as tally:
-            step(warehouse, tally)
-
-    if not options.gold_only:
-        silver = partial(load_silver, batching=options.batching, full_refresh=options.full_refresh)
-        options.retry.run(partial(attempt, SILVER_STEP, silver))
-    if not options.silver_only:
-        gold = partial(load_gold, full_refresh=options.full_refresh, with_summary=options.with_summary)
-        options.retry.run(partial(attempt, GOLD_STEP, gold))
+    run_id = str(uuid4() if run_id is None else UUID(run_id.strip()))
+    _run_steps(warehouse, run_id, options)
+    return run_id
 
 
 def load_files(
-    warehouse: Warehouse, landing: str, load_id: str | None = None, options: LoadOptions = LoadOptions()
+    warehouse: Warehouse, landing: str, options: LoadOptions = DEFAULT_OPTIONS, load_id: str | None = None
 ) -> DataFrame:
     """Take the files under `landing` through all three layers, and return their runs (run_id, run_no).
 
-    A file's audit row ends only after gold, so SUCCESS means that its records can be queried. To finish
-    a load that stopped, call again with the same `load_id`.
+    A file's audit row ends only after gold, so SUCCESS means that its records can be queried. A file is loaded
+    once per `load_id`: with the same one, a call finishes a load that stopped and adds the files that have
+    landed since. Without one, all files are loaded as new runs.
     """
-    lines = scan_lines(warehouse.spark.read, landing)
-    runs = load_bronze(warehouse, lines, load_id or str(uuid4()), leave_open=True)
+    return load_lines(warehouse, scan_lines(warehouse.spark.read, landing), options, load_id or str(uuid4()))
+
+
+def load_lines(warehouse: Warehouse, lines: DataFrame, options: LoadOptions, load_id: str) -> DataFrame:
+    """`load_files` for the files in `lines`, such as one batch of a stream."""
+    runs = load_bronze(warehouse, lines, load_id, leave_open=True)
     try:
-        run_load(warehouse, runs, options)
+        _run_steps(warehouse, runs, options)
     except Exception as error:
         with noting_failure():
             close_runs(warehouse, runs, error)
         raise
     close_runs(warehouse, runs)
     return runs
+
+
+def _run_steps(warehouse: Warehouse, runs: str | DataFrame, options: LoadOptions) -> None:
+    def run_step(step_name: str, step: Callable[[Warehouse, LoadOptions, Tally], None]) -> None:
+        def attempt() -> None:
+            with logged_step(warehouse, step_name, runs) as tally:
+                step(warehouse, options, tally)
+
+        retry(attempt, options.attempts, options.first_wait_secs)
+
+    if not options.gold_only:
+        run_step(SILVER_STEP, load_silver)
+    if not options.silver_only:
+        run_step(GOLD_STEP, load_gold)
+    warehouse.compact()

@@ -2,88 +2,49 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import ERROR_TYPE, FINGERPRINT, IS_INVALID, IS_VALID, typed_values
+from sirenhouse.functions.records import error_type, fingerprint, is_valid, with_typed_values
 from sirenhouse.functions.times import utc_now
 from sirenhouse.operators.dedupe import keep_first, unseen
-from sirenhouse.operators.grouping import aggregate
-from sirenhouse.operators.ordering import integer_block, running_total
+from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.operators.spans import Span, with_batch_no
 from sirenhouse.plans.bookmark import read_increment, stage_bookmark
+from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Tally
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import CLEAN, RAW, REJECT, Table
 
-LINEAGE = ("bronze_id", "run_id", "file_name", "source_row_num")
+# What identifies a raw row to the sender, and so a reject.
 RAW_ROW = ("run_id", "source_row_num")
 
 
-@dataclass(frozen=True)
-class Batching:
-    """How an increment is cut: into batches of `size` rows in id order, stored `per_commit` at a time.
+def load_silver(warehouse: Warehouse, options: LoadOptions, tally: Tally) -> None:
+    """Load the raw rows past the bookmark or, in a full refresh, all of them in place of the stored ones.
 
-    Every commit compares its rows with all history, so a commit per batch would make a long backlog
-    quadratic. Fewer batches per commit lose less work when a load stops. The result is the same.
+    The last id to load is fixed at the start. Rows are stored before the bookmark passes them, and what is
+    stored already is skipped, so a load that stopped anywhere can simply be run again.
     """
-
-    size: int = 50_000
-    per_commit: int = 20_000
-
-    def __post_init__(self) -> None:
-        if self.size < 1 or self.per_commit < 1:
-            raise ValueError("batch size and batches per commit must be positive")
-
-
-@dataclass(frozen=True)
-class Span:
-    """A stretch of a table in id order. The ids are None if it has no rows."""
-
-    first_id: int | None
-    last_id: int | None
-    rows: int
-
-    @staticmethod
-    def measures(id_column: str) -> list[str]:
-        return [f"min({id_column}) AS first_id", f"max({id_column}) AS last_id", "count(*) AS rows"]
-
-    @classmethod
-    def of(cls, rows: DataFrame, id_column: str) -> Span:
-        return cls(*rows.selectExpr(*cls.measures(id_column)).first())
-
-    def cut(self, rows: DataFrame, id_column: str) -> DataFrame:
-        return rows.where(f"{id_column} BETWEEN {self.first_id} AND {self.last_id}" if self.rows else "false")
-
-
-def load_silver(warehouse: Warehouse, tally: Tally, batching: Batching = Batching(), full_refresh: bool = False) -> None:
-    """Load the raw rows past the bookmark, or all of them in place of the stored ones.
-
-    The last id to load is fixed at the start. Rows are stored before the bookmark passes them, and
-    what is stored already is skipped, so a load that stopped anywhere can simply be run again.
-    """
-
-    def waiting() -> tuple[DataFrame, Span]:
-        rows = warehouse.read(RAW) if full_refresh else read_increment(warehouse)
-        return rows, Span.of(rows, "bronze_id")
-
-    last_ids = (partial(warehouse.last_id, table) for table in (CLEAN, REJECT))
-    (increment, whole), *_ = side_by_side(warehouse.spark, waiting, *last_ids)
-    if not whole.rows and not full_refresh:
+    increment = warehouse.read(RAW) if options.full_refresh else read_increment(warehouse)
+    whole = Span.of(increment, "bronze_id")
+    if not whole.rows and not options.full_refresh:
         return
 
-    for number, span in enumerate(_commit_spans(increment, whole, batching)):
-        afresh = full_refresh and number == 0
-        raw = span.cut(increment, "bronze_id")
-        (clean, rejects), bookmark, reset = side_by_side(
+    for number, span in enumerate(whole.split(increment, options.batch_size * options.batches_per_commit)):
+        afresh = options.full_refresh and number == 0
+        raw = span.cut(increment)
+        (clean, rejects), bookmark = side_by_side(
             warehouse.spark,
-            partial(stage_silver, warehouse, raw, span, afresh),
+            partial(stage_silver, warehouse, raw, span, options, afresh),
             partial(stage_bookmark, warehouse, span.last_id or 0),
-            lambda: [stage_bookmark(warehouse, 0)] if afresh else [],
         )
+        reset = [stage_bookmark(warehouse, 0)] if afresh else []
         warehouse.commit(clean, rejects, *reset)
         tally.add("rows_in", raw, span.rows)
         tally.add("rows_out", warehouse.read_change(clean), clean.rows)
@@ -91,56 +52,60 @@ def load_silver(warehouse: Warehouse, tally: Tally, batching: Batching = Batchin
         warehouse.commit(bookmark)
 
 
-def stage_silver(warehouse: Warehouse, raw: DataFrame, span: Span, afresh: bool = False) -> list[Change]:
+def stage_silver(
+    warehouse: Warehouse, raw: DataFrame, span: Span, options: LoadOptions = DEFAULT_OPTIONS, afresh: bool = False
+) -> list[Change]:
     """Stage the clean rows and the rejects that `raw` adds or, with `afresh`, that replace all others."""
-    stage = warehouse.stage_replace if afresh else warehouse.stage_append
 
-    def stage_table(table: Table, new_rows) -> Change:
-        stored = warehouse.read(table).limit(0) if afresh else warehouse.read(table)
-        return stage(table, stamp(warehouse, table, new_rows(raw, stored), span))
+    def stored(table: Table) -> DataFrame:
+        return warehouse.read(table).limit(0) if afresh else warehouse.read(table)
 
-    return side_by_side(
-        warehouse.spark, partial(stage_table, CLEAN, new_clean_rows), partial(stage_table, REJECT, new_rejects)
-    )
+    def stage_clean() -> Change:
+        if options.keep_batch_repeats:
+            rows = first_batch_copies(raw, stored(CLEAN), options.batch_size)
+        else:
+            rows = new_clean_rows(raw, stored(CLEAN))
+        return stage_rows(warehouse, CLEAN, rows, span, afresh)
 
+    def stage_rejects() -> Change:
+        return stage_rows(warehouse, REJECT, new_rejects(raw, stored(REJECT)), span, afresh)
 
-def new_clean_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The first valid raw row of each fingerprint that `clean` lacks, typed.
+    return side_by_side(warehouse.spark, stage_clean, stage_rejects)
 
-    Typing comes last, so that repeated content never pays for parsing its five milestone times.
-    """
-    valid = raw.where(IS_VALID).selectExpr("*", f"{FINGERPRINT} AS record_hash")
-    fresh = unseen(keep_first(valid, ["record_hash"], "bronze_id"), clean, ["record_hash"])
-    return fresh.selectExpr(*LINEAGE, *typed_values(), "record_hash")
 
+def stage_rows(warehouse: Warehouse, table: Table, rows: DataFrame, span: Span, afresh: bool = False) -> Change:
+    """Stage rows from a `span` of the raw table for a silver table, with their new id and the load time."""
+    stamped = rows.withColumns({table.id_column: span.ids_after(warehouse.last_id(table)), "load_utc": utc_now()})
+    return warehouse.stage_replace(table, stamped) if afresh else warehouse.stage_append(table, stamped)
 
-def new_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:
-    """The invalid raw rows that are not yet rejected. Equal content in another run is rejected again."""
-    invalid = raw.where(IS_INVALID).selectExpr(*LINEAGE, *feed.REJECT_SNAPSHOT, f"{ERROR_TYPE} AS error_type")
-    fresh = unseen(keep_first(invalid, RAW_ROW, "bronze_id"), rejects, RAW_ROW)
-    return fresh.selectExpr("*", f"concat('{feed.REJECT_MESSAGE}', bronze_id) AS error_message")
 
+def valid_records(raw: DataFrame) -> DataFrame:
+    """The valid raw rows with their `record_hash`."""
+    return raw.where(is_valid()).withColumn("record_hash", fingerprint())
 
-def stamp(warehouse: Warehouse, table: Table, rows: DataFrame, span: Span) -> DataFrame:
-    """Add the load time, and an id for `table`: the raw id, shifted to follow the table's last one.
 
-    Such ids are unique and keep the order of arrival without any sort, and a recomputed task hands
-    out the same ones.
+def new_clean_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """The first valid raw row of each fingerprint that `clean` lacks, typed.
+
+    Typing comes last, so that repeated content never pays for parsing its five milestone times.
     """
-    shift = warehouse.last_id(table) + 1 - (span.first_id or 0)
-    return rows.selectExpr("*", f"bronze_id + ({shift}L) AS {table.id_column}", f"{utc_now()} AS load_utc")
+    records = valid_records(raw)
+    first = keep_first(records, ["record_hash"], "bronze_id")
+    return with_typed_values(unseen(first, clean, ["record_hash"], arriving=records))
 
 
-def with_batch_no(raw: DataFrame, size: int) -> DataFrame:
-    """Number the batches of `size` rows in id order, from 1. Gaps in the ids do not shrink a batch."""
-    counted = running_total(raw, [], "bronze_id", integer_block("bronze_id"), "1")
-    return counted.selectExpr("* EXCEPT (running, total)", f"(running - 1) DIV {size} + 1 AS batch_no")
+def first_batch_copies(raw: DataFrame, clean: DataFrame, batch_size: int) -> DataFrame:
+    """Like `new_clean_rows`, but with every copy of a record in the first batch that delivers it."""
+    batches = with_batch_no(raw.select("bronze_id"), "bronze_id", batch_size)
+    copies = materialize(valid_records(raw).select("bronze_id", "record_hash").join(batches, "bronze_id"))
+    first_batches = copies.groupBy("record_hash").agg(F.min("batch_no").alias("batch_no"))
+    new = unseen(first_batches, clean, ["record_hash"], arriving=copies)
+    kept = lookup(copies, new, ["record_hash", "batch_no"], spread_by=["bronze_id"], how="left_semi")
+    return with_typed_values(raw.join(kept.hint("merge"), "bronze_id"))
 
 
-def _commit_spans(increment: DataFrame, whole: Span, batching: Batching) -> list[Span]:
-    commit_rows = batching.size * batching.per_commit
-    if whole.rows <= commit_rows:
-        return [whole]
-    commits = with_batch_no(whole.cut(increment, "bronze_id").select("bronze_id"), commit_rows)
-    spans = aggregate(commits, ["batch_no"], *Span.measures("bronze_id"))
-    return [Span(row.first_id, row.last_id, row.rows) for row in sorted(spans.collect())]
+def new_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The invalid raw rows that are not yet rejected. Equal content in another run is rejected again."""
+    invalid = raw.where(~is_valid()).withColumn("error_type", error_type())
+    fresh = unseen(keep_first(invalid, RAW_ROW, "bronze_id"), rejects, RAW_ROW, arriving=invalid)
+    return fresh.withColumn("error_message", F.concat(F.lit(feed.REJECT_MESSAGE), "bronze_id"))

@@ -1,27 +1,28 @@
-"""Repairs of the silver layer that spare a full refresh."""
+"""Repairs of the silver layer that spare a full refresh. The next gold load publishes the rows they add."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import ERROR_TYPE, FINGERPRINT, IS_INVALID, IS_VALID, fails_rule
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.functions.records import error_type, fails_rule, is_valid
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.operators.spans import Span
 from sirenhouse.plans.bookmark import read_bookmark
-from sirenhouse.plans.silver import LINEAGE, Span, new_clean_rows, stage_silver, stamp
-from sirenhouse.plans.summary import stage_summary
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.plans.silver import new_clean_rows, stage_rows, stage_silver, valid_records
+from sirenhouse.plans.summary import stage_run_summaries
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, RAW, Table
 
 
 def backfill_gaps(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Load the raw rows that the bookmark has passed but silver lacks; return new clean rows and rejects."""
-    passed = warehouse.read(RAW).where(f"bronze_id <= {read_bookmark(warehouse)}")
+    passed = warehouse.read(RAW).where(F.col("bronze_id") <= read_bookmark(warehouse))
     clean, rejects = stage_silver(warehouse, passed, Span.of(passed, "bronze_id"))
     warehouse.commit(clean, rejects)
     return warehouse.read_change(clean), warehouse.read_change(rejects)
@@ -30,15 +31,12 @@ def backfill_gaps(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def repair_invalid_rows(raw: DataFrame) -> DataFrame:
     """The invalid raw rows with their `old_error`, after two repairs.
 
-    An unreadable incident time gives way to the time at which the unit was notified, and a flag that
-    is no flag word is dropped. A missing county cannot be guessed.
+    An unreadable incident time gives way to the time at which the unit was notified, and a flag that is no
+    flag word is dropped. A missing county cannot be guessed.
     """
-    repairs = {
-        "incident_dt": f"IF({fails_rule('incident_dt')}, unit_notified_by_dispatch_dt, incident_dt)",
-        **{flag: f"IF({fails_rule(flag)}, NULL, {flag})" for flag in feed.FLAGS},
-    }
-    fields = (f"{repairs.get(field, field)} AS {field}" for field in feed.RAW_FIELDS)
-    return raw.where(IS_INVALID).selectExpr(*LINEAGE, f"{ERROR_TYPE} AS old_error", *fields)
+    stand_ins = {"incident_dt": F.col("unit_notified_by_dispatch_dt"), **dict.fromkeys(feed.FLAGS)}
+    repairs = {field: F.when(fails_rule(field), value).otherwise(F.col(field)) for field, value in stand_ins.items()}
+    return raw.where(~is_valid()).withColumn("old_error", error_type()).withColumns(repairs)
 
 
 def replay_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -48,10 +46,8 @@ def replay_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """
     raw = warehouse.read(RAW)
     repaired = materialize(repair_invalid_rows(raw))
-    delivered = raw.where(IS_VALID).selectExpr(f"{FINGERPRINT} AS record_hash")
-    known = warehouse.read(CLEAN).select("record_hash").unionByName(delivered)
-    rows = stamp(warehouse, CLEAN, new_clean_rows(repaired, known), Span.of(repaired, "bronze_id"))
-    loaded = warehouse.stage_append(CLEAN, rows)
+    known = warehouse.read(CLEAN).select("record_hash").unionByName(valid_records(raw), allowMissingColumns=True)
+    loaded = stage_rows(warehouse, CLEAN, new_clean_rows(repaired, known), Span.of(repaired, "bronze_id"))
     warehouse.commit(loaded)
     return repaired, warehouse.read_change(loaded)
 
@@ -59,27 +55,27 @@ def replay_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def purge_duplicates(warehouse: Warehouse) -> DataFrame:
     """Keep only the first row of each record in the clean table and in the fact; return the others.
 
-    Only files that hold a surplus row are written again. Both tables change in one commit, along with
-    the summary of the runs that lose clean rows.
+    Only files that hold a surplus row are written again. Both tables change in one commit, along with the
+    summary of the runs that lose clean rows.
     """
-
-    def purge(table: Table, layer: str) -> tuple[DataFrame, Change]:
-        rows = warehouse.read(table)
-        records = aggregate(rows, ["record_hash"], f"min({table.id_column}) AS kept_id", "count(*) AS copies")
-        repeated = records.where("copies > 1").drop("copies")
-        surplus = materialize(
-            lookup(rows, repeated, ["record_hash"], spread_by=[table.id_column])
-            .where(f"{table.id_column} <> kept_id")
-            .selectExpr(f"'{layer}' AS layer", f"{table.id_column} AS removed_id", "kept_id", "record_hash", "run_id")
-        )
-        removed = surplus.selectExpr(f"removed_id AS {table.id_column}")
-        # Note the greatest id first, so that it is never given again if its row is removed.
-        warehouse.last_id(table)
-        return surplus, warehouse.stage_upsert(table, rows.limit(0), [table.id_column], replacing=removed)
-
     (clean_surplus, clean), (fact_surplus, facts) = side_by_side(
-        warehouse.spark, partial(purge, CLEAN, "CLEAN"), partial(purge, FACT, "FACT")
+        warehouse.spark,
+        partial(_stage_purge, warehouse, CLEAN, "CLEAN"),
+        partial(_stage_purge, warehouse, FACT, "FACT"),
     )
-    summary = [stage_summary(warehouse, clean_surplus, after=[clean])] if warehouse.has_rows(DAILY_SUMMARY) else []
+    summary = [stage_run_summaries(warehouse, clean_surplus, after=[clean])] if warehouse.pieces(DAILY_SUMMARY) else []
     warehouse.commit(clean, facts, *summary)
-    return union_all([clean_surplus, fact_surplus])
+    return clean_surplus.unionByName(fact_surplus)
+
+
+def _stage_purge(warehouse: Warehouse, table: Table, layer: str) -> tuple[DataFrame, Change]:
+    rows, row_id = warehouse.read(table), table.id_column
+    records = rows.groupBy("record_hash").agg(F.min(row_id).alias("kept_id"), F.count("*").alias("copies"))
+    repeated = materialize(records.where(F.col("copies") > 1).drop("copies"))
+    surplus = materialize(
+        lookup(rows, repeated, ["record_hash"], spread_by=[row_id], how="inner")
+        .where(F.col(row_id) != F.col("kept_id"))
+        .select(F.lit(layer).alias("layer"), F.col(row_id).alias("removed_id"), "kept_id", "record_hash", "run_id")
+    )
+    removed = surplus.withColumnRenamed("removed_id", row_id)
+    return surplus, warehouse.stage_upsert(table, rows.limit(0), [row_id], replacing=removed)

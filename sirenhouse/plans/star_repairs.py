@@ -4,63 +4,55 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
+from sirenhouse.functions.text import empty_to_null
 from sirenhouse.operators.dedupe import keep_first
-from sirenhouse.operators.grouping import aggregate, stack, union_all, with_group_totals
+from sirenhouse.operators.frames import any_of, unfold
 from sirenhouse.operators.joins import lookup, lookup_all
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.plans.dimensions import member_keys, stage_members
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.star import DIMENSIONS, ROLES, UNKNOWN, VALUES, all_members, folded, read_member_tables
+from sirenhouse.star import DIMENSIONS, ROLES, UNKNOWN, VALUES, Dimension, Role, all_members, natural_key, with_members
 from sirenhouse.tables import CLEAN, DIM_LOOKUP, FACT, MEMBER_TABLES, Table
 
 
 def merge_case_variants(warehouse: Warehouse) -> DataFrame:
     """Merge members that differ only in case or trailing spaces, and repoint their facts.
 
-    This is how a case-insensitive database would have built the dimensions. An UNKNOWN member survives,
-    else the lowest key. Returns (dim_name, member_key, surviving_key) for all former members.
+    This is how a case-insensitive database would have built the dimensions; load with `ignore_case` from then
+    on to keep them so. An UNKNOWN member survives, else the lowest key. Returns (dim_name, member_key,
+    surviving_key) for all former members.
     """
-    stored = read_member_tables(warehouse)
-    spellings = ", ".join(f"lower(rtrim({value}))" for value in folded(VALUES))
-    members = all_members(stored).selectExpr(
-        "dim_name",
-        "member_key",
-        "unknown_flag",
-        f"struct(dim_name, {spellings}, is_current, effective_start, effective_end) AS variant_of",
-    )
-    best = {"survivor": ("min", "struct(unknown_flag <> 1, member_key)")}
-    survivors = materialize(
-        with_group_totals(members, "variant_of", best, spread_by=["member_key"]).selectExpr(
-            "dim_name", "member_key", "survivor.member_key AS surviving_key"
-        )
-    )
-    merged = survivors.where("member_key <> surviving_key")
+    validity = ("is_current", "effective_start", "effective_end")
+    variant_of = F.struct("dim_name", natural_key(VALUES, ignore_case=True), *validity)
+    members = all_members(warehouse).withColumn("variant_of", variant_of)
+    preference = F.struct(F.col("unknown_flag") != 1, "member_key")
+    best = members.groupBy("variant_of").agg(F.min_by("member_key", preference).alias("surviving_key"))
+    resolved = lookup(members, best, ["variant_of"], spread_by=["member_key"])
+    survivors = materialize(resolved.select("dim_name", "member_key", "surviving_key"))
+    merged = survivors.where(F.col("member_key") != F.col("surviving_key"))
+
+    def moves(dimension: Dimension) -> DataFrame:
+        return merged.where(F.col("dim_name") == dimension.name).select("member_key", "surviving_key")
 
     def stage_survivors(table: Table) -> Change:
         if table == DIM_LOOKUP:
-            return warehouse.stage_replace(table, stored[table].join(merged, ["dim_name", "member_key"], "left_anti"))
-        dimension = next(dimension for dimension in DIMENSIONS if dimension.table == table)
-        gone = merged.where(f"dim_name = '{dimension.name}'").selectExpr(f"member_key AS {dimension.key_column}")
-        return warehouse.stage_replace(table, stored[table].join(gone, dimension.key_column, "left_anti"))
+            gone = merged.select("dim_name", "member_key")
+        else:
+            (dimension,) = (dimension for dimension in DIMENSIONS if dimension.table == table)
+            gone = moves(dimension).select(F.col("member_key").alias(dimension.key_column))
+        return warehouse.stage_replace(table, warehouse.read(table).join(gone, gone.columns, "left_anti"))
 
     def stage_facts() -> Change:
-        moves = [
-            (
-                merged.where(f"dim_name = '{role.dimension.name}'").selectExpr(
-                    f"member_key AS {role.key}", f"surviving_key AS new_{role.key}"
-                ),
-                [role.key],
-            )
-            for role in ROLES
-        ]
-        return warehouse.stage_replace(FACT, _repointed(lookup_all(warehouse.read(FACT), moves, ["encounter_key"])))
-
-    tables = (partial(stage_survivors, table) for table in MEMBER_TABLES)
-    warehouse.commit(*side_by_side(warehouse.spark, stage_facts, *tables))
+        tables = [(moves(role.dimension).toDF(role.key, role.name), [role.key]) for role in ROLES]
+        return warehouse.stage_replace(FACT, _repointed(lookup_all(warehouse.read(FACT), tables, ["encounter_key"])))
+
+    dimensions = (partial(stage_survivors, table) for table in MEMBER_TABLES)
+    warehouse.commit(*side_by_side(warehouse.spark, stage_facts, *dimensions))
     return survivors
 
 
@@ -71,54 +63,44 @@ def repair_fact_keys(warehouse: Warehouse) -> DataFrame:
     """
     facts = warehouse.read(FACT)
     broken = materialize(_broken_keys(warehouse, facts))
-    offered = {
-        dimension: broken.where(f"dim_name = '{dimension.name}'").select(*dimension.values).distinct()
-        for dimension in DIMENSIONS
-    }
-    members, _ = stage_members(warehouse, offered)
-
-    stored = read_member_tables(warehouse, after=members)
-    targets = union_all(
-        member_keys(dimension, stored).selectExpr(
-            f"'{dimension.name}' AS dim_name",
-            *(f"{value} AS {name}" for value, name in zip(folded(dimension.values), VALUES)),
-            "member_key AS new_key",
-        )
-        for dimension in DIMENSIONS
-    )
+    staged = stage_members(warehouse, broken.select("dim_name", *VALUES).distinct())
+
+    targets = member_keys(all_members(warehouse, after=staged.changes), VALUES)
+    sought = broken.withColumn("natural_key", natural_key(VALUES))
     repairs = materialize(
-        lookup(broken, targets, ["dim_name", *VALUES], spread_by=["encounter_key"]).selectExpr(
-            "encounter_key", "role_name", "old_key", "new_key", *(f"nullif({value}, '') AS {value}" for value in VALUES)
+        lookup(sought, targets, ["dim_name", "natural_key"], spread_by=["encounter_key"]).select(
+            "encounter_key",
+            "role_name",
+            "old_key",
+            F.col("member_key").alias("new_key"),
+            *(empty_to_null(value).alias(value) for value in VALUES),
         )
     )
-    new_keys = (f"max(IF(role_name = '{role.name}', new_key, NULL)) AS new_{role.key}" for role in ROLES)
-    repaired = _repointed(facts.join(aggregate(repairs, ["encounter_key"], *new_keys), "encounter_key"))
-    warehouse.commit(*members, warehouse.stage_upsert(FACT, repaired, ["encounter_key"], replacing=repairs))
+    new_keys = repairs.groupBy("encounter_key").agg(
+        *(F.max(F.when(F.col("role_name") == role.name, F.col("new_key"))).alias(role.name) for role in ROLES)
+    )
+    repaired = _repointed(facts.join(new_keys, "encounter_key"))
+    warehouse.commit(*staged.changes, warehouse.stage_upsert(FACT, repaired, ["encounter_key"], replacing=repairs))
     return repairs
 
 
 def _broken_keys(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    clean = warehouse.read(CLEAN).select("record_hash", "silver_id", *feed.ATTRIBUTES)
-    sourced = lookup(facts, keep_first(clean, ["record_hash"], "silver_id"), ["record_hash"], ["encounter_key"])
+    """One row per fact and role whose key can be repaired, with the values that it should point to."""
 
-    def says_something(attributes: tuple[str, ...]) -> str:
-        values = folded(attributes, len(attributes))
-        return " AND ".join(f"({' OR '.join(f'{value} <> {nothing!r}' for value in values)})" for nothing in ("", UNKNOWN))
+    def is_repairable(role: Role) -> Column:
+        values = role.values[: len(role.attributes)]
+        is_stated = any_of(value != "" for value in values) & any_of(value != UNKNOWN for value in values)
+        return is_stated & (F.isnull(role.member) | (F.col(role.member)["unknown_flag"] == 1))
 
-    roles = (
-        (f"'{role.name}'", f"'{role.dimension.name}'", role.key, says_something(role.attributes), *folded(role.attributes))
-        for role in ROLES
-    )
-    references = (
-        sourced.where("silver_id IS NOT NULL")
-        .selectExpr("encounter_key", stack(roles, ["role_name", "dim_name", "old_key", "is_repairable", *VALUES]))
-        .where("is_repairable")
-    )
-    sound = all_members(read_member_tables(warehouse)).where("unknown_flag <> 1")
-    marked = sound.selectExpr("dim_name", "member_key AS old_key", "true AS is_sound")
-    return lookup(references, marked, ["dim_name", "old_key"], ["encounter_key"]).where("is_sound IS NULL")
+    clean = warehouse.read(CLEAN).select("record_hash", "silver_id", *feed.ATTRIBUTES)
+    sources = keep_first(clean, ["record_hash"], "silver_id")
+    sourced = lookup(with_members(warehouse, facts), sources, ["record_hash"], ["encounter_key"], how="inner")
+
+    names = ["role_name", "dim_name", "old_key", "is_repairable", *VALUES]
+    roles = ((role.name, role.dimension.name, F.col(role.key), is_repairable(role), *role.values) for role in ROLES)
+    return sourced.select("encounter_key", unfold(names, roles)).where("is_repairable")
 
 
 def _repointed(facts: DataFrame) -> DataFrame:
-    keys = {role.key for role in ROLES}
-    return facts.selectExpr(*(f"coalesce(new_{name}, {name}) AS {name}" if name in keys else name for name in FACT.columns))
+    """`facts` with each key replaced by the one in the column named after its role, where that has one."""
+    return facts.withColumns({role.key: F.coalesce(role.name, role.key) for role in ROLES})

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import utc_now
-from sirenhouse.operators.grouping import aggregate, union_all
+from sirenhouse.operators.frames import count_by, one_row, union_all
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import STEP_LOG
 
@@ -33,52 +32,63 @@ TRANSIENT_CAUSES = (
 log = logging.getLogger(__name__)
 
 
-@dataclass
 class Tally:
     """The rows that an attempt has read, stored and rejected so far."""
 
-    counts: Counter = field(default_factory=Counter)
-    _rows: list[tuple[str, DataFrame]] = field(default_factory=list)
+    def __init__(self) -> None:
+        self.counts: Counter[str] = Counter()
+        self._rows: dict[str, list[DataFrame]] = defaultdict(list)
 
     def add(self, measure: str, rows: DataFrame, count: int) -> None:
         self.counts[measure] += count
         if count:
-            self._rows.append((measure, rows))
+            self._rows[measure].append(rows)
 
-    def by_run(self, runs: DataFrame) -> DataFrame:
-        """`runs` with the counts of the rows that carry their run_id."""
+    def with_totals(self, entries: DataFrame) -> DataFrame:
+        """`entries` with the counts of all rows."""
+        return entries.withColumns({measure: F.lit(self.counts[measure]) for measure in MEASURES})
+
+    def with_run_counts(self, entries: DataFrame) -> DataFrame:
+        """`entries` with the counts of the rows that carry their run_id."""
         if not self._rows:
-            return runs.selectExpr("*", *(f"0 AS {measure}" for measure in MEASURES))
-        rows = union_all(rows.selectExpr("run_id", f"'{measure}' AS measure") for measure, rows in self._rows)
-        counts = aggregate(rows, ["run_id"], *(f"count_if(measure = '{name}') AS {name}" for name in MEASURES))
-        return runs.join(counts, "run_id", "left").fillna(0, list(MEASURES))
+            return self.with_totals(entries)
+        counts = count_by("run_id", **{measure: union_all(parts) for measure, parts in self._rows.items()})
+        untouched = {measure: F.lit(0) for measure in MEASURES if measure not in self._rows}
+        return entries.join(counts, "run_id", "left").fillna(0, list(self._rows)).withColumns(untouched)
 
 
 @contextmanager
 def logged_step(warehouse: Warehouse, step_name: str, runs: str | DataFrame) -> Iterator[Tally]:
     """Log an attempt as STARTED, then as SUCCESS or FAILED with its counts. Errors are passed on.
 
-    `runs` is one run id, or the runs (run_id, run_no) of a load of several files. Those get an entry
-    each with their own counts, so that the log can be reconciled with the tables run by run.
+    `runs` is one run id, or the runs (run_id, run_no) of a load of several files. Those get an entry each with
+    their own counts, so that the log can be reconciled with the tables run by run.
     """
-    single = isinstance(runs, str)
-    numbered = warehouse.spark.sql("SELECT :id AS run_id, 1 AS run_no", {"id": runs.lower()}) if single else runs
-    entries = numbered.selectExpr(
-        f"{warehouse.last_id(STEP_LOG)}L + run_no AS step_log_id",
-        "run_id",
-        f"'{step_name}' AS step_name",
-        f"{utc_now()} AS started_utc",
-    )
-    unknown = (f"NULL AS {column}" for column in ("ended_utc", *MEASURES, "error_message"))
-    warehouse.commit(warehouse.stage_append(STEP_LOG, entries.selectExpr("*", "'STARTED' AS step_status", *unknown)))
     tally = Tally()
+    with_counts = tally.with_run_counts
+    if isinstance(runs, str):
+        runs, with_counts = one_row(warehouse.spark, run_id=runs, run_no=1), tally.with_totals
+
+    entries = runs.withColumns(
+        {
+            "step_log_id": F.col("run_no").cast("long") + warehouse.last_id(STEP_LOG),
+            "step_name": F.lit(step_name),
+            "step_status": F.lit("STARTED"),
+            "started_utc": utc_now(),
+        }
+    )
+    not_yet_known = dict.fromkeys(("ended_utc", *MEASURES, "error_message"), F.lit(None))
+    started = warehouse.stage_append(STEP_LOG, entries.withColumns(not_yet_known))
+    warehouse.commit(started)
 
     def close(status: str, message: str | None) -> None:
-        totals = (f"{tally.counts[measure]} AS {measure}" for measure in MEASURES)
-        counted = entries.selectExpr("*", *totals) if single else tally.by_run(entries)
-        ended = counted.selectExpr("*", f"'{status}' AS step_status", f"greatest(started_utc, {utc_now()}) AS ended_utc")
-        closed = ended.withColumn("error_message", F.lit(message))
-        warehouse.commit(warehouse.stage_upsert(STEP_LOG, closed, ["step_log_id"], replacing=entries))
+        outcome = {
+            "step_status": F.lit(status),
+            "ended_utc": F.greatest("started_utc", utc_now()),
+            "error_message": F.lit(message),
+        }
+        warehouse.commit(warehouse.stage_replace(STEP_LOG, with_counts(entries).withColumns(outcome), [started.path]))
+        log.info("%s %s: %s", step_name, status, dict(tally.counts))
 
     try:
         yield tally
@@ -106,21 +116,15 @@ def is_transient(error: Exception) -> bool:
     return isinstance(error, ConnectionError | TimeoutError) or any(cause in str(error) for cause in TRANSIENT_CAUSES)
 
 
-@dataclass(frozen=True)
-class Retry:
-    """How often to attempt a step. The wait doubles after each transient failure."""
-
-    attempts: int = 3
-    first_wait_secs: float = 5.0
-
-    def run(self, attempt: Callable[[], None]) -> None:
-        for failures in range(self.attempts - 1):
-            try:
-                return attempt()
-            except Exception as error:
-                if not is_transient(error):
-                    raise
-                wait = self.first_wait_secs * 2**failures
-                log.warning("trying again in %.1f s after %s", wait, describe(error))
-                time.sleep(wait)
-        return attempt()
+def retry(attempt: Callable[[], None], attempts: int, first_wait_secs: float) -> None:
+    """Call `attempt` again after a transient error, waiting twice as long each time."""
+    for failures in range(attempts):
+        try:
+            attempt()
+            return
+        except Exception as error:
+            if failures == attempts - 1 or not is_transient(error):
+                raise
+            wait = first_wait_secs * 2**failures
+            log.warning("trying again in %.1f s after %s", wait, describe(error))
+            time.sleep(wait)

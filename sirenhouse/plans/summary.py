@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from sirenhouse.functions.text import count_yes
 from sirenhouse.functions.times import utc_now
-from sirenhouse.operators.grouping import aggregate
 from sirenhouse.operators.joins import lookup
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.star import UNKNOWN
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY
@@ -17,33 +18,45 @@ from sirenhouse.tables import CLEAN, DAILY_SUMMARY
 DAY = ("incident_date", "incident_county")
 
 
-def day_totals(clean: DataFrame, *within: str, also: tuple[str, ...] = ()) -> DataFrame:
+def day_totals(clean: DataFrame, within: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """Incident counts per date and county, in batch or on a stream. `also` adds further aggregates.
 
     A late incident counts on its own date. One without a time has no date and is left out.
     """
-    dated = clean.where("incident_dttm IS NOT NULL").selectExpr(
-        "* EXCEPT (incident_county)",
-        "CAST(incident_dttm AS DATE) AS incident_date",
-        f"coalesce(incident_county, '{UNKNOWN}') AS incident_county",
+    day = {"incident_date": F.to_date("incident_dttm"), "incident_county": F.ifnull("incident_county", F.lit(UNKNOWN))}
+    dated = clean.where(F.isnotnull("incident_dttm")).withColumns(day)
+    return dated.groupBy(*within, *DAY).agg(
+        F.count("*").alias("total_incidents"),
+        count_yes("injury_flg").alias("injury_yes"),
+        count_yes("naloxone_given_flg").alias("naloxone_yes"),
+        *also,
     )
-    measures = (
-        "count(*) AS total_incidents",
-        "count_if(injury_flg = 'Y') AS injury_yes",
-        "count_if(naloxone_given_flg = 'Y') AS naloxone_yes",
-    )
-    return aggregate(dated, [*within, *DAY], *measures, *also)
 
 
-def stage_summary(warehouse: Warehouse, runs: DataFrame | None = None, after: Sequence[Change] = ()) -> Change:
-    """Summarise `runs` (run_id) again from all their clean rows and leave the others; or all runs."""
-    clean = warehouse.read(CLEAN, after)
-    if runs is None:
-        return warehouse.stage_replace(DAILY_SUMMARY, _summary_rows(clean))
+def stage_whole_summary(warehouse: Warehouse, clean: DataFrame) -> Change:
+    """Summarise `clean` in place of all that the summary holds."""
+    return warehouse.stage_replace(DAILY_SUMMARY, _summary_rows(clean))
+
+
+def stage_run_summaries(warehouse: Warehouse, runs: DataFrame, after: Sequence[Change] = ()) -> Change:
+    """Summarise `runs` (run_id) again from all their clean rows, and leave the other runs alone."""
     wanted = materialize(runs.select("run_id").distinct())
-    marked = lookup(clean, wanted.selectExpr("run_id", "true AS is_wanted"), ["run_id"], spread_by=["silver_id"])
-    return warehouse.stage_upsert(DAILY_SUMMARY, _summary_rows(marked.where("is_wanted")), ["run_id"], wanted)
+    clean = lookup(warehouse.read(CLEAN, after), wanted, ["run_id"], spread_by=["silver_id"], how="left_semi")
+    return warehouse.stage_upsert(DAILY_SUMMARY, _summary_rows(clean), ["run_id"], replacing=wanted)
+
+
+def stage_added_summaries(warehouse: Warehouse, added: DataFrame) -> Change:
+    """Bring the summary up to date with `added`, all the clean rows that it has not yet taken in.
+
+    Usually they belong to new runs, and older clean rows are not read at all. Only if a run is in the summary
+    already, as after a backfill, are their runs counted again from the whole table.
+    """
+    summarised = warehouse.read(DAILY_SUMMARY).select("run_id").distinct()
+    if warehouse.pieces(DAILY_SUMMARY) and not added.select("run_id").distinct().join(summarised, "run_id").isEmpty():
+        return stage_run_summaries(warehouse, added)
+    return warehouse.stage_append(DAILY_SUMMARY, _summary_rows(added))
 
 
 def _summary_rows(clean: DataFrame) -> DataFrame:
-    return day_totals(clean, "run_id").selectExpr("*", f"{utc_now()} AS load_utc")
+    # Rebalancing puts a run in few files, so replacing it later touches few, and splits a run that is too large.
+    return day_totals(clean, ["run_id"]).withColumn("load_utc", utc_now()).hint("rebalance", "run_id")

@@ -1,17 +1,23 @@
-"""Repeated, respelled and corrected records. Any one record may have been sent any number of times."""
+"""Repeated, respelled and corrected records. Any one record may have been sent any number of times.
+
+Most records are sent once. So only the groups with several rows are joined back to the rows, which usually
+takes a broadcast, and the others get their figures from the row itself.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import FINGERPRINT
+from sirenhouse.functions.records import fingerprint
 from sirenhouse.operators.components import connected_components
 from sirenhouse.operators.dedupe import keep_first
-from sirenhouse.operators.grouping import aggregate, union_all, with_group_totals
+from sirenhouse.operators.frames import any_of, union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import integer_block
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, RAW
 
@@ -23,141 +29,142 @@ SCENE_VALUES = ("unit_arrived_on_scene_dttm", "unit_arrived_to_patient_dttm", "u
 def record_fingerprint(spark: SparkSession, location: str) -> DataFrame:
     """Every raw row's fingerprint, with the first row that has it and the number of its copies."""
     raw = Warehouse.open(spark, location).read(RAW)
-    hashed = materialize(raw.selectExpr("bronze_id", f"{FINGERPRINT} AS record_hash"))
-    totals = {"first_bronze_id": ("min", "bronze_id"), "copies": ("sum", "1")}
-    return with_group_totals(hashed, "record_hash", totals, ["bronze_id"]).select("bronze_id", "record_hash", *totals)
+    hashed = materialize(raw.select("bronze_id", fingerprint().alias("record_hash")))
+    records = hashed.groupBy("record_hash").agg(F.min("bronze_id").alias("first_id"), F.count("*").alias("copies"))
+    repeated = materialize(records.where(F.col("copies") > 1))
+    return lookup(hashed, repeated, ["record_hash"], spread_by=["bronze_id"]).select(
+        "bronze_id",
+        "record_hash",
+        F.coalesce("first_id", "bronze_id").alias("first_bronze_id"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+    )
 
 
 def run_overlap(spark: SparkSession, location: str) -> DataFrame:
     """How much content each run repeats from each earlier run, which exposes files that were sent again."""
-    raw = Warehouse.open(spark, location).read(RAW)
+    raw = Warehouse.open(spark, location).read(RAW).withColumn("record_hash", fingerprint())
     deliveries = materialize(
-        aggregate(raw, [f"{FINGERPRINT} AS record_hash", "run_id"], "count(*) AS rows", "min(bronze_id) AS first_id")
+        raw.groupBy("record_hash", "run_id").agg(F.count("*").alias("rows"), F.min("bronze_id").alias("first_id"))
     )
-    traced = with_group_totals(deliveries, "record_hash", {"origin": ("min", "struct(first_id, run_id)")}, ["run_id"])
-    pairs = aggregate(
-        traced, ["run_id", "origin.run_id AS origin_run_id"], "sum(rows) AS shared_rows", "count(*) AS shared_records"
+    records = deliveries.groupBy("record_hash").agg(
+        F.min_by("run_id", "first_id").alias("origin"), F.count("*").alias("runs")
     )
-    totals = {"run_rows": ("sum", "shared_rows"), "nothing_new": ("min", "run_id <> origin_run_id")}
-    return (
-        with_group_totals(materialize(pairs), "run_id", totals, ["origin_run_id"])
-        .where("run_id <> origin_run_id")
-        .selectExpr(
-            "run_id",
-            "origin_run_id",
-            "shared_rows",
-            "shared_records",
-            "run_rows",
-            "shared_rows / run_rows AS shared_share",
-            "nothing_new",
+    traced = lookup(deliveries, materialize(records.where(F.col("runs") > 1)), ["record_hash"], spread_by=["run_id"])
+    pairs = materialize(
+        traced.groupBy("run_id", F.coalesce("origin", "run_id").alias("origin_run_id")).agg(
+            F.sum("rows").alias("shared_rows"), F.count("*").alias("shared_records")
         )
     )
 
+    is_repeat = F.col("run_id") != F.col("origin_run_id")
+    runs = pairs.groupBy("run_id").agg(F.sum("shared_rows").alias("run_rows"), F.every(is_repeat).alias("nothing_new"))
+    return lookup(pairs.where(is_repeat), runs, ["run_id"], spread_by=["origin_run_id"]).select(
+        *pairs.columns, "run_rows", (F.col("shared_rows") / F.col("run_rows")).alias("shared_share"), "nothing_new"
+    )
+
 
 def respelled_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Clean rows with equal typed values but different fingerprints, as when Y is sent again as YES."""
     clean = Warehouse.open(spark, location).read(CLEAN)
     # Rows are grouped by a digest of their values, so that the shuffle carries no long text.
-    values = ", ".join(f"upper(CAST({column} AS STRING))" for column in feed.TYPED_COLUMNS)
-    rows = materialize(clean.selectExpr("silver_id", "record_hash", f"unhex(sha2(to_json(array({values})), 256)) AS digest"))
-    groups = aggregate(
-        rows,
-        ["digest"],
-        "min(silver_id) AS first_silver_id",
-        "count(*) AS group_rows",
-        "count(DISTINCT record_hash) AS group_hashes",
+    values = F.to_json(F.array(*(F.upper(F.col(column).cast("string")) for column in feed.TYPED_COLUMNS)))
+    rows = materialize(clean.select("silver_id", "record_hash", F.unhex(F.sha2(values, 256)).alias("digest")))
+    groups = rows.groupBy("digest").agg(
+        F.min("silver_id").alias("first_silver_id"),
+        F.count("*").alias("group_rows"),
+        F.count_distinct("record_hash").alias("group_hashes"),
     )
+    respelled = materialize(groups.where(F.col("group_hashes") > 1))
     return (
-        lookup(rows.drop("record_hash"), groups.where("group_hashes > 1"), ["digest"], spread_by=["silver_id"])
-        .where("group_hashes IS NOT NULL")
-        .selectExpr("silver_id", "first_silver_id", "group_rows", "group_hashes", "silver_id <> first_silver_id AS is_surplus")
+        lookup(rows, respelled, ["digest"], spread_by=["silver_id"], how="inner")
+        .select("silver_id", "first_silver_id", "group_rows", "group_hashes")
+        .withColumn("is_surplus", F.col("silver_id") != F.col("first_silver_id"))
     )
 
 
 def encounter_revision_history(spark: SparkSession, location: str) -> DataFrame:
     """The deliveries of each encounter as numbered versions, with their validity and what changed.
 
-    A corrected row gets a new fingerprint and the old one stays, so reports need this to count an
-    encounter once. Versions share the county, incident time and notification time.
+    A corrected row gets a new fingerprint and the old one stays, so reports need this to count an encounter
+    once. Versions share the county, incident time and notification time; a row that lacks one stands alone.
     """
     clean = Warehouse.open(spark, location).read(CLEAN)
-    incomplete = " OR ".join(f"{column} IS NULL" for column in CALL_VALUES)
-    records = keep_first(clean, ["record_hash"], "silver_id").selectExpr(
-        "silver_id", "load_utc", f"struct({', '.join(CALL_VALUES)}, IF({incomplete}, silver_id, NULL)) AS encounter"
+    alone = F.when(any_of(map(F.isnull, CALL_VALUES)), F.col("silver_id"))
+    records = keep_first(clean, ["record_hash"], "silver_id").withColumn("encounter", F.struct(*CALL_VALUES, alone))
+    versions = materialize(_number_versions(materialize(records.select("encounter", "silver_id", "load_utc"))))
+
+    # Only corrections need values, their own and their predecessor's. Each row is wanted at most twice.
+    corrections = versions.where(F.isnotnull("previous_id"))
+    wanted = corrections.select(F.col("silver_id").alias("version"), F.explode(F.array("silver_id", "previous_id")))
+    values = F.struct(*feed.TYPED_COLUMNS)
+    compared = (
+        clean.join(wanted.toDF("version", "silver_id").hint("merge"), "silver_id")
+        .groupBy(F.col("version").alias("silver_id"))
+        .agg(F.min_by(values, "silver_id").alias("before"), F.max_by(values, "silver_id").alias("after"))
     )
-    versions = materialize(_number_versions(records))
-
-    # Only corrections fetch their own and their predecessor's values; both joins are one to one.
-    values = clean.selectExpr("silver_id", f"struct({', '.join(feed.TYPED_COLUMNS)}) AS now")
-    differences = " + ".join(f"IF(now.{column} <=> before.{column}, 0, 1)" for column in feed.TYPED_COLUMNS)
-    corrections = (
-        versions.where("previous_id IS NOT NULL")
-        .join(values, "silver_id")
-        .join(values.toDF("previous_id", "before"), "previous_id")
-        .selectExpr("* EXCEPT (now, before)", f"{differences} AS changed_fields")
-    )
-    return union_all([versions.where("previous_id IS NULL"), corrections]).selectExpr(
-        "silver_id", "encounter_id", "version_no", "valid_from", "valid_to", "valid_to IS NULL AS is_latest", "changed_fields"
+    changes = sum((~F.equal_null(f"before.{name}", f"after.{name}")).cast("int") for name in feed.TYPED_COLUMNS)
+    return versions.join(compared.select("silver_id", changes.alias("changed_fields")), "silver_id", "left").select(
+        "silver_id",
+        "encounter_id",
+        "version_no",
+        "valid_from",
+        "valid_to",
+        F.isnull("valid_to").alias("is_latest"),
+        "changed_fields",
     )
 
 
 def _number_versions(records: DataFrame) -> DataFrame:
     """Window functions over an encounter, in two levels: within blocks of ids, then across the blocks."""
-    blocked = records.selectExpr("*", f"struct(encounter, {integer_block('silver_id')} AS number) AS block")
-    within = "OVER (PARTITION BY block ORDER BY silver_id)"
-    local = blocked.selectExpr(
-        "block",
-        "silver_id",
-        "load_utc",
-        f"row_number() {within} AS position",
-        f"lag(silver_id) {within} AS previous_id",
-        f"lead(load_utc) {within} AS next_utc",
+    blocked = records.withColumn("block", F.struct("encounter", integer_block("silver_id").alias("number")))
+    within = Window.partitionBy("block").orderBy("silver_id")
+    local = blocked.withColumns(
+        {
+            "position": F.row_number().over(within),
+            "previous_id": F.lag("silver_id").over(within),
+            "next_utc": F.lead("load_utc").over(within),
+        }
     )
-    across = "OVER (PARTITION BY block.encounter ORDER BY block.number)"
-    blocks = aggregate(
-        blocked,
-        ["block"],
-        "count(*) AS versions",
-        "min(silver_id) AS first_id",
-        "max(silver_id) AS last_id",
-        "min_by(load_utc, silver_id) AS first_utc",
-    ).selectExpr(
-        "block",
-        f"min(first_id) {across} AS encounter_id",
-        f"sum(versions) {across} - versions AS versions_before",
-        f"lag(last_id) {across} AS id_before_block",
-        f"lead(first_utc) {across} AS utc_after_block",
+    across = Window.partitionBy("block.encounter").orderBy("block.number")
+    blocks = blocked.groupBy("block").agg(
+        F.min(F.min("silver_id")).over(across).alias("encounter_id"),
+        (F.sum(F.count("*")).over(across) - F.count("*")).alias("versions_before"),
+        F.lag(F.max("silver_id")).over(across).alias("id_before_block"),
+        F.lead(F.min_by("load_utc", "silver_id")).over(across).alias("utc_after_block"),
     )
-    return local.join(blocks, "block").selectExpr(
+    return local.join(blocks.hint("merge"), "block").select(
         "silver_id",
         "encounter_id",
-        "CAST(versions_before + position AS INT) AS version_no",
-        "load_utc AS valid_from",
-        "coalesce(next_utc, utc_after_block) AS valid_to",
-        "coalesce(previous_id, id_before_block) AS previous_id",
+        (F.col("versions_before") + F.col("position")).cast("int").alias("version_no"),
+        F.col("load_utc").alias("valid_from"),
+        F.coalesce("next_utc", "utc_after_block").alias("valid_to"),
+        F.coalesce("previous_id", "id_before_block").alias("previous_id"),
     )
 
 
 def encounter_version_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Chains of corrected rows as encounters, even where the county or incident time itself was corrected.
 
-    Rows are linked by equal call values, equal scene times or an equal fingerprint. Each row is linked to
-    the first row with the same values instead of to all of them, which connects the same rows.
+    Rows are linked by equal call values, equal scene times or an equal fingerprint. Each row is linked to the
+    first row with the same values instead of to all of them, which connects the same rows.
     """
     clean = Warehouse.open(spark, location).read(CLEAN)
 
-    def links(columns: tuple[str, ...]) -> DataFrame:
-        rows = clean.select("silver_id", *columns).dropna()
-        firsts = aggregate(rows, columns, "min(silver_id) AS other", "count(*) AS rows").where("rows > 1")
-        linked = lookup(rows, firsts, columns, spread_by=["silver_id"])
-        return linked.where("silver_id <> other").selectExpr("silver_id AS node", "other")
+    def links(*columns: str) -> DataFrame:
+        rows = clean.select(F.col("silver_id").alias("node"), *columns).dropna()
+        groups = rows.groupBy(*columns).agg(F.min("node").alias("other"), F.count("*").alias("rows"))
+        linked = lookup(rows, materialize(groups.where(F.col("rows") > 1)), columns, spread_by=["node"], how="inner")
+        return linked.where(F.col("node") != F.col("other")).select("node", "other")
 
-    labels = connected_components(union_all(map(links, (CALL_VALUES, SCENE_VALUES, ("record_hash",)))))
-    totals = {"cluster_id": ("min", "node"), "cluster_rows": ("sum", "1"), "last_id": ("max", "node")}
-    clusters = with_group_totals(labels, "component", totals, ["node"]).withColumnRenamed("node", "silver_id")
-    return clean.select("silver_id").join(clusters, "silver_id", "left").selectExpr(
+    edges = side_by_side(spark, lambda: links(*CALL_VALUES), lambda: links(*SCENE_VALUES), lambda: links("record_hash"))
+    labels = connected_components(union_all(edges)).withColumnRenamed("node", "silver_id")
+    clusters = labels.groupBy("component").agg(
+        F.min("silver_id").alias("first_id"), F.max("silver_id").alias("last_id"), F.count("*").alias("rows")
+    )
+    linked = lookup(labels, clusters, ["component"], spread_by=["silver_id"])
+    return clean.join(linked, "silver_id", "left").select(
         "silver_id",
-        "coalesce(cluster_id, silver_id) AS cluster_id",
-        "coalesce(cluster_rows, 1) AS cluster_rows",
-        "coalesce(last_id, silver_id) = silver_id AS is_latest",
+        F.coalesce("first_id", "silver_id").alias("cluster_id"),
+        F.coalesce("rows", F.lit(1)).alias("cluster_rows"),
+        (F.coalesce("last_id", "silver_id") == F.col("silver_id")).alias("is_latest"),
     )

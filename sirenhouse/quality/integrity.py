@@ -5,15 +5,16 @@ Every rule is listed in the result, also where it holds, so that a missing row c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
 from sirenhouse.functions.text import is_blank
 from sirenhouse.functions.times import key_date, whole_seconds
-from sirenhouse.operators.grouping import aggregate, stack, union_all
+from sirenhouse.operators.frames import any_of, listing, translate, unfold, union_all
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import DIMENSIONS, PROVIDER, ROLES, VALUES, all_members, folded, read_member_tables
-from sirenhouse.tables import CLEAN, DATE_KEYS, FACT, MEMBER_KEYS, RAW, Table
+from sirenhouse.star import DIMENSIONS, ROLES, VALUES, all_members, natural_key
+from sirenhouse.tables import CLEAN, DATE_KEYS, FACT, MEMBER_KEYS, RAW, TEXT, Table
 
 UNIQUE_KEYS = {
     "raw_id": (RAW, ("bronze_id",)),
@@ -28,6 +29,11 @@ REQUIRED_COLUMNS = {
     FACT: ("run_id", "file_name", "source_row_number", "incident_date_key", *MEMBER_KEYS),
 }
 
+# Each problem with the reported minutes, and the two times that those minutes should lie between.
+REPORTED_MINUTES = {
+    "SCENE_MINS": ("provider_to_scene_mins", "unit_notified_by_dispatch_dttm", "unit_arrived_on_scene_dttm"),
+    "DESTINATION_MINS": ("provider_to_destination_mins", "unit_left_scene_dttm", "patient_arrived_destination_dttm"),
+}
 # Reported minutes are rounded by the sender, so they may be this far from the milestone times.
 MINUTES_TOLERANCE_SECS = 120
 
@@ -35,50 +41,45 @@ MINUTES_TOLERANCE_SECS = 120
 def fact_foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
     """Per key column of the fact, the rows whose key has no member, or spells no real date."""
     warehouse = Warehouse.open(spark, location)
-    targets = {**dict.fromkeys(DATE_KEYS.values(), "date"), **{role.key: role.dimension.name for role in ROLES}}
-    columns = ((f"'{key}'", f"'{target}'", f"CAST({key} AS BIGINT)") for key, target in targets.items())
-    references = warehouse.read(FACT).selectExpr("encounter_key", stack(columns, ["key_column", "dim_name", "member_key"]))
-    keys = aggregate(
-        references.where("member_key IS NOT NULL"),
-        ["key_column", "dim_name", "member_key"],
-        "count(*) AS facts",
-        "min(encounter_key) AS first_fact",
-    )
-    members = all_members(read_member_tables(warehouse)).selectExpr("dim_name", "member_key", "true AS has_member")
-    judged = keys.join(members, ["dim_name", "member_key"], "left").selectExpr(
-        "key_column",
-        "facts",
-        "first_fact",
-        f"IF(dim_name = 'date', ({key_date('member_key')}) IS NULL, has_member IS NULL) AS is_orphan",
+    key_columns = [*DATE_KEYS.values(), *MEMBER_KEYS]
+    # Facts are counted by key first, so each key meets its dimension once, however many facts use it.
+    keys = (
+        warehouse.read(FACT)
+        .unpivot("encounter_key", key_columns, "key_column", "member_key")
+        .where(F.isnotnull("member_key"))
+        .groupBy("key_column", "member_key")
+        .agg(F.count("*").alias("facts"), F.min("encounter_key").alias("first_fact"))
+        .withColumn("dim_name", translate("key_column", {role.key: role.dimension.name for role in ROLES}))
     )
-    return aggregate(
-        union_all([judged, _listed(spark, "key_column", targets).selectExpr("*", "0L AS facts")]),
-        ["key_column"],
-        "sum(facts) AS checked_rows",
-        "sum(IF(is_orphan, facts, 0)) AS orphan_rows",
-        "count_if(is_orphan) AS orphan_keys",
-        "min(IF(is_orphan, first_fact, NULL)) AS first_encounter_key",
+    members = all_members(warehouse).select("dim_name", "member_key", F.lit(True).alias("has_member"))
+    is_orphan = F.when(F.isnull("dim_name"), key_date("member_key").isNull()).otherwise(F.isnull("has_member"))
+    judged = keys.join(members, ["dim_name", "member_key"], "left").withColumn("is_orphan", is_orphan)
+
+    all_columns = union_all([judged, listing(spark, "key_column", key_columns)])
+    return all_columns.groupBy("key_column").agg(
+        F.zeroifnull(F.sum("facts")).alias("checked_rows"),
+        F.zeroifnull(F.sum(F.when(F.col("is_orphan"), F.col("facts")))).alias("orphan_rows"),
+        F.count_if("is_orphan").alias("orphan_keys"),
+        F.min(F.when(F.col("is_orphan"), F.col("first_fact"))).alias("first_encounter_key"),
     )
 
 
 def key_uniqueness_check(spark: SparkSession, location: str) -> DataFrame:
     """Per id, record hash and natural key, how many values repeat and how many rows are surplus."""
     warehouse = Warehouse.open(spark, location)
-    stored = {table: warehouse.read(table) for table in (RAW, CLEAN, FACT)}
-    holders = [
-        aggregate(stored[table], key, "count(*) AS rows").selectExpr(f"'{rule}' AS rule_name", "rows")
+    ids = (
+        warehouse.read(table).groupBy(*key).count().select(F.lit(rule).alias("rule_name"), "count")
         for rule, (table, key) in UNIQUE_KEYS.items()
-    ]
-    members = all_members(read_member_tables(warehouse))
-    natural_key = ["dim_name AS rule_name", *folded(VALUES), f"dim_name = '{PROVIDER.name}' AND is_current"]
-    holders.append(aggregate(members, natural_key, "count(*) AS rows").select("rule_name", "rows"))
-    rules = _listed(spark, "rule_name", [*UNIQUE_KEYS, *(dimension.name for dimension in DIMENSIONS)])
-    return aggregate(
-        union_all([*holders, rules.selectExpr("*", "0L AS rows")]),
-        ["rule_name"],
-        "sum(rows) AS checked_rows",
-        "count_if(rows > 1) AS repeated_keys",
-        "sum(greatest(rows - 1, 0)) AS surplus_rows",
+    )
+    members = all_members(warehouse).withColumnRenamed("dim_name", "rule_name")
+    natural_keys = members.groupBy("rule_name", natural_key(VALUES), "is_current").count().select("rule_name", "count")
+    rules = listing(spark, "rule_name", [*UNIQUE_KEYS, *(dimension.name for dimension in DIMENSIONS)])
+
+    values = union_all([*ids, natural_keys, rules])
+    return values.groupBy("rule_name").agg(
+        F.zeroifnull(F.sum("count")).alias("checked_rows"),
+        F.count_if(F.col("count") > 1).alias("repeated_keys"),
+        F.zeroifnull(F.sum(F.col("count") - 1)).alias("surplus_rows"),
     )
 
 
@@ -87,43 +88,44 @@ def required_value_check(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
 
     def check(table: Table) -> DataFrame:
-        broken = {
-            **{
-                column: is_blank(column) if table.columns[column] == "string" else f"{column} IS NULL"
-                for column in REQUIRED_COLUMNS[table]
-            },
-            **{flag: f"{flag} NOT IN ('Y', 'N')" for flag in feed.FLAGS},
-            "record_hash": r"record_hash IS NULL OR record_hash NOT RLIKE r'^[0-9A-F]{64}\z'",
-        }
-        ids = warehouse.read(table).selectExpr(
-            *(f"IF({condition}, {table.id_column}, NULL) AS {column}" for column, condition in broken.items())
+        findings = (
+            (table.name, column, F.count("*"), F.count_if(broken), F.min(F.when(broken, F.col(table.id_column))))
+            for column, broken in _violations(table).items()
         )
-        measures = (f"struct(count({column}) AS violations, min({column}) AS first_id) AS {column}" for column in broken)
-        found = aggregate(ids, [], "count(*) AS checked_rows", *measures).selectExpr(
-            "checked_rows", stack(((f"'{column}'", column) for column in broken), ["column_name", "found"])
-        )
-        return found.selectExpr(f"'{table.name}' AS table_name", "column_name", "checked_rows", "found.*")
+        names = ["table_name", "column_name", "checked_rows", "violations", "first_id"]
+        return warehouse.read(table).agg(unfold(names, findings))
 
     return union_all(map(check, REQUIRED_COLUMNS))
 
 
+def _violations(table: Table) -> dict[str, Column]:
+    required = {
+        column: is_blank(column) if table.columns[column] == TEXT else F.isnull(column)
+        for column in REQUIRED_COLUMNS[table]
+    }
+    flags = {flag: ~F.col(flag).isin("Y", "N") for flag in feed.FLAGS}
+    malformed = F.isnull("record_hash") | ~F.col("record_hash").rlike(r"^[0-9A-F]{64}\z")
+    return required | flags | {"record_hash": malformed}
+
+
 def dim_width_check(spark: SparkSession, location: str) -> DataFrame:
     """Per attribute, the clean values that are too long for the declared dimension column."""
     clean = Warehouse.open(spark, location).read(CLEAN)
     widths = {name: role.dimension.width for role in ROLES for name in role.attributes}
 
-    longest = aggregate(clean, [], *(f"max(length({name})) AS {name}" for name in widths)).selectExpr(
-        stack(((f"'{name}'", width, name) for name, width in widths.items()), ["field_name", "max_length", "longest"])
-    )
-    suspect = clean.where(" OR ".join(f"length({name}) > {width}" for name, width in widths.items()))
-    values = ((f"'{name}'", f"IF(length({name}) > {width}, {name}, NULL)") for name, width in widths.items())
-    too_long = aggregate(
-        suspect.selectExpr("silver_id", "run_id", stack(values, ["field_name", "value"])).where("value IS NOT NULL"),
-        ["field_name"],
-        "count(*) AS rows_over",
-        "count(DISTINCT value) AS values_over",
-        "count(DISTINCT run_id) AS runs_over",
-        "min(silver_id) AS first_silver_id",
+    lengths = ((name, width, F.max(F.length(name))) for name, width in widths.items())
+    longest = clean.agg(unfold(["field_name", "max_length", "longest"], lengths))
+    too_long = (
+        clean.where(any_of(F.octet_length(name) > width for name, width in widths.items()))
+        .unpivot(["silver_id", "run_id"], list(widths), "field_name", "value")
+        .where(F.length("value") > translate("field_name", widths))
+        .groupBy("field_name")
+        .agg(
+            F.count("*").alias("rows_over"),
+            F.count_distinct("value").alias("values_over"),
+            F.count_distinct("run_id").alias("runs_over"),
+            F.min("silver_id").alias("first_silver_id"),
+        )
     )
     return longest.join(too_long, "field_name", "left").fillna(0, ["rows_over", "values_over", "runs_over"])
 
@@ -131,26 +133,15 @@ def dim_width_check(spark: SparkSession, location: str) -> DataFrame:
 def milestone_consistency_check(spark: SparkSession, location: str) -> DataFrame:
     """Clean rows whose milestones run backwards, or contradict the minutes that the crew reported."""
     clean = Warehouse.open(spark, location).read(CLEAN)
-    timed = clean.selectExpr("silver_id", "run_id", *feed.MINUTES, *(f"{whole_seconds(time)} AS {time}" for time in feed.TIMES))
-    _, notified, on_scene, _, left_scene, at_destination = feed.TIMES
+    timed = clean.withColumns({time: whole_seconds(time) for time in feed.TIMES})
 
     # `greatest` skips nulls, so a missing milestone does not hide a step back across it.
-    steps_back = (f"greatest(NULL, {', '.join(feed.TIMES[:i])}) - {time}" for i, time in enumerate(feed.TIMES) if i)
-    gaps = (
-        ("'OUT_OF_ORDER'", f"greatest(0L, {', '.join(steps_back)})", 0),
-        ("'SCENE_MINS'", f"60L * provider_to_scene_mins - ({on_scene} - {notified})", MINUTES_TOLERANCE_SECS),
-        (
-            "'DESTINATION_MINS'",
-            f"60L * provider_to_destination_mins - ({at_destination} - {left_scene})",
-            MINUTES_TOLERANCE_SECS,
-        ),
-    )
+    steps_back = (F.greatest(*feed.TIMES[: index + 1]) - F.col(time) for index, time in enumerate(feed.TIMES) if index)
+    gaps = [("OUT_OF_ORDER", F.greatest(*steps_back), 0)]
+    for problem, (minutes, start, end) in REPORTED_MINUTES.items():
+        gaps.append((problem, F.col(minutes).cast("long") * 60 - (F.col(end) - F.col(start)), MINUTES_TOLERANCE_SECS))
     return (
-        timed.selectExpr("silver_id", "run_id", stack(gaps, ["problem", "gap_secs", "tolerance"]))
-        .where("abs(gap_secs) > tolerance")
+        timed.select("silver_id", "run_id", unfold(["problem", "gap_secs", "tolerance"], gaps))
+        .where(F.abs("gap_secs") > F.col("tolerance"))
         .select("silver_id", "problem", "run_id", "gap_secs")
     )
-
-
-def _listed(spark: SparkSession, column: str, names) -> DataFrame:
-    return spark.sql(f"SELECT explode(array({', '.join(map(repr, names))})) AS {column}")

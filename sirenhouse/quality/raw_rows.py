@@ -2,125 +2,108 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import ERROR_TYPE, IS_INVALID, IS_VALID, typed_values
-from sirenhouse.functions.text import is_blank, read_minutes
-from sirenhouse.functions.times import read_time
+from sirenhouse.functions.records import error_type, is_valid, with_typed_values
+from sirenhouse.functions.text import canonical, is_blank, null_to_empty
 from sirenhouse.operators.edits import nearest_within_one_edit
-from sirenhouse.operators.grouping import aggregate, stack, union_all
+from sirenhouse.operators.frames import listing, unfold, union_all
 from sirenhouse.operators.ordering import top_rows
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import RAW
 
 
 def raw_typed_view(spark: SparkSession, location: str) -> DataFrame:
     """Every raw row with its typed values and its error type. A flag that is no flag word shows as X."""
-    raw = Warehouse.open(spark, location).read(RAW)
-    return raw.selectExpr("bronze_id", *typed_values(bad_flag="'X'"), f"{ERROR_TYPE} AS error_type")
+    judged = Warehouse.open(spark, location).read(RAW).withColumn("error_type", error_type())
+    return with_typed_values(judged, bad_flag="X").select("bronze_id", *feed.TYPED_COLUMNS, "error_type")
 
 
 def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Missing, padded, distinct and dominant values of each raw field, to decide on rules and widths."""
     raw = Warehouse.open(spark, location).read(RAW)
-    cells = raw.selectExpr(stack(enumerate(feed.RAW_FIELDS), ["field_no", "text"]))
-    values = aggregate(
-        cells,
-        ["field_no", "trim(text) AS value"],
-        "count(*) AS rows",
-        "count_if(startswith(text, ' ') OR endswith(text, ' ')) AS padded",
-        "max(length(text)) AS longest",
+    # Fields go by their number, which keeps the shuffle of all distinct values narrow.
+    cells = raw.select(unfold(["field_no", "text"], enumerate(map(F.col, feed.RAW_FIELDS))))
+    values = cells.groupBy("field_no", F.trim("text").alias("value")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(F.col("text") != F.trim("text")).alias("padded"),
+        F.max(F.length("text")).alias("longest"),
     )
-    # Each field gets a value of no rows, so that it is listed even if the table is empty.
-    no_values = spark.sql(f"SELECT explode(sequence(0, {len(feed.RAW_FIELDS) - 1})) AS field_no, 0L AS rows")
-    profile = aggregate(
-        union_all([values, no_values]),
-        ["field_no"],
-        "sum(IF(value IS NULL, rows, 0)) AS null_rows",
-        "sum(IF(value = '', rows, 0)) AS blank_rows",
-        "sum(IF(value <> '', rows, 0)) AS filled_rows",
-        "sum(IF(value <> '', padded, 0)) AS padded_rows",
-        "count_if(value <> '') AS distinct_values",
-        "max(longest) AS longest",
-        "min_by(value, (-rows, value)) FILTER (WHERE value <> '') AS top_value",
-        "max(IF(value <> '', rows, 0)) AS top_rows",
+
+    def total(column: str, condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col(column))))
+
+    is_filled = F.col("value") != ""
+    all_fields = union_all([values, listing(spark, "field_no", range(len(feed.RAW_FIELDS)))])
+    profile = all_fields.groupBy("field_no").agg(
+        total("rows", F.isnull("value")).alias("null_rows"),
+        total("rows", ~is_filled).alias("blank_rows"),
+        total("rows", is_filled).alias("filled_rows"),
+        total("padded", is_filled).alias("padded_rows"),
+        F.count_if(is_filled).alias("distinct_values"),
+        F.max("longest").alias("longest"),
+        F.min_by("value", F.when(is_filled, F.struct(-F.col("rows"), "value"))).alias("top_value"),
+        F.max(F.when(is_filled, F.col("rows")).otherwise(0)).alias("top_rows"),
     )
-    names = ", ".join(f"'{field}'" for field in feed.RAW_FIELDS)
-    return profile.selectExpr(f"array({names})[field_no] AS field_name", "* EXCEPT (field_no)")
+    return profile.select(F.get(F.lit(list(feed.RAW_FIELDS)), "field_no").alias("field_name"), *profile.columns[1:])
 
 
 def conversion_loss_report(spark: SparkSession, location: str) -> DataFrame:
     """Per run, how many milestone times and minutes of valid rows turn null without rejecting the row."""
-    readers = {
-        **{field: read_time for field in feed.TIME_FIELDS if field != "incident_dt"},
-        **dict.fromkeys(feed.MINUTES, read_minutes),
-    }
-    valid = Warehouse.open(spark, location).read(RAW).where(IS_VALID)
-    judged = valid.selectExpr(
-        "run_id",
-        "bronze_id",
-        # Null for a blank, which is no loss.
-        *(f"IF({is_blank(field)}, NULL, ({read(field)}) IS NULL) AS {field}" for field, read in readers.items()),
-    )
-    measures = (
-        f"struct(count({field}) AS filled_rows, count_if({field}) AS lost_rows,"
-        f" min(IF({field}, bronze_id, NULL)) AS first_bronze_id) AS {field}"
-        for field in readers
-    )
-    per_field = aggregate(judged, ["run_id"], *measures).selectExpr(
-        "run_id", stack(((f"'{field}'", field) for field in readers), ["field_name", "loss"])
-    )
-    return per_field.selectExpr(
-        "run_id",
-        "field_name",
-        "loss.filled_rows",
-        "loss.lost_rows",
-        "try_divide(loss.lost_rows, loss.filled_rows) AS lost_share",
-        "loss.first_bronze_id",
-    )
+    milestones = {field: typed for field, typed in feed.TIME_FIELDS.items() if field != "incident_dt"}
+    fields = milestones | {field: field for field in feed.MINUTES}
+
+    def losses(field: str) -> tuple:
+        is_lost = F.col(f"has_{field}") & F.isnull(fields[field])
+        return field, F.count_if(f"has_{field}"), F.count_if(is_lost), F.min(F.when(is_lost, F.col("bronze_id")))
+
+    valid = Warehouse.open(spark, location).read(RAW).where(is_valid())
+    typed = with_typed_values(valid.withColumns({f"has_{field}": ~is_blank(field) for field in fields}))
+    counts = ["field_name", "filled_rows", "lost_rows"]
+    report = typed.groupBy("run_id").agg(unfold([*counts, "first_bronze_id"], map(losses, fields)))
+    lost_share = F.try_divide("lost_rows", "filled_rows")
+    return report.select("run_id", *counts, lost_share.alias("lost_share"), "first_bronze_id")
 
 
 def reject_recurring_values(spark: SparkSession, location: str, top: int = 20) -> DataFrame:
     """The `top` raw values behind each error type, which tell the sender what to fix first."""
-    invalid = Warehouse.open(spark, location).read(RAW).where(IS_INVALID).selectExpr("*", f"{ERROR_TYPE} AS error_type")
-    checked = " ".join(f"WHEN '{error}' THEN {field}" for error, field in feed.RULE_FIELDS.items())
+    invalid = Warehouse.open(spark, location).read(RAW).where(~is_valid()).withColumn("error_type", error_type())
+    rules = feed.RULE_FIELDS.items()
+    checked = F.coalesce(*(F.when(F.col("error_type") == error, F.trim(field)) for error, field in rules))
     values = materialize(
-        aggregate(
-            invalid,
-            ["error_type", f"coalesce(trim(CASE error_type {checked} END), '') AS bad_value"],
-            "count(*) AS rejects",
-            "count(DISTINCT run_id) AS runs",
-            "min(load_utc) AS first_load_utc",
-            "max(load_utc) AS last_load_utc",
+        invalid.groupBy("error_type", null_to_empty(checked).alias("bad_value")).agg(
+            F.count("*").alias("rejects"),
+            F.count_distinct("run_id").alias("runs"),
+            F.min("load_utc").alias("first_load_utc"),
+            F.max("load_utc").alias("last_load_utc"),
         )
     )
-    totals = aggregate(values, ["error_type"], "sum(rejects) AS all_rejects")
-    return (
-        top_rows(values, ["error_type"], "rejects DESC, bad_value", top, "value_rank")
-        .join(totals, "error_type")
-        .selectExpr(
-            "error_type",
-            "value_rank",
-            "bad_value",
-            "rejects",
-            "runs",
-            "first_load_utc",
-            "last_load_utc",
-            "rejects / all_rejects AS error_share",
-        )
+    totals = values.groupBy("error_type").agg(F.sum("rejects").alias("all_rejects"))
+    ranked = top_rows(values, ["error_type"], [F.desc("rejects"), "bad_value"], top, "value_rank")
+    return ranked.join(totals, "error_type").select(
+        "error_type",
+        "value_rank",
+        "bad_value",
+        "rejects",
+        "runs",
+        "first_load_utc",
+        "last_load_utc",
+        (F.col("rejects") / F.col("all_rejects")).alias("error_share"),
     )
 
 
 def county_spelling_variants(spark: SparkSession, location: str, times_as_common: int = 10) -> DataFrame:
     """Rare county spellings that are one edit away from a far more common one, and so probably typos."""
-    counties = Warehouse.open(spark, location).read(RAW).where(f"NOT {is_blank('incident_county')}")
-    spellings = materialize(aggregate(counties, ["upper(trim(incident_county)) AS text"], "count(*) AS weight"))
+    filled = Warehouse.open(spark, location).read(RAW).where(~is_blank("incident_county"))
+    spellings = materialize(filled.groupBy(canonical("incident_county")).count().toDF("text", "weight"))
     # If the most common neighbour is not common enough, no other is; a spelling never passes for itself.
-    nearest = nearest_within_one_edit(spellings, spellings.where(f"weight >= {times_as_common}"))
+    nearest = nearest_within_one_edit(spellings, spellings.where(F.col("weight") >= times_as_common))
     return (
         spellings.join(nearest, "text")
-        .where(f"match_weight >= {times_as_common} * weight")
-        .selectExpr("text AS spelling", "weight AS spelling_rows", "match AS suggestion", "match_weight AS suggestion_rows")
+        .where(F.col("match_weight") >= times_as_common * F.col("weight"))
+        .select("text", "weight", "match", "match_weight")
+        .toDF("spelling", "spelling_rows", "suggestion", "suggestion_rows")
     )

@@ -5,16 +5,17 @@ Free text makes the symptom dimension grow without bound, so facts are counted b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from sirenhouse.functions.times import key_date
 from sirenhouse.operators.dedupe import keep_first
-from sirenhouse.operators.grouping import aggregate
 from sirenhouse.operators.joins import lookup_all
 from sirenhouse.operators.ordering import top_rows
-from sirenhouse.reports.facts import INCIDENT_DATE, dated_facts, yes_counts
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.reports.facts import dated_facts, encounter_counts
+from sirenhouse.scratch import materialize, materialize_observed
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import UNKNOWN, read_star, with_attributes
+from sirenhouse.star import UNKNOWN, with_attributes
 from sirenhouse.tables import FACT
 
 # A week is a surge with at least this many cases, and this many times the mean of the weeks before.
@@ -25,93 +26,93 @@ BASELINE_WEEKS = 8
 
 def disposition_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Emergency-room against hospital outcome, by destination: one dimension read in two roles."""
-    attributes = ["destination_type", "disposition_ed", "disposition_hospital"]
-    facts = read_star(Warehouse.open(spark, location), *attributes)
-    pairs = aggregate(facts, attributes, "count(*) AS encounters", *yes_counts("injury"))
+    warehouse = Warehouse.open(spark, location)
+    names = ["destination_type", "disposition_ed", "disposition_hospital"]
+    keys = ["destination_type_key", "disposition_ed_key", "disposition_hospital_key"]
+    by_key = warehouse.read(FACT).groupBy(*keys).agg(*encounter_counts("injury"))
+    pairs = with_attributes(warehouse, by_key, names, keys).groupBy(*names).agg(*_sums("encounters", "injury_yes"))
     # The window sees one row per hospital disposition.
-    return pairs.selectExpr(
-        "*", "encounters / sum(encounters) OVER (PARTITION BY destination_type, disposition_ed) AS share_of_ed"
-    )
+    after_ed = F.sum("encounters").over(Window.partitionBy("destination_type", "disposition_ed"))
+    return pairs.withColumn("share_of_ed", F.col("encounters") / after_ed)
 
 
 def naloxone_surge_weeks(spark: SparkSession, location: str) -> DataFrame:
     """Each county's weekly naloxone cases against the weeks before, and for how long a surge has lasted."""
-    given = dated_facts(Warehouse.open(spark, location)).where("naloxone_given_flg = 'Y'")
-    weeks = aggregate(
-        keep_first(given, ["record_hash"], "encounter_key"),
-        ["county_name", "trunc(incident_date, 'WEEK') AS week_start"],
-        "count(*) AS cases",
-    ).selectExpr("*", "unix_date(week_start) AS day")
-
-    # The windows see one row per week with cases, and range over days so that the other weeks count as 0.
-    by_week = "PARTITION BY county_name ORDER BY day"
-    earlier = f"sum(cases) OVER ({by_week} RANGE BETWEEN {7 * BASELINE_WEEKS} PRECEDING AND 7 PRECEDING)"
-    judged = weeks.selectExpr("*", f"coalesce({earlier}, 0) / {BASELINE_WEEKS} AS baseline").selectExpr(
-        "*", f"cases >= {SURGE_CASES} AND cases >= {SURGE_FACTOR} * baseline AS is_surge"
+    given = dated_facts(Warehouse.open(spark, location)).where(F.col("naloxone_given_flg") == "Y")
+    weeks = (
+        keep_first(given, ["record_hash"], "encounter_key")
+        .groupBy("county_name", F.trunc("incident_date", "week").alias("week_start"))
+        .agg(F.count("*").alias("cases"))
+        .withColumn("week", F.floor(F.unix_date("week_start") / 7))
     )
-    continues = f"lag(IF(is_surge, day, NULL)) OVER ({by_week}) <=> day - 7 AS continues_surge"
-    streak_start = f"max(IF(continues_surge, NULL, day)) OVER ({by_week})"
-    return judged.selectExpr("*", continues).selectExpr(
-        "county_name",
-        "week_start",
-        "cases",
-        "baseline",
-        "is_surge",
-        f"CAST(IF(is_surge, (day - {streak_start}) DIV 7 + 1, 0) AS INT) AS surge_streak",
+
+    # The windows see one row per week with cases, and range over week numbers so that the others count as 0.
+    by_week = Window.partitionBy("county_name").orderBy("week")
+    week, cases, is_surge = F.col("week"), F.col("cases"), F.col("is_surge")
+    earlier_cases = F.coalesce(F.sum(cases).over(by_week.rangeBetween(-BASELINE_WEEKS, -1)), F.lit(0))
+    streak_start = F.max(F.when(~F.col("follows_surge"), week)).over(by_week)
+    return (
+        weeks.withColumn("baseline", earlier_cases / BASELINE_WEEKS)
+        .withColumn("is_surge", (cases >= SURGE_CASES) & (cases >= SURGE_FACTOR * F.col("baseline")))
+        .withColumn("follows_surge", F.lag(F.when(is_surge, week)).over(by_week).eqNullSafe(week - 1))
+        .withColumn("surge_streak", F.when(is_surge, week - streak_start + 1).otherwise(0).cast("int"))
+        .drop("week", "follows_surge")
     )
 
 
 def top_symptoms_per_county(spark: SparkSession, location: str, top: int = 10) -> DataFrame:
     """The `top` primary symptoms of each county and year, with their share there and everywhere."""
     warehouse = Warehouse.open(spark, location)
-    facts = warehouse.read(FACT).selectExpr("*", INCIDENT_DATE).where("incident_date IS NOT NULL")
-    by_key = aggregate(facts, ["county_key", "symptom_key", "year(incident_date) AS cal_year"], "count(*) AS facts")
-    named = with_attributes(warehouse, by_key, ["incident_county", "primary_symptom"], ["county_key", "symptom_key"])
+    keys = ["county_key", "symptom_key"]
+    facts = warehouse.read(FACT).withColumn("cal_year", F.year(key_date("incident_date_key")))
+    by_key = facts.where(F.isnotnull("cal_year")).groupBy(*keys, "cal_year").agg(*encounter_counts())
     counts = materialize(
-        aggregate(
-            named.where(_is_stated("primary_symptom")),
-            ["incident_county AS county_name", "cal_year", "primary_symptom"],
-            "sum(facts) AS encounters",
-        )
+        with_attributes(warehouse, by_key, ["incident_county", "primary_symptom"], keys)
+        .where(_is_stated("primary_symptom"))
+        .groupBy(F.col("incident_county").alias("county_name"), "cal_year", "primary_symptom")
+        .agg(*_sums("encounters"))
     )
-    report = top_rows(counts, ["county_name", "cal_year"], "encounters DESC, primary_symptom", top, "symptom_rank")
-    wholes = {
-        "in_county": ["county_name", "cal_year"],
-        "of_symptom": ["cal_year", "primary_symptom"],
-        "in_year": ["cal_year"],
-    }
-    for name, keys in wholes.items():
-        report = report.join(aggregate(counts, keys, f"sum(encounters) AS {name}"), keys)
-    return report.selectExpr(
-        "county_name",
-        "cal_year",
+
+    county_year = ["county_name", "cal_year"]
+    report = top_rows(counts, county_year, [F.desc("encounters"), "primary_symptom"], top, "symptom_rank")
+    wholes = {"in_county": county_year, "of_symptom": ["cal_year", "primary_symptom"], "in_year": ["cal_year"]}
+    for name, group in wholes.items():
+        report = report.join(counts.groupBy(*group).agg(F.sum("encounters").alias(name)), group)
+    return report.select(
+        *county_year,
         "symptom_rank",
         "primary_symptom",
         "encounters",
-        "encounters / in_county AS county_share",
-        "of_symptom / in_year AS overall_share",
+        (F.col("encounters") / F.col("in_county")).alias("county_share"),
+        (F.col("of_symptom") / F.col("in_year")).alias("overall_share"),
     )
 
 
 def dispatch_impression_mix(spark: SparkSession, location: str) -> DataFrame:
     """What dispatch expected against what crews found. A lift of 1 means that the two are unrelated."""
     warehouse = Warehouse.open(spark, location)
-    keys, pair = ["complaint_key", "symptom_key"], ["chief_complaint_dispatch", "provider_impression_primary"]
-    by_key = aggregate(warehouse.read(FACT), keys, "count(*) AS facts", *yes_counts("naloxone"))
-    stated = with_attributes(warehouse, by_key, pair, keys).where(" AND ".join(map(_is_stated, pair)))
-    pairs = materialize(aggregate(stated, pair, "sum(facts) AS encounters", "sum(naloxone_yes) AS naloxone_yes"))
+    complaint, impression = pair = ["chief_complaint_dispatch", "provider_impression_primary"]
+    keys = ["complaint_key", "symptom_key"]
+    by_key = warehouse.read(FACT).groupBy(*keys).agg(*encounter_counts("naloxone"))
+    stated = with_attributes(warehouse, by_key, pair, keys).where(_is_stated(complaint) & _is_stated(impression))
+    pairs, total = materialize_observed(
+        stated.groupBy(*pair).agg(*_sums("encounters", "naloxone_yes")), encounters=F.sum("encounters")
+    )
 
-    margins = [(aggregate(pairs, [name], f"sum(encounters) AS with_{name}"), [name]) for name in pair]
-    return (
-        lookup_all(pairs, margins, spread_by=pair)
-        .withColumn("everything", pairs.selectExpr("sum(encounters)").scalar())
-        .selectExpr(
-            *pairs.columns,
-            f"encounters / with_{pair[0]} AS complaint_share",
-            f"(encounters / with_{pair[0]}) / (with_{pair[1]} / everything) AS lift",
-        )
+    margins = [
+        (pairs.groupBy(complaint).agg(F.sum("encounters").alias("with_complaint")), [complaint]),
+        (pairs.groupBy(impression).agg(F.sum("encounters").alias("with_impression")), [impression]),
+    ]
+    complaint_share = F.col("encounters") / F.col("with_complaint")
+    impression_share = F.col("with_impression") / total["encounters"]
+    return lookup_all(pairs, margins, spread_by=pair).select(
+        *pairs.columns, complaint_share.alias("complaint_share"), (complaint_share / impression_share).alias("lift")
     )
 
 
-def _is_stated(attribute: str) -> str:
-    return f"{attribute} NOT IN ('', '{UNKNOWN}')"
+def _is_stated(attribute: str) -> Column:
+    return ~F.col(attribute).isin("", UNKNOWN)
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]

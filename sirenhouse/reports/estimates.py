@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sirenhouse.functions.records import CONTENT
-from sirenhouse.functions.text import is_blank
-from sirenhouse.operators.grouping import aggregate
+from sirenhouse.functions.records import content
+from sirenhouse.functions.text import canonical, is_blank
+from sirenhouse.functions.times import month_start
+from sirenhouse.operators.joins import hash_bucket
 from sirenhouse.reports.facts import dated_facts
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import RAW
 
+QUANTILES = {"p50_mins": 0.5, "p90_mins": 0.9, "p99_mins": 0.99}
 # Percentiles are off by at most one in this many ranks.
-PERCENTILE_ACCURACY = 2000
+PERCENTILE_ACCURACY = 1000
 # 2 ** 14 HyperLogLog buckets give a standard error below 1%.
 DISTINCT_BUCKET_BITS = 14
 # With this many counters, a frequent value's count is off by less than 0.05% of all rows.
 TRACKED_VALUES = 6000
 # Values are listed from this share, which leaves that error of room on the way to 0.4% and to 0.5%.
 FREQUENT_SHARE = 0.0045
+# The sketches of all input blocks are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 256
 
 
 def approx_response_percentiles(spark: SparkSession, location: str) -> DataFrame:
     """The 50th, 90th and 99th percentile of minutes to scene per county and year, for dashboards."""
-    facts = dated_facts(Warehouse.open(spark, location)).where("provider_to_scene_mins IS NOT NULL")
-    sketched = aggregate(
-        facts,
-        ["county_name", "year(incident_date) AS cal_year"],
-        "count(*) AS measured",
-        f"percentile_approx(provider_to_scene_mins, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY}) AS mins",
+    facts = dated_facts(Warehouse.open(spark, location)).where(F.isnotnull("provider_to_scene_mins"))
+    estimates = F.percentile_approx("provider_to_scene_mins", list(QUANTILES.values()), PERCENTILE_ACCURACY)
+    return facts.groupBy("county_name", F.year("incident_date").alias("cal_year")).agg(
+        F.count("*").alias("measured"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES))
     )
-    return sketched.selectExpr("* EXCEPT (mins)", "mins[0] AS p50_mins", "mins[1] AS p90_mins", "mins[2] AS p99_mins")
 
 
 def approx_distinct_records(spark: SparkSession, location: str) -> DataFrame:
@@ -38,35 +40,35 @@ def approx_distinct_records(spark: SparkSession, location: str) -> DataFrame:
 
     The sketch hashes a record's content itself, so no fingerprint has to be computed.
     """
-    months = aggregate(
-        Warehouse.open(spark, location).read(RAW),
-        ["trunc(CAST(load_utc AS DATE), 'MONTH') AS load_month"],
-        "count(*) AS raw_rows",
-        f"hll_sketch_agg({CONTENT}, {DISTINCT_BUCKET_BITS}) AS sketch",
+    raw = Warehouse.open(spark, location).read(RAW)
+    months = raw.groupBy(month_start("load_utc").alias("load_month")).agg(
+        F.count("*").alias("raw_rows"), F.hll_sketch_agg(F.xxhash64(content()), DISTINCT_BUCKET_BITS).alias("sketch")
     )
     # The window sees one sketch per month.
-    return months.selectExpr(
+    to_date = F.hll_union_agg("sketch").over(Window.orderBy("load_month"))
+    return months.select(
         "load_month",
         "raw_rows",
-        "hll_sketch_estimate(sketch) AS distinct_in_month",
-        "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY load_month)) AS distinct_to_date",
+        F.hll_sketch_estimate("sketch").alias("distinct_in_month"),
+        F.hll_sketch_estimate(to_date).alias("distinct_to_date"),
     )
 
 
 def approx_frequent_symptoms(spark: SparkSession, location: str) -> DataFrame:
     """The raw symptoms with about half a percent of the rows or more: candidates for a standard list.
 
-    The long tail of free text is never shuffled; each task sends one frequent-items sketch.
+    The long tail of free text is never shuffled; each block of input sends one frequent-items sketch.
     """
-    filled = Warehouse.open(spark, location).read(RAW).where(f"NOT {is_blank('primary_symptom')}")
-    most_listed = int(1 / FREQUENT_SHARE) * 2
-    sketched = aggregate(
-        filled,
-        [],
-        f"approx_top_k(upper(trim(primary_symptom)), {most_listed}, {TRACKED_VALUES}) AS frequent",
-        "count(*) AS total_rows",
+    filled = Warehouse.open(spark, location).read(RAW).where(~is_blank("primary_symptom"))
+    counters = F.lit(TRACKED_VALUES)
+    sketches = filled.groupBy(hash_bucket(["_metadata.file_name", "_metadata.file_block_start"], MERGE_GROUPS)).agg(
+        F.call_function("approx_top_k_accumulate", canonical("primary_symptom"), counters).alias("sketch"),
+        F.count("*").alias("rows"),
     )
-    return (
-        sketched.selectExpr("inline(frequent) AS (symptom, est_rows)", "total_rows")
-        .where(f"est_rows >= {FREQUENT_SHARE} * total_rows")
+    # Grouping by a constant leaves no row for an empty table, whose sketch Spark could not combine.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("rows").alias("total_rows")
     )
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / FREQUENT_SHARE)))
+    listed = merged.select(F.inline(frequent).alias("symptom", "est_rows"), "total_rows")
+    return listed.where(F.col("est_rows") >= FREQUENT_SHARE * F.col("total_rows"))

@@ -7,12 +7,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenhouse import feed
-from sirenhouse.functions.times import is_weekend, key_date
+from sirenhouse.functions.times import is_weekend, key_date, month_start
+from sirenhouse.scratch import scratch_folder
 from sirenhouse.sources.folders import Folders
-from sirenhouse.sources.scratch import scratch_folder
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import read_star
-from sirenhouse.tables import DATE_KEYS, FACT, Table
+from sirenhouse.tables import BIGINT, BOOLEAN, DATE, DATE_KEYS, FACT, TEXT, Table
 
 _DATES = {key.removesuffix("_key"): key for key in DATE_KEYS.values()}
 _COPIED = (*feed.MINUTES, *feed.FLAGS, "run_id", "file_name", "source_row_number", "record_hash")
@@ -20,11 +20,11 @@ _COPIED = (*feed.MINUTES, *feed.FLAGS, "run_id", "file_name", "source_row_number
 FLAT_ENCOUNTERS = Table(
     "encounters",
     {
-        "encounter_key": "bigint",
-        "incident_month": "date",
-        "is_weekend": "boolean",
-        **dict.fromkeys(_DATES, "date"),
-        **dict.fromkeys(feed.ATTRIBUTES, "string"),
+        "encounter_key": BIGINT,
+        "incident_month": DATE,
+        "is_weekend": BOOLEAN,
+        **dict.fromkeys(_DATES, DATE),
+        **dict.fromkeys(feed.ATTRIBUTES, TEXT),
         **{column: FACT.columns[column] for column in _COPIED},
     },
 )
@@ -42,8 +42,8 @@ def star_flat_export(spark: SparkSession, location: str) -> DataFrame:
 def export_star(warehouse: Warehouse, curated: str) -> DataFrame:
     """Write one row per fact to `<curated>/encounters`, in a folder per incident month, and read it back.
 
-    The export is written aside and counted before it takes the place of an earlier one. That one is kept
-    as `_replaced-<id>`, a name that readers skip.
+    The export is written aside and counted before it takes the place of an earlier one. That one is kept as
+    `_replaced-<id>`, a name that readers skip.
     """
     folders = Folders(warehouse.spark, curated)
     name, export_id = FLAT_ENCOUNTERS.name, uuid4().hex
@@ -55,12 +55,12 @@ def export_star(warehouse: Warehouse, curated: str) -> DataFrame:
 
     flat = (
         read_star(warehouse, *feed.ATTRIBUTES)
-        .selectExpr("*", *(f"{key_date(key)} AS {date}" for date, key in _DATES.items()))
-        .selectExpr("*", "trunc(incident_date, 'MONTH') AS incident_month", f"{is_weekend('incident_date')} AS is_weekend")
+        .withColumns({date: key_date(key) for date, key in _DATES.items()})
+        .withColumns({"incident_month": month_start("incident_date"), "is_weekend": is_weekend("incident_date")})
+        .to(FLAT_ENCOUNTERS.schema)
     )
     # Rebalancing gives each month few files, and splits a month that is too large for one task.
-    months = flat.select(*FLAT_ENCOUNTERS.columns).hint("rebalance", "incident_month")
-    months.write.partitionBy("incident_month").parquet(f"{folders.root}/{draft}")
+    flat.hint("rebalance", "incident_month").write.partitionBy("incident_month").parquet(f"{folders.root}/{draft}")
 
     written, expected = read(draft).count(), warehouse.read(FACT).count()
     if written != expected:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from sirenhouse.functions.text import count_yes
 from sirenhouse.functions.times import key_date
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import read_star
@@ -11,15 +13,18 @@ from sirenhouse.star import read_star
 # The short name of each flag in report columns.
 FLAG_NAMES = {"injury": "injury_flg", "naloxone": "naloxone_given_flg", "medication": "medication_given_other_flg"}
 
-INCIDENT_DATE = f"{key_date('incident_date_key')} AS incident_date"
 
+def encounter_counts(*flag_names: str) -> list[Column]:
+    """Aggregates that count all rows as `encounters`, and those with each flag set as `injury_yes` and so on."""
+    return [F.count("*").alias("encounters"), *(count_yes(FLAG_NAMES[name]).alias(f"{name}_yes") for name in flag_names)]
 
-def yes_counts(*names: str) -> list[str]:
-    """Aggregates that count the rows with each flag set, as `injury_yes` and so on."""
-    return [f"count_if({FLAG_NAMES[name]} = 'Y') AS {name}_yes" for name in names]
+
+def county_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
+    """All facts with their `incident_date`, if they have a real one, `county_name` and further `attributes`."""
+    facts = read_star(warehouse, "incident_county", *attributes).withColumnRenamed("incident_county", "county_name")
+    return facts.withColumn("incident_date", key_date("incident_date_key"))
 
 
 def dated_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:
-    """The facts that have a real `incident_date`, with their `county_name` and further `attributes`."""
-    facts = read_star(warehouse, "incident_county", *attributes)
-    return facts.selectExpr("*", "incident_county AS county_name", INCIDENT_DATE).where("incident_date IS NOT NULL")
+    """The `county_facts` that have a real date."""
+    return county_facts(warehouse, *attributes).where(F.isnotnull("incident_date"))

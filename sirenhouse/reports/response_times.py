@@ -1,42 +1,48 @@
 """How long crews take.
 
-Exact percentiles come from histograms: rows are counted per value before any shuffle, so no task ever
-holds the rows of a large county.
+Exact percentiles come from histograms: rows are counted per value before any shuffle, so no task ever holds the
+rows of a large county.
 """
 
 from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.times import is_weekend, whole_seconds
-from sirenhouse.operators.grouping import aggregate, stack
+from sirenhouse.functions.times import is_weekend, month_start, whole_seconds
+from sirenhouse.operators.frames import unfold
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import exact_quantiles
-from sirenhouse.plans.history import BY_AGENCY, LEVEL, MONTH, monthly_levels
+from sirenhouse.plans.history import LEVEL, monthly_levels
 from sirenhouse.reports.facts import dated_facts
-from sirenhouse.sources.scratch import materialize
+from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import PROVIDER
 from sirenhouse.tables import AGENCY, CLEAN
 
-# The legs between neighbouring times of an encounter, in order.
-LEGS = ("DISPATCH", "TRAVEL", "ACCESS", "ON_SCENE", "TRANSPORT")
+MEASURES = {"SCENE": "provider_to_scene_mins", "DESTINATION": "provider_to_destination_mins"}
+# The legs of an encounter, each with the two neighbouring times that it lies between.
+LEGS = dict(zip(("DISPATCH", "TRAVEL", "ACCESS", "ON_SCENE", "TRANSPORT"), pairwise(feed.TIMES)))
 
 
 def response_times_by_county(spark: SparkSession, location: str) -> DataFrame:
     """Exact statistics of the minutes to scene and to destination, per county and month."""
-    measures = (("'SCENE'", "provider_to_scene_mins"), ("'DESTINATION'", "provider_to_destination_mins"))
-    minutes = dated_facts(Warehouse.open(spark, location)).selectExpr(
-        "county_name", "trunc(incident_date, 'MONTH') AS month_start", stack(measures, ["measure_name", "mins"])
+    minutes = dated_facts(Warehouse.open(spark, location)).select(
+        "county_name",
+        month_start("incident_date").alias("month_start"),
+        unfold(["measure_name", "mins"], ((name, F.col(column)) for name, column in MEASURES.items())),
     )
     group = ["county_name", "month_start", "measure_name"]
-    histogram = aggregate(minutes.where("mins IS NOT NULL"), [*group, "mins"], "count(*) AS weight")
+    histogram = minutes.where(F.isnotnull("mins")).groupBy(*group, "mins").agg(F.count("*").alias("weight"))
+
     percents = {"min_mins": 0, "median_mins": 50, "p90_mins": 90, "max_mins": 100}
-    others = ["sum(weight) AS measured", "sum(CAST(mins AS DOUBLE) * weight) / sum(weight) AS avg_mins"]
-    return exact_quantiles(histogram, group, "mins", percents, others).select(*group, "measured", *percents, "avg_mins")
+    measured = F.sum("weight")
+    mean = F.sum(F.col("mins").cast("double") * F.col("weight")) / measured
+    report = exact_quantiles(histogram, group, "mins", percents, measured.alias("measured"), mean.alias("avg_mins"))
+    return report.select(*group, "measured", *percents, "avg_mins")
 
 
 def response_times_by_provider(spark: SparkSession, location: str) -> DataFrame:
@@ -44,64 +50,67 @@ def response_times_by_provider(spark: SparkSession, location: str) -> DataFrame:
 
     Comparing within the county keeps a rural provider from looking slow for its distances alone.
     """
-    facts = dated_facts(Warehouse.open(spark, location), *PROVIDER.value_columns)
+    group = [*PROVIDER.value_columns, "is_weekend"]
     cells = materialize(
-        aggregate(
-            facts.where("provider_to_scene_mins IS NOT NULL"),
-            [
-                "county_name",
-                *PROVIDER.value_columns,
-                f"{is_weekend('incident_date')} AS is_weekend",
-                "provider_to_scene_mins AS mins",
-            ],
-            "count(*) AS weight",
-        )
+        dated_facts(Warehouse.open(spark, location), *PROVIDER.value_columns)
+        .withColumns({"is_weekend": is_weekend("incident_date"), "mins": F.col("provider_to_scene_mins")})
+        .where(F.isnotnull("mins"))
+        .groupBy("county_name", *group, "mins")
+        .agg(F.count("*").alias("facts"))
     )
-    by_county = aggregate(cells, ["county_name", "mins"], "sum(weight) AS weight")
+    by_county = cells.groupBy("county_name", "mins").agg(F.sum("facts").alias("weight"))
     medians = materialize(exact_quantiles(by_county, ["county_name"], "mins", {"county_median": 50}))
 
-    group = [*PROVIDER.value_columns, "is_weekend"]
-    by_provider = aggregate(
-        lookup(cells, medians, ["county_name"], spread_by=[*group, "mins"]),
-        [*group, "mins"],
-        "sum(weight) AS weight",
-        "sum(IF(mins > county_median, weight, 0)) AS slow",
+    slow_facts = F.when(F.col("mins") > F.col("county_median"), F.col("facts")).otherwise(0)
+    by_provider = (
+        lookup(cells, medians, ["county_name"], spread_by=[*group, "mins"])
+        .groupBy(*group, "mins")
+        .agg(F.sum("facts").alias("weight"), F.sum(slow_facts).alias("slow"))
     )
     percents = {"median_mins": 50, "p90_mins": 90}
-    report = exact_quantiles(by_provider, group, "mins", percents, ["sum(weight) AS measured", "sum(slow) AS slow"])
-    return report.selectExpr(*group, "measured", *percents, "slow", "slow / measured AS slow_share")
+    totals = (F.sum("weight").alias("measured"), F.sum("slow").alias("slow"))
+    report = exact_quantiles(by_provider, group, "mins", percents, *totals)
+    return report.select(*group, "measured", *percents, "slow", (F.col("slow") / F.col("measured")).alias("slow_share"))
 
 
 def milestone_intervals(spark: SparkSession, location: str) -> DataFrame:
     """Per county, the median and 90th percentile of each leg of an encounter; negative legs counted apart."""
     clean = Warehouse.open(spark, location).read(CLEAN)
-    timed = clean.selectExpr("incident_county", *(f"{whole_seconds(time)} AS {time}" for time in feed.TIMES))
-    lengths = ((f"'{leg}'", f"{end} - {start}") for leg, (start, end) in zip(LEGS, pairwise(feed.TIMES)))
-    legs = timed.selectExpr("incident_county", stack(lengths, ["leg", "length"])).where("length IS NOT NULL")
+    timed = clean.withColumns({time: whole_seconds(time) for time in feed.TIMES})
+    lengths = ((leg, F.col(end) - F.col(start)) for leg, (start, end) in LEGS.items())
 
     group = ["incident_county", "leg"]
-    counted = aggregate(legs, [*group, "IF(length >= 0, length, NULL) AS secs"], "count(*) AS legs")
-    histogram = counted.selectExpr("*", "IF(secs IS NULL, 0, legs) AS weight")
+    histogram = (
+        timed.select("incident_county", unfold(["leg", "length"], lengths))
+        .where(F.isnotnull("length"))
+        .withColumn("secs", F.when(F.col("length") >= 0, F.col("length")))
+        .groupBy(*group, "secs")
+        .agg(F.count("secs").alias("weight"), F.count_if(F.isnull("secs")).alias("negative"))
+    )
     percents = {"median_secs": 50, "p90_secs": 90}
-    others = ["sum(weight) AS measured", "sum(legs - weight) AS negative_legs"]
-    return exact_quantiles(histogram, group, "secs", percents, others).select(*group, "measured", "negative_legs", *percents)
+    totals = (F.sum("weight").alias("measured"), F.sum("negative").alias("negative_legs"))
+    report = exact_quantiles(histogram, group, "secs", percents, *totals)
+    return report.select(*group, "measured", "negative_legs", *percents)
 
 
 def provider_level_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Each clean row with the service level that its agency held at the time, and holds now.
 
-    Levels change by the month, so filling them forward over an agency's months turns the as-of lookup
-    into an equi-join. The first known level also holds for the time before it.
+    Levels change by the month, so filling them forward over an agency's months turns the as-of lookup into an
+    equi-join. The first known level also holds for the time before it.
     """
     clean = Warehouse.open(spark, location).read(CLEAN)
-    all_months = f"OVER ({BY_AGENCY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    levels = monthly_levels(clean).selectExpr(
+    # The windows see one row per month, however many encounters the agency has.
+    so_far = Window.partitionBy(*AGENCY).orderBy("month")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earliest, latest = F.first(LEVEL, ignorenulls=True), F.last(LEVEL, ignorenulls=True)
+    levels = monthly_levels(clean).select(
         *AGENCY,
         "month",
-        f"coalesce(last(level, true) OVER ({BY_AGENCY}), first(level, true) {all_months}) AS level_in_force",
-        f"last(level, true) {all_months} AS level_current",
+        F.coalesce(latest.over(so_far), earliest.over(ever)).alias("level_in_force"),
+        latest.over(ever).alias("level_current"),
     )
-    rows = clean.selectExpr("silver_id", *AGENCY, MONTH, f"{LEVEL} AS level_reported")
+    rows = clean.withColumn("month", month_start("incident_dttm"))
     return lookup(rows, materialize(levels), [*AGENCY, "month"], spread_by=["silver_id"]).select(
-        "silver_id", "level_reported", "level_in_force", "level_current"
+        "silver_id", F.col(LEVEL).alias("level_reported"), "level_in_force", "level_current"
     )

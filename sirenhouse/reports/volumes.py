@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sirenhouse.functions.times import day_name, is_weekend, key_date
+from sirenhouse.functions.times import day_name, day_start, is_weekend, key_date
 from sirenhouse.operators.dedupe import keep_first
-from sirenhouse.operators.grouping import aggregate, stack
-from sirenhouse.reports.facts import FLAG_NAMES, INCIDENT_DATE, dated_facts, yes_counts
+from sirenhouse.operators.frames import unfold, union_all
+from sirenhouse.reports.facts import FLAG_NAMES, county_facts, dated_facts, encounter_counts
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import read_star
 from sirenhouse.tables import CLEAN, DATE_KEYS, FACT
 
 # The report column for each date key of the fact, in the same order.
@@ -19,39 +19,32 @@ DATE_ROLES = ("incidents", "notified", "arrived_scene", "arrived_patient", "left
 def star_report(spark: SparkSession, location: str) -> DataFrame:
     """Encounters, flags and mean time to scene by quarter, county, complaint, service level and destination."""
     attributes = ("chief_complaint_dispatch", "provider_type_service_level", "destination_type")
-    facts = read_star(Warehouse.open(spark, location), "incident_county", *attributes).selectExpr("*", INCIDENT_DATE)
-    return aggregate(
-        facts,
-        [
-            "year(incident_date) AS cal_year",
-            "quarter(incident_date) AS cal_quarter",
-            "incident_county AS county_name",
-            *attributes,
-        ],
-        "count(*) AS encounters",
-        *yes_counts(*FLAG_NAMES),
-        "avg(provider_to_scene_mins) AS avg_scene_mins",
+    facts = county_facts(Warehouse.open(spark, location), *attributes)
+    quarter = (F.year("incident_date").alias("cal_year"), F.quarter("incident_date").alias("cal_quarter"))
+    return facts.groupBy(*quarter, "county_name", *attributes).agg(
+        *encounter_counts(*FLAG_NAMES), F.avg("provider_to_scene_mins").alias("avg_scene_mins")
     )
 
 
 def date_role_volumes(spark: SparkSession, location: str) -> DataFrame:
     """Encounters per calendar day under each of the six date roles, and those that ran past midnight."""
-    keys = list(DATE_KEYS.values())
     # Nearly all facts of a day share all six keys, so few combinations are left to unfold.
-    combinations = aggregate(Warehouse.open(spark, location).read(FACT), keys, "count(*) AS facts")
-    dated = combinations.selectExpr("facts", *(f"{key_date(key)} AS {role}" for key, role in zip(keys, DATE_ROLES)))
-    days = dated.selectExpr(
-        "facts",
-        f"greatest({', '.join(DATE_ROLES[1:])}) > incidents AS runs_on",
-        stack(((f"'{role}'", role) for role in DATE_ROLES), ["role", "full_date"]),
+    combinations = Warehouse.open(spark, location).read(FACT).groupBy(*DATE_KEYS.values()).count()
+    days = (
+        combinations.withColumns({role: key_date(key) for role, key in zip(DATE_ROLES, DATE_KEYS.values())})
+        .withColumn("runs_on", F.greatest(*DATE_ROLES) > F.col("incidents"))
+        .unpivot(["count", "runs_on"], list(DATE_ROLES), "role", "full_date")
+        .where(F.isnotnull("full_date"))
     )
-    return aggregate(
-        days.where("full_date IS NOT NULL"),
-        ["full_date"],
-        f"{day_name('full_date')} AS day_name",
-        f"{is_weekend('full_date')} AS is_weekend",
-        *(f"sum(IF(role = '{role}', facts, 0)) AS {role}" for role in DATE_ROLES),
-        "sum(IF(role = 'incidents' AND runs_on, facts, 0)) AS carried_over",
+
+    def facts_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return days.groupBy("full_date").agg(
+        day_name("full_date").alias("day_name"),
+        is_weekend("full_date").alias("is_weekend"),
+        *(facts_where(F.col("role") == role).alias(role) for role in DATE_ROLES),
+        facts_where((F.col("role") == "incidents") & F.col("runs_on")).alias("carried_over"),
     )
 
 
@@ -60,95 +53,89 @@ def flag_rate_rollup(spark: SparkSession, location: str) -> DataFrame:
 
     A rate is taken over the facts that answer Y or N, and at every grain from the counts themselves.
     """
-    grain = ["cal_year", "cal_month", "county_name"]
-    counties = aggregate(
-        dated_facts(Warehouse.open(spark, location)),
-        ["year(incident_date) AS cal_year", "month(incident_date) AS cal_month", "county_name"],
-        "count(*) AS encounters",
-        *yes_counts(*FLAG_NAMES),
-        *(f"count_if({flag} IN ('Y', 'N')) AS {name}_answered" for name, flag in FLAG_NAMES.items()),
-    )
-    measures = ["coalesce(sum(encounters), 0) AS encounters"]
+    month = (F.year("incident_date").alias("cal_year"), F.month("incident_date").alias("cal_month"))
+    answered = (F.count_if(F.col(flag).isin("Y", "N")).alias(f"{name}_answered") for name, flag in FLAG_NAMES.items())
+    facts = dated_facts(Warehouse.open(spark, location))
+    counties = facts.groupBy(*month, "county_name").agg(*encounter_counts(*FLAG_NAMES), *answered)
+
+    measures = [F.zeroifnull(F.sum("encounters")).alias("encounters")]
     for name in FLAG_NAMES:
-        measures.append(f"coalesce(sum({name}_yes), 0) AS {name}_yes")
-        measures.append(f"try_divide(sum({name}_yes), sum({name}_answered)) AS {name}_rate")
-    # The grand total is a plain aggregate, which has a row even without facts. Both read the same shuffle.
-    return spark.sql(
-        f"""SELECT CASE grouping_id() WHEN 0 THEN 'COUNTY' WHEN 1 THEN 'MONTH' ELSE 'YEAR' END AS grain,
-                   {", ".join(grain + measures)}
-            FROM {{counties}}
-            GROUP BY cal_year, ROLLUP (cal_month, county_name)
-            UNION ALL
-            SELECT 'ALL', NULL, NULL, NULL, {", ".join(measures)} FROM {{counties}}""",
-        counties=counties,
+        measures.append(F.zeroifnull(F.sum(f"{name}_yes")).alias(f"{name}_yes"))
+        measures.append(F.try_divide(F.sum(f"{name}_yes"), F.sum(f"{name}_answered")).alias(f"{name}_rate"))
+
+    levels = ["cal_year", "cal_month", "county_name"]
+    subtotals = counties.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(*measures)
+    grain = (
+        F.when(F.isnotnull("county_name"), "COUNTY")
+        .when(F.isnotnull("cal_month"), "MONTH")
+        .when(F.isnotnull("cal_year"), "YEAR")
+        .otherwise("ALL")
     )
+    # The grand total is a plain aggregate, which has a row even without facts. Both read the same shuffle.
+    return union_all([subtotals, counties.agg(*measures)]).select(grain.alias("grain"), "*")
 
 
 def daily_volume_trend(spark: SparkSession, location: str) -> DataFrame:
     """Each county's daily encounters with trailing totals, the year to date and the same weekday a year ago."""
-    days = aggregate(
-        dated_facts(Warehouse.open(spark, location)),
-        ["county_name", "incident_date"],
-        "count(*) AS encounters",
-        *yes_counts("injury", "naloxone"),
-    )
+    facts = dated_facts(Warehouse.open(spark, location))
+    days = facts.groupBy("county_name", "incident_date").agg(*encounter_counts("injury", "naloxone"))
 
     # The windows see one row per day. They are ranges of days, so a day without facts still passes.
-    def days_back(first: int, last: int = 0) -> str:
-        frame = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
-        return f"OVER (PARTITION BY county_name ORDER BY unix_date(incident_date) {frame})"
-
-    return days.selectExpr(
-        "*",
-        f"sum(encounters) {days_back(6)} AS encounters_7d",
-        f"sum(encounters) {days_back(27)} AS encounters_28d",
-        f"sum(naloxone_yes) {days_back(27)} AS naloxone_28d",
-        f"coalesce(sum(encounters) {days_back(364, 364)}, 0) AS encounters_year_ago",
-        "sum(encounters) OVER (PARTITION BY county_name, year(incident_date) ORDER BY incident_date) AS encounters_ytd",
-    )
+    by_day = Window.partitionBy("county_name").orderBy("day")
+    this_year = Window.partitionBy("county_name", F.year("incident_date")).orderBy("day")
+    trends = {
+        "encounters_7d": F.sum("encounters").over(by_day.rangeBetween(-6, 0)),
+        "encounters_28d": F.sum("encounters").over(by_day.rangeBetween(-27, 0)),
+        "naloxone_28d": F.sum("naloxone_yes").over(by_day.rangeBetween(-27, 0)),
+        "encounters_year_ago": F.coalesce(F.sum("encounters").over(by_day.rangeBetween(-364, -364)), F.lit(0)),
+        "encounters_ytd": F.sum("encounters").over(this_year),
+    }
+    return days.withColumn("day", F.unix_date("incident_date")).withColumns(trends).drop("day")
 
 
 def hourly_demand_profile(spark: SparkSession, location: str) -> DataFrame:
     """When calls arrive in each county, by weekday (1 is Sunday) and hour. A repeated record counts once."""
     records = keep_first(Warehouse.open(spark, location).read(CLEAN), ["record_hash"], "silver_id")
-    hours = aggregate(
-        records.where("incident_dttm IS NOT NULL"),
-        ["incident_county", "dayofweek(incident_dttm) AS day_of_week", "hour(incident_dttm) AS hour_of_day"],
-        "count(*) AS encounters",
-        *yes_counts("naloxone"),
-    )
-    return hours.selectExpr("*", "encounters / sum(encounters) OVER (PARTITION BY incident_county) AS county_share")
+    hour = (F.dayofweek("incident_dttm").alias("day_of_week"), F.hour("incident_dttm").alias("hour_of_day"))
+    timed = records.where(F.isnotnull("incident_dttm"))
+    hours = timed.groupBy("incident_county", *hour).agg(*encounter_counts("naloxone"))
+    # The window sees one row per hour of the week.
+    county_total = F.sum("encounters").over(Window.partitionBy("incident_county"))
+    return hours.withColumn("county_share", F.col("encounters") / county_total)
 
 
 def peak_busy_units(spark: SparkSession, location: str) -> DataFrame:
     """The most units busy at once in each county and day, and when that was first reached.
 
-    A unit is busy from its notification until the patient arrives, or else until it leaves the scene.
-    Intervals are not compared with each other: each adds one at its start and takes one away at its end,
-    and a running sum over the day's moments gives the number busy.
+    A unit is busy from its notification until the patient arrives, or else until it leaves the scene. Intervals
+    are not compared with each other: each adds one at its start and takes one away at its end, and a running
+    sum over the day's moments gives the number busy.
     """
     records = keep_first(Warehouse.open(spark, location).read(CLEAN), ["record_hash"], "silver_id")
-    intervals = records.selectExpr(
-        "incident_county",
-        "unit_notified_by_dispatch_dttm AS starts",
-        "coalesce(patient_arrived_destination_dttm, unit_left_scene_dttm) AS ends",
-    ).where("incident_county IS NOT NULL AND ends > starts AND ends - starts <= INTERVAL 24 HOURS")
+    start = F.col("unit_notified_by_dispatch_dttm")
+    end = F.coalesce("patient_arrived_destination_dttm", "unit_left_scene_dttm")
+    is_plausible = (end > start) & (end - start <= F.expr("INTERVAL 24 HOURS"))
 
     # A unit still out at midnight is carried into the next day, so that each day can be summed alone.
-    midnight = "CAST(CAST(ends AS DATE) AS TIMESTAMP_NTZ)"
-    events = (("starts", 1, 1), ("ends", -1, 0), (f"IF({midnight} > starts, {midnight}, NULL)", 1, 0))
-    moments = aggregate(
-        intervals.selectExpr("incident_county", stack(events, ["moment", "change", "calls"])).where("moment IS NOT NULL"),
-        ["incident_county", "CAST(moment AS DATE) AS busy_date", "moment"],
-        "sum(change) AS change",
-        "sum(calls) AS calls",
+    midnight = F.when(day_start(end) > start, day_start(end))
+    events = unfold(["moment", "change", "calls"], [(start, 1, 1), (midnight, 1, 0), (end, -1, 0)])
+    moments = (
+        records.where(F.isnotnull("incident_county") & is_plausible)
+        .select("incident_county", events)
+        .where(F.isnotnull("moment"))
+        .groupBy("incident_county", F.to_date("moment").alias("busy_date"), "moment")
+        .agg(F.sum("change").alias("change"), F.sum("calls").alias("calls"))
     )
+
     # Times are whole seconds, so a day has at most 86,400 moments.
-    busy = moments.selectExpr("*", "sum(change) OVER (PARTITION BY incident_county, busy_date ORDER BY moment) AS busy")
-    return aggregate(
-        busy.where("calls > 0"),
-        ["incident_county", "busy_date"],
-        "sum(calls) AS calls",
-        "max(busy) AS peak_busy",
-        "min_by(moment, (-busy, moment)) AS peak_at",
+    day = ("incident_county", "busy_date")
+    return (
+        moments.withColumn("busy", F.sum("change").over(Window.partitionBy(*day).orderBy("moment")))
+        .where(F.col("calls") > 0)
+        .groupBy(*day)
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.max("busy").alias("peak_busy"),
+            F.min_by("moment", F.struct(-F.col("busy"), "moment")).alias("peak_at"),
+        )
     )

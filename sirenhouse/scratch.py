@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,20 +28,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/sirenhouse/{purpose}-{uuid4().hex}"
 
 
-def write_observed(rows: DataFrame, path: str, *measures: str) -> dict:
+def write_observed(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
     """Write Parquet to a new `path`. Return the count as `rows`, and `measures`, without a second pass."""
     observation = Observation()
-    rows.observe(observation, *map(F.expr, ("count(*) AS rows", *measures))).write.parquet(path)
+    named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
+    rows.observe(observation, *named).write.parquet(path)
     return observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute `rows` once into scratch space; return the stored copy and its row count."""
+def materialize_observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, along with what `write_observed` returns."""
     path = scratch_folder(rows.sparkSession, "step")
-    written = write_observed(rows, path)["rows"]
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), written
+    observed = write_observed(rows, path, **measures)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observed
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space. The copy has no lineage, and a size that is known."""
-    return materialize_counted(rows)[0]
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

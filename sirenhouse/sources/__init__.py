@@ -1 +1 @@
-"""Where data is read and written: landed files, the Parquet warehouse and shared scratch space."""
+"""Where data is read and written: landed files and the Parquet warehouse."""

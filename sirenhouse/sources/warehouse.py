@@ -1,9 +1,9 @@
 """Parquet tables that change all at once or not at all.
 
-Plain Parquet folders cannot be updated, and show half-finished writes. So a load writes every new
-piece of a table to a fresh folder (it *stages* it), and then *commits* a small JSON file that names
-the pieces each table now consists of. Nothing is overwritten or removed: readers keep a consistent
-view, a load that stops leaves the last commit intact, and a copy of a warehouse shares its files.
+Plain Parquet folders cannot be updated, and show half-finished writes. So a load writes every new piece of a
+table to a fresh folder (it *stages* it), and then *commits* a small JSON file that names the pieces each table
+now consists of. Nothing is overwritten or removed: readers keep a consistent view, a load that stops leaves
+the last commit intact, and a copy of a warehouse shares its files.
 
     <root>/_commits/0000000042.json
     <root>/ems_clean/<piece>/part-*.parquet
@@ -11,32 +11,43 @@ view, a load that stops leaves the last commit intact, and a copy of a warehouse
 
 from __future__ import annotations
 
-import copy
 import json
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.joins import is_small
+from sirenhouse.operators.frames import no_rows
+from sirenhouse.operators.sizes import stored_bytes
+from sirenhouse.scratch import scratch_folder, write_observed
 from sirenhouse.sources.folders import Folders
-from sirenhouse.sources.scratch import scratch_folder, write_observed
 from sirenhouse.tables import ALL_TABLES, Table
 
 COMMITS = "_commits"
 
-# Per table, the path of each piece with the greatest id in it, where that is known.
-Pieces = dict[str, dict[str, int | None]]
+# Up to this size, writing a table again is cheaper than finding the files that must change.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# Pieces with fewer rows are merged once a table has more than so many of them.
+SMALL_PIECE_ROWS = 1_000_000
+MOST_SMALL_PIECES = 24
 
 
 class ConcurrentLoadError(RuntimeError):
     """Another process has committed since this one opened the warehouse."""
 
 
+class Piece(NamedTuple):
+    """What is known about a folder or file of a table: its row count, and an id that none of its rows exceeds."""
+
+    rows: int | None = None
+    top_id: int | None = None
+
+
 @dataclass(frozen=True)
 class Change:
     """Rows that are written but not yet part of their table."""
@@ -46,14 +57,14 @@ class Change:
     rows: int
     top_id: int | None = None
     # The earlier pieces that stay in the table; None keeps them all.
-    keeps: tuple[str, ...] | None = None
+    keeps: Mapping[str, Piece] | None = None
 
 
 class Warehouse:
     """The tables under one root folder. One process at a time may write to them.
 
-    A root without commits may hold an export, with one `<table name>.parquet` per table. Those files
-    are then the tables' first pieces. A table that has no piece yet reads as empty.
+    A root without commits may hold an export, with one `<table name>.parquet` per table. Those files are then
+    the tables' first pieces. A table that has no piece yet reads as empty, so none has to be created.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -61,16 +72,19 @@ class Warehouse:
         self._folders = Folders(spark, root)
         self._lock = threading.RLock()
         self.root = self._folders.root
+        self.version = 0
+        self._pieces: dict[str, dict[str, Piece]] = {}
+        self._marks: dict[str, dict[str, int | None]] = {}
+
         commits = [name for name in self._folders.names(COMMITS) if name.endswith(".json")]
         if commits:
             state = json.loads(self._folders.read_text(f"{COMMITS}/{commits[-1]}"))
+            self.version, self._marks = state["version"], state["marks"]
+            for name, pieces in state["pieces"].items():
+                self._pieces[name] = {path: Piece(*known) for path, known in pieces.items()}
         else:
             exported = [table.name for table in ALL_TABLES if self._folders.exists(f"{table.name}.parquet")]
-            pieces = {name: {f"{self.root}/{name}.parquet": None} for name in exported}
-            state = {"version": 0, "pieces": pieces, "marks": {}}
-        self.version: int = state["version"]
-        self._pieces: Pieces = state["pieces"]
-        self._marks: dict[str, dict[str, int | None]] = state["marks"]
+            self._pieces = {name: {f"{self.root}/{name}.parquet": Piece()} for name in exported}
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> Self:
@@ -90,113 +104,129 @@ class Warehouse:
         if source is not None:
             original = cls.open(spark, source)
             names = {table.name for table in tables}
-            sandbox._pieces = {name: paths for name, paths in original._pieces.items() if name in names}
+            sandbox._pieces = {name: pieces for name, pieces in original._pieces.items() if name in names}
             sandbox._marks = {name: marks for name, marks in original._marks.items() if name in names}
             sandbox.commit()
         return sandbox
 
-    def frozen(self) -> Self:
-        """A view that stays at the present commit."""
-        return copy.copy(self)
+    # Reading
 
     def read(self, table: Table, after: Sequence[Change] = ()) -> DataFrame:
-        """The table as last committed, or as it would be `after` some staged changes."""
-        return self._scan(table, list(_apply(self._pieces, after).get(table.name, {})))
+        """The table as last committed, or as it would be `after` some staged changes.
+
+        The DataFrame keeps showing these rows, whatever is committed later.
+        """
+        return self._scan(table, self._pieces_after(after).get(table.name, {}))
 
     def read_above(self, table: Table, last_id: int | None) -> DataFrame:
         """The rows with an id above `last_id`, or all for None. Older pieces are not even listed."""
         if last_id is None:
             return self.read(table)
-        pieces = self._pieces.get(table.name, {})
-        recent = [path for path, top_id in pieces.items() if top_id is None or top_id > last_id]
-        return self._scan(table, recent).where(f"{table.id_column} > {last_id}")
-
-    def read_since(self, table: Table, earlier: Warehouse) -> DataFrame:
-        """The pieces committed since the `earlier` view: the new rows of a table that was appended to."""
-        old = earlier._pieces.get(table.name, {})
-        return self._scan(table, [path for path in self._pieces.get(table.name, {}) if path not in old])
+        pieces = self.pieces(table)
+        recent = [path for path, piece in pieces.items() if piece.top_id is None or piece.top_id > last_id]
+        return self._scan(table, recent).where(F.col(table.id_column) > last_id)
 
     def read_change(self, change: Change) -> DataFrame:
         """The rows that `change` has written."""
         return self._scan(change.table, [change.path] if change.rows else [])
 
+    def pieces(self, table: Table) -> Mapping[str, Piece]:
+        """The folders and files that the table consists of, by path."""
+        return self._pieces.get(table.name, {})
+
     def mark(self, table: Table, name: str) -> int | None:
         """A number that was committed along with `table`, such as how far its load has come."""
         return self._marks.get(table.name, {}).get(name)
 
     def last_id(self, table: Table) -> int:
-        """The greatest id that `table` has ever held, at least 0. Only an export is scanned for it."""
-        known = self.mark(table, "last_id")
-        if known is not None:
-            return known
-        found = self.read(table).selectExpr(f"max({table.id_column})").first()[0] if self.has_rows(table) else None
-        with self._lock:
-            return self._marks.setdefault(table.name, {}).setdefault("last_id", max(found or 0, 0))
+        """The greatest id that `table` has ever held, at least 0. Only an export is scanned for it, once."""
+        if self.mark(table, "last_id") is None:
+            pieces = self.pieces(table)
+            top_id = self.read(table).select(F.max(table.id_column)).first()[0] if pieces else None
+            with self._lock:
+                self._pieces[table.name] = {path: Piece(top_id=top_id) for path in pieces}
+                self._marks.setdefault(table.name, {})["last_id"] = max(top_id or 0, 0)
+        return self.mark(table, "last_id")
 
-    def has_rows(self, table: Table) -> bool:
-        """False if the table is known to be empty without reading it."""
-        return bool(self._pieces.get(table.name))
+    # Writing
 
     def stage_append(self, table: Table, rows: DataFrame) -> Change:
-        """Write `rows` in the table's declared schema, to be added to it."""
+        """Write `rows` in the table's declared schema, to be added to it. Other columns are left out."""
+        if missing := table.columns.keys() - rows.columns:
+            raise ValueError(f"rows for {table.name} lack {', '.join(sorted(missing))}")
         path = f"{self.root}/{table.name}/{uuid4().hex}"
-        declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        measures = [f"max({table.id_column}) AS top_id"] if table.id_column else []
-        return Change(table, path, **write_observed(declared, path, *measures))
+        measures = {"top_id": F.max(table.id_column)} if table.id_column else {}
+        return Change(table, path, **write_observed(rows.to(table.schema), path, **measures))
 
-    def stage_replace(self, table: Table, rows: DataFrame) -> Change:
-        """Write `rows` to take the place of all that the table holds."""
-        return replace(self.stage_append(table, rows), keeps=())
+    def stage_replace(self, table: Table, rows: DataFrame, paths: Collection[str] | None = None) -> Change:
+        """Write `rows` to take the place of the pieces at `paths`, by default of the whole table."""
+        keeps = {path: piece for path, piece in self.pieces(table).items() if paths is not None and path not in paths}
+        return replace(self.stage_append(table, rows), keeps=keeps)
 
     def stage_upsert(
         self, table: Table, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> Change:
         """Write `rows` to take the place of the stored rows that have the keys of `replacing`.
 
-        By default those are the keys of `rows` themselves. Only the files that hold such a key are
-        written again. A small table is written again whole, which also keeps it in few files.
+        By default those are the keys of `rows` themselves. Only the files that hold such a key are written
+        again. A small table is written again whole, which also keeps it in few files.
         """
         outdated = (rows if replacing is None else replacing).select(*keys).distinct()
-        rewritten, keeps = self.read(table), ()
-        if self.has_rows(table) and not is_small(rewritten):
+        rewritten, keeps = self.read(table), {}
+        if stored_bytes(rewritten) > SMALL_TABLE_BYTES:
+            hits = rewritten.select(*keys, "_metadata.file_path").distinct().join(outdated, list(keys), "left_semi")
             # One path per file: no more than Spark itself lists in order to read the table.
-            hits = rewritten.selectExpr(*keys, "_metadata.file_path").distinct().join(outdated, list(keys), "left_semi")
             touched = {_plain_path(row.file_path) for row in hits.select("file_path").distinct().collect()}
-            keeps = tuple(sorted({_plain_path(path) for path in rewritten.inputFiles()} - touched))
-            rewritten = self._scan(table, sorted(touched))
+            rewritten, keeps = self._scan(table, sorted(touched)), self._pieces_without(table, touched)
         survivors = rewritten.join(outdated, list(keys), "left_anti")
         return replace(self.stage_append(table, survivors.unionByName(rows.select(*table.columns))), keeps=keeps)
 
     def commit(self, *changes: Change, marks: Mapping[tuple[Table, str], int | None] | None = None) -> None:
         """Make staged changes, and `marks`, visible together."""
         with self._lock:
-            new_marks = {name: dict(values) for name, values in self._marks.items()}
+            updates = dict(marks or {})
             for change in changes:
                 if change.table.id_column:
-                    last_id = max(self.last_id(change.table), change.top_id or 0)
-                    new_marks.setdefault(change.table.name, {})["last_id"] = last_id
-            for (table, name), value in (marks or {}).items():
+                    updates[change.table, "last_id"] = max(self.last_id(change.table), change.top_id or 0)
+            new_marks = {name: dict(values) for name, values in self._marks.items()}
+            for (table, name), value in updates.items():
                 new_marks.setdefault(table.name, {})[name] = value
-            state = {"version": self.version + 1, "pieces": _apply(self._pieces, changes), "marks": new_marks}
+
+            state = {"version": self.version + 1, "pieces": self._pieces_after(changes), "marks": new_marks}
             try:
                 self._folders.create_text(f"{COMMITS}/{state['version']:010d}.json", json.dumps(state))
             except FileExistsError as taken:
                 raise ConcurrentLoadError(f"{self.root} has changed since it was opened") from taken
             self.version, self._pieces, self._marks = state["version"], state["pieces"], new_marks
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
-
-
-def _apply(pieces: Pieces, changes: Iterable[Change]) -> Pieces:
-    result = dict(pieces)
-    for change in changes:
-        kept = result.get(change.table.name, {}) if change.keeps is None else dict.fromkeys(change.keeps)
-        result[change.table.name] = {**kept, change.path: change.top_id} if change.rows else kept
-    return result
+    def compact(self, most_small_pieces: int = MOST_SMALL_PIECES) -> None:
+        """Merge the small pieces that frequent loads leave, in every table that has too many. No row changes."""
+        for table in ALL_TABLES:
+            small = [path for path, piece in self.pieces(table).items() if 0 < (piece.rows or 0) < SMALL_PIECE_ROWS]
+            if len(small) > most_small_pieces:
+                self.commit(self.stage_replace(table, self._scan(table, small).hint("rebalance"), small))
+
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
+
+    def _pieces_after(self, changes: Iterable[Change]) -> dict[str, dict[str, Piece]]:
+        tables = dict(self._pieces)
+        for change in changes:
+            kept = tables.get(change.table.name, {}) if change.keeps is None else change.keeps
+            added = {change.path: Piece(change.rows, change.top_id)} if change.rows else {}
+            tables[change.table.name] = {**kept, **added}
+        return tables
+
+    def _pieces_without(self, table: Table, files: set[str]) -> dict[str, Piece]:
+        """The table's pieces, where one that holds some of `files` gives way to its other files."""
+        kept = {}
+        for path, piece in self.pieces(table).items():
+            if any(f"{file}/".startswith(f"{path}/") for file in files):
+                others = set(map(_plain_path, self._scan(table, [path]).inputFiles())) - files
+                kept.update(dict.fromkeys(sorted(others), Piece(top_id=piece.top_id)))
+            else:
+                kept[path] = piece
+        return kept
 
 
 def _plain_path(uri: str) -> str:

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sirenhouse.operators.grouping import aggregate, stack, union_all
+from sirenhouse.functions.text import null_to_empty
+from sirenhouse.operators.frames import unfold, union_all
 from sirenhouse.operators.joins import lookup_all
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.tables import DIM_COMPLAINT, DIM_LOOKUP, DIM_PROVIDER, DIM_SYMPTOM, FACT, MEMBER_TABLES, Table
+from sirenhouse.tables import DIM_COMPLAINT, DIM_LOOKUP, DIM_PROVIDER, DIM_SYMPTOM, FACT, Table
 
 # Every value of the member that stands in for a missing attribute.
 UNKNOWN = "UNKNOWN"
-# The effective dates of a provider version that has no known start or end.
-OPEN_START = "DATE '1900-01-01'"
-OPEN_END = "DATE '9999-12-31'"
 
 # Dimensions have up to three values. Under these names they can be treated, and listed, alike.
 VALUES = ("value_1", "value_2", "value_3")
 
-MemberTables = Mapping[Table, DataFrame]
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -39,26 +36,21 @@ class Dimension:
     def values(self) -> tuple[str, ...]:
         return VALUES[: len(self.value_columns)]
 
-    def members(self, stored: MemberTables) -> DataFrame:
-        """The members in a form common to all dimensions. Only providers can be other than current."""
-        rows = stored[self.table]
+    @property
+    def common_names(self) -> dict[str, str]:
+        """Its key and value columns, each with the name that it has in all dimensions."""
+        return {self.key_column: "member_key", **dict(zip(self.value_columns, VALUES))}
+
+    def members(self, warehouse: Warehouse, after: Sequence[Change] = ()) -> DataFrame:
+        """Its rows under the `common_names`, with `dim_name`. Only providers can be other than current."""
+        rows = warehouse.read(self.table, after).withColumnsRenamed(self.common_names)
         if self.table == DIM_LOOKUP:
-            rows = rows.where(f"dim_name = '{self.name}'")
-        validity = ("is_current", "effective_start", "effective_end")
+            rows = rows.where(F.col("dim_name") == self.name)
+        constants = {"dim_name": F.lit(self.name)}
         if self.table != DIM_PROVIDER:
-            validity = ("true AS is_current", f"{OPEN_START} AS effective_start", f"{OPEN_END} AS effective_end")
-        return rows.selectExpr(
-            f"'{self.name}' AS dim_name",
-            f"{self.key_column} AS member_key",
-            *as_values(self.value_columns),
-            "unknown_flag",
-            *validity,
-        )
-
-    def as_stored(self, members: DataFrame) -> DataFrame:
-        """Rows in the form of `members`, under the column names of the dimension's table."""
-        sources = {self.key_column: "member_key", **dict(zip(self.value_columns, VALUES))}
-        return members.selectExpr(*(f"{sources.get(column, column)} AS {column}" for column in self.table.columns))
+            constants["is_current"] = F.lit(True)
+            constants.update(dict.fromkeys(VALUES[len(self.values) :], F.lit(None).cast("string")))
+        return rows.withColumns(constants)
 
 
 @dataclass(frozen=True)
@@ -73,6 +65,16 @@ class Role:
     def key(self) -> str:
         return f"{self.name}_key"
 
+    @property
+    def member(self) -> str:
+        """The column that `with_members` adds for this role."""
+        return f"{self.name}_member"
+
+    @property
+    def values(self) -> list[Column]:
+        """A clean row's three values for this role, with '' where it has none."""
+        return [*map(null_to_empty, self.attributes), *[F.lit("")] * (len(VALUES) - len(self.attributes))]
+
 
 COUNTY = Dimension("county", DIM_LOOKUP, "member_key", ("member_name",), width=100)
 COMPLAINT = Dimension(
@@ -100,58 +102,57 @@ ROLES = (
 )
 
 
-def as_values(columns: Sequence[str]) -> list[str]:
-    """`columns` under the names in VALUES, filled up with nulls."""
-    padded = [*columns, *["CAST(NULL AS STRING)"] * (len(VALUES) - len(columns))]
-    return [f"{column} AS {value}" for column, value in zip(padded, VALUES)]
-
-
-def folded(columns: Sequence[str], count: int = len(VALUES)) -> list[str]:
-    """`columns` with '' for null, filled up with '' to `count`: the form in which members compare."""
-    return [*(f"coalesce({column}, '')" for column in columns), *["''"] * (count - len(columns))]
+def natural_key(columns: Sequence[str], ignore_case: bool = False) -> Column:
+    """The form in which members compare: exactly, except that null equals empty.
 
+    With `ignore_case`, case and trailing spaces do not count either, as in a case-insensitive database.
+    """
+    values = [null_to_empty(F.lower(F.rtrim(column)) if ignore_case else column) for column in columns]
+    return F.struct(*(value.alias(name) for value, name in zip(values, VALUES))) if len(values) > 1 else values[0]
 
-def read_member_tables(
-    warehouse: Warehouse, tables: Iterable[Table] = MEMBER_TABLES, after: Sequence[Change] = ()
-) -> MemberTables:
-    return {table: warehouse.read(table, after) for table in tables}
 
+def all_members(
+    warehouse: Warehouse, dimensions: Iterable[Dimension] = DIMENSIONS, after: Sequence[Change] = ()
+) -> DataFrame:
+    """The members of several dimensions, told apart by `dim_name`."""
+    return union_all(dimension.members(warehouse, after) for dimension in dimensions)
 
-def all_members(stored: MemberTables) -> DataFrame:
-    """The members of all six dimensions, told apart by `dim_name`."""
-    return union_all(dimension.members(stored) for dimension in DIMENSIONS)
 
+def count_references(facts: DataFrame, name: str = "fact_refs") -> DataFrame:
+    """How often facts point to each (dim_name, member_key), in whichever role."""
+    member = ["dim_name", "member_key"]
+    references = facts.select(unfold(member, ((role.dimension.name, F.col(role.key)) for role in ROLES)))
+    return references.groupBy(*member).agg(F.count("*").alias(name))
 
-def member_references(facts: DataFrame, *kept: str) -> DataFrame:
-    """Seven rows per fact: its `role_name`, and the `dim_name` and `member_key` it points to there."""
-    roles = ((f"'{role.name}'", f"'{role.dimension.name}'", role.key) for role in ROLES)
-    return facts.selectExpr(*kept, stack(roles, ["role_name", "dim_name", "member_key"]))
 
+def with_members(
+    warehouse: Warehouse, facts: DataFrame, roles: Iterable[Role] = ROLES, spread_by: Sequence[str] = ("encounter_key",)
+) -> DataFrame:
+    """Add each role's `member` column, with the member's values and `unknown_flag`; null if there is none.
 
-def count_references(facts: DataFrame, name: str = "fact_refs") -> DataFrame:
-    """How often facts point to each (dim_name, member_key), in whichever role."""
-    return aggregate(member_references(facts), ["dim_name", "member_key"], f"count(*) AS {name}")
+    `facts` may also be totals by member key. `spread_by` is as in `lookup_all`.
+    """
+    tables = []
+    for role in roles:
+        member = F.struct(*role.dimension.values, "unknown_flag")
+        members = role.dimension.members(warehouse).select("member_key", member).toDF(role.key, role.member)
+        tables.append((members, [role.key]))
+    return lookup_all(facts, tables, spread_by)
 
 
 def with_attributes(
     warehouse: Warehouse, facts: DataFrame, attributes: Sequence[str], spread_by: Sequence[str] = ("encounter_key",)
 ) -> DataFrame:
-    """Add member values, under their clean-table names, to facts or to totals by member key.
-
-    A key without a member reads as UNKNOWN, so no fact is lost. `spread_by` is as in `lookup_all`.
-    """
-    roles = {role: [name for name in role.attributes if name in attributes] for role in ROLES}
-    roles = {role: names for role, names in roles.items() if names}
-    stored = read_member_tables(warehouse, {role.dimension.table for role in roles})
-    tables, values = [], []
-    for role, names in roles.items():
-        columns = [f"{VALUES[role.attributes.index(name)]} AS {name}" for name in names]
-        members = role.dimension.members(stored)
-        tables.append(
-            (members.selectExpr(f"member_key AS {role.key}", f"true AS _has_{role.name}", *columns), [role.key])
-        )
-        values += [f"IF(_has_{role.name}, {name}, '{UNKNOWN}') AS {name}" for name in names]
-    return lookup_all(facts, tables, spread_by).selectExpr(*facts.columns, *values)
+    """Add member values under their clean-table names. A key without a member reads as UNKNOWN."""
+    roles = [role for role in ROLES if set(role.attributes) & set(attributes)]
+    values = {
+        attribute: F.when(F.isnull(role.member), UNKNOWN).otherwise(F.col(role.member)[value])
+        for role in roles
+        for attribute, value in zip(role.attributes, VALUES)
+        if attribute in attributes
+    }
+    described = with_members(warehouse, facts, roles, spread_by).withColumns(values)
+    return described.drop(*(role.member for role in roles))
 
 
 def read_star(warehouse: Warehouse, *attributes: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stored tables replayed through the streams, on a sandbox.
 
-Each job takes (spark, location). The table arrives in waves; the stream is stopped after each and resumed
+Each job takes (spark, location). The whole table arrives in waves; the stream is stopped after each and resumed
 from its checkpoint, as a scheduled stream is. The job returns what the stream has stored at the end.
 """
 
@@ -10,92 +10,111 @@ from collections.abc import Callable, Iterable
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sirenhouse import feed
-from sirenhouse.functions.times import microseconds
+from sirenhouse.functions.times import whole_seconds
+from sirenhouse.jobs.file_loads import account_for_runs
 from sirenhouse.jobs.gold_loads import read_back
-from sirenhouse.operators.grouping import aggregate
+from sirenhouse.scratch import materialize_observed, scratch_folder
 from sirenhouse.sources.folders import Folders
 from sirenhouse.sources.landing import land_files, scan_lines
-from sirenhouse.sources.scratch import scratch_folder
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.streaming import streams
-from sirenhouse.tables import CLEAN, FACT, FEED_LINES, HOURLY_REJECTS, LIVE_TOTALS, RAW, Table
+from sirenhouse.tables import CLEAN, FACT, FEED_LINES, HOURLY_REJECTS, LIVE_TOTALS, RAW
 
 WAVES = 3
 
 
+def stream_warehouse_load(spark: SparkSession, location: str) -> DataFrame:
+    """Take the files of `feed_lines` through all layers as they land, and account for every row of each."""
+    warehouse = Warehouse.sandbox(spark)
+    _replay_files(spark, location, partial(streams.warehouse_writer, warehouse, stream_id=str(uuid4())))
+    return account_for_runs(warehouse)
+
+
 def stream_bronze_ingest(spark: SparkSession, location: str) -> DataFrame:
     """Land the files of `feed_lines` in two waves while a stream watches the folder; return the raw table."""
-    warehouse, landing = Warehouse.sandbox(spark), scratch_folder(spark, "landing")
-    lines = Warehouse.open(spark, location).read(FEED_LINES)
-    waves = [partial(land_files, lines.where(f"pmod(xxhash64(file_name), 2) = {wave}"), landing) for wave in range(2)]
-    stream_id = str(uuid4())
-    play(spark, waves, lambda: streams.bronze_writer(warehouse, scan_lines(spark.readStream, landing), stream_id))
+    warehouse = Warehouse.sandbox(spark)
+    _replay_files(spark, location, partial(streams.bronze_writer, warehouse, stream_id=str(uuid4())))
     return warehouse.read(RAW).select("file_name", "source_row_num", "run_id", *feed.RAW_FIELDS)
 
 
 def stream_silver_load(spark: SparkSession, location: str) -> DataFrame:
     """Stream the raw table into empty silver tables; return the clean table, equal to one batch load's."""
     warehouse = Warehouse.sandbox(spark)
-    replay(spark, location, RAW, "bronze_id", partial(streams.silver_writer, warehouse))
-    return warehouse.read(CLEAN).select("record_hash", "bronze_id", "run_id", "file_name", "source_row_num", *feed.TYPED_COLUMNS)
+    replay(Warehouse.open(spark, location).read(RAW), F.col("bronze_id"), partial(streams.silver_writer, warehouse))
+    lineage = ("bronze_id", "run_id", "file_name", "source_row_num")
+    return warehouse.read(CLEAN).select("record_hash", *lineage, *feed.TYPED_COLUMNS)
 
 
 def stream_gold_publish(spark: SparkSession, location: str) -> DataFrame:
     """Stream the clean table into an empty star; return the facts, read back through the dimensions."""
     warehouse = Warehouse.sandbox(spark)
-    replay(spark, location, CLEAN, "silver_id", partial(streams.gold_writer, warehouse))
+    replay(Warehouse.open(spark, location).read(CLEAN), F.col("silver_id"), partial(streams.gold_writer, warehouse))
     return read_back(warehouse, warehouse.read(FACT))
 
 
 def stream_daily_summary(spark: SparkSession, location: str) -> DataFrame:
     """Stream the clean table into live daily county totals, and return them."""
     warehouse = Warehouse.sandbox(spark)
-    replay(spark, location, CLEAN, "silver_id", partial(streams.daily_totals_writer, warehouse))
+    used = ("silver_id", "load_utc", "incident_dttm", "incident_county", *feed.FLAGS)
+    clean = Warehouse.open(spark, location).read(CLEAN).select(*used)
+    replay(clean, F.col("silver_id"), partial(streams.daily_totals_writer, warehouse))
     return warehouse.read(LIVE_TOTALS)
 
 
 def stream_reject_monitor(spark: SparkSession, location: str) -> DataFrame:
     """Stream the raw table into reject counts and alerts per load hour, and return them."""
     warehouse = Warehouse.sandbox(spark)
-    replay(spark, location, RAW, "bronze_id", partial(streams.reject_monitor_writer, warehouse))
+    raw = Warehouse.open(spark, location).read(RAW).select("bronze_id", "load_utc", *feed.RULE_FIELDS.values())
+    replay(raw, F.col("bronze_id"), partial(streams.reject_monitor_writer, warehouse))
     return warehouse.read(HOURLY_REJECTS)
 
 
 def stream_recent_dedupe(spark: SparkSession, location: str) -> DataFrame:
     """Stream the raw table through a week's memory of fingerprints; return how often each one passed."""
-    passed = scratch_folder(spark, "passed")
+    output = scratch_folder(spark, "passed")
 
     def writer(raw: DataFrame) -> DataStreamWriter:
-        return streams.drop_recent_repeats(raw).writeStream.format("parquet").option("path", passed)
+        return streams.drop_recent_repeats(raw).writeStream.format("parquet").option("path", output)
 
-    replay(spark, location, RAW, microseconds("load_utc"), writer)
-    return aggregate(spark.read.schema("record_hash STRING").parquet(passed), ["record_hash"], "count(*) AS times_passed")
+    replay(Warehouse.open(spark, location).read(RAW), whole_seconds("load_utc"), writer)
+    passed = spark.read.schema("record_hash STRING").parquet(output)
+    return passed.groupBy("record_hash").agg(F.count("*").alias("times_passed"))
 
 
-def replay(
-    spark: SparkSession, location: str, table: Table, order: str, writer: Callable[[DataFrame], DataStreamWriter]
-) -> None:
-    """Feed all of `table` to a stream, in waves of about equal size that rise in the integer `order`."""
-    rows = Warehouse.open(spark, location).read(table)
-    shares = ", ".join(str(wave / WAVES) for wave in range(1, WAVES))
-    cuts = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or [0]
-    wave = " + ".join(f"IF({order} > {cut}L, 1, 0)" for cut in cuts)
+def replay(rows: DataFrame, order: Column, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Feed all `rows` to a stream, in waves of about equal size that rise in the integer `order`."""
+    spark = rows.sparkSession
+    shares = [wave / WAVES for wave in range(1, WAVES)]
+    cuts = rows.select(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
+    wave = sum(((order > cut).cast("int") for cut in cuts), start=F.lit(0))
 
     # The stream does not see a folder whose name starts with an underscore, until it is moved.
     inbox = Folders(spark, scratch_folder(spark, "inbox"))
-    rows.selectExpr("*", f"{wave} AS wave").write.partitionBy("wave").parquet(f"{inbox.root}/_waiting")
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{inbox.root}/_waiting")
     waiting = [name for name in inbox.names("_waiting") if name.startswith("wave=")]
     waves = [partial(inbox.rename, f"_waiting/{name}", name.replace("=", "-")) for name in waiting]
 
-    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox.root)
-    play(spark, waves or [lambda: None], lambda: writer(stream))
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.root)
+    _play(spark, waves or [lambda: None], lambda: writer(stream))
+
+
+def _replay_files(spark: SparkSession, location: str, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Land all files of `feed_lines`, whole and in two waves in name order, for a stream of their lines."""
+    landing = scratch_folder(spark, "landing")
+    lines = Warehouse.open(spark, location).read(FEED_LINES)
+    names, counted = materialize_observed(lines.select("file_name").distinct())
+    middle = names.orderBy("file_name").offset(counted["rows"] // 2).first()
+    lands_first = F.col("file_name") < (middle.file_name if middle else "")
+    waves = [partial(land_files, lines.where(in_wave), landing) for in_wave in (lands_first, ~lands_first)]
+    _play(spark, waves, lambda: writer(scan_lines(spark.readStream, landing)))
 
 
-def play(spark: SparkSession, waves: Iterable[Callable[[], None]], writer: Callable[[], DataStreamWriter]) -> None:
+def _play(spark: SparkSession, waves: Iterable[Callable[[], None]], writer: Callable[[], DataStreamWriter]) -> None:
     """Let each wave arrive, and run a stream from one checkpoint until it has caught up."""
     checkpoint = scratch_folder(spark, "checkpoint")
     for arrive in waves:

@@ -1,7 +1,7 @@
 """Writers for the streams. Each takes a streaming DataFrame and returns a writer that is not yet started.
 
-The caller adds the trigger and the checkpoint. Spark may hand over a batch again after a failure; every
-writer here stores the same result then, because it skips or replaces what the batch stored before.
+The caller adds the trigger and the checkpoint. Spark may hand over a batch again after a failure; every writer
+here stores the same result then, because it skips or replaces what the batch stored before.
 """
 
 from __future__ import annotations
@@ -9,21 +9,33 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sirenhouse.functions.records import ERROR_TYPE, FINGERPRINT
+from sirenhouse.functions.records import error_type, fingerprint
 from sirenhouse.functions.times import hour_start, microseconds
-from sirenhouse.operators.grouping import aggregate
-from sirenhouse.operators.joins import salt
+from sirenhouse.operators.joins import hash_bucket
+from sirenhouse.operators.spans import Span
 from sirenhouse.plans.bronze import load_bronze
 from sirenhouse.plans.gold import stage_star
-from sirenhouse.plans.silver import Span, stage_silver
+from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
+from sirenhouse.plans.runner import load_lines
+from sirenhouse.plans.silver import stage_silver
 from sirenhouse.plans.summary import DAY, day_totals
-from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import ERROR_COUNTS, FACT, HOURLY_REJECTS, LIVE_TOTALS, Table
+from sirenhouse.sources.warehouse import Change, Warehouse
+from sirenhouse.tables import ERROR_COUNTS, HOURLY_REJECTS, LIVE_TOTALS, Table
 
 # An hour raises an alert if more than one row in this many is rejected.
 ALERT_ONE_IN = 20
+# The copies of one record are thinned out by this many tasks before they meet.
+DEDUPE_SALTS = 1024
+
+
+def warehouse_writer(
+    warehouse: Warehouse, lines: DataFrame, stream_id: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataStreamWriter:
+    """Take each newly landed file through all three layers, with audit and step log. See `bronze_writer`."""
+    return lines.writeStream.foreachBatch(lambda batch, _: load_lines(warehouse, batch, options, stream_id))
 
 
 def bronze_writer(warehouse: Warehouse, lines: DataFrame, stream_id: str) -> DataStreamWriter:
@@ -31,42 +43,43 @@ def bronze_writer(warehouse: Warehouse, lines: DataFrame, stream_id: str) -> Dat
 
     A file must appear whole, by a rename. If it comes in parts, do not limit the files per trigger.
     """
-    return lines.writeStream.foreachBatch(lambda batch, _: load_bronze(warehouse, batch, stream_id))
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        load_bronze(warehouse, batch, stream_id)
+        warehouse.compact()
+
+    return lines.writeStream.foreachBatch(store)
 
 
 def silver_writer(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Load arriving raw rows. The clean table is the memory of content, so no repeat is ever too late."""
-    return _each_batch(raw, lambda batch: warehouse.commit(*stage_silver(warehouse, batch, Span.of(batch, "bronze_id"))))
+    return _committing(warehouse, raw, lambda batch: stage_silver(warehouse, batch, Span.of(batch, "bronze_id")))
 
 
 def gold_writer(warehouse: Warehouse, clean: DataFrame) -> DataStreamWriter:
     """Publish arriving clean rows: first the days and members that a batch needs, then its facts."""
-
-    def publish(batch: DataFrame) -> None:
-        _, changes = stage_star(warehouse, batch, warehouse.read(FACT))
-        warehouse.commit(*changes)
-
-    return _each_batch(clean, publish)
+    return _committing(warehouse, clean, lambda batch: stage_star(warehouse, batch, Span.of(batch, "silver_id")))
 
 
 def daily_totals_writer(warehouse: Warehouse, clean: DataFrame) -> DataStreamWriter:
     """Keep totals per incident date and county across all runs.
 
-    There is no watermark, on purpose: incidents are reported months late, and a single placeholder date
-    in 2099 would shut out every later row. The state has one entry per date and county.
+    There is no watermark, on purpose: incidents are reported months late, and a single placeholder date in
+    2099 would shut out every later row. The state has one entry per date and county.
     """
-    return _upserting(warehouse, LIVE_TOTALS, day_totals(clean, also=("max(load_utc) AS last_load_utc",)), DAY)
+    totals = day_totals(clean, also=[F.max("load_utc").alias("last_load_utc")])
+    return _upserting(warehouse, LIVE_TOTALS, totals, DAY)
 
 
 def reject_monitor_writer(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Keep rows and rejects per load hour, with an alert on a high rate. The state has one entry per hour."""
-    hours = aggregate(
-        raw.selectExpr("load_utc", f"{ERROR_TYPE} AS error_type"),
-        [f"{hour_start('load_utc')} AS load_hour"],
-        "count(*) AS rows_in",
-        *(f"count_if(error_type = '{error}') AS {column}" for error, column in ERROR_COUNTS.items()),
-        "count(error_type) / count(*) AS reject_rate",
-        f"count(error_type) * {ALERT_ONE_IN} > count(*) AS alert",
+    judged = raw.select(hour_start("load_utc").alias("load_hour"), error_type().alias("error_type"))
+    rows, rejects = F.count("*"), F.count("error_type")
+    hours = judged.groupBy("load_hour").agg(
+        rows.alias("rows_in"),
+        *(F.count_if(F.col("error_type") == error).alias(column) for error, column in ERROR_COUNTS.items()),
+        (rejects / rows).alias("reject_rate"),
+        (rejects * ALERT_ONE_IN > rows).alias("alert"),
     )
     return _upserting(warehouse, HOURLY_REJECTS, hours, ["load_hour"])
 
@@ -74,18 +87,19 @@ def reject_monitor_writer(warehouse: Warehouse, raw: DataFrame) -> DataStreamWri
 def drop_recent_repeats(raw: DataFrame, memory: str = "7 days") -> DataFrame:
     """Pass on raw rows, with their `record_hash`, unless that was passed within `memory` of load time.
 
-    Older fingerprints are forgotten, so the state does not grow with history; a much later repeat passes
-    again and is left to the silver load. Rows must arrive in order of load time, give or take `memory`.
+    Older fingerprints are forgotten, so the state does not grow with history; a much later repeat passes again
+    and is left to the silver load. Rows must arrive in order of load time, give or take `memory`.
 
-    Streaming deduplication has no map-side step. A first pass by fingerprint and salt therefore thins out
-    a record that is sent very often, before its copies meet in one task.
+    Streaming deduplication has no map-side step. A first pass by fingerprint and salt therefore thins out a
+    record that is sent very often, before its copies meet in one task.
     """
-    hashed = raw.selectExpr(
-        "*",
-        f"{FINGERPRINT} AS record_hash",
-        f"{salt(['bronze_id'])} AS _salt",
-        # Only distances on this clock matter. It is free of zones, and never behind the first watermark.
-        f"timestamp_micros({microseconds('load_utc')} + 1000) AS _clock",
+    hashed = raw.withColumns(
+        {
+            "record_hash": fingerprint(),
+            "_salt": hash_bucket(["bronze_id"], DEDUPE_SALTS),
+            # Only distances on this clock matter. It is free of zones, and never behind the first watermark.
+            "_clock": F.timestamp_micros(microseconds("load_utc") + 1000),
+        }
     )
     return (
         hashed.withWatermark("_clock", memory)
@@ -96,15 +110,19 @@ def drop_recent_repeats(raw: DataFrame, memory: str = "7 days") -> DataFrame:
 
 
 def _upserting(warehouse: Warehouse, table: Table, totals: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
-    return _each_batch(totals, lambda changed: warehouse.commit(warehouse.stage_upsert(table, changed, keys))).outputMode("update")
+    writer = _committing(warehouse, totals, lambda changed: [warehouse.stage_upsert(table, changed, keys)])
+    return writer.outputMode("update")
 
 
-def _each_batch(stream: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
-    def store_cached(batch: DataFrame, _batch_id: int) -> None:
+def _committing(
+    warehouse: Warehouse, stream: DataFrame, stage: Callable[[DataFrame], Sequence[Change]]
+) -> DataStreamWriter:
+    def store(batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         try:
-            store(batch)
+            warehouse.commit(*stage(batch))
         finally:
             batch.unpersist()
+        warehouse.compact()
 
-    return stream.writeStream.foreachBatch(store_cached)
+    return stream.writeStream.foreachBatch(store)

@@ -5,27 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import types as T
+
 from sirenhouse import feed
 
+BIGINT = T.LongType()
+BOOLEAN = T.BooleanType()
+DATE = T.DateType()
+DOUBLE = T.DoubleType()
+INT = T.IntegerType()
+TEXT = T.StringType()
+TIME = T.TimestampNTZType()
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and column types. `id_column` holds ids that only ever rise."""
 
     name: str
-    columns: Mapping[str, str] = field(compare=False)
+    columns: Mapping[str, T.DataType] = field(compare=False)
     id_column: str | None = None
 
     @property
-    def schema(self) -> str:
-        return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
-
-
-def _typed(kind: str, *columns: str) -> dict[str, str]:
-    return dict.fromkeys(columns, kind)
-
+    def schema(self) -> T.StructType:
+        return T.StructType([T.StructField(column, kind) for column, kind in self.columns.items()])
 
-_LINEAGE = {"run_id": "string", "file_name": "string", "load_utc": "timestamp_ntz", "source_row_num": "bigint"}
 
 # Typed time to the fact column that holds its date as a yyyymmdd number.
 DATE_KEYS = {
@@ -47,142 +51,181 @@ MEMBER_KEYS = (
 )
 AGENCY = ("incident_county", "provider_type_structure", "provider_type_service")
 
-FEED_LINES = Table("feed_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"})
+# Error type to the column that counts it per load hour.
+ERROR_COUNTS = {
+    "INVALID_INCIDENT_DT": "bad_incident_dt",
+    "MISSING_COUNTY": "missing_county",
+    "INVALID_INJURY_FLG": "bad_injury_flg",
+    "INVALID_NALOXONE_FLG": "bad_naloxone_flg",
+    "INVALID_MED_GIVEN_FLG": "bad_medication_flg",
+}
+
+_LINEAGE = {"run_id": TEXT, "file_name": TEXT, "load_utc": TIME, "source_row_num": BIGINT}
+_DAY_TOTALS = {
+    "incident_date": DATE,
+    "incident_county": TEXT,
+    "total_incidents": BIGINT,
+    "injury_yes": BIGINT,
+    "naloxone_yes": BIGINT,
+}
+
+# Bronze
+
+FEED_LINES = Table("feed_lines", {"file_name": TEXT, "line_no": BIGINT, "line_text": TEXT})
+RAW = Table("ems_raw", {"bronze_id": BIGINT, **_LINEAGE, **dict.fromkeys(feed.RAW_FIELDS, TEXT)}, "bronze_id")
 
-RAW = Table("ems_raw", {"bronze_id": "bigint", **_LINEAGE, **_typed("string", *feed.RAW_FIELDS)}, "bronze_id")
+# Silver. In both tables, bronze_id is null in rows taken over from an export that lacks it.
 
-# In the two silver tables, bronze_id is null in rows taken over from an export that lacks it.
 CLEAN = Table(
     "ems_clean",
-    {"silver_id": "bigint", **_LINEAGE, **feed.TYPED_COLUMNS, "record_hash": "string", "bronze_id": "bigint"},
+    {
+        "silver_id": BIGINT,
+        **_LINEAGE,
+        "incident_dttm": TIME,
+        **dict.fromkeys(feed.ATTRIBUTES, TEXT),
+        **dict.fromkeys(feed.MINUTES, INT),
+        **dict.fromkeys(feed.TIMES[1:], TIME),
+        **dict.fromkeys(feed.FLAGS, TEXT),
+        "record_hash": TEXT,
+        "bronze_id": BIGINT,
+    },
     "silver_id",
 )
 REJECT = Table(
     "ems_reject",
     {
-        "reject_id": "bigint",
+        "reject_id": BIGINT,
         **_LINEAGE,
-        **_typed("string", "error_type", "error_message", *feed.REJECT_SNAPSHOT),
-        "bronze_id": "bigint",
+        "error_type": TEXT,
+        "error_message": TEXT,
+        **dict.fromkeys(feed.REJECT_SNAPSHOT, TEXT),
+        "bronze_id": BIGINT,
     },
     "reject_id",
 )
 
+# Gold
+
 FACT = Table(
     "fact_encounter",
     {
-        "encounter_key": "bigint",
-        **_typed("int", *DATE_KEYS.values()),
-        **_typed("bigint", *MEMBER_KEYS),
-        **_typed("int", *feed.MINUTES),
-        **_typed("string", *feed.FLAGS, "run_id", "file_name"),
-        "source_row_number": "bigint",
-        "record_hash": "string",
+        "encounter_key": BIGINT,
+        **dict.fromkeys(DATE_KEYS.values(), INT),
+        **dict.fromkeys(MEMBER_KEYS, BIGINT),
+        **dict.fromkeys(feed.MINUTES, INT),
+        **dict.fromkeys(feed.FLAGS, TEXT),
+        "run_id": TEXT,
+        "file_name": TEXT,
+        "source_row_number": BIGINT,
+        "record_hash": TEXT,
     },
     "encounter_key",
 )
 DIM_DATE = Table(
     "dim_date",
     {
-        "date_key": "int",
-        "full_date": "date",
-        **_typed("int", "cal_year", "cal_quarter", "cal_month", "cal_day", "day_of_week"),
-        **_typed("string", "day_name", "month_name"),
-        "is_weekend": "boolean",
+        "date_key": INT,
+        "full_date": DATE,
+        "cal_year": INT,
+        "cal_quarter": INT,
+        "cal_month": INT,
+        "cal_day": INT,
+        "day_of_week": INT,
+        "day_name": TEXT,
+        "month_name": TEXT,
+        "is_weekend": BOOLEAN,
     },
 )
-DIM_LOOKUP = Table(
-    "dim_lookup", {"member_key": "bigint", **_typed("string", "dim_name", "member_name"), "unknown_flag": "int"}
-)
+DIM_LOOKUP = Table("dim_lookup", {"member_key": BIGINT, "dim_name": TEXT, "member_name": TEXT, "unknown_flag": INT})
 DIM_COMPLAINT = Table(
     "dim_complaint",
     {
-        "complaint_key": "bigint",
-        **_typed("string", "chief_complaint_dispatch", "chief_complaint_anatomic_loc"),
-        "unknown_flag": "int",
+        "complaint_key": BIGINT,
+        "chief_complaint_dispatch": TEXT,
+        "chief_complaint_anatomic_loc": TEXT,
+        "unknown_flag": INT,
     },
 )
 DIM_SYMPTOM = Table(
     "dim_symptom",
-    {
-        "symptom_key": "bigint",
-        **_typed("string", "primary_symptom", "provider_impression_primary"),
-        "unknown_flag": "int",
-    },
+    {"symptom_key": BIGINT, "primary_symptom": TEXT, "provider_impression_primary": TEXT, "unknown_flag": INT},
 )
 DIM_PROVIDER = Table(
     "dim_provider",
     {
-        "provider_key": "bigint",
-        **_typed("string", "provider_type_structure", "provider_type_service", "provider_type_service_level"),
-        **_typed("date", "effective_start", "effective_end"),
-        "is_current": "boolean",
-        "unknown_flag": "int",
+        "provider_key": BIGINT,
+        "provider_type_structure": TEXT,
+        "provider_type_service": TEXT,
+        "provider_type_service_level": TEXT,
+        "effective_start": DATE,
+        "effective_end": DATE,
+        "is_current": BOOLEAN,
+        "unknown_flag": INT,
     },
 )
 AGENCY_HISTORY = Table(
     "agency_history",
     {
-        **_typed("string", *AGENCY),
-        **_typed("date", "effective_start", "effective_end"),
-        "provider_type_service_level": "string",
-        "is_current": "boolean",
-        "version_key": "bigint",
+        **dict.fromkeys(AGENCY, TEXT),
+        "effective_start": DATE,
+        "effective_end": DATE,
+        "provider_type_service_level": TEXT,
+        "is_current": BOOLEAN,
+        "version_key": BIGINT,
     },
     "version_key",
 )
+DAILY_SUMMARY = Table("ems_daily_summary", {"run_id": TEXT, **_DAY_TOTALS, "load_utc": TIME})
 
-_DAY_TOTALS = {
-    "incident_date": "date",
-    "incident_county": "string",
-    **_typed("bigint", "total_incidents", "injury_yes", "naloxone_yes"),
-}
-DAILY_SUMMARY = Table("ems_daily_summary", {"run_id": "string", **_DAY_TOTALS, "load_utc": "timestamp_ntz"})
-LIVE_TOTALS = Table("live_daily_totals", {**_DAY_TOTALS, "last_load_utc": "timestamp_ntz"})
+# Live figures, kept by streams
 
-# Error type to the column that counts it per load hour.
-ERROR_COUNTS = {
-    "INVALID_INCIDENT_DT": "bad_incident_dt",
-    "MISSING_COUNTY": "missing_county",
-    "INVALID_INJURY_FLG": "bad_injury_flg",
-    "INVALID_NALOXONE_FLG": "bad_naloxone_flg",
-    "INVALID_MED_GIVEN_FLG": "bad_medication_flg",
-}
+LIVE_TOTALS = Table("live_daily_totals", {**_DAY_TOTALS, "last_load_utc": TIME})
 HOURLY_REJECTS = Table(
     "hourly_rejects",
     {
-        "load_hour": "timestamp_ntz",
-        **_typed("bigint", "rows_in", *ERROR_COUNTS.values()),
-        "reject_rate": "double",
-        "alert": "boolean",
+        "load_hour": TIME,
+        "rows_in": BIGINT,
+        **dict.fromkeys(ERROR_COUNTS.values(), BIGINT),
+        "reject_rate": DOUBLE,
+        "alert": BOOLEAN,
     },
 )
 
+# Bookkeeping
+
 RUN_AUDIT = Table(
     "run_audit",
     {
-        "run_id": "string",
-        **_typed("timestamp_ntz", "started_utc", "ended_utc"),
-        **_typed("string", "run_status", "file_name"),
-        **_typed("bigint", "rows_bronze", "rows_rejected"),
-        "error_message": "string",
+        "run_id": TEXT,
+        "started_utc": TIME,
+        "ended_utc": TIME,
+        "run_status": TEXT,
+        "file_name": TEXT,
+        "rows_bronze": BIGINT,
+        "rows_rejected": BIGINT,
+        "error_message": TEXT,
     },
 )
 STEP_LOG = Table(
     "run_step_log",
     {
-        "step_log_id": "bigint",
-        **_typed("string", "run_id", "step_name"),
-        **_typed("timestamp_ntz", "started_utc", "ended_utc"),
-        "step_status": "string",
-        **_typed("bigint", "rows_in", "rows_out", "rows_reject"),
-        "error_message": "string",
+        "step_log_id": BIGINT,
+        "run_id": TEXT,
+        "step_name": TEXT,
+        "started_utc": TIME,
+        "ended_utc": TIME,
+        "step_status": TEXT,
+        "rows_in": BIGINT,
+        "rows_out": BIGINT,
+        "rows_reject": BIGINT,
+        "error_message": TEXT,
     },
     "step_log_id",
 )
-LOAD_MARKS = Table("load_marks", {"job_name": "string", "last_bronze_id": "bigint", "updated_utc": "timestamp_ntz"})
+LOAD_MARKS = Table("load_marks", {"job_name": TEXT, "last_bronze_id": BIGINT, "updated_utc": TIME})
 
 SILVER_TABLES = (CLEAN, REJECT, LOAD_MARKS)
 MEMBER_TABLES = (DIM_LOOKUP, DIM_COMPLAINT, DIM_SYMPTOM, DIM_PROVIDER)
 STAR_TABLES = (FACT, *MEMBER_TABLES, DIM_DATE, DAILY_SUMMARY)
-ALL_TABLES = (FEED_LINES, RAW, *SILVER_TABLES, *STAR_TABLES, AGENCY_HISTORY, RUN_AUDIT, STEP_LOG)
+LAYER_TABLES = (RAW, *SILVER_TABLES, *STAR_TABLES)
+ALL_TABLES = (FEED_LINES, *LAYER_TABLES, AGENCY_HISTORY, LIVE_TOTALS, HOURLY_REJECTS, RUN_AUDIT, STEP_LOG)
