@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sirenhouse import feed
 from sirenhouse.functions.text import blank_to_null, is_bad_flag, is_blank, null_to_empty, read_flag, read_minutes
-from sirenhouse.functions.times import read_time, read_times
+from sirenhouse.functions.times import is_time, read_times
 
 
 def _built_once(build: Callable) -> Callable:
@@ -51,7 +51,7 @@ def _conversions(bad_flag: str | None) -> dict[str, Column]:
 def fails_rule(field: str) -> Column:
     """True if `field` breaks its rule: a time must be readable, a flag blank or a flag word, text filled."""
     if field in feed.TIME_FIELDS:
-        return read_time(field).isNull()
+        return ~is_time(field)
     return is_bad_flag(field) if field in feed.FLAGS else is_blank(field)
 
 

@@ -25,12 +25,7 @@ MONTH_FIRST = (
 
 
 def read_time(text: Column | str) -> Column:
-    """The time that `text` spells, rounded half up to whole seconds, or null.
-
-    Spark's cast alone would take too much, such as a bare year or a zone. So a pattern admits the spelling
-    first, and the cast only has to refuse impossible dates. That is also much faster than trying one format
-    after another, where every miss costs an exception.
-    """
+    """The time that `text` spells, rounded half up to whole seconds, or null."""
     return _parse(canonical(text))
 
 
@@ -43,26 +38,32 @@ def read_times(*texts: Column | str) -> Column:
     return F.transform(F.array(*map(canonical, texts)), _parse)
 
 
-def _parse(value: Column) -> Column:
-    return F.when(value.contains("/"), _parse_month_first(value)).otherwise(_parse_year_first(value))
+def is_time(text: Column | str) -> Column:
+    """Whether `read_time` can read `text`; never null."""
+    return _as_written(canonical(text)).isNotNull()
 
 
-def _parse_year_first(value: Column) -> Column:
-    time = value.substr(1, 19).try_cast("timestamp_ntz")
-    tenths = value.substr(21, 1)
-    rounded = F.when(tenths >= "5", time + F.expr("INTERVAL 1 SECOND")).otherwise(time)
-    return F.when(value.rlike(YEAR_FIRST), rounded)
+def _as_written(value: Column) -> Column:
+    """The date and clock digits of a known spelling, without its fraction and its AM or PM.
+
+    Spark's cast alone would take too much, such as a bare year or a zone. So a pattern admits the spelling
+    first, and the cast only has to refuse impossible dates. That is also much faster than trying one format
+    after another, where every miss costs an exception.
+    """
+    reordered = F.regexp_replace(value, r"^(\d+)/(\d+)/(\d+)([ \d:]*).*", "$3-$1-$2$4")
+    year_first = F.when(value.rlike(YEAR_FIRST), value.substr(1, 19)).when(value.rlike(MONTH_FIRST), reordered)
+    return year_first.try_cast("timestamp_ntz")
 
 
-def _parse_month_first(value: Column) -> Column:
-    time = F.regexp_replace(value, r"^(\d+)/(\d+)/(\d+)([ \d:]*).*", "$3-$1-$2$4").try_cast("timestamp_ntz")
-    is_twelve, half_day = value.contains(" 12:"), F.expr("INTERVAL 12 HOURS")
-    on_24_hour_clock = (
-        F.when(value.endswith("PM") & ~is_twelve, time + half_day)
-        .when(value.endswith("AM") & is_twelve, time - half_day)
-        .otherwise(time)
+def _parse(value: Column) -> Column:
+    is_twelve = value.contains(" 12:")
+    correction = (
+        F.when(value.endswith("PM") & ~is_twelve, F.expr("INTERVAL 12 HOURS"))
+        .when(value.endswith("AM") & is_twelve, F.expr("INTERVAL -12 HOURS"))
+        .when(value.contains(".") & (value.substr(21, 1) >= "5"), F.expr("INTERVAL 1 SECOND"))
+        .otherwise(F.expr("INTERVAL 0 SECONDS"))
     )
-    return F.when(value.rlike(MONTH_FIRST), on_24_hour_clock)
+    return _as_written(value) + correction
 
 
 def time_literal(moment: date | datetime) -> Column:

@@ -34,6 +34,7 @@ def load_bronze(warehouse: Warehouse, lines: DataFrame, load_id: str, leave_open
         )
         waiting = runs.where(~F.col("is_stored"))
         warehouse.commit(_stage_audit(warehouse, waiting, run_status=F.lit("RUNNING")))
+        version_without_rows = warehouse.version
         try:
             changes = side_by_side(
                 warehouse.spark,
@@ -42,9 +43,11 @@ def load_bronze(warehouse: Warehouse, lines: DataFrame, load_id: str, leave_open
             )
             warehouse.commit(*changes)
         except Exception as error:
-            with noting_failure():
-                failed = {"run_status": F.lit("FAILED"), "error_message": F.lit(describe(error))}
-                warehouse.commit(_stage_audit(warehouse, waiting, **failed))
+            # Once the rows are in, their audit must stand: it is what keeps a retry from storing them again.
+            if warehouse.version == version_without_rows:
+                with noting_failure():
+                    failed = {"run_status": F.lit("FAILED"), "error_message": F.lit(describe(error))}
+                    warehouse.commit(_stage_audit(warehouse, waiting, **failed))
             raise
     return runs.where(F.col("is_stored") | F.isnull("overwide")).select("run_id", "run_no")
 

@@ -106,6 +106,7 @@ def first_batch_copies(raw: DataFrame, clean: DataFrame, batch_size: int) -> Dat
 
 def new_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:
     """The invalid raw rows that are not yet rejected. Equal content in another run is rejected again."""
-    invalid = raw.where(~is_valid()).withColumn("error_type", error_type())
+    kept = ("bronze_id", "file_name", *RAW_ROW, *feed.REJECT_SNAPSHOT)
+    invalid = raw.where(~is_valid()).select(*kept, error_type().alias("error_type"))
     fresh = unseen(keep_first(invalid, RAW_ROW, "bronze_id"), rejects, RAW_ROW, arriving=invalid)
     return fresh.withColumn("error_message", F.concat(F.lit(feed.REJECT_MESSAGE), "bronze_id"))

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,4 +127,4 @@ def retry(attempt: Callable[[], None], attempts: int, first_wait_secs: float) ->
                 raise
             wait = first_wait_secs * 2**failures
             log.warning("trying again in %.1f s after %s", wait, describe(error))
-            time.sleep(wait)
+            sleep(wait)

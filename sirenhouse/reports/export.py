@@ -59,8 +59,9 @@ def export_star(warehouse: Warehouse, curated: str) -> DataFrame:
         .withColumns({"incident_month": month_start("incident_date"), "is_weekend": is_weekend("incident_date")})
         .to(FLAT_ENCOUNTERS.schema)
     )
-    # Rebalancing gives each month few files, and splits a month that is too large for one task.
-    flat.hint("rebalance", "incident_month").write.partitionBy("incident_month").parquet(f"{folders.root}/{draft}")
+    # Even ranges give each month few files, and spread a busy month, or even day, over many tasks.
+    by_date = flat.repartitionByRange("incident_date", "encounter_key")
+    by_date.write.partitionBy("incident_month").parquet(f"{folders.root}/{draft}")
 
     written, expected = read(draft).count(), warehouse.read(FACT).count()
     if written != expected:
