@@ -1,7 +1,15 @@
 """Incremental warehouse loading for an ambulance-run (EMS) feed, on PySpark.
 
-Landed files go to a raw table (bronze), are typed, validated and deduplicated (silver), and are
-published as a star schema with a daily summary (gold). README.md has a tour.
+Landed files go to a raw table (bronze), are typed, validated and deduplicated (silver), and are published as a
+star schema with a daily summary (gold). README.md has a tour.
 """
 
-__version__ = "0.1.0"
+from sirenhouse.plans.options import LoadOptions
+from sirenhouse.plans.preview import preview_load
+from sirenhouse.plans.runner import load_files, run_load
+from sirenhouse.session import build_session
+from sirenhouse.sources.warehouse import Warehouse
+from sirenhouse.star import read_star
+
+__all__ = ["LoadOptions", "Warehouse", "build_session", "load_files", "preview_load", "read_star", "run_load"]
+__version__ = "0.2.0"
