@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,7 @@ from sirenhouse.plans.preview import preview_load
 from sirenhouse.plans.runner import load_files, run_load
 from sirenhouse.plans.silver_repairs import backfill_gaps, purge_duplicates, replay_rejects
 from sirenhouse.plans.star_repairs import merge_case_variants, repair_fact_keys
+from sirenhouse.quality.integrity import constraint_violations
 from sirenhouse.reports.export import export_star
 from sirenhouse.session import build_session
 from sirenhouse.sources.landing import scan_lines
@@ -53,7 +54,7 @@ def _build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 
-    def command(name: str, run, summary: str) -> ArgumentParser:
+    def command(name: str, run: Callable[[SparkSession, Namespace], None], summary: str) -> ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.add_argument("warehouse", help="root folder of the warehouse")
         subparser.set_defaults(run=run)
@@ -78,6 +79,9 @@ def _build_parser() -> ArgumentParser:
     watch.add_argument("checkpoint", help="shared folder in which the stream remembers its files")
     watch.add_argument("--every", help="keep running and look this often, as in '5 minutes'; else stop when done")
 
+    command("check", _check, "fail if a foreign key, unique key or required value is violated")
+    command("superseded", _list_superseded, "list the folders that no table uses any more")
+
     repair = command("repair", _repair, "repair stored tables in place")
     repair.add_argument("repair", choices=REPAIRS)
 
@@ -131,6 +135,17 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     writer.option("checkpointLocation", args.checkpoint).trigger(**trigger).start().awaitTermination()
 
 
+def _check(spark: SparkSession, args: Namespace) -> None:
+    broken = [rule for rule in constraint_violations(spark, args.warehouse).collect() if rule.violations]
+    if broken:
+        raise SystemExit("\n".join(f"{rule.kind} {rule.rule_name}: {rule.violations} rows" for rule in sorted(broken)))
+
+
+def _list_superseded(spark: SparkSession, args: Namespace) -> None:
+    for folder in Warehouse.open(spark, args.warehouse).superseded_folders():
+        print(folder)
+
+
 def _repair(spark: SparkSession, args: Namespace) -> None:
     REPAIRS[args.repair](Warehouse.open(spark, args.warehouse))
 

@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from sirenhouse.operators.joins import lookup, lookup_all
 from sirenhouse.scratch import materialize, materialize_observed
 
+# So many first passes merge into the lowest id. Where edges lead to a group's first row, little is left then.
+PASSES_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected `edges` (node, other) with their `component`, one of its nodes.
 
-    In every pass each node merges into the neighbour, or itself, with the lowest hash. The hash is drawn anew
-    each time, so the graph shrinks by a constant factor even along a chain of rising ids, and the passes
-    number about log(nodes) (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). They
-    go on until no edge is left. Each pass is stored, which cuts the lineage and outlives any executor.
+    In every pass each node merges into the neighbour, or itself, with the lowest lot. After the first passes
+    the lot is a hash that is drawn anew each time, so the graph shrinks by a constant factor even along a chain
+    of rising ids (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The passes go on
+    until no edge is left. Each is stored, which cuts the lineage and outlives any executor.
     """
     merges = []
     remaining = materialize(edges.select("node", "other"))
-    for seed in count():
-        merges.append(materialize(_merge_targets(remaining, seed)))
+    for pass_no in count():
+        merges.append(materialize(_merge_targets(remaining, pass_no)))
         remaining, left = materialize_observed(_contract(remaining, merges[-1]))
         if not left["rows"]:
             break
@@ -35,9 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if pass_no < PASSES_BY_ID else F.xxhash64(F.lit(pass_no), node)
 
     winner = F.when(lot("node") < lot("other"), F.col("node")).otherwise(F.col("other"))
     ends = edges.select(winner.alias("winner"), F.explode(F.array("node", "other")).alias("end"))

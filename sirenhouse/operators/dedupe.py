@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.operators.ordering import top_rows
-from sirenhouse.operators.sizes import fits_broadcast, stored_bytes
+from sirenhouse.operators.sizes import stored_bytes
 
-# History is sieved once it is this many times as large as the increment, whose keys the sieve reads again.
+# A sieve reads the increment's keys again. It pays for a history of this size, and this many times as large.
+SIEVE_FROM_BYTES = 32 * 1024 * 1024
 SIEVE_FROM_RATIO = 8
 # The sieve's 64-bit words, which bound its broadcast. 20 million keys let about 6% of other keys through.
 SIEVE_WORDS = 2**21
@@ -30,12 +31,12 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], arriving: Da
     """
     arriving = rows if arriving is None else arriving
     known = stored.select(*keys)
-    strategy = "broadcast" if fits_broadcast(known) else "merge"
-    if strategy == "merge" and stored_bytes(stored) > SIEVE_FROM_RATIO * stored_bytes(arriving):
+    history_bytes = stored_bytes(stored)
+    if history_bytes > SIEVE_FROM_BYTES and history_bytes > SIEVE_FROM_RATIO * stored_bytes(arriving):
         known = sieve(known, arriving, keys)
 
     # Not an anti join: Spark would push that below `keep_first`, and shuffle every copy of a hot record.
-    marked = known.distinct().withColumn("_known", F.lit(True)).hint(strategy)
+    marked = known.distinct().withColumn("_known", F.lit(True)).hint("merge")
     return rows.join(marked, list(keys), "left").where(F.isnull("_known")).drop("_known")
 
 

@@ -33,3 +33,11 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     measured = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (measured or 0) <= limit
+
+
+def with_join_hint(table: DataFrame) -> DataFrame:
+    """`table`, to be broadcast in a join if it fits and merged if not.
+
+    Left to itself, Spark takes a few columns of a wide table for far smaller than they are.
+    """
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")

@@ -32,10 +32,12 @@ def load_gold(warehouse: Warehouse, options: LoadOptions, tally: Tally) -> None:
     clean = unpublished_rows(warehouse, FACT, options)
     span = Span.of(clean, "silver_id")
     reached = span.last_id if span.rows else warehouse.mark(FACT, TAKEN_THROUGH)
+    # Even without rows, the first publication adds the UNKNOWN members.
+    is_idle = not span.rows and not options.full_refresh and reached is not None
 
     star, summary = side_by_side(
         warehouse.spark,
-        lambda: stage_star(warehouse, clean, span, options) if span.rows or options.full_refresh else [],
+        lambda: [] if is_idle else stage_star(warehouse, clean, span, options),
         lambda: _stage_summary(warehouse, options, reached),
     )
     marks = {(FACT, TAKEN_THROUGH): reached}

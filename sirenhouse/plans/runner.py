@@ -34,8 +34,8 @@ def load_files(
     """Take the files under `landing` through all three layers, and return their runs (run_id, run_no).
 
     A file's audit row ends only after gold, so SUCCESS means that its records can be queried. A file is loaded
-    once per `load_id`: with the same one, a call finishes a load that stopped and adds the files that have
-    landed since. Without one, all files are loaded as new runs.
+    once per `load_id`: with the same one, a call finishes a load that stopped or ran only one step. Without one,
+    all files are loaded as new runs.
     """
     return load_lines(warehouse, scan_lines(warehouse.spark.read, landing), options, load_id or str(uuid4()))
 
@@ -49,7 +49,8 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, options: LoadOptions, loa
         with noting_failure():
             close_runs(warehouse, runs, error)
         raise
-    close_runs(warehouse, runs)
+    if not (options.silver_only or options.gold_only):
+        close_runs(warehouse, runs)
     return runs
 
 

@@ -96,7 +96,7 @@ def new_clean_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 def first_batch_copies(raw: DataFrame, clean: DataFrame, batch_size: int) -> DataFrame:
     """Like `new_clean_rows`, but with every copy of a record in the first batch that delivers it."""
-    batches = with_batch_no(raw.select("bronze_id"), "bronze_id", batch_size)
+    batches = with_batch_no(raw.select("bronze_id"), "bronze_id", batch_size).hint("merge")
     copies = materialize(valid_records(raw).select("bronze_id", "record_hash").join(batches, "bronze_id"))
     first_batches = copies.groupBy("record_hash").agg(F.min("batch_no").alias("batch_no"))
     new = unseen(first_batches, clean, ["record_hash"], arriving=copies)

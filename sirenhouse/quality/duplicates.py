@@ -13,10 +13,11 @@ from sirenhouse import feed
 from sirenhouse.functions.records import fingerprint
 from sirenhouse.operators.components import connected_components
 from sirenhouse.operators.dedupe import keep_first
-from sirenhouse.operators.frames import any_of, union_all
+from sirenhouse.operators.frames import union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import integer_block
 from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.operators.sizes import with_join_hint
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, RAW
@@ -89,34 +90,40 @@ def encounter_revision_history(spark: SparkSession, location: str) -> DataFrame:
     once. Versions share the county, incident time and notification time; a row that lacks one stands alone.
     """
     clean = Warehouse.open(spark, location).read(CLEAN)
-    alone = F.when(any_of(map(F.isnull, CALL_VALUES)), F.col("silver_id"))
-    records = keep_first(clean, ["record_hash"], "silver_id").withColumn("encounter", F.struct(*CALL_VALUES, alone))
-    versions = materialize(_number_versions(materialize(records.select("encounter", "silver_id", "load_utc"))))
+    first_copies = keep_first(clean, ["record_hash"], "silver_id")
+    records = materialize(first_copies.select("silver_id", "load_utc", *CALL_VALUES))
+    revised = materialize(records.dropna().groupBy(*CALL_VALUES).count().where(F.col("count") > 1))
+    versions = materialize(_number_versions(lookup(records, revised, CALL_VALUES, ["silver_id"], how="left_semi")))
+    described = materialize(versions.join(_count_changes(clean, versions), "silver_id", "left"))
+    return records.join(with_join_hint(described), "silver_id", "left").select(
+        "silver_id",
+        F.coalesce("encounter_id", "silver_id").alias("encounter_id"),
+        F.coalesce("version_no", F.lit(1)).alias("version_no"),
+        F.col("load_utc").alias("valid_from"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_latest"),
+        "changed_fields",
+    )
+
 
-    # Only corrections need values, their own and their predecessor's. Each row is wanted at most twice.
+def _count_changes(clean: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each correction, `changed_fields` against its predecessor. A clean row is fetched at most twice."""
     corrections = versions.where(F.isnotnull("previous_id"))
-    wanted = corrections.select(F.col("silver_id").alias("version"), F.explode(F.array("silver_id", "previous_id")))
+    wanted = corrections.select("silver_id", F.explode(F.array("previous_id", "silver_id"))).toDF("later", "silver_id")
     values = F.struct(*feed.TYPED_COLUMNS)
     compared = (
-        clean.join(wanted.toDF("version", "silver_id").hint("merge"), "silver_id")
-        .groupBy(F.col("version").alias("silver_id"))
+        clean.join(with_join_hint(wanted), "silver_id")
+        .groupBy("later")
         .agg(F.min_by(values, "silver_id").alias("before"), F.max_by(values, "silver_id").alias("after"))
     )
     changes = sum((~F.equal_null(f"before.{name}", f"after.{name}")).cast("int") for name in feed.TYPED_COLUMNS)
-    return versions.join(compared.select("silver_id", changes.alias("changed_fields")), "silver_id", "left").select(
-        "silver_id",
-        "encounter_id",
-        "version_no",
-        "valid_from",
-        "valid_to",
-        F.isnull("valid_to").alias("is_latest"),
-        "changed_fields",
-    )
+    return compared.select(F.col("later").alias("silver_id"), changes.alias("changed_fields"))
 
 
 def _number_versions(records: DataFrame) -> DataFrame:
     """Window functions over an encounter, in two levels: within blocks of ids, then across the blocks."""
-    blocked = records.withColumn("block", F.struct("encounter", integer_block("silver_id").alias("number")))
+    block = F.struct(F.struct(*CALL_VALUES).alias("encounter"), integer_block("silver_id").alias("number"))
+    blocked = records.withColumn("block", block)
     within = Window.partitionBy("block").orderBy("silver_id")
     local = blocked.withColumns(
         {
@@ -136,7 +143,6 @@ def _number_versions(records: DataFrame) -> DataFrame:
         "silver_id",
         "encounter_id",
         (F.col("versions_before") + F.col("position")).cast("int").alias("version_no"),
-        F.col("load_utc").alias("valid_from"),
         F.coalesce("next_utc", "utc_after_block").alias("valid_to"),
         F.coalesce("previous_id", "id_before_block").alias("previous_id"),
     )

@@ -38,6 +38,19 @@ REPORTED_MINUTES = {
 MINUTES_TOLERANCE_SECS = 120
 
 
+def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
+    """The foreign key, uniqueness and required value checks in one list, as a gate after a publication."""
+    required = required_value_check(spark, location)
+    checks = {
+        "FOREIGN_KEY": fact_foreign_key_check(spark, location).select("key_column", "orphan_rows"),
+        "UNIQUE": key_uniqueness_check(spark, location).select("rule_name", "surplus_rows"),
+        "REQUIRED": required.select(F.concat_ws(".", "table_name", "column_name"), "violations"),
+    }
+    return union_all(
+        found.select(F.lit(kind), "*").toDF("kind", "rule_name", "violations") for kind, found in checks.items()
+    )
+
+
 def fact_foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
     """Per key column of the fact, the rows whose key has no member, or spells no real date."""
     warehouse = Warehouse.open(spark, location)

@@ -40,9 +40,9 @@ def approx_distinct_records(spark: SparkSession, location: str) -> DataFrame:
 
     The sketch hashes a record's content itself, so no fingerprint has to be computed.
     """
-    raw = Warehouse.open(spark, location).read(RAW)
+    raw = Warehouse.open(spark, location).read(RAW).withColumn("record", F.xxhash64(content()))
     months = raw.groupBy(month_start("load_utc").alias("load_month")).agg(
-        F.count("*").alias("raw_rows"), F.hll_sketch_agg(F.xxhash64(content()), DISTINCT_BUCKET_BITS).alias("sketch")
+        F.count("*").alias("raw_rows"), F.hll_sketch_agg("record", DISTINCT_BUCKET_BITS).alias("sketch")
     )
     # The window sees one sketch per month.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("load_month"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import threading
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -23,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenhouse.operators.frames import no_rows
-from sirenhouse.operators.sizes import stored_bytes
+from sirenhouse.operators.sizes import stored_bytes, with_join_hint
 from sirenhouse.scratch import scratch_folder, write_observed
 from sirenhouse.sources.folders import Folders
 from sirenhouse.tables import ALL_TABLES, Table
 
-COMMITS = "_commits"
+COMMIT_FILE = "_commits/{:010d}.json"
 
 # Up to this size, writing a table again is cheaper than finding the files that must change.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
@@ -72,16 +73,17 @@ class Warehouse:
         self._folders = Folders(spark, root)
         self._lock = threading.RLock()
         self.root = self._folders.root
-        self.version = 0
+        self.version = self._latest_version()
         self._pieces: dict[str, dict[str, Piece]] = {}
         self._marks: dict[str, dict[str, int | None]] = {}
 
-        commits = [name for name in self._folders.names(COMMITS) if name.endswith(".json")]
-        if commits:
-            state = json.loads(self._folders.read_text(f"{COMMITS}/{commits[-1]}"))
-            self.version, self._marks = state["version"], state["marks"]
+        if self.version:
+            state = json.loads(self._folders.read_text(COMMIT_FILE.format(self.version)))
+            self._marks = state["marks"]
+            # The folder may have been moved or restored elsewhere since.
+            moved = (f"{state['root']}/", f"{self.root}/")
             for name, pieces in state["pieces"].items():
-                self._pieces[name] = {path: Piece(*known) for path, known in pieces.items()}
+                self._pieces[name] = {path.replace(*moved): Piece(*known) for path, known in pieces.items()}
         else:
             exported = [table.name for table in ALL_TABLES if self._folders.exists(f"{table.name}.parquet")]
             self._pieces = {name: {f"{self.root}/{name}.parquet": Piece()} for name in exported}
@@ -156,7 +158,10 @@ class Warehouse:
             raise ValueError(f"rows for {table.name} lack {', '.join(sorted(missing))}")
         path = f"{self.root}/{table.name}/{uuid4().hex}"
         measures = {"top_id": F.max(table.id_column)} if table.id_column else {}
-        return Change(table, path, **write_observed(rows.to(table.schema), path, **measures))
+        declared = rows.to(table.schema)
+        if table.sorted_by:
+            declared = declared.sortWithinPartitions(table.sorted_by)
+        return Change(table, path, **write_observed(declared, path, **measures))
 
     def stage_replace(self, table: Table, rows: DataFrame, paths: Collection[str] | None = None) -> Change:
         """Write `rows` to take the place of the pieces at `paths`, by default of the whole table."""
@@ -171,7 +176,9 @@ class Warehouse:
         By default those are the keys of `rows` themselves. Only the files that hold such a key are written
         again. A small table is written again whole, which also keeps it in few files.
         """
-        outdated = (rows if replacing is None else replacing).select(*keys).distinct()
+        if not self.pieces(table):
+            return self.stage_append(table, rows)
+        outdated = with_join_hint((rows if replacing is None else replacing).select(*keys).distinct())
         rewritten, keeps = self.read(table), {}
         if stored_bytes(rewritten) > SMALL_TABLE_BYTES:
             hits = rewritten.select(*keys, "_metadata.file_path").distinct().join(outdated, list(keys), "left_semi")
@@ -192,12 +199,14 @@ class Warehouse:
             for (table, name), value in updates.items():
                 new_marks.setdefault(table.name, {})[name] = value
 
-            state = {"version": self.version + 1, "pieces": self._pieces_after(changes), "marks": new_marks}
+            state = {"root": self.root, "pieces": self._pieces_after(changes), "marks": new_marks}
             try:
-                self._folders.create_text(f"{COMMITS}/{state['version']:010d}.json", json.dumps(state))
+                self._folders.create_text(COMMIT_FILE.format(self.version + 1), json.dumps(state))
             except FileExistsError as taken:
                 raise ConcurrentLoadError(f"{self.root} has changed since it was opened") from taken
-            self.version, self._pieces, self._marks = state["version"], state["pieces"], new_marks
+            self.version, self._pieces, self._marks = self.version + 1, state["pieces"], new_marks
+
+    # Upkeep
 
     def compact(self, most_small_pieces: int = MOST_SMALL_PIECES) -> None:
         """Merge the small pieces that frequent loads leave, in every table that has too many. No row changes."""
@@ -206,6 +215,26 @@ class Warehouse:
             if len(small) > most_small_pieces:
                 self.commit(self.stage_replace(table, self._scan(table, small).hint("rebalance"), small))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses now. They may be deleted while no load, reader or sandbox needs them."""
+        unused = []
+        for table in ALL_TABLES:
+            folder = f"{self.root}/{table.name}/"
+            used = {path.removeprefix(folder).partition("/")[0] for path in self.pieces(table)}
+            unused += [folder + name for name in self._folders.names(table.name) if name not in used]
+        return unused
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last one is found without listing years of them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folders.exists(COMMIT_FILE.format(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
 

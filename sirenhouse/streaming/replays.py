@@ -19,6 +19,7 @@ from sirenhouse.functions.times import whole_seconds
 from sirenhouse.jobs.file_loads import account_for_runs
 from sirenhouse.jobs.gold_loads import read_back
 from sirenhouse.scratch import materialize_observed, scratch_folder
+from sirenhouse.session import LARGE_STATE_SETTINGS, using_settings
 from sirenhouse.sources.folders import Folders
 from sirenhouse.sources.landing import land_files, scan_lines
 from sirenhouse.sources.warehouse import Warehouse
@@ -81,7 +82,8 @@ def stream_recent_dedupe(spark: SparkSession, location: str) -> DataFrame:
     def writer(raw: DataFrame) -> DataStreamWriter:
         return streams.drop_recent_repeats(raw).writeStream.format("parquet").option("path", output)
 
-    replay(Warehouse.open(spark, location).read(RAW), whole_seconds("load_utc"), writer)
+    with using_settings(spark, LARGE_STATE_SETTINGS):
+        replay(Warehouse.open(spark, location).read(RAW), whole_seconds("load_utc"), writer)
     passed = spark.read.schema("record_hash STRING").parquet(output)
     return passed.groupBy("record_hash").agg(F.count("*").alias("times_passed"))
 

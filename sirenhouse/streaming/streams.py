@@ -88,7 +88,8 @@ def drop_recent_repeats(raw: DataFrame, memory: str = "7 days") -> DataFrame:
     """Pass on raw rows, with their `record_hash`, unless that was passed within `memory` of load time.
 
     Older fingerprints are forgotten, so the state does not grow with history; a much later repeat passes again
-    and is left to the silver load. Rows must arrive in order of load time, give or take `memory`.
+    and is left to the silver load. Rows must arrive in order of load time, give or take `memory`. Start the
+    stream with `LARGE_STATE_SETTINGS`.
 
     Streaming deduplication has no map-side step. A first pass by fingerprint and salt therefore thins out a
     record that is sent very often, before its copies meet in one task.

@@ -20,11 +20,14 @@ TIME = T.TimestampNTZType()
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and column types. `id_column` holds ids that only ever rise."""
+    """A table's name and column types."""
 
     name: str
     columns: Mapping[str, T.DataType] = field(compare=False)
+    # Holds ids that only ever rise.
     id_column: str | None = None
+    # Each file is in this order, so that Parquet's page statistics do the work of an index on the column.
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -72,7 +75,11 @@ _DAY_TOTALS = {
 # Bronze
 
 FEED_LINES = Table("feed_lines", {"file_name": TEXT, "line_no": BIGINT, "line_text": TEXT})
-RAW = Table("ems_raw", {"bronze_id": BIGINT, **_LINEAGE, **dict.fromkeys(feed.RAW_FIELDS, TEXT)}, "bronze_id")
+RAW = Table(
+    "ems_raw",
+    {"bronze_id": BIGINT, **_LINEAGE, **dict.fromkeys(feed.RAW_FIELDS, TEXT)},
+    id_column="bronze_id",
+)
 
 # Silver. In both tables, bronze_id is null in rows taken over from an export that lacks it.
 
@@ -89,7 +96,8 @@ CLEAN = Table(
         "record_hash": TEXT,
         "bronze_id": BIGINT,
     },
-    "silver_id",
+    id_column="silver_id",
+    sorted_by="incident_dttm",
 )
 REJECT = Table(
     "ems_reject",
@@ -101,7 +109,7 @@ REJECT = Table(
         **dict.fromkeys(feed.REJECT_SNAPSHOT, TEXT),
         "bronze_id": BIGINT,
     },
-    "reject_id",
+    id_column="reject_id",
 )
 
 # Gold
@@ -119,7 +127,8 @@ FACT = Table(
         "source_row_number": BIGINT,
         "record_hash": TEXT,
     },
-    "encounter_key",
+    id_column="encounter_key",
+    sorted_by="incident_date_key",
 )
 DIM_DATE = Table(
     "dim_date",
@@ -173,7 +182,7 @@ AGENCY_HISTORY = Table(
         "is_current": BOOLEAN,
         "version_key": BIGINT,
     },
-    "version_key",
+    id_column="version_key",
 )
 DAILY_SUMMARY = Table("ems_daily_summary", {"run_id": TEXT, **_DAY_TOTALS, "load_utc": TIME})
 
@@ -220,7 +229,7 @@ STEP_LOG = Table(
         "rows_reject": BIGINT,
         "error_message": TEXT,
     },
-    "step_log_id",
+    id_column="step_log_id",
 )
 LOAD_MARKS = Table("load_marks", {"job_name": TEXT, "last_bronze_id": BIGINT, "updated_utc": TIME})
 

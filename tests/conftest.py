@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING
-from sirenhouse.session import build_session
+from sirenhouse.session import build_session, using_settings
 from sirenhouse.sources.warehouse import Warehouse
 from tests.building import roughen
 
@@ -20,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         # A zone with summer time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # One test loses shuffle output over and over.
+        "spark.stage.maxConsecutiveAttempts": "20",
         "spark.driver.memory": "2g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
@@ -50,16 +53,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change session settings that are otherwise unset, until the test ends."""
-    changed = set()
-
-    def set_setting(name: str, value: object) -> None:
-        changed.add(name)
-        spark.conf.set(name, str(value))
-
-    yield set_setting
-    for name in changed:
-        spark.conf.unset(name)
+    """Change session settings until the test ends."""
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(using_settings(spark, {name: str(value)}))
 
 
 @pytest.fixture

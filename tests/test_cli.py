@@ -15,12 +15,18 @@ def test_load_watch_and_query(spark, tmp_path):
     watched = deliver(tmp_path / "watched", "b.csv", line(incident_county="Birch"))
     for _ in range(2):
         main(["watch", root, watched, str(tmp_path / "checkpoint")], spark)
+    main(["check", root], spark)
     main(["query", root, "star_report", "--output", output], spark)
 
     assert tuples(spark.read.parquet(output), "county_name", "encounters") == [("Alder", 1), ("Birch", 1)]
     assert tuples(Warehouse.open(spark, root).read(RUN_AUDIT), "file_name") == [("a.csv",), ("b.csv",)]
 
 
+def test_the_check_fails_with_the_broken_rules(spark, tmp_path):
+    with pytest.raises(SystemExit, match="^UNIQUE raw_lineage: 1 rows$"):
+        main(["check", write_export(tmp_path, ems_raw=[raw_row(1), raw_row(2, source_row_num=1)])], spark)
+
+
 def test_a_dry_run_prints_counts_and_commits_nothing(spark, tmp_path, capsys):
     main(["load", write_export(tmp_path, ems_raw=[raw_row(1)]), "--dry-run"], spark)
     assert "|clean|1|" in capsys.readouterr().out.replace(" ", "")

@@ -49,7 +49,8 @@ def test_silver_drops_copies_before_its_one_shuffle_of_raw_rows(sample, explain,
     assert "Python" not in plan
 
 
-def test_a_long_history_is_sieved_before_its_shuffle(spark, samples, sample, explain, no_broadcasts):
+def test_a_long_history_is_sieved_before_its_shuffle(spark, samples, sample, explain, monkeypatch):
+    monkeypatch.setattr("sirenhouse.operators.dedupe.SIEVE_FROM_BYTES", 0)
     small_increment = Warehouse.open(spark, str(samples / "sf0.001")).read(RAW)
     plan = explain(new_clean_rows(small_increment, sample.read(CLEAN)))
     assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*\n.*BroadcastHashJoin .* LeftSemi", plan)
@@ -63,11 +64,8 @@ def test_overlaps_are_counted_without_a_join(spark, sample, explain):
     assert "Join" not in explain(peak_busy_units(spark, sample.root))
 
 
-def test_typing_and_hashing_stay_small_enough_to_be_compiled(spark, sample, explain):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        silver = new_clean_rows(read_increment(sample), sample.read(CLEAN))
-        code = explain(silver, "codegen") + explain(raw_typed_view(spark, sample.root), "codegen")
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+def test_typing_and_hashing_stay_small_enough_to_be_compiled(spark, sample, explain, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    silver = new_clean_rows(read_increment(sample), sample.read(CLEAN))
+    code = explain(silver, "codegen") + explain(raw_typed_view(spark, sample.root), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD

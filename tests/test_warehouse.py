@@ -1,5 +1,6 @@
 """Staging, committing, updating and compacting Parquet tables, and scratch space."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -43,6 +44,20 @@ def test_changes_and_marks_appear_together_at_the_commit(spark, warehouse):
     assert earlier_reader.count() == 1
 
 
+def test_the_latest_of_many_commits_is_found(warehouse):
+    for version in range(1, 19):
+        warehouse.commit()
+        assert reopen(warehouse).version == version
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, tmp_path):
+    original = Warehouse(spark, str(tmp_path / "original"))
+    original.commit(stage_raw(original, 1))
+    restored = Warehouse.open(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "restored")))
+    assert raw_ids(restored) == [1]
+    assert all("/restored/" in path for path in restored.read(RAW).inputFiles())
+
+
 def test_a_second_writer_is_refused(warehouse):
     warehouse.commit(stage_raw(warehouse, 1))
     rival = reopen(warehouse)
@@ -94,6 +109,7 @@ def test_an_upsert_of_a_large_table_rewrites_only_the_files_it_touches(spark, wa
         assert len(files_before - set(warehouse.read(RAW).inputFiles())) == 1
 
     assert raw_ids(reopen(warehouse)) == [1, 2, 3, 4, 5, 6, 7, 11, 16]
+    assert warehouse.superseded_folders() == []
     assert tuples(warehouse.read(RAW).where(F.col("incident_county") == "Birch"), "bronze_id") == [(1,), (6,)]
 
 
@@ -101,9 +117,11 @@ def test_compaction_merges_small_pieces_once_there_are_too_many(warehouse):
     warehouse.commit(*(stage_raw(warehouse, bronze_id) for bronze_id in range(1, 5)))
     rows = tuples(warehouse.read(RAW))
     warehouse.compact(most_small_pieces=4)
-    assert len(warehouse.pieces(RAW)) == 4
+    small_pieces = sorted(warehouse.pieces(RAW))
+    assert len(small_pieces) == 4
 
     warehouse.compact(most_small_pieces=3)
+    assert warehouse.superseded_folders() == small_pieces
     assert len(reopen(warehouse).read(RAW).inputFiles()) == 1
     assert tuples(warehouse.read(RAW)) == rows
     assert tuples(warehouse.read_above(RAW, 3), "bronze_id") == [(4,)]
