@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from sirenhouse import catalog
 from sirenhouse.plans.audit import complete_audit
+from sirenhouse.plans.history import merge_months
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.preview import preview_load
 from sirenhouse.plans.runner import load_files, run_load
@@ -79,6 +81,9 @@ def _build_parser() -> ArgumentParser:
     watch.add_argument("checkpoint", help="shared folder in which the stream remembers its files")
     watch.add_argument("--every", help="keep running and look this often, as in '5 minutes'; else stop when done")
 
+    history = command("history", _history, "merge finished months into the history of agency service levels")
+    history.add_argument("--since", type=date.fromisoformat, help="a day of the first month to read")
+
     command("check", _check, "fail if a foreign key, unique key or required value is violated")
     command("superseded", _list_superseded, "list the folders that no table uses any more")
 
@@ -135,6 +140,10 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     writer.option("checkpointLocation", args.checkpoint).trigger(**trigger).start().awaitTermination()
 
 
+def _history(spark: SparkSession, args: Namespace) -> None:
+    merge_months(Warehouse.open(spark, args.warehouse), args.since, before=date.today())
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     broken = [rule for rule in constraint_violations(spark, args.warehouse).collect() if rule.violations]
     if broken:

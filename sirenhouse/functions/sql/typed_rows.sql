@@ -16,10 +16,12 @@ converted AS (
                 WHEN regexp_full_match(t, '\d\d?/\d\d?/\d{4} \d\d?:\d\d(:\d\d)? [AP]M')
                     THEN try_strptime(t, ['%m/%d/%Y %I:%M %p', '%m/%d/%Y %I:%M:%S %p'])
             END + INTERVAL 500 MILLISECOND) AS unrounded,
-        list_transform(unrounded, lambda t: CASE WHEN year(t) BETWEEN 1 AND 9999 THEN date_trunc('second', t) END) AS times,
+        list_transform(unrounded, lambda t: CASE WHEN year(t) BETWEEN 1 AND 9999
+            THEN date_trunc('second', t) END) AS times,
         list_transform(
             [provider_to_scene_mins, provider_to_destination_mins],
-            lambda m: CASE WHEN regexp_full_match(m, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(m, ' ') AS INTEGER) END) AS mins,
+            lambda m: CASE WHEN regexp_full_match(m, ' *[+-]?[0-9]+ *')
+                THEN TRY_CAST(trim(m, ' ') AS INTEGER) END) AS mins,
         list_transform(
             [injury_flg, naloxone_given_flg, medication_given_other_flg],
             lambda f: CASE

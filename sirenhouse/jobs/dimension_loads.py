@@ -7,11 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenhouse.functions.times import time_literal
 from sirenhouse.operators.frames import union_all
 from sirenhouse.plans.calendar import stage_calendar
 from sirenhouse.plans.dimensions import offered_members, stage_members
-from sirenhouse.plans.history import merge_history
+from sirenhouse.plans.history import merge_months
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import COMPLAINT, COUNTY, DESTINATION_TYPE, DISPOSITION, PROVIDER, SYMPTOM, Dimension
 from sirenhouse.tables import AGENCY_HISTORY, CLEAN, DIM_DATE
@@ -55,10 +54,8 @@ def provider_scd2_history(spark: SparkSession, location: str, second_load_from:
     The first load stores the months before `second_load_from`; the second merges the later ones into them.
     """
     warehouse = Warehouse.sandbox(spark, location, [CLEAN])
-    clean = warehouse.read(CLEAN)
-    is_early = F.col("incident_dttm") < time_literal(second_load_from.replace(day=1))
-    merge_history(warehouse, clean.where(is_early))
-    merge_history(warehouse, clean.where(~is_early))
+    merge_months(warehouse, before=second_load_from)
+    merge_months(warehouse, since=second_load_from)
     return warehouse.read(AGENCY_HISTORY)
 
 

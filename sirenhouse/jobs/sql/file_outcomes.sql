@@ -5,7 +5,8 @@ raw_rows AS (
 ),
 $typed_rows,
 judged AS (
-    SELECT *, error_type IS NULL AND bronze_id = min(bronze_id) OVER (PARTITION BY record_hash) AS is_clean FROM typed_rows
+    SELECT *, error_type IS NULL AND bronze_id = min(bronze_id) OVER (PARTITION BY record_hash) AS is_clean
+    FROM typed_rows
 ),
 file_outcomes AS (
     SELECT

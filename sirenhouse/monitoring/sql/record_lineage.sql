@@ -1,7 +1,8 @@
 WITH $typed_raw
 SELECT
     silver_id, lower(c.run_id) AS run_id, file_name, source_row_num,
-    (SELECT min(bronze_id) FROM ems_raw r WHERE lower(r.run_id) = lower(c.run_id) AND r.source_row_num = c.source_row_num)
+    (SELECT min(bronze_id) FROM ems_raw r
+        WHERE lower(r.run_id) = lower(c.run_id) AND r.source_row_num = c.source_row_num)
         AS bronze_id,
     (SELECT min(encounter_key) FROM fact_encounter f WHERE f.record_hash = c.record_hash) AS encounter_key,
     (SELECT min(started_utc) FROM run_audit a WHERE lower(a.run_id) = lower(c.run_id)) AS run_started_utc,

@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT
         run AS run_id,
-        (SELECT run_status FROM run_audit a WHERE lower(a.run_id) = run ORDER BY started_utc DESC, a.run_id DESC LIMIT 1)
+        (SELECT run_status FROM run_audit a
+            WHERE lower(a.run_id) = run ORDER BY started_utc DESC, a.run_id DESC LIMIT 1)
             AS bronze_status,
         (SELECT step_status FROM run_step_log s WHERE lower(s.run_id) = run AND step_name = 'SILVER_LOAD'
          ORDER BY started_utc DESC, step_log_id DESC LIMIT 1) AS silver_status,

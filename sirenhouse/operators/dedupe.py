@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.operators.ordering import top_rows
-from sirenhouse.operators.sizes import stored_bytes
-
-# A sieve reads the increment's keys again. It pays for a history of this size, and this many times as large.
-SIEVE_FROM_BYTES = 32 * 1024 * 1024
-SIEVE_FROM_RATIO = 8
-# The sieve's 64-bit words, which bound its broadcast. 20 million keys let about 6% of other keys through.
-SIEVE_WORDS = 2**21
+from sirenhouse.operators.sieve import sieve_if_larger
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -25,34 +19,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], arriving: DataFrame | None = None) -> DataFrame:
     """The `rows`, at most one per key, whose key `stored` lacks.
 
-    Loads compare an increment with all history. A long history passes a `sieve` of the increment's keys while
-    it is scanned, so that nearly none of it is shuffled, and a record stored very often is shuffled once per
-    task. `arriving` may name a cheaper source of the increment's keys than `rows`.
+    Loads compare an increment with all history. A long history is sieved by the increment's keys while it is
+    scanned, so that nearly none of it is shuffled, and a record stored very often is shuffled once per task.
+    `arriving` may name a cheaper source of the increment's keys than `rows`.
     """
-    arriving = rows if arriving is None else arriving
-    known = stored.select(*keys)
-    history_bytes = stored_bytes(stored)
-    if history_bytes > SIEVE_FROM_BYTES and history_bytes > SIEVE_FROM_RATIO * stored_bytes(arriving):
-        known = sieve(known, arriving, keys)
-
+    known = sieve_if_larger(stored, rows if arriving is None else arriving, keys).select(*keys).distinct()
     # Not an anti join: Spark would push that below `keep_first`, and shuffle every copy of a hot record.
-    marked = known.distinct().withColumn("_known", F.lit(True)).hint("merge")
+    marked = known.withColumn("_known", F.lit(True)).hint("merge")
     return rows.join(marked, list(keys), "left").where(F.isnull("_known")).drop("_known")
-
-
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All `rows` whose key is in `wanted`, and a few others, without shuffling `rows`.
-
-    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007) held as a table: a key's hash picks one
-    word and three bits in it. More keys make the sieve coarser, but never larger or wrong.
-    """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, SIEVE_WORDS)
-    bits = F.lit(0)
-    for shift in (32, 40, 48):
-        place = F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int")
-        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")

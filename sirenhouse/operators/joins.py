@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenhouse.operators.sieve import require_same_types, sieve_if_larger
 from sirenhouse.operators.sizes import fits_broadcast
 from sirenhouse.scratch import materialize_observed
 
@@ -43,10 +44,11 @@ def lookup_all(
     """
     joined, large = rows, []
     for table, keys in tables:
+        require_same_types(rows, table, keys)
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), list(keys), how)
         else:
-            large.append((table, keys))
+            large.append((sieve_if_larger(table, rows, keys), keys))
 
     for table, keys in large:
         crowded = _crowded_buckets(rows, keys)

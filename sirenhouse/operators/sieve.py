@@ -1,0 +1,51 @@
+"""Leaving out the rows of a large table that a join cannot match, before they are shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sirenhouse.operators.sizes import stored_bytes
+
+# A sieve reads the wanted keys once more. That pays for a table of this size, and this many times as large.
+SIEVE_FROM_BYTES = 32 * 1024 * 1024
+SIEVE_FROM_RATIO = 8
+# The sieve's 64-bit words, which bound its broadcast. 20 million keys let about 6% of other keys through.
+SIEVE_WORDS = 2**21
+
+
+def sieve_if_larger(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`sieve` a table that is much larger than the `wanted` rows; return any other as it is."""
+    table_bytes = stored_bytes(table)
+    if table_bytes > SIEVE_FROM_BYTES and table_bytes > SIEVE_FROM_RATIO * stored_bytes(wanted):
+        return sieve(table, wanted, keys)
+    return table
+
+
+def sieve(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of `table` whose key is in `wanted`, and a few others, without shuffling `table`.
+
+    This is a blocked Bloom filter (Putze, Sanders and Singler, 2007) held as a DataFrame: a key's hash picks one
+    word and three bits in it. More keys make the sieve coarser, but never larger or wrong.
+    """
+    require_same_types(table, wanted, keys)
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, SIEVE_WORDS)
+    bits = F.lit(0)
+    for shift in (32, 40, 48):
+        place = F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), passes, "left_semi")
+
+
+def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """For joins that hash their keys: an int and a bigint can be equal, but their hashes are not."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"key {key} is {left_types[key]} on one side and {right_types[key]} on the other")

@@ -6,15 +6,17 @@ therefore taken to hold, in each month, the level that it reported most often.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse.functions.times import month_start
+from sirenhouse.functions.times import month_start, time_literal
 from sirenhouse.operators.ordering import with_new_keys
 from sirenhouse.operators.versions import OPEN_START, changed_versions
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import AGENCY, AGENCY_HISTORY
+from sirenhouse.tables import AGENCY, AGENCY_HISTORY, CLEAN
 
 LEVEL = "provider_type_service_level"
 
@@ -35,6 +37,16 @@ def monthly_levels(clean: DataFrame) -> DataFrame:
     return votes.groupBy(*AGENCY, "month").agg(F.min_by(LEVEL, preference).alias(LEVEL))
 
 
+def merge_months(warehouse: Warehouse, since: date | None = None, before: date | None = None) -> None:
+    """`merge_history` for the clean table's incidents from the month of `since` until the month of `before`."""
+    clean = warehouse.read(CLEAN)
+    if since:
+        clean = clean.where(F.col("incident_dttm") >= time_literal(since.replace(day=1)))
+    if before:
+        clean = clean.where(F.col("incident_dttm") < time_literal(before.replace(day=1)))
+    merge_history(warehouse, clean)
+
+
 def merge_history(warehouse: Warehouse, clean: DataFrame) -> None:
     """Merge whole months of clean rows into the stored history.
 

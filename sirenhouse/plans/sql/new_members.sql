@@ -14,6 +14,7 @@ new_members AS (
     UNION ALL
     SELECT *, 0 FROM (
         SELECT dim_name, value_1, value_2, value_3 FROM clean_values
-        EXCEPT SELECT dim_name, nullif(value_1, ''), nullif(value_2, ''), nullif(value_3, '') FROM members WHERE is_current
+        EXCEPT SELECT dim_name, nullif(value_1, ''), nullif(value_2, ''), nullif(value_3, '') FROM members
+        WHERE is_current
         EXCEPT SELECT * FROM seeds)
 )

@@ -15,7 +15,8 @@ conversions AS (
     WHERE error_type IS NULL
 )
 SELECT run_id, field_name, count(*) FILTER (trim(text, ' ') <> '') AS filled_rows,
-       count(*) FILTER (trim(text, ' ') <> '' AND is_null) AS lost_rows, lost_rows / nullif(filled_rows, 0) AS lost_share,
+       count(*) FILTER (trim(text, ' ') <> '' AND is_null) AS lost_rows,
+       lost_rows / nullif(filled_rows, 0) AS lost_share,
        min(bronze_id) FILTER (trim(text, ' ') <> '' AND is_null) AS first_bronze_id
 FROM conversions
 GROUP BY run_id, field_name

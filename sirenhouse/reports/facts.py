@@ -16,7 +16,8 @@ FLAG_NAMES = {"injury": "injury_flg", "naloxone": "naloxone_given_flg", "medicat
 
 def encounter_counts(*flag_names: str) -> list[Column]:
     """Aggregates that count all rows as `encounters`, and those with each flag set as `injury_yes` and so on."""
-    return [F.count("*").alias("encounters"), *(count_yes(FLAG_NAMES[name]).alias(f"{name}_yes") for name in flag_names)]
+    yes_counts = (count_yes(FLAG_NAMES[name]).alias(f"{name}_yes") for name in flag_names)
+    return [F.count("*").alias("encounters"), *yes_counts]
 
 
 def county_facts(warehouse: Warehouse, *attributes: str) -> DataFrame:

@@ -7,5 +7,6 @@ pairs AS (
     GROUP BY ALL
 )
 SELECT *, encounters / sum(encounters) OVER (PARTITION BY chief_complaint_dispatch) AS complaint_share,
-       complaint_share / (sum(encounters) OVER (PARTITION BY provider_impression_primary) / sum(encounters) OVER ()) AS lift
+       complaint_share
+           / (sum(encounters) OVER (PARTITION BY provider_impression_primary) / sum(encounters) OVER ()) AS lift
 FROM pairs

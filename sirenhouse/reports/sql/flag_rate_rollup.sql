@@ -4,7 +4,8 @@ dated AS (
     FROM star WHERE incident_date IS NOT NULL
 )
 SELECT
-    CASE grouping(cal_year, cal_month, county_name) WHEN 0 THEN 'COUNTY' WHEN 1 THEN 'MONTH' WHEN 3 THEN 'YEAR' ELSE 'ALL' END
+    CASE grouping(cal_year, cal_month, county_name) WHEN 0 THEN 'COUNTY' WHEN 1 THEN 'MONTH' WHEN 3 THEN 'YEAR'
+        ELSE 'ALL' END
         AS grain,
     cal_year, cal_month, county_name, count(*) AS encounters,
     count(*) FILTER (injury_flg = 'Y') AS injury_yes,

@@ -11,7 +11,8 @@ legs AS (
     FROM timed
 )
 SELECT incident_county, leg, count(*) FILTER (secs >= 0) AS measured, count(*) FILTER (secs < 0) AS negative_legs,
-       quantile_disc(secs, 0.5) FILTER (secs >= 0) AS median_secs, quantile_disc(secs, 0.9) FILTER (secs >= 0) AS p90_secs
+       quantile_disc(secs, 0.5) FILTER (secs >= 0) AS median_secs,
+       quantile_disc(secs, 0.9) FILTER (secs >= 0) AS p90_secs
 FROM legs
 WHERE secs IS NOT NULL
 GROUP BY ALL

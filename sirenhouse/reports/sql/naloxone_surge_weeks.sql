@@ -13,7 +13,8 @@ compared AS (
 ),
 judged AS (SELECT *, cases >= 3 AND cases >= 2 * baseline AS is_surge FROM compared),
 islands AS (
-    SELECT *, week_start - 7 * row_number() OVER (PARTITION BY county_name, is_surge ORDER BY week_start)::INTEGER AS island
+    SELECT *, week_start - 7 * row_number() OVER (PARTITION BY county_name, is_surge
+        ORDER BY week_start)::INTEGER AS island
     FROM judged
 )
 SELECT * EXCLUDE (island),

@@ -4,7 +4,8 @@ fact_dates AS (
         [incident_date_key, unit_notified_date_key, arrived_scene_date_key, arrived_patient_date_key,
          left_scene_date_key, arrived_destination_date_key],
         lambda k: CASE WHEN k BETWEEN 10000 AND 99999999
-                       THEN TRY_CAST(printf('%04d-%02d-%02d', k // 10000, k // 100 % 100, k % 100) AS DATE) END) AS dates
+                       THEN TRY_CAST(printf('%04d-%02d-%02d', k // 10000, k // 100 % 100, k % 100) AS DATE) END)
+                           AS dates
     FROM fact_encounter
 ),
 star AS (
@@ -28,7 +29,8 @@ star AS (
     FROM fact_dates f
     LEFT JOIN dim_lookup county ON county.dim_name = 'county' AND county.member_key = f.county_key
     LEFT JOIN dim_lookup ed ON ed.dim_name = 'disposition' AND ed.member_key = f.disposition_ed_key
-    LEFT JOIN dim_lookup hospital ON hospital.dim_name = 'disposition' AND hospital.member_key = f.disposition_hospital_key
+    LEFT JOIN dim_lookup hospital
+        ON hospital.dim_name = 'disposition' AND hospital.member_key = f.disposition_hospital_key
     LEFT JOIN dim_lookup destination
         ON destination.dim_name = 'destination_type' AND destination.member_key = f.destination_type_key
     LEFT JOIN dim_complaint c ON c.complaint_key = f.complaint_key

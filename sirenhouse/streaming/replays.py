@@ -18,6 +18,7 @@ from sirenhouse import feed
 from sirenhouse.functions.times import whole_seconds
 from sirenhouse.jobs.file_loads import account_for_runs
 from sirenhouse.jobs.gold_loads import read_back
+from sirenhouse.operators.sizes import stored_bytes
 from sirenhouse.scratch import materialize_observed, scratch_folder
 from sirenhouse.session import LARGE_STATE_SETTINGS, using_settings
 from sirenhouse.sources.folders import Folders
@@ -27,6 +28,8 @@ from sirenhouse.streaming import streams
 from sirenhouse.tables import CLEAN, FACT, FEED_LINES, HOURLY_REJECTS, LIVE_TOTALS, RAW
 
 WAVES = 3
+# Stored input per state partition, for a table too small to fill the session's shuffle partitions.
+PARTITION_BYTES = 16 * 1024 * 1024
 
 
 def stream_warehouse_load(spark: SparkSession, location: str) -> DataFrame:
@@ -102,7 +105,15 @@ def replay(rows: DataFrame, order: Column, writer: Callable[[DataFrame], DataStr
     waves = [partial(inbox.rename, f"_waiting/{name}", name.replace("=", "-")) for name in waiting]
 
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.root)
-    _play(spark, waves or [lambda: None], lambda: writer(stream))
+    with using_settings(spark, _fitting_partitions(rows)):
+        _play(spark, waves or [lambda: None], lambda: writer(stream))
+
+
+def _fitting_partitions(rows: DataFrame) -> dict[str, str]:
+    """Adaptive execution cannot merge state partitions, and each costs files in every batch, however empty."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    needed = max(stored_bytes(rows) // PARTITION_BYTES, spark.sparkContext.defaultParallelism)
+    return {setting: str(min(needed, int(spark.conf.get(setting))))}
 
 
 def _replay_files(spark: SparkSession, location: str, writer: Callable[[DataFrame], DataStreamWriter]) -> None:

@@ -32,7 +32,8 @@ def assert_matches_sql(result: DataFrame, location: str, sql: str, unstated: tup
     with connect(location) as connection:
         expected = connection.sql(sql).to_arrow_table()
     actual = result.drop(*unstated).toArrow()
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}

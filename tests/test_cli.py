@@ -5,7 +5,7 @@ import pytest
 from sirenhouse.catalog import QUERIES
 from sirenhouse.cli import main
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import FACT, RUN_AUDIT
+from sirenhouse.tables import AGENCY_HISTORY, FACT, RUN_AUDIT
 from tests.building import deliver, fact_row, line, raw_row, tuples, write_export
 
 
@@ -16,10 +16,13 @@ def test_load_watch_and_query(spark, tmp_path):
     for _ in range(2):
         main(["watch", root, watched, str(tmp_path / "checkpoint")], spark)
     main(["check", root], spark)
+    main(["history", root, "--since", "2025-03-15"], spark)
     main(["query", root, "star_report", "--output", output], spark)
 
     assert tuples(spark.read.parquet(output), "county_name", "encounters") == [("Alder", 1), ("Birch", 1)]
-    assert tuples(Warehouse.open(spark, root).read(RUN_AUDIT), "file_name") == [("a.csv",), ("b.csv",)]
+    warehouse = Warehouse.open(spark, root)
+    assert tuples(warehouse.read(RUN_AUDIT), "file_name") == [("a.csv",), ("b.csv",)]
+    assert tuples(warehouse.read(AGENCY_HISTORY), "incident_county") == [("Alder",), ("Birch",)]
 
 
 def test_the_check_fails_with_the_broken_rules(spark, tmp_path):

@@ -78,7 +78,8 @@ def test_random_times_survive_every_spelling(spark):
 
 def test_minutes(spark):
     readable = {"5": 5, " 5 ": 5, "+5": 5, "-3": -3, "007": 7, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
-    expected = readable | dict.fromkeys([None, "", "12.5", "12.", "1e2", "1,000", "n/a", "2147483648", "\t5", "5\n", "-"])
+    unreadable = [None, "", "12.5", "12.", "1e2", "1,000", "n/a", "2147483648", "\t5", "5\n", "-"]
+    expected = readable | dict.fromkeys(unreadable)
     assert converted(spark, read_minutes, expected) == expected
 
 

@@ -89,7 +89,8 @@ def test_one_run_id_leads_through_all_tables_and_the_audit_ends_last(loaded):
     for table in (RAW, CLEAN, REJECT, FACT, DAILY_SUMMARY, STEP_LOG):
         assert set(tuples(loaded.read(table), "run_id")) == {(run.run_id,)}
     assert steps(loaded) == [("SILVER_LOAD", "SUCCESS", 4, 2, 1), ("GOLD_LOAD", "SUCCESS", 2, 2, 0)]
-    assert all(run.started_utc <= step.started_utc <= step.ended_utc <= run.ended_utc for step in loaded.read(STEP_LOG).collect())
+    for step in loaded.read(STEP_LOG).collect():
+        assert run.started_utc <= step.started_utc <= step.ended_utc <= run.ended_utc
 
 
 def test_the_same_file_again_adds_raw_rows_and_rejects_only(loaded, tmp_path):
@@ -165,10 +166,12 @@ def uninterrupted(spark, after_monday, tmp_path_factory):
     return content(warehouse)
 
 
-@pytest.mark.parametrize(
-    "commits",
-    [pytest.param(commits, marks=() if commits == 4 else pytest.mark.thorough) for commits in range(1, COMMITS_PER_LOAD)],
-)
+def kill_point(commits):
+    is_between_rows_and_bookmark = commits == 4
+    return pytest.param(commits, marks=() if is_between_rows_and_bookmark else pytest.mark.thorough)
+
+
+@pytest.mark.parametrize("commits", [kill_point(commits) for commits in range(1, COMMITS_PER_LOAD)])
 def test_a_killed_load_is_finished_by_the_next_call(spark, after_monday, uninterrupted, tuesday, commits):
     dying = KilledWarehouse.sandbox(spark, after_monday)
     dying.commits_left = commits

@@ -20,8 +20,8 @@ SCORED_FROM = datetime(2024, 10, 1)
 ENCOUNTER_MODELS = [(naloxone_use_model, "probability", 1), (scene_time_model, "predicted_mins", 180)]
 
 
-def training_and_scored(spark, samples, model):
-    clean = pd.read_parquet(samples / "sf0.1" / "ems_clean.parquet")
+def training_and_scored(spark, samples, model, has_outcome):
+    clean = pd.read_parquet(samples / "sf0.1" / "ems_clean.parquet").query(has_outcome)
     scored = model(spark, str(samples / "sf0.1")).toArrow().to_pandas()
     return clean[clean.incident_dttm < SCORED_FROM], clean.merge(scored, on="silver_id")
 
@@ -37,9 +37,7 @@ def group_means(target, training_groups, groups):
 
 
 def test_naloxone_model_beats_the_share_per_complaint(spark, samples):
-    training, scored = (
-        rows[rows.naloxone_given_flg.isin(["Y", "N"])] for rows in training_and_scored(spark, samples, naloxone_use_model)
-    )
+    training, scored = training_and_scored(spark, samples, naloxone_use_model, "naloxone_given_flg in ('Y', 'N')")
     complaints = training.chief_complaint_dispatch, scored.chief_complaint_dispatch
     baseline = group_means(training.naloxone_given_flg == "Y", *complaints)
     given = scored.reported_flg == "Y"
@@ -47,9 +45,7 @@ def test_naloxone_model_beats_the_share_per_complaint(spark, samples):
 
 
 def test_scene_time_model_beats_the_mean_per_county(spark, samples):
-    training, scored = (
-        rows[rows.provider_to_scene_mins.between(0, 180)] for rows in training_and_scored(spark, samples, scene_time_model)
-    )
+    training, scored = training_and_scored(spark, samples, scene_time_model, "0 <= provider_to_scene_mins <= 180")
     baseline = group_means(training.provider_to_scene_mins, training.incident_county, scored.incident_county)
     assert (scored.predicted_mins - scored.actual_mins).abs().mean() < (baseline - scored.actual_mins).abs().mean()
 
@@ -79,7 +75,8 @@ def test_forecast_is_as_good_as_the_recent_mean_and_shows_true_counts(spark, sam
     counts = {(county, day): facts for county, day, facts in days if day}
     start = date(2023, 11, 1)
     counties = {county for county, day in counts if date(2022, 11, 1) <= day < start}
-    recent = {name: sum(counts.get((name, start - timedelta(back)), 0) for back in range(1, 29)) / 28 for name in counties}
+    last_weeks = [start - timedelta(back) for back in range(1, 29)]
+    recent = {county: sum(counts.get((county, day), 0) for day in last_weeks) / 28 for county in counties}
 
     rows = daily_volume_forecast(spark, location).collect()
     cells = [(county, start + timedelta(ahead)) for county in counties for ahead in range(28)]

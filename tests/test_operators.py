@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenhouse.operators.components import connected_components
-from sirenhouse.operators.dedupe import keep_first, sieve, unseen
+from sirenhouse.operators.dedupe import keep_first, unseen
 from sirenhouse.operators.edits import nearest_within_one_edit
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import exact_quantiles, integer_block, running_total, with_new_keys, with_position
 from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.operators.sieve import sieve
 from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, stored_bytes
 from sirenhouse.operators.spans import Span
 from sirenhouse.operators.versions import OPEN_END, OPEN_START, changed_versions
@@ -40,11 +41,16 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark, no_broadcasts, configure
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(300_000).withColumn("key", F.when(F.col("id") < 100_000, 0).otherwise(F.col("id")))
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], ["id"])
-    task_rows = [task["count"] for task in joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("count")).collect()]
+    task_rows = [found for _, found in joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()]
     assert sum(task_rows) == 300_000
     assert max(task_rows) < 1.3 * 300_000 / 8
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="bigint on one side and int"):
+        lookup(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"], ["id"])
+
+
 def test_text_that_compresses_well_is_measured_before_it_is_broadcast(spark, configure):
     table = materialize(spark.range(2000).select(F.concat(F.repeat(F.lit("ache "), 200), "id").alias("text")))
     assert fits_broadcast(table)
@@ -62,7 +68,7 @@ def test_keep_first_and_unseen(spark, rng):
 
 @pytest.mark.parametrize("words, most_passed", [(2**21, 1010), (128, 10_000)])
 def test_sieve_passes_every_wanted_key_and_few_others(spark, monkeypatch, words, most_passed):
-    monkeypatch.setattr("sirenhouse.operators.dedupe.SIEVE_WORDS", words)
+    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_WORDS", words)
     passed = {row.id for row in sieve(spark.range(100_000), spark.range(0, 100_000, 100), ["id"]).collect()}
     assert passed >= set(range(0, 100_000, 100))
     assert len(passed) <= most_passed
@@ -76,7 +82,8 @@ def test_positions_are_dense_however_the_ids_are_spread(spark, rng):
 
 def test_spans_are_cut_by_rows_not_by_ids(spark):
     rows = frame(spark, id=[5, 6, 900, 901, 10**12])
-    assert Span.of(rows, "id").split(rows, 2) == [Span("id", 5, 6, 2), Span("id", 900, 901, 2), Span("id", 10**12, 10**12, 1)]
+    spans = Span.of(rows, "id").split(rows, 2)
+    assert spans == [Span("id", 5, 6, 2), Span("id", 900, 901, 2), Span("id", 10**12, 10**12, 1)]
     assert Span.of(rows.limit(0), "id").cut(rows).isEmpty()
 
 
@@ -119,7 +126,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, rng):
         expected.update(dict.fromkeys(merged, merged))
 
     nodes, others = zip(*edges)
-    found = connected_components(frame(spark, node=nodes, other=others)).groupBy("component").agg(F.collect_list("node"))
+    labels = connected_components(frame(spark, node=nodes, other=others))
+    found = labels.groupBy("component").agg(F.collect_list("node"))
     assert sorted(sorted(nodes) for _, nodes in found.collect()) == sorted(map(sorted, set(expected.values())))
 
 
@@ -145,7 +153,8 @@ def test_versions_open_on_change_and_leave_history_alone(spark):
     current = frame(spark, unit=["moves", "stays"], effective_start=[feb, feb], level=["A", "A"], version_key=[1, 2])
     sightings = [("moves", jan, "Z"), ("moves", mar, None), ("moves", apr, "A"), ("stays", apr, "A"), ("new", mar, "B")]
     units, days, levels = zip(*sightings)
-    assert tuples(changed_versions(current, frame(spark, unit=units, as_of=days, level=levels), ["unit"], ["level"])) == [
+    observed = frame(spark, unit=units, as_of=days, level=levels)
+    assert tuples(changed_versions(current, observed, ["unit"], ["level"])) == [
         ("moves", feb, date(2024, 2, 29), "A", False, 1),
         ("moves", mar, date(2024, 3, 31), None, False, None),
         ("moves", apr, OPEN_END, "A", True, None),

@@ -24,8 +24,8 @@ def test_on_rough_tables(spark, rough_export, name):
 @pytest.mark.parametrize("name", STATED)
 def test_without_broadcasts(spark, rough_export, no_broadcasts, monkeypatch, name):
     monkeypatch.setattr("sirenhouse.operators.joins.FEWEST_SLICE_ROWS", 20)
-    monkeypatch.setattr("sirenhouse.operators.dedupe.SIEVE_FROM_BYTES", 0)
-    monkeypatch.setattr("sirenhouse.operators.dedupe.SIEVE_FROM_RATIO", 0)
+    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_FROM_BYTES", 0)
+    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_FROM_RATIO", 0)
     monkeypatch.setattr("sirenhouse.sources.warehouse.SMALL_TABLE_BYTES", 0)
     compare(spark, name, rough_export)
 

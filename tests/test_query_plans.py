@@ -50,7 +50,7 @@ def test_silver_drops_copies_before_its_one_shuffle_of_raw_rows(sample, explain,
 
 
 def test_a_long_history_is_sieved_before_its_shuffle(spark, samples, sample, explain, monkeypatch):
-    monkeypatch.setattr("sirenhouse.operators.dedupe.SIEVE_FROM_BYTES", 0)
+    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_FROM_BYTES", 0)
     small_increment = Warehouse.open(spark, str(samples / "sf0.001")).read(RAW)
     plan = explain(new_clean_rows(small_increment, sample.read(CLEAN)))
     assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*\n.*BroadcastHashJoin .* LeftSemi", plan)

@@ -1,7 +1,6 @@
 """What the repairs leave in the stored tables. What they report is compared with SQL elsewhere."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sirenhouse.plans.audit import complete_audit
 from sirenhouse.plans.bookmark import SILVER_JOB, read_bookmark
