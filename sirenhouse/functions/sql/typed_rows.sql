@@ -37,10 +37,14 @@ converted AS (
              unit_arrived_to_patient_dt, unit_left_scene_dt, patient_arrived_destination_dt, injury_flg,
              naloxone_given_flg, medication_given_other_flg],
             lambda v: upper(trim(coalesce(v, ''), ' '))), '|') AS content,
-        -- DuckDB has no UTF-16 encoder, so the code units are spelled out.
-        flatten(list_transform(
-            list_transform(string_split(content, ''), lambda c: unicode(c)),
-            lambda p: CASE WHEN p < 65536 THEN [p] ELSE [55296 + (p - 65536) // 1024, 56320 + p % 1024] END)) AS units
+        -- DuckDB has no UTF-16 encoder. ASCII only needs zero bytes; for other text the code units are spelled out.
+        CASE WHEN strlen(content) = length(content) THEN encode(regexp_replace(content, '(.)', '\1' || chr(0), 'gs'))
+        ELSE unhex(array_to_string(list_transform(
+            flatten(list_transform(
+                list_transform(string_split(content, ''), lambda c: unicode(c)),
+                lambda p: CASE WHEN p < 65536 THEN [p] ELSE [55296 + (p - 65536) // 1024, 56320 + p % 1024] END)),
+            lambda u: printf('%02X%02X', u % 256, u // 256)), ''))
+        END AS utf16
     FROM raw_rows r
 ),
 typed_rows AS MATERIALIZED (
@@ -75,7 +79,6 @@ typed_rows AS MATERIALIZED (
             WHEN flags[2] = 'X' THEN 'INVALID_NALOXONE_FLG'
             WHEN flags[3] = 'X' THEN 'INVALID_MED_GIVEN_FLG'
         END AS error_type,
-        upper(sha256(unhex(array_to_string(
-            list_transform(units, lambda u: printf('%02X%02X', u % 256, u // 256)), '')))) AS record_hash
+        upper(sha256(utf16)) AS record_hash
     FROM converted
 )

@@ -14,7 +14,7 @@ from sirenhouse.tables import ALL_TABLES
 
 def connect(location: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of the export at `location`."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB"})
     for table in ALL_TABLES:
         path = Path(location, f"{table.name}.parquet")
         if path.exists():
