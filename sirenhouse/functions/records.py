@@ -31,9 +31,10 @@ def _built_once(build: Callable) -> Callable:
 def with_typed_values(raw: DataFrame, bad_flag: str | None = None) -> DataFrame:
     """Replace the 22 raw fields by their typed values, which are null where blank or unreadable.
 
-    A flag that is neither blank nor a flag word becomes `bad_flag`.
+    A flag that is neither blank nor a flag word becomes `bad_flag`. The `incident_date` is added.
     """
     times = {column: F.col("_times")[index] for index, column in enumerate(feed.TIMES)}
+    times["incident_date"] = F.to_date(times["incident_dttm"])
     return raw.withColumns(_conversions(bad_flag)).withColumns(times).drop("_times", *feed.TIME_FIELDS)
 
 

@@ -31,7 +31,7 @@ def silver_load(spark: SparkSession, location: str) -> DataFrame:
         "file_name",
         "source_row_num",
         *feed.TYPED_COLUMNS,
-        F.to_date("incident_dttm").alias("incident_date"),
+        "incident_date",
         "record_hash",
     )
 

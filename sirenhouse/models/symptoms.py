@@ -14,7 +14,7 @@ from sirenhouse.scratch import materialize, materialize_observed
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, DIM_SYMPTOM
 
-# A standard symptom needs this share of all mentions, which bounds the list at 10,000 entries.
+# A standard symptom needs this share of all mentions, which bounds the list however much text there is.
 STANDARD_SHARE = 0.0001
 FEWEST_MENTIONS = 3
 # A spelling is a typo, however common, if one edit leads to a spelling with this many times its mentions.
@@ -130,9 +130,14 @@ def _word_runs(phrases: DataFrame, standards: DataFrame) -> DataFrame:
 
 
 def _proposals(phrases: DataFrame, needed: int) -> DataFrame:
-    """The phrases whose core, as `match`, is mentioned often enough to be a standard symptom."""
-    cores = phrases.withColumn("match", F.regexp_replace("text", CIRCUMSTANCES, "")).where(F.col("match") != "")
+    """The phrases whose core, as `match`, is mentioned often enough to be a standard symptom.
+
+    Free text has a second chance with its last word: "elbow rash" may be rare where "rash" is not.
+    """
+    core = F.regexp_replace("text", CIRCUMSTANCES, "")
+    last_word = F.when(core != F.col("text"), F.substring_index(core, " ", -1))
+    match = F.col("match")
+    cores = phrases.withColumn("match", F.explode(F.array_distinct(F.array(core, last_word)))).where(match != "")
     recurring = cores.groupBy("match").agg(F.sum("mentions").alias("weight")).where(F.col("weight") >= needed)
-    core = F.col("match")
-    proposed = recurring.select("match", F.overlay(core, F.upper(core.substr(1, 1)), 1, 1).alias("standard"))
+    proposed = recurring.select("match", F.overlay(match, F.upper(match.substr(1, 1)), 1, 1).alias("standard"))
     return lookup(cores.select("text", "match"), materialize(proposed), ["match"], spread_by=["text"], how="inner")

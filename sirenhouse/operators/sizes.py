@@ -1,4 +1,4 @@
-"""How large a DataFrame is, for deciding whether it may be sent to every executor."""
+"""How large a DataFrame is: whether it may be sent to every executor, and how many tasks it needs."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """Enough partitions for `bytes_each` stored bytes of `rows`, and at least one per core."""
+    return max(stored_bytes(rows) // bytes_each, rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within the broadcast limit.
 

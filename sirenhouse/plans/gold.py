@@ -46,8 +46,9 @@ def load_gold(warehouse: Warehouse, options: LoadOptions, tally: Tally) -> None:
     warehouse.commit(*star, *summary, marks=marks)
 
     tally.add("rows_in", clean, span.rows)
-    if star:
-        tally.add("rows_out", warehouse.read_change(star[-1]), star[-1].rows)
+    for change in star:
+        if change.table == FACT:
+            tally.add("rows_out", warehouse.read_change(change), change.rows)
 
 
 def unpublished_rows(warehouse: Warehouse, table: Table, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -60,7 +61,7 @@ def stage_star(
 ) -> list[Change]:
     """Commit the days and members that `clean` needs, and stage a fact for each of its unpublished records.
 
-    In a full refresh nothing is committed, and the changes replace the whole star. The facts come last.
+    In a full refresh nothing is committed, and the changes replace the whole star.
     """
     afresh = options.full_refresh
     members, calendar, last_key = side_by_side(

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirenhouse import feed
 from sirenhouse.functions.times import is_weekend, key_date, month_start
+from sirenhouse.operators.sizes import partitions_for
 from sirenhouse.scratch import scratch_folder
 from sirenhouse.sources.folders import Folders
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.star import read_star
+from sirenhouse.star import with_attributes
 from sirenhouse.tables import BIGINT, BOOLEAN, DATE, DATE_KEYS, FACT, TEXT, Table
 
+# Stored facts per exported file.
+FILE_BYTES = 128 * 1024 * 1024
+
 _DATES = {key.removesuffix("_key"): key for key in DATE_KEYS.values()}
 _COPIED = (*feed.MINUTES, *feed.FLAGS, "run_id", "file_name", "source_row_number", "record_hash")
 
@@ -53,17 +57,18 @@ def export_star(warehouse: Warehouse, curated: str) -> DataFrame:
         rows = warehouse.spark.read.schema(FLAT_ENCOUNTERS.schema).parquet(f"{folders.root}/{folder}")
         return rows.select(*FLAT_ENCOUNTERS.columns)
 
+    facts = warehouse.read(FACT)
     flat = (
-        read_star(warehouse, *feed.ATTRIBUTES)
+        with_attributes(warehouse, facts, feed.ATTRIBUTES)
         .withColumns({date: key_date(key) for date, key in _DATES.items()})
         .withColumns({"incident_month": month_start("incident_date"), "is_weekend": is_weekend("incident_date")})
         .to(FLAT_ENCOUNTERS.schema)
     )
     # Even ranges give each month few files, and spread a busy month, or even day, over many tasks.
-    by_date = flat.repartitionByRange("incident_date", "encounter_key")
+    by_date = flat.repartitionByRange(partitions_for(facts, FILE_BYTES), "incident_date", "encounter_key")
     by_date.write.partitionBy("incident_month").parquet(f"{folders.root}/{draft}")
 
-    written, expected = read(draft).count(), warehouse.read(FACT).count()
+    written, expected = read(draft).count(), facts.count()
     if written != expected:
         raise IncompleteExportError(f"wrote {written} rows for {expected} facts to {folders.root}/{draft}")
     if folders.exists(name):

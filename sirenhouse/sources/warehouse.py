@@ -248,13 +248,16 @@ class Warehouse:
 
     def _pieces_without(self, table: Table, files: set[str]) -> dict[str, Piece]:
         """The table's pieces, where one that holds some of `files` gives way to its other files."""
-        kept = {}
+        kept, unplaced = {}, set(files)
         for path, piece in self.pieces(table).items():
-            if any(f"{file}/".startswith(f"{path}/") for file in files):
-                others = set(map(_plain_path, self._scan(table, [path]).inputFiles())) - files
-                kept.update(dict.fromkeys(sorted(others), Piece(top_id=piece.top_id)))
+            if any(f"{file}/".startswith(f"{path}/") for file in unplaced):
+                own_files = set(map(_plain_path, self._scan(table, [path]).inputFiles()))
+                kept.update(dict.fromkeys(sorted(own_files - files), Piece(top_id=piece.top_id)))
+                unplaced -= own_files
             else:
                 kept[path] = piece
+        if unplaced:
+            raise RuntimeError(f"{min(unplaced)} would be stored twice: it matches no piece of {table.name}")
         return kept
 
 

@@ -18,7 +18,7 @@ from sirenhouse import feed
 from sirenhouse.functions.times import whole_seconds
 from sirenhouse.jobs.file_loads import account_for_runs
 from sirenhouse.jobs.gold_loads import read_back
-from sirenhouse.operators.sizes import stored_bytes
+from sirenhouse.operators.sizes import partitions_for
 from sirenhouse.scratch import materialize_observed, scratch_folder
 from sirenhouse.session import LARGE_STATE_SETTINGS, using_settings
 from sirenhouse.sources.folders import Folders
@@ -111,9 +111,8 @@ def replay(rows: DataFrame, order: Column, writer: Callable[[DataFrame], DataStr
 
 def _fitting_partitions(rows: DataFrame) -> dict[str, str]:
     """Adaptive execution cannot merge state partitions, and each costs files in every batch, however empty."""
-    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
-    needed = max(stored_bytes(rows) // PARTITION_BYTES, spark.sparkContext.defaultParallelism)
-    return {setting: str(min(needed, int(spark.conf.get(setting))))}
+    setting = "spark.sql.shuffle.partitions"
+    return {setting: str(min(partitions_for(rows, PARTITION_BYTES), int(rows.sparkSession.conf.get(setting))))}
 
 
 def _replay_files(spark: SparkSession, location: str, writer: Callable[[DataFrame], DataStreamWriter]) -> None:

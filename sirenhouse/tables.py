@@ -81,7 +81,7 @@ RAW = Table(
     id_column="bronze_id",
 )
 
-# Silver. In both tables, bronze_id is null in rows taken over from an export that lacks it.
+# Silver. An export may lack incident_date and bronze_id, which are then null in its rows; no load relies on them.
 
 CLEAN = Table(
     "ems_clean",
@@ -94,6 +94,7 @@ CLEAN = Table(
         **dict.fromkeys(feed.TIMES[1:], TIME),
         **dict.fromkeys(feed.FLAGS, TEXT),
         "record_hash": TEXT,
+        "incident_date": DATE,
         "bronze_id": BIGINT,
     },
     id_column="silver_id",

@@ -31,6 +31,7 @@ from sirenhouse.tables import (
 )
 
 EXPORTED_TABLES = (FEED_LINES, RAW, *SILVER_TABLES, FACT, *MEMBER_TABLES, RUN_AUDIT, STEP_LOG)
+NOT_EXPORTED = {CLEAN: ["incident_date", "bronze_id"], REJECT: ["bronze_id"]}
 HEADER = ",".join(feed.RAW_FIELDS).upper()
 LOAD_TIME = datetime(2025, 3, 2, 6)
 
@@ -109,8 +110,7 @@ def write_export(folder: Path, **rows: Iterable[dict]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for table in EXPORTED_TABLES:
         content = arrow_table(table, rows.get(table.name, ()))
-        exported = content.drop_columns("bronze_id") if table in (CLEAN, REJECT) else content
-        pq.write_table(exported, folder / f"{table.name}.parquet")
+        pq.write_table(content.drop_columns(NOT_EXPORTED.get(table, [])), folder / f"{table.name}.parquet")
     return str(folder)
 
 

@@ -146,6 +146,7 @@ def test_symptom_texts_map_to_their_standard_symptom(spark, tmp_path):
         "left ear ringing for 2 days": ("Ear ringing", "PROPOSED"),
         "right ear ringing since 4 am": ("Ear ringing", "PROPOSED"),
         "ear ringing for 9 hours": ("Ear ringing", "PROPOSED"),
+        "upper head ringing for 3 days; ear ringing": ("Ringing", "PROPOSED"),
         "Rain": ("Other", "OTHER"),
         "???": ("Other", "OTHER"),
     }

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state, against DuckDB's answer over the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sirenhouse.catalog import QUERIES
@@ -15,9 +17,18 @@ def compare(spark, name, location):
     assert_matches_sql(result, location, plain_sql(name), UNSTATED_COLUMNS.get(name, ()))
 
 
+@pytest.fixture(scope="module")
+def rough_comparisons(request, spark, rough_export):
+    """The finished comparisons of the selected queries. Several run at a time, since none can fill the cores."""
+    selected = [test for test in request.session.items if "rough_comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, spark, name, rough_export) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_rough_tables(spark, rough_export, name):
-    compare(spark, name, rough_export)
+def test_on_rough_tables(rough_comparisons, name):
+    rough_comparisons[name].result()
 
 
 @pytest.mark.thorough
