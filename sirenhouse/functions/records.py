@@ -2,32 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import lru_cache, wraps
-
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse import feed
+from sirenhouse.functions.reuse import built_once
 from sirenhouse.functions.text import blank_to_null, is_bad_flag, is_blank, null_to_empty, read_flag, read_minutes
 from sirenhouse.functions.times import is_time, read_times
 
 
-def _built_once(build: Callable) -> Callable:
-    """Keep an expression for the life of the Spark context: it takes hundreds of JVM calls to build."""
-
-    @lru_cache(maxsize=8)
-    def cached(_context: SparkContext, *args, **kwargs):
-        return build(*args, **kwargs)
-
-    @wraps(build)
-    def expression(*args, **kwargs):
-        return cached(SparkContext.getOrCreate(), *args, **kwargs)
-
-    return expression
-
-
 def with_typed_values(raw: DataFrame, bad_flag: str | None = None) -> DataFrame:
     """Replace the 22 raw fields by their typed values, which are null where blank or unreadable.
 
@@ -38,7 +21,7 @@ def with_typed_values(raw: DataFrame, bad_flag: str | None = None) -> DataFrame:
     return raw.withColumns(_conversions(bad_flag)).withColumns(times).drop("_times", *feed.TIME_FIELDS)
 
 
-@_built_once
+@built_once
 def _conversions(bad_flag: str | None) -> dict[str, Column]:
     return {
         **{field: blank_to_null(field) for field in feed.ATTRIBUTES},
@@ -48,7 +31,7 @@ def _conversions(bad_flag: str | None) -> dict[str, Column]:
     }
 
 
-@_built_once
+@built_once
 def fails_rule(field: str) -> Column:
     """True if `field` breaks its rule: a time must be readable, a flag blank or a flag word, text filled."""
     if field in feed.TIME_FIELDS:
@@ -56,6 +39,7 @@ def fails_rule(field: str) -> Column:
     return is_bad_flag(field) if field in feed.FLAGS else is_blank(field)
 
 
+@built_once
 def error_type() -> Column:
     """The first rule that the row fails, or null for a valid row."""
     return F.coalesce(*(F.when(fails_rule(field), error) for error, field in feed.RULE_FIELDS.items()))
@@ -65,7 +49,7 @@ def is_valid() -> Column:
     return error_type().isNull()
 
 
-@_built_once
+@built_once
 def content() -> Column:
     """The row as one text that is blind to lineage, case, outer spaces and null against empty."""
     return F.upper(F.concat_ws("|", *(null_to_empty(F.trim(field)) for field in feed.FINGERPRINT_FIELDS)))

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sirenhouse.functions.reuse import built_once
 from sirenhouse.functions.text import canonical
 
 _YEAR = r"(?!0000)\d{4}"
@@ -105,6 +106,7 @@ def date_key(time: Column | str) -> Column:
     return F.year(time) * 10000 + F.month(time) * 100 + F.day(time)
 
 
+@built_once
 def key_date(key: str) -> Column:
     """The date that a yyyymmdd number spells, or null if it spells none of the years 1 to 9999."""
     number, zero = F.col(key), F.lit(0)

@@ -13,6 +13,10 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 LEAST_EXPANSION = 8
 MOST_EXPANSION = 256
 
+# A Parquet row group, which only one task can read, has up to this size. Tiny inputs are not worth spreading.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+SPREAD_FROM_BYTES = 2 * 1024 * 1024
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size that Spark works out from the files behind `rows`, without reading them."""
@@ -24,6 +28,19 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     return max(stored_bytes(rows) // bytes_each, rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def over_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """Scanned `rows`, for work that costs several times the scan, such as parsing or hashing.
+
+    They are shuffled only if they lie in so few row groups that three quarters of the cores would be idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    few = cores // 4
+    if not SPREAD_FROM_BYTES < stored_bytes(rows) <= few * ROW_GROUP_BYTES:
+        return rows
+    readers = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores, id_column) if readers <= few else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within the broadcast limit.
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from sirenhouse.functions.reuse import built_once
 from sirenhouse.functions.times import date_key
 from sirenhouse.operators.dedupe import keep_first, unseen
 from sirenhouse.operators.joins import lookup
@@ -73,7 +74,7 @@ def stage_star(
     # Keys are looked up first, so that the shuffle by record carries numbers instead of text.
     keyed = (
         with_member_keys(warehouse, clean, members, options.ignore_case)
-        .withColumns({key: date_key(time) for time, key in DATE_KEYS.items()})
+        .withColumns(_date_keys())
         .withColumn("encounter_key", span.ids_after(last_key))
         .withColumnRenamed("source_row_num", "source_row_number")
     )
@@ -90,6 +91,11 @@ def stage_star(
     return [warehouse.stage_append(FACT, facts)]
 
 
+@built_once
+def _date_keys() -> dict[str, Column]:
+    return {key: date_key(time) for time, key in DATE_KEYS.items()}
+
+
 def _stage_summary(warehouse: Warehouse, options: LoadOptions, reached: int | None) -> list[Change]:
     clean = unpublished_rows(warehouse, DAILY_SUMMARY, options)
     if options.full_refresh:

@@ -13,6 +13,7 @@ from sirenhouse.functions.times import utc_now
 from sirenhouse.operators.dedupe import keep_first, unseen
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.operators.sizes import over_all_cores
 from sirenhouse.operators.spans import Span, with_batch_no
 from sirenhouse.plans.bookmark import read_increment, stage_bookmark
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
@@ -89,7 +90,7 @@ def new_clean_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
     Typing comes last, so that repeated content never pays for parsing its five milestone times.
     """
-    records = valid_records(raw)
+    records = valid_records(over_all_cores(raw, "bronze_id"))
     first = keep_first(records, ["record_hash"], "bronze_id")
     return with_typed_values(unseen(first, clean, ["record_hash"], arriving=records))
 

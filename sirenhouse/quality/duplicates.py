@@ -17,7 +17,7 @@ from sirenhouse.operators.frames import union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import integer_block
 from sirenhouse.operators.parallel import side_by_side
-from sirenhouse.operators.sizes import with_join_hint
+from sirenhouse.operators.sizes import over_all_cores, with_join_hint
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, RAW
@@ -29,7 +29,7 @@ SCENE_VALUES = ("unit_arrived_on_scene_dttm", "unit_arrived_to_patient_dttm", "u
 
 def record_fingerprint(spark: SparkSession, location: str) -> DataFrame:
     """Every raw row's fingerprint, with the first row that has it and the number of its copies."""
-    raw = Warehouse.open(spark, location).read(RAW)
+    raw = over_all_cores(Warehouse.open(spark, location).read(RAW), "bronze_id")
     hashed = materialize(raw.select("bronze_id", fingerprint().alias("record_hash")))
     records = hashed.groupBy("record_hash").agg(F.min("bronze_id").alias("first_id"), F.count("*").alias("copies"))
     repeated = materialize(records.where(F.col("copies") > 1))

@@ -14,7 +14,7 @@ from sirenhouse.functions.times import key_date, whole_seconds
 from sirenhouse.operators.frames import any_of, listing, translate, unfold, union_all
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import DIMENSIONS, ROLES, VALUES, all_members, natural_key
-from sirenhouse.tables import CLEAN, DATE_KEYS, FACT, MEMBER_KEYS, RAW, TEXT, Table
+from sirenhouse.tables import CLEAN, DATE_KEYS, DIM_DATE, FACT, MEMBER_KEYS, RAW, TEXT, Table
 
 UNIQUE_KEYS = {
     "raw_id": (RAW, ("bronze_id",)),
@@ -52,23 +52,29 @@ def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def fact_foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
-    """Per key column of the fact, the rows whose key has no member, or spells no real date."""
+    """Per key column of the fact, the rows whose key has no member or calendar day.
+
+    Where no calendar is stored yet, a date key only has to spell a real date.
+    """
     warehouse = Warehouse.open(spark, location)
-    key_columns = [*DATE_KEYS.values(), *MEMBER_KEYS]
+    targets = dict.fromkeys(DATE_KEYS.values(), "date") | {role.key: role.dimension.name for role in ROLES}
     # Facts are counted by key first, so each key meets its dimension once, however many facts use it.
     keys = (
         warehouse.read(FACT)
-        .unpivot("encounter_key", key_columns, "key_column", "member_key")
+        .unpivot("encounter_key", list(targets), "key_column", "member_key")
         .where(F.isnotnull("member_key"))
         .groupBy("key_column", "member_key")
         .agg(F.count("*").alias("facts"), F.min("encounter_key").alias("first_fact"))
-        .withColumn("dim_name", translate("key_column", {role.key: role.dimension.name for role in ROLES}))
+        .withColumn("dim_name", translate("key_column", targets))
     )
-    members = all_members(warehouse).select("dim_name", "member_key", F.lit(True).alias("has_member"))
-    is_orphan = F.when(F.isnull("dim_name"), key_date("member_key").isNull()).otherwise(F.isnull("has_member"))
+    days = warehouse.read(DIM_DATE).select(F.lit("date").alias("dim_name"), F.col("date_key").alias("member_key"))
+    members = all_members(warehouse).select(days.columns).unionByName(days).withColumn("is_stored", F.lit(True))
+    is_orphan = F.isnull("is_stored")
+    if not warehouse.pieces(DIM_DATE):
+        is_orphan = F.when(F.col("dim_name") == "date", key_date("member_key").isNull()).otherwise(is_orphan)
     judged = keys.join(members, ["dim_name", "member_key"], "left").withColumn("is_orphan", is_orphan)
 
-    all_columns = union_all([judged, listing(spark, "key_column", key_columns)])
+    all_columns = union_all([judged, listing(spark, "key_column", targets)])
     return all_columns.groupBy("key_column").agg(
         F.zeroifnull(F.sum("facts")).alias("checked_rows"),
         F.zeroifnull(F.sum(F.when(F.col("is_orphan"), F.col("facts")))).alias("orphan_rows"),

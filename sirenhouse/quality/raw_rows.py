@@ -11,6 +11,7 @@ from sirenhouse.functions.text import canonical, is_blank, null_to_empty
 from sirenhouse.operators.edits import nearest_within_one_edit
 from sirenhouse.operators.frames import listing, unfold, union_all
 from sirenhouse.operators.ordering import top_rows
+from sirenhouse.operators.sizes import over_all_cores
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import RAW
@@ -18,7 +19,8 @@ from sirenhouse.tables import RAW
 
 def raw_typed_view(spark: SparkSession, location: str) -> DataFrame:
     """Every raw row with its typed values and its error type. A flag that is no flag word shows as X."""
-    judged = Warehouse.open(spark, location).read(RAW).withColumn("error_type", error_type())
+    raw = over_all_cores(Warehouse.open(spark, location).read(RAW), "bronze_id")
+    judged = raw.withColumn("error_type", error_type())
     return with_typed_values(judged, bad_flag="X").select("bronze_id", *feed.TYPED_COLUMNS, "error_type")
 
 
@@ -60,7 +62,7 @@ def conversion_loss_report(spark: SparkSession, location: str) -> DataFrame:
         is_lost = F.col(f"has_{field}") & F.isnull(fields[field])
         return field, F.count_if(f"has_{field}"), F.count_if(is_lost), F.min(F.when(is_lost, F.col("bronze_id")))
 
-    valid = Warehouse.open(spark, location).read(RAW).where(is_valid())
+    valid = over_all_cores(Warehouse.open(spark, location).read(RAW), "bronze_id").where(is_valid())
     typed = with_typed_values(valid.withColumns({f"has_{field}": ~is_blank(field) for field in fields}))
     counts = ["field_name", "filled_rows", "lost_rows"]
     report = typed.groupBy("run_id").agg(unfold([*counts, "first_bronze_id"], map(losses, fields)))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenhouse.functions.reuse import built_once
 from sirenhouse.functions.text import null_to_empty
 from sirenhouse.operators.frames import unfold, union_all
 from sirenhouse.operators.joins import lookup_all
@@ -41,16 +42,26 @@ class Dimension:
         """Its key and value columns, each with the name that it has in all dimensions."""
         return {self.key_column: "member_key", **dict(zip(self.value_columns, VALUES))}
 
+    def stored_rows(self, warehouse: Warehouse, after: Sequence[Change] = ()) -> DataFrame:
+        rows = warehouse.read(self.table, after)
+        return rows.where(F.col("dim_name") == self.name) if self.table == DIM_LOOKUP else rows
+
     def members(self, warehouse: Warehouse, after: Sequence[Change] = ()) -> DataFrame:
-        """Its rows under the `common_names`, with `dim_name`. Only providers can be other than current."""
-        rows = warehouse.read(self.table, after).withColumnsRenamed(self.common_names)
-        if self.table == DIM_LOOKUP:
-            rows = rows.where(F.col("dim_name") == self.name)
-        constants = {"dim_name": F.lit(self.name)}
-        if self.table != DIM_PROVIDER:
-            constants["is_current"] = F.lit(True)
-            constants.update(dict.fromkeys(VALUES[len(self.values) :], F.lit(None).cast("string")))
-        return rows.withColumns(constants)
+        """Its rows in the form that all dimensions share. Only providers can be other than current."""
+        return self.stored_rows(warehouse, after).select(self._common_form())
+
+    @built_once
+    def _common_form(self) -> list[Column]:
+        validity = [F.lit(True).alias("is_current")]
+        if self.table == DIM_PROVIDER:
+            validity = [F.col("is_current"), F.col("effective_start"), F.col("effective_end")]
+        return [
+            F.lit(self.name).alias("dim_name"),
+            *(F.col(stored).alias(common) for stored, common in self.common_names.items()),
+            *(F.lit(None).cast("string").alias(lacking) for lacking in VALUES[len(self.values) :]),
+            F.col("unknown_flag"),
+            *validity,
+        ]
 
 
 @dataclass(frozen=True)
@@ -71,6 +82,7 @@ class Role:
         return f"{self.name}_member"
 
     @property
+    @built_once
     def values(self) -> list[Column]:
         """A clean row's three values for this role, with '' where it has none."""
         return [*map(null_to_empty, self.attributes), *[F.lit("")] * (len(VALUES) - len(self.attributes))]
@@ -102,7 +114,8 @@ ROLES = (
 )
 
 
-def natural_key(columns: Sequence[str], ignore_case: bool = False) -> Column:
+@built_once
+def natural_key(columns: tuple[str, ...], ignore_case: bool = False) -> Column:
     """The form in which members compare: exactly, except that null equals empty.
 
     With `ignore_case`, case and trailing spaces do not count either, as in a case-insensitive database.
@@ -134,8 +147,9 @@ def with_members(
     """
     tables = []
     for role in roles:
-        member = F.struct(*role.dimension.values, "unknown_flag")
-        members = role.dimension.members(warehouse).select("member_key", member).toDF(role.key, role.member)
+        dimension = role.dimension
+        member = F.struct(*dimension.value_columns, "unknown_flag")
+        members = dimension.stored_rows(warehouse).select(dimension.key_column, member).toDF(role.key, role.member)
         tables.append((members, [role.key]))
     return lookup_all(facts, tables, spread_by)
 
@@ -148,7 +162,7 @@ def with_attributes(
     values = {
         attribute: F.when(F.isnull(role.member), UNKNOWN).otherwise(F.col(role.member)[value])
         for role in roles
-        for attribute, value in zip(role.attributes, VALUES)
+        for attribute, value in zip(role.attributes, role.dimension.value_columns)
         if attribute in attributes
     }
     described = with_members(warehouse, facts, roles, spread_by).withColumns(values)

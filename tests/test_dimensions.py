@@ -11,10 +11,11 @@ from sirenhouse.plans.dimensions import offered_members, stage_members
 from sirenhouse.plans.history import LEVEL, merge_history
 from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
+from sirenhouse.quality.integrity import fact_foreign_key_check
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import COUNTY, PROVIDER, all_members, read_star
 from sirenhouse.tables import AGENCY_HISTORY, CLEAN, DIM_PROVIDER, FACT
-from tests.building import clean_row, table_frame, tuples, write_export
+from tests.building import clean_row, fact_row, table_frame, tuples, write_export
 
 
 def county(key, name, unknown_flag=0):
@@ -76,6 +77,17 @@ def test_case_variants_are_members_of_their_own_unless_case_is_ignored(spark, tm
     assert tuples(COUNTY.members(warehouse), "value_1") == sorted((name,) for name in {"Alder", "UNKNOWN", *published})
 
 
+def test_date_keys_are_checked_against_the_calendar_once_there_is_one(spark, tmp_path):
+    def orphans():
+        return dict(tuples(fact_foreign_key_check(spark, warehouse.root), "key_column", "orphan_rows"))
+
+    facts = [fact_row(key, incident_date_key=key) for key in (2025_03_01, 2025_03_02, 2025_02_30)]
+    warehouse = Warehouse.sandbox(spark, write_export(tmp_path, ems_clean=[clean_row(1)], fact_encounter=facts))
+    assert orphans()["incident_date_key"] == 1
+    warehouse.commit(stage_calendar(warehouse, warehouse.read(CLEAN)))
+    assert orphans()["incident_date_key"] == 2
+
+
 def test_history_closes_versions_under_their_keys_and_ignores_repeats(spark, warehouse):
     def reports(month, *levels):
         agency = {"provider_type_structure": "County", "provider_type_service": "Ground"}

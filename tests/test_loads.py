@@ -142,6 +142,14 @@ def test_a_summary_that_was_switched_off_catches_up(loaded, tuesday):
     assert incidents() == 3
 
 
+def test_a_run_stays_open_until_both_steps_have_run(loaded, tuesday):
+    load_files(loaded, tuesday, LoadOptions(silver_only=True), load_id="tuesday")
+    assert tuples(loaded.read(RUN_AUDIT), "run_status") == [("RUNNING",), ("SUCCESS",)]
+    load_files(loaded, tuesday, load_id="tuesday")
+    assert tuples(loaded.read(RUN_AUDIT), "run_status") == [("SUCCESS",), ("SUCCESS",)]
+    assert sizes(loaded) == [6, 1, 3, 3]
+
+
 class Killed(BaseException):
     """Like the end of the process, this leaves no chance to record the failure."""
 

@@ -17,7 +17,7 @@ from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import exact_quantiles, integer_block, running_total, with_new_keys, with_position
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.sieve import sieve
-from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, stored_bytes
+from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, over_all_cores, stored_bytes
 from sirenhouse.operators.spans import Span
 from sirenhouse.operators.versions import OPEN_END, OPEN_START, changed_versions
 from sirenhouse.scratch import materialize
@@ -58,6 +58,17 @@ def test_text_that_compresses_well_is_measured_before_it_is_broadcast(spark, con
     assert not fits_broadcast(table)
 
 
+def test_a_scan_is_spread_only_if_it_would_leave_most_cores_idle(spark):
+    def stored(files):
+        return materialize(spark.range(100_000, numPartitions=files).withColumn("text", F.sha1(F.hex("id"))))
+
+    cores = spark.sparkContext.defaultParallelism
+    one_file, many_files = stored(1), stored(cores)
+    assert over_all_cores(many_files, "id") is many_files
+    tasks = over_all_cores(one_file, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert (len(tasks), sum(rows for _, rows in tasks)) == (cores if cores >= 4 else 1, 100_000)
+
+
 def test_keep_first_and_unseen(spark, rng):
     keys = [rng.choice(["hot", f"k{rng.randrange(50)}"]) for _ in range(400)]
     stored = [f"k{number}" for number in range(25)] * 3

@@ -39,8 +39,11 @@ def test_the_star_report_shuffles_once_and_reads_only_its_columns(spark, sample,
     assert "dim_symptom" not in plan
 
 
-def test_silver_drops_copies_before_its_one_shuffle_of_raw_rows(sample, explain, no_broadcasts):
-    plan = explain(new_clean_rows(read_increment(sample), sample.read(CLEAN)))
+def test_silver_drops_copies_before_its_one_shuffle_of_raw_rows(spark, sample, explain):
+    # Like any large table, the raw one has enough files for all cores.
+    warehouse = Warehouse.sandbox(spark, sample.root)
+    warehouse.commit(warehouse.stage_replace(RAW, sample.read(RAW).repartition(spark.sparkContext.defaultParallelism)))
+    plan = explain(new_clean_rows(read_increment(warehouse), warehouse.read(CLEAN)))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert "GreaterThan(bronze_id" in plan
     assert "ReadSchema: struct<record_hash:string>" in plan
