@@ -33,6 +33,8 @@ SCORED_FROM = date(2024, 10, 1)
 LONGEST_RESPONSE_MINS = 180
 
 HASH_BUCKETS = 2**16
+# Beyond a handful of copies, one example weighs at most this share of all, however often it was sent.
+HEAVIEST_SHARE = 0.001
 # What senders leave around a value without meaning anything by it.
 PADDING = ' \t\N{NO-BREAK SPACE}"'
 
@@ -128,7 +130,8 @@ def _fit(
     estimator.setParams(
         weightCol="weight", regParam=penalty / total["weight"], standardization=False, maxIter=40, tol=1e-5
     )
-    return estimator.fit(_hasher(inputs).transform(examples))
+    weight = F.least("weight", F.lit(5 + HEAVIEST_SHARE * total["weight"]))
+    return estimator.fit(_hasher(inputs).transform(examples.withColumn("weight", weight)))
 
 
 def _score(model: Model, rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import date_key
@@ -22,6 +22,9 @@ RHYTHM_SPREAD = 0.1
 DRIFT_SPREAD = 0.05
 YEARLY_HARMONICS = 2
 
+# A county's volume counts as real once it is reached on this many days. A day far above that is a one-off.
+DAYS_TO_BE_REAL = 8
+
 
 def daily_volume_forecast(
     spark: SparkSession, location: str, start: date = date(2023, 11, 1), days: int = 28
@@ -37,7 +40,7 @@ def daily_volume_forecast(
         .groupBy("county_name", F.datediff("incident_date", first).alias("day"))
         .agg(F.count("*").alias("actual"))
     )
-    history = counts.where(F.col("day") < HISTORY_DAYS)
+    history = _without_spikes(counts.where(F.col("day") < HISTORY_DAYS))
 
     # One total per day of the history.
     totals = np.zeros(HISTORY_DAYS)
@@ -59,6 +62,14 @@ def daily_volume_forecast(
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Level off one-off days, such as a disaster or a record sent countless times, which say nothing of the future."""
+    whole_year = (Window.unboundedPreceding, Window.unboundedFollowing)
+    busiest_first = Window.partitionBy("county_name").orderBy(F.desc("actual")).rowsBetween(*whole_year)
+    real_peak = F.coalesce(F.nth_value("actual", DAYS_TO_BE_REAL).over(busiest_first), F.lit(1))
+    return history.withColumn("actual", F.least("actual", real_peak + F.ceil(3 * F.sqrt(real_peak))))
+
+
 def _county_levels(history: DataFrame, totals: np.ndarray, rhythm: np.ndarray) -> DataFrame:
     """Each county's `level`: its encounters on a day with a rhythm of 1, as things stand at the end.
 

@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -20,12 +21,27 @@ SCORED_FROM = datetime(2024, 10, 1)
 ENCOUNTER_MODELS = [(naloxone_use_model, "probability", 1), (scene_time_model, "predicted_mins", 180)]
 
 
-def training_and_scored(spark, samples, model, has_outcome):
+@pytest.fixture(scope="module")
+def flooded_sample(samples, tmp_path_factory):
+    """The largest sample, and half as many copies of one untypical encounter."""
+    rows = read_rows(samples / "sf0.1", CLEAN)
+    untypical = {"incident_dttm": datetime(2024, 5, 1), "naloxone_given_flg": "Y", "provider_to_scene_mins": 170}
+    copies = [rows[0] | untypical | {"silver_id": -number} for number in range(1, len(rows) // 2)]
+    return write_export(tmp_path_factory.mktemp("flooded"), ems_clean=rows + copies)
+
+
+def training_and_scored(spark, samples, location, model, has_outcome):
+    """The baselines learn from the sample as it is, whatever the model at `location` has to cope with."""
     clean = pd.read_parquet(samples / "sf0.1" / "ems_clean.parquet").query(has_outcome)
-    scored = model(spark, str(samples / "sf0.1")).toArrow().to_pandas()
+    scored = model(spark, location).toArrow().to_pandas()
     return clean[clean.incident_dttm < SCORED_FROM], clean.merge(scored, on="silver_id")
 
 
+@pytest.fixture(params=["as it is", "flooded"])
+def location(request, samples, flooded_sample):
+    return flooded_sample if request.param == "flooded" else str(samples / "sf0.1")
+
+
 def area_under_curve(scores, is_positive):
     positives, negatives = is_positive.sum(), (~is_positive).sum()
     return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -36,16 +52,18 @@ def group_means(target, training_groups, groups):
     return groups.fillna("").map(means).fillna(target.mean())
 
 
-def test_naloxone_model_beats_the_share_per_complaint(spark, samples):
-    training, scored = training_and_scored(spark, samples, naloxone_use_model, "naloxone_given_flg in ('Y', 'N')")
+def test_naloxone_model_beats_the_share_per_complaint(spark, samples, location):
+    answered = "naloxone_given_flg in ('Y', 'N')"
+    training, scored = training_and_scored(spark, samples, location, naloxone_use_model, answered)
     complaints = training.chief_complaint_dispatch, scored.chief_complaint_dispatch
     baseline = group_means(training.naloxone_given_flg == "Y", *complaints)
     given = scored.reported_flg == "Y"
     assert area_under_curve(scored.probability, given) > area_under_curve(baseline, given)
 
 
-def test_scene_time_model_beats_the_mean_per_county(spark, samples):
-    training, scored = training_and_scored(spark, samples, scene_time_model, "0 <= provider_to_scene_mins <= 180")
+def test_scene_time_model_beats_the_mean_per_county(spark, samples, location):
+    plausible = "0 <= provider_to_scene_mins <= 180"
+    training, scored = training_and_scored(spark, samples, location, scene_time_model, plausible)
     baseline = group_means(training.provider_to_scene_mins, training.incident_county, scored.incident_county)
     assert (scored.predicted_mins - scored.actual_mins).abs().mean() < (baseline - scored.actual_mins).abs().mean()
 
@@ -100,6 +118,31 @@ def test_forecast_learns_a_weekly_rhythm_from_the_past_alone(spark, tmp_path):
     assert tuples(daily_volume_forecast(spark, with_future), "forecast_date", "forecast") == forecast
 
 
+@pytest.mark.parametrize("copies", [0, 60_000], ids=["steady", "one record sent countless times"])
+def test_forecast_beats_the_recent_mean_on_a_large_seasonal_history(spark, tmp_path, copies):
+    days, counties = pd.date_range("2022-11-01", periods=365 + 28), range(1, 31)
+    weekly = np.array([1.0, 0.9, 0.9, 1.05, 1.2, 1.1, 0.85])[days.dayofweek]
+    seasonal = 1 + 0.15 * np.cos(2 * np.pi * days.dayofyear / 365)
+    counts = np.random.default_rng(3).poisson(np.outer([80 / county for county in counties], weekly * seasonal))
+    counts[0, 100] += copies
+    date_keys = days.strftime("%Y%m%d").astype(int)
+    export = write_export(
+        tmp_path,
+        dim_lookup=({"dim_name": "county", "member_key": key, "member_name": f"{key:02}"} for key in counties),
+        fact_encounter=(
+            fact
+            for (county, day), facts in np.ndenumerate(counts)
+            for fact in [{"county_key": counties[county], "incident_date_key": date_keys[day]}] * facts
+        ),
+    )
+
+    rows = tuples(daily_volume_forecast(spark, export), "county_name", "forecast_date", "forecast")
+    forecast = np.reshape([value for _, _, value in rows], (len(counties), 28))
+    recent_mean, actual = counts[:, 337:365].mean(axis=1, keepdims=True), counts[:, 365:]
+    assert counts[:, :365].sum() > 100_000
+    assert np.linalg.norm(forecast - actual) < np.linalg.norm(recent_mean - actual)
+
+
 def test_drift_alerts_find_the_planted_runs_and_no_others(spark, tmp_path):
     rng = random.Random(5)
     runs = {f"normal-{number}": (rng.randrange(180, 220), {}) for number in range(20)} | {
