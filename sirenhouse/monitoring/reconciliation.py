@@ -11,6 +11,7 @@ from sirenhouse.functions.times import key_date
 from sirenhouse.operators.frames import any_of, count_by, unfold, union_all
 from sirenhouse.operators.joins import lookup, lookup_all
 from sirenhouse.operators.ordering import running_total
+from sirenhouse.operators.sizes import over_all_cores
 from sirenhouse.plans.audit import audited_rows, read_by_run
 from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.silver import RAW_ROW
@@ -145,16 +146,17 @@ def _later_deliveries(clean: DataFrame, raw: DataFrame) -> DataFrame:
     and once within each run, and the second count is taken from the first.
     """
     moment = ["record_hash", "run_id", "load_utc"]
-    delivered = raw.withColumn("record_hash", fingerprint()).select(*moment, "bronze_id")
-    events = materialize(
-        union_all([delivered, clean.select(*moment, "silver_id")])
+    delivered = over_all_cores(raw, "bronze_id").withColumn("record_hash", fingerprint())
+    events = materialize(union_all([delivered.select(*moment, "bronze_id"), clean.select(*moment, "silver_id")]))
+
+    last_delivered = F.max(F.when(F.isnotnull("bronze_id"), F.col("load_utc")))
+    first_cleaned = F.min(F.when(F.isnotnull("silver_id"), F.col("load_utc")))
+    resent = events.groupBy("record_hash").agg((last_delivered > first_cleaned).alias("is_resent")).where("is_resent")
+    relevant = materialize(
+        lookup(events, materialize(resent), ["record_hash"], spread_by=["bronze_id", "silver_id"], how="left_semi")
         .groupBy(*moment)
         .agg(F.count("bronze_id").alias("deliveries"), (F.count("silver_id") > 0).alias("is_clean"))
     )
-    last_delivered = F.max(F.when(F.col("deliveries") > 0, F.col("load_utc")))
-    first_cleaned = F.min(F.when(F.col("is_clean"), F.col("load_utc")))
-    resent = events.groupBy("record_hash").agg((last_delivered > first_cleaned).alias("is_resent")).where("is_resent")
-    relevant = materialize(lookup(events, materialize(resent), ["record_hash"], spread_by=moment, how="left_semi"))
 
     scoped = relevant.select("*", unfold(["scope", "sign"], [(F.col("run_id"), -1), (None, 1)]))
     counted = running_total(scoped, ["record_hash", "scope"], "load_utc", F.to_date("load_utc"), "deliveries")

@@ -13,7 +13,7 @@ from sirenhouse import feed
 from sirenhouse.functions.records import fingerprint
 from sirenhouse.operators.components import connected_components
 from sirenhouse.operators.dedupe import keep_first
-from sirenhouse.operators.frames import union_all
+from sirenhouse.operators.frames import count_by, union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import integer_block
 from sirenhouse.operators.parallel import side_by_side
@@ -43,24 +43,26 @@ def record_fingerprint(spark: SparkSession, location: str) -> DataFrame:
 
 def run_overlap(spark: SparkSession, location: str) -> DataFrame:
     """How much content each run repeats from each earlier run, which exposes files that were sent again."""
-    raw = Warehouse.open(spark, location).read(RAW).withColumn("record_hash", fingerprint())
-    deliveries = materialize(
-        raw.groupBy("record_hash", "run_id").agg(F.count("*").alias("rows"), F.min("bronze_id").alias("first_id"))
-    )
-    records = deliveries.groupBy("record_hash").agg(
-        F.min_by("run_id", "first_id").alias("origin"), F.count("*").alias("runs")
+    raw = over_all_cores(Warehouse.open(spark, location).read(RAW), "bronze_id")
+    hashed = materialize(raw.select("bronze_id", "run_id", fingerprint().alias("record_hash")))
+    records = hashed.groupBy("record_hash").agg(
+        F.min_by("run_id", "bronze_id").alias("origin_run_id"), F.count("*").alias("copies")
     )
-    traced = lookup(deliveries, materialize(records.where(F.col("runs") > 1)), ["record_hash"], spread_by=["run_id"])
+    repeated = materialize(records.where(F.col("copies") > 1))
     pairs = materialize(
-        traced.groupBy("run_id", F.coalesce("origin", "run_id").alias("origin_run_id")).agg(
-            F.sum("rows").alias("shared_rows"), F.count("*").alias("shared_records")
-        )
+        lookup(hashed, repeated, ["record_hash"], spread_by=["bronze_id"], how="inner")
+        .where(F.col("run_id") != F.col("origin_run_id"))
+        .groupBy("run_id", "origin_run_id")
+        .agg(F.count("*").alias("shared_rows"), F.count_distinct("record_hash").alias("shared_records"))
     )
 
-    is_repeat = F.col("run_id") != F.col("origin_run_id")
-    runs = pairs.groupBy("run_id").agg(F.sum("shared_rows").alias("run_rows"), F.every(is_repeat).alias("nothing_new"))
-    return lookup(pairs.where(is_repeat), runs, ["run_id"], spread_by=["origin_run_id"]).select(
-        *pairs.columns, "run_rows", (F.col("shared_rows") / F.col("run_rows")).alias("shared_share"), "nothing_new"
+    shared = pairs.groupBy("run_id").agg(F.sum("shared_rows").alias("repeated_rows"))
+    runs = shared.join(count_by("run_id", run_rows=hashed), "run_id")
+    return lookup(pairs, materialize(runs), ["run_id"], spread_by=["origin_run_id"]).select(
+        *pairs.columns,
+        "run_rows",
+        (F.col("shared_rows") / F.col("run_rows")).alias("shared_share"),
+        (F.col("repeated_rows") == F.col("run_rows")).alias("nothing_new"),
     )
 
 
