@@ -6,22 +6,75 @@ pages (page_id, url, html) and embeddings (vec_id, embedding).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenhouse.llm.bpe import BytePairCodec, decode, encode
+from sirenhouse.llm.importance import fit_log_ratios, resample
+from sirenhouse.llm.jaccard_join import jaccard_join
+from sirenhouse.llm.language import identify_language, train_language_model
+from sirenhouse.llm.multi_index import build_hash_index, search_nearest
 from sirenhouse.llm.packed_output import packed_sequences, write_sequences
 from sirenhouse.llm.pieces import cut_into_pieces
+from sirenhouse.llm.pivot_search import build_pivot_table, quantize, search_exactly
 from sirenhouse.llm.swap_packing import pack_by_swaps
-from sirenhouse.scratch import scratch_folder
+from sirenhouse.llm.templates import deduce_templates, extract_articles
+from sirenhouse.llm.toxicity import score_toxicity, train_toxicity_model
+from sirenhouse.operators.joins import lookup
+from sirenhouse.scratch import materialize, scratch_folder
 
 END_OF_TEXT = b"<|endoftext|>"
+NEIGHBOURS = 5
+# The searches ask for the neighbours of the vectors whose id is a multiple of this.
+QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def with_label(documents: DataFrame, labels: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """doc_id, text and the label `name`. Where a document's labels disagree, 1 wins."""
+    known = labels.select("doc_id", name).dropna().groupBy("doc_id").agg(F.max(name).alias(name))
+    return lookup(documents.select("doc_id", "text"), materialize(known), ["doc_id"], spread_by=["text"], how=how)
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of doc_id puts a row in this fold. A null doc_id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def exact_top_k(spark: SparkSession, location: str) -> DataFrame:
+    """The five highest integer inner products of each query vector, among all vectors."""
+    vectors = quantize(read_table(spark, location, "embeddings"))
+    return search_exactly(build_pivot_table(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def hashed_neighbours(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest by cosine that multi-index hashing finds for each query vector, among all vectors."""
+    vectors = read_table(spark, location, "embeddings")
+    return search_nearest(build_hash_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def language_id(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked held_out."""
+    documents, held_out = read_table(spark, location, "documents"), in_fold(2, 4)
+    model = train_language_model(documents.where(~held_out))
+    return identify_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def importance_resampling(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's likeness to those labelled good, and whether it is drawn.
+
+    The share that is drawn is the share of good ones among the labelled; all, if none is labelled.
+    """
+    documents = read_table(spark, location, "documents")
+    labelled = with_label(documents, read_table(spark, location, "labels"), "quality", "left")
+    labelled = labelled.withColumn("is_target", F.col("quality") == 1)
+    rows, share = labelled.agg(F.count("*"), F.coalesce(F.avg(F.col("is_target").cast("int")), F.lit(1))).first()
+    return resample(documents, fit_log_ratios(labelled), round(rows * share))
+
+
 def swap_packing(spark: SparkSession, location: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens."""
     return packing_plan(read_table(spark, location, "documents"))
@@ -44,6 +97,13 @@ def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def template_extraction(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, location, "pages").select("page_id", "url", "html")
+    articles = extract_articles(pages, deduce_templates(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_token_output(spark: SparkSession, location: str) -> DataFrame:
     """Write all documents as packed matrices to scratch space, and list the sequences as read back from there."""
     codec = BytePairCodec()
@@ -58,3 +118,15 @@ def packed_token_output(spark: SparkSession, location: str) -> DataFrame:
         F.crc32("position_ids").alias("position_ids_crc32"),
         F.col("_metadata.file_path").alias("file"),
     )
+
+
+def jaccard_components(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's group of copies and near copies, and its number of links."""
+    return jaccard_join(read_table(spark, location, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the fifth marked held_out."""
+    documents, held_out = read_table(spark, location, "documents"), in_fold(0, 5)
+    model = train_toxicity_model(with_label(documents, read_table(spark, location, "labels").where(~held_out), "toxic"))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
