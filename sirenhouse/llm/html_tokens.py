@@ -24,9 +24,9 @@ ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td t
 # Elements, and words in a class, id or role, by which a page itself marks what is not its article. A header inside
 # an article holds its headline, and is no furniture.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies dialog footer form header masthead menu nav navbar navigation newsletter notice popup promo "
-    "related share sidebar sponsor sponsored subscribe".split()
+    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies dialog footer form header masthead menu nav navbar navigation newsletter notice "
+    "popup promo related share sidebar sponsor sponsored subscribe".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""

@@ -2,12 +2,12 @@
 
 The kernel of two sentences is the sum of the kernels of their words (`string_kernel`). It is approximated through
 landmark words (Williams and Seeger, 2001), which makes the machine linear in a few hundred features. A sentence's
-margin is then a sum over its words, so scoring needs the kernel only once for each distinct word of a batch. A text
-is as toxic as its worst sentence.
+margin is then a sum over its words, so scoring needs the kernel only once for each distinct word of a batch. A text's
+score follows its worst sentence, calibrated by how much of the text is toxic.
 
 Labels are given for texts. All sentences of a clean text are clean. Of a toxic text, the sentences count as toxic
-that have a word beginning which sets the toxic texts apart; its other sentences are not used. No word list is built
-in, and these beginnings play no part in scoring.
+that have a word beginning which sets the toxic texts apart (`telling_stems`); its other sentences are not used. No
+word list is built in, and these beginnings play no part in scoring.
 """
 
 from __future__ import annotations
@@ -17,51 +17,58 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse.llm.arrays import owners_of, pack_matrix, row_sums, slices, text_chunks, unpack
+from sirenhouse.llm.arrays import offsets_of, owners_of, pack_matrix, ranges, row_sums, slices, text_chunks, unpack
 from sirenhouse.llm.fitting import CELL_SCHEMA, add_cells, as_cells, sample_per_label
 from sirenhouse.llm.sentences import split_sentences
 from sirenhouse.llm.string_kernel import Landmarks
+from sirenhouse.llm.telling_stems import distinct_words, has_stem, stems_of, telling_stems
 from sirenhouse.llm.text import per_text, whole_text
 from sirenhouse.operators.ordering import top_rows
-from sirenhouse.scratch import materialize, materialize_observed
+from sirenhouse.scratch import materialize
 
 TEXTS_PER_LABEL = 3000
 CHUNK_BYTES = 32 * 2**20
 TRAINING_CHUNK_BYTES = 2**17
 
-STEM_LENGTHS = range(3, 11)
-STEM_CANDIDATES = 2000
-# Per text, a telling stem is at least so many times as common in the toxic texts as in the clean ones.
-STEM_LIFT = 20
-LEAST_EVIDENCE = 3.0
-
-TOXIC_LANDMARKS = 192
-CLEAN_LANDMARKS = 64
+TOXIC_LANDMARKS = 160
+CLEAN_LANDMARKS = 96
 COST = 4.0
 TRAINING_TASKS = 8
 # Training ends when a further step promises less than this share of the loss.
 TOLERANCE = 0.01
 MOST_NEWTON_STEPS = 100
+# The calibration that holds unless the labels say otherwise.
+WORST_SENTENCE_ALONE = np.array([4.0, 0, 0, 0])
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class SentenceMachine:
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        """The margin of each text's worst sentence, squashed so that the boundary is at 0.5."""
+    def findings(self, texts: pa.Array) -> np.ndarray:
+        """Per text: the margin of its worst sentence, the logs of its summed toxic margins and of its sentences, 1."""
         vocabulary, words, word_offsets, sentence_offsets = split_sentences(texts)
         by_word = np.concatenate([[], *(rows @ self.coefficients for rows in self.landmarks.kernel(vocabulary))])
-        margins = row_sums(by_word.astype(np.float32)[words], word_offsets)
-        worst, worded = np.zeros(len(texts)), np.diff(sentence_offsets) > 0
-        worst[worded] = np.maximum.reduceat(margins, sentence_offsets[:-1][worded])
-        return pa.array(np.where(worded, (1 + np.tanh(worst + self.bias)) / 2, 0))
+        margins = row_sums(by_word.astype(np.float32)[words], word_offsets) + self.bias
+        worst, sentences = np.full(len(texts), self.bias), np.diff(sentence_offsets)
+        worst[sentences > 0] = np.maximum.reduceat(margins, sentence_offsets[:-1][sentences > 0])
+        amount = row_sums(np.maximum(margins, 0), sentence_offsets)
+        return np.column_stack([worst, np.log1p(amount), np.log1p(sentences), np.ones(len(texts))])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    machine: SentenceMachine
+    calibration: np.ndarray
+
+    def scores(self, texts: pa.Array) -> pa.Array:
+        findings = self.machine.findings(texts)
+        return pa.array(np.where(findings[:, 2] > 0, _logistic(findings @ self.calibration), 0))
 
 
 def train_toxicity_model(
@@ -73,14 +80,11 @@ def train_toxicity_model(
     is missing, the model calls nothing toxic. `cost` weighs the sentences' errors against the width of the margin.
     """
     usable = labelled.select(F.col("toxic").cast("int").alias("label"), whole_text().alias("text"))
-    sample, counted = materialize_observed(
-        sample_per_label(usable.where(F.col("label").isin(0, 1)), "text", texts_per_label), toxic=F.sum("label")
-    )
-    toxic_texts = counted["toxic"] or 0
-    words = materialize(sample.mapInArrow(_distinct_words, "label int, lot long, word string"))
-    stems = _telling_stems(words, toxic_texts, counted["rows"] - toxic_texts)
+    sample = materialize(sample_per_label(usable.where(F.col("label").isin(0, 1)), "text", texts_per_label))
+    words = materialize(distinct_words(sample))
+    stems = telling_stems(words)
     if not stems:
-        return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
+        return ToxicityModel(SentenceMachine(Landmarks([]), np.zeros(0), -1.0), WORST_SENTENCE_ALONE)
 
     landmarks = _choose_landmarks(words, stems)
     eigenvalues, eigenvectors = np.linalg.eigh(landmarks.matrix(pa.array(landmarks.words)))
@@ -92,7 +96,8 @@ def train_toxicity_model(
 
     sentences = materialize(sample.mapInArrow(sentence_features, "signed_features binary"))
     weights = _fit_machine(sentences, whitening.shape[1] + 1, cost)
-    return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]))
+    machine = SentenceMachine(landmarks, whitening @ weights[:-1], float(weights[-1]))
+    return ToxicityModel(machine, _calibrate(machine, sample))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -109,63 +114,10 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(per_text(model.scores, "double", "text", CHUNK_BYTES) < threshold)
 
 
-def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 8 * TRAINING_CHUNK_BYTES):
-        vocabulary, words, word_offsets, sentence_offsets = split_sentences(chunk["text"])
-        pairs = np.unique(owners_of(word_offsets[sentence_offsets]) << 32 | words)
-        yield chunk.select(["label", "lot"]).take(pairs >> 32).append_column("word", vocabulary.take(pairs & 2**32 - 1))
-
-
-def _stems(word: str) -> Column:
-    """The beginnings of a word. A closing mark lets a whole word be told from longer ones."""
-    marked = F.concat(word, F.lit(">"))
-    return F.array_distinct(F.array(*(F.substring(marked, 1, length) for length in STEM_LENGTHS)))
-
-
-def _telling_stems(words: DataFrame, toxic_texts: int, clean_texts: int) -> list[str]:
-    """Word beginnings that explain the toxic labels, chosen greedily.
-
-    Each chosen word of a text halves what that text still has to say. So the chance words of a toxic text, and of
-    its near copies, are not chosen once its real insults are.
-    """
-    if not toxic_texts or not clean_texts:
-        return []
-    stems = words.select("label", "lot", F.explode(_stems("word")).alias("stem"))
-    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
-    candidates = (
-        stems.groupBy("stem")
-        .agg(toxic.alias("toxic"), (clean * toxic_texts / clean_texts).alias("expected"))
-        .where((F.col("toxic") > 1) & (F.col("toxic") >= STEM_LIFT * F.col("expected")))
-        .orderBy(F.desc("toxic"), F.length("stem"), "stem")
-        .limit(STEM_CANDIDATES)
-        .collect()
-    )
-    names = [row.stem for row in candidates]
-    found = stems.where((F.col("label") == 1) & F.col("stem").isin(names)).groupBy("stem", "lot").count().toArrow()
-    if not len(found):
-        return []
-
-    stem = np.asarray(pc.index_in(found["stem"], pa.array(names)))
-    text = np.unique(np.asarray(found["lot"]), return_inverse=True)[1]
-    counts = np.minimum(np.asarray(found["count"]), 3)
-    purity = np.array([1 - STEM_LIFT / 2 * row.expected / row.toxic for row in candidates])
-    purity[np.bincount(stem) < 2] = 0
-    chosen, unexplained = [], np.ones(text.max() + 1)
-    while len(chosen) < TOXIC_LANDMARKS:
-        evidence = purity * np.bincount(stem, counts * unexplained[text])
-        best = evidence.argmax()
-        if evidence[best] < LEAST_EVIDENCE:
-            break
-        chosen.append(names[best])
-        unexplained[text[stem == best]] /= 2.0 ** counts[stem == best]
-        purity[[name.startswith(names[best]) or names[best].startswith(name) for name in names]] = 0
-    return chosen
-
-
 def _choose_landmarks(words: DataFrame, stems: list[str]) -> Landmarks:
     """The commonest toxic words of each stem in turn, and the clean words that are most easily taken for them."""
     counts = words.groupBy("label", "word").count()
-    own_stem = F.explode(F.array_intersect(_stems("word"), F.lit(stems))).alias("stem")
+    own_stem = F.explode(F.array_intersect(stems_of("word"), F.lit(stems))).alias("stem")
     ranked = top_rows(
         counts.where("label = 1").select("word", "count", own_stem),
         ["stem"],
@@ -186,19 +138,30 @@ def _choose_landmarks(words: DataFrame, stems: list[str]) -> Landmarks:
 def _labelled_sentences(
     chunk: pa.RecordBatch, stems: list[str], landmarks: Landmarks, whitening: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The Nyström features of the usable sentences and a constant 1, all negated for a clean sentence."""
+    """The Nyström features of the usable sentences and a constant 1, all negated for a clean sentence.
+
+    A toxic sentence is used twice: as it is, and with a letter inserted in its telling words.
+    """
     vocabulary, words, word_offsets, sentence_offsets = split_sentences(chunk["text"])
-    telling = np.array([f"{word}>".startswith(tuple(stems)) for word in vocabulary.to_pylist()], np.int64)
-    toxic = np.asarray(chunk["label"])[owners_of(sentence_offsets)] == 1
-    signs = np.where(toxic, row_sums(telling[words], word_offsets) > 0, -1)
+    telling, counts = has_stem(vocabulary, stems), np.diff(word_offsets)
+    in_toxic_text = np.asarray(chunk["label"])[owners_of(sentence_offsets)] == 1
+    clean = np.flatnonzero(~in_toxic_text)
+    toxic = np.flatnonzero(in_toxic_text & (row_sums(telling[words].astype(int), word_offsets) > 0))
+    disguised = pa.array([_disguise(word) if hit else word for word, hit in zip(vocabulary.to_pylist(), telling)])
 
-    for group in slices(np.diff(word_offsets), 2**14):
-        offsets = word_offsets[group.start : group.stop + 1]
-        distinct, numbers = np.unique(words[offsets[0] : offsets[-1]], return_inverse=True)
-        kernel = landmarks.matrix(vocabulary.take(distinct)).astype(np.float32)
-        features = row_sums(kernel[numbers], offsets - offsets[0]) @ whitening
-        signed = np.column_stack([features, np.ones(len(features))]) * signs[group, None]
-        yield pa.record_batch({"signed_features": pack_matrix(signed[signs[group] != 0].astype(np.float16))})
+    for sign, spelling, used in ((-1, vocabulary, clean), (1, vocabulary, toxic), (1, disguised, toxic)):
+        for sentences in (used[group] for group in slices(counts[used], 2**14)):
+            own_words = words[ranges(word_offsets[sentences], counts[sentences])]
+            distinct, numbers = np.unique(own_words, return_inverse=True)
+            kernel = landmarks.matrix(spelling.take(distinct)).astype(np.float32)
+            features = row_sums(kernel[numbers], offsets_of(counts[sentences])) @ whitening
+            signed = sign * np.column_stack([features, np.ones(len(features))])
+            yield pa.record_batch({"signed_features": pack_matrix(signed.astype(np.float16))})
+
+
+def _disguise(word: str) -> str:
+    """`word` with a sign that no word has inserted in its middle, where it breaks the most subsequences."""
+    return f"{word[: len(word) // 2]}?{word[len(word) // 2 :]}"
 
 
 def _fit_machine(sentences: DataFrame, width: int, cost: float) -> np.ndarray:
@@ -231,3 +194,22 @@ def _fit_machine(sentences: DataFrame, width: int, cost: float) -> np.ndarray:
         if loss - cost * (count - totals @ trial) <= TOLERANCE * loss:
             return best
     raise RuntimeError(f"the support vector machine did not converge in {MOST_NEWTON_STEPS} steps")
+
+
+def _calibrate(machine: SentenceMachine, sample: DataFrame) -> np.ndarray:
+    """Fit a logistic curve from the machine's findings to the labels of the sampled texts, as in Platt scaling."""
+    found = per_text(lambda texts: pack_matrix(machine.findings(texts)), "binary", "text", CHUNK_BYTES)
+    texts = sample.select("label", "lot", found.alias("found")).orderBy("label", "lot").toArrow()
+    findings, labels = unpack(texts["found"], float)[0].reshape(len(texts), -1), np.asarray(texts["label"])
+    # The curvature of the loss never exceeds this matrix, so every step lowers it.
+    step = np.linalg.inv(findings.T @ findings / 4 + np.eye(findings.shape[1]))
+    weights = WORST_SENTENCE_ALONE
+    while True:
+        slope = findings.T @ (_logistic(findings @ weights) - labels) + weights - WORST_SENTENCE_ALONE
+        if np.abs(slope).max() < 0.05:
+            return weights
+        weights = weights - step @ slope
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
