@@ -6,9 +6,10 @@ See Jacox and Samet, "Metric Space Similarity Joins", 2008, and Silva and Reed,
 Similarity Joins", 2012.
 
 Unrelated texts are all at distance 1 from each other, so a few random pivots would put every text in every window.
-The first level therefore has a pivot near every set: similar sets elect one, and a set that none of the elected
-is near is a region of its own. Nearly all distances to these many pivots are 1. The others are found through an
-index of the pivots' rarest atoms.
+The first level therefore has a pivot near every set: similar sets elect one by min-hash ballots. Nearly all
+distances to these many pivots are 1, so a set is only measured against the pivots that it shares a ballot with, to
+find its home, and against those of the regions that it shares a rare atom with. The result is exact whatever the
+ballots do; they only decide how much work it takes.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenhouse.llm.regions import PIVOTS_PER_SPLIT, SLACK, WORTHWHILE_SHARE, join_tile, pair_distances
+from sirenhouse.llm.regions import PIVOTS_PER_SPLIT, SLACK, WORTHWHILE_SHARE, Sets, join_tile, pair_distances
 from sirenhouse.llm.shingles import document_key, shingle_profiles
 from sirenhouse.operators.components import connected_components
 from sirenhouse.operators.joins import hash_bucket, lookup
@@ -28,7 +31,7 @@ from sirenhouse.scratch import materialize, materialize_observed
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-BALLOTS = 3
+BALLOTS = 8
 # A set's load is its number of atoms plus SET_LOAD. A region or slice with up to TASK_LOAD is joined in one task.
 SET_LOAD = 64
 TASK_LOAD = 2**19
@@ -80,7 +83,7 @@ def _classes(documents: DataFrame, percent: int, width: int, task_load: int) ->
         raise ValueError("percent must be from 1 to 100")
     profiles = materialize(shingle_profiles(documents, width, percent))
     sets = materialize(_distinct_sets(profiles))
-    members = materialize(_first_regions(sets, 1 - percent / 100))
+    members = materialize(_first_regions(sets, percent))
     linked = materialize(reduce(DataFrame.unionByName, _join_regions(members, percent, task_load)))
 
     components = connected_components(linked).join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node")
@@ -104,7 +107,7 @@ def _first_key(key: str) -> Column:
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    """One node for all copies of each set that may have a link."""
+    """One node for all copies of each set that may have a link. Atoms that only these copies hold are left out."""
     merged = (
         profiles.where(F.col("digest").isNotNull())
         .groupBy("digest")
@@ -114,9 +117,11 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
             _first_key("key"),
             *(F.first(name).alias(name) for name in ("size", "atoms", "starts", "holders")),
         )
+        .withColumn("own", F.size(F.filter("holders", lambda holders: holders == F.col("copies"))))
     )
+    shared = {name: F.slice(name, F.col("own") + 1, F.size(name)) for name in ("atoms", "starts", "holders")}
     whole = F.struct("node", "copies", "size", "atoms", "starts")
-    return merged.select("node", "digest", "first", "holders", whole.alias("set"))
+    return merged.withColumns(shared).select("node", "digest", "first", "holders", whole.alias("set"))
 
 
 def _distance(one: str, other: str) -> Column:
@@ -124,94 +129,93 @@ def _distance(one: str, other: str) -> Column:
     return F.arrow_udf(pair_distances, "double").asNondeterministic()(one, other)
 
 
-def _elect_pivots(sets: DataFrame, radius: float) -> DataFrame:
-    """For the sets that have an elected pivot within `radius`, a `bound` on its distance: 0 for the pivots.
+def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
+    """Deal each set to the region of its nearest pivot, and to the neighbouring regions in its window."""
+    # Linked sets have a common atom that begins within the rarest (100 - percent)% of both.
+    rare = F.size(F.filter("set.starts", lambda start: 100 * start.cast("long") <= (100 - percent) * F.col("set.size")))
+    sets = sets.withColumn("rare", rare).where(F.col("rare") > 0)
 
-    A set's ballots are min-hashes of its typical atoms, those about as common as its median shingle. Near copies
+    choices = materialize(_leaders(sets))
+    elected = choices.select(F.col("leaders")[0].alias("node"))
+    pivots = materialize(sets.join(elected.distinct(), "node").select("node", "set").toDF("pivot", "pivot_set"))
+
+    def measured(rows: DataFrame) -> DataFrame:
+        with_pivot = lookup(rows, pivots, ["pivot"], spread_by=["node"], how="inner")
+        return with_pivot.withColumn("distance", _distance("set", "pivot_set")).drop("pivot_set")
+
+    sites = materialize(
+        measured(sets.join(choices, "node").withColumn("pivot", F.explode("leaders")))
+        .groupBy("node")
+        .agg(F.first("set").alias("set"), F.first("rare").alias("rare"), F.min(_placement()).alias("nearest"))
+    )
+    abroad = measured(sites.join(_neighbouring_regions(sites, percent), "node"))
+    no_levels = {"region": F.array().cast("array<long>"), "radii": F.array(), "homes": F.array()}
+    return _windows(sites.select("*", "nearest.*").unionByName(abroad).withColumns(no_levels), 1 - percent / 100)
+
+
+def _leaders(sets: DataFrame) -> DataFrame:
+    """For each node, the `leaders` of its ballots, the one with the most followers first. That one is its vote.
+
+    Ballots are weighted min-hashes of the atoms that are about as common as a set's last rare one. Near copies
     cast the same ballots however many they are, and the one with the least text of its own leads them.
     """
-    median = F.element_at("holders", F.greatest(_atoms_within(F.lit(0.5)), F.lit(1)))
-    typical = F.filter("set.atoms", lambda _, at: (F.col("holders")[at] / F.col("median")).between(0.5, 2))
-    ballots = F.transform(
-        F.sequence(F.lit(1), F.lit(BALLOTS)),
-        lambda salt: F.array_min(F.transform("typical", lambda atom: F.xxhash64(salt, atom))),
-    )
-    votes = (
-        sets.withColumn("median", median)
-        .withColumn("typical", typical)
-        .select("node", "set", F.explode(ballots).alias("ballot"))
-    )
+    ends = F.array_append(F.slice("set.starts", 2, F.size("set.starts")), F.col("set.size").cast("int"))
+    atoms = F.arrays_zip(F.col("set.atoms"), F.col("set.starts"), ends.alias("ends"), "holders")
+    typical = F.filter(atoms, lambda atom: (atom["holders"] / F.col("holders")[F.col("rare") - 1]).between(0.5, 2))
+
+    def ballot(salt: Column) -> Column:
+        def lot(atom: Column) -> Column:
+            uniform = (F.shiftrightunsigned(F.xxhash64(salt, atom["atoms"]), 12) + 0.5) / 2.0**52
+            return -F.log(uniform) / (atom["ends"] - atom["starts"])
+
+        return F.array_min(F.transform("typical", lot))
+
     merit = F.struct((F.col("set.starts")[0] / F.col("set.size")).alias("own_share"), "node")
-    leaders = votes.groupBy("ballot").agg(F.min(merit).alias("merit"), F.min_by("set", merit).alias("leader"))
-    chosen = (
-        lookup(votes, materialize(leaders), ["ballot"], spread_by=["node"])
-        .where(F.col("node") != F.col("leader.node"))
-        .withColumn("distance", _distance("set", "leader"))
-        .where(F.col("distance") <= radius)
+    ballots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(BALLOTS)), ballot)).alias("ballot")
+    cast = materialize(sets.withColumn("typical", typical).select("node", merit.alias("merit"), ballots))
+    standing = F.struct(-F.count("*"), F.min_by("node", "merit").alias("leader")).alias("standing")
+    return (
+        lookup(cast, materialize(cast.groupBy("ballot").agg(standing)), ["ballot"], spread_by=["node"])
         .groupBy("node")
-        .agg(F.min(F.struct("merit", "distance")).alias("choice"))
+        .agg(F.array_distinct(F.sort_array(F.collect_list("standing"))["leader"]).alias("leaders"))
     )
-    voter = F.struct("node", F.col("choice.distance").alias("bound"))
-    pivot = F.struct(F.col("choice.merit.node").alias("node"), F.lit(0.0).alias("bound"))
-    return chosen.select(F.inline(F.array(voter, pivot))).groupBy("node").agg(F.min("bound").alias("bound"))
-
-
-def _atoms_within(share: Column) -> Column:
-    """How many of a set's atoms begin in the rarest `share` of its shingles."""
-    return F.size(F.filter("set.starts", lambda start: start <= (share + SLACK) * F.col("set.size")))
-
-
-def _first_regions(sets: DataFrame, link_distance: float) -> DataFrame:
-    """Measure each set's distance to the pivots in its reach, and deal it to their regions."""
-    # The farthest apart that two edits of one text are if each may have a link, as long as every reach is below 1.
-    radius = min(2 * link_distance / (1 + link_distance), 0.6 * (1 - link_distance))
-    sites = materialize(sets.select("node", "set").join(_elect_pivots(sets, radius), "node", "left"))
-    elected = F.col("bound").eqNullSafe(0.0)
-
-    def rarest_atoms(reach: Column) -> DataFrame:
-        """Sets at distance d have a common atom that begins in the rarest share d of both."""
-        atoms = F.slice(F.arrays_zip("set.atoms", "set.starts"), 1, _atoms_within(reach))
-        entries = sites.select("node", "set.size", reach.alias("reach"), F.inline(atoms).alias("atom", "start"))
-        return entries.withColumn("rest", F.col("size") - F.col("start"))
-
-    probes = rarest_atoms(link_distance + F.coalesce("bound", F.lit(0.0))).alias("probe")
-    index = rarest_atoms(link_distance + F.when(elected, radius).otherwise(0.0)).alias("index")
-    most_overlap = F.least("probe.rest", "index.rest")
-    least_distance = 1 - most_overlap / (F.col("probe.size") + F.col("index.size") - most_overlap)
-    reach = F.least("probe.reach", "index.reach") + SLACK
-    # These joins are between plain scans, so adaptive execution splits a pivot's or an atom's many rows.
-    near = materialize(
-        probes.join(index.hint("merge"), "atom")
-        .where(least_distance <= reach)
-        .select("probe.node", F.col("index.node").alias("pivot"), reach.alias("reach"))
-        .distinct()
+
+
+def _neighbouring_regions(sites: DataFrame, percent: int) -> DataFrame:
+    """For each node, the `pivot` of every other region in which a set of fitting size has one of its rare atoms.
+
+    No set that is at home elsewhere can be linked with it, so only these regions' windows need to be tested.
+    """
+    size, rare_atoms = F.col("size"), F.slice(F.arrays_zip("set.atoms", "set.starts"), 1, F.col("rare"))
+    entries = sites.select("node", "nearest.pivot", "set.size", F.inline(rare_atoms).alias("atom", "start"))
+    # If this is the first common atom, the intersection has at most the shingles from there on.
+    entries = entries.withColumn("largest_partner", F.ceil((size - F.col("start")) * (100 + percent) / percent) - size)
+    regions = entries.groupBy("atom", F.col("pivot").alias("other")).agg(
+        F.min("size").alias("their_size"), F.max("largest_partner").alias("their_largest_partner")
     )
-    pivots = sites.select(F.col("node").alias("pivot"), F.col("set").alias("pivot_set"), elected.alias("elected"))
-    distances = (
-        near.join(sites.select("node", "set").hint("merge"), "node")
-        .join(pivots.hint("merge"), "pivot")
-        .withColumn("distance", _distance("set", "pivot_set"))
-        .where(F.col("distance") <= F.col("reach"))
+    # Both sides come straight from a shuffle, so adaptive execution splits an atom that many sets have.
+    return (
+        entries.join(regions.hint("merge"), "atom")
+        .where(F.col("other") != F.col("pivot"))
+        .where((F.col("their_size") <= F.col("largest_partner")) & (size <= F.col("their_largest_partner")))
+        .select("node", F.col("other").alias("pivot"))
+        .distinct()
     )
-    no_levels = {"region": F.array().cast("array<long>"), "radii": F.array(), "homes": F.array()}
-    may_be_home = F.col("elected") | (F.col("pivot") == F.col("node"))
-    return _windows(distances.withColumns(no_levels), link_distance, may_be_home)
 
 
-def _windows(distances: DataFrame, link_distance: float, may_be_home: Column) -> DataFrame:
-    """Send each set to its nearest pivot's region and to those in its window. A region is its path of pivots."""
-    nearest = F.min(F.when(may_be_home, F.struct("distance", "pivot"))).over(Window.partitionBy("region", "node"))
-    return (
-        distances.withColumn("nearest", nearest)
-        .where(F.col("distance") <= F.col("nearest.distance") + link_distance + SLACK)
-        .select(
-            F.array_append("region", F.col("pivot")).alias("region"),
-            "node",
-            "set",
-            F.array_append("radii", F.col("nearest.distance")).alias("radii"),
-            F.array_append("homes", F.col("pivot") == F.col("nearest.pivot")).alias("homes"),
-            (F.size("set.atoms") + SET_LOAD).alias("load"),
-        )
+def _placement() -> Column:
+    return F.struct("distance", "pivot")
+
+
+def _windows(distances: DataFrame, link_distance: float) -> DataFrame:
+    """Keep each set for its `nearest` pivot and for those in its window. A region is named by its path of pivots."""
+    return distances.where(F.col("distance") <= F.col("nearest.distance") + link_distance + SLACK).select(
+        F.array_append("region", F.col("pivot")).alias("region"),
+        "node",
+        "set",
+        F.array_append("radii", F.col("nearest.distance")).alias("radii"),
+        F.array_append("homes", F.col("pivot") == F.col("nearest.pivot")).alias("homes"),
+        (F.size("set.atoms") + SET_LOAD).alias("load"),
     )
 
 
@@ -251,13 +255,20 @@ def _join_regions(members: DataFrame, percent: int, task_load: int) -> Iterator[
 def _split(members: DataFrame, link_distance: float) -> tuple[DataFrame, DataFrame]:
     """The members of the next level, for the regions that new pivots separate well enough; and those regions."""
     drawn = top_rows(members, ["region"], [F.xxhash64("region", "node"), "node"], PIVOTS_PER_SPLIT, "draw")
-    pivots = materialize(drawn.groupBy("region", "region_load").agg(F.collect_list("set").alias("pivots")))
+    drawn = drawn.select("region", "region_load", "set", "draw")
+
+    def thin_out(region: pa.Table) -> pa.Table:
+        return region.take(Sets(region["set"].combine_chunks()).far_apart(np.argsort(region["draw"]), link_distance))
+
+    kept = drawn.groupBy("region").applyInArrow(thin_out, drawn.schema)
+    pivots = materialize(kept.groupBy("region", "region_load").agg(F.collect_list("set").alias("pivots")))
     distances = (
         lookup(members, pivots.drop("region_load"), ["region"], spread_by=["node"])
         .withColumn("pivot_set", F.explode("pivots"))
         .withColumns({"pivot": F.col("pivot_set.node"), "distance": _distance("set", "pivot_set")})
+        .withColumn("nearest", F.min(_placement()).over(Window.partitionBy("region", "node")))
     )
-    parts = materialize(_windows(distances, link_distance, F.lit(True)))
+    parts = materialize(_windows(distances, link_distance))
     parts = parts.withColumn("parent", F.slice("region", 1, F.size("region") - 1))
     split = materialize(
         parts.groupBy("parent", "region")

@@ -52,6 +52,15 @@ class Sets:
         overlap = overlap.astype(np.int64)
         return overlap, self.sizes[left, None] + self.sizes[right] - overlap
 
+    def far_apart(self, rows: np.ndarray, link_distance: float) -> np.ndarray:
+        """Those of `rows` that are worth being pivots: close ones would only copy each other's regions."""
+        overlap, union = self.compare(rows, rows)
+        close, kept = 1 - overlap / union < min(2 * link_distance, 1), []
+        for candidate in range(len(rows)):
+            if not close[candidate, kept].any():
+                kept.append(candidate)
+        return rows[kept]
+
     def _entries(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = self.bounds[rows + 1] - self.bounds[rows]
         return owners_of(offsets_of(counts)), ranges(self.bounds[rows], counts)
@@ -119,7 +128,8 @@ def _leaves(sets: Sets, members: Members, link_distance: float) -> Iterator[Memb
     """Split a region by new pivots until its parts are small, or too dense for any window to leave sets out."""
     if len(members.rows) > LEAF_SETS:
         lots = mix(mix(sets.nodes[members.rows]) + np.uint64(members.radii.shape[1]))
-        overlap, union = sets.compare(members.rows, members.rows[np.argsort(lots)[:PIVOTS_PER_SPLIT]])
+        pivots = sets.far_apart(members.rows[np.argsort(lots)[:PIVOTS_PER_SPLIT]], link_distance)
+        overlap, union = sets.compare(members.rows, pivots)
         distances = 1 - overlap / union
         home, radius = distances.argmin(axis=1), distances.min(axis=1)
         inside = distances <= (radius + link_distance + SLACK)[:, None]

@@ -46,7 +46,7 @@ FEWEST_BUCKETS = 32
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 MEMBERS_TYPE = f"array<struct<key: {KEY_TYPE}, size: long, local_atoms: binary>>"
 # So many shingles of a chunk's own atom belong to this atom of the corpus, which so many documents hold.
-SHARE = np.dtype([("local_atom", "<u4"), ("weight", "<u4"), ("atom", "<i8"), ("holders", "<f4")])
+SHARE = np.dtype([("local_atom", "<u4"), ("weight", "<u4"), ("atom", "<i8"), ("holders", "<i8")])
 
 
 def document_key() -> Column:
@@ -77,7 +77,7 @@ def shingle_profiles(documents: DataFrame, width: int, shared_percent: int) -> D
     return answers.groupBy("chunk").applyInArrow(
         lambda chunk: _assemble(chunk, shared_percent),
         f"row long, key {KEY_TYPE}, size long, digest binary, "
-        "atoms array<long>, starts array<int>, holders array<float>",
+        "atoms array<long>, starts array<int>, holders array<long>",
     )
 
 
