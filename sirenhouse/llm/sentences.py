@@ -57,7 +57,8 @@ def _split(texts: pa.Array) -> Sentences:
 
     stops = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")) | (data == ord("\n")))
     first_words = np.searchsorted(word_runs, first_runs)
-    cuts = np.sort(np.concatenate([first_words, np.searchsorted(starts[word_runs[:-1]], stops)]))
+    after_stops = np.searchsorted(starts, stops)
+    cuts = np.sort(np.concatenate([first_words, np.searchsorted(word_runs, after_stops[begins_word[after_stops]])]))
     pieces = -(-np.diff(cuts) // SENTENCE_WORDS)
     cuts = np.append(np.repeat(cuts[:-1], pieces) + ranges(0, pieces) * SENTENCE_WORDS, len(words))
 
