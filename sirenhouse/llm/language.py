@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse.llm.arrays import mix, pack, row_sums, runs, text_chunks, unpack
+from sirenhouse.llm.arrays import mix, row_sums, runs, text_chunks
 from sirenhouse.llm.fitting import CELL_SCHEMA, add_cells, as_cells, sample_per_label
 from sirenhouse.llm.text import LETTER, per_text, unicode_class, whole_text
 from sirenhouse.scratch import materialize
@@ -91,14 +91,9 @@ def train_language_model(
     texts = documents.select(F.col("lang").alias("label"), whole_text().alias("text"))
     idf = _inverse_document_frequencies(texts)
 
-    def vectorize(chunk: pa.Array) -> pa.Array:
-        features, values, offsets = tf_idf(chunk, idf)
-        return pa.StructArray.from_arrays([pack(features, offsets), pack(values, offsets)], ["features", "values"])
-
     labelled = texts.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    vector = per_text(vectorize, "struct<features: binary, values: binary>", "text", CHUNK_BYTES)
-    sample = sample_per_label(labelled, "text", examples_per_language)
-    examples = materialize(sample.withColumn("vector", vector).select("label", "lot", "vector.*"))
+    # The sample is kept as texts, which are several times smaller than their vectors.
+    examples = materialize(sample_per_label(labelled, "text", examples_per_language))
 
     by_language = examples.groupBy("label").agg(F.count("*").alias("examples"), F.min("lot").alias("first")).collect()
     languages = sorted(row.label for row in by_language)
@@ -108,8 +103,8 @@ def train_language_model(
     aside = (F.pmod("lot", F.lit(CALIBRATION_ONE_IN)) == 0) & ~F.col("lot").isin([row.first for row in by_language])
     examples = examples.withColumn("label", F.array_position(F.lit(languages), F.col("label")) - 1)
     shards = math.ceil(sum(row.examples for row in by_language) / SHARD_EXAMPLES)
-    weights = _fit_weights(examples.where(~aside), len(languages), shards, ftrl)
-    return LanguageModel(languages, idf, weights, _fit_temperature(examples.where(aside), weights))
+    weights = _fit_weights(examples.where(~aside), idf, len(languages), shards, ftrl)
+    return LanguageModel(languages, idf, weights, _fit_temperature(examples.where(aside), idf, weights))
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -192,23 +187,27 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
 
 
-def _fit_weights(examples: DataFrame, classes: int, shards: int, ftrl: Ftrl) -> np.ndarray:
+def _fit_weights(examples: DataFrame, idf: np.ndarray, classes: int, shards: int, ftrl: Ftrl) -> np.ndarray:
     state = np.zeros((2, 2**FEATURE_BITS, classes), np.float32)
     for number in range(PASSES):
-        state = state + _one_pass(examples, state, number, shards, ftrl)
+        state = state + _one_pass(examples, idf, state, number, shards, ftrl)
     return np.ascontiguousarray(ftrl.weights(*state).T)
 
 
-def _one_pass(examples: DataFrame, state: np.ndarray, number: int, shards: int, ftrl: Ftrl) -> np.ndarray:
+def _one_pass(
+    examples: DataFrame, idf: np.ndarray, state: np.ndarray, number: int, shards: int, ftrl: Ftrl
+) -> np.ndarray:
     """The mean change of `state` over the shards. A small shard is read several times, to make enough updates."""
 
     def learn(shard: pa.Table) -> pa.Table:
-        (features, offsets), (values, _) = unpack(shard["features"], np.uint32), unpack(shard["values"], np.float32)
+        vectors = []
+        for chunk in text_chunks(shard.to_batches(), CHUNK_BYTES):
+            features, values, offsets = tf_idf(chunk["text"], idf)
+            vectors += zip(np.split(features, offsets[1:-1]), np.split(values, offsets[1:-1]))
         labels, lots, own = np.asarray(shard["label"]), mix(np.asarray(shard["lot"]) ^ number), state.copy()
         for _ in range(math.ceil(SHARD_EXAMPLES / 4 / len(shard))):
             for row in np.argsort(lots := mix(lots)):
-                example = slice(offsets[row], offsets[row + 1])
-                ftrl.learn(own, features[example], values[example], labels[row])
+                ftrl.learn(own, *vectors[row], labels[row])
         return pa.table(as_cells(own - state))
 
     sharded = examples.withColumn("shard", F.pmod(F.xxhash64("lot", F.lit(number)), F.lit(shards)))
@@ -216,16 +215,15 @@ def _one_pass(examples: DataFrame, state: np.ndarray, number: int, shards: int,
     return (add_cells(changes, *state.shape) / shards).astype(np.float32)
 
 
-def _fit_temperature(examples: DataFrame, weights: np.ndarray) -> float:
+def _fit_temperature(examples: DataFrame, idf: np.ndarray, weights: np.ndarray) -> float:
     """The temperature of least cross-entropy, or 1 without examples.
 
     Labels are smoothed as if one more example were wrong. Otherwise flawless predictions would claim certainty.
     """
 
     def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            (features, offsets), (values, _) = unpack(batch["features"], np.uint32), unpack(batch["values"], np.float32)
-            surprise = -_log_softmax(_logits(weights, features, values, offsets) / TEMPERATURES[:, None, None])
+        for batch in text_chunks(batches, CHUNK_BYTES):
+            surprise = -_log_softmax(_logits(weights, *tf_idf(batch["text"], idf)) / TEMPERATURES[:, None, None])
             yield pa.record_batch(
                 {
                     "temperature": TEMPERATURES,
