@@ -48,7 +48,8 @@ def feed_drift_alerts(spark: SparkSession, location: str) -> DataFrame:
     Returns one row per run and `signal`: the `observed` and `usual` figure, their distance in spreads as
     `score`, `is_alert`, and the `main_value` behind the distance. The figure is a row count for VOLUME, the
     share of unusual spellings for a spelling, and the share of rows that would have to change their value to
-    match the other runs for a mix. Usual is the median over runs, so drifted runs do not shift it.
+    match the other runs for a mix. Usual is the median over runs, so drifted runs do not shift it. With fewer
+    than five runs nothing is usual yet, and `is_alert` is null.
     """
     warehouse = Warehouse.open(spark, location)
     return score_deliveries(read_by_run(warehouse, RAW), read_by_run(warehouse, RUN_AUDIT))
@@ -85,7 +86,7 @@ def score_deliveries(raw: DataFrame, audit: DataFrame) -> DataFrame:
         F.when(is_volume, F.col("rows")).otherwise(F.col("figure")).alias("observed"),
         F.when(is_volume, F.round(F.expm1("median"))).otherwise(F.col("median")).alias("usual"),
         score.alias("score"),
-        (departs & (F.col("runs") >= FEWEST_RUNS)).alias("is_alert"),
+        F.when(F.col("runs") >= FEWEST_RUNS, departs).alias("is_alert"),
         "main_value",
     )
 

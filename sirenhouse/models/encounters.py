@@ -33,8 +33,7 @@ SCORED_FROM = date(2024, 10, 1)
 LONGEST_RESPONSE_MINS = 180
 
 HASH_BUCKETS = 2**16
-# Beyond a handful of copies, one example weighs at most this share of all, however often it was sent.
-HEAVIEST_SHARE = 0.001
+MOST_ITERATIONS = 1000
 # What senders leave around a value without meaning anything by it.
 PADDING = ' \t\N{NO-BREAK SPACE}"'
 
@@ -107,6 +106,8 @@ def _inputs(**texts: Column) -> dict[str, Column]:
     categories = {name: F.lower(F.btrim(null_to_empty(text), F.lit(PADDING))) for name, text in texts.items()}
     categories["hours"] = F.floor(F.hour("incident_dttm") / 2).cast("string")
     categories["weekday"] = F.dayofweek("incident_dttm").cast("string")
+    # A record that is sent countless times is then explained by a weight of its own, not by those of its values.
+    categories["combination"] = F.concat_ws("|", *categories.values())
     return {f"input_{name}": category for name, category in categories.items()}
 
 
@@ -128,10 +129,12 @@ def _fit(
     smoothing = listing(rows.sparkSession, "label", priors).withColumn("weight", F.lit(1))
     examples, total = materialize_observed(union_all([counted, smoothing]), weight=F.sum("weight"))
     estimator.setParams(
-        weightCol="weight", regParam=penalty / total["weight"], standardization=False, maxIter=40, tol=1e-5
+        weightCol="weight", regParam=penalty / total["weight"], standardization=False, maxIter=MOST_ITERATIONS, tol=1e-5
     )
-    weight = F.least("weight", F.lit(5 + HEAVIEST_SHARE * total["weight"]))
-    return estimator.fit(_hasher(inputs).transform(examples.withColumn("weight", weight)))
+    model = estimator.fit(_hasher(inputs).transform(examples))
+    if model.summary.totalIterations >= MOST_ITERATIONS:
+        raise RuntimeError(f"the fit did not converge in {MOST_ITERATIONS} iterations")
+    return model
 
 
 def _score(model: Model, rows: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:

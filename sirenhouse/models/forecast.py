@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import date_key
@@ -22,8 +22,10 @@ RHYTHM_SPREAD = 0.1
 DRIFT_SPREAD = 0.05
 YEARLY_HARMONICS = 2
 
-# A county's volume counts as real once it is reached on this many days. A day far above that is a one-off.
-DAYS_TO_BE_REAL = 8
+# A county has a new level if its recent days are this many standard deviations from its yearly one.
+NEW_LEVEL_DEVIATIONS = 3.0
+# A day this many standard deviations from the rhythm has half the say in it, so a disaster does not become a season.
+HALF_SAY_DEVIATIONS = 4.0
 
 
 def daily_volume_forecast(
@@ -31,7 +33,8 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """Each county's expected encounters on the `days` from `start`, learned from the year before it.
 
-    The true counts are shown beside the forecast, and play no part in it.
+    Every fact counts. A county whose last four weeks clearly depart from its year, as when it has just joined, is
+    forecast at their mean. The true counts are shown beside the forecast, and play no part in it.
     """
     first, last = F.lit(start - timedelta(HISTORY_DAYS)), F.lit(start + timedelta(days - 1))
     counts = materialize(
@@ -40,55 +43,55 @@ def daily_volume_forecast(
         .groupBy("county_name", F.datediff("incident_date", first).alias("day"))
         .agg(F.count("*").alias("actual"))
     )
-    history = _without_spikes(counts.where(F.col("day") < HISTORY_DAYS))
+    history = counts.where(F.col("day") < HISTORY_DAYS)
+    in_recent_days = F.when(F.col("day") >= HISTORY_DAYS - RECENT_DAYS, F.col("actual")).otherwise(0)
+    counties = history.groupBy("county_name").agg(F.sum("actual").alias("year"), F.sum(in_recent_days).alias("recent"))
 
-    # One total per day of the history.
+    # One total per day of the history, of the counties that no step in their level has moved more than a season can.
+    steady = counties.where(~_departs(F.col("year") * RECENT_DAYS / HISTORY_DAYS, RHYTHM_SPREAD))
     totals = np.zeros(HISTORY_DAYS)
-    for day, total in history.groupBy("day").sum("actual").collect():
+    for day, total in history.join(steady, "county_name", "left_semi").groupBy("day").sum("actual").collect():
         totals[day] = total
     rhythm = fit_rhythm(totals, days)
 
     days_ahead = F.posexplode(F.lit(rhythm[HISTORY_DAYS:].tolist())).alias("days_ahead", "factor")
-    forecast = _county_levels(history, totals, rhythm[:HISTORY_DAYS]).select("*", days_ahead)
+    forecast = counties.select("*", days_ahead)
     return (
         forecast.withColumn("day", F.col("days_ahead") + HISTORY_DAYS)
         .join(counts, ["county_name", "day"], "left")
         .select(
             "county_name",
             F.date_add(first, "day").alias("forecast_date"),
-            (F.col("level") * F.col("factor")).alias("forecast"),
+            _expected(totals, rhythm[:HISTORY_DAYS]).alias("forecast"),
             F.zeroifnull("actual").alias("actual"),
         )
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Level off one-off days, such as a disaster or a record sent countless times, which say nothing of the future."""
-    whole_year = (Window.unboundedPreceding, Window.unboundedFollowing)
-    busiest_first = Window.partitionBy("county_name").orderBy(F.desc("actual")).rowsBetween(*whole_year)
-    real_peak = F.coalesce(F.nth_value("actual", DAYS_TO_BE_REAL).over(busiest_first), F.lit(1))
-    return history.withColumn("actual", F.least("actual", real_peak + F.ceil(3 * F.sqrt(real_peak))))
+def _departs(expected: Column, spread: float) -> Column:
+    """Whether a county's `recent` count is beyond what chance and a relative `spread` make of `expected`."""
+    return F.abs(F.col("recent") - expected) > NEW_LEVEL_DEVIATIONS * F.sqrt(1 + expected + (spread * expected) ** 2)
 
 
-def _county_levels(history: DataFrame, totals: np.ndarray, rhythm: np.ndarray) -> DataFrame:
-    """Each county's `level`: its encounters on a day with a rhythm of 1, as things stand at the end.
+def _expected(totals: np.ndarray, rhythm: np.ndarray) -> Column:
+    """A county's encounters on a day with the rhythm `factor`, from its counts of the `year` and the `recent` days.
 
     The yearly level is corrected by how the recent days ran against it: first for all counties together, then
     for each, and either only as far as the number of encounters warrants.
     """
     year, lately = float(rhythm.sum()), float(rhythm[-RECENT_DAYS:].sum())
     trust = 1 / DRIFT_SPREAD**2
-    common_drift = float((totals[-RECENT_DAYS:].sum() + trust) / (totals.sum() / year * lately + trust))
+    common_drift = float((totals[-RECENT_DAYS:].sum() + trust) / (totals.mean() * lately + trust))
 
-    usual = F.sum("actual") * (common_drift / year)
-    recent = F.sum(F.when(F.col("day") >= HISTORY_DAYS - RECENT_DAYS, F.col("actual")).otherwise(0))
-    return history.groupBy("county_name").agg((usual * (recent + trust) / (usual * lately + trust)).alias("level"))
+    usual, recent = F.col("year") * (common_drift / year), F.col("recent")
+    level = usual * (recent + trust) / (usual * lately + trust)
+    return F.when(_departs(usual * lately, DRIFT_SPREAD), recent / RECENT_DAYS).otherwise(level * F.col("factor"))
 
 
 def fit_rhythm(totals: np.ndarray, days_ahead: int) -> np.ndarray:
     """Relative demand on each day of `totals` and the `days_ahead`, from the weekday and the time of year.
 
-    This is a Poisson regression with a ridge penalty, on one total per day.
+    This is a Poisson regression with a ridge penalty and a robust (Cauchy) loss, on one total per day.
     """
     day = np.arange(len(totals) + days_ahead)
     if not totals.any():
@@ -99,10 +102,14 @@ def fit_rhythm(totals: np.ndarray, days_ahead: int) -> np.ndarray:
     known = design[: len(totals)]
     penalty = np.diag([0.0] + [1 / RHYTHM_SPREAD**2] * (design.shape[1] - 1))
     effects = np.zeros(design.shape[1])
-    for _ in range(100):
+    for _ in range(200):
         expected = totals.mean() * np.exp(known @ effects)
-        gradient = known.T @ (totals - expected) - penalty @ effects
-        step = np.linalg.solve((known.T * expected) @ known + penalty, gradient)
+        deviations = (totals - expected) / np.sqrt(1 + expected)
+        # The median deviation of a bell curve is 0.6745 of its standard deviation.
+        spread = max(1.0, np.median(np.abs(deviations)) / 0.6745)
+        say = 1 / (1 + (deviations / spread / HALF_SAY_DEVIATIONS) ** 2)
+        gradient = known.T @ (say * (totals - expected)) - penalty @ effects
+        step = np.linalg.solve((known.T * say * expected) @ known + penalty, gradient)
         effects += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
             break
