@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sirenhouse.functions.records import content
 from sirenhouse.functions.text import canonical, is_blank
 from sirenhouse.functions.times import month_start
-from sirenhouse.operators.joins import hash_bucket
 from sirenhouse.reports.facts import dated_facts
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import RAW
@@ -61,7 +60,7 @@ def approx_frequent_symptoms(spark: SparkSession, location: str) -> DataFrame:
     """
     filled = Warehouse.open(spark, location).read(RAW).where(~is_blank("primary_symptom"))
     counters = F.lit(TRACKED_VALUES)
-    sketches = filled.groupBy(hash_bucket(["_metadata.file_name", "_metadata.file_block_start"], MERGE_GROUPS)).agg(
+    sketches = filled.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", canonical("primary_symptom"), counters).alias("sketch"),
         F.count("*").alias("rows"),
     )

@@ -17,6 +17,7 @@ from sirenhouse.tables import BIGINT, BOOLEAN, DATE, DATE_KEYS, FACT, TEXT, Tabl
 
 # Stored facts per exported file.
 FILE_BYTES = 128 * 1024 * 1024
+POINTERS = "_current"
 
 _DATES = {key.removesuffix("_key"): key for key in DATE_KEYS.values()}
 _COPIED = (*feed.MINUTES, *feed.FLAGS, "run_id", "file_name", "source_row_number", "record_hash")
@@ -44,19 +45,14 @@ def star_flat_export(spark: SparkSession, location: str) -> DataFrame:
 
 
 def export_star(warehouse: Warehouse, curated: str) -> DataFrame:
-    """Write one row per fact to `<curated>/encounters`, in a folder per incident month, and read it back.
+    """Write one row per fact to a new folder in `<curated>/encounters`, by incident month, and read it back.
 
-    The export is written aside and counted before it takes the place of an earlier one. That one is kept as
-    `_replaced-<id>`, a name that readers skip.
+    Once the rows are counted, one small file in `_current` makes this the export that readers get; see
+    `current_export`. No data is moved, and a stop at any point leaves the earlier export in place.
     """
-    folders = Folders(warehouse.spark, curated)
-    name, export_id = FLAT_ENCOUNTERS.name, uuid4().hex
-    draft = f"_draft-{export_id}"
-
-    def read(folder: str) -> DataFrame:
-        rows = warehouse.spark.read.schema(FLAT_ENCOUNTERS.schema).parquet(f"{folders.root}/{folder}")
-        return rows.select(*FLAT_ENCOUNTERS.columns)
-
+    folders = Folders(warehouse.spark, f"{curated}/{FLAT_ENCOUNTERS.name}")
+    version = len(_pointers(folders)) + 1
+    name = f"export-{version}-{uuid4().hex}"
     facts = warehouse.read(FACT)
     flat = (
         with_attributes(warehouse, facts, feed.ATTRIBUTES)
@@ -66,12 +62,23 @@ def export_star(warehouse: Warehouse, curated: str) -> DataFrame:
     )
     # Even ranges give each month few files, and spread a busy month, or even day, over many tasks.
     by_date = flat.repartitionByRange(partitions_for(facts, FILE_BYTES), "incident_date", "encounter_key")
-    by_date.write.partitionBy("incident_month").parquet(f"{folders.root}/{draft}")
+    by_date.write.partitionBy("incident_month").parquet(f"{folders.root}/{name}")
 
-    written, expected = read(draft).count(), facts.count()
+    export = warehouse.spark.read.schema(FLAT_ENCOUNTERS.schema).parquet(f"{folders.root}/{name}")
+    written, expected = export.count(), facts.count()
     if written != expected:
-        raise IncompleteExportError(f"wrote {written} rows for {expected} facts to {folders.root}/{draft}")
-    if folders.exists(name):
-        folders.rename(name, f"_replaced-{export_id}")
-    folders.rename(draft, name)
-    return read(name)
+        raise IncompleteExportError(f"wrote {written} rows for {expected} facts to {folders.root}/{name}")
+    folders.create_text(f"{POINTERS}/{version:010d}", name)
+    return export.select(*FLAT_ENCOUNTERS.columns)
+
+
+def current_export(spark: SparkSession, curated: str) -> str:
+    """The folder of the latest complete export, which the file with the highest number in `_current` names."""
+    folders = Folders(spark, f"{curated}/{FLAT_ENCOUNTERS.name}")
+    if not (pointers := _pointers(folders)):
+        raise FileNotFoundError(f"no complete export in {folders.root}")
+    return f"{folders.root}/{folders.read_text(f'{POINTERS}/{pointers[-1]}')}"
+
+
+def _pointers(folders: Folders) -> list[str]:
+    return [name for name in folders.names(POINTERS) if name.isdigit()]

@@ -79,3 +79,8 @@ def test_frequent_symptoms_before_a_tail_that_overflows_the_sketch(spark, tmp_pa
     symptoms = ["just frequent"] * 300 + ["just rare"] * 239 + [f"text {number}" for number in range(59_461)]
     rows = (raw_row(index, primary_symptom=symptom) for index, symptom in enumerate(symptoms))
     assert_lists_the_frequent_symptoms(spark, write_export(tmp_path, ems_raw=rows))
+
+
+def test_a_warehouse_without_raw_rows_has_no_frequent_symptoms(spark, warehouse):
+    warehouse.commit()
+    assert approx_frequent_symptoms(spark, warehouse.root).isEmpty()
