@@ -66,7 +66,7 @@ def load_keeping_batch_repeats(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse.sandbox(spark, location, LAYER_TABLES)
     last_id, last_key = warehouse.last_id(CLEAN), warehouse.last_id(FACT)
-    run_load(warehouse, LoadOptions(keep_batch_repeats=True))
+    run_load(warehouse, LoadOptions(keep_batch_repeats=True, batch_size=50_000, batches_per_commit=200))
     clean, facts = warehouse.read_above(CLEAN, last_id), warehouse.read_above(FACT, last_key)
     return count_by("run_id", clean_added=clean, facts_added=facts)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from sirenhouse.functions.records import is_valid
 from sirenhouse.operators.frames import union_all
 from sirenhouse.operators.spans import Span, with_batch_no
 from sirenhouse.plans.bookmark import read_increment
-from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
+from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
-from sirenhouse.plans.silver import new_rejects, stage_rows
+from sirenhouse.plans.silver import judge, new_rejects, stage_rows, without_withdrawn
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, RAW, REJECT, SILVER_TABLES
 
@@ -43,7 +41,7 @@ def silver_load_rejects(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
     increment = read_increment(warehouse)
-    rejects = new_rejects(increment, warehouse.read(REJECT))
+    rejects = new_rejects(judge(without_withdrawn(warehouse, increment)), warehouse.read(REJECT))
     added = stage_rows(warehouse, REJECT, rejects, Span.of(increment, "bronze_id"))
     warehouse.commit(added)
     return warehouse.read_change(added).select(
@@ -72,18 +70,15 @@ def silver_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     return union_all(layers).select("bronze_id", "layer", "run_id", "source_row_num", "error_type", *clean_values)
 
 
-def silver_batch_catch_up(
-    spark: SparkSession, location: str, batch_size: int = DEFAULT_OPTIONS.batch_size, most_commits: int = 4
-) -> DataFrame:
-    """Work off the raw backlog in id-ordered batches, and account for the rows of every batch.
+def silver_batch_catch_up(spark: SparkSession, location: str, batch_size: int = 50_000) -> DataFrame:
+    """Work off the raw backlog in id-ordered batches, and account for the rows of every batch."""
+    return catch_up(Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES)), batch_size)
 
-    However long the backlog is, it is stored in at most `most_commits` groups of whole batches, and the
-    bookmark moves after each group.
-    """
-    warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
+
+def catch_up(warehouse: Warehouse, batch_size: int) -> DataFrame:
+    """`silver_batch_catch_up` on `warehouse` itself. The bookmark is stored after every batch."""
     backlog, last_id = read_increment(warehouse), warehouse.last_id(CLEAN)
-    per_commit = max(math.ceil(backlog.count() / batch_size / most_commits), 1)
-    run_load(warehouse, LoadOptions(silver_only=True, batch_size=batch_size, batches_per_commit=per_commit))
+    run_load(warehouse, LoadOptions(silver_only=True, batch_size=batch_size))
 
     added = warehouse.read_above(CLEAN, last_id).select("bronze_id", "silver_id")
     batched = with_batch_no(backlog.select("bronze_id", is_valid().alias("is_valid")), "bronze_id", batch_size)

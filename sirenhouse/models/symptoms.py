@@ -12,7 +12,7 @@ from sirenhouse.operators.frames import count_by, union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.scratch import materialize, materialize_observed
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import CLEAN, DIM_SYMPTOM
+from sirenhouse.tables import CLEAN, DIM_SYMPTOM, SYMPTOM_MAPPING
 
 # A standard symptom needs this share of all mentions, which bounds the list however much text there is.
 STANDARD_SHARE = 0.0001
@@ -24,6 +24,8 @@ SHORTEST_TYPO = 5
 
 # Free text says on which side and since when; neither is part of the symptom.
 CIRCUMSTANCES = r"\b(left|right|upper|lower) | (for|since) \d.*"
+# What a text denies, up to the next punctuation or "but".
+DENIAL = r"(?i)\b(no|not|denies|denied|denying|without|negative for)\b.*?([,.]|\bbut\b|$)"
 
 # Ways to a standard symptom, from the surest down. PROPOSED leads to one that the dimension lacks so far.
 METHODS = ("SPELLING", "TYPO", "PHRASE", "PROPOSED")
@@ -36,11 +38,41 @@ def symptom_text_conformance(spark: SparkSession, location: str) -> DataFrame:
     Returns `primary_symptom`, its `encounters`, the `standard_symptom`, and the `method` that led there:
     STANDARD for a standard symptom itself, SPELLING where only case, spacing or punctuation differ, TYPO for one
     edit, PHRASE for free text that names a standard symptom, PROPOSED for free text whose core recurs often
-    enough to become one, and OTHER for the rest. Loading the standard symptom instead of the text stops the
-    dimension from growing.
+    enough to become one, and OTHER for the rest. What a text denies is not matched. The mapping is stored, and a
+    load with `conform_symptoms` publishes by it, which stops the dimension from growing.
     """
-    warehouse = Warehouse.open(spark, location)
-    return conform_symptoms(warehouse.read(CLEAN), warehouse.read(DIM_SYMPTOM))
+    warehouse = Warehouse.sandbox(spark, location, (CLEAN, DIM_SYMPTOM))
+    store_symptom_mapping(warehouse)
+    return warehouse.read(SYMPTOM_MAPPING)
+
+
+def store_symptom_mapping(warehouse: Warehouse) -> None:
+    """Learn the standard symptoms from all that the warehouse holds, in place of an earlier mapping."""
+    mapping = conform_symptoms(warehouse.read(CLEAN), warehouse.read(DIM_SYMPTOM))
+    warehouse.commit(warehouse.stage_replace(SYMPTOM_MAPPING, mapping))
+
+
+def with_standard_symptoms(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
+    """Replace each symptom by its standard one. Texts that the stored mapping lacks are matched to its list."""
+    if not warehouse.pieces(SYMPTOM_MAPPING):
+        raise ValueError("no symptom mapping is stored yet; see store_symptom_mapping")
+    mapping = warehouse.read(SYMPTOM_MAPPING)
+    standards = materialize(
+        mapping.where(F.col("method") != "OTHER")
+        .groupBy(_plain("standard_symptom").alias("text"))
+        .agg(F.sum("encounters").alias("weight"), F.min("standard_symptom").alias("standard"))
+    )
+    texts = materialize(
+        clean.groupBy("primary_symptom")
+        .agg(F.count("*").alias("mentions"), F.md5("primary_symptom").alias("text_id"))
+        .where(F.col("primary_symptom") != "")
+        .join(mapping, "primary_symptom", "left")
+    )
+    matches = _best_matches(texts.where(F.isnull("standard_symptom")), standards, needed=math.inf)
+    standard = F.coalesce("standard_symptom", "match.standard", F.lit(OTHER)).alias("standard")
+    mapped = materialize(texts.join(matches, "text_id", "left").select("primary_symptom", standard))
+    conformed = lookup(clean, mapped, ["primary_symptom"], spread_by=["silver_id"])
+    return conformed.withColumn("primary_symptom", F.col("standard")).drop("standard")
 
 
 def conform_symptoms(clean: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -54,18 +86,7 @@ def conform_symptoms(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     needed = max(FEWEST_MENTIONS, math.ceil(STANDARD_SHARE * (total["mentions"] or 0)))
     standards = materialize(_standard_symptoms(texts, needed))
 
-    # Text may list several complaints; all are tried, and among equally sure matches the first one wins.
-    listed = texts.select("text_id", "mentions", F.posexplode(F.split("primary_symptom", ";")).alias("place", "text"))
-    clauses = materialize(listed.withColumn("text", _plain("text")))
-    leading_mentions = F.sum(F.when(F.col("place") == 0, F.col("mentions")).otherwise(0))
-    phrases = materialize(clauses.groupBy("text").agg(leading_mentions.alias("mentions")))
-    matches = materialize(_match_phrases(phrases, standards, needed))
-    best = (
-        lookup(clauses, matches, ["text"], spread_by=["text_id"], how="inner")
-        .groupBy("text_id")
-        .agg(F.min_by("match", F.struct("match.doubt", "place")).alias("match"))
-    )
-
+    best = _best_matches(texts, standards, needed)
     is_standard = F.col("match.standard") == F.col("primary_symptom")
     return texts.join(best, "text_id", "left").select(
         "primary_symptom",
@@ -75,7 +96,26 @@ def conform_symptoms(clean: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def _plain(text: str) -> Column:
+def _best_matches(texts: DataFrame, standards: DataFrame, needed: float) -> DataFrame:
+    """The `match` of each text_id that has one. Of several complaints in a text, the first with a match wins."""
+    listed = texts.select("text_id", "mentions", F.posexplode(F.split("primary_symptom", ";")).alias("place", "text"))
+    # A clause that is all denial is kept, since it may be a standard entry itself, such as "No complaint".
+    affirmed = F.nullif(_plain(F.regexp_replace("text", DENIAL, " ")), F.lit(""))
+    clauses = materialize(listed.withColumn("text", F.coalesce(affirmed, _plain("text"))))
+    leading_mentions = F.sum(F.when(F.col("place") == 0, F.col("mentions")).otherwise(0))
+    phrases = materialize(clauses.groupBy("text").agg(leading_mentions.alias("mentions")))
+    matches = materialize(_match_phrases(phrases, standards, needed))
+
+    spelled = F.struct(F.lit(0).alias("doubt"), F.lit(METHODS[0]).alias("method"), "standard").alias("match")
+    whole = texts.select("text_id", _plain("primary_symptom").alias("text"), F.lit(-1).alias("place"))
+    found = [
+        lookup(whole, standards.select("text", spelled), ["text"], spread_by=["text_id"], how="inner"),
+        lookup(clauses, matches, ["text"], spread_by=["text_id"], how="inner"),
+    ]
+    return union_all(found).groupBy("text_id").agg(F.min_by("match", "place").alias("match"))
+
+
+def _plain(text: Column | str) -> Column:
     """Lower-case words with single spaces between them."""
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
@@ -93,18 +133,19 @@ def _standard_symptoms(texts: DataFrame, needed: int) -> DataFrame:
     return common.join(nearest_within_one_edit(common, common), "text").where(~is_typo).select(*common.columns)
 
 
-def _match_phrases(phrases: DataFrame, standards: DataFrame, needed: int) -> DataFrame:
+def _match_phrases(phrases: DataFrame, standards: DataFrame, needed: float) -> DataFrame:
     """For each distinct phrase that has one, its surest `match`: a method and a standard symptom."""
     names = standards.select(F.col("text").alias("match"), "standard")
 
     def named(candidates: DataFrame) -> DataFrame:
         return lookup(candidates.select("text", "match"), names, ["match"], spread_by=["text"], how="inner")
 
+    affirming = phrases.where(~F.col("text").rlike(DENIAL))
     found = {
         "SPELLING": named(phrases.withColumn("match", F.col("text"))),
         "TYPO": named(nearest_within_one_edit(phrases, standards.where(F.length("text") >= SHORTEST_TYPO))),
-        "PHRASE": named(_word_runs(phrases, standards)),
-        "PROPOSED": _proposals(phrases, needed),
+        "PHRASE": named(_word_runs(affirming, standards)),
+        "PROPOSED": _proposals(affirming, needed),
     }
     candidates = union_all(
         found[method].withColumns({"method": F.lit(method), "doubt": F.lit(doubt)})
@@ -129,7 +170,7 @@ def _word_runs(phrases: DataFrame, standards: DataFrame) -> DataFrame:
     return phrases.withColumn("words", words).withColumn("match", F.explode(runs))
 
 
-def _proposals(phrases: DataFrame, needed: int) -> DataFrame:
+def _proposals(phrases: DataFrame, needed: float) -> DataFrame:
     """The phrases whose core, as `match`, is mentioned often enough to be a standard symptom.
 
     Free text has a second chance with its last word: "elbow rash" may be rare where "rash" is not.

@@ -17,7 +17,7 @@ from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.silver import RAW_ROW
 from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP
 from sirenhouse.plans.summary import DAY, day_totals
-from sirenhouse.scratch import materialize
+from sirenhouse.scratch import materialize, materialize_observed
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import read_star
 from sirenhouse.tables import CLEAN, FACT, RAW, REJECT, RUN_AUDIT, STEP_LOG
@@ -38,22 +38,28 @@ def run_volume_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     clean, rejects = read_by_run(warehouse, CLEAN), read_by_run(warehouse, REJECT)
     waits = F.col("bronze_id") > read_bookmark(warehouse)
-    # A waiting row is never judged by its content, so it is not hashed.
-    raw = read_by_run(warehouse, RAW).withColumn("record_hash", F.when(~waits, fingerprint()))
+    raw = read_by_run(warehouse, RAW)
 
     kept = union_all([clean.select(*RAW_ROW, "silver_id"), rejects.select(*RAW_ROW)])
     places = kept.groupBy(*RAW_ROW).agg(F.when(F.count("silver_id") > 0, "clean").otherwise("rejected").alias("place"))
     fate = F.coalesce("place", F.when(waits, "waiting"))
-    # Rows whose fate is settled are counted here; only the few others go on to be compared by content.
-    placed = materialize(
-        lookup(raw, places, RAW_ROW, spread_by=["bronze_id"])
-        .groupBy("run_id", fate.alias("fate"), F.when(fate.isNull(), F.col("record_hash")).alias("record_hash"))
-        .agg(F.count("*").alias("rows"))
+    # Lineage alone settles most rows, which are counted here. Only the others are read whole and hashed.
+    placed, unsettled = materialize_observed(
+        lookup(raw.select("bronze_id", *RAW_ROW), places, RAW_ROW, spread_by=["bronze_id"])
+        .groupBy("run_id", fate.alias("fate"), F.when(fate.isNull(), F.col("bronze_id")).alias("bronze_id"))
+        .agg(F.count("*").alias("rows")),
+        first_id=F.min("bronze_id"),
+        last_id=F.max("bronze_id"),
+        some=F.count("bronze_id") > 0,
     )
-    content = clean.select("record_hash").distinct().withColumn("by_content", F.lit("duplicate"))
+    in_range = raw.where(F.col("bronze_id").between(unsettled["first_id"], unsettled["last_id"]))
+    others = lookup(in_range, placed.select("bronze_id").dropna(), ["bronze_id"], ["bronze_id"], how="left_semi")
+    hashed = others.groupBy("run_id", fingerprint().alias("record_hash")).agg(F.count("*").alias("rows"))
+    content = clean.select("record_hash").distinct().withColumn("fate", F.lit("duplicate"))
+    by_content = [lookup(materialize(hashed), content, ["record_hash"], ["run_id"])] if unsettled["some"] else []
     runs = (
-        lookup(placed, content, ["record_hash"], spread_by=["run_id"])
-        .withColumn("fate", F.coalesce("fate", "by_content", F.lit("lost")))
+        union_all([placed.dropna(subset="fate"), *by_content])
+        .fillna({"fate": "lost"})
         .groupBy("run_id")
         .pivot("fate", list(FATES))
         .sum("rows")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.operators.ordering import top_rows
-from sirenhouse.operators.sieve import sieve_if_larger
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -16,14 +15,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     return top_rows(rows, keys, order, 1, "_copy").drop("_copy")
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], arriving: DataFrame | None = None) -> DataFrame:
-    """The `rows`, at most one per key, whose key `stored` lacks.
-
-    Loads compare an increment with all history. A long history is sieved by the increment's keys while it is
-    scanned, so that nearly none of it is shuffled, and a record stored very often is shuffled once per task.
-    `arriving` may name a cheaper source of the increment's keys than `rows`.
-    """
-    known = sieve_if_larger(stored, rows if arriving is None else arriving, keys).select(*keys).distinct()
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows`, at most one per key, whose key `stored` lacks. A key stored very often is shuffled once per task."""
+    known = stored.select(*keys).distinct()
     # Not an anti join: Spark would push that below `keep_first`, and shuffle every copy of a hot record.
     marked = known.withColumn("_known", F.lit(True)).hint("merge")
     return rows.join(marked, list(keys), "left").where(F.isnull("_known")).drop("_known")

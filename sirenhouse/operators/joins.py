@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse.operators.sieve import require_same_types, sieve_if_larger
-from sirenhouse.operators.sizes import fits_broadcast
+from sirenhouse.operators.sizes import which_fit_broadcast
 from sirenhouse.scratch import materialize_observed
 
 # Keys are counted in this many hash buckets, so finding the hot ones takes a shuffle of fixed size per task.
@@ -43,12 +42,12 @@ def lookup_all(
     many tasks by `spread_by`, columns that vary within a key, and only those keys' table rows are copied.
     """
     joined, large = rows, []
-    for table, keys in tables:
-        require_same_types(rows, table, keys)
-        if fits_broadcast(table):
+    for (table, keys), fits in zip(tables, which_fit_broadcast([table for table, _ in tables])):
+        _require_same_types(rows, table, keys)
+        if fits:
             joined = joined.join(F.broadcast(table), list(keys), how)
         else:
-            large.append((sieve_if_larger(table, rows, keys), keys))
+            large.append((table, keys))
 
     for table, keys in large:
         crowded = _crowded_buckets(rows, keys)
@@ -61,6 +60,14 @@ def lookup_all(
     return joined
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Salting hashes the keys: an int and a bigint can be equal, but their hashes are not."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"key {key} is {left_types[key]} on one side and {right_types[key]} on the other")
+
+
 def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The key buckets that need more than one slice, if any. There are fewer than 1 / SLICE_SHARE."""
     counts = rows.groupBy(hash_bucket(keys, KEY_BUCKETS).alias("_bucket")).count()

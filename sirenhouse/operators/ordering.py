@@ -31,17 +31,21 @@ def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def with_position(rows: DataFrame, order: str) -> DataFrame:
+def with_position(rows: DataFrame, order: str, weight: str | None = None) -> DataFrame:
     """Add `position`: 1, 2, 3 and so on by the unique column `order`, however its values are spread.
 
+    With `weight`, each row advances the position by that column instead of by 1.
+
     Each task numbers one sorted range. The ranges are stored first, because Spark draws their bounds anew for
     every action.
     """
     counters = {"_range": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
     numbered = materialize(rows.repartitionByRange(order).sortWithinPartitions(order).withColumns(counters))
+    if weight:
+        numbered = numbered.withColumn("_counter", F.sum(weight).over(Window.partitionBy("_range").orderBy("_counter")))
 
     # One row per shuffle partition, which bounds both the window and the broadcast.
-    ranges = numbered.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_counter").alias("last"))
+    ranges = numbered.groupBy("_range").agg(F.sum(weight or F.lit(1)).alias("rows"), F.max("_counter").alias("last"))
     rows_so_far = F.sum("rows").over(Window.orderBy("_range"))
     offsets = ranges.select("_range", (rows_so_far - F.col("last")).alias("_offset"))
     return (

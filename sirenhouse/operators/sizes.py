@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sirenhouse.operators.frames import union_all
 
 # Session setting for the most bytes, uncompressed, that a broadcast table may have.
 BROADCAST_LIMIT_SETTING = "spark.sirenhouse.broadcastLimitBytes"
@@ -12,6 +17,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Rows in memory take between about this many times their size in Parquet files.
 LEAST_EXPANSION = 8
 MOST_EXPANSION = 256
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
 # A Parquet row group, which only one task can read, has up to this size. Tiny inputs are not worth spreading.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -42,19 +48,29 @@ def over_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is within the broadcast limit.
+    """Whether `table` is within the broadcast limit."""
+    return which_fit_broadcast([table])[0]
+
+
+def which_fit_broadcast(tables: Sequence[DataFrame]) -> list[bool]:
+    """`fits_broadcast` for several tables, with at most one job.
 
-    File sizes settle the clear cases. Compressed text can be misleadingly small, so in between the rows are
-    measured; their JSON form is about as long as their entry in a hash table.
+    File sizes settle that a table is too large, and that one of plain numbers is small. Text can be compressed
+    to almost nothing, so all other tables are measured; a row's JSON form is about as long as its entry in a hash
+    table.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    stored = stored_bytes(table)
-    if stored * MOST_EXPANSION <= limit:
-        return True
-    if stored * LEAST_EXPANSION > limit:
-        return False
-    measured = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (measured or 0) <= limit
+    sizes, to_measure = {}, []
+    for number, table in enumerate(tables):
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        stored = stored_bytes(table)
+        sizes[number] = stored * LEAST_EXPANSION
+        has_fixed_width = all(isinstance(column.dataType, _FIXED_WIDTH) for column in table.schema)
+        if sizes[number] <= limit and not (has_fixed_width and stored * MOST_EXPANSION <= limit):
+            row_bytes = F.octet_length(F.to_json(F.struct("*")))
+            to_measure.append(table.select(F.lit(number).alias("number"), row_bytes.alias("bytes")))
+    if to_measure:
+        sizes.update(union_all(to_measure).groupBy("number").sum("bytes").collect())
+    return [size <= limit for size in sizes.values()]
 
 
 def with_join_hint(table: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.operators.ordering import with_position
+from sirenhouse.scratch import materialize
+
+SPANS_PER_FETCH = 1000
 
 
 @dataclass(frozen=True)
@@ -27,13 +31,16 @@ class Span:
         """Those of `rows` that lie in the span. The filter reaches the Parquet statistics."""
         return rows.where(F.col(self.id_column).between(self.first_id, self.last_id)) if self.rows else rows.limit(0)
 
-    def split(self, rows: DataFrame, size: int) -> list[Span]:
+    def split(self, rows: DataFrame, size: int) -> Iterator[Span]:
         """The span as consecutive spans of `size` of its `rows`; the last may be smaller."""
         if self.rows <= size:
-            return [self]
+            yield self
+            return
         ids = with_batch_no(self.cut(rows).select(self.id_column), self.id_column, size)
-        bounds = ids.groupBy("batch_no").agg(F.min(self.id_column), F.max(self.id_column), F.count("*"))
-        return [Span(self.id_column, *batch[1:]) for batch in sorted(bounds.collect())]
+        bounds = materialize(ids.groupBy("batch_no").agg(F.min(self.id_column), F.max(self.id_column), F.count("*")))
+        for first in range(1, -(-self.rows // size) + 1, SPANS_PER_FETCH):
+            fetched = bounds.where(F.col("batch_no").between(first, first + SPANS_PER_FETCH - 1)).collect()
+            yield from (Span(self.id_column, *batch[1:]) for batch in sorted(fetched))
 
     def ids_after(self, last_id: int) -> Column:
         """The ids shifted so that they follow `last_id`, as new ids for another table.

@@ -8,46 +8,33 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenhouse.operators.frames import union_all
-
 # The effective dates of a version that has no known start or end.
 OPEN_START = date(1900, 1, 1)
 OPEN_END = date(9999, 12, 31)
 
 
-def changed_versions(current: DataFrame, observed: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
-    """The versions that `observed` values close and open, given each key's `current` version.
+def rebuilt_versions(stored: DataFrame, observed: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """All versions that follow from `observed`, which has every observation of its keys, however late it came.
 
     `observed` has at most one row per key and `as_of` date, so a window over a key sees one row per day. A
-    version opens wherever the `tracked` values change; a key's first one reaches back to the open start.
-    Closed versions keep their `version_key`, and opened ones have none yet. Dates up to the start of the
-    current version are history already and are ignored, so observing the same values again changes nothing.
+    version opens wherever the `tracked` values change; a key's first one reaches back to the open start. A
+    version with the start and the values of a `stored` one keeps that one's `version_key`; others have none yet.
     """
     values = F.struct(*tracked).alias("values")
-    timeline = union_all(
-        [
-            current.select(*keys, F.col("effective_start").alias("as_of"), values, "version_key"),
-            observed.select(*keys, "as_of", values),
-        ]
-    )
-    is_stored = F.isnotnull("version_key")
-    same_key = Window.partitionBy(*keys)
-    in_order = same_key.orderBy("as_of")
-
+    in_order = Window.partitionBy(*keys).orderBy("as_of")
     starts = (
-        timeline.withColumn("settled", F.max(F.when(is_stored, F.col("as_of"))).over(same_key))
-        .where(is_stored | F.isnull("settled") | (F.col("as_of") > F.col("settled")))
+        observed.select(*keys, "as_of", values)
         .withColumn("earlier", F.lag("values").over(in_order))
         .where(~F.equal_null("values", "earlier"))
     )
-    is_first_ever = F.isnull("earlier") & ~is_stored
     next_start = F.lead("as_of").over(in_order)
     versions = starts.select(
         *keys,
-        F.when(is_first_ever, F.lit(OPEN_START)).otherwise(F.col("as_of")).alias("effective_start"),
+        F.when(F.isnull("earlier"), F.lit(OPEN_START)).otherwise(F.col("as_of")).alias("effective_start"),
         F.coalesce(F.date_sub(next_start, 1), F.lit(OPEN_END)).alias("effective_end"),
-        "values.*",
+        "values",
         next_start.isNull().alias("is_current"),
-        "version_key",
     )
-    return versions.where(~(is_stored & F.col("is_current")))
+    known = stored.select(*keys, "effective_start", values, "version_key")
+    keyed = versions.join(known, [*keys, "effective_start", "values"], "left")
+    return keyed.select(*keys, "effective_start", "effective_end", "values.*", "is_current", "version_key")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import utc_now
 from sirenhouse.operators.frames import count_by
+from sirenhouse.plans.bookmark import read_increment
 from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP, describe
-from sirenhouse.sources.warehouse import Warehouse
+from sirenhouse.sources.indexes import read_runs
+from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import REJECT, RUN_AUDIT, STEP_LOG, Table
 
 
@@ -41,22 +43,31 @@ def audited_rows(warehouse: Warehouse) -> DataFrame:
     return read_by_run(warehouse, RUN_AUDIT).groupBy("run_id").agg(F.max("rows_bronze").alias("rows_bronze"))
 
 
-def close_runs(warehouse: Warehouse, runs: DataFrame, error: Exception | None = None) -> None:
-    """End the audit rows of `runs` after their last step, with their rejects and the error, if any."""
-    closed = (
-        warehouse.read(RUN_AUDIT)
-        .join(runs, "run_id", "left_semi")
-        .join(count_by("run_id", rejects=warehouse.read(REJECT)), "run_id", "left")
-        .withColumns(
-            {
-                "run_status": F.lit("FAILED" if error else "SUCCESS"),
-                "ended_utc": utc_now(),
-                "rows_rejected": F.zeroifnull("rejects"),
-                "error_message": F.lit(describe(error) if error else None),
-            }
-        )
+def open_runs(warehouse: Warehouse) -> DataFrame:
+    """The audit rows of the runs whose raw rows are stored, but that have not come through silver and gold."""
+    failed_in_a_step = (F.col("run_status") == "FAILED") & F.isnotnull("rows_rejected")
+    is_unfinished = (F.col("run_status") == "RUNNING") | failed_in_a_step
+    return warehouse.read(RUN_AUDIT).where(F.isnotnull("rows_bronze") & is_unfinished)
+
+
+def runs_through_silver(warehouse: Warehouse) -> DataFrame:
+    """The `open_runs` of which no raw row is waiting any more."""
+    waiting = read_increment(warehouse).select(F.lower("run_id").alias("waiting_run")).distinct()
+    return open_runs(warehouse).join(waiting, F.lower("run_id") == F.col("waiting_run"), "left_anti")
+
+
+def stage_closing(warehouse: Warehouse, runs: DataFrame, error: Exception | None = None) -> Change:
+    """End these audit rows, with their runs' rejects and the error, if any."""
+    rejects = read_runs(warehouse, REJECT, runs).groupBy(F.lower("run_id").alias("run")).count()
+    closed = runs.join(rejects, F.lower("run_id") == F.col("run"), "left").withColumns(
+        {
+            "run_status": F.lit("FAILED" if error else "SUCCESS"),
+            "ended_utc": utc_now(),
+            "rows_rejected": F.zeroifnull("count"),
+            "error_message": F.lit(describe(error) if error else None),
+        }
     )
-    warehouse.commit(warehouse.stage_upsert(RUN_AUDIT, closed, ["run_id"], replacing=runs))
+    return warehouse.stage_upsert(RUN_AUDIT, closed, ["run_id"], replacing=runs)
 
 
 def complete_audit(warehouse: Warehouse) -> None:

@@ -28,8 +28,8 @@ def read_increment(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_above(RAW, read_bookmark(warehouse))
 
 
-def stage_bookmark(warehouse: Warehouse, bronze_id: int) -> Change:
-    """Move the bookmark. The marks of other readers, one row each, stay as they are."""
-    mark = one_row(warehouse.spark, job_name=SILVER_JOB, last_bronze_id=bronze_id, updated_utc=utc_now())
-    others = warehouse.read(LOAD_MARKS).where(F.col("job_name") != SILVER_JOB)
+def stage_bookmark(warehouse: Warehouse, bronze_id: int, job: str = SILVER_JOB) -> Change:
+    """Move the bookmark of `job`. The marks of other readers, one row each, stay as they are."""
+    mark = one_row(warehouse.spark, job_name=job, last_bronze_id=bronze_id, updated_utc=utc_now())
+    others = warehouse.read(LOAD_MARKS).where(F.col("job_name") != job)
     return warehouse.stage_replace(LOAD_MARKS, others.unionByName(mark).coalesce(1))

@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.functions.text import name_guid
 from sirenhouse.functions.times import utc_now
+from sirenhouse.operators.ordering import with_position
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.plans.bookmark import read_bookmarks
 from sirenhouse.plans.steps import describe, noting_failure
 from sirenhouse.scratch import materialize
-from sirenhouse.sources.landing import LandedFiles, open_files
+from sirenhouse.sources.landing import LandedFiles, open_files, unread_files
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import RAW, RUN_AUDIT
 
 
-def load_bronze(warehouse: Warehouse, lines: DataFrame, load_id: str, leave_open: bool = False) -> DataFrame:
+def load_bronze(
+    warehouse: Warehouse, lines: DataFrame, load_id: str, leave_open: bool = False, landing: str | None = None
+) -> DataFrame:
     """Append the files in `lines` (see `scan_lines`) to the raw table, in name order, and audit them.
 
     A file with an overwide field adds nothing and is audited as FAILED; the others still load. Run ids follow
     from `load_id` and the file's path. Calling again with the same `load_id` is therefore a retry, which skips
     the files already stored, while a new `load_id` loads them anew.
 
-    With `leave_open`, loaded runs stay RUNNING until `close_runs`. Returns the runs whose rows are stored but
-    that had not yet ended in SUCCESS, as (run_id, run_no).
+    With `landing`, the folder that `lines` come from, its empty and hidden files are audited as FAILED too. With
+    `leave_open`, loaded runs stay RUNNING until gold has published them. Returns the run_id of the runs whose rows
+    are stored but that had not yet ended in SUCCESS.
     """
+    unread = unread_files(warehouse.spark, landing) if landing else None
     with open_files(lines) as landed:
+        files = landed.files() if unread is None else landed.files().unionByName(unread)
         runs, last_id = side_by_side(
             warehouse.spark,
-            lambda: materialize(_plan_runs(warehouse, landed, load_id)),
+            lambda: materialize(_plan_runs(warehouse, files, load_id)),
             lambda: _last_raw_id(warehouse),
         )
         waiting = runs.where(~F.col("is_stored"))
@@ -49,28 +55,29 @@ def load_bronze(warehouse: Warehouse, lines: DataFrame, load_id: str, leave_open
                     failed = {"run_status": F.lit("FAILED"), "error_message": F.lit(describe(error))}
                     warehouse.commit(_stage_audit(warehouse, waiting, **failed))
             raise
-    return runs.where(F.col("is_stored") | F.isnull("overwide")).select("run_id", "run_no")
+    return runs.where(F.col("is_stored") | F.isnull("fault")).select("run_id")
 
 
-def _plan_runs(warehouse: Warehouse, landed: LandedFiles, load_id: str) -> DataFrame:
+def run_of_delivery(load_id: str) -> Column:
+    return name_guid(F.concat_ws("/", F.lit(load_id), "delivery"))
+
+
+def _plan_runs(warehouse: Warehouse, files: DataFrame, load_id: str) -> DataFrame:
     audited = warehouse.read(RUN_AUDIT).select("run_id", "run_status", "rows_bronze")
     unfinished = (
-        landed.files()
-        .withColumn("run_id", name_guid(F.concat_ws("/", F.lit(load_id), "delivery")))
+        files.withColumn("run_id", run_of_delivery(load_id))
         .join(audited, "run_id", "left")
         .where(~F.col("run_status").eqNullSafe("SUCCESS"))
     )
-    # This window sees one row per file of the load, which is less than Spark lists in order to read them.
-    in_order = Window.orderBy("file_name", "delivery")
-    return unfinished.select(
+    in_order = unfinished.withColumn("order", F.struct("file_name", "delivery"))
+    return with_position(in_order, "order", weight="row_count").select(
         "run_id",
         "delivery",
         "file_name",
         "row_count",
-        "overwide",
+        "fault",
         F.isnotnull("rows_bronze").alias("is_stored"),
-        F.row_number().over(in_order).alias("run_no"),
-        (F.sum("row_count").over(in_order) - F.col("row_count")).alias("rows_before"),
+        (F.col("position") - F.col("row_count")).alias("rows_before"),
         utc_now().alias("started_utc"),
     )
 
@@ -81,17 +88,17 @@ def _last_raw_id(warehouse: Warehouse) -> int:
 
 
 def _stage_raw_rows(warehouse: Warehouse, landed: LandedFiles, runs: DataFrame, last_id: int) -> Change:
-    rows = landed.rows(of=runs.where(F.isnull("overwide")).select("delivery", "run_id", "rows_before"))
+    rows = landed.rows(of=runs.where(F.isnull("fault")).select("delivery", "run_id", "rows_before"))
     lineage = {"bronze_id": F.col("rows_before") + F.col("source_row_num") + last_id, "load_utc": utc_now()}
     return warehouse.stage_append(RAW, rows.withColumns(lineage))
 
 
 def _outcome(leave_open: bool) -> dict[str, Column]:
-    fits = F.isnull("overwide")
+    fits = F.isnull("fault")
     return {
         "run_status": F.when(fits, "RUNNING" if leave_open else "SUCCESS").otherwise("FAILED"),
         "rows_bronze": F.when(fits, F.col("row_count")),
-        "error_message": F.col("overwide"),
+        "error_message": F.col("fault"),
     }
 
 

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse import feed
-from sirenhouse.functions.times import date_key, day_name, is_weekend
+from sirenhouse.functions.times import date_key, day_name, is_weekend, key_date
 from sirenhouse.operators.dedupe import unseen
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.tables import DIM_DATE
+from sirenhouse.tables import DATE_KEYS, DIM_DATE, FACT
 
 
-def mentioned_days(clean: DataFrame) -> DataFrame:
-    """Calendar rows for the dates of all six times, from a single scan. Day 1 of the week is Sunday."""
-    times = clean.unpivot([], list(feed.TIMES), "role", "time")
-    dates = times.select(F.to_date("time").alias("full_date")).dropna().distinct()
+def mentioned_days(rows: DataFrame) -> DataFrame:
+    """Calendar rows for the dates in all columns of `rows`, from a single scan. Day 1 of the week is Sunday."""
+    dates = rows.unpivot([], rows.columns, "role", "full_date").select("full_date").dropna().distinct()
     return dates.withColumns(
         {
             "date_key": date_key("full_date"),
@@ -32,8 +30,14 @@ def mentioned_days(clean: DataFrame) -> DataFrame:
 
 
 def stage_calendar(warehouse: Warehouse, clean: DataFrame, afresh: bool = False) -> Change:
-    """Stage the days that `clean` mentions and the calendar lacks or, with `afresh`, in place of all others."""
-    days = mentioned_days(clean)
+    """Stage the days that `clean` mentions and the calendar lacks or, with `afresh`, in place of all others.
+
+    The first calendar of a warehouse that already has facts also gets their days, so that their keys stay valid.
+    """
+    dates = clean.select(*(F.to_date(time).alias(key) for time, key in DATE_KEYS.items()))
+    if not afresh and not warehouse.pieces(DIM_DATE):
+        dates = dates.union(warehouse.read(FACT).select(*map(key_date, DATE_KEYS.values())))
+    days = mentioned_days(dates)
     if afresh:
         return warehouse.stage_replace(DIM_DATE, days)
     return warehouse.stage_append(DIM_DATE, unseen(days, warehouse.read(DIM_DATE), ["full_date"]))

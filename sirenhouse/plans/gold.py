@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from sirenhouse.functions.reuse import built_once
 from sirenhouse.functions.times import date_key
-from sirenhouse.operators.dedupe import keep_first, unseen
+from sirenhouse.models.symptoms import with_standard_symptoms
+from sirenhouse.operators.dedupe import keep_first
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.spans import Span
+from sirenhouse.plans.audit import runs_through_silver, stage_closing
 from sirenhouse.plans.calendar import stage_calendar
 from sirenhouse.plans.dimensions import offered_members, stage_members, with_member_keys
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
-from sirenhouse.plans.steps import Tally
+from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.plans.summary import stage_added_summaries, stage_whole_summary
+from sirenhouse.scratch import materialize, materialize_observed
+from sirenhouse.sources.indexes import record_month, without_stored_records
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DATE_KEYS, FACT, Table
 
@@ -24,14 +29,20 @@ from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DATE_KEYS, FACT, Table
 TAKEN_THROUGH = "silver_id"
 
 
-def load_gold(warehouse: Warehouse, options: LoadOptions, tally: Tally) -> None:
+def load_gold(warehouse: Warehouse, options: LoadOptions, attempt: Attempt) -> None:
     """Publish the clean rows added since the last publication or, in a full refresh, rebuild the star.
 
-    Members are committed before the facts that point to them; facts, summary and the marks of how far they
-    reach are committed together. A rebuild is one commit, so readers never meet a half-built star.
+    Members are committed before the facts that point to them. Facts, summary, the marks of how far they reach,
+    and the end of every run that this finishes are committed together. A rebuild is one commit, so readers never
+    meet a half-built star.
     """
     clean = unpublished_rows(warehouse, FACT, options)
-    span = Span.of(clean, "silver_id")
+    span, finished = side_by_side(
+        warehouse.spark,
+        partial(Span.of, clean, "silver_id"),
+        lambda: _finished_runs(warehouse) if attempt.by_run else [],
+    )
+    attempt.work_on(clean, *finished)
     reached = span.last_id if span.rows else warehouse.mark(FACT, TAKEN_THROUGH)
     # Even without rows, the first publication adds the UNKNOWN members.
     is_idle = not span.rows and not options.full_refresh and reached is not None
@@ -44,12 +55,14 @@ def load_gold(warehouse: Warehouse, options: LoadOptions, tally: Tally) -> None:
     marks = {(FACT, TAKEN_THROUGH): reached}
     if summary:
         marks[DAILY_SUMMARY, TAKEN_THROUGH] = reached if options.with_summary else None
-    warehouse.commit(*star, *summary, marks=marks)
-
-    tally.add("rows_in", clean, span.rows)
-    for change in star:
-        if change.table == FACT:
-            tally.add("rows_out", warehouse.read_change(change), change.rows)
+    facts = star[-1] if star else Change(FACT, {})
+    attempt.complete_batch(
+        lambda: [*star, *summary, *(stage_closing(warehouse, runs) for runs in finished)],
+        marks,
+        # The star stands for the whole clean table, although only the new rows are read.
+        rows_in=Counted(clean, warehouse.count(CLEAN)),
+        rows_out=Counted(warehouse.read_change(facts), facts.rows),
+    )
 
 
 def unpublished_rows(warehouse: Warehouse, table: Table, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -58,13 +71,21 @@ def unpublished_rows(warehouse: Warehouse, table: Table, options: LoadOptions =
 
 
 def stage_star(
-    warehouse: Warehouse, clean: DataFrame, span: Span, options: LoadOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse,
+    clean: DataFrame,
+    span: Span,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    after: Sequence[Change] = (),
 ) -> list[Change]:
     """Commit the days and members that `clean` needs, and stage a fact for each of its unpublished records.
 
-    In a full refresh nothing is committed, and the changes replace the whole star.
+    The change of the fact comes last, and follows the staged changes in `after`. In a full refresh nothing is
+    committed, and the changes replace the whole star.
     """
     afresh = options.full_refresh
+    clean = clean.withColumn("record_month", record_month())
+    if options.conform_symptoms:
+        clean = with_standard_symptoms(warehouse, clean)
     members, calendar, last_key = side_by_side(
         warehouse.spark,
         lambda: stage_members(warehouse, offered_members(clean), afresh=afresh, ignore_case=options.ignore_case),
@@ -78,12 +99,12 @@ def stage_star(
         .withColumn("encounter_key", span.ids_after(last_key))
         .withColumnRenamed("source_row_num", "source_row_number")
     )
-    published = warehouse.read(FACT).limit(0) if afresh else warehouse.read(FACT)
+    facts = keep_first(keyed, ["record_hash"], "encounter_key")
+    if not afresh:
+        facts = without_stored_records(warehouse, FACT, facts, arriving=clean, after=after)
     if options.keep_batch_repeats:
-        known = published.select("record_hash").distinct()
-        facts = lookup(keyed, known, ["record_hash"], spread_by=["encounter_key"], how="left_anti")
-    else:
-        facts = unseen(keep_first(keyed, ["record_hash"], "encounter_key"), published, ["record_hash"], arriving=clean)
+        new = materialize(facts.select("record_hash"))
+        facts = lookup(keyed, new, ["record_hash"], spread_by=["encounter_key"], how="left_semi")
 
     if afresh:
         return [calendar, *members.changes, warehouse.stage_replace(FACT, facts)]
@@ -91,6 +112,12 @@ def stage_star(
     return [warehouse.stage_append(FACT, facts)]
 
 
+def _finished_runs(warehouse: Warehouse) -> list[DataFrame]:
+    """The audit rows that this publication ends, if there are any."""
+    runs, found = materialize_observed(runs_through_silver(warehouse))
+    return [runs] if found["rows"] else []
+
+
 @built_once
 def _date_keys() -> dict[str, Column]:
     return {key: date_key(time) for time, key in DATE_KEYS.items()}

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import month_start, time_literal
 from sirenhouse.operators.ordering import with_new_keys
-from sirenhouse.operators.versions import OPEN_START, changed_versions
+from sirenhouse.operators.versions import OPEN_START, rebuilt_versions
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import AGENCY, AGENCY_HISTORY, CLEAN
+from sirenhouse.tables import AGENCY, AGENCY_HISTORY, AGENCY_MONTHS, CLEAN
 
 LEVEL = "provider_type_service_level"
 
@@ -48,20 +48,23 @@ def merge_months(warehouse: Warehouse, since: date | None = None, before: date |
 
 
 def merge_history(warehouse: Warehouse, clean: DataFrame) -> None:
-    """Merge whole months of clean rows into the stored history.
+    """Merge whole months of clean rows into the stored history, in any order.
 
-    A changed level closes the agency's current version, which keeps its key, and opens a new one. Merging the
-    same months again changes nothing.
+    Incidents are reported months late, so a month may come again with another level. Each month's level is
+    therefore stored, and the timelines of the agencies in `clean` are rebuilt from those. A version that keeps its
+    start and level keeps its key, also when it is closed. Merging the same months again changes nothing.
     """
-    observed = monthly_levels(clean).where(F.isnotnull(LEVEL)).withColumnRenamed("month", "as_of")
-    current = warehouse.read(AGENCY_HISTORY).where("is_current")
-    changed = materialize(changed_versions(current, observed, AGENCY, [LEVEL]))
+    observed = materialize(monthly_levels(clean).where(F.isnotnull(LEVEL)))
+    months = warehouse.stage_upsert(AGENCY_MONTHS, observed, [*AGENCY, "month"])
+    timelines = warehouse.read(AGENCY_MONTHS, [months]).join(observed, list(AGENCY), "left_semi")
+    stored = warehouse.read(AGENCY_HISTORY)
+    versions = materialize(rebuilt_versions(stored, timelines.withColumnRenamed("month", "as_of"), AGENCY, [LEVEL]))
 
-    closed = changed.where(F.isnotnull("version_key"))
     opened = with_new_keys(
-        changed.where(F.isnull("version_key")),
+        versions.where(F.isnull("version_key")),
         identity=[*AGENCY, "effective_start"],
         name="version_key",
         above=warehouse.last_id(AGENCY_HISTORY),
     )
-    warehouse.commit(warehouse.stage_upsert(AGENCY_HISTORY, closed.unionByName(opened), ["version_key"], closed))
+    rebuilt = versions.where(F.isnotnull("version_key")).unionByName(opened)
+    warehouse.commit(months, warehouse.stage_upsert(AGENCY_HISTORY, rebuilt, AGENCY, replacing=observed))

@@ -19,11 +19,14 @@ class LoadOptions:
     full_refresh: bool = False
     with_summary: bool = True
 
-    # Silver cuts its increment into batches in id order, and stores a number of them at a time. Every commit
-    # compares its rows with all history, so a commit per batch makes a long backlog quadratic; fewer batches
-    # per commit lose less work when a load stops. The result is the same.
-    batch_size: int = 50_000
-    batches_per_commit: int = 20_000
+    # Silver cuts its increment into batches in id order, and stores each with its bookmark, so a load that stops
+    # loses at most one. A batch costs some seconds besides its rows; the default keeps a cluster busy. Several
+    # batches can be stored together where `keep_batch_repeats` calls for small ones. The result is the same.
+    batch_size: int = 10_000_000
+    batches_per_commit: int = 1
+
+    # Publish each symptom as its standard symptom, by the stored mapping (see `models.symptoms`).
+    conform_symptoms: bool = False
 
     # For a warehouse that is taken over from a database and must go on behaving like it: match members
     # ignoring case and trailing spaces, and keep the copies of a new record that arrive in one batch.

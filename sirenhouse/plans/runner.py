@@ -7,21 +7,21 @@ from uuid import UUID, uuid4
 
 from pyspark.sql import DataFrame
 
-from sirenhouse.plans.audit import close_runs
+from sirenhouse.plans.audit import open_runs, stage_closing
 from sirenhouse.plans.bronze import load_bronze
 from sirenhouse.plans.gold import load_gold
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.silver import load_silver
-from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP, Tally, logged_step, noting_failure, retry
+from sirenhouse.plans.steps import GOLD_STEP, SILVER_STEP, Attempt, logged_step, noting_failure, retry
 from sirenhouse.sources.landing import scan_lines
 from sirenhouse.sources.warehouse import Warehouse
 
 
 def run_load(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS, run_id: str | None = None) -> str:
-    """Run silver and gold on what is stored, logging every attempt under `run_id`, and return that id.
+    """Run silver and gold on what is stored, and close the runs that this finishes. Return `run_id`.
 
-    The id is a GUID in any spelling, by default a new one. It only labels the log: rows keep the run id of the
-    file that delivered them.
+    Steps are logged under the audited runs that they work on, and else under `run_id`, a GUID in any spelling and
+    by default a new one. It only labels the log: rows keep the run id of the file that delivered them.
     """
     run_id = str(uuid4() if run_id is None else UUID(run_id.strip()))
     _run_steps(warehouse, run_id, options)
@@ -31,34 +31,34 @@ def run_load(warehouse: Warehouse, options: LoadOptions = DEFAULT_OPTIONS, run_i
 def load_files(
     warehouse: Warehouse, landing: str, options: LoadOptions = DEFAULT_OPTIONS, load_id: str | None = None
 ) -> DataFrame:
-    """Take the files under `landing` through all three layers, and return their runs (run_id, run_no).
+    """Take the files under `landing` through all three layers, and return their runs (run_id).
 
     A file's audit row ends only after gold, so SUCCESS means that its records can be queried. A file is loaded
-    once per `load_id`: with the same one, a call finishes a load that stopped or ran only one step. Without one,
-    all files are loaded as new runs.
+    once per `load_id`: with the same one, a call skips the files that are stored. Without one, all files are
+    loaded as new runs. Any later load finishes the runs that an earlier one left open.
     """
-    return load_lines(warehouse, scan_lines(warehouse.spark.read, landing), options, load_id or str(uuid4()))
+    return load_lines(warehouse, scan_lines(warehouse.spark.read, landing), options, load_id or str(uuid4()), landing)
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, options: LoadOptions, load_id: str) -> DataFrame:
+def load_lines(
+    warehouse: Warehouse, lines: DataFrame, options: LoadOptions, load_id: str, landing: str | None = None
+) -> DataFrame:
     """`load_files` for the files in `lines`, such as one batch of a stream."""
-    runs = load_bronze(warehouse, lines, load_id, leave_open=True)
+    runs = load_bronze(warehouse, lines, load_id, leave_open=True, landing=landing)
     try:
-        _run_steps(warehouse, runs, options)
+        run_load(warehouse, options)
     except Exception as error:
         with noting_failure():
-            close_runs(warehouse, runs, error)
+            warehouse.commit(stage_closing(warehouse, open_runs(warehouse).join(runs, "run_id", "left_semi"), error))
         raise
-    if not (options.silver_only or options.gold_only):
-        close_runs(warehouse, runs)
     return runs
 
 
-def _run_steps(warehouse: Warehouse, runs: str | DataFrame, options: LoadOptions) -> None:
-    def run_step(step_name: str, step: Callable[[Warehouse, LoadOptions, Tally], None]) -> None:
+def _run_steps(warehouse: Warehouse, run_id: str, options: LoadOptions) -> None:
+    def run_step(step_name: str, step: Callable[[Warehouse, LoadOptions, Attempt], None]) -> None:
         def attempt() -> None:
-            with logged_step(warehouse, step_name, runs) as tally:
-                step(warehouse, options, tally)
+            with logged_step(warehouse, step_name, run_id) as logged:
+                step(warehouse, options, logged)
 
         retry(attempt, options.attempts, options.first_wait_secs)
 

@@ -8,68 +8,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import error_type, fingerprint, is_valid, with_typed_values
+from sirenhouse.functions.records import error_type, fingerprint, with_typed_values
 from sirenhouse.functions.times import utc_now
 from sirenhouse.operators.dedupe import keep_first, unseen
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.sizes import over_all_cores
 from sirenhouse.operators.spans import Span, with_batch_no
+from sirenhouse.plans.archive import read_raw_history
+from sirenhouse.plans.audit import open_runs
 from sirenhouse.plans.bookmark import read_increment, stage_bookmark
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
-from sirenhouse.plans.steps import Tally
+from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.scratch import materialize
+from sirenhouse.sources.indexes import of_runs, pieces_with_runs, record_month, without_stored_records
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.tables import CLEAN, RAW, REJECT, Table
+from sirenhouse.tables import CLEAN, REJECT, WITHDRAWN_RUNS, Table
 
 # What identifies a raw row to the sender, and so a reject.
 RAW_ROW = ("run_id", "source_row_num")
 
 
-def load_silver(warehouse: Warehouse, options: LoadOptions, tally: Tally) -> None:
-    """Load the raw rows past the bookmark or, in a full refresh, all of them in place of the stored ones.
+def load_silver(warehouse: Warehouse, options: LoadOptions, attempt: Attempt) -> None:
+    """Load the raw rows past the bookmark or, in a full refresh, the whole raw history in place of what is stored.
 
-    The last id to load is fixed at the start. Rows are stored before the bookmark passes them, and what is
+    The last id to load is fixed at the start. Each batch is stored before the bookmark passes it, and what is
     stored already is skipped, so a load that stopped anywhere can simply be run again.
     """
-    increment = warehouse.read(RAW) if options.full_refresh else read_increment(warehouse)
+    increment = read_raw_history(warehouse) if options.full_refresh else read_increment(warehouse)
     whole = Span.of(increment, "bronze_id")
+    rowless_runs = open_runs(warehouse).where(F.col("rows_bronze") == 0)
     if not whole.rows and not options.full_refresh:
+        attempt.work_on(rowless_runs)
         return
 
     for number, span in enumerate(whole.split(increment, options.batch_size * options.batches_per_commit)):
-        afresh = options.full_refresh and number == 0
         raw = span.cut(increment)
-        (clean, rejects), bookmark = side_by_side(
-            warehouse.spark,
-            partial(stage_silver, warehouse, raw, span, options, afresh),
-            partial(stage_bookmark, warehouse, span.last_id or 0),
-        )
-        reset = [stage_bookmark(warehouse, 0)] if afresh else []
-        warehouse.commit(clean, rejects, *reset)
-        tally.add("rows_in", raw, span.rows)
-        tally.add("rows_out", warehouse.read_change(clean), clean.rows)
-        tally.add("rows_reject", warehouse.read_change(rejects), rejects.rows)
-        warehouse.commit(bookmark)
+        attempt.work_on(raw, *([] if number else [rowless_runs]))
+        _load_batch(warehouse, raw, span, options, attempt, afresh=options.full_refresh and number == 0)
+        warehouse.compact([CLEAN, REJECT])
+
+
+def _load_batch(
+    warehouse: Warehouse, raw: DataFrame, span: Span, options: LoadOptions, attempt: Attempt, afresh: bool
+) -> None:
+    (clean, rejects), bookmark = side_by_side(
+        warehouse.spark,
+        partial(stage_silver, warehouse, raw, span, options, afresh),
+        partial(stage_bookmark, warehouse, span.last_id or 0),
+    )
+    warehouse.commit(clean, rejects, *([stage_bookmark(warehouse, 0)] if afresh else []))
+    attempt.count(
+        rows_in=Counted(raw, span.rows),
+        rows_out=Counted(warehouse.read_change(clean), clean.rows),
+        rows_reject=Counted(warehouse.read_change(rejects), rejects.rows),
+    )
+    attempt.complete_batch(lambda: [bookmark])
 
 
 def stage_silver(
     warehouse: Warehouse, raw: DataFrame, span: Span, options: LoadOptions = DEFAULT_OPTIONS, afresh: bool = False
 ) -> list[Change]:
-    """Stage the clean rows and the rejects that `raw` adds or, with `afresh`, that replace all others."""
+    """Stage the clean rows and the rejects that `raw` adds or, with `afresh`, that replace all others.
 
-    def stored(table: Table) -> DataFrame:
-        return warehouse.read(table).limit(0) if afresh else warehouse.read(table)
+    The raw fields are read, validated and hashed once; both tables are filled from the stored result.
+    """
+    judged = materialize(judge(without_withdrawn(warehouse, over_all_cores(raw, "bronze_id"))))
+    valid, invalid = judged.where(F.isnull("error_type")), judged.where(F.isnotnull("error_type"))
 
     def stage_clean() -> Change:
+        rows = first_records(judged)
+        if not afresh:
+            rows = without_stored_records(warehouse, CLEAN, rows, valid.withColumn("record_month", record_month()))
         if options.keep_batch_repeats:
-            rows = first_batch_copies(raw, stored(CLEAN), options.batch_size)
-        else:
-            rows = new_clean_rows(raw, stored(CLEAN))
+            batches = with_batch_no(raw.select("bronze_id"), "bronze_id", options.batch_size)
+            rows = _with_batch_copies(rows, valid, batches)
         return stage_rows(warehouse, CLEAN, rows, span, afresh)
 
     def stage_rejects() -> Change:
-        return stage_rows(warehouse, REJECT, new_rejects(raw, stored(REJECT)), span, afresh)
+        stored = warehouse.read_pieces(REJECT, [] if afresh else pieces_with_runs(warehouse, REJECT, invalid))
+        return stage_rows(warehouse, REJECT, new_rejects(judged, stored), span, afresh)
 
     return side_by_side(warehouse.spark, stage_clean, stage_rejects)
 
@@ -80,34 +98,33 @@ def stage_rows(warehouse: Warehouse, table: Table, rows: DataFrame, span: Span,
     return warehouse.stage_replace(table, stamped) if afresh else warehouse.stage_append(table, stamped)
 
 
-def valid_records(raw: DataFrame) -> DataFrame:
-    """The valid raw rows with their `record_hash`."""
-    return raw.where(is_valid()).withColumn("record_hash", fingerprint())
+def without_withdrawn(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The raw rows that may be loaded. Those of withdrawn runs stay in the raw table as evidence."""
+    return of_runs(raw, warehouse.read(WITHDRAWN_RUNS), "left_anti") if warehouse.pieces(WITHDRAWN_RUNS) else raw
 
 
-def new_clean_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The first valid raw row of each fingerprint that `clean` lacks, typed.
+def judge(raw: DataFrame) -> DataFrame:
+    """Raw rows typed, with their `error_type` and `record_hash`, and a `snapshot` of raw fields if invalid."""
+    checked = raw.withColumns({"error_type": error_type(), "record_hash": fingerprint()})
+    snapshot = F.when(F.isnotnull("error_type"), F.struct(*feed.REJECT_SNAPSHOT))
+    return with_typed_values(checked.withColumn("snapshot", snapshot))
 
-    Typing comes last, so that repeated content never pays for parsing its five milestone times.
-    """
-    records = valid_records(over_all_cores(raw, "bronze_id"))
-    first = keep_first(records, ["record_hash"], "bronze_id")
-    return with_typed_values(unseen(first, clean, ["record_hash"], arriving=records))
-
-
-def first_batch_copies(raw: DataFrame, clean: DataFrame, batch_size: int) -> DataFrame:
-    """Like `new_clean_rows`, but with every copy of a record in the first batch that delivers it."""
-    batches = with_batch_no(raw.select("bronze_id"), "bronze_id", batch_size).hint("merge")
-    copies = materialize(valid_records(raw).select("bronze_id", "record_hash").join(batches, "bronze_id"))
-    first_batches = copies.groupBy("record_hash").agg(F.min("batch_no").alias("batch_no"))
-    new = unseen(first_batches, clean, ["record_hash"], arriving=copies)
-    kept = lookup(copies, new, ["record_hash", "batch_no"], spread_by=["bronze_id"], how="left_semi")
-    return with_typed_values(raw.join(kept.hint("merge"), "bronze_id"))
-
-
-def new_rejects(raw: DataFrame, rejects: DataFrame) -> DataFrame:
-    """The invalid raw rows that are not yet rejected. Equal content in another run is rejected again."""
-    kept = ("bronze_id", "file_name", *RAW_ROW, *feed.REJECT_SNAPSHOT)
-    invalid = raw.where(~is_valid()).select(*kept, error_type().alias("error_type"))
-    fresh = unseen(keep_first(invalid, RAW_ROW, "bronze_id"), rejects, RAW_ROW, arriving=invalid)
+
+def first_records(judged: DataFrame) -> DataFrame:
+    """The first valid row of each record."""
+    return keep_first(judged.where(F.isnull("error_type")).drop("error_type", "snapshot"), ["record_hash"], "bronze_id")
+
+
+def new_rejects(judged: DataFrame, rejects: DataFrame) -> DataFrame:
+    """The invalid rows that are not yet among `rejects`. Equal content in another run is rejected again."""
+    kept = ("bronze_id", "file_name", *RAW_ROW, "error_type", "snapshot.*")
+    invalid = judged.where(F.isnotnull("error_type")).select(*kept)
+    fresh = unseen(keep_first(invalid, RAW_ROW, "bronze_id"), rejects, RAW_ROW)
     return fresh.withColumn("error_message", F.concat(F.lit(feed.REJECT_MESSAGE), "bronze_id"))
+
+
+def _with_batch_copies(first: DataFrame, valid: DataFrame, batches: DataFrame) -> DataFrame:
+    """The `valid` rows that are copies of a `first` one in the same batch, that one included."""
+    numbered = materialize(valid.join(batches.hint("merge"), "bronze_id"))
+    firsts = numbered.join(first.select("bronze_id").hint("merge"), "bronze_id").select("record_hash", "batch_no")
+    return lookup(numbered, materialize(firsts), ["record_hash", "batch_no"], spread_by=["bronze_id"], how="left_semi")

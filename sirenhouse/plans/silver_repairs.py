@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse import feed
-from sirenhouse.functions.records import error_type, fails_rule, is_valid
+from sirenhouse.functions.records import error_type, fails_rule, fingerprint, is_valid
+from sirenhouse.operators.dedupe import unseen
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.spans import Span
 from sirenhouse.plans.bookmark import read_bookmark
-from sirenhouse.plans.silver import new_clean_rows, stage_rows, stage_silver, valid_records
+from sirenhouse.plans.silver import first_records, judge, stage_rows, stage_silver, without_withdrawn
 from sirenhouse.plans.summary import stage_run_summaries
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Change, Warehouse
@@ -44,10 +45,12 @@ def replay_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
     Content that a valid raw row delivers anyway is left to the normal load. The raw table stays as it is.
     """
-    raw = warehouse.read(RAW)
+    raw = without_withdrawn(warehouse, warehouse.read(RAW))
     repaired = materialize(repair_invalid_rows(raw))
-    known = warehouse.read(CLEAN).select("record_hash").unionByName(valid_records(raw), allowMissingColumns=True)
-    loaded = stage_rows(warehouse, CLEAN, new_clean_rows(repaired, known), Span.of(repaired, "bronze_id"))
+    delivered = raw.where(is_valid()).select(fingerprint().alias("record_hash"))
+    known = warehouse.read(CLEAN).select("record_hash").union(delivered)
+    new = unseen(first_records(judge(repaired)), known, ["record_hash"])
+    loaded = stage_rows(warehouse, CLEAN, new, Span.of(repaired, "bronze_id"))
     warehouse.commit(loaded)
     return repaired, warehouse.read_change(loaded)
 
@@ -55,7 +58,7 @@ def replay_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def purge_duplicates(warehouse: Warehouse) -> DataFrame:
     """Keep only the first row of each record in the clean table and in the fact; return the others.
 
-    Only files that hold a surplus row are written again. Both tables change in one commit, along with the
+    Only pieces that hold a surplus row are written again. Both tables change in one commit, along with the
     summary of the runs that lose clean rows.
     """
     (clean_surplus, clean), (fact_surplus, facts) = side_by_side(

@@ -1,20 +1,24 @@
-"""The step log, with one entry per attempt at a step, and retries of transient failures."""
+"""The step log, with entries for each attempt at a step, and retries of transient failures."""
 
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from time import sleep
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import utc_now
 from sirenhouse.operators.frames import count_by, one_row, union_all
-from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import STEP_LOG
+from sirenhouse.operators.ordering import with_new_keys
+from sirenhouse.operators.parallel import side_by_side
+from sirenhouse.sources.warehouse import Change, Marks, Warehouse
+from sirenhouse.tables import RUN_AUDIT, STEP_LOG
 
 SILVER_STEP = "SILVER_LOAD"
 GOLD_STEP = "GOLD_LOAD"
@@ -32,71 +36,114 @@ TRANSIENT_CAUSES = (
 log = logging.getLogger(__name__)
 
 
-class Tally:
-    """The rows that an attempt has read, stored and rejected so far."""
+class Counted(NamedTuple):
+    """Rows that a step has read or stored, and how many they are."""
 
-    def __init__(self) -> None:
-        self.counts: Counter[str] = Counter()
-        self._rows: dict[str, list[DataFrame]] = defaultdict(list)
+    rows: DataFrame
+    total: int
 
-    def add(self, measure: str, rows: DataFrame, count: int) -> None:
-        self.counts[measure] += count
-        if count:
-            self._rows[measure].append(rows)
 
-    def with_totals(self, entries: DataFrame) -> DataFrame:
-        """`entries` with the counts of all rows."""
-        return entries.withColumns({measure: F.lit(self.counts[measure]) for measure in MEASURES})
+class Attempt:
+    """One attempt at a step, and its entries in the log.
 
-    def with_run_counts(self, entries: DataFrame) -> DataFrame:
-        """`entries` with the counts of the rows that carry their run_id."""
-        if not self._rows:
-            return self.with_totals(entries)
-        counts = count_by("run_id", **{measure: union_all(parts) for measure, parts in self._rows.items()})
-        untouched = {measure: F.lit(0) for measure in MEASURES if measure not in self._rows}
-        return entries.join(counts, "run_id", "left").fillna(0, list(self._rows)).withColumns(untouched)
+    A warehouse that audits its runs gets an entry for each run that a batch works on, with that run's own counts.
+    It ends in the commit that completes the batch, so the log agrees with the tables wherever a load stops.
+    Otherwise, and if there is no run to work on, the whole attempt has one entry under its `label`.
+    """
 
+    def __init__(self, warehouse: Warehouse, step_name: str, label: str):
+        self._warehouse, self._step_name, self._label = warehouse, step_name, label
+        self.by_run = bool(warehouse.pieces(RUN_AUDIT))
+        self._started: Change | None = None
+        self._has_ended = False
+        self._totals: Counter[str] = Counter()
+        self._batch: dict[str, DataFrame] = {}
+        if not self.by_run:
+            self._start_under_label()
+
+    def work_on(self, *rows: DataFrame) -> None:
+        """Begin a batch for the runs that `rows` carry."""
+        if self.by_run:
+            runs = union_all(part.select(F.lower("run_id").alias("run_id")) for part in rows).distinct()
+            self._start(with_new_keys(runs, ["run_id"], "step_log_id", above=self._warehouse.last_id(STEP_LOG)))
+            if not self._started:
+                self._start_under_label()
+
+    def count(self, **measures: Counted) -> None:
+        """Count rows of the current batch that are stored already."""
+        self._totals.update({name: counted.total for name, counted in measures.items()})
+        self._batch = {name: counted.rows for name, counted in measures.items()}
+
+    def complete_batch(
+        self, stage: Callable[[], list[Change]], marks: Marks | None = None, **measures: Counted
+    ) -> None:
+        """Commit the last changes of a batch. `measures` count only if that succeeds."""
+        batch = self._batch | {name: counted.rows for name, counted in measures.items()}
+        if self.by_run:
+            succeeded = partial(self._stage_end, self._with_run_counts(batch), "SUCCESS", None, utc_now())
+            changes, entries = side_by_side(self._warehouse.spark, stage, succeeded)
+            self._warehouse.commit(*changes, entries, marks=marks)
+            self._started, self._has_ended = None, True
+        else:
+            self._warehouse.commit(*stage(), marks=marks)
+        self.count(**measures)
+        self._batch = {}
+
+    def end(self, error: Exception | None = None) -> None:
+        """End the entries that are still open. An error is logged even if none is."""
+        status = "FAILED" if error else "SUCCESS"
+        log.info("%s %s: %s", self._step_name, status, dict(self._totals))
+        if not self._started or self._started.pieces.keys() - self._warehouse.pieces(STEP_LOG).keys():
+            if self._has_ended and not error:
+                return
+            self._totals.clear()
+            self._start_under_label()
+        if self.by_run:
+            entries = self._with_run_counts(self._batch)
+        else:
+            entries = self._entries().withColumns({name: F.lit(self._totals[name]) for name in MEASURES})
+        self._warehouse.commit(self._stage_end(entries, status, describe(error) if error else None, utc_now()))
+
+    def _start_under_label(self) -> None:
+        self.by_run = False
+        step_log_id = self._warehouse.last_id(STEP_LOG) + 1
+        self._start(one_row(self._warehouse.spark, run_id=self._label, step_log_id=step_log_id))
+
+    def _start(self, runs: DataFrame) -> None:
+        known = {"step_name": F.lit(self._step_name), "step_status": F.lit("STARTED"), "started_utc": utc_now()}
+        not_yet_known = dict.fromkeys(("ended_utc", *MEASURES, "error_message"), F.lit(None))
+        started = self._warehouse.stage_append(STEP_LOG, runs.withColumns(known | not_yet_known))
+        if started.rows:
+            self._warehouse.commit(started)
+            self._started = started
+
+    def _entries(self) -> DataFrame:
+        return self._warehouse.read_change(self._started).drop(*MEASURES)
+
+    def _with_run_counts(self, batch: dict[str, DataFrame]) -> DataFrame:
+        entries = self._entries()
+        if batch:
+            runs = {name: rows.select(F.lower("run_id").alias("run_id")) for name, rows in batch.items()}
+            entries = entries.join(count_by("run_id", **runs), "run_id", "left")
+        return entries.withColumns({name: F.zeroifnull(name) if name in batch else F.lit(0) for name in MEASURES})
+
+    def _stage_end(self, entries: DataFrame, status: str, message: str | None, now: Column) -> Change:
+        outcome = {"step_status": F.lit(status), "error_message": F.lit(message)}
+        ended = entries.withColumns(outcome).withColumn("ended_utc", F.greatest("started_utc", now))
+        return self._warehouse.stage_replace(STEP_LOG, ended, self._started.pieces)
 
-@contextmanager
-def logged_step(warehouse: Warehouse, step_name: str, runs: str | DataFrame) -> Iterator[Tally]:
-    """Log an attempt as STARTED, then as SUCCESS or FAILED with its counts. Errors are passed on.
-
-    `runs` is one run id, or the runs (run_id, run_no) of a load of several files. Those get an entry each with
-    their own counts, so that the log can be reconciled with the tables run by run.
-    """
-    tally = Tally()
-    with_counts = tally.with_run_counts
-    if isinstance(runs, str):
-        runs, with_counts = one_row(warehouse.spark, run_id=runs, run_no=1), tally.with_totals
-
-    entries = runs.withColumns(
-        {
-            "step_log_id": F.col("run_no").cast("long") + warehouse.last_id(STEP_LOG),
-            "step_name": F.lit(step_name),
-            "step_status": F.lit("STARTED"),
-            "started_utc": utc_now(),
-        }
-    )
-    not_yet_known = dict.fromkeys(("ended_utc", *MEASURES, "error_message"), F.lit(None))
-    started = warehouse.stage_append(STEP_LOG, entries.withColumns(not_yet_known))
-    warehouse.commit(started)
-
-    def close(status: str, message: str | None) -> None:
-        outcome = {
-            "step_status": F.lit(status),
-            "ended_utc": F.greatest("started_utc", utc_now()),
-            "error_message": F.lit(message),
-        }
-        warehouse.commit(warehouse.stage_replace(STEP_LOG, with_counts(entries).withColumns(outcome), [started.path]))
-        log.info("%s %s: %s", step_name, status, dict(tally.counts))
 
+@contextmanager
+def logged_step(warehouse: Warehouse, step_name: str, label: str) -> Iterator[Attempt]:
+    """Log an attempt as STARTED, then as SUCCESS or FAILED with its counts. Errors are passed on."""
+    attempt = Attempt(warehouse, step_name, label)
     try:
-        yield tally
+        yield attempt
     except Exception as error:
         with noting_failure():
-            close("FAILED", describe(error))
+            attempt.end(error)
         raise
-    close("SUCCESS", None)
+    attempt.end()
 
 
 @contextmanager

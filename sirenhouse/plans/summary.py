@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenhouse.functions.text import count_yes
-from sirenhouse.functions.times import utc_now
-from sirenhouse.operators.joins import lookup
+from sirenhouse.functions.times import key_date, utc_now
 from sirenhouse.scratch import materialize
+from sirenhouse.sources.indexes import pieces_with_runs, read_runs, run_ids, stage_replace_runs
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.star import UNKNOWN
+from sirenhouse.star import UNKNOWN, read_star
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY
 
 DAY = ("incident_date", "incident_county")
@@ -38,25 +38,35 @@ def stage_whole_summary(warehouse: Warehouse, clean: DataFrame) -> Change:
     return warehouse.stage_replace(DAILY_SUMMARY, _summary_rows(clean))
 
 
+def stage_fact_summary(warehouse: Warehouse) -> Change:
+    """Summarise the published facts in place of all that the summary holds, for a history without clean rows."""
+    facts = read_star(warehouse, "incident_county").withColumn("incident_dttm", key_date("incident_date_key"))
+    return stage_whole_summary(warehouse, facts)
+
+
+def summarise_runs(warehouse: Warehouse, runs: DataFrame) -> None:
+    """Rebuild the summary of `runs` (run_id, in any case) in one commit. Other runs keep their rows."""
+    warehouse.commit(stage_run_summaries(warehouse, runs))
+
+
 def stage_run_summaries(warehouse: Warehouse, runs: DataFrame, after: Sequence[Change] = ()) -> Change:
-    """Summarise `runs` (run_id) again from all their clean rows, and leave the other runs alone."""
-    wanted = materialize(runs.select("run_id").distinct())
-    clean = lookup(warehouse.read(CLEAN, after), wanted, ["run_id"], spread_by=["silver_id"], how="left_semi")
-    return warehouse.stage_upsert(DAILY_SUMMARY, _summary_rows(clean), ["run_id"], replacing=wanted)
+    """Summarise `runs` again from all their clean rows. Only the pieces that hold these runs are read."""
+    wanted = materialize(run_ids(runs))
+    rows = _summary_rows(read_runs(warehouse, CLEAN, wanted, after))
+    return stage_replace_runs(warehouse, DAILY_SUMMARY, wanted, rows)
 
 
 def stage_added_summaries(warehouse: Warehouse, added: DataFrame) -> Change:
     """Bring the summary up to date with `added`, all the clean rows that it has not yet taken in.
 
     Usually they belong to new runs, and older clean rows are not read at all. Only if a run is in the summary
-    already, as after a backfill, are their runs counted again from the whole table.
+    already, as after a backfill, are their runs counted again.
     """
-    summarised = warehouse.read(DAILY_SUMMARY).select("run_id").distinct()
-    if warehouse.pieces(DAILY_SUMMARY) and not added.select("run_id").distinct().join(summarised, "run_id").isEmpty():
+    if pieces_with_runs(warehouse, DAILY_SUMMARY, added):
         return stage_run_summaries(warehouse, added)
     return warehouse.stage_append(DAILY_SUMMARY, _summary_rows(added))
 
 
 def _summary_rows(clean: DataFrame) -> DataFrame:
-    # Rebalancing puts a run in few files, so replacing it later touches few, and splits a run that is too large.
+    # Rebalancing puts a run in few files, and splits one that is too large for a task.
     return day_totals(clean, ["run_id"]).withColumn("load_utc", utc_now()).hint("rebalance", "run_id")

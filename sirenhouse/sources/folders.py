@@ -25,6 +25,11 @@ class Folders:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(folder)))
 
+    def sizes(self, folder: str = ".") -> dict[str, int | None]:
+        """The bytes of each file in `folder`, or of the file that it is, by path. None stands for a folder."""
+        entries = self._system.listStatus(self._at(folder))
+        return {entry.getPath().toString(): entry.getLen() if entry.isFile() else None for entry in entries}
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

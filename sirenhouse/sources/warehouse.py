@@ -3,7 +3,7 @@
 Plain Parquet folders cannot be updated, and show half-finished writes. So a load writes every new piece of a
 table to a fresh folder (it *stages* it), and then *commits* a small JSON file that names the pieces each table
 now consists of. Nothing is overwritten or removed: readers keep a consistent view, a load that stops leaves
-the last commit intact, and a copy of a warehouse shares its files.
+the last commit intact, and a copy of a warehouse shares its files. Rows change by replacing whole folders.
 
     <root>/_commits/0000000042.json
     <root>/ems_clean/<piece>/part-*.parquet
@@ -12,15 +12,17 @@ the last commit intact, and a copy of a warehouse shares its files.
 from __future__ import annotations
 
 import json
+import math
+import re
 import threading
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from typing import NamedTuple, Self
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenhouse.operators.frames import no_rows
@@ -31,34 +33,55 @@ from sirenhouse.tables import ALL_TABLES, Table
 
 COMMIT_FILE = "_commits/{:010d}.json"
 
-# Up to this size, writing a table again is cheaper than finding the files that must change.
+# Up to this size, writing a table again is cheaper than finding the pieces that must change.
 SMALL_TABLE_BYTES = 8 * 1024 * 1024
+# Stored rows that are written again go to folders of about this size, so that the next change touches less.
+FOLDER_BYTES = 16 * 1024**3
 # Pieces with fewer rows are merged once a table has more than so many of them.
 SMALL_PIECE_ROWS = 1_000_000
 MOST_SMALL_PIECES = 24
 
+Marks = Mapping[tuple[Table, str], int | None]
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another process has committed since this one opened the warehouse."""
 
 
 class Piece(NamedTuple):
-    """What is known about a folder or file of a table: its row count, and an id that none of its rows exceeds."""
+    """What is known about a folder of a table: its row count, an id that none of its rows exceeds, its index."""
 
     rows: int | None = None
     top_id: int | None = None
+    index: str | None = None
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that are written but not yet part of their table."""
+    """Pieces that are written but not yet part of their table, and the paths of those that they replace."""
 
     table: Table
-    path: str
-    rows: int
-    top_id: int | None = None
-    # The earlier pieces that stay in the table; None keeps them all.
-    keeps: Mapping[str, Piece] | None = None
+    pieces: Mapping[str, Piece]
+    replaces: Collection[str] = ()
+
+    @property
+    def rows(self) -> int:
+        return sum(piece.rows for piece in self.pieces.values())
+
+
+def piece_name(table: Table, path: str) -> str:
+    """What a piece is called within its table, wherever the warehouse lies. An export is called ""."""
+    found = re.search(_piece_pattern(table), path)
+    return found[1] if found else ""
+
+
+def scanned_piece(table: Table) -> Column:
+    """The `piece_name` of each row of a scan."""
+    return F.regexp_extract("_metadata.file_path", _piece_pattern(table), 1).alias("piece")
+
+
+def _piece_pattern(table: Table) -> str:
+    return rf"/{table.name}/([0-9a-f]{{32}}(?:/folder=[^/]+)?)(?:/[^/]+)?$"
 
 
 class Warehouse:
@@ -78,12 +101,13 @@ class Warehouse:
         self._marks: dict[str, dict[str, int | None]] = {}
 
         if self.version:
-            state = json.loads(self._folders.read_text(COMMIT_FILE.format(self.version)))
-            self._marks = state["marks"]
+            text = self._folders.read_text(COMMIT_FILE.format(self.version))
             # The folder may have been moved or restored elsewhere since.
-            moved = (f"{state['root']}/", f"{self.root}/")
+            moved = (json.dumps(f"{root}/").strip('"') for root in (json.loads(text)["root"], self.root))
+            state = json.loads(text.replace(*moved))
+            self._marks = state["marks"]
             for name, pieces in state["pieces"].items():
-                self._pieces[name] = {path.replace(*moved): Piece(*known) for path, known in pieces.items()}
+                self._pieces[name] = {path: Piece(*known) for path, known in pieces.items()}
         else:
             exported = [table.name for table in ALL_TABLES if self._folders.exists(f"{table.name}.parquet")]
             self._pieces = {name: {f"{self.root}/{name}.parquet": Piece()} for name in exported}
@@ -118,7 +142,7 @@ class Warehouse:
 
         The DataFrame keeps showing these rows, whatever is committed later.
         """
-        return self._scan(table, self._pieces_after(after).get(table.name, {}))
+        return self.read_pieces(table, self.pieces(table, after))
 
     def read_above(self, table: Table, last_id: int | None) -> DataFrame:
         """The rows with an id above `last_id`, or all for None. Older pieces are not even listed."""
@@ -126,75 +150,112 @@ class Warehouse:
             return self.read(table)
         pieces = self.pieces(table)
         recent = [path for path, piece in pieces.items() if piece.top_id is None or piece.top_id > last_id]
-        return self._scan(table, recent).where(F.col(table.id_column) > last_id)
+        return self.read_pieces(table, recent).where(F.col(table.id_column) > last_id)
+
+    def read_month(self, table: Table, month: date) -> DataFrame:
+        """The rows of a monthly table in the month of this day. The folders of other months are not listed."""
+        own = f"/folder={month.year * 100 + month.month}"
+        paths = [path for path in self.pieces(table) if path.endswith(own) or not piece_name(table, path)]
+        return self.read_pieces(table, paths).where(_month_number(table) == month.year * 100 + month.month)
 
     def read_change(self, change: Change) -> DataFrame:
         """The rows that `change` has written."""
-        return self._scan(change.table, [change.path] if change.rows else [])
+        return self.read_pieces(change.table, change.pieces)
+
+    def read_pieces(self, table: Table, paths: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
+
+    def pieces(self, table: Table, after: Sequence[Change] = ()) -> Mapping[str, Piece]:
+        """The folders that the table consists of, by path."""
+        return self._pieces_after(after).get(table.name, {})
 
-    def pieces(self, table: Table) -> Mapping[str, Piece]:
-        """The folders and files that the table consists of, by path."""
-        return self._pieces.get(table.name, {})
+    def counted_pieces(self, table: Table) -> Mapping[str, Piece]:
+        """`pieces`, each with its rows and top id. Only an export is scanned for them, once."""
+        for path, piece in self.pieces(table).items():
+            if piece.rows is None:
+                self.note(table, [path], **self.read_pieces(table, [path]).agg(*_measures(table)).first().asDict())
+        return self.pieces(table)
+
+    def count(self, table: Table) -> int:
+        return sum(piece.rows for piece in self.counted_pieces(table).values())
+
+    def note(self, table: Table, paths: Iterable[str], **known: int | str | None) -> None:
+        """Remember something about pieces. The next commit stores it."""
+        with self._lock:
+            pieces = self._pieces[table.name]
+            self._pieces[table.name] = pieces | {path: pieces[path]._replace(**known) for path in paths}
 
     def mark(self, table: Table, name: str) -> int | None:
         """A number that was committed along with `table`, such as how far its load has come."""
         return self._marks.get(table.name, {}).get(name)
 
     def last_id(self, table: Table) -> int:
-        """The greatest id that `table` has ever held, at least 0. Only an export is scanned for it, once."""
-        if self.mark(table, "last_id") is None:
-            pieces = self.pieces(table)
-            top_id = self.read(table).select(F.max(table.id_column)).first()[0] if pieces else None
-            with self._lock:
-                self._pieces[table.name] = {path: Piece(top_id=top_id) for path in pieces}
-                self._marks.setdefault(table.name, {})["last_id"] = max(top_id or 0, 0)
-        return self.mark(table, "last_id")
+        """The greatest id that `table` has ever held, at least 0."""
+        if (marked := self.mark(table, "last_id")) is not None:
+            return marked
+        return max([0, *(piece.top_id or 0 for piece in self.counted_pieces(table).values())])
 
     # Writing
 
-    def stage_append(self, table: Table, rows: DataFrame) -> Change:
-        """Write `rows` in the table's declared schema, to be added to it. Other columns are left out."""
+    def stage_append(self, table: Table, rows: DataFrame, folders: int = 1) -> Change:
+        """Write `rows` in the table's declared schema, to be added to it. Other columns are left out.
+
+        Over several `folders`, rows are dealt by their run.
+        """
         if missing := table.columns.keys() - rows.columns:
             raise ValueError(f"rows for {table.name} lack {', '.join(sorted(missing))}")
         path = f"{self.root}/{table.name}/{uuid4().hex}"
-        measures = {"top_id": F.max(table.id_column)} if table.id_column else {}
-        declared = rows.to(table.schema)
-        if table.sorted_by:
-            declared = declared.sortWithinPartitions(table.sorted_by)
-        return Change(table, path, **write_observed(declared, path, **measures))
-
-    def stage_replace(self, table: Table, rows: DataFrame, paths: Collection[str] | None = None) -> Change:
+        declared, order = rows.to(table.schema), [table.sorted_by] if table.sorted_by else []
+        if not table.monthly_by and (folders == 1 or "run_id" not in table.columns):
+            measures = {"top_id": F.max(table.id_column)} if table.id_column else {}
+            in_order = declared.sortWithinPartitions(order) if order else declared
+            piece = Piece(**write_observed(in_order, path, **measures))
+            return Change(table, {path: piece} if piece.rows else {})
+
+        folder = _month_number(table) if table.monthly_by else F.pmod(F.xxhash64(F.lower("run_id")), F.lit(folders))
+        # Rebalancing gives a folder few files, and splits one that is too large for a task.
+        dealt = declared.withColumn("folder", folder).hint("rebalance", "folder").sortWithinPartitions("folder", *order)
+        dealt.write.partitionBy("folder").parquet(path)
+        written = self.spark.read.schema(dealt.schema).parquet(path).groupBy("folder").agg(*_measures(table))
+        return Change(table, {f"{path}/folder={number}": Piece(*known) for number, *known in written.collect()})
+
+    def stage_replace(
+        self, table: Table, rows: DataFrame, paths: Collection[str] | None = None, folders: int = 1
+    ) -> Change:
         """Write `rows` to take the place of the pieces at `paths`, by default of the whole table."""
-        keeps = {path: piece for path, piece in self.pieces(table).items() if paths is not None and path not in paths}
-        return replace(self.stage_append(table, rows), keeps=keeps)
+        paths = frozenset(self.pieces(table) if paths is None else paths)
+        if "run_id" in table.columns:
+            folders = max(folders, math.ceil(stored_bytes(self.read_pieces(table, paths)) / FOLDER_BYTES))
+        return replace(self.stage_append(table, rows, folders), replaces=paths)
 
     def stage_upsert(
         self, table: Table, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> Change:
         """Write `rows` to take the place of the stored rows that have the keys of `replacing`.
 
-        By default those are the keys of `rows` themselves. Only the files that hold such a key are written
+        By default those are the keys of `rows` themselves. Only the pieces that hold such a key are written
         again. A small table is written again whole, which also keeps it in few files.
         """
-        if not self.pieces(table):
+        paths = list(self.pieces(table))
+        if not paths:
             return self.stage_append(table, rows)
         outdated = with_join_hint((rows if replacing is None else replacing).select(*keys).distinct())
-        rewritten, keeps = self.read(table), {}
-        if stored_bytes(rewritten) > SMALL_TABLE_BYTES:
-            hits = rewritten.select(*keys, "_metadata.file_path").distinct().join(outdated, list(keys), "left_semi")
-            # One path per file: no more than Spark itself lists in order to read the table.
-            touched = {_plain_path(row.file_path) for row in hits.select("file_path").distinct().collect()}
-            rewritten, keeps = self._scan(table, sorted(touched)), self._pieces_without(table, touched)
-        survivors = rewritten.join(outdated, list(keys), "left_anti")
-        return replace(self.stage_append(table, survivors.unionByName(rows.select(*table.columns))), keeps=keeps)
-
-    def commit(self, *changes: Change, marks: Mapping[tuple[Table, str], int | None] | None = None) -> None:
+        if stored_bytes(stored := self.read(table)) > SMALL_TABLE_BYTES:
+            hits = stored.select(*keys, scanned_piece(table)).distinct().join(outdated, list(keys), "left_semi")
+            touched = {row.piece for row in hits.select("piece").distinct().collect()}
+            paths = [path for path in paths if piece_name(table, path) in touched]
+        survivors = self.read_pieces(table, paths).join(outdated, list(keys), "left_anti")
+        return self.stage_replace(table, survivors.unionByName(rows.select(*table.columns)), paths)
+
+    def commit(self, *changes: Change, marks: Marks | None = None) -> None:
         """Make staged changes, and `marks`, visible together."""
         with self._lock:
             updates = dict(marks or {})
             for change in changes:
                 if change.table.id_column:
-                    updates[change.table, "last_id"] = max(self.last_id(change.table), change.top_id or 0)
+                    top_ids = [piece.top_id or 0 for piece in change.pieces.values()]
+                    earlier = updates.get((change.table, "last_id")) or self.last_id(change.table)
+                    updates[change.table, "last_id"] = max([earlier, *top_ids])
             new_marks = {name: dict(values) for name, values in self._marks.items()}
             for (table, name), value in updates.items():
                 new_marks.setdefault(table.name, {})[name] = value
@@ -208,19 +269,20 @@ class Warehouse:
 
     # Upkeep
 
-    def compact(self, most_small_pieces: int = MOST_SMALL_PIECES) -> None:
+    def compact(self, tables: Iterable[Table] = ALL_TABLES, most_small_pieces: int = MOST_SMALL_PIECES) -> None:
         """Merge the small pieces that frequent loads leave, in every table that has too many. No row changes."""
-        for table in ALL_TABLES:
+        for table in tables:
             small = [path for path, piece in self.pieces(table).items() if 0 < (piece.rows or 0) < SMALL_PIECE_ROWS]
-            if len(small) > most_small_pieces:
-                self.commit(self.stage_replace(table, self._scan(table, small).hint("rebalance"), small))
+            if len(small) > most_small_pieces and not table.monthly_by:
+                self.commit(self.stage_replace(table, self.read_pieces(table, small).hint("rebalance"), small))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no table uses now. They may be deleted while no load, reader or sandbox needs them."""
         unused = []
         for table in ALL_TABLES:
             folder = f"{self.root}/{table.name}/"
-            used = {path.removeprefix(folder).partition("/")[0] for path in self.pieces(table)}
+            paths = (path for own, piece in self.pieces(table).items() for path in (own, piece.index or own))
+            used = {path.removeprefix(folder).partition("/")[0] for path in paths}
             unused += [folder + name for name in self._folders.names(table.name) if name not in used]
         return unused
 
@@ -235,32 +297,18 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_missing)
 
-    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
-
     def _pieces_after(self, changes: Iterable[Change]) -> dict[str, dict[str, Piece]]:
         tables = dict(self._pieces)
         for change in changes:
-            kept = tables.get(change.table.name, {}) if change.keeps is None else change.keeps
-            added = {change.path: Piece(change.rows, change.top_id)} if change.rows else {}
-            tables[change.table.name] = {**kept, **added}
+            earlier = tables.get(change.table.name, {})
+            kept = {path: piece for path, piece in earlier.items() if path not in change.replaces}
+            tables[change.table.name] = {**kept, **change.pieces}
         return tables
 
-    def _pieces_without(self, table: Table, files: set[str]) -> dict[str, Piece]:
-        """The table's pieces, where one that holds some of `files` gives way to its other files."""
-        kept, unplaced = {}, set(files)
-        for path, piece in self.pieces(table).items():
-            if any(f"{file}/".startswith(f"{path}/") for file in unplaced):
-                own_files = set(map(_plain_path, self._scan(table, [path]).inputFiles()))
-                kept.update(dict.fromkeys(sorted(own_files - files), Piece(top_id=piece.top_id)))
-                unplaced -= own_files
-            else:
-                kept[path] = piece
-        if unplaced:
-            raise RuntimeError(f"{min(unplaced)} would be stored twice: it matches no piece of {table.name}")
-        return kept
-
-
-def _plain_path(uri: str) -> str:
-    """One spelling for the URL-encoded paths that Spark reports for a file."""
-    return unquote(uri).replace(":///", ":/", 1)
+
+def _measures(table: Table) -> list[Column]:
+    return [F.count("*").alias("rows"), *([F.max(table.id_column).alias("top_id")] if table.id_column else [])]
+
+
+def _month_number(table: Table) -> Column:
+    return F.zeroifnull(F.year(table.monthly_by) * 100 + F.month(table.monthly_by))

@@ -6,6 +6,7 @@ from its checkpoint, as a scheduled stream is. The job returns what the stream h
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from functools import partial
 from uuid import uuid4
@@ -18,16 +19,17 @@ from sirenhouse import feed
 from sirenhouse.functions.times import whole_seconds
 from sirenhouse.jobs.file_loads import account_for_runs
 from sirenhouse.jobs.gold_loads import read_back
-from sirenhouse.operators.sizes import partitions_for
+from sirenhouse.operators.ordering import with_position
+from sirenhouse.operators.sizes import partitions_for, stored_bytes
 from sirenhouse.scratch import materialize_observed, scratch_folder
 from sirenhouse.session import LARGE_STATE_SETTINGS, using_settings
 from sirenhouse.sources.folders import Folders
-from sirenhouse.sources.landing import land_files, scan_lines
+from sirenhouse.sources.landing import land_files
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.streaming import streams
 from sirenhouse.tables import CLEAN, FACT, FEED_LINES, HOURLY_REJECTS, LIVE_TOTALS, RAW
 
-WAVES = 3
+FEWEST_WAVES = 3
 # Stored input per state partition, for a table too small to fill the session's shuffle partitions.
 PARTITION_BYTES = 16 * 1024 * 1024
 
@@ -92,16 +94,17 @@ def stream_recent_dedupe(spark: SparkSession, location: str) -> DataFrame:
 
 
 def replay(rows: DataFrame, order: Column, writer: Callable[[DataFrame], DataStreamWriter]) -> None:
-    """Feed all `rows` to a stream, in waves of about equal size that rise in the integer `order`."""
+    """Feed all `rows` to a stream, in waves that rise in the integer `order` and each make a batch of bounded size."""
     spark = rows.sparkSession
-    shares = [wave / WAVES for wave in range(1, WAVES)]
-    cuts = rows.select(F.percentile_approx(order, shares, accuracy=100)).first()[0] or []
-    wave = sum(((order > cut).cast("int") for cut in cuts), start=F.lit(0))
+    count = max(FEWEST_WAVES, math.ceil(stored_bytes(rows) / streams.BATCH_BYTES))
+    shares = [wave / count for wave in range(1, count)]
+    cuts = rows.select(F.percentile_approx(order, shares, accuracy=32 * count)).first()[0] or []
+    wave = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: order > cut))
 
     # The stream does not see a folder whose name starts with an underscore, until it is moved.
     inbox = Folders(spark, scratch_folder(spark, "inbox"))
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{inbox.root}/_waiting")
-    waiting = [name for name in inbox.names("_waiting") if name.startswith("wave=")]
+    waiting = sorted((name for name in inbox.names("_waiting") if name.startswith("wave=")), key=len)
     waves = [partial(inbox.rename, f"_waiting/{name}", name.replace("=", "-")) for name in waiting]
 
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.root)
@@ -120,10 +123,10 @@ def _replay_files(spark: SparkSession, location: str, writer: Callable[[DataFram
     landing = scratch_folder(spark, "landing")
     lines = Warehouse.open(spark, location).read(FEED_LINES)
     names, counted = materialize_observed(lines.select("file_name").distinct())
-    middle = names.orderBy("file_name").offset(counted["rows"] // 2).first()
+    middle = with_position(names, "file_name").where(F.col("position") == counted["rows"] // 2 + 1).first()
     lands_first = F.col("file_name") < (middle.file_name if middle else "")
     waves = [partial(land_files, lines.where(in_wave), landing) for in_wave in (lands_first, ~lands_first)]
-    _play(spark, waves, lambda: writer(scan_lines(spark.readStream, landing)))
+    _play(spark, waves, lambda: writer(streams.watch_landing(spark, landing)))
 
 
 def _play(spark: SparkSession, waves: Iterable[Callable[[], None]], writer: Callable[[], DataStreamWriter]) -> None:

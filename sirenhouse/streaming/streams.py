@@ -7,8 +7,9 @@ here stores the same result then, because it skips or replaces what the batch st
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,36 +17,54 @@ from sirenhouse.functions.records import error_type, fingerprint
 from sirenhouse.functions.times import hour_start, microseconds
 from sirenhouse.operators.joins import hash_bucket
 from sirenhouse.operators.spans import Span
-from sirenhouse.plans.bronze import load_bronze
+from sirenhouse.plans.bronze import load_bronze, run_of_delivery
 from sirenhouse.plans.gold import stage_star
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.runner import load_lines
 from sirenhouse.plans.silver import stage_silver
 from sirenhouse.plans.summary import DAY, day_totals
+from sirenhouse.sources.landing import delivery_of_part, scan_lines
 from sirenhouse.sources.warehouse import Change, Warehouse
-from sirenhouse.tables import ERROR_COUNTS, HOURLY_REJECTS, LIVE_TOTALS, Table
+from sirenhouse.tables import ERROR_COUNTS, HOURLY_REJECTS, LIVE_TOTALS, RUN_AUDIT, Table
 
+# A backlog is worked off in batches of about this much input, since each is cached while it is stored.
+BATCH_BYTES = 8 * 1024**3
 # An hour raises an alert if more than one row in this many is rejected.
 ALERT_ONE_IN = 20
 # The copies of one record are thinned out by this many tasks before they meet.
 DEDUPE_SALTS = 1024
 
 
+def watch_landing(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of the files that land in a folder, about `batch_bytes` at a time. A file must appear whole."""
+    return scan_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes), landing)
+
+
 def warehouse_writer(
-    warehouse: Warehouse, lines: DataFrame, stream_id: str, options: LoadOptions = DEFAULT_OPTIONS
+    warehouse: Warehouse,
+    lines: DataFrame,
+    stream_id: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    landing: str | None = None,
 ) -> DataStreamWriter:
     """Take each newly landed file through all three layers, with audit and step log. See `bronze_writer`."""
-    return lines.writeStream.foreachBatch(lambda batch, _: load_lines(warehouse, batch, options, stream_id))
 
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        load_lines(warehouse, _whole_files(warehouse, batch, stream_id), options, stream_id, landing)
+
+    return lines.writeStream.foreachBatch(store)
 
-def bronze_writer(warehouse: Warehouse, lines: DataFrame, stream_id: str) -> DataStreamWriter:
-    """Append each newly landed file (see `scan_lines`) to the raw table, exactly once per `stream_id`.
 
-    A file must appear whole, by a rename. If it comes in parts, do not limit the files per trigger.
+def bronze_writer(
+    warehouse: Warehouse, lines: DataFrame, stream_id: str, landing: str | None = None
+) -> DataStreamWriter:
+    """Append each newly landed file (see `watch_landing`) to the raw table, exactly once per `stream_id`.
+
+    With `landing`, each batch also audits the files there that a stream cannot see.
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        load_bronze(warehouse, batch, stream_id)
+        load_bronze(warehouse, _whole_files(warehouse, batch, stream_id), stream_id, landing=landing)
         warehouse.compact()
 
     return lines.writeStream.foreachBatch(store)
@@ -110,6 +129,23 @@ def drop_recent_repeats(raw: DataFrame, memory: str = "7 days") -> DataFrame:
     )
 
 
+def _whole_files(warehouse: Warehouse, batch: DataFrame, stream_id: str) -> DataFrame:
+    """`batch`, and the other parts of the files of which it has some.
+
+    A file is so loaded with its first part. When its other parts come up, its run is stored and they are skipped.
+    """
+    stored = warehouse.read(RUN_AUDIT).where(F.isnotnull("rows_bronze"))
+    parts = batch.select("path").distinct().withColumn("delivery", delivery_of_part()).dropna()
+    # One row per file of a batch of bounded size.
+    begun = parts.withColumn("run_id", run_of_delivery(stream_id)).join(stored, "run_id", "left_anti").collect()
+    if not begun:
+        return batch
+    deliveries = {part.delivery for part in begun}
+    folders = sorted({unquote(delivery).rpartition("/")[0] for delivery in deliveries})
+    is_missing = delivery_of_part().isin(deliveries) & ~F.col("path").isin([part.path for part in begun])
+    return batch.unionByName(scan_lines(batch.sparkSession.read, folders).where(is_missing))
+
+
 def _upserting(warehouse: Warehouse, table: Table, totals: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
     writer = _committing(warehouse, totals, lambda changed: [warehouse.stage_upsert(table, changed, keys)])
     return writer.outputMode("update")

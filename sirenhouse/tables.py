@@ -28,6 +28,8 @@ class Table:
     id_column: str | None = None
     # Each file is in this order, so that Parquet's page statistics do the work of an index on the column.
     sorted_by: str | None = None
+    # Each month of this time column is stored in folders of its own.
+    monthly_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -80,8 +82,9 @@ RAW = Table(
     {"bronze_id": BIGINT, **_LINEAGE, **dict.fromkeys(feed.RAW_FIELDS, TEXT)},
     id_column="bronze_id",
 )
+RAW_ARCHIVE = Table("ems_raw_archive", RAW.columns, id_column="bronze_id", monthly_by="load_utc")
 
-# Silver. An export may lack incident_date and bronze_id, which are then null in its rows; no load relies on them.
+# Silver. An export may lack incident_date and bronze_id, which are then null in its rows.
 
 CLEAN = Table(
     "ems_clean",
@@ -127,6 +130,8 @@ FACT = Table(
         "file_name": TEXT,
         "source_row_number": BIGINT,
         "record_hash": TEXT,
+        # The incident month that the hash implies; null if an export supplied the hash.
+        "record_month": DATE,
     },
     id_column="encounter_key",
     sorted_by="incident_date_key",
@@ -185,6 +190,12 @@ AGENCY_HISTORY = Table(
     },
     id_column="version_key",
 )
+AGENCY_MONTHS = Table(
+    "agency_months", {**dict.fromkeys(AGENCY, TEXT), "month": DATE, "provider_type_service_level": TEXT}
+)
+SYMPTOM_MAPPING = Table(
+    "symptom_mapping", {"primary_symptom": TEXT, "encounters": BIGINT, "standard_symptom": TEXT, "method": TEXT}
+)
 DAILY_SUMMARY = Table("ems_daily_summary", {"run_id": TEXT, **_DAY_TOTALS, "load_utc": TIME})
 
 # Live figures, kept by streams
@@ -233,9 +244,17 @@ STEP_LOG = Table(
     id_column="step_log_id",
 )
 LOAD_MARKS = Table("load_marks", {"job_name": TEXT, "last_bronze_id": BIGINT, "updated_utc": TIME})
+RUN_REQUESTS = Table(
+    "run_requests", {"request_id": BIGINT, "run_id": TEXT, "action": TEXT, "requested_utc": TIME, "reason": TEXT}
+)
+WITHDRAWN_RUNS = Table("withdrawn_runs", {"run_id": TEXT, "withdrawn_utc": TIME})
 
-SILVER_TABLES = (CLEAN, REJECT, LOAD_MARKS)
+SILVER_TABLES = (CLEAN, REJECT, LOAD_MARKS, WITHDRAWN_RUNS)
 MEMBER_TABLES = (DIM_LOOKUP, DIM_COMPLAINT, DIM_SYMPTOM, DIM_PROVIDER)
 STAR_TABLES = (FACT, *MEMBER_TABLES, DIM_DATE, DAILY_SUMMARY)
 LAYER_TABLES = (RAW, *SILVER_TABLES, *STAR_TABLES)
-ALL_TABLES = (FEED_LINES, *LAYER_TABLES, AGENCY_HISTORY, LIVE_TOTALS, HOURLY_REJECTS, RUN_AUDIT, STEP_LOG)
+ALL_TABLES = (
+    *(FEED_LINES, *LAYER_TABLES, RAW_ARCHIVE),
+    *(AGENCY_HISTORY, AGENCY_MONTHS, SYMPTOM_MAPPING, LIVE_TOTALS, HOURLY_REJECTS),
+    *(RUN_AUDIT, STEP_LOG, RUN_REQUESTS),
+)

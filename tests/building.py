@@ -20,18 +20,23 @@ from sirenhouse.tables import (
     DIM_SYMPTOM,
     FACT,
     FEED_LINES,
+    LOAD_MARKS,
     MEMBER_KEYS,
     MEMBER_TABLES,
     RAW,
+    RAW_ARCHIVE,
     REJECT,
     RUN_AUDIT,
-    SILVER_TABLES,
+    RUN_REQUESTS,
     STEP_LOG,
     Table,
 )
 
-EXPORTED_TABLES = (FEED_LINES, RAW, *SILVER_TABLES, FACT, *MEMBER_TABLES, RUN_AUDIT, STEP_LOG)
-NOT_EXPORTED = {CLEAN: ["incident_date", "bronze_id"], REJECT: ["bronze_id"]}
+EXPORTED_TABLES = (
+    *(FEED_LINES, RAW, RAW_ARCHIVE, CLEAN, REJECT, FACT, *MEMBER_TABLES),
+    *(LOAD_MARKS, RUN_AUDIT, STEP_LOG, RUN_REQUESTS),
+)
+NOT_EXPORTED = {CLEAN: ["incident_date", "bronze_id"], REJECT: ["bronze_id"], FACT: ["record_month"]}
 HEADER = ",".join(feed.RAW_FIELDS).upper()
 LOAD_TIME = datetime(2025, 3, 2, 6)
 
@@ -178,6 +183,7 @@ def roughen(sample: Path, folder: Path) -> str:
     tables[DIM_SYMPTOM] = [row for row in tables[DIM_SYMPTOM] if not row["unknown_flag"]]
     tables[DIM_LOOKUP].append({"member_key": 1, "dim_name": "retired", "member_name": "Old", "unknown_flag": 0})
     odd_lines = {"_ü +%20/=.csv": ["", "\N{BYTE ORDER MARK}" + line(), "", ",,"], "wide header.csv": ["x" * 99, line()]}
+    odd_lines["выгрузка станции скорой помощи за январь.csv" * 3] = [HEADER, line(incident_county="Birch")]
     for name, lines in odd_lines.items():
         tables[FEED_LINES] += [
             {"file_name": name, "line_no": (index - 1) * 10**9, "line_text": text} for index, text in enumerate(lines)

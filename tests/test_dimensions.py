@@ -85,10 +85,12 @@ def test_date_keys_are_checked_against_the_calendar_once_there_is_one(spark, tmp
     warehouse = Warehouse.sandbox(spark, write_export(tmp_path, ems_clean=[clean_row(1)], fact_encounter=facts))
     assert orphans()["incident_date_key"] == 1
     warehouse.commit(stage_calendar(warehouse, warehouse.read(CLEAN)))
+    assert orphans()["incident_date_key"] == 1
+    warehouse.commit(stage_calendar(warehouse, warehouse.read(CLEAN), afresh=True))
     assert orphans()["incident_date_key"] == 2
 
 
-def test_history_closes_versions_under_their_keys_and_ignores_repeats(spark, warehouse):
+def test_history_closes_versions_under_their_keys_and_is_revised_by_late_rows(spark, warehouse):
     def reports(month, *levels):
         agency = {"provider_type_structure": "County", "provider_type_service": "Ground"}
         rows = [clean_row(1, incident_dttm=datetime(2024, month, 9), **agency, **{LEVEL: level}) for level in levels]
@@ -112,3 +114,8 @@ def test_history_closes_versions_under_their_keys_and_ignores_repeats(spark, war
     assert len({version[-1] for version in merged}) == 3
     merge_history(warehouse, later)
     assert history() == merged
+
+    # Late rows turn January around, so March no longer starts a version. April's stays as it was.
+    merge_history(warehouse, reports(1, "Basic", "Basic", "Advanced", "Advanced", "Advanced"))
+    assert history()[0][:-1] == (OPEN_START, date(2024, 3, 31), "Advanced")
+    assert history()[1:] == merged[2:]

@@ -11,9 +11,12 @@ import pytest
 from sirenhouse.models.drift import feed_drift_alerts
 from sirenhouse.models.encounters import naloxone_use_model, scene_time_model
 from sirenhouse.models.forecast import daily_volume_forecast
-from sirenhouse.models.symptoms import symptom_text_conformance
+from sirenhouse.models.symptoms import store_symptom_mapping, symptom_text_conformance
 from sirenhouse.plain_sql import plain_sql
-from sirenhouse.tables import CLEAN, DIM_SYMPTOM, RAW
+from sirenhouse.plans.options import LoadOptions
+from sirenhouse.plans.runner import run_load
+from sirenhouse.sources.warehouse import Warehouse
+from sirenhouse.tables import CLEAN, DIM_SYMPTOM, FACT, RAW
 from tests.building import LOAD_TIME, clean_row, fact_row, raw_row, read_rows, tuples, write_export
 from tests.comparing import ask
 
@@ -143,6 +146,26 @@ def test_forecast_beats_the_recent_mean_on_a_large_seasonal_history(spark, tmp_p
     assert np.linalg.norm(forecast - actual) < np.linalg.norm(recent_mean - actual)
 
 
+@pytest.mark.parametrize("days_active, per_day", [(7, 300), (28, 50), (180, 50)])
+def test_forecast_follows_a_county_that_has_just_begun(spark, tmp_path, days_active, per_day):
+    days = pd.date_range("2022-11-01", periods=365 + 28).strftime("%Y%m%d").astype(int)
+    counts = np.random.default_rng(4).poisson(3, (11, len(days)))
+    counts[0] = per_day * (np.arange(len(days)) >= 365 - days_active)
+    export = write_export(
+        tmp_path,
+        dim_lookup=({"dim_name": "county", "member_key": key, "member_name": f"{key:02}"} for key in range(11)),
+        fact_encounter=(
+            fact
+            for (county, day), facts in np.ndenumerate(counts)
+            for fact in [{"county_key": county, "incident_date_key": days[day]}] * facts
+        ),
+    )
+    rows = tuples(daily_volume_forecast(spark, export), "county_name", "forecast_date", "forecast")
+    forecast = np.reshape([value for _, _, value in rows], (11, 28))
+    recent_mean, actual = counts[:, 337:365].mean(axis=1, keepdims=True), counts[:, 365:]
+    assert np.linalg.norm(forecast - actual) <= 1.1 * np.linalg.norm(recent_mean - actual)
+
+
 def test_drift_alerts_find_the_planted_runs_and_no_others(spark, tmp_path):
     rng = random.Random(5)
     runs = {f"normal-{number}": (rng.randrange(180, 220), {}) for number in range(20)} | {
@@ -169,6 +192,11 @@ def test_drift_alerts_find_the_planted_runs_and_no_others(spark, tmp_path):
     ]
 
 
+def test_too_few_runs_give_no_verdict_on_drift(spark, tmp_path):
+    export = write_export(tmp_path, ems_raw=[raw_row(number, run_id=f"run-{number}") for number in range(4)])
+    assert set(tuples(feed_drift_alerts(spark, export), "is_alert")) == {(None,)}
+
+
 def test_drift_scores_every_run_of_rough_tables(spark, rough_export):
     scores = feed_drift_alerts(spark, rough_export).collect()
     assert {row.run_id for row in scores} >= {row["run_id"].lower() for row in read_rows(rough_export, RAW)}
@@ -190,6 +218,10 @@ def test_symptom_texts_map_to_their_standard_symptom(spark, tmp_path):
         "right ear ringing since 4 am": ("Ear ringing", "PROPOSED"),
         "ear ringing for 9 hours": ("Ear ringing", "PROPOSED"),
         "upper head ringing for 3 days; ear ringing": ("Ringing", "PROPOSED"),
+        "headache, no chest pain": ("Headache", "SPELLING"),
+        "denies chest pain but has a headache": ("Headache", "PHRASE"),
+        "no chest pain": ("Other", "OTHER"),
+        "bad headache; chest pain": ("Headache", "PHRASE"),
         "Rain": ("Other", "OTHER"),
         "???": ("Other", "OTHER"),
     }
@@ -207,6 +239,22 @@ def test_symptom_texts_map_to_their_standard_symptom(spark, tmp_path):
     assert {row.primary_symptom: (row.standard_symptom, row.method) for row in mapping} == expected
 
 
+def test_a_load_with_the_stored_mapping_adds_no_member_for_new_spellings(spark, tmp_path):
+    # The misspellings and free text are made up.
+    spellings = ["CHEST PAIN!", "chest pian; chest pain", "Chest pan", "dull chest pain since 4 am", ""]
+    export = write_export(
+        tmp_path,
+        ems_raw=(raw_row(number, primary_symptom=text) for number, text in enumerate(spellings, start=1)),
+        ems_clean=(clean_row(number, primary_symptom="Chest pain") for number in range(5)),
+        dim_symptom=[{"symptom_key": 1, "primary_symptom": "Chest pain", "unknown_flag": 0}],
+    )
+    warehouse = Warehouse.sandbox(spark, export)
+    store_symptom_mapping(warehouse)
+    run_load(warehouse, LoadOptions(conform_symptoms=True))
+    assert tuples(warehouse.read(DIM_SYMPTOM), "primary_symptom") == [("Chest pain",), ("UNKNOWN",)]
+    assert tuples(warehouse.read(FACT).groupBy("symptom_key").count()) == [(1, 9), (2, 1)]
+
+
 def test_the_standard_list_is_far_shorter_and_covers_most_encounters(spark, samples):
     location = samples / "sf0.1"
     mapping = symptom_text_conformance(spark, str(location)).collect()

@@ -5,7 +5,7 @@ import random
 import threading
 from collections import Counter
 from datetime import date
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,10 +16,9 @@ from sirenhouse.operators.edits import nearest_within_one_edit
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import exact_quantiles, integer_block, running_total, with_new_keys, with_position
 from sirenhouse.operators.parallel import side_by_side
-from sirenhouse.operators.sieve import sieve
 from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast, over_all_cores, stored_bytes
 from sirenhouse.operators.spans import Span
-from sirenhouse.operators.versions import OPEN_END, OPEN_START, changed_versions
+from sirenhouse.operators.versions import OPEN_END, OPEN_START, rebuilt_versions
 from sirenhouse.scratch import materialize
 from tests.building import frame, tuples
 
@@ -58,6 +57,12 @@ def test_text_that_compresses_well_is_measured_before_it_is_broadcast(spark, con
     assert not fits_broadcast(table)
 
 
+def test_a_tiny_file_of_very_long_texts_is_not_broadcast(spark):
+    table = materialize(spark.range(2000, numPartitions=1).withColumn("text", F.repeat(F.lit("ache "), 8000)))
+    assert stored_bytes(table) < 200_000
+    assert not fits_broadcast(table)
+
+
 def test_a_scan_is_spread_only_if_it_would_leave_most_cores_idle(spark):
     def stored(files):
         return materialize(spark.range(100_000, numPartitions=files).withColumn("text", F.sha1(F.hex("id"))))
@@ -77,23 +82,23 @@ def test_keep_first_and_unseen(spark, rng):
     assert tuples(unseen(first, frame(spark, key=stored), ["key"])) == expected
 
 
-@pytest.mark.parametrize("words, most_passed", [(2**21, 1010), (128, 10_000)])
-def test_sieve_passes_every_wanted_key_and_few_others(spark, monkeypatch, words, most_passed):
-    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_WORDS", words)
-    passed = {row.id for row in sieve(spark.range(100_000), spark.range(0, 100_000, 100), ["id"]).collect()}
-    assert passed >= set(range(0, 100_000, 100))
-    assert len(passed) <= most_passed
-
-
 def test_positions_are_dense_however_the_ids_are_spread(spark, rng):
     ids = [*range(300), *(rng.randrange(-(2**62), 2**62) for _ in range(300))]
     rng.shuffle(ids)
     assert tuples(with_position(frame(spark, id=ids), "id"), "position", "id") == list(enumerate(sorted(ids), start=1))
 
 
-def test_spans_are_cut_by_rows_not_by_ids(spark):
+def test_positions_can_advance_by_a_weight(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    weights = [number % 4 for number in range(50)]
+    positions = with_position(frame(spark, id=range(50), rows=weights), "id", weight="rows")
+    assert tuples(positions, "id", "position") == list(enumerate(accumulate(weights)))
+
+
+def test_spans_are_cut_by_rows_not_by_ids(spark, monkeypatch):
+    monkeypatch.setattr("sirenhouse.operators.spans.SPANS_PER_FETCH", 2)
     rows = frame(spark, id=[5, 6, 900, 901, 10**12])
-    spans = Span.of(rows, "id").split(rows, 2)
+    spans = list(Span.of(rows, "id").split(rows, 2))
     assert spans == [Span("id", 5, 6, 2), Span("id", 900, 901, 2), Span("id", 10**12, 10**12, 1)]
     assert Span.of(rows.limit(0), "id").cut(rows).isEmpty()
 
@@ -159,17 +164,18 @@ def test_nearest_text_equals_comparing_all_pairs(spark, rng):
     assert tuples(found) == sorted(expected)
 
 
-def test_versions_open_on_change_and_leave_history_alone(spark):
+def test_versions_open_on_change_and_unchanged_ones_keep_their_keys(spark):
     jan, feb, mar, apr = (date(2024, month, 1) for month in range(1, 5))
-    current = frame(spark, unit=["moves", "stays"], effective_start=[feb, feb], level=["A", "A"], version_key=[1, 2])
-    sightings = [("moves", jan, "Z"), ("moves", mar, None), ("moves", apr, "A"), ("stays", apr, "A"), ("new", mar, "B")]
-    units, days, levels = zip(*sightings)
+    stored = frame(spark, unit=["moves"] * 2, effective_start=[OPEN_START, feb], level=["Y", "A"], version_key=[1, 2])
+    sightings = [("moves", jan, "Z"), ("moves", feb, "A"), ("moves", mar, None), ("moves", apr, "A")]
+    units, days, levels = zip(*sightings, ("stays", mar, "B"), ("stays", apr, "B"))
     observed = frame(spark, unit=units, as_of=days, level=levels)
-    assert tuples(changed_versions(current, observed, ["unit"], ["level"])) == [
-        ("moves", feb, date(2024, 2, 29), "A", False, 1),
+    assert tuples(rebuilt_versions(stored, observed, ["unit"], ["level"])) == [
+        ("moves", OPEN_START, date(2024, 1, 31), "Z", False, None),
+        ("moves", feb, date(2024, 2, 29), "A", False, 2),
         ("moves", mar, date(2024, 3, 31), None, False, None),
         ("moves", apr, OPEN_END, "A", True, None),
-        ("new", OPEN_START, OPEN_END, "B", True, None),
+        ("stays", OPEN_START, OPEN_END, "B", True, None),
     ]
 
 

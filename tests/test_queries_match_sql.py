@@ -5,11 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from sirenhouse.catalog import QUERIES
+from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING
 from sirenhouse.plain_sql import UNSTATED_COLUMNS, has_plain_sql, plain_sql
+from sirenhouse.session import using_settings
 from tests.building import write_export
 from tests.comparing import assert_matches_sql
 
 STATED = [name for name in QUERIES if has_plain_sql(name)]
+MAIN_LOADS = ("bronze_load", "silver_load", "gold_load", "delta_file_load", "duplicate_purge", "raw_archive")
 
 
 def compare(spark, name, location):
@@ -17,13 +20,29 @@ def compare(spark, name, location):
     assert_matches_sql(result, location, plain_sql(name), UNSTATED_COLUMNS.get(name, ()))
 
 
+def compare_selected(request, spark, location):
+    """The finished comparisons of the tests that use a fixture. Several run at a time, since none fills the cores."""
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, spark, name, location) for name in names}
+
+
 @pytest.fixture(scope="module")
 def rough_comparisons(request, spark, rough_export):
-    """The finished comparisons of the selected queries. Several run at a time, since none can fill the cores."""
-    selected = [test for test in request.session.items if "rough_comparisons" in test.fixturenames]
-    names = [test.callspec.params["name"] for test in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {name: pool.submit(compare, spark, name, rough_export) for name in names}
+    return compare_selected(request, spark, rough_export)
+
+
+@pytest.fixture(scope="module")
+def large_plan_comparisons(request, spark, rough_export):
+    """With the plans that large data takes: no broadcasts, salted keys, indexes and many folders."""
+    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with using_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr("sirenhouse.operators.joins.FEWEST_SLICE_ROWS", 20)
+        patch.setattr("sirenhouse.sources.indexes.MOST_UNINDEXED_ROWS", 100)
+        patch.setattr("sirenhouse.sources.warehouse.SMALL_TABLE_BYTES", 0)
+        patch.setattr("sirenhouse.sources.warehouse.FOLDER_BYTES", 30_000)
+        return compare_selected(request, spark, rough_export)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -31,14 +50,11 @@ def test_on_rough_tables(rough_comparisons, name):
     rough_comparisons[name].result()
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATED)
-def test_without_broadcasts(spark, rough_export, no_broadcasts, monkeypatch, name):
-    monkeypatch.setattr("sirenhouse.operators.joins.FEWEST_SLICE_ROWS", 20)
-    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_FROM_BYTES", 0)
-    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_FROM_RATIO", 0)
-    monkeypatch.setattr("sirenhouse.sources.warehouse.SMALL_TABLE_BYTES", 0)
-    compare(spark, name, rough_export)
+@pytest.mark.parametrize(
+    "name", [pytest.param(name, marks=() if name in MAIN_LOADS else pytest.mark.thorough) for name in STATED]
+)
+def test_without_broadcasts(large_plan_comparisons, name):
+    large_plan_comparisons[name].result()
 
 
 @pytest.mark.thorough

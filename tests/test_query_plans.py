@@ -3,13 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from sirenhouse.monitoring.reconciliation import run_volume_reconciliation
+from sirenhouse.operators.spans import Span
 from sirenhouse.plans.bookmark import read_increment
-from sirenhouse.plans.silver import new_clean_rows, new_rejects
+from sirenhouse.plans.gold import stage_star
+from sirenhouse.plans.silver import judge, new_rejects, stage_silver
 from sirenhouse.quality.raw_rows import raw_typed_view
 from sirenhouse.reports.volumes import peak_busy_units, star_report
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import CLEAN, RAW, REJECT
+from sirenhouse.tables import RAW, REJECT
+from tests.building import clean_row, raw_row, table_frame, write_export
 
 # The JVM interprets a method with more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -26,6 +31,21 @@ def explain(capsys, configure):
     return plan_of
 
 
+@pytest.fixture
+def written_plans(monkeypatch, configure):
+    """The plans of all that is written as Parquet from now on."""
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def sample(spark, samples):
     return Warehouse.open(spark, str(samples / "sf0.1"))
@@ -39,28 +59,44 @@ def test_the_star_report_shuffles_once_and_reads_only_its_columns(spark, sample,
     assert "dim_symptom" not in plan
 
 
-def test_silver_drops_copies_before_its_one_shuffle_of_raw_rows(spark, sample, explain):
-    # Like any large table, the raw one has enough files for all cores.
+def test_silver_hashes_once_and_drops_copies_before_its_one_shuffle(spark, sample, written_plans):
     warehouse = Warehouse.sandbox(spark, sample.root)
-    warehouse.commit(warehouse.stage_replace(RAW, sample.read(RAW).repartition(spark.sparkContext.defaultParallelism)))
-    plan = explain(new_clean_rows(read_increment(warehouse), warehouse.read(CLEAN)))
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
-    assert "GreaterThan(bronze_id" in plan
-    assert "ReadSchema: struct<record_hash:string>" in plan
-    # One of the raw rows, and one of the stored hashes.
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "Python" not in plan
+    increment = read_increment(warehouse).where("bronze_id % 20 = 0")
+    stage_silver(warehouse, increment, Span.of(increment, "bronze_id"))
+
+    (of_raw,) = (plan for plan in written_plans if "ems_raw" in plan)
+    assert "GreaterThan(bronze_id" in of_raw
+    assert of_raw.count("sha2(") == "".join(written_plans).count("sha2(") == 1
+    (of_clean,) = (plan for plan in written_plans if "silver_id" in plan)
+    assert re.search(r"WindowGroupLimit .* Partial", of_clean)
+    assert "ReadSchema: struct<record_hash:string>" in of_clean
+    assert of_clean.count("Exchange hashpartitioning") == 1
+    assert "Python" not in of_clean
+
+
+def test_a_long_history_is_read_from_its_index_and_never_shuffled(spark, sample, written_plans, monkeypatch):
+    monkeypatch.setattr("sirenhouse.sources.indexes.MOST_UNINDEXED_ROWS", 10_000)
+    warehouse = Warehouse.sandbox(spark, sample.root)
+    increment = table_frame(spark, RAW, [raw_row(1)])
+    clean = warehouse.read_change(stage_silver(warehouse, increment, Span.of(increment, "bronze_id"))[0])
+    stage_star(warehouse, clean, Span.of(clean, "silver_id"))
+
+    comparisons = [plan for plan in written_plans if "Bucketed: true" in plan]
+    assert len(comparisons) == 2
+    for plan in comparisons:
+        assert re.search(r"Sort \[digest.*\n.*Project.*\n.*Filter.*\n.*FileScan .* Bucketed: true", plan)
+        assert "EqualTo(record_month,2025-03-01)" in plan
+        assert "ems_clean.parquet" not in plan and "fact_encounter.parquet" not in plan
 
 
-def test_a_long_history_is_sieved_before_its_shuffle(spark, samples, sample, explain, monkeypatch):
-    monkeypatch.setattr("sirenhouse.operators.sieve.SIEVE_FROM_BYTES", 0)
-    small_increment = Warehouse.open(spark, str(samples / "sf0.001")).read(RAW)
-    plan = explain(new_clean_rows(small_increment, sample.read(CLEAN)))
-    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate.*\n.*BroadcastHashJoin .* LeftSemi", plan)
+def test_the_reconciliation_hashes_nothing_where_lineage_settles_every_row(spark, tmp_path, written_plans, explain):
+    export = write_export(tmp_path, ems_raw=[raw_row(-1), raw_row(2)], ems_clean=[clean_row(1, source_row_num=-1)])
+    plan = explain(run_volume_reconciliation(spark, export)) + "".join(written_plans)
+    assert "sha2" not in plan and "primary_symptom" not in plan
 
 
 def test_rejects_do_not_read_the_milestones(sample, explain):
-    assert "unit_left_scene_dt" not in explain(new_rejects(read_increment(sample), sample.read(REJECT)))
+    assert "unit_left_scene_dt" not in explain(new_rejects(judge(read_increment(sample)), sample.read(REJECT)))
 
 
 def test_overlaps_are_counted_without_a_join(spark, sample, explain):
@@ -69,6 +105,6 @@ def test_overlaps_are_counted_without_a_join(spark, sample, explain):
 
 def test_typing_and_hashing_stay_small_enough_to_be_compiled(spark, sample, explain, configure):
     configure("spark.sql.adaptive.enabled", False)
-    silver = new_clean_rows(read_increment(sample), sample.read(CLEAN))
+    silver = judge(read_increment(sample))
     code = explain(silver, "codegen") + explain(raw_typed_view(spark, sample.root), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from sirenhouse.sources.landing import scan_lines
+from sirenhouse.session import using_settings
+from sirenhouse.sources.landing import land_files, scan_lines
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import COUNTY, read_star
 from sirenhouse.streaming import streams
@@ -20,6 +21,7 @@ from tests.building import (
     arrow_table,
     clean_row,
     deliver,
+    frame,
     line,
     raw_row,
     read_rows,
@@ -83,6 +85,22 @@ def test_a_replayed_file_is_stored_once(spark, feed, writer_of):
     ]
 
 
+def test_a_backlog_drains_in_several_batches_that_keep_each_file_whole(spark, feed):
+    rows = [(name, number, str(number)) for name in ("a b.csv", "c.csv") for number in range(40)]
+    file_names, line_nos, line_texts = zip(*rows)
+    in_three_ranges = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with using_settings(spark, in_three_ranges):
+        land_files(frame(spark, file_name=file_names, line_no=line_nos, line_text=line_texts), str(feed.inbox))
+    lines = streams.watch_landing(spark, str(feed.inbox), batch_bytes=1)
+    query = feed.run(streams.bronze_writer(feed.warehouse, lines, "watch"))
+
+    assert query.lastProgress.batchId == 3
+    assert tuples(feed.warehouse.read(RAW), "file_name", "source_row_num", "incident_dt") == [
+        row for row in rows if row[1]
+    ]
+    assert tuples(feed.warehouse.read(RUN_AUDIT), "rows_bronze") == [(39,), (39,)]
+
+
 def test_a_replayed_silver_batch_stores_nothing_twice(feed):
     feed.run(streams.silver_writer(feed.warehouse, feed.arrive(RAW, raw_row(1))))
     much_later = raw_row(2, load_utc=LOAD_TIME + timedelta(days=900))

@@ -97,10 +97,11 @@ def test_reading_new_rows_does_not_list_old_pieces(warehouse):
     assert set(rows.inputFiles()) == set(warehouse.read_change(recent).inputFiles())
 
 
-def test_an_upsert_of_a_large_table_rewrites_only_the_files_it_touches(spark, warehouse, monkeypatch):
+def test_an_upsert_of_a_large_table_rewrites_only_the_folders_it_touches(spark, warehouse, monkeypatch):
     monkeypatch.setattr("sirenhouse.sources.warehouse.SMALL_TABLE_BYTES", 0)
-    three_files = table_frame(spark, RAW, map(raw_row, range(1, 7))).repartitionByRange(3, "bronze_id")
-    warehouse.commit(warehouse.stage_append(RAW, three_files), stage_raw(warehouse, 7))
+    six_runs = table_frame(spark, RAW, (raw_row(number, run_id=f"run-{number}") for number in range(1, 7)))
+    warehouse.commit(warehouse.stage_append(RAW, six_runs, folders=100), stage_raw(warehouse, 7))
+    assert len(warehouse.pieces(RAW)) == warehouse.count(RAW) == 7
 
     for changed_id in (1, 6):
         files_before = set(warehouse.read(RAW).inputFiles())
