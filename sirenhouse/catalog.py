@@ -8,10 +8,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenhouse.jobs import chained_loads, dimension_loads, drills, file_loads, gold_loads, repairs, silver_loads
+from sirenhouse.jobs import (
+    chained_loads,
+    dimension_loads,
+    drills,
+    file_loads,
+    gold_loads,
+    repairs,
+    silver_loads,
+    upkeep,
+)
 from sirenhouse.models import drift, encounters, forecast, symptoms
 from sirenhouse.monitoring import reconciliation, runs
-from sirenhouse.quality import duplicates, integrity, landed_files, raw_rows
+from sirenhouse.quality import duplicates, integrity, landed_files, parity, raw_rows
 from sirenhouse.reports import clinical, estimates, export, response_times, volumes
 from sirenhouse.streaming import replays
 
@@ -31,11 +40,12 @@ def _queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 GROUPS = {
     "reports": _queries_in(volumes, response_times, clinical, estimates, export),
-    "quality checks": _queries_in(landed_files, raw_rows, integrity, duplicates),
+    "quality checks": _queries_in(landed_files, raw_rows, integrity, duplicates, parity),
     "monitoring": _queries_in(runs, reconciliation),
     "models": _queries_in(encounters, forecast, drift, symptoms),
     "rehearsed loads": _queries_in(file_loads, silver_loads, gold_loads, dimension_loads, chained_loads),
     "rehearsed repairs and recoveries": _queries_in(repairs, drills),
+    "rehearsed upkeep": _queries_in(upkeep),
     "replayed streams": _queries_in(replays),
 }
 QUERIES = {name: query for queries in GROUPS.values() for name, query in queries.items()}

@@ -7,22 +7,26 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sirenhouse import catalog
+from sirenhouse.models.symptoms import store_symptom_mapping
+from sirenhouse.operators.frames import listing
+from sirenhouse.plans.archive import archive_raw_rows
 from sirenhouse.plans.audit import complete_audit
 from sirenhouse.plans.history import merge_months
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.preview import preview_load
 from sirenhouse.plans.runner import load_files, run_load
 from sirenhouse.plans.silver_repairs import backfill_gaps, purge_duplicates, replay_rejects
+from sirenhouse.plans.single_runs import lay_out_by_run, look_up_runs, requested_runs, withdraw_runs
 from sirenhouse.plans.star_repairs import merge_case_variants, repair_fact_keys
+from sirenhouse.plans.summary import summarise_runs
 from sirenhouse.quality.integrity import constraint_violations
-from sirenhouse.reports.export import export_star
+from sirenhouse.reports.export import current_export, export_star
 from sirenhouse.session import build_session
-from sirenhouse.sources.landing import scan_lines
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.streaming.streams import warehouse_writer
+from sirenhouse.streaming.streams import BATCH_BYTES, warehouse_writer, watch_landing
 
 REPAIRS = {
     "backfill-gaps": backfill_gaps,
@@ -31,6 +35,7 @@ REPAIRS = {
     "merge-case-variants": merge_case_variants,
     "fact-keys": repair_fact_keys,
     "audit": complete_audit,
+    "layout": lay_out_by_run,
 }
 
 
@@ -70,9 +75,8 @@ def _build_parser() -> ArgumentParser:
     load.add_argument("--gold-only", action="store_true")
     load.add_argument("--full-refresh", action="store_true", help="rebuild the tables instead of adding to them")
     load.add_argument("--no-summary", action="store_true", help="do not keep the daily summary")
-    load.add_argument("--batch-size", type=int, default=DEFAULT_OPTIONS.batch_size, help="raw rows per batch")
+    load.add_argument("--batch-size", type=int, default=DEFAULT_OPTIONS.batch_size, help="rows per restart point")
     load.add_argument("--batches-per-commit", type=int, default=DEFAULT_OPTIONS.batches_per_commit)
-    load.add_argument("--ignore-case", action="store_true", help="match members ignoring case and trailing spaces")
     load.add_argument("--keep-batch-repeats", action="store_true", help="keep copies that arrive in one batch")
     load.add_argument("--dry-run", action="store_true", help="only count what a load without switches would add")
 
@@ -80,6 +84,22 @@ def _build_parser() -> ArgumentParser:
     watch.add_argument("landing", help="folder to watch")
     watch.add_argument("checkpoint", help="shared folder in which the stream remembers its files")
     watch.add_argument("--every", help="keep running and look this often, as in '5 minutes'; else stop when done")
+    watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="about how much input a batch takes")
+
+    inspect = command("inspect", _inspect, "show what runs have left in each layer")
+    inspect.add_argument("--output", help="new folder for the whole result as Parquet; else its first rows are shown")
+    summarise = command("summarise", _summarise, "rebuild the daily summary of runs")
+    withdraw = command("withdraw", _withdraw, "take runs out of silver and gold")
+    for on_runs in (inspect, summarise, withdraw):
+        which = on_runs.add_mutually_exclusive_group(required=True)
+        which.add_argument("--runs", nargs="+", metavar="RUN_ID")
+        which.add_argument("--requested", action="store_true", help="the runs that run_requests names for this")
+    for publishing in (load, watch, withdraw):
+        publishing.add_argument("--ignore-case", action="store_true", help="match members without case or end spaces")
+        publishing.add_argument("--conform-symptoms", action="store_true", help="publish by the map-symptoms mapping")
+
+    command("archive", _archive, "move the raw rows that silver has processed to the monthly archive")
+    command("map-symptoms", _map_symptoms, "learn and store the mapping of symptom texts to standard symptoms")
 
     history = command("history", _history, "merge finished months into the history of agency service levels")
     history.add_argument("--since", type=date.fromisoformat, help="a day of the first month to read")
@@ -109,6 +129,7 @@ def _load_options(args: Namespace) -> LoadOptions:
         batches_per_commit=args.batches_per_commit,
         ignore_case=args.ignore_case,
         keep_batch_repeats=args.keep_batch_repeats,
+        conform_symptoms=args.conform_symptoms,
     )
     if args.dry_run and (args.landing or options != DEFAULT_OPTIONS):
         raise ValueError("--dry-run takes no other switches")
@@ -134,12 +155,42 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    lines = scan_lines(spark.readStream, args.landing)
-    writer = warehouse_writer(Warehouse(spark, args.warehouse), lines, stream_id=args.checkpoint)
+    lines = watch_landing(spark, args.landing, args.batch_bytes)
+    writer = warehouse_writer(Warehouse(spark, args.warehouse), lines, args.checkpoint, _publishing(args), args.landing)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     writer.option("checkpointLocation", args.checkpoint).trigger(**trigger).start().awaitTermination()
 
 
+def _publishing(args: Namespace) -> LoadOptions:
+    return LoadOptions(ignore_case=args.ignore_case, conform_symptoms=args.conform_symptoms)
+
+
+def _named_runs(spark: SparkSession, args: Namespace) -> tuple[Warehouse, DataFrame]:
+    warehouse = Warehouse.open(spark, args.warehouse)
+    runs = requested_runs(warehouse, args.command.upper()) if args.requested else listing(spark, "run_id", args.runs)
+    return warehouse, runs
+
+
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    _deliver(look_up_runs(*_named_runs(spark, args)).orderBy("run_id", "source_row_num"), args.output)
+
+
+def _summarise(spark: SparkSession, args: Namespace) -> None:
+    summarise_runs(*_named_runs(spark, args))
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    withdraw_runs(*_named_runs(spark, args), _publishing(args))
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    archive_raw_rows(Warehouse.open(spark, args.warehouse))
+
+
+def _map_symptoms(spark: SparkSession, args: Namespace) -> None:
+    store_symptom_mapping(Warehouse.open(spark, args.warehouse))
+
+
 def _history(spark: SparkSession, args: Namespace) -> None:
     merge_months(Warehouse.open(spark, args.warehouse), args.since, before=date.today())
 
@@ -161,11 +212,15 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     export_star(Warehouse.open(spark, args.warehouse), args.curated)
+    print(current_export(spark, args.curated))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    result = catalog.QUERIES[args.name](spark, args.warehouse)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(catalog.QUERIES[args.name](spark, args.warehouse), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)

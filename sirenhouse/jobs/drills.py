@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from sirenhouse.operators.frames import any_of, count_by, union_all
 from sirenhouse.operators.joins import lookup_all
 from sirenhouse.plans.bookmark import read_bookmark, read_increment
+from sirenhouse.plans.bronze import load_bronze
 from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
 from sirenhouse.plans.steps import MEASURES
+from sirenhouse.sources.landing import land_waiting_files, scan_lines
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.star import ROLES, with_members
 from sirenhouse.tables import (
@@ -26,6 +28,7 @@ from sirenhouse.tables import (
     LAYER_TABLES,
     LOAD_MARKS,
     REJECT,
+    RUN_AUDIT,
     STEP_LOG,
     Table,
 )
@@ -36,9 +39,10 @@ class DrillStopError(RuntimeError):
 
 
 class UnreliableWarehouse(Warehouse):
-    """A warehouse that fails once: on committing to one table, or on reading the new rows of one."""
+    """A warehouse that fails once: at or after a commit to one table, or on reading the new rows of one."""
 
     stop_before: Table | None = None
+    stop_after: Table | None = None
     unreachable: Table | None = None
 
     def commit(self, *changes: Change, **options) -> None:
@@ -46,6 +50,9 @@ class UnreliableWarehouse(Warehouse):
             table, self.stop_before = self.stop_before, None
             raise DrillStopError(f"stopped before {table.name} was committed")
         super().commit(*changes, **options)
+        if any(change.table == self.stop_after for change in changes):
+            table, self.stop_after = self.stop_after, None
+            raise DrillStopError(f"stopped after {table.name} was committed")
 
     def read_above(self, table: Table, last_id: int | None) -> DataFrame:
         if table == self.unreachable:
@@ -62,7 +69,7 @@ def silver_restart(spark: SparkSession, location: str) -> DataFrame:
     broken = UnreliableWarehouse.sandbox(spark, location, LAYER_TABLES)
     increment, last_clean_id, last_reject_id = read_increment(broken), broken.last_id(CLEAN), broken.last_id(REJECT)
     half = max(math.ceil(increment.count() / 2), 1)
-    options = LoadOptions(silver_only=True, batch_size=half, batches_per_commit=1)
+    options = LoadOptions(silver_only=True, batch_size=half)
     warehouse = stop_and_restart(broken, LOAD_MARKS, options)
 
     counts = count_by(
@@ -117,6 +124,26 @@ def load_retry_step_log(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def split_run_completion(spark: SparkSession, location: str) -> DataFrame:
+    """Finish landed files over separate silver and gold calls, the first of which stops after one batch.
+
+    Returns the state of each file after each of the four calls. No call knows more than what is stored.
+    """
+    broken = UnreliableWarehouse.sandbox(spark)
+    load_bronze(broken, scan_lines(spark.read, land_waiting_files(spark, location)), str(uuid4()), leave_open=True)
+    broken.stop_after = LOAD_MARKS
+    with suppress(DrillStopError):
+        run_load(broken, LoadOptions(silver_only=True, batch_size=1000))
+
+    states = [_state_of_runs(broken)]
+    gold, silver = LoadOptions(gold_only=True), LoadOptions(silver_only=True, batch_size=50_000)
+    for options in (gold, silver, gold):
+        warehouse = Warehouse.open(spark, broken.root)
+        run_load(warehouse, options)
+        states.append(_state_of_runs(warehouse))
+    return union_all(state.select(F.lit(number).alias("call_no"), "*") for number, state in enumerate(states, start=1))
+
+
 def stop_and_restart(broken: UnreliableWarehouse, stop_before: Table, options: LoadOptions) -> Warehouse:
     """Run a load until its first commit to `stop_before`, then again from nothing but the stored state."""
     run_id = str(uuid4())
@@ -128,6 +155,13 @@ def stop_and_restart(broken: UnreliableWarehouse, stop_before: Table, options: L
     return reopened
 
 
+def _state_of_runs(warehouse: Warehouse) -> DataFrame:
+    tables = {"rows_rejected": REJECT, "rows_clean": CLEAN, "rows_fact": FACT}
+    rows = {"rows_waiting": read_increment(warehouse)} | {name: warehouse.read(table) for name, table in tables.items()}
+    runs = warehouse.read(RUN_AUDIT).select("run_id", "file_name", "run_status")
+    return runs.join(count_by("run_id", **rows), "run_id", "left").fillna(0).drop("run_id")
+
+
 def _with_orphan_flag(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     calendar = warehouse.read(DIM_DATE).select("date_key", "full_date")
     days = {key: key.removesuffix("_key") for key in DATE_KEYS.values()}

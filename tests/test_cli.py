@@ -4,9 +4,10 @@ import pytest
 
 from sirenhouse.catalog import QUERIES
 from sirenhouse.cli import main
+from sirenhouse.reports.export import current_export
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import AGENCY_HISTORY, FACT, RUN_AUDIT
-from tests.building import deliver, fact_row, line, raw_row, tuples, write_export
+from tests.building import clean_row, deliver, fact_row, line, raw_row, tuples, write_export
 
 
 def test_load_watch_and_query(spark, tmp_path):
@@ -44,8 +45,29 @@ def test_an_export_replaces_the_earlier_one_and_is_readable_by_month(spark, tmp_
     main(["export", root, str(curated)], spark)
 
     assert Warehouse.open(spark, root).read(FACT).count() == 2
-    assert tuples(spark.read.parquet(f"{curated}/encounters"), "encounter_key") == [(1,), (2,)]
-    assert tuples(spark.read.parquet(f"{curated}/encounters/incident_month=2025-03-01"), "encounter_key") == [(1,)]
+    export = current_export(spark, str(curated))
+    assert tuples(spark.read.parquet(export), "encounter_key") == [(1,), (2,)]
+    assert tuples(spark.read.parquet(f"{export}/incident_month=2025-03-01"), "encounter_key") == [(1,)]
+
+
+def test_an_export_that_stops_at_its_last_step_leaves_the_earlier_one(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    curated = str(tmp_path / "curated")
+    main(["export", write_export(tmp_path / "earlier", fact_encounter=[fact_row(1)]), curated], spark)
+    monkeypatch.setattr("sirenhouse.sources.folders.Folders.rename", stop)
+    with pytest.raises(OSError, match="stopped"):
+        main(["export", write_export(tmp_path / "later", fact_encounter=[fact_row(2)]), curated], spark)
+    assert tuples(spark.read.parquet(current_export(spark, curated)), "encounter_key") == [(1,)]
+
+
+def test_a_named_run_is_summarised_and_inspected(spark, tmp_path):
+    root = write_export(tmp_path / "warehouse", ems_clean=[clean_row(1), clean_row(2, run_id="run-b")])
+    main(["summarise", root, "--runs", "RUN-B"], spark)
+    main(["inspect", root, "--runs", "run-a", "Run-B", "--output", str(tmp_path / "found")], spark)
+    found = spark.read.parquet(str(tmp_path / "found"))
+    assert tuples(found, "run_id", "silver_id", "summary_incidents") == [("run-a", 1, 0), ("run-b", 2, 1)]
 
 
 @pytest.mark.parametrize("switches", [["--silver-only", "--gold-only"], ["--dry-run", "--full-refresh"]])

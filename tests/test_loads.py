@@ -5,26 +5,48 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from sirenhouse.jobs.drills import DrillStopError, UnreliableWarehouse
+from sirenhouse.jobs.drills import (
+    DrillStopError,
+    UnreliableWarehouse,
+    gold_restart,
+    load_retry_step_log,
+    silver_restart,
+    stop_and_restart,
+)
 from sirenhouse.jobs.gold_loads import read_back
+from sirenhouse.jobs.silver_loads import catch_up
 from sirenhouse.monitoring.reconciliation import run_volume_reconciliation, step_count_reconciliation
+from sirenhouse.monitoring.runs import run_restart_plan
 from sirenhouse.plans.bookmark import SILVER_JOB, read_bookmark, read_bookmarks
+from sirenhouse.plans.bronze import load_bronze
 from sirenhouse.plans.options import ConflictingSwitchesError, LoadOptions
 from sirenhouse.plans.preview import preview_load
 from sirenhouse.plans.runner import load_files, run_load
 from sirenhouse.plans.steps import logged_step, retry
 from sirenhouse.quality.integrity import fact_foreign_key_check, key_uniqueness_check
+from sirenhouse.sources.landing import scan_lines
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import DIMENSIONS, VALUES, all_members
-from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DIM_DATE, FACT, LAYER_TABLES, RAW, REJECT, RUN_AUDIT, STEP_LOG
-from tests.building import deliver, line, raw_row, tuples, write_export
+from sirenhouse.tables import (
+    CLEAN,
+    DAILY_SUMMARY,
+    DIM_DATE,
+    FACT,
+    LAYER_TABLES,
+    LOAD_MARKS,
+    RAW,
+    REJECT,
+    RUN_AUDIT,
+    STEP_LOG,
+)
+from tests.building import clean_row, deliver, line, raw_row, tuples, write_export
 
 OVERNIGHT = line(incident_county="Birch", injury_flg="no", unit_left_scene_dt="3/2/2025 0:15")
 MONDAY_FILE = (line(), OVERNIGHT, line(incident_county=" alder "), line(incident_dt="soon"))
 # One record sent again, and one corrected.
 TUESDAY_FILE = (OVERNIGHT, line(primary_symptom="Knee pain"))
-# Two for the raw rows, four each for silver and gold with their log entries, and one to close the audit.
-COMMITS_PER_LOAD = 11
+# Two for the raw rows, and three each for silver and gold with their log entries.
+COMMITS_PER_LOAD = 8
 
 
 @pytest.fixture(scope="module")
@@ -129,7 +151,7 @@ def test_a_load_with_nothing_new_writes_only_its_log(loaded):
     run_id = run_load(loaded, run_id=" {0F8FAD5B-D9CB-469F-A165-70867728950E} ")
     assert run_id == "0f8fad5b-d9cb-469f-a165-70867728950e"
     assert [loaded.pieces(table) for table in LAYER_TABLES] == pieces
-    assert steps(loaded)[2:] == [("SILVER_LOAD", "SUCCESS", 0, 0, 0), ("GOLD_LOAD", "SUCCESS", 0, 0, 0)]
+    assert steps(loaded)[2:] == [("SILVER_LOAD", "SUCCESS", 0, 0, 0), ("GOLD_LOAD", "SUCCESS", 2, 0, 0)]
 
 
 def test_a_summary_that_was_switched_off_catches_up(loaded, tuesday):
@@ -150,6 +172,77 @@ def test_a_run_stays_open_until_both_steps_have_run(loaded, tuesday):
     assert sizes(loaded) == [6, 1, 3, 3]
 
 
+def test_separate_silver_and_gold_calls_finish_a_run(spark, loaded, tuesday):
+    load_files(loaded, tuesday, LoadOptions(silver_only=True, batch_size=1))
+    run_load(Warehouse.open(spark, loaded.root), LoadOptions(gold_only=True))
+
+    audit = Warehouse.open(spark, loaded.root).read(RUN_AUDIT)
+    assert tuples(audit, "run_status", "rows_rejected") == [("SUCCESS", 0), ("SUCCESS", 1)]
+    assert tuples(run_restart_plan(spark, loaded.root), "next_action") == [("NONE",)] * 2
+    assert set(tuples(step_count_reconciliation(spark, loaded.root), "verdict")) == {("MATCH",)}
+
+
+def test_a_run_that_an_interrupted_call_has_stored_is_logged_and_closed(spark, tmp_path):
+    warehouse = UnreliableWarehouse(spark, str(tmp_path / "warehouse"))
+    deliver(tmp_path / "landing", "a.csv", line())
+    lines = scan_lines(spark.read, deliver(tmp_path / "landing", "b.csv", *TUESDAY_FILE))
+    load_bronze(warehouse, lines, "both", leave_open=True)
+    warehouse.stop_after = LOAD_MARKS
+    with pytest.raises(DrillStopError):
+        run_load(warehouse, LoadOptions(silver_only=True, batch_size=2))
+    run_load(warehouse, LoadOptions(gold_only=True))
+
+    logged = warehouse.read(RUN_AUDIT).join(warehouse.read(STEP_LOG), "run_id")
+    assert tuples(logged, "file_name", "run_status", "step_name", "step_status", "rows_out") == [
+        (name, status, step, "SUCCESS", 1)
+        for name, status in (("a.csv", "SUCCESS"), ("b.csv", "RUNNING"))
+        for step in ("GOLD_LOAD", "SILVER_LOAD")
+    ]
+
+
+def test_the_retry_drill_counts_all_clean_rows_of_a_loaded_warehouse(spark, after_monday):
+    assert tuples(load_retry_step_log(spark, after_monday), "step_log_id", "step_status", "rows_in", "rows_out") == [
+        (1, "SUCCESS", 0, 0),
+        (2, "FAILED", 0, 0),
+        (3, "SUCCESS", 2, 0),
+    ]
+
+
+@pytest.mark.parametrize("drill, step_name", [(silver_restart, "SILVER_LOAD"), (gold_restart, "GOLD_LOAD")])
+def test_a_restart_drill_really_stops_once(spark, tmp_path, monkeypatch, drill, step_name):
+    def watched(*arguments):
+        restarted.append(stop_and_restart(*arguments))
+        return restarted[0]
+
+    restarted = []
+    monkeypatch.setattr("sirenhouse.jobs.drills.stop_and_restart", watched)
+    drill(spark, write_export(tmp_path, ems_raw=[raw_row(1), raw_row(2)], ems_clean=[clean_row(1)]))
+    assert [entry[:2] for entry in steps(restarted[0])] == [(step_name, "FAILED"), (step_name, "SUCCESS")]
+
+
+def test_every_reported_batch_has_stored_its_bookmark(spark, tmp_path):
+    class Watched(Warehouse):
+        def commit(self, *changes, **options):
+            super().commit(*changes, **options)
+            if any(change.table == LOAD_MARKS for change in changes):
+                stored.append((read_bookmark(self),))
+
+    stored = []
+    export = write_export(tmp_path, ems_raw=[raw_row(number**2) for number in range(1, 10)])
+    assert tuples(catch_up(Watched.sandbox(spark, export), 2), "bookmark_after") == stored
+    assert stored == [(4,), (16,), (36,), (64,), (81,)]
+
+
+def test_taking_over_an_export_adds_no_orphaned_dates(spark, samples):
+    def orphans(location):
+        return tuples(fact_foreign_key_check(spark, location).where("key_column LIKE '%date_key'"), "orphan_rows")
+
+    export = str(samples / "sf0.001")
+    warehouse = Warehouse.sandbox(spark, export)
+    run_load(warehouse)
+    assert orphans(warehouse.root) == orphans(export)
+
+
 class Killed(BaseException):
     """Like the end of the process, this leaves no chance to record the failure."""
 
