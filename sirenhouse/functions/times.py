@@ -101,6 +101,11 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def month_key(time: Column | str) -> Column:
+    """The yyyymm number of a date or time."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def date_key(time: Column | str) -> Column:
     """The yyyymmdd number of a date or time."""
     return F.year(time) * 10000 + F.month(time) * 100 + F.day(time)

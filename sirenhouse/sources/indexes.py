@@ -21,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenhouse.functions.times import month_start
+from sirenhouse.functions.times import month_key
 from sirenhouse.operators.dedupe import unseen
 from sirenhouse.operators.frames import union_all
 from sirenhouse.operators.joins import lookup
@@ -36,7 +36,7 @@ MOST_BUCKETS = MERGE_FACTOR**5
 
 def record_month() -> Column:
     """The incident month of a clean row, if this library has hashed it. Equal hashes then have equal months."""
-    return F.when(F.isnotnull("bronze_id"), month_start("incident_date"))
+    return F.when(F.isnotnull("bronze_id"), month_key("incident_date"))
 
 
 def without_stored_records(
@@ -175,7 +175,7 @@ def _read_records(spark: SparkSession, indexes: dict[str, list[str]]) -> DataFra
     location = f"{first.rpartition('-')[0]}-{{{ids}}}/records".replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} (digest BINARY, record_month DATE, piece STRING) USING parquet "
+            f"CREATE TABLE {name} (digest BINARY, record_month INT, piece STRING) USING parquet "
             f"CLUSTERED BY (digest) INTO {_buckets(first)} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name).where(F.col("piece").isin([piece for names in indexes.values() for piece in names]))

@@ -25,6 +25,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenhouse.functions.times import month_key
 from sirenhouse.operators.frames import no_rows
 from sirenhouse.operators.sizes import stored_bytes, with_join_hint
 from sirenhouse.scratch import scratch_folder, write_observed
@@ -311,4 +312,4 @@ def _measures(table: Table) -> list[Column]:
 
 
 def _month_number(table: Table) -> Column:
-    return F.zeroifnull(F.year(table.monthly_by) * 100 + F.month(table.monthly_by))
+    return F.zeroifnull(month_key(table.monthly_by))

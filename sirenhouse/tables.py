@@ -130,8 +130,8 @@ FACT = Table(
         "file_name": TEXT,
         "source_row_number": BIGINT,
         "record_hash": TEXT,
-        # The incident month that the hash implies; null if an export supplied the hash.
-        "record_month": DATE,
+        # The incident month (yyyymm) that the hash implies; null if an export supplied the hash.
+        "record_month": INT,
     },
     id_column="encounter_key",
     sorted_by="incident_date_key",

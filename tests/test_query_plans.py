@@ -85,7 +85,7 @@ def test_a_long_history_is_read_from_its_index_and_never_shuffled(spark, sample,
     assert len(comparisons) == 2
     for plan in comparisons:
         assert re.search(r"Sort \[digest.*\n.*Project.*\n.*Filter.*\n.*FileScan .* Bucketed: true", plan)
-        assert "EqualTo(record_month,2025-03-01)" in plan
+        assert "EqualTo(record_month,202503)" in plan
         assert "ems_clean.parquet" not in plan and "fact_encounter.parquet" not in plan
 
 
