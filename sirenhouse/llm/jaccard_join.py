@@ -70,11 +70,14 @@ def keep_one_per_group(
         .drop("count"),
         repeated=F.count_if("stays"),
     )
-    keyed = documents.select(document_key().alias("key"), F.struct("*").alias("document"))
-    if not found["repeated"]:
-        return lookup(keyed, verdicts, ["key"], spread_by=["key"], how="left_anti").select("document.*")
-    judged = lookup(keyed.dropDuplicates(["key"]), verdicts, ["key"], spread_by=["key"])
-    return judged.where(F.coalesce("stays", F.lit(True))).select("document.*")
+    # Rows with one key may be equal in every column, so only the task that reads them can spread them.
+    spread = F.spark_partition_id().alias("spread")
+    keyed = documents.select(document_key().alias("key"), spread, F.struct("*").alias("document"))
+    kept = lookup(keyed, verdicts, ["key"], spread_by=["spread"], how="left_anti")
+    if found["repeated"]:
+        repeated = lookup(keyed, verdicts.where("stays"), ["key"], spread_by=["spread"], how="left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["key"]))
+    return kept.select("document.*")
 
 
 def _classes(documents: DataFrame, percent: int, width: int, task_load: int) -> DataFrame:
