@@ -35,6 +35,8 @@ _MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Python refuses to read numbers of thousands of digits. None of them is a character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 # A class such as "has-sidebar" says what is beside the article, not what the element is.
 _WORD = re.compile(r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)[a-z]+")
@@ -85,7 +87,7 @@ class _Page:
         self._in_link, self._link_chars = False, 0
 
     def add_text(self, text: str) -> None:
-        self._texts.append(unescape(text))
+        self._texts.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text)
         if self._in_link:
             self._link_chars += len(self._texts[-1].strip())
 
@@ -104,6 +106,7 @@ class _Page:
 
     def close_from(self, depth: int) -> None:
         self._end_text()
+        self._in_link = False
         while len(self._open) > depth:
             block = self._open.pop()
             self._depths[block.tag].pop()

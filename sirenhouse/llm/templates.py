@@ -233,12 +233,12 @@ class _Template(NamedTuple):
 
 
 def _article(tokens: list[Token], template: _Template) -> str:
-    prose = [0, *accumulate(map(_prose, tokens))]
-    # The containers with any prose, by their end tags, so inner ones come first.
+    texts = [0, *accumulate(bool(token.text) and not token.block.furniture for token in tokens)]
+    # The containers with any text, by their end tags, so inner ones come first.
     ends = [
         end
         for end, (code, block, *_) in enumerate(tokens)
-        if code < 0 and block.tag in CONTAINERS and prose[end] > prose[block.start]
+        if code < 0 and block.tag in CONTAINERS and texts[end] > texts[block.start]
     ]
     fallback = next((end for end in ends if tokens[end].block.tag == "main"), len(tokens) - 1)
     last = next((end for end in ends if tokens[end].code in template.holders), fallback)

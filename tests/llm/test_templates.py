@@ -50,6 +50,7 @@ def test_articles_of_many_hosts_come_out_exactly(spark):
         *[("http://copies.example/", same_article.format(headline="H", teaser=at), "H\n\nSame.") for at in range(6)],
         ("http://alone.example/", "<ul><li><a href=/>Home</a></ul><p>One<p>Two <a href=/>x</a>", "One\n\nTwo x"),
         (None, f"<aside>No</aside><main>{long_text}</main>After", long_text),
+        ("http://anchor.example/", "<a name=top><article>All in a link</article><p>After", "All in a link"),
         ("http://bare.example/null", None, ""),
         ("not a url", "", ""),
     ]
@@ -62,7 +63,7 @@ def test_articles_of_many_hosts_come_out_exactly(spark):
 @pytest.mark.parametrize(
     "html, blocks",
     [
-        ("<p>a &amp;lt; b&#33; &copy;\n\t&nbsp;c</p>", ["a &lt; b! © c"]),
+        ("<p>a &amp;lt; b&#33; &copy;\n\t&nbsp;c</p>&#" + "9" * 5000, ["a &lt; b! © c", "\N{REPLACEMENT CHARACTER}"]),
         ("<P>in<b>li</B>ne<br/>break<p>next", ["inline break", "next"]),
         ("<div title='a > b'>1 < 2 <!-- <p>no --></div></span></div>end", ["1 < 2", "end"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
