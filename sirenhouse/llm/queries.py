@@ -35,8 +35,9 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def with_label(documents: DataFrame, labels: DataFrame, name: str, how: str = "inner") -> DataFrame:
     """doc_id, text and the label `name`. Where a document's labels disagree, 1 wins."""
-    known = labels.select("doc_id", name).dropna().groupBy("doc_id").agg(F.max(name).alias(name))
-    return lookup(documents.select("doc_id", "text"), materialize(known), ["doc_id"], spread_by=["text"], how=how)
+    doc_id = F.col("doc_id").cast("long")
+    known = labels.select(doc_id, name).dropna().groupBy("doc_id").agg(F.max(name).alias(name))
+    return lookup(documents.select(doc_id, "text"), materialize(known), ["doc_id"], spread_by=["text"], how=how)
 
 
 def in_fold(fold: int, folds: int) -> Column:
