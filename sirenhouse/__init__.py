@@ -12,4 +12,4 @@ from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import read_star
 
 __all__ = ["LoadOptions", "Warehouse", "build_session", "load_files", "preview_load", "read_star", "run_load"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"
