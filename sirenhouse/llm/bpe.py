@@ -155,6 +155,17 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "ids", output: str
     return rows.withColumn(output, F.arrow_udf(spell, "string")(F.coalesce(ids, F.array().cast("array<int>"))))
 
 
+def round_trip(rows: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """`encode` and then `decode`, adding `ids` and `decoded`, with one Python process per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoded = codec.encode(texts)
+        return pa.StructArray.from_arrays([lists(*encoded), codec.decode(*encoded)], ["ids", "decoded"])
+
+    result = per_text(both, "struct<ids: array<int>, decoded: string>", text, CHUNK_BYTES)
+    return rows.withColumns({"ids": result["ids"], "decoded": result["decoded"]})
+
+
 def _word_bounds(data: np.ndarray, bounds: np.ndarray, added: np.ndarray) -> np.ndarray:
     """Cut texts into the words within which merges happen.
 

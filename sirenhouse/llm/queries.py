@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenhouse.llm.bpe import BytePairCodec, decode, encode
+from sirenhouse.llm.bpe import BytePairCodec, round_trip
 from sirenhouse.llm.importance import fit_log_ratios, resample
 from sirenhouse.llm.jaccard_join import jaccard_join
 from sirenhouse.llm.language import identify_language, train_language_model
@@ -89,8 +89,7 @@ def packing_plan(documents: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    codec = BytePairCodec()
-    return decode(encode(read_table(spark, location, "documents"), codec), codec).select(
+    return round_trip(read_table(spark, location, "documents"), BytePairCodec()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenhouse.llm.arrays import lists
-from sirenhouse.llm.bpe import BytePairCodec, decode, encode
+from sirenhouse.llm.bpe import BytePairCodec, decode, encode, round_trip
 from tests.building import tuples
 from tests.llm.building import documents, odd_rows, table
 
@@ -53,6 +53,7 @@ def test_any_ids_decode_as_the_library_does(codec, tokenizer):
 def test_rows_round_trip_with_their_other_columns(spark, codec, tokenizer):
     rows = decode(encode(documents(spark, odd_rows()), codec), codec).collect()
     assert len(rows) == len(odd_rows())
+    assert round_trip(documents(spark, odd_rows()), codec).collect() == rows
     for row in rows:
         assert (row.ids, row.decoded, row.score) == (tokenizer.encode(row.text or "").ids, row.text or "", "extra")
     assert decode(encode(documents(spark, []), codec), codec).collect() == []
