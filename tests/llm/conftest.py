@@ -14,5 +14,5 @@ def codec() -> BytePairCodec:
 
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
-    """The tokenizers library on the same file, as the judge of every id."""
+    """The tokenizers library on the same file, whose ids must be matched."""
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
