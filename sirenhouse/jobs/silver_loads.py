@@ -12,7 +12,7 @@ from sirenhouse.operators.spans import Span, with_batch_no
 from sirenhouse.plans.bookmark import read_increment
 from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
-from sirenhouse.plans.silver import judge, new_rejects, stage_rows, without_withdrawn
+from sirenhouse.plans.silver import assess, new_rejects, stage_rows, without_withdrawn
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, RAW, REJECT, SILVER_TABLES
 
@@ -41,7 +41,7 @@ def silver_load_rejects(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = Warehouse.sandbox(spark, location, (RAW, *SILVER_TABLES))
     increment = read_increment(warehouse)
-    rejects = new_rejects(judge(without_withdrawn(warehouse, increment)), warehouse.read(REJECT))
+    rejects = new_rejects(assess(without_withdrawn(warehouse, increment)), warehouse.read(REJECT))
     added = stage_rows(warehouse, REJECT, rejects, Span.of(increment, "bronze_id"))
     warehouse.commit(added)
     return warehouse.read_change(added).select(

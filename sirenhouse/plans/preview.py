@@ -11,7 +11,7 @@ from sirenhouse.operators.frames import listing, unfold, union_all
 from sirenhouse.plans.bookmark import read_increment
 from sirenhouse.plans.dimensions import missing_members
 from sirenhouse.plans.gold import unpublished_rows
-from sirenhouse.plans.silver import first_records, judge, new_rejects, without_withdrawn
+from sirenhouse.plans.silver import assess, first_records, new_rejects, without_withdrawn
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import DIMENSIONS, ROLES, VALUES, all_members
 from sirenhouse.tables import CLEAN, FACT, REJECT
@@ -25,7 +25,7 @@ def preview_load(warehouse: Warehouse) -> DataFrame:
     A record hash is treated like a member that the clean table and the fact may lack. Each row can then make
     all its offers in a single pass, and the increment is typed and fingerprinted only once.
     """
-    increment = judge(without_withdrawn(warehouse, read_increment(warehouse)))
+    increment = assess(without_withdrawn(warehouse, read_increment(warehouse)))
     new_clean = unseen(first_records(increment), warehouse.read(CLEAN), ["record_hash"])
     new_clean = new_clean.withColumn("new_hash", F.col("record_hash"))
     to_publish = union_all([unpublished_rows(warehouse, FACT).select("record_hash", *feed.ATTRIBUTES), new_clean])

@@ -73,11 +73,11 @@ def stage_silver(
 
     The raw fields are read, validated and hashed once; both tables are filled from the stored result.
     """
-    judged = materialize(judge(without_withdrawn(warehouse, over_all_cores(raw, "bronze_id"))))
-    valid, invalid = judged.where(F.isnull("error_type")), judged.where(F.isnotnull("error_type"))
+    assessed = materialize(assess(without_withdrawn(warehouse, over_all_cores(raw, "bronze_id"))))
+    valid, invalid = assessed.where(F.isnull("error_type")), assessed.where(F.isnotnull("error_type"))
 
     def stage_clean() -> Change:
-        rows = first_records(judged)
+        rows = first_records(assessed)
         if not afresh:
             rows = without_stored_records(warehouse, CLEAN, rows, valid.withColumn("record_month", record_month()))
         if options.keep_batch_repeats:
@@ -87,7 +87,7 @@ def stage_silver(
 
     def stage_rejects() -> Change:
         stored = warehouse.read_pieces(REJECT, [] if afresh else pieces_with_runs(warehouse, REJECT, invalid))
-        return stage_rows(warehouse, REJECT, new_rejects(judged, stored), span, afresh)
+        return stage_rows(warehouse, REJECT, new_rejects(assessed, stored), span, afresh)
 
     return side_by_side(warehouse.spark, stage_clean, stage_rejects)
 
@@ -103,22 +103,23 @@ def without_withdrawn(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return of_runs(raw, warehouse.read(WITHDRAWN_RUNS), "left_anti") if warehouse.pieces(WITHDRAWN_RUNS) else raw
 
 
-def judge(raw: DataFrame) -> DataFrame:
+def assess(raw: DataFrame) -> DataFrame:
     """Raw rows typed, with their `error_type` and `record_hash`, and a `snapshot` of raw fields if invalid."""
     checked = raw.withColumns({"error_type": error_type(), "record_hash": fingerprint()})
     snapshot = F.when(F.isnotnull("error_type"), F.struct(*feed.REJECT_SNAPSHOT))
     return with_typed_values(checked.withColumn("snapshot", snapshot))
 
 
-def first_records(judged: DataFrame) -> DataFrame:
+def first_records(assessed: DataFrame) -> DataFrame:
     """The first valid row of each record."""
-    return keep_first(judged.where(F.isnull("error_type")).drop("error_type", "snapshot"), ["record_hash"], "bronze_id")
+    valid = assessed.where(F.isnull("error_type")).drop("error_type", "snapshot")
+    return keep_first(valid, ["record_hash"], "bronze_id")
 
 
-def new_rejects(judged: DataFrame, rejects: DataFrame) -> DataFrame:
+def new_rejects(assessed: DataFrame, rejects: DataFrame) -> DataFrame:
     """The invalid rows that are not yet among `rejects`. Equal content in another run is rejected again."""
     kept = ("bronze_id", "file_name", *RAW_ROW, "error_type", "snapshot.*")
-    invalid = judged.where(F.isnotnull("error_type")).select(*kept)
+    invalid = assessed.where(F.isnotnull("error_type")).select(*kept)
     fresh = unseen(keep_first(invalid, RAW_ROW, "bronze_id"), rejects, RAW_ROW)
     return fresh.withColumn("error_message", F.concat(F.lit(feed.REJECT_MESSAGE), "bronze_id"))
 

@@ -14,7 +14,7 @@ from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.spans import Span
 from sirenhouse.plans.bookmark import read_bookmark
-from sirenhouse.plans.silver import first_records, judge, stage_rows, stage_silver, without_withdrawn
+from sirenhouse.plans.silver import assess, first_records, stage_rows, stage_silver, without_withdrawn
 from sirenhouse.plans.summary import stage_run_summaries
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Change, Warehouse
@@ -49,7 +49,7 @@ def replay_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     repaired = materialize(repair_invalid_rows(raw))
     delivered = raw.where(is_valid()).select(fingerprint().alias("record_hash"))
     known = warehouse.read(CLEAN).select("record_hash").union(delivered)
-    new = unseen(first_records(judge(repaired)), known, ["record_hash"])
+    new = unseen(first_records(assess(repaired)), known, ["record_hash"])
     loaded = stage_rows(warehouse, CLEAN, new, Span.of(repaired, "bronze_id"))
     warehouse.commit(loaded)
     return repaired, warehouse.read_change(loaded)

@@ -18,7 +18,7 @@ from sirenhouse.plans.archive import read_raw_history
 from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.gold import stage_star
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
-from sirenhouse.plans.silver import first_records, judge, stage_rows
+from sirenhouse.plans.silver import assess, first_records, stage_rows
 from sirenhouse.plans.summary import stage_run_summaries
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.indexes import of_runs, read_runs, run_ids, stage_replace_runs
@@ -105,7 +105,7 @@ def withdraw_runs(
     passed = read_raw_history(warehouse).where(F.col("bronze_id") <= read_bookmark(warehouse))
     usable = of_runs(passed, warehouse.read(WITHDRAWN_RUNS, changes), "left_anti")
     deliveries = materialize(_with_hashes(usable.withColumn("record_hash", fingerprint()), lost, "bronze_id"))
-    reloaded = stage_rows(warehouse, CLEAN, first_records(judge(deliveries)), Span.of(deliveries, "bronze_id"))
+    reloaded = stage_rows(warehouse, CLEAN, first_records(assess(deliveries)), Span.of(deliveries, "bronze_id"))
 
     held = remaining.unionByName(warehouse.read_change(reloaded))
     once_published = materialize(_with_hashes(held, removed[FACT].select("record_hash").distinct(), "silver_id"))

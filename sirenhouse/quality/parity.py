@@ -11,7 +11,7 @@ from sirenhouse.operators.frames import union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.plans.archive import read_raw_history
 from sirenhouse.plans.audit import read_by_run
-from sirenhouse.plans.silver import RAW_ROW, judge
+from sirenhouse.plans.silver import RAW_ROW, assess
 from sirenhouse.scratch import materialize
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, REJECT
@@ -37,7 +37,7 @@ def silver_parity_check(spark: SparkSession, location: str) -> DataFrame:
     history = read_raw_history(warehouse).withColumn("run_id", F.lower("run_id"))
     firsts = keep_first(history.select(*RAW_ROW, "bronze_id"), RAW_ROW, "bronze_id")
     wanted = materialize(firsts.join(stored.select(*RAW_ROW).distinct(), list(RAW_ROW)).select("bronze_id"))
-    sources = judge(lookup(history, wanted, ["bronze_id"], spread_by=["bronze_id"], how="left_semi"))
+    sources = assess(lookup(history, wanted, ["bronze_id"], spread_by=["bronze_id"], how="left_semi"))
     sources = materialize(sources.select(*RAW_ROW, F.struct("bronze_id", "error_type", *COMPARED).alias("source")))
 
     source, is_clean = F.col("source"), F.col("layer") == "CLEAN"

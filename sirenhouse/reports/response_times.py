@@ -80,7 +80,7 @@ def milestone_intervals(spark: SparkSession, location: str) -> DataFrame:
     lengths = ((leg, F.col(end) - F.col(start)) for leg, (start, end) in LEGS.items())
 
     group = ["incident_county", "leg"]
-    histogram = (
+    histogram = materialize(
         timed.select("incident_county", unfold(["leg", "length"], lengths))
         .where(F.isnotnull("length"))
         .withColumn("secs", F.when(F.col("length") >= 0, F.col("length")))

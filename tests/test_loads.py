@@ -15,7 +15,11 @@ from sirenhouse.jobs.drills import (
 )
 from sirenhouse.jobs.gold_loads import read_back
 from sirenhouse.jobs.silver_loads import catch_up
-from sirenhouse.monitoring.reconciliation import run_volume_reconciliation, step_count_reconciliation
+from sirenhouse.monitoring.reconciliation import (
+    run_volume_reconciliation,
+    step_count_reconciliation,
+    summary_fact_reconciliation,
+)
 from sirenhouse.monitoring.runs import run_restart_plan
 from sirenhouse.plans.bookmark import SILVER_JOB, read_bookmark, read_bookmarks
 from sirenhouse.plans.bronze import load_bronze
@@ -23,7 +27,7 @@ from sirenhouse.plans.options import ConflictingSwitchesError, LoadOptions
 from sirenhouse.plans.preview import preview_load
 from sirenhouse.plans.runner import load_files, run_load
 from sirenhouse.plans.steps import logged_step, retry
-from sirenhouse.quality.integrity import fact_foreign_key_check, key_uniqueness_check
+from sirenhouse.quality.integrity import fact_foreign_key_check, key_uniqueness_check, required_value_check
 from sirenhouse.sources.landing import scan_lines
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import DIMENSIONS, VALUES, all_members
@@ -133,6 +137,8 @@ def test_a_delta_file_adds_what_changed_and_passes_every_check(spark, loaded, tu
     assert set(tuples(key_uniqueness_check(spark, loaded.root), "surplus_rows")) == {(0,)}
     assert set(tuples(step_count_reconciliation(spark, loaded.root), "verdict")) == {("MATCH",)}
     assert set(tuples(run_volume_reconciliation(spark, loaded.root), "balanced")) == {(True,)}
+    assert set(tuples(summary_fact_reconciliation(spark, loaded.root), "agrees")) == {(True,)}
+    assert set(tuples(required_value_check(spark, loaded.root), "violations")) == {(0,)}
 
 
 def test_a_full_refresh_equals_the_incremental_loads(loaded, tuesday):

@@ -9,7 +9,7 @@ from sirenhouse.monitoring.reconciliation import run_volume_reconciliation
 from sirenhouse.operators.spans import Span
 from sirenhouse.plans.bookmark import read_increment
 from sirenhouse.plans.gold import stage_star
-from sirenhouse.plans.silver import judge, new_rejects, stage_silver
+from sirenhouse.plans.silver import assess, new_rejects, stage_silver
 from sirenhouse.quality.raw_rows import raw_typed_view
 from sirenhouse.reports.volumes import peak_busy_units, star_report
 from sirenhouse.sources.warehouse import Warehouse
@@ -96,7 +96,7 @@ def test_the_reconciliation_hashes_nothing_where_lineage_settles_every_row(spark
 
 
 def test_rejects_do_not_read_the_milestones(sample, explain):
-    assert "unit_left_scene_dt" not in explain(new_rejects(judge(read_increment(sample)), sample.read(REJECT)))
+    assert "unit_left_scene_dt" not in explain(new_rejects(assess(read_increment(sample)), sample.read(REJECT)))
 
 
 def test_overlaps_are_counted_without_a_join(spark, sample, explain):
@@ -105,6 +105,6 @@ def test_overlaps_are_counted_without_a_join(spark, sample, explain):
 
 def test_typing_and_hashing_stay_small_enough_to_be_compiled(spark, sample, explain, configure):
     configure("spark.sql.adaptive.enabled", False)
-    silver = judge(read_increment(sample))
+    silver = assess(read_increment(sample))
     code = explain(silver, "codegen") + explain(raw_typed_view(spark, sample.root), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
