@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sirenhouse.operators.ordering import top_rows
 from sirenhouse.scratch import materialize
 
 CELL_SCHEMA = "cell long, amount double"
@@ -27,8 +26,9 @@ def sample_per_label(rows: DataFrame, value: str, limit: int) -> DataFrame:
     if any(count > limit for _, count in counts):
         # Hashes are uniform, so a label's cut lies among its lowest few. Only those meet in one task.
         expected_place = (F.col("lot") / 2.0**64 + 0.5) * _by_label(counts)
-        lowest = top_rows(lots.where(expected_place <= 2 * limit + 100), ["label"], ["lot"], limit, "place")
-        drawn = drawn.where(F.col("lot") <= _by_label(lowest.groupBy("label").agg(F.max("lot")).collect()))
+        lowest = F.slice(F.sort_array(F.collect_list("lot")), 1, limit)
+        cuts = lots.where(expected_place <= 2 * limit + 100).groupBy("label").agg(F.array_max(lowest))
+        drawn = drawn.where(F.col("lot") <= _by_label(cuts.collect()))
     return drawn.dropDuplicates(["label", "lot"])
 
 
