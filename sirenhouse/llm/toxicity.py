@@ -12,7 +12,7 @@ word list is built in, and these beginnings play no part in scoring.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -181,19 +181,13 @@ def _fit_machine(sentences: DataFrame, width: int, cost: float) -> np.ndarray:
         upper = add_cells(sentences.coalesce(TRAINING_TASKS).mapInArrow(add_up, CELL_SCHEMA), width + 1, width + 1)
         return upper + np.triu(upper, 1).T
 
-    best, least_loss, trial = np.zeros(width), np.inf, np.zeros(width)
-    for _ in range(MOST_NEWTON_STEPS):
-        sums = moments(trial)
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = moments(weights)
         products, totals, count = sums[:-1, :-1], sums[-1, :-1], sums[-1, -1]
-        loss = trial @ trial / 2 + cost * (count - 2 * totals @ trial + trial @ products @ trial)
-        if loss > least_loss:
-            trial = (best + trial) / 2
-            continue
-        best, least_loss = trial, loss
-        trial = np.linalg.solve(np.eye(width) / (2 * cost) + products, totals)
-        if loss - cost * (count - totals @ trial) <= TOLERANCE * loss:
-            return best
-    raise RuntimeError(f"the support vector machine did not converge in {MOST_NEWTON_STEPS} steps")
+        loss = count - 2 * totals @ weights + weights @ products @ weights
+        return cost * loss, 2 * cost * (products @ weights - totals), 2 * cost * products
+
+    return _minimise(objective, np.zeros(width))
 
 
 def _calibrate(machine: SentenceMachine, sample: DataFrame) -> np.ndarray:
@@ -201,14 +195,30 @@ def _calibrate(machine: SentenceMachine, sample: DataFrame) -> np.ndarray:
     found = per_text(lambda texts: pack_matrix(machine.findings(texts)), "binary", "text", CHUNK_BYTES)
     texts = sample.select("label", "lot", found.alias("found")).orderBy("label", "lot").toArrow()
     findings, labels = unpack(texts["found"], float)[0].reshape(len(texts), -1), np.asarray(texts["label"])
-    # The curvature of the loss never exceeds this matrix, so every step lowers it.
-    step = np.linalg.inv(findings.T @ findings / 4 + np.eye(findings.shape[1]))
-    weights = WORST_SENTENCE_ALONE
-    while True:
-        slope = findings.T @ (_logistic(findings @ weights) - labels) + weights - WORST_SENTENCE_ALONE
-        if np.abs(slope).max() < 0.05:
-            return weights
-        weights = weights - step @ slope
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        logits = findings @ weights
+        chances = _logistic(logits)
+        loss = (np.logaddexp(0, logits) - labels * logits).sum()
+        return loss, findings.T @ (chances - labels), (findings.T * chances * (1 - chances)) @ findings
+
+    return _minimise(objective, WORST_SENTENCE_ALONE)
+
+
+def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], prior: np.ndarray) -> np.ndarray:
+    """Newton's method on an `objective` (value, gradient, Hessian) plus half the squared distance from `prior`."""
+    best, least, trial = prior, np.inf, prior
+    for _ in range(MOST_NEWTON_STEPS):
+        value, gradient, hessian = objective(trial)
+        value, gradient = value + (trial - prior) @ (trial - prior) / 2, gradient + trial - prior
+        if value > least:
+            trial = (best + trial) / 2
+            continue
+        step = np.linalg.solve(hessian + np.eye(len(prior)), gradient)
+        if gradient @ step / 2 <= TOLERANCE * value:
+            return trial
+        best, least, trial = trial, value, trial - step
+    raise RuntimeError(f"the fit did not converge in {MOST_NEWTON_STEPS} steps")
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
