@@ -21,8 +21,10 @@ STEM_LENGTHS = range(3, 11)
 CANDIDATES = 1000
 # Among all words, a telling stem is at least so many times as common in the marked texts as in the others.
 LEAST_LIFT = 8
-# The log-likelihood ratio, against chance, that a stem must reach.
-LEAST_EVIDENCE = 9.0
+# A sample has about one stem that recurs per so many words. A telling one is less likely than the luckiest of those.
+WORDS_PER_STEM = 10
+# Where a sample is too small for that, a stem needs this share of the evidence for the best one.
+SHARE_OF_BEST = 0.6
 # One text says no more for a stem than this many different words with it.
 WORDS_PER_TEXT = 2
 CHUNK_BYTES = 2**20
@@ -91,7 +93,9 @@ def telling_stems(words: DataFrame) -> list[str]:
         impurity_cost = np.log(purity) + (1 - purity) / purity * np.log((1 - purity) / (1 - share))
         evidence = (counted @ surprise + counted.sum(axis=1) * impurity_cost) * (np.count_nonzero(hits, axis=1) > 1)
         best = evidence.argmax()
-        if evidence[best] < LEAST_EVIDENCE:
+        if not chosen:
+            needed = max(min(np.log(all_words / WORDS_PER_STEM), SHARE_OF_BEST * evidence[best]), 1)
+        if evidence[best] < needed:
             return chosen
         chosen.append(names[best])
         unexplained &= hits[best] == 0

@@ -5,9 +5,9 @@ landmark words (Williams and Seeger, 2001), which makes the machine linear in a
 margin is then a sum over its words, so scoring needs the kernel only once for each distinct word of a batch. A text's
 score follows its worst sentence, calibrated by how much of the text is toxic.
 
-Labels are given for texts. All sentences of a clean text are clean. Of a toxic text, the sentences count as toxic
-that have a word beginning which sets the toxic texts apart (`telling_stems`); its other sentences are not used. No
-word list is built in, and these beginnings play no part in scoring.
+Labels are given for texts, which may be single sentences. All sentences of a clean text are clean. Of a longer toxic
+text, the sentences count as toxic that have a word beginning which sets the toxic texts apart (`telling_stems`); its
+other sentences are not used. No word list is built in, and these beginnings play no part in scoring.
 """
 
 from __future__ import annotations
@@ -140,13 +140,15 @@ def _labelled_sentences(
 ) -> Iterator[pa.RecordBatch]:
     """The Nyström features of the usable sentences and a constant 1, all negated for a clean sentence.
 
-    A toxic sentence is used twice: as it is, and with a letter inserted in its telling words.
+    A toxic sentence is used twice: as it is, and with a letter inserted in its telling words. Each text also
+    gives one clean sentence without words, so that what resembles no landmark is clean.
     """
     vocabulary, words, word_offsets, sentence_offsets = split_sentences(chunk["text"])
-    telling, counts = has_stem(vocabulary, stems), np.diff(word_offsets)
+    telling, counts = has_stem(vocabulary, stems), np.append(np.diff(word_offsets), 0)
     in_toxic_text = np.asarray(chunk["label"])[owners_of(sentence_offsets)] == 1
-    clean = np.flatnonzero(~in_toxic_text)
-    toxic = np.flatnonzero(in_toxic_text & (row_sums(telling[words].astype(int), word_offsets) > 0))
+    clean = np.append(np.flatnonzero(~in_toxic_text), np.full(len(chunk), len(counts) - 1))
+    stands_alone = np.diff(sentence_offsets)[owners_of(sentence_offsets)] == 1
+    toxic = np.flatnonzero(in_toxic_text & (stands_alone | (row_sums(telling[words].astype(int), word_offsets) > 0)))
     disguised = pa.array([_disguise(word) if hit else word for word, hit in zip(vocabulary.to_pylist(), telling)])
 
     for sign, spelling, used in ((-1, vocabulary, clean), (1, vocabulary, toxic), (1, disguised, toxic)):

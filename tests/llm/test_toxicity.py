@@ -83,6 +83,13 @@ def test_every_row_is_scored_on_its_whole_text(spark, model):
     assert tuples(drop_toxic(rows, model)) == tuples(rows)[:-1]
 
 
+def test_a_handful_of_labelled_sentences_is_enough(spark):
+    rng = random.Random(3)
+    rows = [(" ".join(prose(rng, 6) + ["dimwit"] * toxic), toxic) for toxic in [0, 1] * 5]
+    scores = train_toxicity_model(labelled(spark, rows)).scores(pa.array(["ra dimwit sito", "ra sito"])).to_pylist()
+    assert scores[0] > 0.5 > scores[1]
+
+
 @pytest.mark.parametrize("rows", [[], [("dimwit", 1)]], ids=["no texts", "one label"])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     model = train_toxicity_model(labelled(spark, rows))
