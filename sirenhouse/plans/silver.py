@@ -21,7 +21,7 @@ from sirenhouse.plans.bookmark import read_increment, stage_bookmark
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.scratch import materialize
-from sirenhouse.sources.indexes import of_runs, pieces_with_runs, record_month, without_stored_records
+from sirenhouse.sources.indexes import of_runs, read_pieces_of_runs, record_month, without_stored_records
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import CLEAN, REJECT, WITHDRAWN_RUNS, Table
 
@@ -86,7 +86,7 @@ def stage_silver(
         return stage_rows(warehouse, CLEAN, rows, span, afresh)
 
     def stage_rejects() -> Change:
-        stored = warehouse.read_pieces(REJECT, [] if afresh else pieces_with_runs(warehouse, REJECT, invalid))
+        stored = warehouse.read_pieces(REJECT, []) if afresh else read_pieces_of_runs(warehouse, REJECT, invalid)
         return stage_rows(warehouse, REJECT, new_rejects(assessed, stored), span, afresh)
 
     return side_by_side(warehouse.spark, stage_clean, stage_rejects)

@@ -25,6 +25,7 @@ from sirenhouse.functions.times import month_key
 from sirenhouse.operators.dedupe import unseen
 from sirenhouse.operators.frames import union_all
 from sirenhouse.operators.joins import lookup
+from sirenhouse.operators.sizes import stored_bytes
 from sirenhouse.sources.warehouse import Change, Warehouse, piece_name, scanned_piece
 from sirenhouse.tables import CLEAN, Table
 
@@ -32,6 +33,7 @@ MOST_UNINDEXED_ROWS = 200_000
 # So many indexes of one size are merged into one, with this many times the buckets.
 MERGE_FACTOR = 8
 MOST_BUCKETS = MERGE_FACTOR**5
+SMALL_BYTES = 8 * 1024 * 1024
 
 
 def record_month() -> Column:
@@ -88,10 +90,18 @@ def pieces_with_runs(warehouse: Warehouse, table: Table, runs: DataFrame, after:
     return [path for path in warehouse.pieces(table, after) if piece_name(table, path) in names]
 
 
+def read_pieces_of_runs(
+    warehouse: Warehouse, table: Table, runs: DataFrame, after: Sequence[Change] = ()
+) -> DataFrame:
+    """All rows of the `pieces_with_runs`. A table of one small piece is read sooner than searched."""
+    if len(warehouse.pieces(table, after)) == 1 and stored_bytes(rows := warehouse.read(table, after)) <= SMALL_BYTES:
+        return rows
+    return warehouse.read_pieces(table, pieces_with_runs(warehouse, table, runs, after))
+
+
 def read_runs(warehouse: Warehouse, table: Table, runs: DataFrame, after: Sequence[Change] = ()) -> DataFrame:
     """The rows of `runs` (run_id, in any case), from just the pieces that hold them."""
-    holding = warehouse.read_pieces(table, paths := pieces_with_runs(warehouse, table, runs, after))
-    return of_runs(holding, runs) if paths else holding
+    return of_runs(read_pieces_of_runs(warehouse, table, runs, after), runs)
 
 
 def stage_replace_runs(warehouse: Warehouse, table: Table, runs: DataFrame, rows: DataFrame | None = None) -> Change:
