@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -54,6 +55,10 @@ class BytePairCodec:
                 spelled[number] = bytes(map(byte_of.get, name))
         self._spellings = pa.array([spelled.get(number, b"") for number in range(self.size + 1)], pa.binary())
         self._byte_ids = np.array([vocabulary[letter] for letter in letters], np.int32)
+        # Which two bytes stand side by side in some token. Between any others, no merge can happen.
+        neighbours = {pair for spelling in spelled.values() for pair in pairwise(spelling)}
+        self._may_join = np.zeros(2**16, bool)
+        self._may_join[[left << 8 | right for left, right in neighbours]] = True
 
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
         self._merged_ids = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
@@ -88,10 +93,13 @@ class BytePairCodec:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, bounds = unpack(words)
-        # An id outside the vocabulary closes each word, and merges with nothing.
-        symbols = np.insert(self._byte_ids[data], bounds[1:], self.size)
-        ids = self._merge(symbols)
-        starts = bounds + np.arange(len(bounds))
+        # An id outside the vocabulary closes each word, and merges with nothing. It also cuts words where no token
+        # can reach across, so that a very long one takes the rounds of its longest part instead of all in turn.
+        closed = np.append(~self._may_join.take(data[:-1].astype(np.uint16) << 8 | data[1:]), True)
+        closed[bounds[1:] - 1] = True
+        cuts = np.flatnonzero(closed) + 1
+        ids = self._merge(np.insert(self._byte_ids[data], cuts, self.size))
+        starts = bounds + np.searchsorted(cuts, bounds, "right")
         for word in np.flatnonzero(pc.is_in(words, pa.array(list(self.added), pa.binary()))):
             ids[starts[word] : starts[word + 1] - 1] = GONE
             ids[starts[word]] = self.added[words[word].as_py()]
