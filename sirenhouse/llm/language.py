@@ -155,15 +155,26 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kept &= np.repeat(np.logical_or.reduceat(is_letter.take(codes), firsts[:-1]), np.diff(firsts))
     codes, owners = np.where(inside, codes, ord(" "))[kept], owners[kept] << FEATURE_BITS
 
+    keys, counts = _count_window(codes, owners, 0)
+    for start in range(CHUNK_BYTES, len(codes), CHUNK_BYTES):
+        more_keys, more_counts = _count_window(codes, owners, start)
+        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts]))
+    return keys & 2**FEATURE_BITS - 1, counts, np.searchsorted(keys >> FEATURE_BITS, np.arange(len(texts) + 1))
+
+
+def _count_window(codes: np.ndarray, owners: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that begin in one window, by text and feature. Only a very long text has several windows."""
+    codes, owners = (values[start : start + CHUNK_BYTES + LONGEST_NGRAM] for values in (codes, owners))
     keys, hashes = [], np.ones(len(codes) + 1, np.uint32)
     for last in range(LONGEST_NGRAM):
         hashes = ((hashes[:-1] ^ hashes[:-1] >> 15) + codes[last:]) * np.uint32(0x9E3779B1)
-        within_text = owners[: len(hashes)] == owners[last:]
-        keys.append((owners[last:] | hashes >> 32 - FEATURE_BITS)[within_text])
+        counted = owners[: len(hashes)] == owners[last:]
+        counted[CHUNK_BYTES:] = False
+        keys.append((owners[last:] | hashes >> 32 - FEATURE_BITS)[counted])
     keys = np.sort(np.concatenate(keys))
     bounds = runs(keys)
-    keys = keys[bounds[:-1]]
-    return keys & 2**FEATURE_BITS - 1, np.diff(bounds), np.searchsorted(keys >> FEATURE_BITS, np.arange(len(texts) + 1))
+    return keys[bounds[:-1]], np.diff(bounds)
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from sirenhouse.llm.arrays import offsets_of, owners_of, pack, ranges, runs, text_slices, unpack
 from sirenhouse.llm.text import LETTER, SPACE, byte_classes, class_runs
 
-# Text without full stops is cut into sentences of this many words.
+# Text without full stops is cut into sentences of this many words, and text without gaps into words of this size.
 SENTENCE_WORDS = 32
+WORD_BYTES = 64
 # Letters next to a digit or sign are a fragment of a word if they take at most so many bytes.
 FRAGMENT_BYTES = 3
 SCAN_BYTES = 2**20
@@ -52,16 +53,25 @@ def _split(texts: pa.Array) -> Sentences:
     begins_word = np.ones(len(starts) + 1, bool)
     begins_word[1:-1] = (gaps > FRAGMENT_BYTES) | ~(single_letters | fragment)
     begins_word[first_runs] = True
-    word_runs = np.flatnonzero(begins_word)
-    words = pack(data[classes == LETTER], offsets_of(lengths)[word_runs]).view(pa.string()).dictionary_encode()
+    # From here on, places are counted in the letters alone.
+    letters, run_offsets = data[classes == LETTER], offsets_of(lengths)
+    word_offsets = _at_most(WORD_BYTES, run_offsets[begins_word])
+    while (within_character := np.append(letters[word_offsets[:-1]] >> 6 == 2, False)).any():
+        word_offsets -= within_character
+    words = pack(letters, word_offsets).view(pa.string()).dictionary_encode()
 
     stops = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")) | (data == ord("\n")))
-    first_words = np.searchsorted(word_runs, first_runs)
     after_stops = np.searchsorted(starts, stops)
-    cuts = np.sort(np.concatenate([first_words, np.searchsorted(word_runs, after_stops[begins_word[after_stops]])]))
-    pieces = -(-np.diff(cuts) // SENTENCE_WORDS)
-    cuts = np.append(np.repeat(cuts[:-1], pieces) + ranges(0, pieces) * SENTENCE_WORDS, len(words))
+    beginnings = np.sort(np.concatenate([first_runs, after_stops[begins_word[after_stops]]]))
+    cuts = _at_most(SENTENCE_WORDS, np.searchsorted(word_offsets, run_offsets[beginnings]))
+    first_words = np.searchsorted(word_offsets, run_offsets[first_runs])
 
     pairs = np.sort(owners_of(cuts) << 32 | np.asarray(words.indices))
     pairs = pairs[runs(pairs)[:-1]]
     return Sentences(words.dictionary, pairs.astype(np.int32), runs(pairs >> 32), np.searchsorted(cuts, first_words))
+
+
+def _at_most(size: int, offsets: np.ndarray) -> np.ndarray:
+    """`offsets` without empty rows, and with longer rows than `size` cut into several."""
+    pieces = -(-np.diff(offsets) // size)
+    return np.append(np.repeat(offsets[:-1], pieces) + ranges(0, pieces) * size, offsets[-1])

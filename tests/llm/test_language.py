@@ -25,7 +25,9 @@ def model(corpus):
     return train_language_model(corpus.where(~in_fold(2, 4)), examples_per_language=200)
 
 
-def test_ngrams_are_counted_within_each_text():
+@pytest.mark.parametrize("window", [3, 1000])
+def test_ngrams_are_counted_within_each_text(monkeypatch, window):
+    monkeypatch.setattr("sirenhouse.llm.language.CHUNK_BYTES", window)
     texts = ["Ab ab, AB!", "", "12 ?", "é", "नमस्ते दुनिया", "\N{COMBINING ACUTE ACCENT}", "aaaaaa"]
     _, counts, offsets = ngram_counts(pa.array(texts))
     for text, found in zip(texts, np.split(counts, offsets[1:-1])):

@@ -62,6 +62,12 @@ def test_gaps_inside_words_are_closed_and_sentences_end_at_stops():
     assert sentences[3:] == [{"x"}, {"ydim"}, {"dimwit", "dimwt", "blockhead", "numbskull"}]
 
 
+def test_text_without_gaps_is_cut_between_characters_and_none_is_lost():
+    text = "x" + "".join(map(chr, range(0x4E00, 0x4E80)))
+    words = split_sentences(pa.array([text])).vocabulary.to_pylist()
+    assert "".join(words) == text and max(map(len, words)) < 30
+
+
 def test_held_out_texts_are_told_apart(model):
     rng = random.Random(2)
     assert min(model.scores(pa.array([text_with(rng, rng.choice(INSULTS)) for _ in range(100)])).to_pylist()) > 0.5
