@@ -21,6 +21,7 @@ from sirenhouse import feed
 from sirenhouse.functions.text import null_to_empty
 from sirenhouse.functions.times import time_literal
 from sirenhouse.operators.frames import listing, union_all
+from sirenhouse.operators.sizes import stored_bytes
 from sirenhouse.scratch import materialize_observed, scratch_folder
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import PROVIDER
@@ -34,6 +35,7 @@ LONGEST_RESPONSE_MINS = 180
 
 HASH_BUCKETS = 2**16
 MOST_ITERATIONS = 1000
+TASK_BYTES = 8 * 1024 * 1024
 # What senders leave around a value without meaning anything by it.
 PADDING = ' \t\N{NO-BREAK SPACE}"'
 
@@ -131,7 +133,9 @@ def _fit(
     estimator.setParams(
         weightCol="weight", regParam=penalty / total["weight"], standardization=False, maxIter=MOST_ITERATIONS, tol=1e-5
     )
-    model = estimator.fit(_hasher(inputs).transform(examples))
+    # Every task sends a whole gradient in every iteration, so each should have enough examples to be worth that.
+    tasks = max(stored_bytes(examples) // TASK_BYTES, 1)
+    model = estimator.fit(_hasher(inputs).transform(examples.coalesce(tasks)))
     if model.summary.totalIterations >= MOST_ITERATIONS:
         raise RuntimeError(f"the fit did not converge in {MOST_ITERATIONS} iterations")
     return model
