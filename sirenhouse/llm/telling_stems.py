@@ -5,6 +5,7 @@ They carry a label that was given for a whole text down to the sentences that ea
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,12 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenhouse.llm.arrays import owners_of, text_chunks
+from sirenhouse.llm.arrays import owners_of, row_sums, text_chunks, unlist
 from sirenhouse.llm.sentences import split_sentences
-from sirenhouse.llm.shingles import shingle_hashes
 
 STEM_LENGTHS = range(3, 11)
-CANDIDATES = 1000
 # Among all words, a telling stem is at least so many times as common in the marked texts as in the others.
 LEAST_LIFT = 8
 # A sample has about one stem that recurs per so many words. A telling one is less likely than the luckiest of those.
@@ -31,17 +30,14 @@ CHUNK_BYTES = 2**20
 
 
 def distinct_words(sample: DataFrame) -> DataFrame:
-    """label, family and word. Near copies mostly share a family, their least shingle, and then count once."""
+    """label, family and word. The texts of one `family` and `label` count as one text with all their words."""
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            hashes, owners = shingle_hashes(chunk["text"], 5)
-            families = np.full(len(chunk), np.iinfo(np.int64).max)
-            np.minimum.at(families, owners, hashes.view(np.int64))
             vocabulary, numbers, word_offsets, sentence_offsets = split_sentences(chunk["text"])
             pairs = np.unique(owners_of(word_offsets[sentence_offsets]) << 32 | numbers)
             texts, words = pairs >> 32, vocabulary.take(pairs & 0xFFFFFFFF)
-            yield pa.record_batch({"label": chunk["label"].take(texts), "family": families[texts], "word": words})
+            yield chunk.select(["label", "family"]).take(texts).append_column("word", words)
 
     return sample.mapInArrow(words, "label int, family long, word string").distinct()
 
@@ -61,7 +57,7 @@ def telling_stems(words: DataFrame) -> list[str]:
     """Choose stems greedily from the `distinct_words` of a bounded sample. None if either label is missing.
 
     A stem weighs more in texts that no chosen stem explains yet, so the rarer ones are found once the common ones
-    are known.
+    are known. Every stem with enough lift competes. Spark counts them, and only counts above zero are collected.
     """
     sizes = words.groupBy("label", "family").count().toArrow().sort_by("family")
     marked = sizes.filter(pc.field("label") == 1)
@@ -71,36 +67,83 @@ def telling_stems(words: DataFrame) -> list[str]:
     share = marked_words.sum() / all_words
 
     stems = words.select("label", "family", F.explode(stems_of("word")).alias("stem"))
-    candidates = (
+    qualifying = (
         stems.groupBy("stem")
         .agg(F.sum("label").alias("hits"), F.sum(1 - F.col("label")).alias("misses"))
         .where((F.col("hits") > 2) & (F.col("hits") >= F.col("misses") * float(LEAST_LIFT * share / (1 - share))))
-        .orderBy(F.desc("hits"), "misses", F.desc(F.length("stem")), "stem")
-        .take(CANDIDATES)
     )
-    if not candidates:
+    by_family = stems.where("label = 1").groupBy("stem", "family").agg(F.count("*").cast("int").alias("count"))
+    found = (
+        by_family.join(qualifying.hint("merge"), "stem")
+        .groupBy("stem", "hits", "misses")
+        .agg(F.collect_list(F.struct("family", "count")).alias("found"))
+        .select("stem", "hits", "misses", F.length("stem").alias("length"), "found.family", "found.count")
+        .toArrow()
+    )
+    if not len(found):
         return []
-    names, misses = [row.stem for row in candidates], np.array([row.misses for row in candidates])
-    found = stems.where((F.col("label") == 1) & F.col("stem").isin(names)).groupBy("stem", "family").count().toArrow()
-    hits = np.zeros((len(names), len(marked)), np.float32)
-    hits[pc.index_in(found["stem"], pa.array(names)), pc.index_in(found["family"], marked["family"])] = found["count"]
+    order = [("hits", "descending"), ("misses", "ascending"), ("length", "descending"), ("stem", "ascending")]
+    candidates, chosen = _Candidates(found.sort_by(order), np.asarray(marked["family"])), []
 
-    chosen, unexplained = [], np.ones(len(marked), bool)
     while True:
-        surprise = -np.log(np.where(unexplained, marked_words[unexplained].sum() / all_words, share))
-        counted = np.minimum(hits, WORDS_PER_TEXT)
-        purity = np.clip(hits.sum(axis=1) / np.maximum(hits.sum(axis=1) + misses, 1), 1e-9, 1 - 1e-9)
+        hits, counted, texts = candidates.totals
+        unexplained_share = max(marked_words[candidates.unexplained].sum(), 1) / all_words
+        surprise = -candidates.fresh * np.log(unexplained_share) - (counted - candidates.fresh) * np.log(share)
+        purity = np.clip(hits / np.maximum(hits + candidates.misses, 1), 1e-9, 1 - 1e-9)
         impurity_cost = np.log(purity) + (1 - purity) / purity * np.log((1 - purity) / (1 - share))
-        evidence = (counted @ surprise + counted.sum(axis=1) * impurity_cost) * (np.count_nonzero(hits, axis=1) > 1)
+        evidence = (surprise + counted * impurity_cost) * (texts > 1)
         best = evidence.argmax()
         if not chosen:
             needed = max(min(np.log(all_words / WORDS_PER_STEM), SHARE_OF_BEST * evidence[best]), 1)
         if evidence[best] < needed:
             return chosen
-        chosen.append(names[best])
-        unexplained &= hits[best] == 0
-        # Its words are spoken for: shorter stems keep only their other words, and longer ones have none left.
-        shorter = np.array([names[best].startswith(name) for name in names])
-        hits[shorter] -= hits[best]
-        misses[shorter] -= misses[best]
-        hits[[name.startswith(names[best]) for name in names]] = 0
+        chosen.append(candidates.take(best))
+
+
+class _Candidates:
+    """The stems' numbers of words in the marked families, as a sparse matrix with one row per stem."""
+
+    def __init__(self, found: pa.Table, families: np.ndarray):
+        self._names = found["stem"].to_pylist()
+        self._rows = {name: row for row, name in enumerate(self._names)}
+        self._alphabetical = sorted(self._names)
+        own_families, self._offsets = unlist(found["family"])
+        self._families = np.searchsorted(families, own_families).astype(np.int32)
+        self._hits = unlist(found["count"])[0].copy()
+        self.misses = np.asarray(found["misses"]).copy()
+        self.unexplained = np.ones(len(families), bool)
+        # Per stem: its hits, those that count, and its families. `fresh` are the counted ones in unexplained families.
+        self.totals = self._totals(self._hits, self._offsets)
+        self.fresh = self.totals[1].copy()
+
+    def take(self, row: int) -> str:
+        """A stem, whose words are then spoken for: shorter stems keep only their other words, longer ones none."""
+        stem, families, hits = self._names[row], *self._entries(row)
+        for shorter in (self._rows[stem[:length]] for length in range(len(stem)) if stem[:length] in self._rows):
+            own_families, left = self._entries(shorter)
+            order = np.argsort(own_families)
+            left[order[np.searchsorted(own_families, families, sorter=order)]] -= hits
+            self.misses[shorter] -= self.misses[row]
+            self._recount(shorter)
+        last = bisect_right(self._alphabetical, stem, key=lambda name: name[: len(stem)])
+        for longer in map(self._rows.get, self._alphabetical[bisect_left(self._alphabetical, stem) : last]):
+            self._entries(longer)[1][:] = 0
+            self._recount(longer)
+        if self.unexplained[families].any():
+            self.unexplained[families] = False
+            counted = np.minimum(self._hits, WORDS_PER_TEXT)
+            self.fresh = row_sums(counted * self.unexplained[self._families], self._offsets)
+        return stem
+
+    def _entries(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(*self._offsets[row : row + 2])
+        return self._families[own], self._hits[own]
+
+    def _recount(self, row: int) -> None:
+        families, hits = self._entries(row)
+        self.totals[:, [row]] = self._totals(hits, np.array([0, len(hits)]))
+        self.fresh[row] = np.minimum(hits, WORDS_PER_TEXT) @ self.unexplained[families]
+
+    @staticmethod
+    def _totals(hits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.array([row_sums(part, offsets) for part in (hits, np.minimum(hits, WORDS_PER_TEXT), np.sign(hits))])

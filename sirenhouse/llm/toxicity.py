@@ -8,6 +8,7 @@ score follows its worst sentence, calibrated by how much of the text is toxic.
 Labels are given for texts, which may be single sentences. All sentences of a clean text are clean. Of a longer toxic
 text, the sentences count as toxic that have a word beginning which sets the toxic texts apart (`telling_stems`); its
 other sentences are not used. No word list is built in, and these beginnings play no part in scoring.
+A family of near copies (`jaccard_join`) counts as one text throughout.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from sirenhouse.llm.arrays import offsets_of, owners_of, pack_matrix, ranges, row_sums, slices, text_chunks, unpack
 from sirenhouse.llm.fitting import CELL_SCHEMA, add_cells, as_cells, sample_per_label
+from sirenhouse.llm.jaccard_join import jaccard_join
 from sirenhouse.llm.sentences import split_sentences
 from sirenhouse.llm.string_kernel import Landmarks
 from sirenhouse.llm.telling_stems import distinct_words, has_stem, stems_of, telling_stems
 from sirenhouse.llm.text import per_text, whole_text
+from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.ordering import top_rows
 from sirenhouse.scratch import materialize
 
@@ -33,6 +36,7 @@ TEXTS_PER_LABEL = 3000
 CHUNK_BYTES = 32 * 2**20
 TRAINING_CHUNK_BYTES = 2**17
 
+# Where there are more telling stems than this, each of them still gets one.
 TOXIC_LANDMARKS = 160
 CLEAN_LANDMARKS = 96
 COST = 4.0
@@ -74,13 +78,13 @@ class ToxicityModel:
 def train_toxicity_model(
     labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL, cost: float = COST
 ) -> ToxicityModel:
-    """Learn from at most `texts_per_label` distinct whole texts with `toxic` 1, and as many with `toxic` 0.
+    """Learn from at most `texts_per_label` families of whole texts with `toxic` 1, and as many with `toxic` 0.
 
     Rows with another or a null label are ignored. If nothing sets the toxic texts apart, as when one of the labels
     is missing, the model calls nothing toxic. `cost` weighs the sentences' errors against the width of the margin.
     """
     usable = labelled.select(F.col("toxic").cast("int").alias("label"), whole_text().alias("text"))
-    sample = materialize(sample_per_label(usable.where(F.col("label").isin(0, 1)), "text", texts_per_label))
+    sample = _sample_families(usable.where(F.col("label").isin(0, 1)), texts_per_label)
     words = materialize(distinct_words(sample))
     stems = telling_stems(words)
     if not stems:
@@ -94,7 +98,7 @@ def train_toxicity_model(
         for chunk in text_chunks(batches, TRAINING_CHUNK_BYTES):
             yield from _labelled_sentences(chunk, stems, landmarks, whitening)
 
-    sentences = materialize(sample.mapInArrow(sentence_features, "signed_features binary"))
+    sentences = materialize(sample.mapInArrow(sentence_features, "signed_features binary, share double"))
     weights = _fit_machine(sentences, whitening.shape[1] + 1, cost)
     machine = SentenceMachine(landmarks, whitening @ weights[:-1], float(weights[-1]))
     return ToxicityModel(machine, _calibrate(machine, sample))
@@ -114,18 +118,42 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(per_text(model.scores, "double", "text", CHUNK_BYTES) < threshold)
 
 
+def _sample_families(texts: DataFrame, limit: int) -> DataFrame:
+    """The drawn texts of at most `limit` families per label, each with its `family` and its `share` of that family.
+
+    While near copies take most of a label's places, the draw is widened, so that they crowd no other texts out.
+    """
+    number, drawn_limit = F.xxhash64("label", "lot").alias("doc_id"), limit
+    while True:
+        drawn = materialize(sample_per_label(texts, "text", drawn_limit).select(number, "*"))
+        components = jaccard_join(drawn).select("doc_id", F.col("component_id").alias("family"))
+        members = materialize(drawn.select("doc_id", "label").join(components, "doc_id"))
+        families = members.groupBy("label", "family").count()
+        sizes = families.groupBy("label").agg(F.sum("count"), F.count("*")).collect()
+        crowded = [found for _, count, found in sizes if count >= drawn_limit and 2 * found < limit]
+        if not crowded:
+            break
+        drawn_limit = drawn_limit * limit // min(crowded)
+
+    kept = top_rows(families, ["label"], [F.xxhash64("family"), "family"], limit, "place")
+    shares = members.join(kept, ["label", "family"]).select("doc_id", "family", (1 / F.col("count")).alias("share"))
+    return lookup(drawn, materialize(shares), ["doc_id"], spread_by=["lot"], how="inner")
+
+
 def _choose_landmarks(words: DataFrame, stems: list[str]) -> Landmarks:
-    """The commonest toxic words of each stem in turn, and the clean words that are most easily taken for them."""
+    """For each stem in turn its toxic words in the most families, and the clean words most easily taken for them."""
     counts = words.groupBy("label", "word").count()
-    own_stem = F.explode(F.array_intersect(stems_of("word"), F.lit(stems))).alias("stem")
+    # A word belongs to its longest stem. A shorter one was chosen for its other words.
+    own_stem = F.array_max(F.array_intersect(stems_of("word"), F.lit(stems))).alias("stem")
     ranked = top_rows(
-        counts.where("label = 1").select("word", "count", own_stem),
+        counts.where("label = 1").select("word", "count", own_stem).dropna(),
         ["stem"],
         [F.desc("count"), "word"],
         TOXIC_LANDMARKS,
         "turn",
     )
-    toxic = Landmarks([row.word for row in ranked.orderBy("turn", F.desc("count"), "word").take(TOXIC_LANDMARKS)])
+    places = max(TOXIC_LANDMARKS, len(stems))
+    toxic = Landmarks([row.word for row in ranked.orderBy("turn", F.desc("count"), "word").take(places)])
 
     def likeness(column: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([rows.max(axis=1) for rows in toxic.kernel(column)]))
@@ -151,14 +179,22 @@ def _labelled_sentences(
     toxic = np.flatnonzero(in_toxic_text & (stands_alone | (row_sums(telling[words].astype(int), word_offsets) > 0)))
     disguised = pa.array([_disguise(word) if hit else word for word, hit in zip(vocabulary.to_pylist(), telling)])
 
-    for sign, spelling, used in ((-1, vocabulary, clean), (1, vocabulary, toxic), (1, disguised, toxic)):
-        for sentences in (used[group] for group in slices(counts[used], 2**14)):
+    shares = np.asarray(chunk["share"])
+    by_sentence = shares[owners_of(sentence_offsets)]
+    for sign, spelling, used, used_shares in (
+        (-1, vocabulary, clean, np.append(by_sentence[~in_toxic_text], shares)),
+        (1, vocabulary, toxic, by_sentence[toxic]),
+        (1, disguised, toxic, by_sentence[toxic]),
+    ):
+        for group in slices(counts[used], 2**14):
+            sentences = used[group]
             own_words = words[ranges(word_offsets[sentences], counts[sentences])]
             distinct, numbers = np.unique(own_words, return_inverse=True)
             kernel = landmarks.matrix(spelling.take(distinct)).astype(np.float32)
             features = row_sums(kernel[numbers], offsets_of(counts[sentences])) @ whitening
             signed = sign * np.column_stack([features, np.ones(len(features))])
-            yield pa.record_batch({"signed_features": pack_matrix(signed.astype(np.float16))})
+            packed = pack_matrix(signed.astype(np.float16))
+            yield pa.record_batch({"signed_features": packed, "share": used_shares[group]})
 
 
 def _disguise(word: str) -> str:
@@ -170,13 +206,15 @@ def _fit_machine(sentences: DataFrame, width: int, cost: float) -> np.ndarray:
     """Minimise |w|² / 2 + cost * sum of squared hinge losses by Newton steps (Chapelle, 2007), one pass each."""
 
     def moments(weights: np.ndarray) -> np.ndarray:
-        """The products of the features and a 1, summed over the sentences inside the margin."""
+        """The products of the features and a 1, summed over the sentences inside the margin by their shares."""
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((width + 1, width + 1))
             for batch in batches:
                 features = unpack(batch["signed_features"], np.float16)[0].reshape(-1, width).astype(float)
-                inside = np.pad(features[features @ weights < 1], ((0, 0), (0, 1)), constant_values=1)
+                within = features @ weights < 1
+                inside = np.pad(features[within], ((0, 0), (0, 1)), constant_values=1)
+                inside *= np.sqrt(np.asarray(batch["share"])[within, None])
                 total += inside.T @ inside
             yield as_cells(np.triu(total))
 
@@ -195,14 +233,15 @@ def _fit_machine(sentences: DataFrame, width: int, cost: float) -> np.ndarray:
 def _calibrate(machine: SentenceMachine, sample: DataFrame) -> np.ndarray:
     """Fit a logistic curve from the machine's findings to the labels of the sampled texts, as in Platt scaling."""
     found = per_text(lambda texts: pack_matrix(machine.findings(texts)), "binary", "text", CHUNK_BYTES)
-    texts = sample.select("label", "lot", found.alias("found")).orderBy("label", "lot").toArrow()
+    texts = sample.select("label", "lot", "share", found.alias("found")).orderBy("label", "lot").toArrow()
     findings, labels = unpack(texts["found"], float)[0].reshape(len(texts), -1), np.asarray(texts["label"])
+    shares = np.asarray(texts["share"])
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         logits = findings @ weights
         chances = _logistic(logits)
-        loss = (np.logaddexp(0, logits) - labels * logits).sum()
-        return loss, findings.T @ (chances - labels), (findings.T * chances * (1 - chances)) @ findings
+        loss, weighted = shares @ (np.logaddexp(0, logits) - labels * logits), findings.T * shares
+        return loss, weighted @ (chances - labels), (weighted * chances * (1 - chances)) @ findings
 
     return _minimise(objective, WORST_SENTENCE_ALONE)
 

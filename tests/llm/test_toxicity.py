@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +96,29 @@ def test_a_handful_of_labelled_sentences_is_enough(spark):
     assert scores[0] > 0.5 > scores[1]
 
 
+@pytest.mark.parametrize("texts_per_label", [3000, 200], ids=["all drawn", "more copies than places"])
+def test_thousands_of_near_copies_hide_no_other_insult(spark, texts_per_label):
+    rng = random.Random(4)
+    # A made-up rant in words of its own, posted again and again with another ending.
+    rant = " ".join(["dimwit", *prose(rng, 500, "bru cle dra fro gli ska tre who")])
+    rows = [(f"{rant} {' '.join(prose(rng, 25))}", 1) for _ in range(2000)]
+    rows += [(text_with(rng, insult), 1) for insult in INSULTS * 15] + [(text_with(rng), 0) for _ in range(300)]
+    model = train_toxicity_model(labelled(spark, rows), texts_per_label)
+    assert min(model.scores(pa.array([text_with(rng, insult) for insult in INSULTS * 10])).to_pylist()) > 0.5
+    harmless = [rant.removeprefix("dimwit"), *(text_with(rng) for _ in range(100))]
+    assert max(model.scores(pa.array(harmless)).to_pylist()) < 0.5
+
+
+def test_hundreds_of_different_insults_are_all_learned(spark):
+    rng = random.Random(5)
+    # Made-up insults, each with a beginning of its own.
+    insults = ["".join([*start, *rng.choices("bcdfghjqwxy", k=8)]) for start in product("bcdfgh", repeat=3)]
+    rows = [(text_with(rng, insult), 1) for insult in insults * 5] + [(text_with(rng), 0) for _ in range(3000)]
+    model = train_toxicity_model(labelled(spark, rows))
+    assert min(model.scores(pa.array([f"Kalo mira {insult} tove." for insult in insults])).to_pylist()) > 0.5
+    assert max(model.scores(pa.array([text_with(rng) for _ in range(100)])).to_pylist()) < 0.5
+
+
 @pytest.mark.parametrize("rows", [[], [("dimwit", 1)]], ids=["no texts", "one label"])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     model = train_toxicity_model(labelled(spark, rows))
