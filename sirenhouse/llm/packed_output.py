@@ -1,12 +1,14 @@
 """Training-ready token matrices: best-fit-decreasing rows with their segment lengths and positions.
 
-Each task encodes its documents, and packs them whenever it has gathered a window of tokens. No token is shuffled,
-and a window costs at most one sequence more than it would as part of a larger one. To mix sources within the
-sequences, repartition the documents first.
+Documents are encoded where they are read. Their pieces are then dealt by a hash to windows of bounded size, and one
+task packs each window. A window is thus a random sample of all lengths, however the documents were ordered or
+partitioned. The ids are shuffled once, at the width that they have in the matrices.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -14,13 +16,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from sirenhouse.llm.arrays import lists, offsets_of, owners_of, pack_matrix, row_sums, unlist, unpack
+from sirenhouse.llm.arrays import lists, offsets_of, owners_of, pack, pack_matrix, row_sums, unlist, unpack
 from sirenhouse.llm.best_fit import best_fit_decreasing
 from sirenhouse.llm.bpe import BytePairCodec
 from sirenhouse.llm.pieces import ID_TYPE, SEQUENCE_TOKENS, id_and_text, piece_batches
 
 WINDOW_TOKENS = 8 * 2**20
+# Only sizes the windows. A token has at least one byte, so they come out at most about this many times too large.
+BYTES_PER_TOKEN = 3
 MATRIX_TOKENS = 2**20
 SEQUENCE_SCHEMA = (
     "sequence_id long, id_bytes int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
@@ -57,16 +63,22 @@ def packed_sequences(
     dtype = np.dtype("<u2" if max(codec.size, end_id + 1, capacity) <= 2**16 else "<u4")
     matrix_rows = max(1, MATRIX_TOKENS // capacity)
 
-    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << 32
-        for window in _windows(piece_batches(batches, codec, capacity, end_id), window_tokens):
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _with_lots(piece_batches(batches, codec, capacity, end_id), dtype)
+
+    def pack_window(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            first_id = TaskContext.get().partitionId() << 32
+            window = pa.concat_batches(gathered).sort_by("lot")
             bins = best_fit_decreasing(window["length"].to_pylist(), capacity)
             for first in range(0, len(bins), matrix_rows):
                 rows = bins[first : first + matrix_rows]
-                yield _fill(np.full((len(rows), capacity), end_id, dtype), window, rows, next_id + first)
-            next_id += len(bins)
+                yield _fill(np.full((len(rows), capacity), end_id, dtype), window, rows, first_id + first)
 
-    return id_and_text(documents).mapInArrow(pack_partition, SEQUENCE_SCHEMA)
+    texts = id_and_text(documents)
+    tokens = texts.agg(F.sum(F.ceil(F.octet_length("text") / BYTES_PER_TOKEN) + 1)).first()[0] or 1
+    pieces = texts.mapInArrow(encode, "doc_id long, start long, length long, ids binary, lot long, copy long")
+    return pieces.repartition(math.ceil(tokens / window_tokens), "lot", "copy").mapInArrow(pack_window, SEQUENCE_SCHEMA)
 
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:
@@ -88,23 +100,29 @@ def as_matrices(shard: pa.Table | pa.RecordBatch) -> PackedMatrices:
     return PackedMatrices(ids, positions, np.split(ends, offsets[1:-1]))
 
 
-def _windows(batches: Iterable[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
-    gathered, total = [], 0
-    for batch in batches:
-        gathered.append(batch)
-        total += np.asarray(batch["length"]).sum()
-        if total >= tokens:
-            window, gathered, total = pa.concat_batches(gathered), [], 0
-            yield window
-    if gathered:
-        yield pa.concat_batches(gathered)
+def _with_lots(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Pieces with ids of `dtype`, a hash as their `lot`, and a `copy` number that spreads the equal ones of a task.
+
+    A repeated task gives the same rows, even if it reads its documents in another order.
+    """
+    seen = Counter()
+    for pieces in batches:
+        ids, bounds = unpack(pieces["ids"], ID_TYPE)
+        narrow, lots, copies = pack(ids.astype(dtype), bounds), [], []
+        for doc_id, start, own in zip(pieces["doc_id"].to_pylist(), pieces["start"].to_pylist(), narrow.to_pylist()):
+            lot = xxh3_64_intdigest(f"{doc_id} {start} ".encode() + own) >> 1
+            lots.append(lot)
+            copies.append(seen[lot])
+            seen[lot] += 1
+        carried = {name: pieces[name] for name in ("doc_id", "start", "length")}
+        yield pa.record_batch({**carried, "ids": narrow, "lot": lots, "copy": copies})
 
 
 def _fill(matrix: np.ndarray, window: pa.RecordBatch, bins: list[list[int]], first_id: int) -> pa.RecordBatch:
     """Lay the pieces of each bin into its row of a matrix of padding."""
     segments = window.take([item for items in bins for item in items])
     firsts = offsets_of([len(items) for items in bins])
-    ids, bounds = unpack(segments["ids"], ID_TYPE)
+    ids, bounds = unpack(segments["ids"], matrix.dtype)
     lengths = np.diff(bounds)
 
     used = np.arange(matrix.shape[1]) < row_sums(lengths, firsts)[:, None]

@@ -117,5 +117,22 @@ def test_written_matrices_give_back_every_document(spark, rows, codec, tokenizer
     assert found == expected_pieces(rows, tokenizer, end_id)
 
 
+@pytest.mark.parametrize("with_ids", [True, False], ids=["own ids", "equal rows"])
+def test_short_documents_fill_the_sequences_of_long_ones_elsewhere(spark, codec, with_ids):
+    text = "repeat(' a', IF(id < 1000, 34, 28)) AS text"
+    clustered = spark.range(2000, numPartitions=2).selectExpr(f"IF({with_ids}, id, NULL) AS doc_id", text)
+    ends = [row.cu_seqlens for row in packed_sequences(clustered, codec, 0, CAPACITY, window_tokens=16_000).collect()]
+    assert sum(row[-1] for row in ends) == 1000 * CAPACITY and len(ends) < 1050
+
+
+def test_sequences_depend_on_neither_order_nor_partitions(spark, codec):
+    rows = spark.range(500, numPartitions=1).selectExpr("id AS doc_id", "repeat(' a', int(id / 5)) AS text")
+    one, other = (
+        packed_sequences(arranged, codec, 0, CAPACITY, window_tokens=5000).orderBy("sequence_id").collect()
+        for arranged in (rows, rows.repartition(3))
+    )
+    assert one == other
+
+
 def test_no_documents_give_no_sequences(spark, codec, tmp_path):
     assert write_sequences(packed_sequences(documents(spark, []), codec, 0), str(tmp_path / "out")).isEmpty()
