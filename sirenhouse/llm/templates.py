@@ -244,21 +244,36 @@ def _article(tokens: list[Token], template: _Template) -> str:
     last = next((end for end in ends if tokens[end].code in template.holders), fallback)
     first = tokens[last].block.start
 
-    # Where the page marks articles around or inside that element, they set the exact bounds.
+    fixed = template.fixed if template.holders else {}
+    data = [
+        at
+        for at, token in enumerate(tokens[:last])
+        if _prose(token) and token.code not in fixed and token.link_chars <= MENU_LINK_SHARE * len(token.text)
+    ]
+    headlines = [at for at in data if tokens[at].block.tag == "h1"]
+    kept = {*headlines[-1:], *(at for at in data if at > first)}
+
     articles = (end for end in ends if tokens[end].block.tag == "article")
     marked = [end for end in articles if tokens[end].block.start < last and end > first]
-    kept = set()
+    in_articles = set()
     for end in marked:
         fixed = template.fixed if tokens[end].code in template.mostly_varying else {}
-        inside = range(tokens[end].block.start, end)
-        kept.update(at for at in inside if fixed.get(tokens[at].code, 0) < FIXED_IN_ARTICLE_PAGES)
-    if not marked:
-        fixed = template.fixed if template.holders else {}
-        data = [
-            at
-            for at, token in enumerate(tokens[:last])
-            if _prose(token) and token.code not in fixed and token.link_chars <= MENU_LINK_SHARE * len(token.text)
-        ]
-        headlines = [at for at in data if tokens[at].block.tag == "h1"]
-        kept.update(headlines[-1:], (at for at in data if at > first))
-    return "\n\n".join(tokens[at].text for at in sorted(kept) if tokens[at].text and not tokens[at].block.furniture)
+        inside = (at for at in range(tokens[end].block.start, end) if texts[at + 1] > texts[at])
+        in_articles.update(at for at in inside if fixed.get(tokens[at].code, 0) < FIXED_IN_ARTICLE_PAGES)
+    # An article around that element sets the exact bounds. Those inside it may be mere cards within the story.
+    if marked and (marked[-1] >= last or _is_story(tokens, in_articles, kept, tokens[last].code in template.holders)):
+        kept = in_articles
+    return "\n\n".join(tokens[at].text for at in sorted(kept))
+
+
+def _is_story(tokens: list[Token], marked: set[int], data: set[int], deduced: bool) -> bool:
+    """Whether the `marked` texts are the story, and the rest of the `data` is not.
+
+    The signs are that they are most of the text, and that only they have a headline. It takes both to overrule
+    slots that were `deduced`, and either on a page that has only its markup to go by.
+    """
+    rest = data - marked
+    most = sum(len(tokens[at].text) for at in marked) > sum(_prose(tokens[at]) for at in rest)
+    own_headline, other_headline = (any(tokens[at].block.tag == "h1" for at in part) for part in (marked, rest))
+    headed = own_headline and not other_headline
+    return (most and headed) if deduced else (most or headed)

@@ -60,6 +60,26 @@ def test_articles_of_many_hosts_come_out_exactly(spark):
     assert [(url, text) for url, _, text in found] == [(url, expected) for url, expected, _ in found]
 
 
+@pytest.mark.parametrize("count", [12, 1], ids=["template", "single page"])
+def test_an_embedded_card_does_not_replace_the_story(spark, count):
+    layout = "<nav>Home</nav><div><h1>{headline}</h1>{body}<article><p>CARD</p></article></div><footer>Imprint"
+    rows = [
+        (url, html.replace("CARD", f"See {url}"), f"{story}\n\nSee {url}")
+        for url, html, story in site(random.Random(2), "cards.example", layout, count)
+    ]
+    found = extracted(spark, rows)
+    assert [text for *_, text in found] == [expected for _, expected, _ in found]
+
+
+def test_a_card_longer_than_its_story_does_not_replace_it(spark):
+    rng = random.Random(3)
+    card = " ".join(prose(rng, 80))
+    html = BARE_SITE.format(headline="Brief", teaser="More", body=f"<p>One line.</p><article>{card}</article>")
+    brief = ("https://bare.example/brief", html, f"Brief\n\nOne line.\n\n{card}")
+    found = extracted(spark, [*site(rng, "bare.example", BARE_SITE, 12), brief])
+    assert [text for *_, text in found] == [expected for _, expected, _ in found]
+
+
 @pytest.mark.parametrize(
     "html, blocks",
     [
