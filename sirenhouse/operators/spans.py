@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,11 @@ class Span:
     def of(cls, rows: DataFrame, id_column: str) -> Span:
         return cls(id_column, *rows.select(F.min(id_column), F.max(id_column), F.count("*")).first())
 
+    @classmethod
+    def over(cls, spans: Sequence[Span]) -> Span:
+        """Consecutive `spans` as one."""
+        return cls(spans[0].id_column, spans[0].first_id, spans[-1].last_id, sum(span.rows for span in spans))
+
     def cut(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that lie in the span. The filter reaches the Parquet statistics."""
         return rows.where(F.col(self.id_column).between(self.first_id, self.last_id)) if self.rows else rows.limit(0)
@@ -55,3 +60,13 @@ def with_batch_no(rows: DataFrame, id_column: str, size: int) -> DataFrame:
     """Number the batches of `size` rows in id order, from 1. Gaps in the ids do not shrink a batch."""
     batch_no = F.ceil(F.col("position") / size)
     return with_position(rows, id_column).withColumn("batch_no", batch_no).drop("position")
+
+
+def in_batches(rows: DataFrame, batches: Sequence[Span]) -> DataFrame:
+    """`with_batch_no` for consecutive `batches` that are known already: a binary search, without a shuffle."""
+    last_ids = F.lit([batch.last_id for batch in batches]).cast("array<long>")
+    numbered = rows.withColumn("batch_no", F.lit(1))
+    for bit in reversed(range((len(batches) - 1).bit_length())):
+        lies_beyond = F.col(batches[0].id_column) > F.try_element_at(last_ids, F.col("batch_no") + (2**bit - 1))
+        numbered = numbered.withColumn("batch_no", F.col("batch_no") + F.when(lies_beyond, 2**bit).otherwise(0))
+    return numbered

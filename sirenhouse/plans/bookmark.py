@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +35,12 @@ def stage_bookmark(warehouse: Warehouse, bronze_id: int, job: str = SILVER_JOB)
     mark = one_row(warehouse.spark, job_name=job, last_bronze_id=bronze_id, updated_utc=utc_now())
     others = warehouse.read(LOAD_MARKS).where(F.col("job_name") != job)
     return warehouse.stage_replace(LOAD_MARKS, others.unionByName(mark).coalesce(1))
+
+
+def stage_bookmarks(warehouse: Warehouse, bronze_ids: Sequence[int]) -> Mapping[int, Change]:
+    """`stage_bookmark` for the batches, numbered from 1, that end at `bronze_ids`."""
+    batch_no = F.explode(F.sequence(F.lit(1), F.lit(len(bronze_ids))))
+    marks = one_row(warehouse.spark, job_name=SILVER_JOB, updated_utc=utc_now(), batch_no=batch_no)
+    moved = marks.withColumn("last_bronze_id", F.element_at(F.lit(list(bronze_ids)), F.col("batch_no")))
+    others = warehouse.read(LOAD_MARKS).where(F.col("job_name") != SILVER_JOB).withColumn("batch_no", batch_no)
+    return warehouse.stage_batches(LOAD_MARKS, others.unionByName(moved))

@@ -20,8 +20,9 @@ class LoadOptions:
     with_summary: bool = True
 
     # Silver cuts its increment into batches in id order, and stores each with its bookmark, so a load that stops
-    # loses at most one. A batch costs some seconds besides its rows; the default keeps a cluster busy. Several
-    # batches can be stored together where `keep_batch_repeats` calls for small ones. The result is the same.
+    # resumes after the last stored one. The default keeps a cluster busy; smaller batches are worked out together
+    # and then stored one by one. Several can also be stored together, as where `keep_batch_repeats` calls for
+    # small ones. The result is the same.
     batch_size: int = 10_000_000
     batches_per_commit: int = 1
 

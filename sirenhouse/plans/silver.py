@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +17,10 @@ from sirenhouse.operators.dedupe import keep_first, unseen
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.sizes import over_all_cores
-from sirenhouse.operators.spans import Span, with_batch_no
+from sirenhouse.operators.spans import Span, in_batches, with_batch_no
 from sirenhouse.plans.archive import read_raw_history
 from sirenhouse.plans.audit import open_runs
-from sirenhouse.plans.bookmark import read_increment, stage_bookmark
+from sirenhouse.plans.bookmark import read_increment, stage_bookmark, stage_bookmarks
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.scratch import materialize
@@ -28,6 +31,13 @@ from sirenhouse.tables import CLEAN, REJECT, WITHDRAWN_RUNS, Table
 # What identifies a raw row to the sender, and so a reject.
 RAW_ROW = ("run_id", "source_row_num")
 
+# A pass over raw rows costs some seconds and a search of the history, however few they are. Small batches
+# therefore share one, up to this many rows and batches.
+PASS_ROWS = 10_000_000
+PASS_BATCHES = 256
+
+Staged = TypeVar("Staged")
+
 
 def load_silver(warehouse: Warehouse, options: LoadOptions, attempt: Attempt) -> None:
     """Load the raw rows past the bookmark or, in a full refresh, the whole raw history in place of what is stored.
@@ -42,10 +52,21 @@ def load_silver(warehouse: Warehouse, options: LoadOptions, attempt: Attempt) ->
         attempt.work_on(rowless_runs)
         return
 
-    for number, span in enumerate(whole.split(increment, options.batch_size * options.batches_per_commit)):
-        raw = span.cut(increment)
-        attempt.work_on(raw, *([] if number else [rowless_runs]))
-        _load_batch(warehouse, raw, span, options, attempt, afresh=options.full_refresh and number == 0)
+    size = options.batch_size * options.batches_per_commit
+    spans = whole.split(increment, size)
+    # The first batch goes alone, so that a load that cannot store anything fails before it has worked ahead.
+    first = next(spans)
+    attempt.work_on(first.cut(increment), rowless_runs)
+    _load_batch(warehouse, first.cut(increment), first, options, attempt, afresh=options.full_refresh)
+    warehouse.compact([CLEAN, REJECT])
+
+    while batches := list(islice(spans, min(max(PASS_ROWS // size, 1), PASS_BATCHES))):
+        raw = Span.over(batches).cut(increment)
+        if len(batches) == 1:
+            attempt.work_on(raw)
+            _load_batch(warehouse, raw, batches[0], options, attempt, afresh=False)
+        else:
+            _load_batches(warehouse, raw, batches, options, attempt)
         warehouse.compact([CLEAN, REJECT])
 
 
@@ -66,6 +87,35 @@ def _load_batch(
     attempt.complete_batch(lambda: [bookmark])
 
 
+def _load_batches(
+    warehouse: Warehouse, raw: DataFrame, batches: Sequence[Span], options: LoadOptions, attempt: Attempt
+) -> None:
+    """Work out consecutive batches in one pass. Then store each, and its bookmark after it, as `_load_batch` does."""
+    span = Span.over(batches)
+
+    def stage(table: Table, rows: DataFrame) -> Mapping[int, Change]:
+        return warehouse.stage_batches(table, in_batches(_stamped(warehouse, table, rows, span), batches))
+
+    def read(table: Table, changes: Mapping[int, Change]) -> DataFrame:
+        return warehouse.read_pieces(table, [path for change in changes.values() for path in change.pieces])
+
+    (clean, rejects), bookmarks = side_by_side(
+        warehouse.spark,
+        partial(_sort_out, warehouse, raw, options, stage),
+        partial(stage_bookmarks, warehouse, [batch.last_id for batch in batches]),
+    )
+    clean_rows, reject_rows = read(CLEAN, clean), read(REJECT, rejects)
+    for number, batch in enumerate(batches, start=1):
+        attempt.work_on(batch.cut(raw))
+        warehouse.commit(clean[number], rejects[number])
+        attempt.count(
+            rows_in=Counted(batch.cut(raw), batch.rows),
+            rows_out=Counted(batch.cut(clean_rows), clean[number].rows),
+            rows_reject=Counted(batch.cut(reject_rows), rejects[number].rows),
+        )
+        attempt.complete_batch(lambda bookmark=bookmarks[number]: [bookmark])
+
+
 def stage_silver(
     warehouse: Warehouse, raw: DataFrame, span: Span, options: LoadOptions = DEFAULT_OPTIONS, afresh: bool = False
 ) -> list[Change]:
@@ -73,31 +123,45 @@ def stage_silver(
 
     The raw fields are read, validated and hashed once; both tables are filled from the stored result.
     """
+    return _sort_out(warehouse, raw, options, partial(stage_rows, warehouse, span=span, afresh=afresh), afresh)
+
+
+def _sort_out(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    options: LoadOptions,
+    stage: Callable[[Table, DataFrame], Staged],
+    afresh: bool = False,
+) -> list[Staged]:
     assessed = materialize(assess(without_withdrawn(warehouse, over_all_cores(raw, "bronze_id"))))
     valid, invalid = assessed.where(F.isnull("error_type")), assessed.where(F.isnotnull("error_type"))
 
-    def stage_clean() -> Change:
+    def stage_clean() -> Staged:
         rows = first_records(assessed)
         if not afresh:
             rows = without_stored_records(warehouse, CLEAN, rows, valid.withColumn("record_month", record_month()))
         if options.keep_batch_repeats:
             batches = with_batch_no(raw.select("bronze_id"), "bronze_id", options.batch_size)
             rows = _with_batch_copies(rows, valid, batches)
-        return stage_rows(warehouse, CLEAN, rows, span, afresh)
+        return stage(CLEAN, rows)
 
-    def stage_rejects() -> Change:
+    def stage_rejects() -> Staged:
         stored = warehouse.read_pieces(REJECT, []) if afresh else read_pieces_of_runs(warehouse, REJECT, invalid)
-        return stage_rows(warehouse, REJECT, new_rejects(assessed, stored), span, afresh)
+        return stage(REJECT, new_rejects(assessed, stored))
 
     return side_by_side(warehouse.spark, stage_clean, stage_rejects)
 
 
 def stage_rows(warehouse: Warehouse, table: Table, rows: DataFrame, span: Span, afresh: bool = False) -> Change:
     """Stage rows from a `span` of the raw table for a silver table, with their new id and the load time."""
-    stamped = rows.withColumns({table.id_column: span.ids_after(warehouse.last_id(table)), "load_utc": utc_now()})
+    stamped = _stamped(warehouse, table, rows, span)
     return warehouse.stage_replace(table, stamped) if afresh else warehouse.stage_append(table, stamped)
 
 
+def _stamped(warehouse: Warehouse, table: Table, rows: DataFrame, span: Span) -> DataFrame:
+    return rows.withColumns({table.id_column: span.ids_after(warehouse.last_id(table)), "load_utc": utc_now()})
+
+
 def without_withdrawn(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """The raw rows that may be loaded. Those of withdrawn runs stay in the raw table as evidence."""
     return of_runs(raw, warehouse.read(WITHDRAWN_RUNS), "left_anti") if warehouse.pieces(WITHDRAWN_RUNS) else raw
