@@ -99,21 +99,27 @@ def _load_batches(
     def read(table: Table, changes: Mapping[int, Change]) -> DataFrame:
         return warehouse.read_pieces(table, [path for change in changes.values() for path in change.pieces])
 
+    attempt.work_ahead(in_batches(raw, batches))
     (clean, rejects), bookmarks = side_by_side(
         warehouse.spark,
         partial(_sort_out, warehouse, raw, options, stage),
         partial(stage_bookmarks, warehouse, [batch.last_id for batch in batches]),
     )
     clean_rows, reject_rows = read(CLEAN, clean), read(REJECT, rejects)
+    attempt.count_ahead(
+        rows_in=in_batches(raw, batches),
+        rows_out=in_batches(clean_rows, batches),
+        rows_reject=in_batches(reject_rows, batches),
+    )
     for number, batch in enumerate(batches, start=1):
-        attempt.work_on(batch.cut(raw))
-        warehouse.commit(clean[number], rejects[number])
-        attempt.count(
+        attempt.store_batch(
+            number,
+            [clean[number], rejects[number]],
+            bookmarks[number],
             rows_in=Counted(batch.cut(raw), batch.rows),
             rows_out=Counted(batch.cut(clean_rows), clean[number].rows),
             rows_reject=Counted(batch.cut(reject_rows), rejects[number].rows),
         )
-        attempt.complete_batch(lambda bookmark=bookmarks[number]: [bookmark])
 
 
 def stage_silver(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 from time import sleep
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sirenhouse.functions.times import utc_now
 from sirenhouse.operators.frames import count_by, one_row, union_all
-from sirenhouse.operators.ordering import with_new_keys
+from sirenhouse.operators.ordering import with_new_keys, with_position
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.sources.warehouse import Change, Marks, Warehouse
 from sirenhouse.tables import RUN_AUDIT, STEP_LOG
@@ -58,6 +59,9 @@ class Attempt:
         self._has_ended = False
         self._totals: Counter[str] = Counter()
         self._batch: dict[str, DataFrame] = {}
+        self._ahead: DataFrame | None = None
+        self._starts: Mapping[int, Change] = {}
+        self._successes: Mapping[int, Change] = {}
         if not self.by_run:
             self._start_under_label()
 
@@ -89,6 +93,35 @@ class Attempt:
         self.count(**measures)
         self._batch = {}
 
+    def work_ahead(self, rows: DataFrame) -> None:
+        """`work_on` for the first of several batches. The entries of each `batch_no` in `rows` are staged with it."""
+        if self.by_run:
+            numbered = with_position(_runs_of_batches(rows).distinct(), "entry")
+            step_log_id = F.col("position") + self._warehouse.last_id(STEP_LOG)
+            self._ahead = self._as_started(numbered.select("entry", "entry.*", step_log_id.alias("step_log_id")))
+            self._starts = self._warehouse.stage_batches(STEP_LOG, self._ahead)
+            self._commit_start(self._starts[1])
+
+    def count_ahead(self, **measures: DataFrame) -> None:
+        """Stage the entries with which those batches will succeed, from the rows of each measure by `batch_no`."""
+        if self.by_run:
+            counts = count_by("entry", **{name: _runs_of_batches(measures[name]) for name in MEASURES})
+            entries = self._ahead.drop(*MEASURES).join(counts, "entry")
+            self._successes = self._warehouse.stage_batches(STEP_LOG, _as_ended(entries, "SUCCESS", None, utc_now()))
+
+    def store_batch(self, number: int, rows: list[Change], last: Change, **measures: Counted) -> None:
+        """Commit in turn the start of one of those batches, its `rows`, and its `last` change with its success."""
+        if self.by_run and not self._started:
+            self._commit_start(self._starts[number])
+        self._warehouse.commit(*rows)
+        self.count(**measures)
+        if self.by_run:
+            self._warehouse.commit(last, replace(self._successes[number], replaces=self._started.pieces))
+            self._started, self._has_ended = None, True
+        else:
+            self._warehouse.commit(last)
+        self._batch = {}
+
     def end(self, error: Exception | None = None) -> None:
         """End the entries that are still open. An error is logged even if none is."""
         status = "FAILED" if error else "SUCCESS"
@@ -110,9 +143,14 @@ class Attempt:
         self._start(one_row(self._warehouse.spark, run_id=self._label, step_log_id=step_log_id))
 
     def _start(self, runs: DataFrame) -> None:
+        self._commit_start(self._warehouse.stage_append(STEP_LOG, self._as_started(runs)))
+
+    def _as_started(self, runs: DataFrame) -> DataFrame:
         known = {"step_name": F.lit(self._step_name), "step_status": F.lit("STARTED"), "started_utc": utc_now()}
         not_yet_known = dict.fromkeys(("ended_utc", *MEASURES, "error_message"), F.lit(None))
-        started = self._warehouse.stage_append(STEP_LOG, runs.withColumns(known | not_yet_known))
+        return runs.withColumns(known | not_yet_known)
+
+    def _commit_start(self, started: Change) -> None:
         if started.rows:
             self._warehouse.commit(started)
             self._started = started
@@ -128,9 +166,16 @@ class Attempt:
         return entries.withColumns({name: F.zeroifnull(name) if name in batch else F.lit(0) for name in MEASURES})
 
     def _stage_end(self, entries: DataFrame, status: str, message: str | None, now: Column) -> Change:
-        outcome = {"step_status": F.lit(status), "error_message": F.lit(message)}
-        ended = entries.withColumns(outcome).withColumn("ended_utc", F.greatest("started_utc", now))
-        return self._warehouse.stage_replace(STEP_LOG, ended, self._started.pieces)
+        return self._warehouse.stage_replace(STEP_LOG, _as_ended(entries, status, message, now), self._started.pieces)
+
+
+def _as_ended(entries: DataFrame, status: str, message: str | None, now: Column) -> DataFrame:
+    outcome = {"step_status": F.lit(status), "error_message": F.lit(message)}
+    return entries.withColumns(outcome).withColumn("ended_utc", F.greatest("started_utc", now))
+
+
+def _runs_of_batches(rows: DataFrame) -> DataFrame:
+    return rows.select(F.struct("batch_no", F.lower("run_id").alias("run_id")).alias("entry"))
 
 
 @contextmanager

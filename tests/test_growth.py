@@ -4,11 +4,16 @@ from collections import Counter
 
 import pytest
 
+from sirenhouse.jobs.drills import DrillStopError
 from sirenhouse.jobs.silver_loads import catch_up
 from sirenhouse.operators.spans import Span, in_batches, with_batch_no
+from sirenhouse.plans.bookmark import read_bookmark
+from sirenhouse.plans.options import LoadOptions
+from sirenhouse.plans.runner import run_load
+from sirenhouse.plans.steps import MEASURES
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import CLEAN, REJECT
-from tests.building import frame, raw_row, tuples, write_export
+from sirenhouse.tables import CLEAN, LOAD_MARKS, REJECT, STEP_LOG
+from tests.building import LOAD_TIME, frame, raw_row, tuples, write_export
 from tests.measuring import measured
 
 # Records that are sent up to twice, with every fifth row invalid, in runs of seven rows.
@@ -38,3 +43,40 @@ def test_more_batches_take_no_more_jobs_and_each_commits_its_own_rows(spark, tmp
         assert [piece.rows for piece in stored] == [batch[column] for batch in batches if batch[column]]
     counties = Counter(county for (county,) in tuples(warehouse.read(CLEAN), "incident_county"))
     assert counties == {row["incident_county"]: 1 for row in BACKLOG if row["incident_county"]}
+
+
+@pytest.fixture
+def audited(tmp_path):
+    runs = Counter(row["run_id"] for row in BACKLOG)
+    known = {"file_name": "feed.csv", "run_status": "RUNNING", "started_utc": LOAD_TIME}
+    audit = [{"run_id": run, "rows_bronze": rows, **known} for run, rows in runs.items()]
+    return write_export(tmp_path, ems_raw=BACKLOG, run_audit=audit)
+
+
+def test_logging_more_batches_under_their_runs_takes_no_more_jobs(spark, audited, monkeypatch):
+    def load(batch_size):
+        with measured(spark) as work:
+            run_load(loaded := Warehouse.sandbox(spark, audited), LoadOptions(silver_only=True, batch_size=batch_size))
+        return work.jobs, tuples(loaded.read(STEP_LOG), "run_id", "step_status", *MEASURES)
+
+    few_jobs, log = load(12)
+    assert 0 < load(3)[0] < few_jobs * 1.2
+    monkeypatch.setattr("sirenhouse.plans.silver.PASS_BATCHES", 1)
+    assert log == load(12)[1]
+
+
+def test_a_load_that_stops_within_a_pass_has_stored_no_later_batch(spark, audited):
+    class Stopping(Warehouse):
+        def commit(self, *changes, **options):
+            if any(change.table == LOAD_MARKS for change in changes) and read_bookmark(self) == 6**3:
+                raise DrillStopError
+            super().commit(*changes, **options)
+
+    with pytest.raises(DrillStopError):
+        run_load(stopped := Stopping.sandbox(spark, audited), LoadOptions(silver_only=True, batch_size=3))
+    assert tuples(stopped.read(CLEAN), "bronze_id") == [(n**3,) for n in (1, 2, 3, 4, 6, 7, 8, 9)]
+    assert [entry[1:] for entry in tuples(stopped.read(STEP_LOG), "step_log_id", "step_status", *MEASURES)] == [
+        ("SUCCESS", 3, 3, 0),
+        ("SUCCESS", 3, 2, 1),
+        ("FAILED", 3, 3, 0),
+    ]
