@@ -12,6 +12,8 @@ from sirenhouse.operators.ordering import with_position
 from sirenhouse.scratch import materialize
 
 SPANS_PER_FETCH = 1000
+# With more rows than this, what a load moves costs more than the number of its jobs.
+BULK_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,10 @@ class Span:
         """Consecutive `spans` as one."""
         return cls(spans[0].id_column, spans[0].first_id, spans[-1].last_id, sum(span.rows for span in spans))
 
+    @property
+    def is_bulk(self) -> bool:
+        return self.rows > BULK_ROWS
+
     def cut(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that lie in the span. The filter reaches the Parquet statistics."""
         return rows.where(F.col(self.id_column).between(self.first_id, self.last_id)) if self.rows else rows.limit(0)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from sirenhouse.functions.reuse import built_once
 from sirenhouse.functions.times import date_key
 from sirenhouse.models.symptoms import with_standard_symptoms
-from sirenhouse.operators.dedupe import keep_first
+from sirenhouse.operators.dedupe import keep_first, thin_out
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.spans import Span
@@ -21,7 +21,7 @@ from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.plans.summary import stage_added_summaries, stage_whole_summary
 from sirenhouse.scratch import materialize, materialize_observed
-from sirenhouse.sources.indexes import record_month, without_stored_records
+from sirenhouse.sources.indexes import record_month, with_digest, without_stored_records
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DATE_KEYS, FACT, Table
 
@@ -92,20 +92,25 @@ def stage_star(
         partial(stage_calendar, warehouse, clean, afresh),
         partial(warehouse.last_id, FACT),
     )
-    # Keys are looked up first, so that the shuffle by record carries numbers instead of text.
+    # Keys are looked up first, so that a shuffle by record carries numbers instead of text.
     keyed = (
         with_member_keys(warehouse, clean, members, options.ignore_case)
         .withColumns(_date_keys())
         .withColumn("encounter_key", span.ids_after(last_key))
         .withColumnRenamed("source_row_num", "source_row_number")
     )
-    facts = keep_first(keyed, ["record_hash"], "encounter_key")
-    if not afresh:
-        facts = without_stored_records(warehouse, FACT, facts, arriving=clean, after=after)
-    if options.keep_batch_repeats:
-        new = materialize(facts.select("record_hash"))
-        facts = lookup(keyed, new, ["record_hash"], spread_by=["encounter_key"], how="left_semi")
 
+    def new_records(candidates: DataFrame) -> DataFrame:
+        candidates = with_digest(candidates)
+        rows = keep_first(candidates, ["digest"], "silver_id")
+        if not afresh:
+            rows = without_stored_records(warehouse, FACT, rows, arriving=clean, after=after)
+        if options.keep_batch_repeats:
+            new = materialize(rows.select("digest"))
+            rows = lookup(candidates, new, ["digest"], spread_by=["silver_id"], how="left_semi")
+        return rows
+
+    facts = thin_out(keyed, span, new_records, clean.select("silver_id", "record_hash"))
     if afresh:
         return [calendar, *members.changes, warehouse.stage_replace(FACT, facts)]
     warehouse.commit(calendar, *members.changes)

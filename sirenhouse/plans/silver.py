@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sirenhouse import feed
 from sirenhouse.functions.records import error_type, fingerprint, with_typed_values
 from sirenhouse.functions.times import utc_now
-from sirenhouse.operators.dedupe import keep_first, unseen
+from sirenhouse.operators.dedupe import keep_first, thin_out, unseen
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.parallel import side_by_side
 from sirenhouse.operators.sizes import over_all_cores
@@ -24,7 +24,7 @@ from sirenhouse.plans.bookmark import read_increment, stage_bookmark, stage_book
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.scratch import materialize
-from sirenhouse.sources.indexes import of_runs, read_pieces_of_runs, record_month, without_stored_records
+from sirenhouse.sources.indexes import of_runs, read_pieces_of_runs, record_month, with_digest, without_stored_records
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import CLEAN, REJECT, WITHDRAWN_RUNS, Table
 
@@ -102,7 +102,7 @@ def _load_batches(
     attempt.work_ahead(in_batches(raw, batches))
     (clean, rejects), bookmarks = side_by_side(
         warehouse.spark,
-        partial(_sort_out, warehouse, raw, options, stage),
+        partial(_sort_out, warehouse, raw, span, options, stage),
         partial(stage_bookmarks, warehouse, [batch.last_id for batch in batches]),
     )
     clean_rows, reject_rows = read(CLEAN, clean), read(REJECT, rejects)
@@ -129,12 +129,13 @@ def stage_silver(
 
     The raw fields are read, validated and hashed once; both tables are filled from the stored result.
     """
-    return _sort_out(warehouse, raw, options, partial(stage_rows, warehouse, span=span, afresh=afresh), afresh)
+    return _sort_out(warehouse, raw, span, options, partial(stage_rows, warehouse, span=span, afresh=afresh), afresh)
 
 
 def _sort_out(
     warehouse: Warehouse,
     raw: DataFrame,
+    span: Span,
     options: LoadOptions,
     stage: Callable[[Table, DataFrame], Staged],
     afresh: bool = False,
@@ -142,14 +143,18 @@ def _sort_out(
     assessed = materialize(assess(without_withdrawn(warehouse, over_all_cores(raw, "bronze_id"))))
     valid, invalid = assessed.where(F.isnull("error_type")), assessed.where(F.isnotnull("error_type"))
 
-    def stage_clean() -> Staged:
-        rows = first_records(assessed)
+    def new_records(candidates: DataFrame) -> DataFrame:
+        rows = first_records(candidates, "digest")
         if not afresh:
             rows = without_stored_records(warehouse, CLEAN, rows, valid.withColumn("record_month", record_month()))
         if options.keep_batch_repeats:
             batches = with_batch_no(raw.select("bronze_id"), "bronze_id", options.batch_size)
-            rows = _with_batch_copies(rows, valid, batches)
-        return stage(CLEAN, rows)
+            rows = _with_batch_copies(rows, candidates, batches)
+        return rows
+
+    def stage_clean() -> Staged:
+        rows = with_digest(valid)
+        return stage(CLEAN, thin_out(rows, span, new_records, rows.select("bronze_id", "digest", "error_type")))
 
     def stage_rejects() -> Staged:
         stored = warehouse.read_pieces(REJECT, []) if afresh else read_pieces_of_runs(warehouse, REJECT, invalid)
@@ -180,10 +185,10 @@ def assess(raw: DataFrame) -> DataFrame:
     return with_typed_values(checked.withColumn("snapshot", snapshot))
 
 
-def first_records(assessed: DataFrame) -> DataFrame:
+def first_records(assessed: DataFrame, identity: str = "record_hash") -> DataFrame:
     """The first valid row of each record."""
     valid = assessed.where(F.isnull("error_type")).drop("error_type", "snapshot")
-    return keep_first(valid, ["record_hash"], "bronze_id")
+    return keep_first(valid, [identity], "bronze_id")
 
 
 def new_rejects(assessed: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -197,5 +202,5 @@ def new_rejects(assessed: DataFrame, rejects: DataFrame) -> DataFrame:
 def _with_batch_copies(first: DataFrame, valid: DataFrame, batches: DataFrame) -> DataFrame:
     """The `valid` rows that are copies of a `first` one in the same batch, that one included."""
     numbered = materialize(valid.join(batches.hint("merge"), "bronze_id"))
-    firsts = numbered.join(first.select("bronze_id").hint("merge"), "bronze_id").select("record_hash", "batch_no")
-    return lookup(numbered, materialize(firsts), ["record_hash", "batch_no"], spread_by=["bronze_id"], how="left_semi")
+    firsts = numbered.join(first.select("bronze_id").hint("merge"), "bronze_id").select("digest", "batch_no")
+    return lookup(numbered, materialize(firsts), ["digest", "batch_no"], spread_by=["bronze_id"], how="left_semi")

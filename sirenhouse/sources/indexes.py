@@ -41,26 +41,33 @@ def record_month() -> Column:
     return F.when(F.isnotnull("bronze_id"), month_key("incident_date"))
 
 
+def with_digest(rows: DataFrame) -> DataFrame:
+    """Add `digest`, which tells records apart as their record_hash does, in half the bytes."""
+    return rows.withColumn("digest", _digest())
+
+
 def without_stored_records(
     warehouse: Warehouse, table: Table, rows: DataFrame, arriving: DataFrame, after: Sequence[Change] = ()
 ) -> DataFrame:
-    """The `rows`, one per record_hash, that `table` lacks. `arriving` is a cheap scan of their hashes and months."""
+    """The `rows`, one per `digest`, that `table` lacks. `arriving` is a cheap scan of their hashes and months."""
     indexes, recent = _indexed_pieces(warehouse, table, after)
     if indexes:
         months = [month for (month,) in arriving.select("record_month").distinct().collect()]
         in_reach = F.lit(True) if None in months else F.isnull("record_month") | F.col("record_month").isin(months)
-        asked = arriving.select("record_hash").distinct().withColumn("digest", _digest()).hint("merge")
+        asked = with_digest(arriving).select("digest").distinct()
         found = (
-            asked.join(_read_records(warehouse.spark, same_size).where(in_reach), "digest", "left_semi")
+            asked.repartition(_buckets(next(iter(same_size))), "digest")
+            .hint("merge")
+            .join(_read_records(warehouse.spark, same_size).where(in_reach), "digest")
             for same_size in _by_size(indexes)
         )
-        rows = unseen(rows, union_all(found), ["record_hash"])
+        rows = unseen(rows, union_all(found), ["digest"])
     if recent:
         # Bounded: MOST_UNINDEXED_ROWS digests of at most 32 bytes. Only staged pieces can add to that.
         known = warehouse.read_pieces(table, recent).select(_digest().alias("digest"))
         if after:
-            return unseen(rows.withColumn("digest", _digest()), known, ["digest"]).drop("digest")
-        rows = rows.join(F.broadcast(known), _digest() == F.col("digest"), "left_anti")
+            return unseen(rows, known, ["digest"])
+        rows = rows.join(F.broadcast(known), "digest", "left_anti")
     return rows
 
 

@@ -1,18 +1,21 @@
 """Jobs, shuffled bytes and rows per task, which must not grow faster than the input."""
 
+import random
 from collections import Counter
 
 import pytest
 
 from sirenhouse.jobs.drills import DrillStopError
 from sirenhouse.jobs.silver_loads import catch_up
+from sirenhouse.operators.dedupe import keep_first, thin_out
+from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING
 from sirenhouse.operators.spans import Span, in_batches, with_batch_no
 from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
 from sirenhouse.plans.steps import MEASURES
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import CLEAN, LOAD_MARKS, REJECT, STEP_LOG
+from sirenhouse.tables import CLEAN, FACT, LOAD_MARKS, REJECT, STEP_LOG
 from tests.building import LOAD_TIME, frame, raw_row, tuples, write_export
 from tests.measuring import measured
 
@@ -80,3 +83,35 @@ def test_a_load_that_stops_within_a_pass_has_stored_no_later_batch(spark, audite
         ("SUCCESS", 3, 2, 1),
         ("FAILED", 3, 3, 0),
     ]
+
+
+@pytest.fixture
+def in_bulk(monkeypatch):
+    """Treat every load as a large one."""
+    monkeypatch.setattr("sirenhouse.operators.spans.BULK_ROWS", 0)
+
+
+@pytest.mark.parametrize(
+    "ids, limit",
+    [(range(-130, 130), 2**20), (range(200), -1), ([-(2**63), 0, 63, 2**63 - 1], 2**20), ([1, 1, 2, None], 2**20)],
+)
+def test_thinning_out_keeps_what_choosing_from_whole_rows_does(spark, in_bulk, configure, ids, limit):
+    def choose(rows):
+        return keep_first(rows, ["key"], "id")
+
+    configure(BROADCAST_LIMIT_SETTING, limit)
+    rows = frame(spark, id=ids, key=[(n or 0) ** 2 % 189 for n in ids], text=[str(n) for n in ids])
+    assert Counter(thin_out(rows, Span.of(rows, "id"), choose, rows.drop("text")).collect()) == Counter(
+        choose(rows).collect()
+    )
+
+
+@pytest.mark.parametrize("keep_batch_repeats, kept", [(False, [1, 3, 5]), (True, [1, 2, 3, 5, 6])])
+def test_a_large_load_shuffles_no_whole_row(spark, tmp_path, in_bulk, keep_batch_repeats, kept):
+    ballast = random.Random(1).randbytes(50_000).hex()
+    rows = [raw_row(n, incident_county=f"County {(n + 1) // 2}", file_name=ballast) for n in range(1, 7)]
+    warehouse = Warehouse.sandbox(spark, write_export(tmp_path, ems_raw=rows))
+    with measured(spark) as work:
+        run_load(warehouse, LoadOptions(keep_batch_repeats=keep_batch_repeats, batch_size=3, batches_per_commit=2))
+    assert 0 < work.shuffled_bytes < len(ballast) / 2
+    assert tuples(warehouse.read(FACT), "source_row_number", "file_name") == [(n, ballast) for n in kept]
