@@ -14,6 +14,7 @@ from sirenhouse.operators.joins import lookup
 from sirenhouse.plans.bronze import load_bronze
 from sirenhouse.plans.runner import load_files
 from sirenhouse.scratch import materialize
+from sirenhouse.sources.indexes import with_digest
 from sirenhouse.sources.landing import land_waiting_files, scan_lines
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, LAYER_TABLES, RAW, REJECT, RUN_AUDIT, Table
@@ -66,18 +67,28 @@ def delta_file_load(spark: SparkSession, location: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark, location, LAYER_TABLES)
     last_id = warehouse.last_id(RAW)
     load_files(warehouse, land_waiting_files(spark, location))
+    return trace_rows(warehouse, last_id)
 
-    appended = warehouse.read_above(RAW, last_id).select(
+
+def trace_rows(warehouse: Warehouse, last_id: int) -> DataFrame:
+    """What became of each raw row above `last_id`, as the clean table and the fact show it."""
+    hashed = warehouse.read_above(RAW, last_id).select(
         "bronze_id", "file_name", "source_row_num", fingerprint().alias("record_hash"), is_valid().alias("is_valid")
     )
+    appended = materialize(hashed)
     traces = union_all(
         [
+            appended.select("record_hash", F.lit(True).alias("is_asked")),
             warehouse.read(CLEAN).where(F.col("bronze_id") > last_id).select("record_hash", "bronze_id"),
-            warehouse.read(FACT).select("record_hash", "encounter_key"),
+            warehouse.read(FACT).select("record_hash", F.lit(True).alias("is_fact")),
         ]
     )
-    records = traces.groupBy("record_hash").agg(
-        F.min("bronze_id").alias("loaded_from"), F.min("encounter_key").alias("encounter_key")
+    # The history is shuffled once, as bare digests. Only the records of these rows go on to the lookup.
+    by_record = with_digest(traces).groupBy("digest")
+    records = by_record.agg(
+        F.min("bronze_id").alias("loaded_from"),
+        F.bool_or("is_fact").alias("is_fact"),
+        F.bool_or("is_asked").alias("is_asked"),
     )
     outcome = (
         F.when(~F.col("is_valid"), "REJECTED")
@@ -85,12 +96,12 @@ def delta_file_load(spark: SparkSession, location: str) -> DataFrame:
         .when(F.col("loaded_from") == F.col("bronze_id"), "NEW")
         .otherwise("REPEAT")
     )
-    return lookup(materialize(appended), records, ["record_hash"], spread_by=["bronze_id"]).select(
+    return lookup(with_digest(appended), records.where("is_asked"), ["digest"], spread_by=["bronze_id"]).select(
         "file_name",
         "source_row_num",
         "record_hash",
         outcome.alias("outcome"),
-        F.isnotnull("encounter_key").alias("published"),
+        F.isnotnull("is_fact").alias("published"),
     )
 
 

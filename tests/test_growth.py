@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from sirenhouse.jobs.drills import DrillStopError
+from sirenhouse.jobs.file_loads import trace_rows
 from sirenhouse.jobs.silver_loads import catch_up
 from sirenhouse.operators.dedupe import keep_first, thin_out
 from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING
@@ -16,7 +17,7 @@ from sirenhouse.plans.runner import run_load
 from sirenhouse.plans.steps import MEASURES
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, FACT, LOAD_MARKS, REJECT, STEP_LOG
-from tests.building import LOAD_TIME, frame, raw_row, tuples, write_export
+from tests.building import LOAD_TIME, fact_row, frame, raw_row, record_hash, tuples, write_export
 from tests.measuring import measured
 
 # Records that are sent up to twice, with every fifth row invalid, in runs of seven rows.
@@ -115,3 +116,17 @@ def test_a_large_load_shuffles_no_whole_row(spark, tmp_path, in_bulk, keep_batch
         run_load(warehouse, LoadOptions(keep_batch_repeats=keep_batch_repeats, batch_size=3, batches_per_commit=2))
     assert 0 < work.shuffled_bytes < len(ballast) / 2
     assert tuples(warehouse.read(FACT), "source_row_number", "file_name") == [(n, ballast) for n in kept]
+
+
+def drawn_hashes(count):
+    return [random.Random(seed).randbytes(32).hex().upper() for seed in range(count)]
+
+
+def test_tracing_rows_shuffles_less_than_the_hashes_of_the_history(spark, tmp_path, no_broadcasts):
+    rows = [raw_row(1), raw_row(2, incident_county="")]
+    hashes = [record_hash(rows[0]), *drawn_hashes(3000)]
+    facts = [fact_row(key, record_hash=text) for key, text in enumerate(hashes, start=1)]
+    warehouse = Warehouse.open(spark, write_export(tmp_path, ems_raw=rows, fact_encounter=facts))
+    with measured(spark) as work:
+        assert tuples(trace_rows(warehouse, 0), "outcome", "published") == [("KNOWN", True), ("REJECTED", False)]
+    assert 0 < work.shuffled_bytes < 56 * len(facts)
