@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sirenhouse import feed
 from sirenhouse.functions.text import is_blank
 from sirenhouse.functions.times import key_date, whole_seconds
+from sirenhouse.operators.counting import in_bounded_tasks
 from sirenhouse.operators.frames import any_of, listing, translate, unfold, union_all
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import DIMENSIONS, ROLES, VALUES, all_members, natural_key
@@ -95,11 +96,13 @@ def key_uniqueness_check(spark: SparkSession, location: str) -> DataFrame:
     rules = listing(spark, "rule_name", [*UNIQUE_KEYS, *(dimension.name for dimension in DIMENSIONS)])
 
     values = union_all([*ids, natural_keys, rules])
-    return values.groupBy("rule_name").agg(
+    report = values.groupBy("rule_name").agg(
         F.zeroifnull(F.sum("count")).alias("checked_rows"),
         F.count_if(F.col("count") > 1).alias("repeated_keys"),
         F.zeroifnull(F.sum(F.col("count") - 1)).alias("surplus_rows"),
     )
+    sizes = union_all(rows.groupBy().count() for rows in (members, *map(warehouse.read, (RAW, CLEAN, FACT))))
+    return in_bounded_tasks(report, max(rows for (rows,) in sizes.collect()))
 
 
 def required_value_check(spark: SparkSession, location: str) -> DataFrame:

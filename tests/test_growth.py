@@ -15,6 +15,7 @@ from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
 from sirenhouse.plans.steps import MEASURES
+from sirenhouse.quality.integrity import constraint_violations
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, FACT, LOAD_MARKS, REJECT, STEP_LOG
 from tests.building import LOAD_TIME, fact_row, frame, raw_row, record_hash, tuples, write_export
@@ -130,3 +131,18 @@ def test_tracing_rows_shuffles_less_than_the_hashes_of_the_history(spark, tmp_pa
     with measured(spark) as work:
         assert tuples(trace_rows(warehouse, 0), "outcome", "published") == [("KNOWN", True), ("REJECTED", False)]
     assert 0 < work.shuffled_bytes < 56 * len(facts)
+
+
+@pytest.fixture
+def twenty_tasks_of_rows(tmp_path, monkeypatch):
+    """An export of 2,000 raw rows, of which a task should take 100. Ten row numbers occur twice."""
+    monkeypatch.setattr("sirenhouse.operators.counting.ROWS_PER_TASK", 100)
+    rows = [raw_row(n, source_row_num=n % 1990, primary_symptom=f"Symptom {n % 1999}") for n in range(2000)]
+    return write_export(tmp_path, ems_raw=rows)
+
+
+def test_the_constraint_gate_gives_a_task_a_bounded_number_of_keys(spark, twenty_tasks_of_rows):
+    with measured(spark) as work:
+        found = tuples(constraint_violations(spark, twenty_tasks_of_rows))
+    assert [rule for rule in found if rule[-1]] == [("UNIQUE", "raw_lineage", 10)]
+    assert 0 < work.most_rows_per_task <= 100
