@@ -15,7 +15,7 @@ from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
 from sirenhouse.plans.steps import MEASURES
-from sirenhouse.quality.integrity import constraint_violations
+from sirenhouse.quality.integrity import constraint_violations, key_uniqueness_check
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, FACT, LOAD_MARKS, REJECT, STEP_LOG
 from tests.building import LOAD_TIME, fact_row, frame, raw_row, record_hash, tuples, write_export
@@ -146,3 +146,17 @@ def test_the_constraint_gate_gives_a_task_a_bounded_number_of_keys(spark, twenty
         found = tuples(constraint_violations(spark, twenty_tasks_of_rows))
     assert [rule for rule in found if rule[-1]] == [("UNIQUE", "raw_lineage", 10)]
     assert 0 < work.most_rows_per_task <= 100
+
+
+def test_the_uniqueness_check_bounds_its_tasks_and_leaves_the_session_as_it_was(spark, twenty_tasks_of_rows):
+    def settings():
+        return [spark.conf.get(f"spark.sql.{name}") for name in ("shuffle.partitions", merging)]
+
+    merging = "adaptive.coalescePartitions.enabled"
+    before = settings()
+    with measured(spark) as work:
+        found = tuples(key_uniqueness_check(spark, twenty_tasks_of_rows))
+    assert len(found) == 12
+    assert [rule for rule in found if rule[1]] == [("raw_id", 2000, 0, 0), ("raw_lineage", 2000, 10, 10)]
+    assert 0 < work.most_rows_per_task <= 100
+    assert settings() == before
