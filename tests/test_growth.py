@@ -9,7 +9,7 @@ from sirenhouse.jobs.drills import DrillStopError
 from sirenhouse.jobs.file_loads import trace_rows
 from sirenhouse.jobs.silver_loads import catch_up
 from sirenhouse.operators.dedupe import keep_first, thin_out
-from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING
+from sirenhouse.operators.sizes import BROADCAST_LIMIT_SETTING, fits_broadcast
 from sirenhouse.operators.spans import Span, in_batches, with_batch_no
 from sirenhouse.plans.bookmark import read_bookmark
 from sirenhouse.plans.options import LoadOptions
@@ -160,3 +160,14 @@ def test_the_uniqueness_check_bounds_its_tasks_and_leaves_the_session_as_it_was(
     assert [rule for rule in found if rule[1]] == [("raw_id", 2000, 0, 0), ("raw_lineage", 2000, 10, 10)]
     assert 0 < work.most_rows_per_task <= 100
     assert settings() == before
+
+
+def test_measuring_the_keys_of_a_cached_batch_does_not_gather_its_partitions_in_one_task(spark):
+    batch = spark.range(1000).repartition(16, "id").persist()
+    try:
+        batch.count()
+        with measured(spark) as work:
+            assert fits_broadcast(batch.distinct().selectExpr("string(id) AS key"))
+    finally:
+        batch.unpersist()
+    assert {stage.numTasks() for stage in work.stages if stage.inputBytes()} == {16}
