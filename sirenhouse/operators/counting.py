@@ -28,5 +28,10 @@ def in_bounded_tasks(summary: DataFrame, rows: int) -> DataFrame:
         return materialize(summary)
 
 
+def in_slices(table: DataFrame, id_column: str, rows: int) -> DataFrame:
+    """`table`, which has so many `rows`, dealt evenly to tasks. A scan gives each a whole row group, however large."""
+    return table if rows <= ROWS_PER_TASK else table.repartition(_tasks_for(table.sparkSession, rows), id_column)
+
+
 def _tasks_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)

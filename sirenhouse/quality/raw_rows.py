@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sirenhouse import feed
 from sirenhouse.functions.records import error_type, is_valid, with_typed_values
 from sirenhouse.functions.text import canonical, is_blank, null_to_empty
+from sirenhouse.operators.counting import in_bounded_tasks, in_slices
 from sirenhouse.operators.edits import nearest_within_one_edit
 from sirenhouse.operators.frames import listing, unfold, union_all
 from sirenhouse.operators.ordering import top_rows
@@ -26,7 +27,9 @@ def raw_typed_view(spark: SparkSession, location: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Missing, padded, distinct and dominant values of each raw field, to decide on rules and widths."""
-    raw = Warehouse.open(spark, location).read(RAW)
+    stored = Warehouse.open(spark, location).read(RAW)
+    rows = stored.count()
+    raw = in_slices(stored, "bronze_id", rows)
     # Fields go by their number, which keeps the shuffle of all distinct values narrow.
     cells = raw.select(unfold(["field_no", "text"], enumerate(map(F.col, feed.RAW_FIELDS))))
     values = cells.groupBy("field_no", F.trim("text").alias("value")).agg(
@@ -50,7 +53,8 @@ def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:
         F.min_by("value", F.when(is_filled, F.struct(-F.col("rows"), "value"))).alias("top_value"),
         F.max(F.when(is_filled, F.col("rows")).otherwise(0)).alias("top_rows"),
     )
-    return profile.select(F.get(F.lit(list(feed.RAW_FIELDS)), "field_no").alias("field_name"), *profile.columns[1:])
+    named = profile.select(F.get(F.lit(list(feed.RAW_FIELDS)), "field_no").alias("field_name"), *profile.columns[1:])
+    return in_bounded_tasks(named, rows)
 
 
 def conversion_loss_report(spark: SparkSession, location: str) -> DataFrame:

@@ -16,6 +16,7 @@ from sirenhouse.plans.options import LoadOptions
 from sirenhouse.plans.runner import run_load
 from sirenhouse.plans.steps import MEASURES
 from sirenhouse.quality.integrity import constraint_violations, key_uniqueness_check
+from sirenhouse.quality.raw_rows import raw_column_profile
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.tables import CLEAN, FACT, LOAD_MARKS, REJECT, STEP_LOG
 from tests.building import LOAD_TIME, fact_row, frame, raw_row, record_hash, tuples, write_export
@@ -171,3 +172,10 @@ def test_measuring_the_keys_of_a_cached_batch_does_not_gather_its_partitions_in_
     finally:
         batch.unpersist()
     assert {stage.numTasks() for stage in work.stages if stage.inputBytes()} == {16}
+
+
+def test_the_profile_gives_a_task_a_bounded_number_of_values(spark, twenty_tasks_of_rows):
+    with measured(spark) as work:
+        profile = tuples(raw_column_profile(spark, twenty_tasks_of_rows), "field_name", "distinct_values", "top_rows")
+    assert ("primary_symptom", 1999, 2) in profile
+    assert 0 < work.most_rows_per_task <= 150
