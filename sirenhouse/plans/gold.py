@@ -21,7 +21,7 @@ from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.plans.summary import stage_added_summaries, stage_whole_summary
 from sirenhouse.scratch import materialize, materialize_observed
-from sirenhouse.sources.indexes import record_month, with_digest, without_stored_records
+from sirenhouse.sources.indexes import record_month, scan_allowance, with_digest, without_stored_records
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY, DATE_KEYS, FACT, Table
 
@@ -50,7 +50,7 @@ def load_gold(warehouse: Warehouse, options: LoadOptions, attempt: Attempt) -> N
     star, summary = side_by_side(
         warehouse.spark,
         lambda: [] if is_idle else stage_star(warehouse, clean, span, options),
-        lambda: _stage_summary(warehouse, options, reached),
+        lambda: _stage_summary(warehouse, span, options, reached),
     )
     marks = {(FACT, TAKEN_THROUGH): reached}
     if summary:
@@ -128,11 +128,11 @@ def _date_keys() -> dict[str, Column]:
     return {key: date_key(time) for time, key in DATE_KEYS.items()}
 
 
-def _stage_summary(warehouse: Warehouse, options: LoadOptions, reached: int | None) -> list[Change]:
+def _stage_summary(warehouse: Warehouse, span: Span, options: LoadOptions, reached: int | None) -> list[Change]:
     clean = unpublished_rows(warehouse, DAILY_SUMMARY, options)
     if options.full_refresh:
         # A summary that is switched off is emptied, since it would describe a star that no longer exists.
         return [stage_whole_summary(warehouse, clean if options.with_summary else clean.limit(0))]
     if options.with_summary and warehouse.mark(DAILY_SUMMARY, TAKEN_THROUGH) != reached:
-        return [stage_added_summaries(warehouse, clean)]
+        return [stage_added_summaries(warehouse, clean, scan_allowance(span))]
     return []

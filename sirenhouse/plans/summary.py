@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sirenhouse.functions.text import count_yes
 from sirenhouse.functions.times import key_date, utc_now
 from sirenhouse.scratch import materialize
-from sirenhouse.sources.indexes import pieces_with_runs, read_runs, run_ids, stage_replace_runs
+from sirenhouse.sources.indexes import of_runs, pieces_with_runs, read_runs, run_ids, stage_replace_runs
 from sirenhouse.sources.warehouse import Change, Warehouse
 from sirenhouse.star import UNKNOWN, read_star
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY
@@ -49,21 +49,29 @@ def summarise_runs(warehouse: Warehouse, runs: DataFrame) -> None:
     warehouse.commit(stage_run_summaries(warehouse, runs))
 
 
-def stage_run_summaries(warehouse: Warehouse, runs: DataFrame, after: Sequence[Change] = ()) -> Change:
-    """Summarise `runs` again from all their clean rows. Only the pieces that hold these runs are read."""
+def stage_run_summaries(
+    warehouse: Warehouse, runs: DataFrame, after: Sequence[Change] = (), may_scan: int = 0
+) -> Change:
+    """Summarise `runs` again from all their clean rows.
+
+    Only the pieces that hold these runs are read, unless the whole table has fewer rows than `may_scan`.
+    """
     wanted = materialize(run_ids(runs))
-    rows = _summary_rows(read_runs(warehouse, CLEAN, wanted, after))
-    return stage_replace_runs(warehouse, DAILY_SUMMARY, wanted, rows)
+    if may_scan and warehouse.count(CLEAN) < may_scan:
+        clean = of_runs(warehouse.read(CLEAN, after), wanted)
+    else:
+        clean = read_runs(warehouse, CLEAN, wanted, after)
+    return stage_replace_runs(warehouse, DAILY_SUMMARY, wanted, _summary_rows(clean))
 
 
-def stage_added_summaries(warehouse: Warehouse, added: DataFrame) -> Change:
+def stage_added_summaries(warehouse: Warehouse, added: DataFrame, may_scan: int = 0) -> Change:
     """Bring the summary up to date with `added`, all the clean rows that it has not yet taken in.
 
     Usually they belong to new runs, and older clean rows are not read at all. Only if a run is in the summary
     already, as after a backfill, are their runs counted again.
     """
     if pieces_with_runs(warehouse, DAILY_SUMMARY, added):
-        return stage_run_summaries(warehouse, added)
+        return stage_run_summaries(warehouse, added, may_scan=may_scan)
     return warehouse.stage_append(DAILY_SUMMARY, _summary_rows(added))
 
 

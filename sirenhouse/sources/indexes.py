@@ -26,10 +26,13 @@ from sirenhouse.operators.dedupe import unseen
 from sirenhouse.operators.frames import union_all
 from sirenhouse.operators.joins import lookup
 from sirenhouse.operators.sizes import stored_bytes
+from sirenhouse.operators.spans import Span
 from sirenhouse.sources.warehouse import Change, Warehouse, piece_name, scanned_piece
 from sirenhouse.tables import CLEAN, Table
 
 MOST_UNINDEXED_ROWS = 200_000
+# A bulk of new rows reads up to this many times as many stored ones directly, sooner than index them first.
+SCAN_FACTOR = 16
 # So many indexes of one size are merged into one, with this many times the buckets.
 MERGE_FACTOR = 8
 MOST_BUCKETS = MERGE_FACTOR**5
@@ -41,6 +44,11 @@ def record_month() -> Column:
     return F.when(F.isnotnull("bronze_id"), month_key("incident_date"))
 
 
+def scan_allowance(span: Span) -> int:
+    """How many stored rows the load of `span` may read without an index, while its cost still follows its size."""
+    return span.rows * SCAN_FACTOR if span.is_bulk else 0
+
+
 def with_digest(rows: DataFrame) -> DataFrame:
     """Add `digest`, which tells records apart as their record_hash does, in half the bytes."""
     return rows.withColumn("digest", _digest())

@@ -18,8 +18,18 @@ from sirenhouse.plans.steps import MEASURES
 from sirenhouse.quality.integrity import constraint_violations, key_uniqueness_check
 from sirenhouse.quality.raw_rows import raw_column_profile
 from sirenhouse.sources.warehouse import Warehouse
-from sirenhouse.tables import CLEAN, FACT, LOAD_MARKS, REJECT, STEP_LOG
-from tests.building import LOAD_TIME, fact_row, frame, raw_row, record_hash, tuples, write_export
+from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, LOAD_MARKS, REJECT, STEP_LOG
+from tests.building import (
+    LOAD_TIME,
+    clean_row,
+    fact_row,
+    frame,
+    raw_row,
+    record_hash,
+    table_frame,
+    tuples,
+    write_export,
+)
 from tests.measuring import measured
 
 # Records that are sent up to twice, with every fifth row invalid, in runs of seven rows.
@@ -179,3 +189,13 @@ def test_the_profile_gives_a_task_a_bounded_number_of_values(spark, twenty_tasks
         profile = tuples(raw_column_profile(spark, twenty_tasks_of_rows), "field_name", "distinct_values", "top_rows")
     assert ("primary_symptom", 1999, 2) in profile
     assert 0 < work.most_rows_per_task <= 150
+
+
+def test_a_large_load_that_continues_a_run_counts_it_again_without_indexing(spark, warehouse, in_bulk, monkeypatch):
+    monkeypatch.setattr("sirenhouse.sources.indexes.MOST_UNINDEXED_ROWS", 3)
+    rows = [clean_row(number, record_hash=text) for number, text in enumerate(drawn_hashes(5), start=1)]
+    for added in (rows[:2], rows[2:]):
+        warehouse.commit(warehouse.stage_append(CLEAN, table_frame(spark, CLEAN, added)))
+        run_load(warehouse, LoadOptions(gold_only=True))
+    assert tuples(warehouse.read(DAILY_SUMMARY), "total_incidents") == [(5,)]
+    assert not any(piece.index for piece in warehouse.pieces(CLEAN).values())
