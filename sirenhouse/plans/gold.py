@@ -104,7 +104,7 @@ def stage_star(
         candidates = with_digest(candidates)
         rows = keep_first(candidates, ["digest"], "silver_id")
         if not afresh:
-            rows = without_stored_records(warehouse, FACT, rows, arriving=clean, after=after)
+            rows = without_stored_records(warehouse, FACT, rows, clean, span, after)
         if options.keep_batch_repeats:
             new = materialize(rows.select("digest"))
             rows = lookup(candidates, new, ["digest"], spread_by=["silver_id"], how="left_semi")

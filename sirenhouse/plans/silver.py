@@ -146,7 +146,8 @@ def _sort_out(
     def new_records(candidates: DataFrame) -> DataFrame:
         rows = first_records(candidates, "digest")
         if not afresh:
-            rows = without_stored_records(warehouse, CLEAN, rows, valid.withColumn("record_month", record_month()))
+            arriving = valid.withColumn("record_month", record_month())
+            rows = without_stored_records(warehouse, CLEAN, rows, arriving, span)
         if options.keep_batch_repeats:
             batches = with_batch_no(raw.select("bronze_id"), "bronze_id", options.batch_size)
             rows = _with_batch_copies(rows, candidates, batches)

@@ -8,6 +8,7 @@ Once a table has gathered enough rows, two narrow indexes are written for their
 
 Pieces never change, so an index stays true for those of its pieces that are still in the table. Indexes of about
 the same size are merged, which keeps them few. The rows that no index has yet are few too, and are broadcast.
+Only a bulk of new rows lets them grow in proportion to itself, and has their digests shuffled to its own.
 """
 
 from __future__ import annotations
@@ -55,10 +56,10 @@ def with_digest(rows: DataFrame) -> DataFrame:
 
 
 def without_stored_records(
-    warehouse: Warehouse, table: Table, rows: DataFrame, arriving: DataFrame, after: Sequence[Change] = ()
+    warehouse: Warehouse, table: Table, rows: DataFrame, arriving: DataFrame, span: Span, after: Sequence[Change] = ()
 ) -> DataFrame:
     """The `rows`, one per `digest`, that `table` lacks. `arriving` is a cheap scan of their hashes and months."""
-    indexes, recent = _indexed_pieces(warehouse, table, after)
+    indexes, recent = _indexed_pieces(warehouse, table, after, scan_allowance(span))
     if indexes:
         months = [month for (month,) in arriving.select("record_month").distinct().collect()]
         in_reach = F.lit(True) if None in months else F.isnull("record_month") | F.col("record_month").isin(months)
@@ -71,10 +72,10 @@ def without_stored_records(
         )
         rows = unseen(rows, union_all(found), ["digest"])
     if recent:
-        # Bounded: MOST_UNINDEXED_ROWS digests of at most 32 bytes. Only staged pieces can add to that.
         known = warehouse.read_pieces(table, recent).select(_digest().alias("digest"))
-        if after:
+        if after or sum(warehouse.pieces(table)[path].rows for path in recent) > MOST_UNINDEXED_ROWS:
             return unseen(rows, known, ["digest"])
+        # Bounded: MOST_UNINDEXED_ROWS digests of at most 32 bytes.
         rows = rows.join(F.broadcast(known), "digest", "left_anti")
     return rows
 
@@ -138,10 +139,10 @@ def _places(warehouse: Warehouse, table: Table, paths: Sequence[str]) -> DataFra
 
 
 def _indexed_pieces(
-    warehouse: Warehouse, table: Table, after: Sequence[Change]
+    warehouse: Warehouse, table: Table, after: Sequence[Change], may_scan: int = 0
 ) -> tuple[dict[str, list[str]], list[str]]:
     """Bring the indexes up to date. Return the names of each one's pieces, and the paths of the pieces without."""
-    while due := _due_for_an_index(warehouse, table):
+    while due := _due_for_an_index(warehouse, table, max(may_scan, MOST_UNINDEXED_ROWS)):
         warehouse.note(table, due, index=_write_index(warehouse, table, due))
     indexes, recent = defaultdict(list), []
     for path, piece in warehouse.pieces(table, after).items():
@@ -152,12 +153,12 @@ def _indexed_pieces(
     return indexes, recent
 
 
-def _due_for_an_index(warehouse: Warehouse, table: Table) -> list[str]:
+def _due_for_an_index(warehouse: Warehouse, table: Table, most_unindexed: int) -> list[str]:
     pieces, by_size = warehouse.counted_pieces(table), defaultdict(list)
     for path, piece in pieces.items():
         by_size[piece.index and _size_class(piece.index)].append(path)
     recent = by_size.pop(None, [])
-    if sum(pieces[path].rows for path in recent) > MOST_UNINDEXED_ROWS:
+    if sum(pieces[path].rows for path in recent) > most_unindexed:
         return recent
     crowded = (paths for paths in by_size.values() if len({pieces[path].index for path in paths}) >= MERGE_FACTOR)
     return next(crowded, [])

@@ -199,3 +199,15 @@ def test_a_large_load_that_continues_a_run_counts_it_again_without_indexing(spar
         run_load(warehouse, LoadOptions(gold_only=True))
     assert tuples(warehouse.read(DAILY_SUMMARY), "total_incidents") == [(5,)]
     assert not any(piece.index for piece in warehouse.pieces(CLEAN).values())
+
+
+@pytest.mark.parametrize("history, is_indexed", [(10, False), (100, True)])
+def test_a_large_load_indexes_only_a_far_longer_history(spark, tmp_path, in_bulk, monkeypatch, history, is_indexed):
+    monkeypatch.setattr("sirenhouse.sources.indexes.MOST_UNINDEXED_ROWS", 5)
+    rows = [raw_row(1), raw_row(2, incident_county="Birch"), raw_row(3, incident_county="Birch")]
+    hashes = [record_hash(rows[0]), *drawn_hashes(history)]
+    clean = [clean_row(number, record_hash=text) for number, text in enumerate(hashes, start=1)]
+    warehouse = Warehouse.sandbox(spark, write_export(tmp_path, ems_raw=rows, ems_clean=clean))
+    run_load(warehouse, LoadOptions(silver_only=True))
+    assert tuples(warehouse.read_above(CLEAN, len(clean)), "bronze_id") == [(2,)]
+    assert any(piece.index for piece in warehouse.pieces(CLEAN).values()) == is_indexed
