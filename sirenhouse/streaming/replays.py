@@ -22,7 +22,7 @@ from sirenhouse.jobs.gold_loads import read_back
 from sirenhouse.operators.ordering import with_position
 from sirenhouse.operators.sizes import partitions_for, stored_bytes
 from sirenhouse.scratch import materialize_observed, scratch_folder
-from sirenhouse.session import LARGE_STATE_SETTINGS, using_settings
+from sirenhouse.session import LARGE_STATE_SETTINGS, LISTING_TASKS_SETTING, using_settings
 from sirenhouse.sources.folders import Folders
 from sirenhouse.sources.landing import land_files
 from sirenhouse.sources.warehouse import Warehouse
@@ -126,7 +126,8 @@ def _replay_files(spark: SparkSession, location: str, writer: Callable[[DataFram
     middle = with_position(names, "file_name").where(F.col("position") == counted["rows"] // 2 + 1).first()
     lands_first = F.col("file_name") < (middle.file_name if middle else "")
     waves = [partial(land_files, lines.where(in_wave), landing) for in_wave in (lands_first, ~lands_first)]
-    _play(spark, waves, lambda: writer(streams.watch_landing(spark, landing)))
+    with using_settings(spark, {LISTING_TASKS_SETTING: str(spark.sparkContext.defaultParallelism)}):
+        _play(spark, waves, lambda: writer(streams.watch_landing(spark, landing)))
 
 
 def _play(spark: SparkSession, waves: Iterable[Callable[[], None]], writer: Callable[[], DataStreamWriter]) -> None:

@@ -142,8 +142,11 @@ def _whole_files(warehouse: Warehouse, batch: DataFrame, stream_id: str) -> Data
         return batch
     deliveries = {part.delivery for part in begun}
     folders = sorted({unquote(delivery).rpartition("/")[0] for delivery in deliveries})
+    landed = scan_lines(batch.sparkSession.read, folders)
+    if len(landed.inputFiles()) == len(begun):
+        return batch
     is_missing = delivery_of_part().isin(deliveries) & ~F.col("path").isin([part.path for part in begun])
-    return batch.unionByName(scan_lines(batch.sparkSession.read, folders).where(is_missing))
+    return batch.unionByName(landed.where(is_missing))
 
 
 def _upserting(warehouse: Warehouse, table: Table, totals: DataFrame, keys: Sequence[str]) -> DataStreamWriter:

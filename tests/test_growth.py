@@ -18,6 +18,7 @@ from sirenhouse.plans.steps import MEASURES
 from sirenhouse.quality.integrity import constraint_violations, key_uniqueness_check
 from sirenhouse.quality.raw_rows import raw_column_profile
 from sirenhouse.sources.warehouse import Warehouse
+from sirenhouse.streaming.replays import stream_bronze_ingest
 from sirenhouse.tables import CLEAN, DAILY_SUMMARY, FACT, LOAD_MARKS, REJECT, STEP_LOG
 from tests.building import (
     LOAD_TIME,
@@ -211,3 +212,15 @@ def test_a_large_load_indexes_only_a_far_longer_history(spark, tmp_path, in_bulk
     run_load(warehouse, LoadOptions(silver_only=True))
     assert tuples(warehouse.read_above(CLEAN, len(clean)), "bronze_id") == [(2,)]
     assert any(piece.index for piece in warehouse.pieces(CLEAN).values()) == is_indexed
+
+
+def test_a_stream_starts_no_task_per_landed_file(spark, tmp_path):
+    per_wave = max(40, 5 * spark.sparkContext.defaultParallelism)
+    lines = [
+        {"file_name": f"{number}.csv", "line_no": line_no, "line_text": "text"}
+        for number in range(2 * per_wave)
+        for line_no in (1, 2)
+    ]
+    with measured(spark) as work:
+        assert stream_bronze_ingest(spark, write_export(tmp_path, feed_lines=lines)).count() == 2 * per_wave
+    assert max(stage.numTasks() for stage in work.stages) < per_wave
