@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,14 @@ def stage_bookmark(warehouse: Warehouse, bronze_id: int, job: str = SILVER_JOB)
 
 
 def stage_bookmarks(warehouse: Warehouse, bronze_ids: Sequence[int]) -> Mapping[int, Change]:
-    """`stage_bookmark` for the batches, numbered from 1, that end at `bronze_ids`."""
+    """`stage_bookmark` for the batches, numbered from 1, that end at `bronze_ids`. Commit each `as_latest`."""
     batch_no = F.explode(F.sequence(F.lit(1), F.lit(len(bronze_ids))))
     marks = one_row(warehouse.spark, job_name=SILVER_JOB, updated_utc=utc_now(), batch_no=batch_no)
     moved = marks.withColumn("last_bronze_id", F.element_at(F.lit(list(bronze_ids)), F.col("batch_no")))
     others = warehouse.read(LOAD_MARKS).where(F.col("job_name") != SILVER_JOB).withColumn("batch_no", batch_no)
     return warehouse.stage_batches(LOAD_MARKS, others.unionByName(moved))
+
+
+def as_latest(warehouse: Warehouse, bookmark: Change) -> Change:
+    """A staged `bookmark` in place of the marks as they are now, which may have moved since it was staged."""
+    return replace(bookmark, replaces=frozenset(warehouse.pieces(LOAD_MARKS)))

@@ -20,7 +20,7 @@ from sirenhouse.operators.sizes import over_all_cores
 from sirenhouse.operators.spans import Span, in_batches, with_batch_no
 from sirenhouse.plans.archive import read_raw_history
 from sirenhouse.plans.audit import open_runs
-from sirenhouse.plans.bookmark import read_increment, stage_bookmark, stage_bookmarks
+from sirenhouse.plans.bookmark import as_latest, read_increment, stage_bookmark, stage_bookmarks
 from sirenhouse.plans.options import DEFAULT_OPTIONS, LoadOptions
 from sirenhouse.plans.steps import Attempt, Counted
 from sirenhouse.scratch import materialize
@@ -84,7 +84,7 @@ def _load_batch(
         rows_out=Counted(warehouse.read_change(clean), clean.rows),
         rows_reject=Counted(warehouse.read_change(rejects), rejects.rows),
     )
-    attempt.complete_batch(lambda: [bookmark])
+    attempt.complete_batch(lambda: [as_latest(warehouse, bookmark)])
 
 
 def _load_batches(
@@ -115,7 +115,7 @@ def _load_batches(
         attempt.store_batch(
             number,
             [clean[number], rejects[number]],
-            bookmarks[number],
+            as_latest(warehouse, bookmarks[number]),
             rows_in=Counted(batch.cut(raw), batch.rows),
             rows_out=Counted(batch.cut(clean_rows), clean[number].rows),
             rows_reject=Counted(batch.cut(reject_rows), rejects[number].rows),

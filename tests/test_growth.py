@@ -91,6 +91,7 @@ def test_a_load_that_stops_within_a_pass_has_stored_no_later_batch(spark, audite
 
     with pytest.raises(DrillStopError):
         run_load(stopped := Stopping.sandbox(spark, audited), LoadOptions(silver_only=True, batch_size=3))
+    assert tuples(stopped.read(LOAD_MARKS), "last_bronze_id") == [(6**3,)]
     assert tuples(stopped.read(CLEAN), "bronze_id") == [(n**3,) for n in (1, 2, 3, 4, 6, 7, 8, 9)]
     assert [entry[1:] for entry in tuples(stopped.read(STEP_LOG), "step_log_id", "step_status", *MEASURES)] == [
         ("SUCCESS", 3, 3, 0),
