@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sirenhouse.scratch import materialize
 from sirenhouse.session import using_settings
@@ -28,7 +28,7 @@ def in_bounded_tasks(summary: DataFrame, rows: int) -> DataFrame:
         return materialize(summary)
 
 
-def in_slices(table: DataFrame, id_column: str, rows: int) -> DataFrame:
+def in_slices(table: DataFrame, id_column: Column | str, rows: int) -> DataFrame:
     """`table`, which has so many `rows`, dealt evenly to tasks. A scan gives each a whole row group, however large."""
     return table if rows <= ROWS_PER_TASK else table.repartition(_tasks_for(table.sparkSession, rows), id_column)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sirenhouse import feed
 from sirenhouse.functions.text import is_blank
 from sirenhouse.functions.times import key_date, whole_seconds
-from sirenhouse.operators.counting import in_bounded_tasks
+from sirenhouse.operators.counting import in_bounded_tasks, in_slices
 from sirenhouse.operators.frames import any_of, listing, translate, unfold, union_all
 from sirenhouse.sources.warehouse import Warehouse
 from sirenhouse.star import DIMENSIONS, ROLES, VALUES, all_members, natural_key
@@ -87,11 +87,18 @@ def fact_foreign_key_check(spark: SparkSession, location: str) -> DataFrame:
 def key_uniqueness_check(spark: SparkSession, location: str) -> DataFrame:
     """Per id, record hash and natural key, how many values repeat and how many rows are surplus."""
     warehouse = Warehouse.open(spark, location)
+    stored = {table.name: warehouse.read(table).select(_key_columns(table)) for table in (RAW, CLEAN, FACT)}
+    stored["members"] = all_members(warehouse).select("dim_name", "member_key", *VALUES, "is_current")
+    counts = (rows.agg(F.lit(name).alias("name"), F.count("*").alias("rows")) for name, rows in stored.items())
+    sizes = dict(union_all(counts).collect())
+    # Rows are dealt by all their keys together, so that a value which floods one key is still spread out.
+    keys = {name: in_slices(rows, F.xxhash64(*rows.columns), sizes[name]) for name, rows in stored.items()}
+
     ids = (
-        warehouse.read(table).groupBy(*key).count().select(F.lit(rule).alias("rule_name"), "count")
+        keys[table.name].groupBy(*key).count().select(F.lit(rule).alias("rule_name"), "count")
         for rule, (table, key) in UNIQUE_KEYS.items()
     )
-    members = all_members(warehouse).withColumnRenamed("dim_name", "rule_name")
+    members = keys["members"].withColumnRenamed("dim_name", "rule_name")
     natural_keys = members.groupBy("rule_name", natural_key(VALUES), "is_current").count().select("rule_name", "count")
     rules = listing(spark, "rule_name", [*UNIQUE_KEYS, *(dimension.name for dimension in DIMENSIONS)])
 
@@ -101,8 +108,11 @@ def key_uniqueness_check(spark: SparkSession, location: str) -> DataFrame:
         F.count_if(F.col("count") > 1).alias("repeated_keys"),
         F.zeroifnull(F.sum(F.col("count") - 1)).alias("surplus_rows"),
     )
-    sizes = union_all(rows.groupBy().count() for rows in (members, *map(warehouse.read, (RAW, CLEAN, FACT))))
-    return in_bounded_tasks(report, max(rows for (rows,) in sizes.collect()))
+    return in_bounded_tasks(report, max(sizes.values()))
+
+
+def _key_columns(table: Table) -> list[str]:
+    return [column for owner, key in UNIQUE_KEYS.values() if owner is table for column in key]
 
 
 def required_value_check(spark: SparkSession, location: str) -> DataFrame:

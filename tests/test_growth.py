@@ -175,6 +175,16 @@ def test_the_uniqueness_check_bounds_its_tasks_and_leaves_the_session_as_it_was(
     assert settings() == before
 
 
+def test_the_uniqueness_check_counts_no_keys_in_the_task_that_scans_a_row_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sirenhouse.operators.counting.ROWS_PER_TASK", 100)
+    export = write_export(tmp_path, ems_raw=[raw_row(n, source_row_num=min(n, 1000)) for n in range(2000)])
+    with measured(spark) as work:
+        found = tuples(key_uniqueness_check(spark, export))
+    assert [rule for rule in found if rule[1]] == [("raw_id", 2000, 0, 0), ("raw_lineage", 2000, 1, 999)]
+    assert {stage.peakExecutionMemory() for stage in work.stages if stage.inputRecords() > 100} == {0}
+    assert 0 < work.most_rows_per_task <= 100
+
+
 def test_measuring_the_keys_of_a_cached_batch_does_not_gather_its_partitions_in_one_task(spark):
     batch = spark.range(1000).repartition(16, "id").persist()
     try:
