@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from sirenhouse.llm.memory import release_freed_memory
+
 # Besides its bytes, a row counts so much towards a chunk. That bounds the rows of a chunk of empty texts.
 ROW_BYTES = 128
 
@@ -100,7 +102,8 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """`batches`, cut by the size of their column `text`."""
+    """`batches`, cut by the size of their column `text`. After the last, the worker hands back its freed memory."""
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+    release_freed_memory()

@@ -42,6 +42,8 @@ CHUNK_BYTES = 4 * 2**20
 # A bucket gets the shingles of about this much text: two million for prose.
 BUCKET_TEXT_BYTES = 12 * 2**20
 FEWEST_BUCKETS = 32
+# A bucket is matched in parts of about so many shingles, each of which takes over 100 bytes meanwhile.
+PART_SHINGLES = 2**17
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 MEMBERS_TYPE = f"array<struct<key: {KEY_TYPE}, size: long, local_atoms: binary>>"
@@ -150,22 +152,30 @@ def _match(bucket: pa.Table) -> pa.Table:
         return pa.table({"chunk": bucket["chunk"], "shares": [b""], "members": bucket["members"]})
 
     shingles, offsets = unpack(bucket["shingles"], np.uint64)
-    order = np.argsort(shingles)
-    bounds = runs(shingles[order])
-    holders = row_sums(unpack(bucket["holders"], np.uint16)[0][order].astype(np.int64), bounds)
-    shared = np.flatnonzero(holders > 1)
-    senders = bounds[shared + 1] - bounds[shared]
-    entries = order[ranges(bounds[shared], senders)]
-
-    chunks = np.asarray(bucket["chunk"])[np.searchsorted(offsets, entries, "right") - 1]
-    shares = np.ones(len(entries), SHARE)
-    shares["local_atom"] = unpack(bucket["local_atoms"], np.uint32)[0][entries]
-    shares["holders"] = np.repeat(holders[shared], senders)
-    # Two shingles have the same holders if they lie in the same atom of every chunk.
-    atoms = row_sums(mix(mix(chunks) + shares["local_atom"]), offsets_of(senders))
-    shares["atom"] = np.repeat(atoms.view(np.int64), senders)
-
-    chunks, shares = _add_up(chunks, shares)
+    local_atoms, local_holders = unpack(bucket["local_atoms"], np.uint32)[0], unpack(bucket["holders"], np.uint16)[0]
+
+    def shares_of(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = part[np.argsort(shingles[part])]
+        bounds = runs(shingles[order])
+        holders = row_sums(local_holders[order].astype(np.int64), bounds)
+        shared = np.flatnonzero(holders > 1)
+        senders = bounds[shared + 1] - bounds[shared]
+        entries = order[ranges(bounds[shared], senders)]
+
+        chunks = np.asarray(bucket["chunk"])[np.searchsorted(offsets, entries, "right") - 1]
+        shares = np.ones(len(entries), SHARE)
+        shares["local_atom"] = local_atoms[entries]
+        shares["holders"] = np.repeat(holders[shared], senders)
+        # Two shingles have the same holders if they lie in the same atom of every chunk.
+        atoms = row_sums(mix(mix(chunks) + shares["local_atom"]), offsets_of(senders))
+        shares["atom"] = np.repeat(atoms.view(np.int64), senders)
+        return _add_up(chunks, shares)
+
+    # The remainder of the whole hash chose the bucket, so a part is chosen by 16 of its bits alone.
+    parts = len(shingles) // PART_SHINGLES + 1
+    part_of = shingles.view(np.uint16)[2::4] % parts
+    found = [shares_of(np.flatnonzero(part_of == part)) for part in range(parts)]
+    chunks, shares = _add_up(*map(np.concatenate, zip(*found)))
     bounds = runs(chunks)
     members = pa.nulls(len(bounds) - 1, bucket["members"].type)
     return pa.table({"chunk": chunks[bounds[:-1]], "shares": pack(shares, bounds), "members": members})

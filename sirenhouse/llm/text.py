@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sirenhouse.llm.arrays import mix, offsets_of, ranges, row_sums, text_slices
+from sirenhouse.llm.memory import release_freed_memory
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
@@ -24,7 +25,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     """Apply `compute` to whole texts, about `chunk_bytes` at a time. Other columns stay in the JVM."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, chunk_bytes)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, chunk_bytes)])
+        release_freed_memory()
+        return results
 
     return F.arrow_udf(in_chunks, result_type)(whole_text(text))
 
