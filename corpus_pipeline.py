@@ -4,7 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `docs` is what the stage before it
 the tables documents and labels. All but the last return rows of `docs` unchanged.
 
 The stages limit the size of the session's Arrow batches. `run` undoes that when it ends; a stage that is called on its
-own leaves the limit in place, because its result is computed later.
+own leaves the limit in place, because its result is computed later. Each stage first hands back the memory that earlier
+jobs left in the session.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirenhouse.llm.jaccard_join import keep_one_per_group
 from sirenhouse.llm.language import keep_identified, train_language_model
-from sirenhouse.llm.memory import BATCH_BYTES_SETTING, batch_limit, limit_batches
+from sirenhouse.llm.memory import BATCH_BYTES_SETTING, batch_limit, limit_batches, release_session_memory
 from sirenhouse.llm.queries import packing_plan, read_table, with_label
 from sirenhouse.llm.toxicity import drop_toxic, train_toxicity_model
 from sirenhouse.scratch import materialize
@@ -22,26 +23,26 @@ from sirenhouse.session import using_settings
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those that are not probably in one of the corpus's languages."""
-    limit_batches(spark)
+    _begin_stage(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents. The model learns from the texts that were labelled, whether or not they are in `docs`."""
-    limit_batches(spark)
+    _begin_stage(spark)
     labelled = with_label(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), "toxic")
     return drop_toxic(docs, train_toxicity_model(labelled))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of copies and near copies."""
-    limit_batches(spark)
+    _begin_stage(spark)
     return keep_one_per_group(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of at most 2048 tokens."""
-    limit_batches(spark)
+    _begin_stage(spark)
     return packing_plan(docs)
 
 
@@ -60,3 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _begin_stage(spark: SparkSession) -> None:
+    limit_batches(spark)
+    release_session_memory(spark)

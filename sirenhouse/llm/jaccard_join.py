@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenhouse.llm.memory import release_session_memory
 from sirenhouse.llm.regions import PIVOTS_PER_SPLIT, SLACK, WORTHWHILE_SHARE, Sets, join_tile, pair_distances
 from sirenhouse.llm.shingles import document_key, shingle_profiles
 from sirenhouse.operators.components import connected_components
@@ -87,6 +88,7 @@ def _classes(documents: DataFrame, percent: int, width: int, task_load: int) ->
     profiles = materialize(shingle_profiles(documents, width, percent))
     sets = materialize(_distinct_sets(profiles))
     members = materialize(_first_regions(sets, percent))
+    release_session_memory(documents.sparkSession)
     linked = materialize(reduce(DataFrame.unionByName, _join_regions(members, percent, task_load)))
 
     components = connected_components(linked).join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node")
@@ -100,6 +102,7 @@ def _classes(documents: DataFrame, percent: int, width: int, task_load: int) ->
     )
     firsts = materialize(labelled.groupBy("component").agg(_first_key("first")))
     classes = materialize(lookup(labelled.drop("first"), firsts, ["component"], spread_by=["digest"]).drop("component"))
+    release_session_memory(documents.sparkSession)
     return lookup(profiles.select("row", "key", "size", "digest"), classes, ["digest"], spread_by=["row"]).select(
         "key", "size", F.coalesce("first", "key").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sirenhouse.llm.arrays import offsets_of, owners_of, pack_matrix, ranges, row_sums, slices, text_chunks, unpack
 from sirenhouse.llm.fitting import CELL_SCHEMA, add_cells, as_cells, sample_per_label
 from sirenhouse.llm.jaccard_join import jaccard_join
+from sirenhouse.llm.memory import release_session_memory
 from sirenhouse.llm.sentences import split_sentences
 from sirenhouse.llm.string_kernel import Landmarks
 from sirenhouse.llm.telling_stems import distinct_words, has_stem, stems_of, telling_stems
@@ -91,6 +92,7 @@ def train_toxicity_model(
         return ToxicityModel(SentenceMachine(Landmarks([]), np.zeros(0), -1.0), WORST_SENTENCE_ALONE)
 
     landmarks = _choose_landmarks(words, stems)
+    release_session_memory(labelled.sparkSession)
     eigenvalues, eigenvectors = np.linalg.eigh(landmarks.matrix(pa.array(landmarks.words)))
     whitening = eigenvectors[:, eigenvalues > 1e-6] / np.sqrt(eigenvalues[eigenvalues > 1e-6])
 
@@ -100,6 +102,7 @@ def train_toxicity_model(
 
     sentences = materialize(sample.mapInArrow(sentence_features, "signed_features binary, share double"))
     weights = _fit_machine(sentences, whitening.shape[1] + 1, cost)
+    release_session_memory(labelled.sparkSession)
     machine = SentenceMachine(landmarks, whitening @ weights[:-1], float(weights[-1]))
     return ToxicityModel(machine, _calibrate(machine, sample))
 

@@ -1,4 +1,4 @@
-"""What tasks hold outside the executor's heap. All texts here are made up."""
+"""What tasks hold outside the executor's heap, and what jobs leave in the session. All texts here are made up."""
 
 import os
 import tracemalloc
@@ -11,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sirenhouse.llm import shingles
+from sirenhouse.llm import memory, shingles, toxicity
 from sirenhouse.llm.arrays import pack_matrix, text_chunks, unpack
+from sirenhouse.llm.jaccard_join import jaccard_join
 from sirenhouse.llm.queries import read_table
+from tests.building import tuples
+from tests.llm.building import documents, table
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MB = 2**20
@@ -92,3 +95,59 @@ def test_matching_a_full_bucket_takes_little_more_memory_than_its_shingles():
     assert np.diff(offsets).tolist() == [1, 2, 2, 2, 2, 2, 2, 1]
     assert set(shares[["weight", "holders"]].tolist()) == {(half, 2)} and len(set(shares["atom"])) == chunks - 1
     assert peak < 2 * bucket.nbytes
+
+
+def free_native_blocks(spark):
+    """Use and free blocks outside the JVM's heap. The returned function tells which share is still resident."""
+    native, page = spark._jvm.org.apache.spark.unsafe.Platform, os.sysconf("SC_PAGE_SIZE")
+    blocks = [native.allocateMemory(2**16) for _ in range(400)]
+    for block in blocks:
+        native.putLong(None, block + 2**15, 1)
+    # The blocks that stay lie between the freed ones, so the allocator cannot shrink by itself.
+    del blocks[15::16]
+    for block in blocks:
+        native.freeMemory(block)
+
+    def resident_share():
+        with open(f"/proc/{spark.sparkContext._gateway.proc.pid}/pagemap", "rb") as pages:
+            return np.mean([os.pread(pages.fileno(), 8, (block + 2**15) // page * 8)[7] >> 7 for block in blocks])
+
+    assert resident_share() > 0.9
+    return resident_share
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_each_stage_hands_back_what_earlier_jobs_left_in_the_session(spark, probed_corpus, stage):
+    docs = read_table(spark, probed_corpus, "documents")
+    resident_share = free_native_blocks(spark)
+    stage(spark, docs, probed_corpus)
+    assert resident_share() < 0.5
+
+
+def test_a_similarity_join_hands_back_the_memory_that_the_session_freed(spark):
+    resident_share = free_native_blocks(spark)
+    joined = jaccard_join(documents(spark, [(1, "one two three"), (2, "one two three"), (3, "four")]))
+    assert resident_share() < 0.5
+    assert tuples(joined, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+
+
+def test_training_hands_back_the_memory_that_its_fit_freed(spark, monkeypatch):
+    def fit_and_free(*arguments):
+        weights = fit(*arguments)
+        resident_shares.append(free_native_blocks(spark))
+        return weights
+
+    fit, resident_shares = toxicity._fit_machine, []
+    monkeypatch.setattr(toxicity, "_fit_machine", fit_and_free)
+    rows = [(f"you {word} number {n}", toxic) for toxic, word in enumerate(["friend", "dimwit"]) for n in range(20)]
+    model = toxicity.train_toxicity_model(table(spark, rows, text=pa.string(), toxic=pa.int32()))
+    assert resident_shares[0]() < 0.5
+    assert np.round(model.scores(pa.array(["you friend", "you dimwit"]))).tolist() == [0, 1]
+
+
+def test_a_jvm_that_cannot_trim_still_collects_its_garbage(spark, monkeypatch):
+    monkeypatch.setattr(memory, "TRIM_COMMAND", "noSuchCommand")
+    weakly_held = spark._jvm.java.util.WeakHashMap()
+    weakly_held.put("a key that nothing else refers to", 1)
+    memory.release_session_memory(spark)
+    assert not weakly_held.containsKey("a key that nothing else refers to")
